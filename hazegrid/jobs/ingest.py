@@ -63,6 +63,7 @@ def ingest(
     country: str = DEFAULT_COUNTRY,
     city: str = "",
     cap: int = 0,
+    zone: str | None = None,
 ) -> JobResult:
     """Write ``raw`` from the exports, or from the service if they are missing or it is forced.
 
@@ -71,7 +72,7 @@ def ingest(
     """
     source = choose_source(force_api, file_present=open_exports is not None)
     if source == "file":
-        result = ingest_exports(open_exports(), output)
+        result = ingest_exports(open_exports(), output, zone)
     else:
         result = ingest_service(*open_service(), output, country, city, cap)
     return JobResult(result.table.select(*RAW_COLUMNS), {"source": source, **result.report})

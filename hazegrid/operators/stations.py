@@ -44,9 +44,11 @@ def measures_all(parameters: Sequence[str]) -> Column:
     return F.coalesce(F.array_size(lacking) == 0, F.lit(False))
 
 
-def select_stations(stations: DataFrame, country: str = DEFAULT_COUNTRY, city: str = "", cap: int = 0) -> DataFrame:
-    """The stations to ingest: those of a country that mention the city. A positive cap keeps the lowest ids."""
-    matches = stations.where(in_country(country))
+def select_stations(
+    stations: DataFrame, country: str | None = DEFAULT_COUNTRY, city: str = "", cap: int = 0
+) -> DataFrame:
+    """The stations of a country, or of all, that mention the city. A positive cap keeps the lowest ids."""
+    matches = stations.where(in_country(country)) if country else stations
     if city:
         matches = matches.where(mentions_city(city))
     return matches.orderBy("id").limit(cap) if cap > 0 else matches

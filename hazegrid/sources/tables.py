@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazegrid.session import prepare
+from hazegrid.storage.folders import Folder
 
 SCHEMAS = {
     # The sensor feed, one row per delivery.
@@ -60,7 +61,8 @@ def load_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
     A text table stored in too few pieces to keep half the cores busy is spread over all of them, unless
     ``spread`` is false because its cells will not be parsed.
     """
-    rows = prepare(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    table = Folder(prepare(spark), table_path(data_dir, name)).require()
+    rows = spark.read.schema(SCHEMAS[name]).parquet(table.path)
     cores = spark.sparkContext.defaultParallelism
     if spread and name in _SPREAD_BY and rows.rdd.getNumPartitions() < cores / 2:
         return rows.repartition(cores, *_SPREAD_BY[name])

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from hazegrid.functions.cells import csv_cells, to_id, to_number
+from hazegrid.functions.cells import csv_cells, empty_to_null, to_id, to_number
+from hazegrid.primitives.execution import lookup_table, materialize
 from hazegrid.primitives.ordered import number_rows
 from hazegrid.session import prepare
 from hazegrid.storage.files import CSV_DIALECT
@@ -20,8 +21,7 @@ def read_csv_cells(spark: SparkSession, path: str, required: Sequence[str]) -> D
 
     Stops with a clear message if the files are missing or lack a required column.
     """
-    if not Folder(prepare(spark), path).exists():
-        raise FileNotFoundError(f"There is no table at {path}. Run the job that writes it first.")
+    Folder(prepare(spark), path).require()
     first_line = spark.read.text(path).select(csv_cells(F.btrim("value", F.lit(_BYTE_ORDER_MARK)))).first()
     header = first_line[0] if first_line else required
     if missing := [name for name in required if name not in header]:
@@ -42,16 +42,19 @@ def with_file_order(scan: DataFrame, name: str, per_file: bool = False) -> DataF
     return number_rows(placed, order, ["file_path"] if per_file else [], name).drop("file_block_start", "_place")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as (file_id, line_no, file_stem, line). Files and lines are numbered from 0."""
-    lines = with_file_order(prepare(spark).read.text(path), "line_no", per_file=True)
-    files = number_rows(lines.select("file_path").distinct(), ["file_path"], name="file_id")
-    return lines.join(files, "file_path").select(
-        F.expr("file_id - 1 AS file_id"),
-        F.expr("line_no - 1 AS line_no"),
-        F.regexp_extract("file_path", r"([^/.]*)[^/]*$", 1).alias("file_stem"),
-        F.btrim("value", F.lit(_BYTE_ORDER_MARK)).alias("line"),
-    )
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read wide CSV exports as an ``export_lines`` table. Files and their lines are numbered from 0."""
+    return _read_lines(spark, path).select("file_id", "line_no", "line")
+
+
+def read_pollutant_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read wide CSV files as a ``pollutant_lines`` table.
+
+    A file's pollutant is named by a folder above it, as in ``parameter=pm25``, or else by itself: ``pm25.csv``.
+    """
+    in_folder, in_name = (F.regexp_extract("file_path", pattern, 1) for pattern in ("/parameter=([^/]+)/", r"([^/.]*)[^/]*$"))
+    parameter = F.coalesce(empty_to_null(in_folder), in_name).alias("parameter")
+    return _read_lines(spark, path).select("file_id", "line_no", parameter, "line")
 
 
 def read_station_coordinates(spark: SparkSession, path: str) -> DataFrame:
@@ -64,3 +67,10 @@ def read_station_coordinates(spark: SparkSession, path: str) -> DataFrame:
         to_number("lon").alias("lon"),
     )
     return stations.dropna(subset=["id"])
+
+
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    lines = with_file_order(prepare(spark).read.text(path, recursiveFileLookup=True), "line_no", per_file=True)
+    files = number_rows(lines.select("file_path").distinct(), ["file_path"], name="file_id")
+    numbered = lines.join(lookup_table(files), "file_path").withColumn("line", F.btrim("value", F.lit(_BYTE_ORDER_MARK)))
+    return materialize(numbered.selectExpr("file_path", "file_id - 1 AS file_id", "line_no - 1 AS line_no", "line"))

@@ -22,6 +22,12 @@ class Folder:
         file_system, path = self._locate()
         return file_system.exists(path)
 
+    def require(self) -> "Folder":
+        """This folder, after stopping with a clear message if nothing lies there."""
+        if not self.exists():
+            raise FileNotFoundError(f"There is no table at {self.path}. Run the job that writes it first.")
+        return self
+
     def partition_values(self, column: str) -> list[str]:
         """The values for which a subfolder ``column=value`` exists."""
         file_system, pattern = (self / f"{column}=*")._locate()
