@@ -24,9 +24,17 @@ _CSV_CELL = r'\G("(?:[^"]++|"")*+"[^,]*+|[^,]*+),'
 _QUOTED_CELL = r'\A"((?:[^"]++|"")*+)"'
 
 
+def as_column(column: Column | str) -> Column:
+    """The column itself, or the one with this name."""
+    return F.col(column) if isinstance(column, str) else column
+
+
 def trimmed(text: Column | str) -> Column:
     """The text without Unicode white space at either end; ``trim`` would leave tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming by a list of characters is slow, and needless where both ends are visible ASCII characters.
+    ends = F.ascii(text), F.ascii(F.substring(text, -1, 1))
+    is_plain = (F.least(*ends) > ord(" ")) & (F.greatest(*ends) <= ord("~"))
+    return F.when(is_plain, as_column(text)).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def is_empty(text: Column | str) -> Column:
@@ -51,9 +59,10 @@ def is_finite(column: str) -> Column:
 
 
 def _of_form(text: Column | str, pattern: str) -> Column:
-    """The trimmed text if all of it matches the pattern, else null."""
-    padded = rf"\A\p{{IsWhite_Space}}*+{pattern}\p{{IsWhite_Space}}*+\z"
-    return F.when(F.regexp_like(text, F.lit(padded)), trimmed(text))
+    """The trimmed text if all of it matches the pattern, else null. Most cells match as they are."""
+    exact = F.lit(rf"\A{pattern}\z")
+    forms = as_column(text), F.btrim(text, F.lit(WHITE_SPACE))
+    return F.coalesce(*(F.when(F.regexp_like(form, exact), form) for form in forms))
 
 
 def to_number(text: Column | str) -> Column:

@@ -10,6 +10,8 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hazegrid.functions.cells import as_column
+
 MICROS_PER_HOUR = 3_600_000_000
 
 # Local hours at +05:30 begin at this minute of the UTC hour.
@@ -23,8 +25,7 @@ def hour_number(time: Column | str, start_minute: int = 0) -> Column:
 
 def hour_start(hour: Column | str = "hour", start_minute: int = 0) -> Column:
     """The first instant of a numbered hour."""
-    hour = F.col(hour) if isinstance(hour, str) else hour
-    return F.timestamp_seconds(hour * 3600 + 60 * start_minute)
+    return F.timestamp_seconds(as_column(hour) * 3600 + 60 * start_minute)
 
 
 def hours_between(earlier: Column | str, later: Column | str) -> Column:

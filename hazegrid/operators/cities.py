@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazegrid.functions.clock import as_utc, hour_start, weekday_name
@@ -12,6 +12,7 @@ from hazegrid.functions.vocabulary import MAIN_POLLUTANTS
 from hazegrid.operators.feed import SERIES, readings, station_hours, usable_rows
 from hazegrid.operators.rollups import rollup
 from hazegrid.operators.stations import measures_all, station_cities
+from hazegrid.primitives.dedup import keep_first_n
 from hazegrid.primitives.execution import lookup_table, materialize
 from hazegrid.primitives.quantiles import Distribution
 
@@ -77,9 +78,8 @@ def worst_hours(
 ) -> DataFrame:
     """Each city's highest station-hours per parameter, and how many times their station's median they are."""
     hours = materialize(station_hours(feed, parameters).join(station_cities(stations), "location_id"))
-    # Spark applies a limit on a row number in every task before it shuffles.
-    ranking = Window.partitionBy("city", "parameter").orderBy(F.round("value", 6).desc(), "hour", "location_id")
-    worst = lookup_table(hours.withColumn("position", F.row_number().over(ranking)).where(f"position <= {count}"))
+    highest_first = [F.round("value", 6).desc(), "hour", "location_id"]
+    worst = lookup_table(keep_first_n(hours, ["city", "parameter"], highest_first, count))
     medians = hours.join(worst, SERIES, "left_semi").groupBy(*SERIES).agg(F.median("value").alias("median"))
     return medians.join(worst, SERIES).select(
         "city",

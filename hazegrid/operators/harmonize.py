@@ -1,6 +1,6 @@
 """Bringing raw readings to standard names and units, and describing what that did."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazegrid.functions.clock import calendar_features
@@ -13,6 +13,7 @@ from hazegrid.functions.vocabulary import (
     normalize_unit,
     unit_rule,
 )
+from hazegrid.primitives.dedup import keep_first_n
 from hazegrid.primitives.execution import with_columns_once
 from hazegrid.primitives.ordered import number_rows, top_rows
 from hazegrid.sources.raw import typed
@@ -100,14 +101,11 @@ def conversion_audit(raw: DataFrame, rules: tuple[UnitRule, ...] = UNIT_RULES) -
 def conversion_examples(raw: DataFrame, parameters: int = 5, rows_each: int = 2) -> DataFrame:
     """The first converted rows of the parameters that were converted first, for a spot check."""
     converted = standardize(timed_rows(raw, "ingest_seq", *_NAME_FIELDS, "value")).where("conversion_applied")
-    # Spark applies a limit on a row number in every task before it shuffles.
-    place = F.row_number().over(Window.partitionBy("parameter_normalized").orderBy("ingest_seq"))
-    example = F.struct("ingest_seq", "parameter_normalized", *_NAME_FIELDS, "value", "value_standardized", "unit_standard")
+    shown = ["ingest_seq", "parameter_normalized", *_NAME_FIELDS, "value", "value_standardized", "unit_standard"]
     return (
-        converted.withColumn("place", place)
-        .where(f"place <= {rows_each}")
+        keep_first_n(converted, ["parameter_normalized"], ["ingest_seq"], rows_each)
         .groupBy("parameter_normalized")
-        .agg(F.min("ingest_seq").alias("first_seq"), F.collect_list(example).alias("examples"))
+        .agg(F.min("ingest_seq").alias("first_seq"), F.collect_list(F.struct(*shown)).alias("examples"))
         .orderBy("first_seq")
         .limit(parameters)
         .select(F.inline("examples"))

@@ -1,12 +1,12 @@
-"""Keeping one chosen row per key.
+"""Keeping chosen rows per key.
 
-``dropDuplicates`` keeps an arbitrary row. These keep a defined one, and as aggregations they shrink a
-large group of copies in every task before anything is shuffled. Null keys match each other.
+``dropDuplicates`` keeps an arbitrary row. These keep defined ones, and shrink a large group in every task
+before anything is shuffled. Null keys match each other.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -20,7 +20,17 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
     return _keep(F.max_by, rows, key, order)
 
 
+def keep_first_n(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
+    """The first n rows of each key, with their ``position`` from 1.
+
+    Spark applies a small limit on a row number on both sides of the shuffle, so no task gets a whole group.
+    """
+    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("position", position).where(f"position <= {n}")
+
+
 def _keep(choose: Callable[..., Column], rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     rest = F.struct(*(name for name in rows.columns if name not in key))
-    kept = rows.groupBy(*key).agg(choose(rest, F.struct(*order)).alias("_kept"))
+    # This aggregation sorts by its key. A leading hash settles nearly all comparisons, even within one station.
+    kept = rows.groupBy(F.xxhash64(*key), *key).agg(choose(rest, F.struct(*order)).alias("_kept"))
     return kept.selectExpr(*(f"`{name}`" if name in key else f"_kept.`{name}`" for name in rows.columns))

@@ -135,13 +135,13 @@ def _with_marks_passed(
         return None
     longest = marks.agg(F.max(F.size("_marks"))).first()[0] or 0
     # The sample holds about marks_per_block rows for each of at most two blocks per shuffle partition.
-    marked = rows.withColumns({"_group": F.struct(*by), "_place": F.struct(*order), "_passed": F.lit(0)})
+    marked = rows.withColumns({"_group": F.struct(*by), "_sort_key": F.struct(*order), "_passed": F.lit(0)})
     marked = marked.join(F.broadcast(marks), "_group", "left")
     for bit in reversed(range(longest.bit_length())):
         further = f"_passed + {2**bit}"
-        binary_search_step = f"if(try_element_at(_marks, {further}) <= _place, {further}, _passed)"
+        binary_search_step = f"if(try_element_at(_marks, {further}) <= _sort_key, {further}, _passed)"
         marked = marked.withColumn("_passed", F.expr(binary_search_step))
-    return marked.drop("_group", "_place", "_marks")
+    return marked.drop("_group", "_sort_key", "_marks")
 
 
 def _sample_marks(rows: DataFrame, by: Sequence[str], order: Sequence[str], marks_per_block: int) -> DataFrame | None:

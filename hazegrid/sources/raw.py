@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hazegrid.functions.cells import empty_to_null, to_flag, to_id, to_number, to_time
 from hazegrid.primitives.execution import with_columns_once
-from hazegrid.sources.text_files import read_csv_cells, with_file_order
+from hazegrid.sources.text_files import read_csv_cells, with_row_order
 
 RAW_COLUMNS = (
     "location_id",
@@ -67,16 +67,13 @@ def typed_with_junk_count(raw: DataFrame) -> DataFrame:
     return rows.withColumn("junk_cells", F.expr(f"junk_cells - ({readable})"))
 
 
-def read_raw_csv(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a raw CSV file or folder with every cell as text; empty cells are null.
 
-    Several jobs break ties by ``ingest_seq``. Files without that column get it from the order of their rows,
-    unless ``numbered`` is false.
+    Several jobs break ties by ``ingest_seq``. Files without that column get it from the order of their rows.
     """
     cells = read_csv_cells(spark, path, required=RAW_COLUMNS)
     text = [empty_to_null(name).alias(name) for name in SERVICE_COLUMNS if name in cells.columns]
     if "ingest_seq" in cells.columns:
         return cells.select(to_id("ingest_seq").alias("ingest_seq"), *text)
-    if numbered:
-        return with_file_order(cells, "ingest_seq").select("ingest_seq", *text)
-    return cells.select(*text)
+    return with_row_order(cells, path, "ingest_seq").select("ingest_seq", *text)

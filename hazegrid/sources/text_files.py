@@ -15,6 +15,9 @@ from hazegrid.storage.folders import Folder
 
 _BYTE_ORDER_MARK = "\ufeff"
 
+# ``monotonically_increasing_id`` counts a task's rows in its lowest 33 bits.
+_ROWS_PER_TASK = 2**33
+
 
 def read_csv_cells(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
     """Read CSV files that share one header, declaring every column as text so that no cell can fail.
@@ -30,16 +33,14 @@ def read_csv_cells(spark: SparkSession, path: str, required: Sequence[str]) -> D
     return spark.read.options(**CSV_DIALECT, multiLine=True).csv(path, schema)
 
 
-def with_file_order(scan: DataFrame, name: str, per_file: bool = False) -> DataFrame:
-    """Add ``file_path`` to a file scan and number its rows from 1, by file name and then place in the file."""
-    placed = scan.select(
-        "*",
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("_place"),
-    )
-    order = ["file_path", "file_block_start", "_place"]
-    return number_rows(placed, order, ["file_path"] if per_file else [], name).drop("file_block_start", "_place")
+def with_row_order(cells: DataFrame, path: str, name: str) -> DataFrame:
+    """Add a number to the result of ``read_csv_cells`` that rises by file name and then by place in the file.
+
+    Each file is read whole by one task, so the task's own row counter orders it and no row is shuffled.
+    """
+    counted = cells.selectExpr("*", "_metadata.file_path", f"monotonically_increasing_id() % {_ROWS_PER_TASK} AS _row")
+    numbered = counted.join(_file_ids(cells.sparkSession, path), "file_path")
+    return numbered.select(*cells.columns, F.expr(f"file_id * {_ROWS_PER_TASK} + _row").alias(name))
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
@@ -70,7 +71,19 @@ def read_station_coordinates(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    lines = with_file_order(prepare(spark).read.text(path, recursiveFileLookup=True), "line_no", per_file=True)
-    files = number_rows(lines.select("file_path").distinct(), ["file_path"], name="file_id")
-    numbered = lines.join(lookup_table(files), "file_path").withColumn("line", F.btrim("value", F.lit(_BYTE_ORDER_MARK)))
-    return materialize(numbered.selectExpr("file_path", "file_id - 1 AS file_id", "line_no - 1 AS line_no", "line"))
+    """(file_path, file_id, line_no, line) of text files. A large file is read in blocks by several tasks."""
+    scan = prepare(spark).read.text(path, recursiveFileLookup=True)
+    placed = scan.select(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("row"),
+        F.btrim("value", F.lit(_BYTE_ORDER_MARK)).alias("line"),
+    )
+    lines = number_rows(placed, ["file_block_start", "row"], ["file_path"]).join(_file_ids(spark, path), "file_path")
+    return materialize(lines.selectExpr("file_path", "file_id", "position - 1 AS line_no", "line"))
+
+
+def _file_ids(spark: SparkSession, path: str) -> DataFrame:
+    """(file_path, file_id) of the files under a path, numbered from 0 by name without opening them."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("_metadata.file_path")
+    return lookup_table(number_rows(files, ["file_path"]).selectExpr("file_path", "position - 1 AS file_id"))

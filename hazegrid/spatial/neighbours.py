@@ -8,10 +8,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazegrid.functions.geo import squared_distance, z_order
+from hazegrid.primitives.dedup import keep_first_n
 from hazegrid.primitives.execution import materialize
 from hazegrid.primitives.ordered import materialize_grouped, with_running_sum
 
@@ -30,18 +31,19 @@ def nearest_join(targets: DataFrame, stations: DataFrame, k: int, by: Sequence[s
     first and lower ids win ties. Targets without any station are left out.
     """
     payload = [name for name in stations.columns if name not in ("location_id", "lat", "lon", *by)]
-    points, group = materialize_grouped(
-        _first_k(stations, [*by, "lat", "lon"], ["location_id"], k)
-        .select(*by, "lat", "lon", F.struct("location_id", *payload).alias("station"))
-        .unionByName(targets.select(*by, "lat", "lon", F.struct("*").alias("target")), allowMissingColumns=True)
-        .withColumn("curve", z_order("lat", "lon")),
-        by,
-    )
-    circles = materialize(_search_circles(points, group, k))
+    spot = [*by, "lat", "lon"]
+    # However many stations share a spot, only its k lowest ids can be anyone's neighbours.
+    eligible = keep_first_n(stations, spot, ["location_id"], k)
+    station_rows = eligible.select(*spot, F.struct("location_id", *payload).alias("station"))
+    target_rows = targets.select(*spot, F.struct("*").alias("target"))
+    both = station_rows.unionByName(target_rows, allowMissingColumns=True)
+    points, group = materialize_grouped(both.withColumn("curve", z_order("lat", "lon")), by)
+
+    circles = materialize(_search_circles(points, group, k).withColumn("circle", F.monotonically_increasing_id()))
     candidates = _stations_in_circles(circles, points.where("station IS NOT NULL"), group)
-    nearest = _first_k(candidates, ["target"], ["neighbour.squared_distance", "neighbour.location_id"], k)
-    gathered = nearest.groupBy("target").agg(F.sort_array(F.collect_list("neighbour")).alias("neighbours"))
-    return gathered.select("target.*", "neighbours")
+    nearest = keep_first_n(candidates, ["circle"], ["neighbour.squared_distance", "neighbour.location_id"], k)
+    gathered = nearest.groupBy("circle").agg(F.sort_array(F.collect_list("neighbour")).alias("neighbours"))
+    return circles.join(gathered, "circle").select("target.*", "neighbours")
 
 
 def inverse_distance_mean(k: int, power: float = 2.0) -> Column:
@@ -55,12 +57,6 @@ def inverse_distance_mean(k: int, power: float = 2.0) -> Column:
     return F.expr(f"try_divide({weighted_sum('{0}.value')}, {weighted_sum('1')})")
 
 
-def _first_k(rows: DataFrame, by: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
-    """The first k rows of each group. Spark applies such a limit in every task before it shuffles."""
-    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn("_place", place).where(f"_place <= {k}").drop("_place")
-
-
 def _search_circles(points: DataFrame, group: Sequence[str], k: int) -> DataFrame:
     """Per target, a squared distance ``reach`` within which k stations lie, its ``radius`` and a ``tile_size``."""
     ranked = with_running_sum(points, group, ["curve"], F.expr("int(station IS NOT NULL)"))
@@ -83,7 +79,7 @@ def _search_circles(points: DataFrame, group: Sequence[str], k: int) -> DataFram
 
 
 def _stations_in_circles(circles: DataFrame, stations: DataFrame, group: Sequence[str]) -> DataFrame:
-    """One row (target, neighbour) per station within a target's reach."""
+    """One row (circle, neighbour) per station within a target's reach."""
     # Tile sizes are powers of four between the margin and the size of the globe: at most seventeen.
     sizes = [row.tile_size for row in circles.select("tile_size").distinct().collect()]
     tiled = stations.withColumn("tile_size", F.explode(F.lit(sizes).cast("array<double>"))).selectExpr(
@@ -98,9 +94,12 @@ def _stations_in_circles(circles: DataFrame, stations: DataFrame, group: Sequenc
     for axis in ("lat", "lon"):
         touched = f"sequence(floor(({axis} - radius) / tile_size), floor(({axis} + radius) / tile_size))"
         circles = circles.withColumn(f"{axis}_tile", F.explode(F.expr(touched)))
+    # The join sorts both sides by its key, and a leading hash settles nearly all comparisons.
+    tile = [*group, "tile_size", "lat_tile", "lon_tile"]
+    circles, tiled = (side.withColumn("tile_hash", F.xxhash64(*tile)) for side in (circles, tiled))
     return (
-        circles.join(tiled.hint("merge"), [*group, "tile_size", "lat_tile", "lon_tile"])
+        circles.join(tiled.hint("merge"), ["tile_hash", *tile])
         .withColumn("squared_distance", squared_distance(F.col("station_lat"), F.col("station_lon")))
         .where("squared_distance <= reach")
-        .selectExpr("target", "struct(squared_distance, station.*) AS neighbour")
+        .selectExpr("circle", "struct(squared_distance, station.*) AS neighbour")
     )

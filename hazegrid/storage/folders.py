@@ -42,6 +42,14 @@ class Folder:
         finally:
             stream.close()
 
+    def move_to(self, target: "Folder") -> None:
+        """Give the folder another path, at which nothing may lie yet."""
+        file_system, path = self._locate()
+        _, new_path = target._locate()
+        file_system.mkdirs(new_path.getParent())
+        if target.exists() or not file_system.rename(path, new_path):
+            raise OSError(f"Could not move {self.path} to {target.path}.")
+
     def mark_finished(self) -> None:
         """Record that everything meant for this folder is in it. Overwriting the folder clears the mark."""
         self.write_text(_FINISHED_MARKER, "")
