@@ -15,6 +15,6 @@ class JobResult:
 
 
 def figures(summary: DataFrame) -> dict[str, Any]:
-    """The only row of a summary, as a dictionary."""
-    (row,) = summary.collect()
-    return row.asDict()
+    """The only row of a summary, as a dictionary. Times come in UTC rather than in the machine's zone."""
+    (row,) = summary.toArrow().to_pylist()
+    return row

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazegrid.primitives.execution import materialize
+from hazegrid.primitives.execution import attach
 from hazegrid.primitives.ordered import materialize_grouped, with_running_sum
 
 QUARTILES = {"q1": 0.25, "q3": 0.75}
@@ -38,11 +38,10 @@ class Distribution:
 
     def describe_with_spread(self, quantiles: dict[str, float]) -> DataFrame:
         """As ``describe``, with the sample standard deviation ``stddev_value``; null for a single value."""
-        summary = materialize(self.describe(quantiles).withColumn("_all", F.lit(True)))
+        summary = self.describe(quantiles)
         # A second pass around the mean avoids the cancellation that a plain sum of squares suffers.
         deviation = "sqrt(try_divide(sum(count * pow(value - mean_value, 2)), sum(count) - 1)) AS stddev_value"
-        centred = self._counts.join(summary, self._group)
-        return centred.groupBy(*summary.columns).agg(F.expr(deviation)).drop("_all")
+        return attach(self._counts, summary, self.by).groupBy(*summary.columns).agg(F.expr(deviation))
 
 
 def _quantile(share: float) -> Column:

@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from hazegrid.primitives.execution import lookup_table
 from hazegrid.primitives.ordered import number_rows
 
-# A line's filled cells, each after as many commas as it lies columns past the one before, then the empty rest.
-_CELLS_AS_TEXT = """concat(
+# The time, then each filled cell after as many commas as it lies columns past the one before, then the empty rest.
+_LINE = r"""concat(
+    translate(datetime, '\r\n', '  '),
     array_join(transform(cells, (cell, i) ->
         concat(repeat(',', cell.column_no - coalesce(get(cells, i - 1).column_no, 0)), cell.text)), ''),
     repeat(',', width - element_at(cells, -1).column_no))"""
 
-_TIME_AS_TEXT = r"""if(datetime RLIKE '[",\r\n]', concat('"', replace(datetime, '"', '""'), '"'), datetime)"""
-
 
 def write_wide_csv(entries: DataFrame, path: str, max_columns: int = 1000, max_lines: int = 100_000) -> None:
     """Write (parameter, datetime, location_id, value), unique in the first three, as one table per parameter.
@@ -41,12 +40,15 @@ def write_wide_csv(entries: DataFrame, path: str, max_columns: int = 1000, max_l
         F.expr("max(column_no) AS width"),
     )
 
+    file = [*sheet, "part"]
     placed = lines.withColumn("part", F.expr(f"(position - 1) div {max_lines}")).join(headers, sheet)
-    opening = F.expr(rf"if((position - 1) % {max_lines} = 0, concat(header, '\n'), '')")
-    ordered = placed.withColumn("header", opening).repartition(*sheet, "part")
-    text = ordered.sortWithinPartitions(*sheet, "part", "position").selectExpr(
-        *sheet, "part", f"concat(header, {_TIME_AS_TEXT}, {_CELLS_AS_TEXT}) AS line"
+    ordered = (
+        placed.withColumn("header", F.expr(f"if((position - 1) % {max_lines} = 0, header, NULL)"))
+        .repartition(*file)
+        .select(*file, "position", F.expr(f"posexplode(array(header, {_LINE})) AS (after_header, line)"))
+        .where("line IS NOT NULL")
+        .sortWithinPartitions(*file, "position", "after_header")
     )
-    # The lines are CSV already, so the writer gets a separator and a quote that they never contain.
-    writer = text.write.options(sep="\x01", quote="\x02", ignoreLeadingWhiteSpace=False)
-    writer.option("partitionOverwriteMode", "static").partitionBy(*sheet, "part").csv(path, mode="overwrite")
+    # The lines are CSV already, so the writer gets a separator that they never contain.
+    writer = ordered.select(*file, "line").write.options(sep="\x01", partitionOverwriteMode="static")
+    writer.partitionBy(*file).csv(path, mode="overwrite")
