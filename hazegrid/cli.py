@@ -161,7 +161,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--file-format", default="parquet", **OPTIONS["file_format"])
 
     live = add("download", download, [], _run_download)
-    live.add_argument("--base-url", required=True, help=f"the service's address; its key is read from {API_KEY_VARIABLE}")
+    live.add_argument("--base-url", required=True, help=f"the service's address; set {API_KEY_VARIABLE} to its key")
     live.add_argument("--countries", nargs="+", default=[DEFAULT_COUNTRY], help="ISO codes of the countries to list")
     live.add_argument("--area", type=parse_box, help="list this box instead: min_lon,min_lat,max_lon,max_lat")
     live.add_argument("--history", type=date.fromisoformat, nargs=2, metavar=("SINCE", "UNTIL"))
@@ -186,7 +186,9 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> dict | None:
     return {"rows": write_table(result, options.output, options.file_format).count()}
 
 
-def _run_job(job: Callable[..., JobResult], tables: Sequence[str], spark: SparkSession, options: argparse.Namespace) -> dict:
+def _run_job(
+    job: Callable[..., JobResult], tables: Sequence[str], spark: SparkSession, options: argparse.Namespace
+) -> dict:
     return job(*_open_tables(spark, options, *tables), options.output, **_settings(options)).report
 
 

@@ -36,6 +36,22 @@ def squared_distance(other_lat: Column | float, other_lon: Column | float) -> Co
     return north * north + east * east
 
 
+def bounding_box() -> Column:
+    """The aggregate that gives the box around a group's ``lat`` and ``lon``."""
+    return F.expr("struct(min(lat) AS min_lat, max(lat) AS max_lat, min(lon) AS min_lon, max(lon) AS max_lon)")
+
+
+def nearest_in_box() -> list[Column]:
+    """The latitude and longitude of the point in a row's ``box`` that is nearest to its ``lat`` and ``lon``."""
+    return [F.expr(f"least(greatest({axis}, box.min_{axis}), box.max_{axis})") for axis in ("lat", "lon")]
+
+
+def farthest_in_box() -> list[Column]:
+    """The latitude and longitude of the corner of a row's ``box`` that is farthest from its ``lat`` and ``lon``."""
+    ends = [(axis, f"box.min_{axis}", f"box.max_{axis}") for axis in ("lat", "lon")]
+    return [F.expr(f"if({axis} - {low} > {high} - {axis}, {low}, {high})") for axis, low, high in ends]
+
+
 def z_order(lat: str, lon: str) -> Column:
     """The point's place on a Z-order curve. Points that are close on the curve are mostly close in space."""
 

@@ -75,7 +75,7 @@ def merge_polls(polls: DataFrame, raw: DataFrame, output: str) -> JobResult:
     version, polled = table.next_version(), materialize(complete_readings(readings_of(parse_bare(polls))))
     inserted = table.insert_new(version, polled, days_in(polled))
     stored = table.read(before=version).join(polled.selectExpr(*key, "'both' AS origin"), key, "left")
-    merged = stored.selectExpr(*key, "coalesce(origin, 'stored') AS origin").union(inserted.selectExpr(*key, "'inserted'"))
+    merged = stored.drop("day").fillna({"origin": "stored"}).union(inserted.selectExpr(*key, "'inserted'"))
     return JobResult(merged, {"inserted_rows": inserted.count()})
 
 

@@ -19,7 +19,8 @@ def write_cleaned(
     raw: DataFrame, output: str, file_format: str = "parquet", fences_by: Sequence[str] = ()
 ) -> JobResult:
     """Write the strictly ``cleaned`` table, ordered by station, sensor and time."""
-    return JobResult(write_table(clean_strict(raw, fences_by).orderBy(*_SERIES_ORDER), f"{output}/cleaned", file_format))
+    cleaned = clean_strict(raw, fences_by).orderBy(*_SERIES_ORDER)
+    return JobResult(write_table(cleaned, f"{output}/cleaned", file_format))
 
 
 def audit_quality(raw: DataFrame, output: str, fences_by: Sequence[str] = ()) -> JobResult:

@@ -2,6 +2,7 @@
 
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hazegrid.functions.clock import hour_start
 from hazegrid.jobs.result import JobResult
@@ -23,8 +24,5 @@ def train_gap_model(feed: DataFrame, stations: DataFrame, output: str) -> JobRes
         model.write().overwrite().save(f"{output}/model")
         model = LinearRegressionModel.load(f"{output}/model")
     tested = held_out.join(gap_model.predict(model, features), ["location_id", "hour"])
-    return JobResult(
-        tested.select("location_id", hour_start().alias("hour_start"), "value", "predicted_value").withColumnRenamed(
-            "value", "actual_value"
-        )
-    )
+    actual = F.col("value").alias("actual_value")
+    return JobResult(tested.select("location_id", hour_start().alias("hour_start"), actual, "predicted_value"))

@@ -27,11 +27,11 @@ def grid_pollutant_files(lines: DataFrame, grid_stations: DataFrame, output: str
     Stored values and axes are 32-bit floats, which is finer than any sensor and halves the size.
     """
     entries, times = pollutant_entries(lines.where(F.col("parameter").isin(*MAPPED_POLLUTANTS)))
-    grids = materialize(hourly_grids(entries, times, grid_stations, grid))
+    grids = materialize(hourly_grids(entries, times, grid_stations, grid)).withColumns(grid.coordinates())
     combined = combine_grids(grids, MAPPED_POLLUTANTS, grid)
     run_together(
         lines.sparkSession,
-        lambda: write_parquet(_for_storage(grids.withColumns(grid.coordinates())), f"{output}/grids", ["parameter", "date"]),
+        lambda: write_parquet(_for_storage(grids), f"{output}/grids", ["parameter", "date"]),
         lambda: write_parquet(_for_storage(combined), f"{output}/combined", ["date"]),
     )
     return JobResult(combined)

@@ -82,8 +82,7 @@ def ingest_and_clean(
     polls: DataFrame, stations: DataFrame, output: str, country: str = DEFAULT_COUNTRY, city: str = "", cap: int = 0
 ) -> JobResult:
     """Write every polled item to ``raw`` as it came, and a lightly cleaned table to ``cleaned``."""
-    responses = polls_of(polls.dropDuplicates(["response_id"]), select_stations(stations, country, city, cap))
-    items = materialize(unvalidated_rows(responses))
+    items = materialize(unvalidated_rows(polls_of(polls, select_stations(stations, country, city, cap))))
     raw_rows, cleaned = run_together(
         polls.sparkSession,
         lambda: write_csv(items.drop(*ITEM_ORDER), f"{output}/{RAW_TABLE}"),

@@ -18,10 +18,10 @@ def drift_from_city(feed: DataFrame, stations: DataFrame, min_sensors: int = 3)
 
     Weather moves a city's sensors together and cancels out of the ratio, so a steady slope is the sensor's own.
     """
-    sensor, moment = ["location_id", "sensor_id"], ["city", "hour"]
+    sensor, moment = ["location_id", "sensor_id"], ["hour", "city"]
     hours = materialize(hourly_means(readings(feed, ["pm25"]), sensor).join(station_cities(stations), "location_id"))
-    medians = Distribution(hours, "value", moment).describe({"median": 0.5})
-    ratios = hours.join(medians.where(f"value_count >= {min_sensors} AND median > 0"), moment)
+    medians = Distribution(hours, "value", moment, repetitive=False).describe({"median": 0.5})
+    ratios = hours.join(lookup_table(medians.where(f"value_count >= {min_sensors} AND median > 0")), moment)
     drifts = ratios.groupBy(*sensor, "city").agg(
         F.count("*").alias("hour_count"),
         F.expr("avg(value / median) AS mean_ratio"),
@@ -40,7 +40,7 @@ def fit_to_nearest_monitor(feed: DataFrame, stations: DataFrame) -> DataFrame:
         "location_id", "neighbours[0].location_id AS monitor_id", "sqrt(neighbours[0].squared_distance) AS distance"
     )
     monitor_hours = hours.selectExpr("location_id AS monitor_id", "hour", "value AS monitor")
-    compared = hours.join(pairs, "location_id").join(monitor_hours, ["monitor_id", "hour"], "left")
+    compared = hours.join(lookup_table(pairs), "location_id").join(monitor_hours, ["monitor_id", "hour"], "left")
     fitted = compared.withColumns(line_fit("monitor", "value", Window.partitionBy("location_id")))
     return fitted.groupBy(*pairs.columns).agg(
         F.count("monitor").alias("hour_count"),

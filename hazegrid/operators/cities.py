@@ -48,10 +48,18 @@ def trend(
 def weekly_profile(feed: DataFrame, stations: DataFrame) -> DataFrame:
     """The mean and exact median station-hour per city, parameter, weekday and hour of day."""
     hours = station_hours(feed).join(station_cities(stations), "location_id")
-    slots = hours.withColumns({"day_of_week": weekday_name(hour_start()), "hour_utc": F.hour(hour_start())})
-    slot = ["city", "parameter", "day_of_week", "hour_utc"]
-    summary = Distribution(slots, "value", slot).describe({"median_value": 0.5})
-    return summary.selectExpr(*slot, "mean_value", "median_value", "value_count AS station_hours")
+    # Hours a whole number of weeks apart share a slot, which is the number of the earliest of them.
+    slots = hours.withColumn("slot", F.expr("pmod(hour, 7 * 24)"))
+    values = Distribution(slots, "value", ["slot", "city", "parameter"], repetitive=False)
+    return values.describe({"median_value": 0.5}).select(
+        "city",
+        "parameter",
+        weekday_name(hour_start("slot")).alias("day_of_week"),
+        F.hour(hour_start("slot")).alias("hour_utc"),
+        "mean_value",
+        "median_value",
+        F.col("value_count").alias("station_hours"),
+    )
 
 
 def current_status(

@@ -7,7 +7,7 @@ from hazegrid.functions.clock import hour_start
 from hazegrid.functions.index_proxy import HIGH_PM25, is_high
 from hazegrid.operators.feed import pm25_hours
 from hazegrid.operators.stations import station_cities
-from hazegrid.primitives.execution import attach, materialize
+from hazegrid.primitives.execution import attach, lookup_table, materialize
 
 
 def _high_runs(hours: DataFrame, place: str, threshold: float) -> DataFrame:
@@ -37,7 +37,7 @@ def city_episodes(feed: DataFrame, stations: DataFrame, threshold: float = HIGH_
     hours = materialize(pm25_hours(feed).join(station_cities(stations), "location_id"))
     city_hours = hours.groupBy("city", "hour").agg(F.avg("value").alias("value"))
     runs = _high_runs(city_hours, "city", threshold).withColumnRenamed("value", "city_value")
-    involved = hours.join(runs, ["city", "hour"]).groupBy("city", "run", "location_id")
+    involved = hours.join(lookup_table(runs), ["city", "hour"]).groupBy("city", "run", "location_id")
     per_station = involved.agg(
         F.min("hour").alias("first_hour"),
         F.max("hour").alias("last_hour"),

@@ -1,6 +1,6 @@
 """How often stations report. A *gap* is the time between consecutive rows of one sensor."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from hazegrid.functions.clock import hours_between
@@ -19,7 +19,7 @@ def reporting_gaps(raw: DataFrame, *keep: str, in_file_order: bool = False) -> D
     """
     rows = materialize(timed_rows(raw, "ingest_seq", *_SENSOR, *keep).dropna(subset=["location_id"]))
 
-    def gap(series):
+    def gap(series: WindowSpec) -> dict[str, Column]:
         hours = hours_between(F.lag("datetime_utc").over(series), "datetime_utc")
         return {"gap_hours": F.when(F.isnotnull("sensor_id"), hours)}
 

@@ -30,8 +30,8 @@ _NAME_FIELDS = ["parameter", "units"]
 
 
 def timed_rows(raw: DataFrame, *columns: str) -> DataFrame:
-    """The typed rows that have a time: all columns, or ``datetime_utc`` and the given ones."""
-    rows = typed(raw, "datetime_utc", *columns) if columns else typed(raw)
+    """The typed rows that have a time: all columns, or the given ones and ``datetime_utc``."""
+    rows = typed(raw, *columns, "datetime_utc") if columns else typed(raw)
     return rows.dropna(subset=["datetime_utc"])
 
 
@@ -61,6 +61,18 @@ def harmonize(raw: DataFrame, rules: tuple[UnitRule, ...] = UNIT_RULES) -> DataF
     return flag_quality(standardize(timed_rows(raw), rules).withColumns(calendar_features("datetime_utc")))
 
 
+def standard_values(raw: DataFrame) -> DataFrame:
+    """The timed rows with ``parameter``, ``unit`` and ``value`` in standard form, for operators on series."""
+    return standardize(timed_rows(raw, "ingest_seq", "location_id", *_NAME_FIELDS, "value")).selectExpr(
+        "ingest_seq",
+        "location_id",
+        "parameter_normalized AS parameter",
+        "unit_standard AS unit",
+        "datetime_utc",
+        "value_standardized AS value",
+    )
+
+
 def name_variations(raw: DataFrame) -> DataFrame:
     """Every spelling of a parameter or unit, with its standard name and its number of rows."""
     names = timed_rows(raw, *_NAME_FIELDS).unpivot([], _NAME_FIELDS, "field", "raw_name").dropna()

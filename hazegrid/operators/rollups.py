@@ -119,7 +119,7 @@ def compare_stations(feed: DataFrame) -> DataFrame:
     means = materialize(means.withColumn("level", F.expr("-round(station_mean, 6)")))
     ranks = number_rows(means.select("parameter", "level").distinct(), ["level"], ["parameter"], "station_rank")
     network = means.groupBy("parameter").agg(F.avg("station_mean").alias("network_mean"))
-    return means.join(ranks.join(network, "parameter"), ["parameter", "level"]).selectExpr(
+    return means.join(lookup_table(ranks.join(network, "parameter")), ["parameter", "level"]).selectExpr(
         "parameter",
         "location_id",
         "station_mean",

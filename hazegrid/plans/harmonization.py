@@ -55,6 +55,11 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return harmonize.harmonization_summary(load_table(spark, data_dir, "raw_readings"))
 
 
+def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw reading with the hours since its sensor's previous one."""
+    return frequency.reporting_gaps(load_table(spark, data_dir, "raw_readings"))
+
+
 def reporting_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each station reports."""
     return frequency.reporting_frequency(load_table(spark, data_dir, "raw_readings"))

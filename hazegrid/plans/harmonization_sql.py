@@ -12,7 +12,7 @@ SELECT * EXCLUDE (target, factor, shift, quality_flags), year(datetime_utc)::INT
 FROM harmonized
 """
 
-GAPS = """
+_GAPS = """
 gaps AS (
     SELECT *, CASE WHEN sensor_id IS NOT NULL THEN (epoch_us(datetime_utc) - lag(epoch_us(datetime_utc))
               OVER (PARTITION BY location_id, sensor_id ORDER BY datetime_utc, ingest_seq)) / 3.6e9 END AS gap_hours
@@ -22,7 +22,7 @@ _GAP_FIGURES = """
     max(gap_hours) AS max_frequency_hours"""
 
 WIDE_TO_FREQUENCY_REPORT = f"""
-WITH typed AS (SELECT *, [file_id, line_no, column_no] AS ingest_seq FROM ({INGEST_WIDE})), {GAPS}
+WITH typed AS (SELECT *, [file_id, line_no, column_no] AS ingest_seq FROM ({INGEST_WIDE})), {_GAPS}
 SELECT location_id, location_name, count(*) AS measurement_count,
        count(*) FILTER (value IS NULL OR value < 0 OR value > 1e6) AS flagged_count, {_GAP_FIGURES}
 FROM gaps GROUP BY ALL
@@ -90,8 +90,13 @@ SELECT (SELECT count(*) FROM raw_readings) AS input_rows, count(*) AS harmonized
 FROM harmonized
 """
 
+REPORTING_GAPS = f"""
+WITH {TYPED_RAW}, {_GAPS}
+SELECT ingest_seq, location_id, sensor_id, datetime_utc, gap_hours FROM gaps
+"""
+
 REPORTING_FREQUENCY = f"""
-WITH {TYPED_RAW}, {GAPS}
+WITH {TYPED_RAW}, {_GAPS}
 SELECT location_id, first(location_name ORDER BY ingest_seq) AS location_name, count(*) AS measurement_count,
        count(DISTINCT sensor_id) AS unique_sensors, {_GAP_FIGURES}
 FROM gaps GROUP BY location_id

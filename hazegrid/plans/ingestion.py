@@ -10,9 +10,12 @@ from hazegrid.operators.quality import table_summary
 from hazegrid.plans import HISTORY_SINCE, HISTORY_UNTIL
 from hazegrid.primitives.execution import run_together
 from hazegrid.session import scratch_folder
-from hazegrid.sources.polls import validation_counts
-from hazegrid.sources.raw import read_raw_csv, typed_with_junk_count
+from hazegrid.sources.history import HistoryFetch
+from hazegrid.sources.polls import polls_of, unvalidated_rows, validation_counts
+from hazegrid.sources.raw import read_raw_csv, typed, typed_with_junk_count
 from hazegrid.sources.tables import load_table, load_tables
+from hazegrid.sources.text_files import read_pollutant_files
+from hazegrid.sources.wide import pollutant_entries
 from hazegrid.storage.files import write_csv
 
 
@@ -55,6 +58,12 @@ def ingest_api_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_and_clean(polls, stations, scratch_folder(spark, "ingest")).table
 
 
+def flatten_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item that any catalogued station's polls returned, as a typed raw row; nothing is validated."""
+    polls, stations = load_tables(spark, data_dir, "station_polls", "stations")
+    return typed(unvalidated_rows(polls_of(polls, stations)))
+
+
 def poll_validation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per polled station: failed responses, valid items and rejected items by reason."""
     return validation_counts(load_table(spark, data_dir, "station_polls"))
@@ -72,6 +81,11 @@ def fetch_sensor_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.store_sensor_histories(attempts, scratch_folder(spark, "history")).table
 
 
+def flatten_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every timed result of the sensors whose history could be read completely."""
+    return HistoryFetch(load_table(spark, data_dir, "history_pages")).readings()
+
+
 def history_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filled cells of the time-by-station tables written for the study area."""
     attempts, stations = load_tables(spark, data_dir, "history_pages", "stations")
@@ -79,6 +93,15 @@ def history_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.export_wide_histories(attempts, stations, output, HISTORY_SINCE, HISTORY_UNTIL).table
 
 
+def scan_wide_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study area's histories after being written as wide CSV files and read back, as the grid job does."""
+    attempts, stations = load_tables(spark, data_dir, "history_pages", "stations")
+    output = scratch_folder(spark, "history")
+    history.export_wide_histories(attempts, stations, output, HISTORY_SINCE, HISTORY_UNTIL)
+    entries, _ = pollutant_entries(read_pollutant_files(spark, f"{output}/wide"))
+    return entries
+
+
 def scan_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after being written as CSV and read back typed, with its junk cells counted."""
     path = scratch_folder(spark, "raw")

@@ -82,8 +82,8 @@ JOIN (SELECT 'file' AS source, {_TABLE_FIGURES} FROM ({INGEST_WIDE})
       UNION ALL SELECT 'api', {_TABLE_FIGURES} FROM ({INGEST_API})) USING (source)
 """
 
-INGEST_API_CLEAN = f"""
-WITH {POLLED},
+_UNVALIDATED = f"""
+{POLLED},
 typed AS (
     SELECT response_id, position,
            coalesce(nullif({identifier(json_field("locationId"))}, 0), {identifier(json_field("locationsId"))})
@@ -92,9 +92,11 @@ typed AS (
            {time(json_text("datetime.utc"))} AS datetime_utc, {json_text("datetime.local")} AS datetime_local,
            {json_text("parameter.name")} AS parameter, {json_text("parameter.displayName")} AS parameter_display,
            {json_text("parameter.units")} AS units, value, {_PLACE_AND_KIND}
-    FROM polled JOIN domestic USING (location_id))
-{lightly_cleaned("response_id, position")}
-"""
+    FROM polled JOIN domestic USING (location_id))"""
+
+FLATTEN_LATEST = f"WITH {_UNVALIDATED} SELECT * FROM typed"
+
+INGEST_API_CLEAN = f"WITH {_UNVALIDATED} {lightly_cleaned('response_id, position')}"
 
 POLL_VALIDATION_COUNTS = f"""
 WITH {POLLED},
@@ -143,6 +145,11 @@ history AS (
            {time("result.period.datetime_from.local")} AS instant
     FROM listed WHERE instant IS NOT NULL)"""
 
+FLATTEN_HISTORY = f"""
+WITH {_HISTORIES}
+SELECT sensor_id, page, (place - 1)::INT AS position, datetime, value, instant AS datetime_utc FROM history
+"""
+
 FETCH_SENSOR_HISTORY = f"""
 WITH {_HISTORIES},
 progress AS (
@@ -165,6 +172,12 @@ wide AS (
 
 HISTORY_WIDE = f"WITH {HISTORY_ENTRIES} SELECT * EXCLUDE (instant) FROM wide WHERE NOT isnan(value)"
 
+SCAN_WIDE_CSV = f"""
+WITH {HISTORY_ENTRIES}
+SELECT parameter, instant AS datetime_utc, location_id, CASE WHEN isfinite(value) THEN value END AS value
+FROM wide WHERE NOT isnan(wide.value)
+"""
+
 _JUNK_CELLS = " + ".join(
     f"(coalesce(raw.{name}, '') != '' AND typed.{name} IS NULL)::INT"
     for name in """location_id sensor_id datetime_utc value coordinates_latitude coordinates_longitude

@@ -41,7 +41,10 @@ SELECT time, lat_idx, lon_idx, lat, lon, max(value) FILTER (parameter = 'pm25')
 FROM grids GROUP BY ALL
 """
 
-HISTORY_TO_GRID = f"WITH {HISTORY_ENTRIES}, {_GAP_FREE_GRIDS} SELECT parameter, time, lat_idx, lon_idx, value FROM grids"
+HISTORY_TO_GRID = f"""
+WITH {HISTORY_ENTRIES}, {_GAP_FREE_GRIDS}
+SELECT parameter, time, lat_idx, lon_idx, value FROM grids
+"""
 
 ALIGN_STATIONS = f"""
 SELECT coalesce(location_id, id) AS location_id, coalesce(n, 0) AS row_count, lat, lon,

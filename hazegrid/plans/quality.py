@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hazegrid.jobs import audit
 from hazegrid.operators import cleaning, outliers, quality, sensors
 from hazegrid.operators.feed import SERIES
+from hazegrid.operators.harmonize import standard_values
+from hazegrid.primitives.execution import materialize
 from hazegrid.session import scratch_folder
 from hazegrid.sources.raw import typed
 from hazegrid.sources.tables import load_table, load_tables
@@ -46,6 +48,12 @@ def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed(quality.outlier_rows(raw).drop("value"))
 
 
+def iqr_outliers_by_parameter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw values that, once converted, lie outside the fences of their own parameter and unit."""
+    values = materialize(standard_values(load_table(spark, data_dir, "raw_readings")))
+    return outliers.iqr_outliers(values, by=["parameter", "unit"])
+
+
 def iqr_outliers_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries outside the interquartile fences of their own station and parameter."""
     feed = load_table(spark, data_dir, "measurements").select("ingest_seq", *SERIES, "value")
@@ -62,6 +70,11 @@ def sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensors.drifting_readings(load_table(spark, data_dir, "measurements"))
 
 
+def harmonized_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw readings that stray from their centred mean once converted, so a change of units is no drift."""
+    return sensors.drifting_readings(materialize(standard_values(load_table(spark, data_dir, "raw_readings"))))
+
+
 def conflicting_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timestamps that a sensor delivered more than once, with the row that is kept."""
     feed = load_table(spark, data_dir, "measurements")

@@ -2,6 +2,7 @@
 
 from hazegrid.plans.common_sql import (
     FEED,
+    HARMONIZED,
     LABELS,
     SENSOR_ENTRIES,
     TYPED_RAW,
@@ -66,6 +67,17 @@ SELECT ingest_seq, location_id, sensor_id, value AS value_num, 'IQR' AS outlier_
 FROM typed, (SELECT {_FENCES} FROM typed) WHERE {_OUTSIDE}
 """
 
+IQR_OUTLIERS_BY_PARAMETER = f"""
+WITH {HARMONIZED},
+standard AS (
+    SELECT ingest_seq, location_id, parameter_normalized AS parameter, unit_standard AS unit, datetime_utc,
+           value_standardized AS value
+    FROM harmonized)
+SELECT standard.*, lower_bound, upper_bound
+FROM standard JOIN (SELECT parameter, unit, {_FENCES} FROM standard GROUP BY 1, 2) USING (parameter, unit)
+WHERE {_OUTSIDE}
+"""
+
 IQR_OUTLIERS_BY_STATION = f"""
 WITH finite AS (SELECT * FROM measurements WHERE isfinite(value))
 SELECT ingest_seq, location_id, parameter, value, lower_bound, upper_bound
@@ -110,6 +122,14 @@ series AS (
 {_DRIFTING}
 """
 
+HARMONIZED_DRIFT = f"""
+WITH {HARMONIZED},
+series AS (
+    SELECT ingest_seq, location_id, parameter_normalized AS parameter, datetime_utc, value_standardized AS value
+    FROM harmonized)
+{_DRIFTING}
+"""
+
 CONFLICTING_TIMESTAMPS = f"""
 WITH {FEED}
 SELECT location_id, sensor_id, parameter, datetime_utc, count(*) AS row_count, count(DISTINCT v) AS value_count,

@@ -103,4 +103,5 @@ def approx_city_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_network_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct stations, sensors and readings per day and month."""
-    return archive.summarize_network(load_table(spark, data_dir, "measurements"), scratch_folder(spark, "network")).table
+    feed = load_table(spark, data_dir, "measurements")
+    return archive.summarize_network(feed, scratch_folder(spark, "network")).table

@@ -17,13 +17,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
+def lookup_table(rows: DataFrame, entries: Column | None = None) -> DataFrame:
     """Prepare the narrow side of a join: counted, and marked for broadcast if it is small enough.
 
-    A larger table is joined by a shuffle, in which adaptive execution splits hot keys.
+    A larger table is joined by a shuffle, in which adaptive execution splits hot keys. Where rows hold lists,
+    ``entries`` says for how many rows each counts.
     """
     stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= max_broadcast_rows(rows.sparkSession) else stored
+    size = stored.count() if entries is None else stored.select(F.sum(entries)).first()[0] or 0
+    return F.broadcast(stored) if size <= max_broadcast_rows(rows.sparkSession) else stored.hint("merge")
 
 
 def attach(rows: DataFrame, figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -16,11 +16,20 @@ QUARTILES = {"q1": 0.25, "q3": 0.75}
 
 
 class Distribution:
-    """How often each non-null value of a column occurs, per group or in the whole table."""
+    """The non-null values of a column, per group or in the whole table.
 
-    def __init__(self, rows: DataFrame, column: str, by: Sequence[str] = ()):
+    Set ``repetitive`` to false where a group's values are mostly distinct, as means are. That skips the shuffle
+    which counts equal values, and does not change the results.
+    """
+
+    def __init__(self, rows: DataFrame, column: str, by: Sequence[str] = (), repetitive: bool = True):
         self.by = list(by)
-        counts = rows.dropna(subset=[column]).groupBy(*by, F.col(column).alias("value")).count()
+        values = rows.dropna(subset=[column]).select(*by, F.col(column).alias("value"))
+        if repetitive:
+            counts, self._order = values.groupBy(*by, "value").count(), ["value"]
+        else:
+            counts = values.selectExpr("*", "1L AS count", "monotonically_increasing_id() AS tie_break")
+            self._order = ["value", "tie_break"]
         self._counts, self._group = materialize_grouped(counts, by)
 
     def describe(self, quantiles: dict[str, float]) -> DataFrame:
@@ -28,7 +37,7 @@ class Distribution:
 
         Quantile p is interpolated linearly at the 0-based rank p * (n - 1).
         """
-        ranked = with_running_sum(self._counts, self._group, ["value"], F.col("count"))
+        ranked = with_running_sum(self._counts, self._group, self._order, F.col("count"))
         summary = ranked.groupBy(*self._group).agg(
             F.sum("count").alias("value_count"),
             F.expr("sum(value * count) / sum(count) AS mean_value"),

@@ -1,6 +1,8 @@
 """Region boundaries from GeoJSON."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazegrid.functions.cells import to_number
@@ -37,10 +39,10 @@ def parse_regions(boundaries: DataFrame, name_property: str = NAME_PROPERTY) ->
         WHEN 'Polygon' THEN array_compact(array(try_variant_get(coordinates, '$', '{_RINGS}')))
         WHEN 'MultiPolygon' THEN try_variant_get(coordinates, '$', 'array<{_RINGS}>') END, array())""")
 
-    def each(entries, convert):
+    def each(entries: Column, convert: Callable[[Column], Column]) -> Column:
         return F.transform(F.coalesce(entries, F.array()), convert)
 
-    def point(pair):
+    def point(pair: Column) -> Column:
         return F.struct(to_number(F.get(pair, 0)).alias("lon"), to_number(F.get(pair, 1)).alias("lat"))
 
     polygons = each(nested_lists, lambda rings: each(rings, lambda ring: each(ring, point)))

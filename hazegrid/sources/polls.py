@@ -91,7 +91,8 @@ def valid_rows(named_polls: DataFrame) -> DataFrame:
 
 def unvalidated_rows(named_polls: DataFrame) -> DataFrame:
     """All items as untyped raw rows of the station that each names itself. Plain-string fields are ignored."""
-    items = explode_items(parse_responses(named_polls, POLL_ITEM), "response_id", "location_name")
+    responses = named_polls.dropDuplicates(["response_id"])
+    items = explode_items(parse_responses(responses, POLL_ITEM), "response_id", "location_name")
     fields = _described_fields() | {
         "location_id": _either_id("item.locationId", "item.locationsId"),
         "sensor_id": F.col("item.sensorsId"),

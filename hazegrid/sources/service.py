@@ -18,7 +18,7 @@ from urllib.request import Request, urlopen
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -38,7 +38,8 @@ _REFUSED_KEY = (401, 403)
 _WORTH_RETRYING = (None, HTTP_OK, 408, 429, 500, 502, 503, 504)
 
 # ``listing_id`` and ``sent_at`` are microseconds since 1970. ``final`` marks the last attempt at a page.
-_ATTEMPTS = "key bigint, listing_id bigint, page int, attempt int, sent_at bigint, status int, body string, final boolean"
+_ATTEMPTS = """
+    key bigint, listing_id bigint, page int, attempt int, sent_at bigint, status int, body string, final boolean"""
 _ATTEMPTS_PER_BATCH = 100
 
 _HISTORY_ITEM = """
@@ -93,7 +94,9 @@ class Service:
         paths = F.lit([f"/locations?{urlencode(_area_filter(area))}" for area in areas]).cast("array<string>")
         requests = spark.range(1).select(F.posexplode(paths).alias("key", "path"))
         pages = self._fetch(requests, _Paging(page_size, page_size, failed_pages_allowed=2)).where("final")
-        return pages.selectExpr("listing_id AS crawl_id", "page", f"{page_size} AS page_size", "fetched_at", "status", "body")
+        return pages.selectExpr(
+            "listing_id AS crawl_id", "page", f"{page_size} AS page_size", "fetched_at", "status", "body"
+        )
 
     def poll_stations(self, stations: DataFrame, parameters: Sequence[str] = ()) -> DataFrame:
         """``station_polls``: the latest readings of each station ``id``, optionally of some parameters only."""
@@ -126,9 +129,10 @@ class Service:
         requests = sensors.select(F.col("sensor_id").alias("key"), path.alias("path")).distinct()
         attempts = parse_responses(self._fetch(requests, _Paging(page_size, page_size)), _HISTORY_ITEM)
 
-        def result(item):
+        def result(item: Column) -> Column:
             start = F.coalesce(item["period"]["datetimeFrom"], item["period"]["datetime_from"])
-            return F.struct(to_number(item["value"]).alias("value"), F.struct(start.alias("datetime_from")).alias("period"))
+            period = F.struct(start.alias("datetime_from"))
+            return F.struct(to_number(item["value"]).alias("value"), period.alias("period"))
 
         # A body that was cut short counts as no answer. As an empty page it would end the history early.
         return attempts.withColumn("results", F.when(F.col("good"), F.transform("items", result))).selectExpr(
@@ -146,8 +150,8 @@ class Service:
 
         def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             connection = _Connection(self, TaskContext.get().partitionId())
-            listings = (connection.read(row["key"], row["path"], paging) for batch in batches for row in batch.to_pylist())
-            attempts = chain.from_iterable(listings)
+            wanted = chain.from_iterable(batch.to_pylist() for batch in batches)
+            attempts = chain.from_iterable(connection.read(row["key"], row["path"], paging) for row in wanted)
             while rows := list(islice(attempts, _ATTEMPTS_PER_BATCH)):
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
@@ -186,7 +190,7 @@ class _Connection:
                 raise PermissionError(f"The service refused the API key with status {status}.")
             items = _count_items(body) if status == HTTP_OK else None
             final = items is not None or status not in _WORTH_RETRYING or attempt == self.service.max_attempts
-            yield {"attempt": attempt, "sent_at": sent_at, "status": status, "body": body, "items": items, "final": final}
+            yield dict(attempt=attempt, sent_at=sent_at, status=status, body=body, items=items, final=final)
             if final:
                 return
             time.sleep(self.service.retry_seconds)

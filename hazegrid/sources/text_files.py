@@ -53,7 +53,8 @@ def read_pollutant_files(spark: SparkSession, path: str) -> DataFrame:
 
     A file's pollutant is named by a folder above it, as in ``parameter=pm25``, or else by itself: ``pm25.csv``.
     """
-    in_folder, in_name = (F.regexp_extract("file_path", pattern, 1) for pattern in ("/parameter=([^/]+)/", r"([^/.]*)[^/]*$"))
+    in_folder = F.regexp_extract("file_path", "/parameter=([^/]+)/", 1)
+    in_name = F.substring_index(F.substring_index("file_path", "/", -1), ".", 1)
     parameter = F.coalesce(empty_to_null(in_folder), in_name).alias("parameter")
     return _read_lines(spark, path).select("file_id", "line_no", parameter, "line")
 

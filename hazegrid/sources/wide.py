@@ -41,8 +41,7 @@ def export_readings(lines: DataFrame, constants: dict = PM25_EXPORT, zone: str |
     Exports carry no ids, so names are numbered from 0 in the order of their first filled cell. Junk times and
     values become null and stay. Times without an offset are in ``zone``, by default UTC.
     """
-    headers = _headers(lines)
-    cells = _filled_cells(_timed_lines(lines, headers, zone), headers, ["datetime_utc", "datetime_local"])
+    cells = _filled_cells(_timed_lines(lines, _headers(lines), zone), ["datetime_utc", "datetime_local"])
     readings = cells.withColumnRenamed("header", "location_name")
     readings = materialize(keep_first(readings, ["location_name", "datetime_utc", "value"], CELL_ORDER))
 
@@ -66,9 +65,9 @@ def pollutant_entries(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     lines, which also covers lines without entries. Of a file's lines for one instant, the first counts.
     """
     headers = _headers(lines)
-    timed = _timed_lines(lines, headers).dropna(subset=["datetime_utc"]).drop("datetime_local")
+    timed = _timed_lines(lines, headers).dropna(subset=["datetime_utc"]).drop("datetime_local", "headers")
     timed = materialize(keep_first(timed, ["file_id", "datetime_utc"], ["line_no"]))
-    cells = _filled_cells(timed, headers, ["parameter", "datetime_utc"])
+    cells = _filled_cells(timed.join(headers, "file_id"), ["parameter", "datetime_utc"])
     entries = cells.select("parameter", "datetime_utc", to_id("header").alias("location_id"), "value")
     return entries, timed.select("parameter", "datetime_utc")
 
@@ -77,19 +76,19 @@ def _headers(lines: DataFrame) -> DataFrame:
     """The ``headers`` of each file that has a time column, and that column's number."""
     headers = lines.where("line_no = 0").select("file_id", csv_cells("line").alias("headers"))
     located = headers.withColumn("time_column", (F.array_position("headers", TIME_HEADER) - 1).cast("int"))
-    return materialize(located.where("time_column >= 0"))
+    return lookup_table(located.where("time_column >= 0"), entries=F.size("headers"))
 
 
 def _timed_lines(lines: DataFrame, headers: DataFrame, zone: str | None = None) -> DataFrame:
-    """The data lines with their time cell, as text and as an instant."""
-    data = lines.where("line_no > 0").join(headers.select("file_id", "time_column"), "file_id")
+    """The data lines with their ``headers`` and their time cell, as text and as an instant."""
+    data = lines.where("line_no > 0").join(headers, "file_id")
     data = with_columns_once(data, {"datetime_local": empty_to_null(F.get(csv_cells("line"), "time_column"))})
     return with_columns_once(data, {"datetime_utc": to_time("datetime_local", zone)}).drop("time_column")
 
 
-def _filled_cells(lines: DataFrame, headers: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per non-empty station cell, with its ``header`` and typed ``value``."""
-    cells = lines.join(headers, "file_id").select("*", F.posexplode(csv_cells("line")).alias("column_no", "cell"))
+def _filled_cells(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per non-empty station cell of lines with ``headers``, with its ``header`` and typed ``value``."""
+    cells = lines.select("*", F.posexplode(csv_cells("line")).alias("column_no", "cell"))
     return (
         cells.where("cell != ''")
         .withColumn("header", F.get("headers", "column_no"))

@@ -46,7 +46,8 @@ class Grid:
     @classmethod
     def covering(cls, box: Box, step: float) -> "Grid":
         """The grid that starts at the box's south-west corner and stops short of its other edges."""
-        rows, columns = (math.ceil(side / step - 1e-9) for side in (box.max_lat - box.min_lat, box.max_lon - box.min_lon))
+        sides = box.max_lat - box.min_lat, box.max_lon - box.min_lon
+        rows, columns = (math.ceil(round(side / step, 9)) for side in sides)
         return cls(box.min_lat, box.min_lon, step, rows, columns)
 
     @property

@@ -4,17 +4,21 @@
    its nearest, but the k-th closest of them bounds how far its true neighbours can be.
 2. Each target takes square tiles about as wide as that bound and is joined to the stations in the few tiles
    that its circle touches. Tiles are thus small in a city and large in the countryside.
+3. Where many targets would meet many stations in one tile, as when a town looks towards a distant city, the
+   tile is subdivided first, and each target goes on only into the parts that can still hold a neighbour.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazegrid.functions.geo import squared_distance, z_order
+from hazegrid.functions.geo import bounding_box, farthest_in_box, nearest_in_box, squared_distance, z_order
 from hazegrid.primitives.dedup import keep_first_n
 from hazegrid.primitives.execution import materialize
 from hazegrid.primitives.ordered import materialize_grouped, with_running_sum
+from hazegrid.session import max_group_rows
 
 # Keeps the weight of a station that stands exactly on a target finite.
 WEIGHT_GUARD = 1e-12
@@ -22,83 +26,120 @@ WEIGHT_GUARD = 1e-12
 # Search radii are widened by this many degrees, so that rounding cannot lose a station at a tile's edge.
 _RADIUS_MARGIN = 1e-7
 
+# Tiles are not subdivided below this many degrees, which keeps their numbers within 64 bits.
+_SMALLEST_TILE = 1e-12
+
+# Joins sort both sides by their key. The leading hash, which covers the group too, settles nearly all comparisons.
+_TILE = ["tile_hash", "tile_size", "lat_tile", "lon_tile"]
+
 
 def nearest_join(targets: DataFrame, stations: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
     """Give each target its ``neighbours``: the k nearest stations that agree with it in the ``by`` columns.
 
-    Both sides have valid ``lat`` and ``lon``; targets are distinct rows, and stations have a ``location_id``.
-    A neighbour is a struct of squared_distance, location_id and the station's other columns. The nearest comes
-    first and lower ids win ties. Targets without any station are left out.
+    Both sides have valid ``lat`` and ``lon``, and stations have a ``location_id``. A neighbour is a struct of
+    squared_distance, location_id and the station's other columns. The nearest comes first and lower ids win
+    ties. Targets without any station are left out.
     """
-    payload = [name for name in stations.columns if name not in ("location_id", "lat", "lon", *by)]
-    spot = [*by, "lat", "lon"]
-    # However many stations share a spot, only its k lowest ids can be anyone's neighbours.
+    spot = ["lat", "lon", *by]
+    payload = [name for name in stations.columns if name not in ("location_id", *spot)]
+    # However many share a spot, its targets need one search, and only its k lowest ids can be anyone's neighbours.
     eligible = keep_first_n(stations, spot, ["location_id"], k)
     station_rows = eligible.select(*spot, F.struct("location_id", *payload).alias("station"))
-    target_rows = targets.select(*spot, F.struct("*").alias("target"))
-    both = station_rows.unionByName(target_rows, allowMissingColumns=True)
+    both = station_rows.unionByName(targets.select(*spot).distinct(), allowMissingColumns=True)
     points, group = materialize_grouped(both.withColumn("curve", z_order("lat", "lon")), by)
 
     circles = materialize(_search_circles(points, group, k).withColumn("circle", F.monotonically_increasing_id()))
-    candidates = _stations_in_circles(circles, points.where("station IS NOT NULL"), group)
+    # Tile sizes are powers of four between the margin and the size of the globe: at most seventeen.
+    sizes = F.lit([row.tile_size for row in circles.select("tile_size").distinct().collect()]).cast("array<double>")
+    sized = points.where("station IS NOT NULL").withColumn("tile_size", F.explode(sizes))
+    candidates = _stations_in_reach(_probes(circles, group), _in_own_tile(sized, group), group, k)
+
     nearest = keep_first_n(candidates, ["circle"], ["neighbour.squared_distance", "neighbour.location_id"], k)
     gathered = nearest.groupBy("circle").agg(F.sort_array(F.collect_list("neighbour")).alias("neighbours"))
-    return circles.join(gathered, "circle").select("target.*", "neighbours")
+    return targets.join(circles.join(gathered, "circle"), spot).select(*targets.columns, "neighbours")
 
 
 def inverse_distance_mean(k: int, power: float = 2.0) -> Column:
     """The mean ``value`` of the first k ``neighbours``, weighted by inverse distance; null without any."""
-
-    def weighted_sum(term: str) -> str:
-        distance = "{0}.squared_distance" if power == 2 else f"pow({{0}}.squared_distance, {power / 2})"
-        summand = f"coalesce({term} / ({distance} + {WEIGHT_GUARD}), 0)"
-        return " + ".join(summand.format(f"get(neighbours, {place})") for place in range(k))
-
-    return F.expr(f"try_divide({weighted_sum('{0}.value')}, {weighted_sum('1')})")
+    weights, weighted_values = [], []
+    for neighbour in (f"get(neighbours, {place})" for place in range(k)):
+        weight = f"1 / (pow({neighbour}.squared_distance, {power / 2}d) + {WEIGHT_GUARD})"
+        weights.append(f"coalesce({weight}, 0)")
+        weighted_values.append(f"coalesce({weight} * {neighbour}.value, 0)")
+    return F.expr(f"try_divide({' + '.join(weighted_values)}, {' + '.join(weights)})")
 
 
 def _search_circles(points: DataFrame, group: Sequence[str], k: int) -> DataFrame:
     """Per target, a squared distance ``reach`` within which k stations lie, its ``radius`` and a ``tile_size``."""
-    ranked = with_running_sum(points, group, ["curve"], F.expr("int(station IS NOT NULL)"))
-    ranked = materialize(ranked.select(*group, "lat", "lon", "target", "sum_before"))
+    ranked = with_running_sum(points, group, ["curve", "lat", "lon"], F.expr("int(station IS NOT NULL)"))
+    ranked = materialize(ranked.select(*group, "lat", "lon", F.isnull("station").alias("is_target"), "sum_before"))
     # Stretches of 4k stations overlap by half, so one of them has at least k on either side of a target.
     stretches = (
-        ranked.where("target IS NULL")
+        ranked.where("NOT is_target")
         .selectExpr("*", f"explode(array(sum_before div {2 * k}, sum_before div {2 * k} + 1)) AS stretch")
         .groupBy(*group, "stretch")
         .agg(F.collect_list(F.struct("lat", "lon")).alias("beside"))
     )
-    targets = ranked.where("target IS NOT NULL").withColumn("stretch", F.expr(f"(sum_before + {k}) div {2 * k}"))
+    targets = ranked.where("is_target").withColumn("stretch", F.expr(f"(sum_before + {k}) div {2 * k}"))
     distances = F.sort_array(F.transform("beside", lambda other: squared_distance(other["lat"], other["lon"])))
     return (
         targets.join(stretches, [*group, "stretch"])
-        .select(*group, "lat", "lon", "target", F.array_max(F.slice(distances, 1, k)).alias("reach"))
+        .select(*group, "lat", "lon", F.array_max(F.slice(distances, 1, k)).alias("reach"))
         .selectExpr("*", f"sqrt(reach) + {_RADIUS_MARGIN} AS radius")
         .selectExpr("*", "pow(4, ceil(log(4, radius))) AS tile_size")
     )
 
 
-def _stations_in_circles(circles: DataFrame, stations: DataFrame, group: Sequence[str]) -> DataFrame:
-    """One row (circle, neighbour) per station within a target's reach."""
-    # Tile sizes are powers of four between the margin and the size of the globe: at most seventeen.
-    sizes = [row.tile_size for row in circles.select("tile_size").distinct().collect()]
-    tiled = stations.withColumn("tile_size", F.explode(F.lit(sizes).cast("array<double>"))).selectExpr(
-        *group,
-        "tile_size",
-        "floor(lat / tile_size) AS lat_tile",
-        "floor(lon / tile_size) AS lon_tile",
-        "lat AS station_lat",
-        "lon AS station_lon",
-        "station",
-    )
+def _probes(circles: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each circle once per tile that it touches."""
     for axis in ("lat", "lon"):
         touched = f"sequence(floor(({axis} - radius) / tile_size), floor(({axis} + radius) / tile_size))"
         circles = circles.withColumn(f"{axis}_tile", F.explode(F.expr(touched)))
-    # The join sorts both sides by its key, and a leading hash settles nearly all comparisons.
-    tile = [*group, "tile_size", "lat_tile", "lon_tile"]
-    circles, tiled = (side.withColumn("tile_hash", F.xxhash64(*tile)) for side in (circles, tiled))
+    return circles.drop("radius").withColumn("tile_hash", F.xxhash64(*group, *_TILE[1:]))
+
+
+def _in_own_tile(stations: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The stations with the tile, of their row's ``tile_size``, that they lie in."""
+    tiled = stations.withColumns({f"{axis}_tile": F.expr(f"floor({axis} / tile_size)") for axis in ("lat", "lon")})
+    return tiled.withColumn("tile_hash", F.xxhash64(*group, *_TILE[1:]))
+
+
+def _stations_in_reach(probes: DataFrame, stations: DataFrame, group: Sequence[str], k: int) -> DataFrame:
+    """Rows (circle, neighbour) of stations within the circles, among which are each circle's k nearest."""
+    tile = [*_TILE, *group]
+    crowded = _crowded_tiles(probes, stations, tile, k)
+    if crowded is None:
+        return _pairs(probes, stations, tile)
+
+    inside = stations.join(crowded, tile, "left_semi").withColumn("parent", F.struct(*tile))
+    finer = materialize(_in_own_tile(inside.withColumn("tile_size", F.expr("tile_size / 4")), group))
+    parts = materialize(finer.groupBy("parent", *tile).agg(F.count("*").alias("count"), bounding_box().alias("box")))
+    # A part with k stations bounds the reach by its farthest corner, which rules out the parts beyond.
+    bound = F.min(F.when(F.col("count") >= k, squared_distance(*farthest_in_box()))).over(Window.partitionBy("circle"))
+    narrowed = (
+        probes.select("circle", "lat", "lon", "reach", F.struct(*tile).alias("parent"))
+        .join(parts, "parent")
+        .withColumn("reach", F.least("reach", bound))
+        .where(squared_distance(*nearest_in_box()) <= F.col("reach"))
+    )
+    in_parts = _stations_in_reach(materialize(narrowed.select(*probes.columns)), finer, group, k)
+    return _pairs(probes.join(crowded, tile, "left_anti"), stations, tile).union(in_parts)
+
+
+def _crowded_tiles(probes: DataFrame, stations: DataFrame, tile: list[str], k: int) -> DataFrame | None:
+    """The tiles that have many probes and many stations, if any. All others give a linear number of pairs."""
+    many = f"count > {max(k, math.isqrt(max_group_rows(probes.sparkSession)))}"
+    popular = materialize(probes.where(f"tile_size > {_SMALLEST_TILE}").groupBy(*tile).count().where(many))
+    if popular.isEmpty():
+        return None
+    crowded = materialize(stations.join(popular, tile, "left_semi").groupBy(*tile).count().where(many))
+    return None if crowded.isEmpty() else crowded
+
+
+def _pairs(probes: DataFrame, stations: DataFrame, tile: list[str]) -> DataFrame:
+    others = stations.selectExpr(*tile, "lat AS station_lat", "lon AS station_lon", "station")
     return (
-        circles.join(tiled.hint("merge"), ["tile_hash", *tile])
+        probes.join(others.hint("merge"), tile)
         .withColumn("squared_distance", squared_distance(F.col("station_lat"), F.col("station_lon")))
         .where("squared_distance <= reach")
         .selectExpr("circle", "struct(squared_distance, station.*) AS neighbour")

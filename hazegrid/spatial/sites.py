@@ -7,10 +7,11 @@ has a node per square rather than an edge per pair of stations, however crowded
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazegrid.functions.geo import squared_distance
+from hazegrid.functions.geo import bounding_box, nearest_in_box, squared_distance
 from hazegrid.operators.stations import station_points
 from hazegrid.primitives.components import connected_components
-from hazegrid.primitives.execution import materialize
+from hazegrid.primitives.execution import lookup_table, materialize
+from hazegrid.spatial.neighbours import nearest_join
 
 # About 50 metres, in degrees.
 LINK_DISTANCE = 0.0005
@@ -19,6 +20,7 @@ LINK_DISTANCE = 0.0005
 _SIDE = 0.7
 
 _SQUARE = ["row", "column"]
+_PAIR = ["a", "b"]
 
 
 def colocated_stations(stations: DataFrame, link_distance: float = LINK_DISTANCE) -> DataFrame:
@@ -30,42 +32,42 @@ def colocated_stations(stations: DataFrame, link_distance: float = LINK_DISTANCE
     points = station_points(stations).selectExpr("*", f"floor(lat / {side}d) AS row", f"floor(lon / {side}d) AS column")
     squares = materialize(
         points.groupBy(*_SQUARE).agg(
-            F.min("location_id").alias("node"),
-            F.count("*").alias("size"),
-            F.expr("struct(min(lat) AS south, max(lat) AS north, min(lon) AS west, max(lon) AS east) AS box"),
+            F.min("location_id").alias("node"), F.count("*").alias("size"), bounding_box().alias("box")
         )
     )
-    components = connected_components(_linked_squares(points, squares, link_distance))
-    labelled = materialize(
-        squares.join(components, "node", "left").selectExpr(*_SQUARE, "node", "size", "coalesce(component, node) AS site")
-    )
+    components = connected_components(_linked_squares(_facing_stations(points, squares, link_distance), link_distance))
+    labelled = squares.join(components, "node", "left").withColumn("site", F.coalesce("component", "node"))
+    labelled = materialize(labelled.drop("box"))
     sites = labelled.groupBy("site").agg(F.min("node").alias("site_id"), F.sum("size").alias("site_size"))
-    return points.join(labelled.join(sites, "site"), _SQUARE).select("location_id", "site_id", "site_size")
+    members = points.join(labelled, _SQUARE)
+    return members.join(lookup_table(sites), "site").select("location_id", "site_id", "site_size")
 
 
-def _linked_squares(points: DataFrame, squares: DataFrame, link_distance: float) -> DataFrame:
-    """The pairs of squares (a, b) between which some two stations are linked."""
+def _facing_stations(points: DataFrame, squares: DataFrame, link_distance: float) -> DataFrame:
+    """The spots of square ``a`` whose ``gap`` to the box around the stations of square ``b`` allows a link."""
     nearby = (
         squares.selectExpr("node AS b", "box", "column AS middle", "explode(sequence(row - 2, row + 2)) AS row")
         .selectExpr("b", "box", "row", "explode(sequence(middle - 2, middle + 2)) AS column")
         .join(squares.selectExpr(*_SQUARE, "node AS a"), _SQUARE)
         .where("a != b")
     )
-    # A station of square a can have a link into square b only if it is close to the box around b's stations.
-    closest_in_box = F.expr("least(greatest(lat, box.south), box.north)"), F.expr("least(greatest(lon, box.west), box.east)")
-    facing = materialize(
-        points.select(*_SQUARE, "lat", "lon")
-        .distinct()
-        .join(nearby, _SQUARE)
-        .select("a", "b", "lat", "lon", F.sqrt(squared_distance(*closest_in_box)).alias("gap"))
-        .where(F.col("gap") <= link_distance)
-    )
-    own = facing.where("a < b")
-    other = facing.where("a > b").selectExpr("b AS a", "a AS b", "struct(lat, lon) AS other", "gap AS other_gap")
-    is_link = F.sqrt(squared_distance(F.col("other.lat"), F.col("other.lon"))) <= link_distance
+    spots = points.groupBy(*_SQUARE, "lat", "lon").agg(F.min("location_id").alias("location_id"))
+    facing = spots.join(lookup_table(nearby), _SQUARE).withColumn("gap", F.sqrt(squared_distance(*nearest_in_box())))
+    return materialize(facing.where(F.col("gap") <= link_distance).drop(*_SQUARE, "box"))
+
+
+def _linked_squares(facing: DataFrame, link_distance: float) -> DataFrame:
+    """The pairs of squares (a, b) between which some two stations are linked."""
+    own = facing.where("a < b").select(*_PAIR, "lat", "lon")
+    other = facing.where("a > b").selectExpr("b AS a", "a AS b", "location_id", "lat", "lon", "gap")
 
     # Trying the other square's most promising station settles nearly every pair, crowded ones above all.
-    promising = other.groupBy("a", "b").agg(F.min_by("other", "other_gap").alias("other"))
-    settled = materialize(own.join(promising, ["a", "b"]).where(is_link).select("a", "b").distinct())
-    rest = own.join(settled, ["a", "b"], "left_anti").join(other, ["a", "b"]).where(is_link)
-    return settled.union(rest.select("a", "b"))
+    promising = other.groupBy(*_PAIR).agg(F.min_by(F.struct("lat", "lon"), "gap").alias("best"))
+    distance = F.sqrt(squared_distance(F.col("best.lat"), F.col("best.lon")))
+    tried = own.join(lookup_table(promising), _PAIR).groupBy(*_PAIR)
+    tried = materialize(tried.agg((F.min(distance) <= link_distance).alias("linked")))
+    linked, unsettled = tried.where("linked").select(*_PAIR), tried.where("NOT linked")
+    if unsettled.isEmpty():
+        return linked
+    searched = nearest_join(*(side.join(unsettled, _PAIR, "left_semi") for side in (own, other)), k=1, by=_PAIR)
+    return linked.union(searched.where(f"sqrt(neighbours[0].squared_distance) <= {link_distance!r}d").select(*_PAIR))

@@ -43,21 +43,32 @@ class Folder:
             stream.close()
 
     def move_to(self, target: "Folder") -> None:
-        """Give the folder another path, at which nothing may lie yet."""
+        """Give what lies here another path, at which nothing may lie yet."""
         file_system, path = self._locate()
         _, new_path = target._locate()
         file_system.mkdirs(new_path.getParent())
         if target.exists() or not file_system.rename(path, new_path):
             raise OSError(f"Could not move {self.path} to {target.path}.")
 
-    def mark_finished(self) -> None:
+    def mark_finished(self, note: str = "") -> None:
         """Record that everything meant for this folder is in it. Overwriting the folder clears the mark."""
-        self.write_text(_FINISHED_MARKER, "")
+        draft = f"{_FINISHED_MARKER}.draft"
+        self.write_text(draft, note)
+        (self / draft).move_to(self / _FINISHED_MARKER)
 
     def is_finished(self) -> bool:
         """Whether the folder was marked finished, so that a restarted job may rely on it."""
         return (self / _FINISHED_MARKER).exists()
 
+    def finishing_note(self) -> str:
+        """The note that the folder was marked finished with."""
+        file_system, path = (self / _FINISHED_MARKER)._locate()
+        stream = file_system.open(path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def _locate(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path

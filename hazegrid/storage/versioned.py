@@ -3,6 +3,8 @@
 Nothing is changed in place. Each change is a new folder ``version=N`` that counts only once it is marked
 finished, so readers see the table from before or after a change, never between. Writing a finished version
 again does nothing, which makes a replayed stream batch harmless if its number is used as the version.
+
+A table has one writer, which finishes each version before it starts a higher one.
 """
 
 from collections.abc import Collection, Sequence
@@ -29,12 +31,13 @@ class VersionedTable:
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.columns = self.schema.fieldNames()
+        self._noted_days: dict[int, set[date]] = {}
 
     def versions(self, before: int | None = None) -> list[int]:
         """The finished versions in ascending order, optionally only those below ``before``."""
         numbers = sorted(int(number) for number in self.folder.partition_values("version"))
-        wanted = (number for number in numbers if before is None or number < before)
-        return [number for number in wanted if self._version(number).is_finished()]
+        wanted = [number for number in numbers if before is None or number < before]
+        return wanted if wanted and self._version(wanted[-1]).is_finished() else wanted[:-1]
 
     def next_version(self) -> int:
         """The number for the next change. After an interrupted write it is that write's number again."""
@@ -44,19 +47,30 @@ class VersionedTable:
         """The rows that one change wrote."""
         return self._read([self._version(version)])
 
+    def days_of(self, version: int) -> set[date]:
+        """The days that a finished version noted as changed by it."""
+        if version not in self._noted_days:
+            self._noted_days[version] = set(map(date.fromisoformat, self._version(version).finishing_note().split()))
+        return self._noted_days[version]
+
     def _version(self, number: int) -> Folder:
         return self.folder / f"version={number}"
 
-    def _write(self, version: int, rows: DataFrame) -> None:
+    def _write(self, version: int, rows: DataFrame, *partition_by: str) -> bool:
+        """Write a version's files, unless it is finished already. Says whether it wrote."""
         target = self._version(version)
-        if not target.is_finished():
-            rows.to(self.schema).write.parquet(target.path, mode="overwrite")
-            target.mark_finished()
+        if target.is_finished():
+            return False
+        writer = rows.to(self.schema).write.option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_by).parquet(target.path, mode="overwrite")
+        return True
+
+    def _finish(self, version: int, days: Collection[date] = ()) -> None:
+        self._version(version).mark_finished(" ".join(map(str, sorted(days))))
 
     def _read(self, folders: Sequence[Folder]) -> DataFrame:
         if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(0).select(*nulls).limit(0)
+            return self.spark.range(0).drop("id").to(self.schema).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*(folder.path for folder in folders)).select(*self.columns)
 
@@ -70,14 +84,15 @@ class AppendTable(VersionedTable):
 
     def append(self, version: int, rows: DataFrame) -> None:
         """Add the rows."""
-        self._write(version, rows)
+        if self._write(version, rows):
+            self._finish(version)
 
 
 class ReadingLog(AppendTable):
     """An append table that holds each key once, however long after its first arrival a key comes again.
 
-    Rows have a ``day``, which their key determines. Files are sorted by it, so looking for known keys reads
-    only the row groups of the days in question.
+    Rows have a ``day``, which their key determines. Versions note their days and are sorted by them, so looking
+    for known keys opens only the versions, and within them the row groups, of the days in question.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
@@ -86,17 +101,21 @@ class ReadingLog(AppendTable):
 
     def read_days(self, days: Collection[date], before: int | None = None) -> DataFrame:
         """The rows of some days."""
-        return self.read(before).where(is_on_days("day", days))
+        holding = [number for number in self.versions(before) if not self.days_of(number).isdisjoint(days)]
+        return self._read([self._version(number) for number in holding]).where(is_on_days("day", days))
 
     def append(self, version: int, rows: DataFrame) -> None:
         """Add rows that are known to be new."""
-        super().append(version, rows.sortWithinPartitions("day"))
+        if self._write(version, rows.sortWithinPartitions("day")):
+            self._finish(version, days_in(self.read_version(version)))
 
     def insert_new(self, version: int, rows: DataFrame, days: Collection[date]) -> DataFrame:
         """Add and return the rows whose key is new. They must be distinct by key and lie within ``days``."""
-        known = self.read_days(days, before=version).select(F.struct(*self.key).alias("_key"))
-        new = rows.withColumn("_key", F.struct(*self.key)).join(known.hint("merge"), "_key", "left_anti")
-        self.append(version, new)
+        known = self.read_days(days, before=version).selectExpr(*(f"{name} AS known_{name}" for name in self.key))
+        nullable_key = " AND ".join(f"{name} <=> known_{name}" for name in self.key)
+        # The join sorts both sides by its key, and a leading hash settles nearly all comparisons.
+        same_key = (F.xxhash64(*self.key) == F.xxhash64(*known.columns)) & F.expr(nullable_key)
+        self.append(version, rows.join(known.hint("merge"), same_key, "left_anti"))
         return self.read_version(version)
 
 
@@ -109,7 +128,8 @@ class SnapshotTable(VersionedTable):
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make these rows the table."""
-        self._write(version, rows)
+        if self._write(version, rows):
+            self._finish(version)
 
 
 class DailyTable(VersionedTable):
@@ -117,26 +137,20 @@ class DailyTable(VersionedTable):
 
     def read(self, before: int | None = None, days: Collection[date] | None = None) -> DataFrame:
         """The table or some of its days, now or as they were before a version."""
-        current = self._day_folders(before)
-        return self._read([folder for day, folder in current.items() if days is None or day in days])
+        newest = self._newest_versions(before)
+        wanted = newest.keys() if days is None else newest.keys() & days
+        folders = (self._version(newest[day]) / f"day={day}" for day in sorted(wanted))
+        return self._read([folder for folder in folders if folder.exists()])
 
     def days(self, before: int | None = None) -> list[date]:
         """The days that have been written."""
-        return sorted(self._day_folders(before))
+        return sorted(self._newest_versions(before))
 
     def replace_days(self, version: int, rows: DataFrame, days: Collection[date]) -> None:
-        """Make these rows the content of ``days``. A listed day without rows becomes empty."""
-        target = self._version(version)
-        if target.is_finished():
-            return
-        rows.to(self.schema).hint("rebalance", "day").write.parquet(target.path, "overwrite", partitionBy="day")
-        for emptied in {day.isoformat() for day in days} - set(target.partition_values("day")):
-            (target / f"day={emptied}").mark_finished()
-        target.mark_finished()
-
-    def _day_folders(self, before: int | None) -> dict[date, Folder]:
-        return {
-            date.fromisoformat(day): self._version(number) / f"day={day}"
-            for number in self.versions(before)
-            for day in self._version(number).partition_values("day")
-        }
+        """Make these rows the content of their days and of ``days``. A listed day without rows becomes empty."""
+        if self._write(version, rows.hint("rebalance", "day"), "day"):
+            written = map(date.fromisoformat, self._version(version).partition_values("day"))
+            self._finish(version, {*days, *written})
+
+    def _newest_versions(self, before: int | None) -> dict[date, int]:
+        return {day: number for number in self.versions(before) for day in self.days_of(number)}

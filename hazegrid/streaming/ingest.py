@@ -72,7 +72,8 @@ class HarmonizeStream(StreamJob):
         return timed_rows(stream, "ingest_seq", "location_id", "sensor_id", "value", "parameter", "units")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        firsts = materialize(keep_first(batch, READING_KEY, ["ingest_seq"]).withColumn("day", F.to_date("datetime_utc")))
+        dated = batch.withColumn("day", F.to_date("datetime_utc"))
+        firsts = materialize(keep_first(dated, READING_KEY, ["ingest_seq"]))
         self.harmonized.insert_new(batch_id, flag_quality(standardize(firsts)), days_in(firsts))
 
     def result(self) -> DataFrame:

@@ -39,12 +39,13 @@ class _ReadingStream(StreamJob):
 
     @abstractmethod
     def update(self, new: DataFrame, days: list[date], batch_id: int) -> None:
-        """Bring the table up to date with the ``new`` readings, which lie within ``days``."""
+        """Bring the table up to date with the ``new`` readings, whose ``days`` are given in order."""
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*READING, F.to_date("datetime_utc").alias("day"))
-        if days := days_in(rows):
-            self.update(self.readings.insert_new(batch_id, rows.distinct(), days), days, batch_id)
+        new = self.readings.insert_new(batch_id, rows.distinct(), days_in(rows))
+        if days := self.readings.days_of(batch_id):
+            self.update(new, sorted(days), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("day")
@@ -67,10 +68,10 @@ class HourlyMeans(_ReadingStream):
         run_together(self.spark, count_on_time, partial(self.late_rows.append, batch_id, batch.where("late")))
 
     def update(self, new: DataFrame, days: list[date], batch_id: int) -> None:
-        singles = new.withColumns(
-            {"hour_start": F.date_trunc("hour", "datetime_utc"), "mean_value": F.col("value"), "reading_count": F.lit(1)}
+        singles = new.withColumn("hour_start", hour_start(hour_number("datetime_utc"))).selectExpr(
+            *SERIES, "hour_start", "value AS mean_value", "1L AS reading_count", "day"
         )
-        parts = self.table.read(batch_id, days).unionByName(singles.select(*self.table.columns))
+        parts = self.table.read(batch_id, days).unionByName(singles)
         means = parts.groupBy(*SERIES, "hour_start", "day").agg(
             F.expr("sum(mean_value * reading_count) / sum(reading_count) AS mean_value"),
             F.sum("reading_count").alias("reading_count"),
@@ -140,7 +141,8 @@ class LiveEpisodes(_ReadingStream):
         station = Window.partitionBy("location_id").orderBy("first_time", "last_time")
         reached = F.max("last_time").over(station.rowsBetween(Window.unboundedPreceding, -1))
         marked = pieces.withColumn("follows_break", lies_beyond("first_time", reached, self.max_gap))
-        return marked.withColumn("episode", F.count_if("follows_break").over(station)).groupBy("location_id", "episode").agg(
+        numbered = marked.withColumn("episode", F.count_if("follows_break").over(station))
+        return numbered.groupBy("location_id", "episode").agg(
             F.min("first_time").alias("first_time"),
             F.max("last_time").alias("last_time"),
             F.max("peak_value").alias("peak_value"),

@@ -43,7 +43,8 @@ class NewestReadings(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         items = readings_in_box(parse_latest(stream, self.pollutants), self.box).drop("polled_at", "datetime_local")
-        newest = keep_last(items.where(F.isnotnull("sensor_id") & is_usable()), self._KEY, ["datetime_utc", *ITEM_ORDER])
+        usable = items.where(F.isnotnull("sensor_id") & is_usable())
+        newest = keep_last(usable, self._KEY, ["datetime_utc", *ITEM_ORDER])
         return newest.withColumns(index_columns(F.expr("if(parameter = 'pm25', value, NULL)"))).drop(*ITEM_ORDER)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -58,7 +59,7 @@ class NewestReadings(StreamJob):
 class SensorWatch(StreamJob):
     """Keeps each sensor's ``status``: its last time, its deliveries, the late ones, and whether it is silent.
 
-    Silence is measured against the newest time in the whole stream, so every batch judges all sensors.
+    Silence is measured against the newest time in the whole stream, so every batch looks at all sensors anew.
     """
 
     source_table = "measurements"

@@ -11,6 +11,7 @@ import pytest
 from hazegrid.functions.clock import hour_number
 from hazegrid.sources.geojson import parse_regions
 from hazegrid.spatial import grid as grid_module
+from hazegrid.spatial import neighbours
 from hazegrid.spatial.clusters import cluster_statistics, cluster_stations
 from hazegrid.spatial.grid import CITY_GRID, Grid, cell_neighbours, interpolate
 from hazegrid.spatial.hotspots import BRICK, hotspots
@@ -18,10 +19,12 @@ from hazegrid.spatial.mapping import cross_validate
 from hazegrid.spatial.neighbours import nearest_join
 from hazegrid.spatial.regions import assign_stations
 from hazegrid.spatial.sites import LINK_DISTANCE, colocated_stations
-from tests.building import delivery, feed, frame, rows_of, station, stations, values_of
+from tests.building import delivery, feed, frame, rows_of, station, stations
 
 pytestmark = pytest.mark.usefixtures("spark")
 
+POINTS = "location_id bigint, lat double, lon double"
+
 
 def uneven_points(count: int, seed: int) -> list[tuple[float, float]]:
     """A third on one spot, a dense town, a lattice full of equal distances, and a few across the globe."""
@@ -41,13 +44,13 @@ def nearest(target: tuple[float, float], candidates: dict[int, tuple[float, floa
     return sorted(candidates, key=lambda number: (squared(candidates[number]), number))[:k]
 
 
-def groups_of(nodes: list, neighbours) -> list[list]:
+def groups_of(nodes: list, adjacent) -> list[list]:
     """Connected sets by plain search."""
     unseen, groups = set(nodes), []
     while unseen:
         group = [unseen.pop()]
         for node in group:
-            found = unseen.intersection(neighbours(node))
+            found = unseen.intersection(adjacent(node))
             unseen -= found
             group += found
         groups.append(group)
@@ -59,13 +62,29 @@ def test_nearest_join(both_paths, k):
     by_hour = {0: dict(enumerate(uneven_points(300, 1))), 1: {7: (50.0, 10.0), 8: (-3.0, 4.0)}}
     present = [(hour, number, *point) for hour, points in by_hour.items() for number, point in points.items()]
     targets = [(hour, number, *point) for hour in (0, 1, 2) for number, point in enumerate(uneven_points(90, 2))]
-    schema = "hour int, location_id bigint, lat double, lon double"
+    schema = f"hour int, {POINTS}"
     joined = nearest_join(frame(schema, targets), frame(schema, present), k, by=["hour"])
     assert rows_of(joined.selectExpr("hour", "location_id", "neighbours.location_id AS ids")) == [
         (hour, number, nearest(point, by_hour[hour], k)) for hour, number, *point in targets if hour in by_hour
     ]
 
 
+def test_a_town_facing_a_distant_city_is_not_paired_with_all_of_it(monkeypatch, tight_limits):
+    draw = random.Random(7)
+    town, city = ({n: (draw.gauss(lat, 0.02), draw.gauss(77, 0.02)) for n in range(600)} for lat in (20, 28))
+    pair_counts, pair_up = [], neighbours._pairs
+
+    def counting_pairs(probes, candidates, tile):
+        pair_counts.append(probes.select(*tile).join(candidates, tile).count())
+        return pair_up(probes, candidates, tile)
+
+    monkeypatch.setattr(neighbours, "_pairs", counting_pairs)
+    sides = (frame(POINTS, [(number, *point) for number, point in side.items()]) for side in (town, city))
+    joined = nearest_join(*sides, k=2).selectExpr("location_id", "neighbours.location_id AS ids")
+    assert rows_of(joined) == [(number, nearest(point, city, 2)) for number, point in town.items()]
+    assert sum(pair_counts) < len(town) * len(city) / 10
+
+
 @pytest.mark.parametrize("way", ["one task", "levels of winners", "tile join"])
 def test_every_way_to_a_cells_neighbours_agrees(request, monkeypatch, way):
     if way == "levels of winners":
