@@ -10,7 +10,7 @@ from hazegrid.functions.clock import hour_number, hours_between, lies_beyond
 from hazegrid.operators.feed import READING, SENSOR, SERIES, first_deliveries, is_usable
 from hazegrid.operators.stations import sensor_entries
 from hazegrid.primitives.dedup import keep_first
-from hazegrid.primitives.execution import attach, materialize, with_columns_once
+from hazegrid.primitives.execution import attach, materialize
 from hazegrid.primitives.ordered import over_neighbours
 
 _TIMESTAMP = [*SENSOR, "datetime_utc"]
@@ -53,23 +53,12 @@ def drifting_readings(rows: DataFrame, window_rows: int = 24, threshold: float =
         "ingest_seq", *SERIES, "datetime_utc", finite_or_null(F.col("value")).alias("value")
     )
 
-    # Spark aggregates a sliding frame anew for every row. Arithmetic on shifted copies takes half the time.
-    shifts = {f"_value_{place}": before - place for place in range(window_rows)}
+    def statistics(series: WindowSpec) -> dict[str, Column]:
+        around = series.rowsBetween(-before, after)
+        return {"rolling_mean": F.avg("value").over(around), "rolling_std": F.stddev_samp("value").over(around)}
 
-    def shifted_values(series: WindowSpec) -> dict[str, Column]:
-        return {name: F.lag("value", rows_back).over(series) for name, rows_back in shifts.items()}
-
-    def window_sum(term: str) -> str:
-        return "(" + " + ".join(f"coalesce({term.format(name)}, 0)" for name in shifts) + ")"
-
-    around = over_neighbours(timed, SERIES, _TIME_ORDER, shifted_values, before, after)
-    present, squares = window_sum("int({} IS NOT NULL)"), window_sum("({0} - rolling_mean) * ({0} - rolling_mean)")
-    centred = with_columns_once(around, {"rolling_mean": F.expr(f"try_divide({window_sum('{}')}, {present})")})
-    scored = centred.selectExpr(
-        *timed.columns,
-        "rolling_mean",
-        f"sqrt(try_divide({squares}, {present} - 1)) AS rolling_std",
-        f"abs(value - rolling_mean) / (rolling_std + {DEVIATION_FLOOR}) AS drift_score",
+    scored = over_neighbours(timed, SERIES, _TIME_ORDER, statistics, before, after).selectExpr(
+        "*", f"abs(value - rolling_mean) / (rolling_std + {DEVIATION_FLOOR}) AS drift_score"
     )
     long_series = timed.groupBy(*SERIES).count().where(f"count >= {window_rows}")
     return scored.where(f"drift_score > {threshold}").join(long_series, SERIES, "left_semi").select(*scored.columns)

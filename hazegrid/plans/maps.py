@@ -7,7 +7,7 @@ from hazegrid.plans import HISTORY_SINCE, HISTORY_UNTIL
 from hazegrid.session import scratch_folder
 from hazegrid.sources.geojson import parse_regions
 from hazegrid.sources.tables import load_table, load_tables
-from hazegrid.spatial import clusters, hotspots, mapping, regions, sites
+from hazegrid.spatial import clusters, hotspots, mapping, regions, sites, validation
 
 
 def pollution_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grid_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grid's uncertainty: errors from predicting each station's PM2.5 from its neighbours."""
-    return mapping.cross_validate(*load_tables(spark, data_dir, "measurements", "grid_stations"))
+    return validation.cross_validate(*load_tables(spark, data_dir, "measurements", "grid_stations"))
 
 
 def grid_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Pollution maps from station readings, and checks of how far they can be trusted."""
+"""Pollution maps from station readings, and which stations they rest on."""
 
 from collections.abc import Sequence
 
@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from hazegrid.functions.cells import is_finite
 from hazegrid.functions.clock import LOCAL_HOUR_MINUTE, hour_number, hour_start
 from hazegrid.functions.geo import WORLD
-from hazegrid.functions.regression import error_measures
 from hazegrid.functions.vocabulary import GRID_POLLUTANTS
 from hazegrid.operators.feed import SERIES, hourly_means, pm25_hours
 from hazegrid.primitives.execution import materialize
 from hazegrid.spatial.grid import CELL, CITY_GRID, NEIGHBOURS, Grid, cell_neighbours, grid_points, interpolate
-from hazegrid.spatial.neighbours import inverse_distance_mean, nearest_join
 
 
 def hourly_grids(
@@ -66,20 +64,6 @@ def nearest_reporting_stations(
     )
 
 
-def cross_validate(feed: DataFrame, grid_stations: DataFrame, k: int = NEIGHBOURS, power: float = 2.0) -> DataFrame:
-    """Per station, the errors made by predicting its PM2.5 from the other stations, as a grid cell would be."""
-    hours = materialize(pm25_hours(feed).join(grid_points(grid_stations), "location_id"))
-    others = F.expr("filter(neighbours, other -> other.location_id != location_id)")
-    return (
-        nearest_join(hours, hours, k + 1, by=["hour"])
-        .where("size(neighbours) > 1")
-        .withColumn("neighbours", others)
-        .withColumn("error", inverse_distance_mean(k, power) - F.col("value"))
-        .groupBy("location_id")
-        .agg(*error_measures("error"))
-    )
-
-
 def align_stations(
     feed: DataFrame, grid_stations: DataFrame, parameters: Sequence[str] = tuple(GRID_POLLUTANTS)
 ) -> DataFrame:

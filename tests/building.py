@@ -59,7 +59,9 @@ def raw(*changes: dict) -> DataFrame:
     """A raw table of sound hourly rows, each with the given cells changed."""
     sound = {"location_id": "1", "sensor_id": "10", "location_name": "Mill Road", "parameter": "pm25"}
     sound |= {"units": "µg/m³", "value": "5", "coordinates_latitude": "28.5", "coordinates_longitude": "77.1"}
-    return frame("raw_readings", [sound | {"ingest_seq": n, "datetime_utc": stamp(n)} | row for n, row in enumerate(changes)])
+    return frame(
+        "raw_readings", [sound | {"ingest_seq": n, "datetime_utc": stamp(n)} | row for n, row in enumerate(changes)]
+    )
 
 
 def sensor(sensor_id: int | None, name: str, units: str = "µg/m³") -> dict:
@@ -109,4 +111,6 @@ def history_page(sensor_id: int, page: int, results: list[tuple] | None, attempt
 
 def lines(*files: str) -> DataFrame:
     """The lines of wide export files."""
-    return frame("export_lines", [(f, n, line) for f, text in enumerate(files) for n, line in enumerate(text.split("\n"))])
+    return frame(
+        "export_lines", [(f, n, line) for f, text in enumerate(files) for n, line in enumerate(text.split("\n"))]
+    )

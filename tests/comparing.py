@@ -22,7 +22,9 @@ def open_database(data_dir: str) -> duckdb.DuckDBPyConnection:
 def as_table(rows: DataFrame) -> pa.Table:
     """A Spark result with its times as UTC timestamps without a zone, like those of the SQL specifications."""
     table = rows.toArrow()
-    fields = [field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema]
+    fields = [
+        field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema
+    ]
     return table.cast(pa.schema(fields))
 
 
@@ -35,7 +37,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         if actual[name].equals(expected[name]):
             continue
         for row, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
-            assert _is_same(got, wanted), f"{name}: {actual.take([row]).to_pylist()} != {expected.take([row]).to_pylist()}"
+            assert _is_same(got, wanted), f"{name} should be {wanted!r} in {actual.take([row]).to_pylist()}"
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:

@@ -47,9 +47,13 @@ def test_flags():
 
 
 def test_times():
-    cases = dict.fromkeys(["2024-02-29T04:00:00Z", "2024-02-29 09:30:00+05:30", " 2024-02-29 04:00:00"], datetime(2024, 2, 29, 4))
+    cases = dict.fromkeys(
+        ["2024-02-29T04:00:00Z", "2024-02-29 09:30:00+05:30", " 2024-02-29 04:00:00"], datetime(2024, 2, 29, 4)
+    )
     cases |= {"2024-02-28T23:00:00.25-05:00": datetime(2024, 2, 29, 4, 0, 0, 250000)}
-    cases |= junk("2025-02-29T04:00:00Z", "2025", "2025-01-01", "2025-01-01T24:00:00", "2025-01-01T00:00:00.1234567", "now")
+    cases |= junk(
+        "2025-02-29T04:00:00Z", "2025", "2025-01-01", "2025-01-01T24:00:00", "2025-01-01T00:00:00.1234567", "now"
+    )
     assert read(cells.to_time, cases) == cases
 
 

@@ -1,6 +1,7 @@
 """CSV, wide and GeoJSON files. The awkward texts are made up for the tests."""
 
 import json
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -54,7 +55,8 @@ def test_a_foreign_raw_file_gets_its_row_order(spark, tmp_path):
     for name, ids in {"b.csv": [1], "a.csv": [3, 2]}.items():
         rows = [header, *("," * 14 + str(number) for number in ids)]
         (tmp_path / name).write_bytes(("\ufeff" + "\r\n".join(rows) + "\r\n").encode())
-    assert [row[1] for row in rows_of(read_raw_csv(spark, str(tmp_path)), "ingest_seq", "location_id")] == ["3", "2", "1"]
+    rows = rows_of(read_raw_csv(spark, str(tmp_path)), "ingest_seq", "location_id")
+    assert [location_id for _, location_id in rows] == ["3", "2", "1"]
 
 
 def test_missing_and_foreign_tables_are_refused_clearly(spark, tmp_path):
@@ -92,15 +94,16 @@ ENTRIES = "parameter string, datetime string, location_id bigint, value double"
 
 
 def test_wide_table_layout(spark, output):
-    entries = [("o3", stamp(1), 9, 2.5), ("o3", stamp(0), 10, 1.0), ("o3", stamp(0), 11, None), ("o3", stamp(2), 9, float("nan"))]
-    write_wide_csv(frame(ENTRIES, entries), output)
+    cells = [(1, 9, 2.5), (0, 10, 1.0), (0, 11, None), (2, 9, float("nan"))]
+    write_wide_csv(frame(ENTRIES, [("o3", stamp(hour), number, value) for hour, number, value in cells]), output)
     (file,) = Path(output).glob("parameter=*/*/*/*.csv")
     assert file.read_text() == f"datetime,9,10,11\n{stamp(0)},,1.0,\n{stamp(1)},2.5,,\n{stamp(2)},,,\n"
 
 
 def test_sheets_and_parts_of_a_wide_table_read_back_whole(spark, output):
-    cells = [(name, hour, number) for name in ("pm25", "o3") for hour in range(7) for number in range(8) if (hour + number) % 3]
-    write_wide_csv(frame(ENTRIES, [(name, stamp(h), n, h + n / 8) for name, h, n in cells]), output, max_columns=3, max_lines=4)
+    cells = [(name, h, n) for name, h, n in product(("pm25", "o3"), range(7), range(8)) if (h + n) % 3]
+    written = frame(ENTRIES, [(name, stamp(h), n, h + n / 8) for name, h, n in cells])
+    write_wide_csv(written, output, max_columns=3, max_lines=4)
     assert len(list(Path(output).glob("*/*/*/*.csv"))) == 2 * 3 * 2
     entries, _ = pollutant_entries(read_pollutant_files(spark, output))
     assert rows_of(entries) == sorted((name, at(h), n, h + n / 8) for name, h, n in cells)

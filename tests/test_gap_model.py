@@ -39,7 +39,8 @@ def test_held_out_values_cannot_leak(tmp_path):
     predictions = []
     for name, distortion in {"true": 1, "distorted": 50}.items():
         rows = [delivery(h, level * (distortion if is_hidden(h, s) else 1), s) for (h, s), level in levels.items()]
-        table = train_gap_model(feed(*rows, delivery(lonely, distortion, 4)), stations(station(1)), str(tmp_path / name)).table
+        rows.append(delivery(lonely, distortion, 4))
+        table = train_gap_model(feed(*rows), stations(station(1)), str(tmp_path / name)).table
         predictions.append([row[2] for row in rows_of(table, "location_id", "hour_start", "predicted_value")])
     assert len(predictions[0]) == 13 and min(predictions[0]) > 0
     assert predictions[0] == pytest.approx(predictions[1])

@@ -72,5 +72,7 @@ def test_frequency_pools_the_sensors_of_a_station():
     times = [("10", 0), ("10", 0), ("10", 4), ("11", 1), ("11", 3), (None, 9)]
     rows = [{"sensor_id": sensor, "datetime_utc": stamp(hours)} for sensor, hours in times]
     table = raw(rows[0] | {"location_name": None}, *rows[1:], {"location_id": "2"})
-    assert rows_of(reporting_frequency(table)) == [(1, None, 6, 2, 2.0, 0.0, 4.0), (2, "Mill Road", 1, 1, None, None, None)]
+    assert rows_of(reporting_frequency(table)) == [
+        (1, None, 6, 2, 2.0, 0.0, 4.0), (2, "Mill Road", 1, 1, None, None, None)
+    ]
     assert rows_of(frequency_summary(table)) == [(2, 2.0, 2.0, 2.0)]

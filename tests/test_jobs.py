@@ -57,7 +57,9 @@ def test_service_ingest_reports_and_keeps_the_old_table_if_nothing_is_valid(outp
     assert len(read_csv(f"{output}/raw")) == 1
 
 
-@pytest.mark.parametrize(("force_api", "has_files", "source"), [(False, True, "file"), (True, True, "api"), (False, False, "api")])
+@pytest.mark.parametrize(
+    ("force_api", "has_files", "source"), [(False, True, "file"), (True, True, "api"), (False, False, "api")]
+)
 def test_ingest_opens_only_the_chosen_source(output, force_api, has_files, source):
     opened = []
 
@@ -174,7 +176,9 @@ def test_a_second_history_run_adds_only_the_sensors_that_were_missing(output):
 def test_stored_grids_hold_floats_and_empty_hours(spark, output):
     files = {"pm25": ["datetime,1,7_x", f"{stamp(1)},10,", f"{stamp(3)},,5"], "o3": ["datetime,1", f"{stamp(4)},-2"]}
     rows = [(f, n, name, line) for f, (name, text) in enumerate(files.items()) for n, line in enumerate(text)]
-    result = grids.grid_pollutant_files(frame("pollutant_lines", rows), frame("grid_stations", [(1, "", 28.0, 79.0)]), output, TWO_CELLS)
+    result = grids.grid_pollutant_files(
+        frame("pollutant_lines", rows), frame("grid_stations", [(1, "", 28.0, 79.0)]), output, TWO_CELLS
+    )
     assert rows_of(result.table.where("lon_idx = 0"), "time", "pm25", "pm10", "o3") == [
         (at(0.5), pytest.approx(10), None, None),
         (at(1.5), None, None, None),
@@ -183,12 +187,14 @@ def test_stored_grids_hold_floats_and_empty_hours(spark, output):
     ]
     for folder, count in {"combined": 8, "grids/parameter=pm25": 6}.items():
         stored = spark.read.parquet(f"{output}/{folder}")
-        assert stored.count() == count and dict(stored.dtypes)["lat"] == "float" and "double" not in dict(stored.dtypes).values()
+        types = dict(stored.dtypes)
+        assert stored.count() == count and types["lat"] == "float" and "double" not in types.values()
 
 
 def test_a_restarted_grid_job_keeps_finished_pollutants(output, monkeypatch):
     attempts = frame("history_pages", [history_page(1, 1, [(1, 4.0)]), history_page(2, 1, [(1, 8.0)])])
-    inputs = attempts, stations(station(1, sensors=[sensor(1, "pm25"), sensor(2, "o3")])), frame("grid_stations", [(1, "", 28.0, 77.0)])
+    catalogued = stations(station(1, sensors=[sensor(1, "pm25"), sensor(2, "o3")]))
+    inputs = attempts, catalogued, frame("grid_stations", [(1, "", 28.0, 77.0)])
     write = grids.write_parquet
 
     def write_then_fail_on_ozone(rows, path, partition_by):
@@ -205,7 +211,9 @@ def test_a_restarted_grid_job_keeps_finished_pollutants(output, monkeypatch):
 
 
 def test_reloading_a_source_replaces_only_its_own_rows(spark, output):
-    archive.archive_sources(raw({}, {"datetime_utc": None}), polls(body(item(id=5))), stations(station(1)), lines(), output)
+    archive.archive_sources(
+        raw({}, {"datetime_utc": None}), polls(body(item(id=5))), stations(station(1)), lines(), output
+    )
     archive.archive_source(raw({"datetime_utc": stamp(-1)}), "stored", output)
     stored = spark.read.parquet(f"{output}/archive")
     assert rows_of(stored, "source", "month", "measurement_id") == [("api", "2026-01", 5), ("stored", "2025-12", None)]

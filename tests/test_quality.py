@@ -21,7 +21,9 @@ def test_null_profile_counts_empty_cells_and_breaks_ties_to_even():
 
 
 def test_messy_rows():
-    messy = [{"datetime_utc": None}, {"location_name": " <NA>"}, {"location_name": "\t"}, {"coordinates_longitude": "181"}]
+    messy = [
+        {"datetime_utc": None}, {"location_name": " <NA>"}, {"location_name": "\t"}, {"coordinates_longitude": "181"}
+    ]
     table = raw(*messy, {"location_name": None}, {"coordinates_latitude": "unknown"}, {"coordinates_latitude": "-90"})
     assert values_of(messy_rows(table), "ingest_seq") == [0, 1, 2, 3]
     assert values_of(messy_rows(table, report_null_names=True), "ingest_seq") == [0, 1, 2, 3, 4]
@@ -61,7 +63,9 @@ def test_the_cleaners_differ_on_negatives_and_missing_sensors():
 
 def test_repeats_are_recognized_in_any_spelling():
     respelled = {"location_id": "1.0", "datetime_utc": "2026-01-01 05:30:00+05:30", "value": "5.00"}
-    table = raw({"location_name": " First "}, respelled, {"datetime_utc": stamp(0), "value": "6", "location_name": None})
+    table = raw(
+        {"location_name": " First "}, respelled, {"datetime_utc": stamp(0), "value": "6", "location_name": None}
+    )
     assert rows_of(clean_light(table), "value", "location_name") == [(5.0, "First"), (6.0, None)]
     assert rows_of(clean_strict(table), "value", "location_name") == [(5.0, "First"), (6.0, "unknown")]
 

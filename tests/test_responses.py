@@ -20,7 +20,8 @@ OBJECT_FORM = item(2, parameter={"name": "o3", "displayName": 3}, units="ignored
 
 def test_both_forms_of_an_item_are_read():
     rows = service_readings(polls(body(PLAIN_FORM, OBJECT_FORM)), stations(station(1, name=None)))
-    assert rows_of(rows, "sensor_id", "location_name", "datetime_utc", "parameter", "parameter_display", "units", "value") == [
+    columns = "sensor_id", "location_name", "datetime_utc", "parameter", "parameter_display", "units", "value"
+    assert rows_of(rows, *columns) == [
         (7, "Unknown", at(1), "pm10", None, "mg/m3", 2.5),
         (10, "Unknown", at(2), "o3", None, None, 5.0),
     ]
@@ -28,7 +29,9 @@ def test_both_forms_of_an_item_are_read():
 
 def test_unvalidated_rows_trust_the_item_and_ignore_plain_strings():
     rows = typed(unvalidated_rows(polls_of(polls(body(PLAIN_FORM, OBJECT_FORM)), stations(station(1)))))
-    assert rows_of(rows, "location_id", "sensor_id", "datetime_utc", "parameter") == [(1, 10, None, None), (9, 10, at(2), "o3")]
+    assert rows_of(rows, "location_id", "sensor_id", "datetime_utc", "parameter") == [
+        (1, 10, None, None), (9, 10, at(2), "o3")
+    ]
 
 
 def test_junk_passes_validation_and_the_first_repeat_stays():
@@ -51,7 +54,9 @@ def test_every_item_gets_one_verdict():
 def test_a_crawl_skips_bad_pages_and_ends_at_a_short_one():
     full, short = body({"id": "1", "sensors": [1, None]}, None), body({"id": 2, "name": 5, "sensors": "none"})
     answers = {1: (500, full), 2: (200, full), 5: (200, short), 6: (200, full), 7: (500, None)}
-    crawled = pages_within_crawl(frame("location_pages", [(1, page, 2, at(0), *answer) for page, answer in answers.items()]))
+    crawled = pages_within_crawl(
+        frame("location_pages", [(1, page, 2, at(0), *answer) for page, answer in answers.items()])
+    )
     found = sightings(crawled).selectExpr("page", "position", "id", "name", "array_size(sensors)")
     assert rows_of(found) == [(2, 0, 1, None, 2), (2, 1, None, None, None), (5, 0, 2, None, None)]
     assert rows_of(skipped_pages(crawled)) == [(1, 1, 1, "failed", 500), (1, 3, 4, "missing", None)]
@@ -81,6 +86,8 @@ def test_history_outcomes():
 
 def test_the_sensor_listed_first_wins_a_time_even_without_a_value():
     catalogue = stations(station(1, sensors=[sensor(2, "pm25"), sensor(1, "pm25")]))
-    attempts = [history_page(2, 1, [(0, None)]), history_page(1, 1, [(0, 5.0), (1, 6.0)]), history_page(1, 2, [(24, 7.0)])]
+    attempts = [
+        history_page(2, 1, [(0, None)]), history_page(1, 1, [(0, 5.0), (1, 6.0)]), history_page(1, 2, [(24, 7.0)])
+    ]
     entries = station_histories(frame("history_pages", attempts), catalogue, date(2026, 1, 1), date(2026, 1, 2))
     assert rows_of(entries, "datetime_utc", "value") == [(at(0), None), (at(1), 6.0)]

@@ -47,7 +47,9 @@ def test_exactly_three_hours_is_no_outage():
 
 def test_completeness_lists_silent_and_uncatalogued_series():
     table = sensors.completeness(feed(*hourly([1, None, None, 1], 2), delivery(9, -1, 3)), stations(station(1)))
-    assert rows_of(table) == [(1, "pm25", True, 4, 0, 0.0), (2, "pm25", False, 4, 2, 0.5), (3, "pm25", False, 4, 0, 0.0)]
+    assert rows_of(table) == [
+        (1, "pm25", True, 4, 0, 0.0), (2, "pm25", False, 4, 2, 0.5), (3, "pm25", False, 4, 0, 0.0)
+    ]
 
 
 def test_resampled_stations_share_their_hours():
@@ -76,7 +78,9 @@ def test_nearly_equal_means_share_a_rank():
 
 def test_a_busy_station_weighs_no_more_in_its_city():
     rows = feed(*hourly([10] * 9), delivery(0, 30, 2), delivery(24, 99, 2), delivery(0, 99, 3))
-    catalogue = stations(station(1, provider="Board"), station(2, provider="Board"), station(3, sensors=[sensor(1, "o3")]))
+    catalogue = stations(
+        station(1, provider="Board"), station(2, provider="Board"), station(3, sensors=[sensor(1, "o3")])
+    )
     first_day = date(2026, 1, 1)
     assert rows_of(cities.daily_means(rows, catalogue, ["pm25"]))[0] == ("easton", "pm25", first_day, 20.0, 2)
     chart = cities.trend(rows, catalogue, "Easton", "Board", "pm25", first_day, first_day)
@@ -85,12 +89,15 @@ def test_a_busy_station_weighs_no_more_in_its_city():
 
 def test_a_missing_or_lower_hour_ends_an_episode():
     rows = feed(*hourly([130, 150, None, 140, 125, 126]), *hourly([200, 110], 2))
-    assert rows_of(episodes.station_episodes(rows).where("location_id = 1"), "episode_start", "episode_end", "peak_value") == [
+    first_station = episodes.station_episodes(rows).where("location_id = 1")
+    assert rows_of(first_station, "episode_start", "episode_end", "peak_value") == [
         (at(0), at(2), 150.0),
         (at(3), at(4), 140.0),
         (at(5), at(6), 126.0),
     ]
-    assert rows_of(episodes.city_episodes(rows, stations(station(1), station(2))))[0] == ("easton", at(0), 2, 165.0, 2, 2)
+    assert rows_of(episodes.city_episodes(rows, stations(station(1), station(2))))[0] == (
+        "easton", at(0), 2, 165.0, 2, 2
+    )
 
 
 def test_only_short_gaps_are_interpolated():
@@ -115,7 +122,7 @@ def test_calibration_uses_the_nearest_monitor_that_has_data():
     rows = feed(*hourly(truth), *hourly([2 * level + 1 for level in truth], 3), *hourly([5] * 24, 4))
     low_cost = [station(number, 28, 77.5, is_monitor=False) for number in (3, 4)]
     table = calibration.fit_to_nearest_monitor(rows, stations(station(1, 28, 77), station(2, 28, 77.5), *low_cost))
-    assert rows_of(table, "location_id", "monitor_id", "distance", "hour_count", "intercept", "slope", "rmse_after") == [
+    assert rows_of(table.drop("rmse_before")) == [
         pytest.approx((3, 1, 0.5, 24, -0.5, 0.5, 0)),
         (4, 1, 0.5, 24, None, None, None),
     ]

@@ -36,7 +36,8 @@ def scripted(script: dict[str, list[tuple]], **settings) -> Service:
 
 
 def history_path(sensor_id: int, page: int, page_size: int = 1) -> str:
-    return f"/sensors/{sensor_id}/measurements?datetime_from=2026-01-01&datetime_to=2026-01-02&limit={page_size}&page={page}"
+    period = "datetime_from=2026-01-01&datetime_to=2026-01-02"
+    return f"/sensors/{sensor_id}/measurements?{period}&limit={page_size}&page={page}"
 
 
 def test_pages_are_retried_and_a_cut_body_does_not_end_a_history(spark):
@@ -58,7 +59,9 @@ def test_pages_are_retried_and_a_cut_body_does_not_end_a_history(spark):
 def test_a_crawl_passes_a_failed_page_but_gives_up_on_a_dead_listing(spark):
     listing = "/locations?bbox=1%2C2%2C3%2C4&limit=1&page="
     service = scripted({f"{listing}2": [(200, body({"id": 1}))], f"{listing}3": [(200, body())]})
-    assert rows_of(service.list_stations(spark, [Box(1, 2, 3, 4)], 1), "page", "status") == [(1, 404), (2, 200), (3, 200)]
+    assert rows_of(service.list_stations(spark, [Box(1, 2, 3, 4)], 1), "page", "status") == [
+        (1, 404), (2, 200), (3, 200)
+    ]
     assert values_of(service.list_stations(spark, [9]), "status") == [404] * 3
 
 

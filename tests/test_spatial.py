@@ -15,10 +15,10 @@ from hazegrid.spatial import neighbours
 from hazegrid.spatial.clusters import cluster_statistics, cluster_stations
 from hazegrid.spatial.grid import CITY_GRID, Grid, cell_neighbours, interpolate
 from hazegrid.spatial.hotspots import BRICK, hotspots
-from hazegrid.spatial.mapping import cross_validate
 from hazegrid.spatial.neighbours import nearest_join
 from hazegrid.spatial.regions import assign_stations
 from hazegrid.spatial.sites import LINK_DISTANCE, colocated_stations
+from hazegrid.spatial.validation import cross_validate
 from tests.building import delivery, feed, frame, rows_of, station, stations
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -95,9 +95,12 @@ def test_every_way_to_a_cells_neighbours_agrees(request, monkeypatch, way):
     by_hour = {0: points, 1: {number: points[number] for number in range(0, 600, 50)}, 2: {5: points[5]}}
     listed = frame("grid_stations", [(number, "", *point) for number, point in points.items()] + [(-1, "", 91.0, 77.0)])
     values = [(hour, number, 1.0) for hour, present in by_hour.items() for number in [*present, -1, -2]]
-    cells = cell_neighbours(frame("hour int, location_id bigint, value double", values), listed, ["hour"], Grid(28, 77, 0.25, 2, 3))
+    cells = cell_neighbours(
+        frame("hour int, location_id bigint, value double", values), listed, ["hour"], Grid(28, 77, 0.25, 2, 3)
+    )
     assert rows_of(cells.selectExpr("hour", "lat_idx", "lon_idx", "neighbours.location_id")) == [
-        (hour, i, j, nearest((28 + i / 4, 77 + j / 4), by_hour[hour], 4)) for hour, i, j in product(by_hour, range(2), range(3))
+        (hour, i, j, nearest((28 + i / 4, 77 + j / 4), by_hour[hour], 4))
+        for hour, i, j in product(by_hour, range(2), range(3))
     ]
 
 
@@ -117,6 +120,15 @@ def test_cross_validation_counts_others_on_the_same_spot_but_never_the_station_i
     assert (biases[1], biases[7]) == pytest.approx((35 - 10, 25 - 70))
 
 
+def test_cross_validation_looks_beyond_the_shortlist_when_few_stations_report():
+    everyone = [delivery(0, 10, number) for number in range(40)]
+    rows = feed(*everyone, delivery(1, 10, 0), delivery(1, 50, 39))
+    table = cross_validate(rows, frame("grid_stations", [(number, "", 28.0, 70 + number / 10) for number in range(40)]))
+    assert rows_of(table.where("hour_count = 2"), "location_id", "bias") == [
+        (0, pytest.approx(20)), (39, pytest.approx(-20))
+    ]
+
+
 def test_regions_with_holes_enclaves_and_overlaps():
     def square(west: float, south: float, side: float) -> list[list[float]]:
         return [[west, south], [west + side, south], [west + side, south + side], [west, south + side], [west, south]]
@@ -149,13 +161,16 @@ def test_sites(both_paths):
 
     sites = groups_of(range(len(points)), linked)
     catalogue = stations(*(station(number, *point) for number, point in enumerate(points)), station(-1, 95, 0))
-    assert rows_of(colocated_stations(catalogue)) == sorted((number, min(site), len(site)) for site in sites for number in site)
+    assert rows_of(colocated_stations(catalogue)) == sorted(
+        (number, min(site), len(site)) for site in sites for number in site
+    )
 
 
 @pytest.mark.parametrize("brick", [BRICK, {"hour": 3, "lat_idx": 4, "lon_idx": 2}])
 def test_hotspots(brick):
     draw = random.Random(5)
-    values = {cell: draw.choice([draw.uniform(0, 125), 125.0, draw.uniform(126, 300)]) for cell in product(range(-5, 30), range(7), range(6))}
+    cube = product(range(-5, 30), range(7), range(6))
+    values = {cell: draw.choice([draw.uniform(0, 125), 125.0, draw.uniform(126, 300)]) for cell in cube}
 
     def adjacent(cell: tuple) -> list[tuple]:
         return [cell[:axis] + (cell[axis] + step,) + cell[axis + 1 :] for axis in range(3) for step in (-1, 1)]
@@ -164,7 +179,9 @@ def test_hotspots(brick):
         (*min(spot), max(spot)[0], len(spot), len({cell[1:] for cell in spot}), max(map(values.get, spot)))
         for spot in groups_of([cell for cell, value in values.items() if value > 125], adjacent)
     ]
-    cells = frame("hour bigint, lat_idx int, lon_idx int, value double", [(*cell, value) for cell, value in values.items()])
+    cells = frame(
+        "hour bigint, lat_idx int, lon_idx int, value double", [(*cell, value) for cell, value in values.items()]
+    )
     as_hours = {name: hour_number(name) for name in ("first_hour", "last_hour")}
     assert rows_of(hotspots(cells, brick=brick).withColumns(as_hours)) == sorted(expected)
 
@@ -195,7 +212,9 @@ def test_clusters_are_a_full_and_repeatable_k_means_solution(points):
 
 
 def test_cluster_statistics_include_silent_clusters():
-    rows = feed(delivery(0, 1), delivery(0, 1), delivery(1, 2), delivery(0, 6, 2), delivery(0, -1, 3), delivery(0, 9, 4))
+    rows = feed(
+        delivery(0, 1), delivery(0, 1), delivery(1, 2), delivery(0, 6, 2), delivery(0, -1, 3), delivery(0, 9, 4)
+    )
     table = cluster_statistics(rows, stations(station(1, 1, 1), station(2, 1, 3), station(3, 50, 50)), k=2)
     assert rows_of(table.drop("cluster_id")) == [
         ("no2", 1, 2, 2, 0, None, None, None),

@@ -11,7 +11,21 @@ from hazegrid.streaming.ingest import HarmonizeStream, PollIngest
 from hazegrid.streaming.job import StreamJob, replay
 from hazegrid.streaming.levels import HourlyMeans, LiveEpisodes, LiveGrid
 from hazegrid.streaming.status import AlertLog, NewestReadings, SensorWatch
-from tests.building import at, body, delivery, feed, frame, item, polls, raw, rows_of, stamp, station, stations, values_of
+from tests.building import (
+    at,
+    body,
+    delivery,
+    feed,
+    frame,
+    item,
+    polls,
+    raw,
+    rows_of,
+    stamp,
+    station,
+    stations,
+    values_of,
+)
 
 
 def deliver(job: StreamJob, *batches: DataFrame) -> DataFrame:
@@ -53,8 +67,12 @@ def test_polls_are_stored_once_however_old_and_are_counted(spark, output):
 
 def test_the_first_arrival_of_a_raw_reading_decides_its_units(spark, output):
     first = {"datetime_utc": stamp(0), "units": "mg/m3"}
-    table = replay(HarmonizeStream(spark, output), raw(first, {"value": None}, {"datetime_utc": stamp(0)}), "ingest_seq", 2)
-    assert rows_of(table, "ingest_seq", "value_standardized", "quality_flags") == [(0, 5000, ""), (1, None, "unknown_unit")]
+    table = replay(
+        HarmonizeStream(spark, output), raw(first, {"value": None}, {"datetime_utc": stamp(0)}), "ingest_seq", 2
+    )
+    assert rows_of(table, "ingest_seq", "value_standardized", "quality_flags") == [
+        (0, 5000, ""), (1, None, "unknown_unit")
+    ]
 
 
 def test_an_older_reading_never_replaces_a_newer_one(spark, output):
@@ -122,4 +140,6 @@ def test_a_sensor_turns_silent_without_a_row_of_its_own(spark, output):
     job = SensorWatch(spark, output)
     assert values_of(deliver(job, feed(delivery(0, None, delay=4), delivery(3, 1, 2))), "silent") == [False, False]
     table = deliver(job, feed(delivery(3.5, 1, 2)))
-    assert rows_of(table, "location_id", "delivery_count", "late_count", "silent") == [(1, 1, 1, True), (2, 2, 0, False)]
+    assert rows_of(table, "location_id", "delivery_count", "late_count", "silent") == [
+        (1, 1, 1, True), (2, 2, 0, False)
+    ]
