@@ -4,11 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from hazegrid.jobs.result import JobResult
+from hazegrid.jobs.result import JobResult, figures
 from hazegrid.operators.cleaning import clean_strict
+from hazegrid.operators.feed import SENSOR
 from hazegrid.operators.outliers import sudden_jumps
 from hazegrid.operators.quality import messy_rows, null_profile, outlier_rows
-from hazegrid.operators.sensors import first_per_timestamp, repeated_timestamps
+from hazegrid.operators.sensors import deliveries_per_timestamp
 from hazegrid.primitives.execution import materialize, run_together
 from hazegrid.storage.files import write_csv, write_parquet, write_table
 
@@ -54,5 +55,8 @@ def audit_quality(raw: DataFrame, output: str, fences_by: Sequence[str] = ()) ->
 
 def resolve_repeated_timestamps(feed: DataFrame, output: str) -> JobResult:
     """Write all ``series`` with only the first row per timestamp, and return the timestamps that had more."""
-    write_parquet(first_per_timestamp(feed), f"{output}/series")
-    return JobResult(repeated_timestamps(feed))
+    timestamps = materialize(deliveries_per_timestamp(feed))
+    kept = ["kept_seq AS ingest_seq", *SENSOR, "datetime_utc", "kept_value AS value", "received_at"]
+    write_parquet(timestamps.selectExpr(*kept), f"{output}/series")
+    repeated = timestamps.where("row_count > 1").drop("received_at")
+    return JobResult(repeated, figures(repeated.selectExpr("count(*) AS repeated", "count_if(conflict) AS conflicts")))

@@ -17,6 +17,8 @@ from hazegrid.sources.raw import read_raw_csv
 from hazegrid.storage.files import write_parquet, write_table
 from hazegrid.storage.folders import Folder
 
+_FIT_FOR_A_FOLDER = r"\A[a-z0-9][a-z0-9_.-]{0,63}\z"
+
 
 def export_unit_rules(spark: SparkSession, output: str, rules: tuple[UnitRule, ...] = UNIT_RULES) -> None:
     """Write ``unit_rules.json``, so that whoever reads converted values can see how they came about."""
@@ -54,10 +56,14 @@ def audit_unit_conversions(raw: DataFrame, output: str) -> JobResult:
 
 
 def build_rollups(raw: DataFrame, output: str) -> JobResult:
-    """Write hourly, daily and monthly station ``means`` in standard units, partitioned by grain and parameter."""
-    # A folder name cannot tell an empty parameter from a missing one, and no parameter here is missing.
-    means = write_parquet(standard_unit_means(raw), f"{output}/means", ["grain", "parameter"]).fillna("", ["parameter"])
-    return JobResult(means)
+    """Write hourly, daily and monthly station ``means`` in standard units, partitioned by grain and parameter.
+
+    A parameter whose name is unfit for a folder is filed under ``_other``; ``parameter_name`` keeps the name.
+    """
+    folder = F.when(F.col("parameter").rlike(_FIT_FOR_A_FOLDER), F.col("parameter")).otherwise("_other")
+    means = standard_unit_means(raw).withColumns({"parameter_name": F.col("parameter"), "parameter": folder})
+    stored = write_parquet(means, f"{output}/means", ["grain", "parameter"])
+    return JobResult(stored.withColumn("parameter", F.col("parameter_name")).drop("parameter_name"))
 
 
 def _harmonize_and_report(raw: DataFrame, output: str, file_format: str) -> tuple[DataFrame, DataFrame, dict]:

@@ -27,18 +27,16 @@ def rollup(rows: DataFrame, by: Sequence[str]) -> DataFrame:
         F.max("value").alias("max_value"),
         F.count("*").alias("reading_count"),
     )
-    longer = (
-        hours.selectExpr("*", "explode(array('day', 'month')) AS grain")
-        .groupBy("grain", F.expr("date_trunc(grain, period_start) AS period_start"), *by)
-        .agg(
-            F.sum("total").alias("total"),
-            F.min("min_value").alias("min_value"),
-            F.max("max_value").alias("max_value"),
-            F.sum("reading_count").alias("reading_count"),
-        )
+    periods = hours.selectExpr(
+        "* EXCEPT (period_start)",
+        """stack(3, 'hour', period_start, 'day', date_trunc('day', period_start),
+                    'month', date_trunc('month', period_start)) AS (grain, period_start)""",
     )
-    return longer.unionByName(hours.withColumn("grain", F.lit("hour"))).selectExpr(
-        "grain", "period_start", *by, "total / reading_count AS mean_value", "min_value", "max_value", "reading_count"
+    return periods.groupBy("grain", "period_start", *by).agg(
+        F.expr("sum(total) / sum(reading_count) AS mean_value"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        F.sum("reading_count").alias("reading_count"),
     )
 
 

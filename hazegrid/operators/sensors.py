@@ -9,7 +9,6 @@ from hazegrid.functions.cells import finite_or_null, is_finite
 from hazegrid.functions.clock import hour_number, hours_between, lies_beyond
 from hazegrid.operators.feed import READING, SENSOR, SERIES, first_deliveries, is_usable
 from hazegrid.operators.stations import sensor_entries
-from hazegrid.primitives.dedup import keep_first
 from hazegrid.primitives.execution import attach, materialize
 from hazegrid.primitives.ordered import over_neighbours
 
@@ -20,27 +19,27 @@ _TIME_ORDER = ["datetime_utc", "ingest_seq"]
 DEVIATION_FLOOR = 0.1
 
 
-def first_per_timestamp(feed: DataFrame) -> DataFrame:
-    """The first delivery of each sensor and time, even if its value is null."""
-    return keep_first(feed.where("datetime_utc IS NOT NULL"), _TIMESTAMP, ["ingest_seq"])
+def deliveries_per_timestamp(feed: DataFrame) -> DataFrame:
+    """One row per sensor and time: how often it came, the row that is kept, and whether the values conflict.
 
-
-def repeated_timestamps(feed: DataFrame) -> DataFrame:
-    """The times that a sensor delivered more than once, with the row that is kept and whether values differ."""
-    values = (
-        feed.where("datetime_utc IS NOT NULL")
-        .groupBy(*_TIMESTAMP, F.expr("nanvl(value, NULL) AS value"))
-        .agg(F.count("*").alias("copies"), F.min("ingest_seq").alias("first_seq"))
+    The first delivery is kept, even if its value is null. NaN counts as null.
+    """
+    values = feed.where("datetime_utc IS NOT NULL").groupBy(*_TIMESTAMP, F.expr("nanvl(value, NULL) AS value"))
+    firsts = values.agg(
+        F.count("*").alias("copies"),
+        F.min("ingest_seq").alias("first_seq"),
+        F.min_by("received_at", "ingest_seq").alias("received_at"),
     )
-    timestamps = values.groupBy(*_TIMESTAMP).agg(
+    return firsts.groupBy(*_TIMESTAMP).agg(
         F.sum("copies").alias("row_count"),
         F.count("value").alias("value_count"),
         F.min("first_seq").alias("kept_seq"),
         F.min_by("value", "first_seq").alias("kept_value"),
+        F.min_by("received_at", "first_seq").alias("received_at"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
+        F.expr("count(value) > 1 AS conflict"),
     )
-    return timestamps.where("row_count > 1").selectExpr("*", "value_count > 1 AS conflict")
 
 
 def drifting_readings(rows: DataFrame, window_rows: int = 24, threshold: float = 3.0) -> DataFrame:

@@ -108,7 +108,7 @@ GRAINS = "(VALUES ('hour'), ('day'), ('month')) AS grains(grain)"
 SIX_POLLUTANTS = "['pm25', 'pm10', 'no2', 'so2', 'co', 'o3']"
 POLLUTANT_IDS = "(VALUES (1, 'pm10'), (2, 'pm25'), (3, 'o3')) AS pollutants(parameter_id, parameter)"
 IN_BOX = "lon BETWEEN 76.5 AND 78.29 AND lat BETWEEN 28.05 AND 29.18"
-ON_GLOBE = "lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180"
+ON_GLOBE = "isfinite(lat + lon) AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180"
 
 LOCATED = f"located AS (SELECT id AS location_id, lat, lon FROM grid_stations WHERE {ON_GLOBE})"
 GRID_CELLS = """

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazegrid.jobs import archive, history, ingest, snapshot
 from hazegrid.operators.quality import table_summary
+from hazegrid.operators.stations import select_stations
 from hazegrid.plans import HISTORY_SINCE, HISTORY_UNTIL
 from hazegrid.primitives.execution import run_together
 from hazegrid.session import scratch_folder
@@ -15,7 +16,7 @@ from hazegrid.sources.polls import polls_of, unvalidated_rows, validation_counts
 from hazegrid.sources.raw import read_raw_csv, typed, typed_with_junk_count
 from hazegrid.sources.tables import load_table, load_tables
 from hazegrid.sources.text_files import read_pollutant_files
-from hazegrid.sources.wide import pollutant_entries
+from hazegrid.sources.wide import pollutant_cells
 from hazegrid.storage.files import write_csv
 
 
@@ -59,9 +60,9 @@ def ingest_api_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every item that any catalogued station's polls returned, as a typed raw row; nothing is validated."""
+    """Every item polled from the country's stations, as a typed raw row; nothing is validated."""
     polls, stations = load_tables(spark, data_dir, "station_polls", "stations")
-    return typed(unvalidated_rows(polls_of(polls, stations)))
+    return typed(unvalidated_rows(polls_of(polls, select_stations(stations))))
 
 
 def poll_validation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,12 +95,11 @@ def history_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_wide_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The study area's histories after being written as wide CSV files and read back, as the grid job does."""
+    """The study area's histories after being written as wide CSV files and read back from those."""
     attempts, stations = load_tables(spark, data_dir, "history_pages", "stations")
     output = scratch_folder(spark, "history")
     history.export_wide_histories(attempts, stations, output, HISTORY_SINCE, HISTORY_UNTIL)
-    entries, _ = pollutant_entries(read_pollutant_files(spark, f"{output}/wide"))
-    return entries
+    return pollutant_cells(read_pollutant_files(spark, f"{output}/wide"))
 
 
 def scan_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:

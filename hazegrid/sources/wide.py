@@ -58,18 +58,28 @@ def export_readings(lines: DataFrame, constants: dict = PM25_EXPORT, zone: str |
     )
 
 
+def pollutant_cells(lines: DataFrame) -> DataFrame:
+    """Files with a ``parameter`` each and a column per station id, as (parameter, datetime_utc, location_id, value).
+
+    Every filled cell gives a row. Junk times, headers and values become null.
+    """
+    return _entries(_timed_lines(lines, _headers(lines)))
+
+
 def pollutant_entries(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Read files with a ``parameter`` each and a column per station id.
+    """As ``pollutant_cells``, but from the first of a file's lines for each instant only.
 
-    Returns the entries (parameter, datetime_utc, location_id, value) and the (parameter, datetime_utc) of all
-    lines, which also covers lines without entries. Of a file's lines for one instant, the first counts.
+    Also returns the (parameter, datetime_utc) of those lines, which covers the lines without a filled cell.
     """
     headers = _headers(lines)
     timed = _timed_lines(lines, headers).dropna(subset=["datetime_utc"]).drop("datetime_local", "headers")
     timed = materialize(keep_first(timed, ["file_id", "datetime_utc"], ["line_no"]))
-    cells = _filled_cells(timed.join(headers, "file_id"), ["parameter", "datetime_utc"])
-    entries = cells.select("parameter", "datetime_utc", to_id("header").alias("location_id"), "value")
-    return entries, timed.select("parameter", "datetime_utc")
+    return _entries(timed.join(headers, "file_id")), timed.select("parameter", "datetime_utc")
+
+
+def _entries(timed_lines: DataFrame) -> DataFrame:
+    cells = _filled_cells(timed_lines, ["parameter", "datetime_utc"])
+    return cells.select("parameter", "datetime_utc", to_id("header").alias("location_id"), "value")
 
 
 def _headers(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from hazegrid.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, build_session
+from hazegrid.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, build_session, overridden
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -35,11 +35,8 @@ def output(tmp_path) -> str:
 def tight_limits(spark: SparkSession) -> Iterator[None]:
     """Make small inputs take the paths meant for hot groups and for tables too large to broadcast."""
     limits = {MAX_GROUP_ROWS: "20", MAX_BROADCAST_ROWS: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in limits.items():
-        spark.conf.set(name, value)
-    yield
-    for name in limits:
-        spark.conf.unset(name)
+    with overridden(spark, limits):
+        yield
 
 
 @pytest.fixture(params=["whole groups", "split groups"])

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from hazegrid.session import overridden
 from hazegrid.sources.geojson import parse_regions, read_feature_collections
 from hazegrid.sources.raw import RAW_COLUMNS, read_raw_csv, typed, typed_with_junk_count
 from hazegrid.sources.text_files import read_export_files, read_pollutant_files, read_station_coordinates
@@ -82,11 +83,8 @@ def test_exports_with_different_headers(spark):
 
 def test_a_large_export_file_keeps_its_line_order(spark, tmp_path, tight_limits):
     (tmp_path / "year.csv").write_text("\n".join(map(str, range(3000))))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    try:
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         read = read_export_files(spark, str(tmp_path))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert rows_of(read) == [(0, number, str(number)) for number in range(3000)]
 
 

@@ -103,8 +103,10 @@ def test_a_restart_reuses_a_finished_raw_table_but_not_a_half_written_one(output
 
 def test_rollups_can_be_read_by_grain_and_parameter_and_are_replaced(spark, output):
     harmonize.build_rollups(raw({"parameter": "o3"}), output)
-    means = harmonize.build_rollups(raw({}, {"value": "0.007", "units": "mg/m3"}, {"parameter": " "}), output).table
-    assert rows_of(means.where("grain = 'day'"), "parameter", "mean_value") == [("", 5.0), ("pm25", 6.0)]
+    # Names made up for the test, which no folder could carry.
+    unfit = [{"parameter": " "}, {"parameter": "\0/é" * 200}]
+    means = harmonize.build_rollups(raw({}, {"value": "0.007", "units": "mg/m3"}, *unfit), output).table
+    assert rows_of(means.where("grain = 'day'"), "parameter", "mean_value") == [("", 5), ("\0/é" * 200, 5), ("pm25", 6)]
     assert spark.read.parquet(f"{output}/means/grain=hour/parameter=pm25").count() == 2
 
 
@@ -121,6 +123,12 @@ def test_audit_outputs_match_its_summary_and_a_rerun_replaces_them(output):
         assert len(read_csv(f"{output}/null_report")) == len(RAW_COLUMNS)
 
 
+def test_the_resolved_series_is_a_feed_of_first_deliveries(spark, output):
+    result = audit.resolve_repeated_timestamps(feed(delivery(0, None, delay=2), delivery(0, 4, delay=1)), output)
+    assert result.report == {"repeated": 1, "conflicts": 0}
+    assert rows_of(spark.read.parquet(f"{output}/series")) == rows_of(feed(delivery(0, None, delay=2)))
+
+
 def test_a_strict_crawl_stops_at_a_failed_page(output):
     pages = frame("location_pages", [(1, 1, 5, at(0), 500, None), (1, 2, 5, at(0), 200, body({"id": 1}))])
     with pytest.raises(catalogue.IncompleteCrawlError):

@@ -37,7 +37,11 @@ def test_smoothing_is_cut_at_the_ends():
 def test_repeated_timestamps_keep_a_first_row_without_value():
     rows = feed(delivery(0, math.nan), delivery(0, 4), delivery(0, 4), delivery(1, 1), delivery(1, 2), delivery(2, 1))
     columns = "row_count", "value_count", "kept_value", "max_value", "conflict"
-    assert rows_of(sensors.repeated_timestamps(rows), *columns) == [(2, 2, 1.0, 2.0, True), (3, 1, None, 4.0, False)]
+    assert rows_of(sensors.deliveries_per_timestamp(rows), *columns) == [
+        (1, 1, 1.0, 1.0, False),
+        (2, 2, 1.0, 2.0, True),
+        (3, 1, None, 4.0, False),
+    ]
 
 
 def test_exactly_three_hours_is_no_outage():
