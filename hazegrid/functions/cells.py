@@ -94,12 +94,22 @@ def to_wall_clock(text: Column | str) -> Column:
     return _of_form(text, _TIME).try_cast("timestamp_ntz")
 
 
-def csv_cells(line: Column | str) -> Column:
-    """The cells of one CSV line, however many there are; ``from_csv`` would need their number."""
+def split_csv(line: Column | str, needed: Column | None = None) -> Column:
+    """The cells of one CSV line, still quoted, however many there are; ``from_csv`` would need their number.
+
+    Saying how many leading cells are ``needed`` saves splitting the rest.
+    """
+    plain = F.split(line, ",", -1 if needed is None else needed + 1)
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_CELL))
+    return F.when(F.contains(line, F.lit('"')), quoted).otherwise(plain)
+
 
-    def unquote(cell: Column) -> Column:
-        inner = F.replace(F.regexp_replace(cell, _QUOTED_CELL, "$1"), F.lit('""'), F.lit('"'))
-        return F.when(F.startswith(cell, F.lit('"')), inner).otherwise(cell)
+def unquote(cell: Column | str) -> Column:
+    """The text of a CSV cell, without its enclosing quotes and with doubled ones made single."""
+    inner = F.replace(F.regexp_replace(cell, _QUOTED_CELL, "$1"), F.lit('""'), F.lit('"'))
+    return F.when(F.startswith(cell, F.lit('"')), inner).otherwise(as_column(cell))
 
-    quoted = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_CELL)), unquote)
-    return F.when(F.contains(line, F.lit('"')), quoted).otherwise(F.split(line, ","))
+
+def csv_cells(line: Column | str) -> Column:
+    """The texts of all cells of one CSV line."""
+    return F.transform(split_csv(line), unquote)

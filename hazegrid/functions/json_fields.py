@@ -37,4 +37,4 @@ def json_cell(variant: Column | str) -> Column:
 
 def is_json_object(variant: Column | str) -> Column:
     """Whether the value is a JSON object."""
-    return F.startswith(F.schema_of_variant(variant), F.lit("OBJECT"))
+    return F.isnotnull(F.try_variant_get(variant, "$", "struct<>"))

@@ -53,7 +53,7 @@ def grid_histories(
     spark = attempts.sparkSession
     history, grids = Folder(spark, f"{output}/history"), Folder(spark, f"{output}/grids")
     if not history.is_finished():
-        write_parquet(station_histories(attempts, stations, since, until), history.path, ["parameter"])
+        write_parquet(station_histories(attempts, stations, since, until), history.path, ["parameter"], cluster=False)
         history.mark_finished()
     entries = spark.read.schema(_STORED_HISTORY).parquet(history.path)
 

@@ -63,9 +63,10 @@ def with_running_sum(rows: DataFrame, by: Sequence[str], order: Sequence[str], v
 
 
 def with_running_max(rows: DataFrame, by: Sequence[str], order: Sequence[str], value: Column) -> DataFrame:
-    """Add ``max_before``, the greatest ``value`` among the group's earlier rows; null for its first row."""
-    running = _with_running(rows, by, order, value, F.max, F.greatest)
-    return running.withColumnRenamed("_before", "max_before").drop("_whole")
+    """Add ``max_before``, the greatest ``value`` among the group's earlier rows if any, and the ``group_max``."""
+    return _with_running(rows, by, order, value, F.max, F.greatest).withColumnsRenamed(
+        {"_before": "max_before", "_whole": "group_max"}
+    )
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], by: Sequence[str] = (), name: str = "position") -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazegrid.functions.cells import csv_cells, empty_to_null, to_id, to_number, to_time
+from hazegrid.functions.cells import csv_cells, empty_to_null, split_csv, to_id, to_number, to_time, unquote
 from hazegrid.functions.vocabulary import MICROGRAMS
 from hazegrid.primitives.dedup import keep_first
 from hazegrid.primitives.execution import lookup_table, materialize, with_columns_once
@@ -92,16 +92,18 @@ def _headers(lines: DataFrame) -> DataFrame:
 def _timed_lines(lines: DataFrame, headers: DataFrame, zone: str | None = None) -> DataFrame:
     """The data lines with their ``headers`` and their time cell, as text and as an instant."""
     data = lines.where("line_no > 0").join(headers, "file_id")
-    data = with_columns_once(data, {"datetime_local": empty_to_null(F.get(csv_cells("line"), "time_column"))})
-    return with_columns_once(data, {"datetime_utc": to_time("datetime_local", zone)}).drop("time_column")
+    time_cell = F.get(split_csv("line", needed=F.col("time_column") + 1), "time_column")
+    data = with_columns_once(data, {"datetime_local": time_cell}).drop("time_column")
+    data = data.withColumn("datetime_local", empty_to_null(unquote("datetime_local")))
+    return with_columns_once(data, {"datetime_utc": to_time("datetime_local", zone)})
 
 
 def _filled_cells(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per non-empty station cell of lines with ``headers``, with its ``header`` and typed ``value``."""
-    cells = lines.select("*", F.posexplode(csv_cells("line")).alias("column_no", "cell"))
-    return (
-        cells.where("cell != ''")
-        .withColumn("header", F.get("headers", "column_no"))
-        .where(~F.col("header").isin(TIME_HEADER, *INDEX_HEADERS))
-        .select(*CELL_ORDER, *keep, "header", to_number("cell").alias("value"))
+    # Pairing cells with headers before exploding them keeps the whole header from being copied for every cell.
+    headed = F.arrays_zip(split_csv("line").alias("cell"), F.col("headers").alias("header"))
+    cells = lines.select("file_id", "line_no", *keep, F.posexplode(headed).alias("column_no", "headed"))
+    is_filled = ~F.col("headed.cell").isin("", '""')
+    return cells.where(is_filled & ~F.col("headed.header").isin(TIME_HEADER, *INDEX_HEADERS)).select(
+        *CELL_ORDER, *keep, "headed.header", to_number(unquote("headed.cell")).alias("value")
     )

@@ -118,9 +118,8 @@ def _indexed_edges(regions: DataFrame) -> DataFrame:
         .where("forall(ring, point -> point.lat IS NOT NULL AND point.lon IS NOT NULL)")
         .withColumn("west", F.array_min("ring.lon"))
     )
-    edges = rings.selectExpr("*", "posexplode(ring) AS (corner, a)").selectExpr(
-        "feature_id", "polygon_no", "ring_no", "west", "a", "ring[(corner + 1) % size(ring)] AS b"
-    )
+    corners = rings.selectExpr("*", "ring AS a", "concat(slice(ring, 2, size(ring)), slice(ring, 1, 1)) AS b")
+    edges = corners.selectExpr("feature_id", "polygon_no", "ring_no", "west", "inline(arrays_zip(a, b))")
     south, north = _lat_strip("least(a.lat, b.lat)"), _lat_strip("greatest(a.lat, b.lat)")
     west, east = _lon_strip("west"), _lon_strip("greatest(a.lon, b.lon)")
     return (

@@ -33,12 +33,13 @@ def write_csv(rows: DataFrame, path: str) -> int:
     return written.get["rows"]
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), cluster: bool = True) -> DataFrame:
     """Write a Parquet table and return it as stored.
 
-    Rows are clustered by the partition columns first, so small partitions get one file and large ones several.
+    Rows are first shuffled by the partition columns, so small partitions get one file and large ones several.
+    With only a few partitions, turn ``cluster`` off to save that shuffle.
     """
-    clustered = rows.hint("rebalance", *partition_by) if partition_by else rows
+    clustered = rows.hint("rebalance", *partition_by) if partition_by and cluster else rows
     writer = clustered.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     writer.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

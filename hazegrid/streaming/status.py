@@ -12,7 +12,7 @@ from hazegrid.functions.vocabulary import GRID_POLLUTANTS
 from hazegrid.operators.feed import SENSOR, is_usable, usable_rows
 from hazegrid.primitives.dedup import keep_last
 from hazegrid.primitives.execution import materialize, run_together
-from hazegrid.primitives.ordered import over_neighbours, with_running_max
+from hazegrid.primitives.ordered import with_running_max
 from hazegrid.sources.latest import ITEM_ORDER, parse_latest, readings_in_box
 from hazegrid.storage.versioned import AppendTable, SnapshotTable
 from hazegrid.streaming.job import ALLOWED_DELAY, StreamJob, is_late
@@ -26,6 +26,11 @@ _ACTIVITY = """
 _LAST_ACCEPTED = "location_id bigint, sensor_id bigint, datetime_utc timestamp, index_proxy bigint"
 _CHANGES = f"ingest_seq bigint, {_LAST_ACCEPTED}, change string"
 
+# Of any of a sensor's rows, the one accepted last is greatest by this: the newest, and of those the first to come.
+_ACCEPTANCE_ORDER = """struct(
+    datetime_utc, ingest_seq IS NULL AS carried, ~unix_micros(received_at) AS earliness, ~ingest_seq AS precedence,
+    index_proxy)"""
+
 
 class NewestReadings(StreamJob):
     """Keeps the ``newest`` reading of every sensor in the box, with status and alert for PM2.5."""
@@ -114,20 +119,20 @@ class AlertLog(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # Carried rows have no arrival, and nulls sort first, so each leads its sensor's new deliveries.
-        rows = materialize(batch.unionByName(self.last_accepted.read(before=batch_id), allowMissingColumns=True))
-        arrived = with_running_max(rows, self._KEY, ["received_at", "ingest_seq"], F.col("datetime_utc"))
-        accepted = materialize(arrived.where("max_before IS NULL OR datetime_utc > max_before").drop("max_before"))
-
-        alert = F.col("index_proxy") > self.alert_above
-        compared = over_neighbours(
-            accepted, self._KEY, ["datetime_utc"], lambda sensor: {"was": F.lag(alert, 1, False).over(sensor)}, before=1
+        rows = batch.unionByName(self.last_accepted.read(before=batch_id), allowMissingColumns=True)
+        arrived = with_running_max(rows, self._KEY, ["received_at", "ingest_seq"], F.expr(_ACCEPTANCE_ORDER))
+        accepted = "ingest_seq IS NOT NULL AND (datetime_utc > max_before.datetime_utc) IS NOT FALSE"
+        alert, was_alert = f"(index_proxy > {self.alert_above})", f"(max_before.index_proxy > {self.alert_above})"
+        marked = arrived.selectExpr(
+            *rows.columns,
+            f"if({accepted} AND {alert} != ({was_alert} IS TRUE), if({alert}, 'raised', 'cleared'), NULL) AS change",
+            f"{_ACCEPTANCE_ORDER} = group_max AS accepted_last",
         )
-        changes = compared.where(F.isnotnull("ingest_seq") & (alert != F.col("was")))
-        changes = changes.withColumn("change", F.when(alert, "raised").otherwise("cleared"))
+        notable = materialize(marked.where("change IS NOT NULL OR accepted_last"))
         run_together(
             self.spark,
-            lambda: self.changes.append(batch_id, changes),
-            lambda: self.last_accepted.replace(batch_id, keep_last(accepted, self._KEY, ["datetime_utc"])),
+            lambda: self.changes.append(batch_id, notable.where("change IS NOT NULL")),
+            lambda: self.last_accepted.replace(batch_id, notable.where("accepted_last")),
         )
 
     def result(self) -> DataFrame:

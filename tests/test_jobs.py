@@ -205,8 +205,8 @@ def test_a_restarted_grid_job_keeps_finished_pollutants(output, monkeypatch):
     inputs = attempts, catalogued, frame("grid_stations", [(1, "", 28.0, 77.0)])
     write = grids.write_parquet
 
-    def write_then_fail_on_ozone(rows, path, partition_by):
-        write(rows, path, partition_by)
+    def write_then_fail_on_ozone(rows, path, partition_by, **options):
+        write(rows, path, partition_by, **options)
         if path.endswith("parameter=o3"):
             raise OSError("stopped")
 

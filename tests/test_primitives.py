@@ -53,7 +53,8 @@ def test_a_hot_series_is_really_split(series, tight_limits):
 
 def test_running_maximum(series, both_paths):
     result = rows_of(with_running_max(shuffled_table(series), ["key"], ["place"], F.col("value")))
-    assert all(highest == max(series[key][:place], default=None) for key, place, _, highest in result)
+    assert all(highest == max(series[key][:place], default=None) for key, place, _, highest, _ in result)
+    assert {(row[0], row[-1]) for row in result} == {(key, max(values)) for key, values in series.items()}
 
 
 def test_rows_are_numbered_per_group_and_overall(series, both_paths):
