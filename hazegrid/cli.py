@@ -55,6 +55,7 @@ JOBS = {
     "refresh-daily": (archive.refresh_daily_rollup, "measurements"),
     "summarize-network": (archive.summarize_network, "measurements"),
     "train-gap-model": (gap_filling.train_gap_model, "measurements", "stations"),
+    "fill-gaps": (gap_filling.fill_gaps, "measurements", "stations"),
 }
 
 # Each stream's job, followed by the static tables it takes.

@@ -1,15 +1,18 @@
-"""Training the gap-filling model."""
+"""Training the gap-filling model, and filling gaps with it."""
 
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazegrid.functions.clock import hour_start
-from hazegrid.jobs.result import JobResult
+from hazegrid.functions.regression import error_measures
+from hazegrid.jobs.result import JobResult, figures
 from hazegrid.operators import gap_model
 from hazegrid.operators.feed import pm25_hours
 from hazegrid.operators.imputation import is_held_out
 from hazegrid.primitives.execution import materialize
+from hazegrid.storage.files import write_parquet
+from hazegrid.storage.folders import Folder
 
 
 def train_gap_model(feed: DataFrame, stations: DataFrame, output: str) -> JobResult:
@@ -23,6 +26,18 @@ def train_gap_model(feed: DataFrame, stations: DataFrame, output: str) -> JobRes
     if model := gap_model.train(features):
         model.write().overwrite().save(f"{output}/model")
         model = LinearRegressionModel.load(f"{output}/model")
-    tested = held_out.join(gap_model.predict(model, features), ["location_id", "hour"])
+    tested = materialize(held_out.join(gap_model.predict(model, features), ["location_id", "hour"]))
     actual = F.col("value").alias("actual_value")
-    return JobResult(tested.select("location_id", hour_start().alias("hour_start"), actual, "predicted_value"))
+    table = tested.select("location_id", hour_start().alias("hour_start"), actual, "predicted_value")
+    return JobResult(table, figures(tested.select(*error_measures("predicted_value - value"))))
+
+
+def fill_gaps(feed: DataFrame, stations: DataFrame, output: str) -> JobResult:
+    """Write every station's PM2.5 from its first to its last hour to ``filled``, using the saved ``model``."""
+    model = LinearRegressionModel.load(Folder(feed.sparkSession, f"{output}/model").require().path)
+    hours = materialize(pm25_hours(feed))
+    predicted = gap_model.predict(model, gap_model.gap_features(hours, gap_model.missing_hours(hours), stations))
+    series = hours.selectExpr("*", "false AS imputed").union(predicted.selectExpr("*", "true"))
+    filled = series.select("location_id", hour_start().alias("hour_start"), "value", "imputed")
+    stored = write_parquet(filled, f"{output}/filled")
+    return JobResult(stored, figures(stored.selectExpr("count(*) AS hours", "count_if(imputed) AS imputed_hours")))

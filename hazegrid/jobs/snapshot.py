@@ -22,7 +22,7 @@ def take_snapshots(
     pollutants: dict[str, int] = GRID_POLLUTANTS,
     save: bool = True,
 ) -> JobResult:
-    """Each poll's readings from the last ``hours`` inside the box; with ``save``, one CSV table per pollutant.
+    """Take each poll's readings from the last ``hours`` inside the box, and ``save`` a CSV table per pollutant.
 
     A poll should end with an empty page. If a page fails or is missing first, the earlier pages still count,
     and the poll is reported and listed in ``polls_cut_short``.

@@ -17,19 +17,29 @@ from hazegrid.primitives.execution import attach, materialize
 # Anomalies are cut off at this many natural-log units, so that one faulty reading cannot carry a prediction.
 _MAX_ANOMALY = 1.0
 
+# A straight line through the station's nearest known hours, relative to the city.
+_OWN_LINE = """((earlier.departure * (later.hour - hour) + later.departure * (hour - earlier.hour))
+               / (later.hour - earlier.hour) - city)"""
+
+# Most training hours have known hours right beside them. What those say must fade with distance, so that deep
+# inside a long gap the prediction follows the other stations.
 _FEATURES = (
     "network",
     "city - network",
-    "earlier.anomaly / (hour - earlier.hour)",
-    "later.anomaly / (later.hour - hour)",
-    "earlier.anomaly",
-    "later.anomaly",
     "surrounding",
-    """(earlier.departure * (later.hour - hour) + later.departure * (hour - earlier.hour))
-        / (later.hour - earlier.hour) - city""",
+    *(f"earlier.anomaly / pow(hour - earlier.hour, {fading})" for fading in (0.5, 2)),
+    *(f"later.anomaly / pow(later.hour - hour, {fading})" for fading in (0.5, 2)),
+    f"{_OWN_LINE} / pow(later.hour - earlier.hour - 1, 2)",
 )
 
 
+def missing_hours(hours: DataFrame) -> DataFrame:
+    """The (location_id, hour) that lie between a station's first and last hour and have no row."""
+    following = hours.withColumn("next_hour", F.lead("hour").over(Window.partitionBy("location_id").orderBy("hour")))
+    gaps = following.where("next_hour > hour + 1")
+    return gaps.selectExpr("location_id", "explode(sequence(hour + 1, next_hour - 1)) AS hour")
+
+
 def gap_features(known: DataFrame, wanted: DataFrame, stations: DataFrame) -> DataFrame:
     """Features for the ``known`` hours (location_id, hour, value) and the ``wanted`` ones (location_id, hour).
 

@@ -67,6 +67,7 @@ class _Paging:
     page_size: int
     full_from: int
     failed_pages_allowed: int = 0
+    max_pages: int | None = None
 
 
 @dataclass(frozen=True)
@@ -86,14 +87,18 @@ class Service:
     retry_seconds: float = 10.0
     transport: Transport = http_get
 
-    def list_stations(self, spark: SparkSession, areas: Sequence[str | int | Box], page_size: int = 100) -> DataFrame:
+    def list_stations(
+        self, spark: SparkSession, areas: Sequence[str | int | Box], page_size: int = 100, max_pages: int | None = None
+    ) -> DataFrame:
         """``location_pages``, a crawl per area: an ISO country code, the service's country id, or a box.
 
-        A crawl passes over a page that fails, but gives up after three in a row.
+        A crawl runs to the listing's end unless ``max_pages`` is given. It passes over a page that fails, but gives
+        up after three in a row.
         """
         paths = F.lit([f"/locations?{urlencode(_area_filter(area))}" for area in areas]).cast("array<string>")
         requests = spark.range(1).select(F.posexplode(paths).alias("key", "path"))
-        pages = self._fetch(requests, _Paging(page_size, page_size, failed_pages_allowed=2)).where("final")
+        paging = _Paging(page_size, full_from=page_size, failed_pages_allowed=2, max_pages=max_pages)
+        pages = self._fetch(requests, paging).where("final")
         return pages.selectExpr(
             "listing_id AS crawl_id", "page", f"{page_size} AS page_size", "fetched_at", "status", "body"
         )
@@ -177,7 +182,7 @@ class _Connection:
                 yield {"key": key, "listing_id": listing_id, "page": page, **attempt}
             items = attempt["items"]
             failed_in_a_row = failed_in_a_row + 1 if items is None else 0
-            if not paging or failed_in_a_row > paging.failed_pages_allowed:
+            if not paging or page == paging.max_pages or failed_in_a_row > paging.failed_pages_allowed:
                 return
             if items is not None and items < paging.full_from:
                 return

@@ -23,6 +23,7 @@ CLUSTERS = 8
 
 # The iteration ends when no centre is farther than this many degrees from the mean of its members.
 CONVERGED_WITHIN = 0.002
+MAX_PASSES = 1000
 
 # The start is chosen on a density map of at most this many tiles a side, from this many attempts.
 _MAP_SIDE = 64
@@ -71,8 +72,9 @@ def cluster_statistics(
 def find_centres(points: DataFrame, k: int) -> list[Point]:
     """The centres of k clusters of the points (lat, lon), or of as many as there are distinct points."""
     points = points.selectExpr("lat", "lon", *(f"CAST({a} AS decimal(18, 12)) AS decimal_{a}" for a in ("lat", "lon")))
-    centres = _starting_centres(points, k)
-    while centres:
+    if not (centres := _starting_centres(points, k)):
+        return []
+    for _ in range(MAX_PASSES):
         clusters = points.groupBy(_nearest_centre(centres).alias("cluster_id")).agg(
             F.expr(f"{_MEAN_POINT} AS mean"),
             F.min(F.struct("lat", "lon")).alias("first"),
@@ -85,9 +87,9 @@ def find_centres(points: DataFrame, k: int) -> list[Point]:
             widest = max(divisible, key=lambda number: math.dist(clusters[number].first, clusters[number].last))
             means[widest : widest + 1] = [tuple(clusters[widest].first), tuple(clusters[widest].last)]
         elif len(means) == len(centres) and max(map(math.dist, means, centres)) <= CONVERGED_WITHIN:
-            break
+            return centres
         centres = means
-    return centres
+    raise RuntimeError(f"The cluster centres were still moving after {MAX_PASSES} passes.")
 
 
 def _nearest_centre(centres: Sequence[Point]) -> Column:

@@ -43,16 +43,30 @@ class VersionedTable:
         """The number for the next change. After an interrupted write it is that write's number again."""
         return max(self.versions(), default=-1) + 1
 
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table now, or as it was before a version."""
+        return self._read([self._version(number) for number in self._contributing(self.versions(before))])
+
     def read_version(self, version: int) -> DataFrame:
         """The rows that one change wrote."""
         return self._read([self._version(version)])
 
+    def superseded(self) -> list[str]:
+        """The folders that may be removed, because neither the table nor a replay of its last change reads them."""
+        versions = self.versions()
+        needed = {*versions[-1:], *self._contributing(versions[:-1])}
+        return [self._version(number).path for number in versions if number not in needed]
+
     def days_of(self, version: int) -> set[date]:
         """The days that a finished version noted as changed by it."""
         if version not in self._noted_days:
             self._noted_days[version] = set(map(date.fromisoformat, self._version(version).finishing_note().split()))
         return self._noted_days[version]
 
+    def _contributing(self, versions: list[int]) -> Collection[int]:
+        """Those of the versions that the table they add up to takes rows from."""
+        return versions
+
     def _version(self, number: int) -> Folder:
         return self.folder / f"version={number}"
 
@@ -78,10 +92,6 @@ class VersionedTable:
 class AppendTable(VersionedTable):
     """A table that only grows: it is all its versions together."""
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was before a version."""
-        return self._read([self._version(number) for number in self.versions(before)])
-
     def append(self, version: int, rows: DataFrame) -> None:
         """Add the rows."""
         if self._write(version, rows):
@@ -122,29 +132,28 @@ class ReadingLog(AppendTable):
 class SnapshotTable(VersionedTable):
     """A table that is replaced as a whole: it is its newest version."""
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was before a version."""
-        return self._read([self._version(number) for number in self.versions(before)[-1:]])
-
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make these rows the table."""
         if self._write(version, rows):
             self._finish(version)
 
+    def _contributing(self, versions: list[int]) -> Collection[int]:
+        return versions[-1:]
+
 
 class DailyTable(VersionedTable):
     """A table partitioned by ``day`` and replaced day by day: each day comes from its newest version."""
 
     def read(self, before: int | None = None, days: Collection[date] | None = None) -> DataFrame:
         """The table or some of its days, now or as they were before a version."""
-        newest = self._newest_versions(before)
+        newest = self._newest_per_day(self.versions(before))
         wanted = newest.keys() if days is None else newest.keys() & days
         folders = (self._version(newest[day]) / f"day={day}" for day in sorted(wanted))
         return self._read([folder for folder in folders if folder.exists()])
 
     def days(self, before: int | None = None) -> list[date]:
         """The days that have been written."""
-        return sorted(self._newest_versions(before))
+        return sorted(self._newest_per_day(self.versions(before)))
 
     def replace_days(self, version: int, rows: DataFrame, days: Collection[date]) -> None:
         """Make these rows the content of their days and of ``days``. A listed day without rows becomes empty."""
@@ -152,5 +161,8 @@ class DailyTable(VersionedTable):
             written = map(date.fromisoformat, self._version(version).partition_values("day"))
             self._finish(version, {*days, *written})
 
-    def _newest_versions(self, before: int | None) -> dict[date, int]:
-        return {day: number for number in self.versions(before) for day in self.days_of(number)}
+    def _contributing(self, versions: list[int]) -> Collection[int]:
+        return set(self._newest_per_day(versions).values())
+
+    def _newest_per_day(self, versions: list[int]) -> dict[date, int]:
+        return {day: number for number in versions for day in self.days_of(number)}

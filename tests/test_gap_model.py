@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hazegrid.jobs.gap_filling import train_gap_model
+from hazegrid.jobs.gap_filling import fill_gaps, train_gap_model
 from hazegrid.operators.feed import pm25_hours
 from hazegrid.operators.imputation import is_held_out
 from hazegrid.plans.models import impute_learned
@@ -47,6 +47,21 @@ def test_held_out_values_cannot_leak(tmp_path):
     assert Path(tmp_path, "true", "model", "metadata").exists()
 
 
+def test_the_saved_model_follows_the_network_through_a_long_gap(output):
+    def level(hour: int, station_id: int) -> float:
+        return station_id * (50 + 30 * math.sin(hour * math.pi / 6))
+
+    gap = range(24, 36)
+    rows = feed(*(delivery(h, level(h, s), s) for h in range(72) for s in (1, 2, 3) if s != 2 or h not in gap))
+    with pytest.raises(FileNotFoundError):
+        fill_gaps(rows, stations(), output)
+    train_gap_model(rows, stations(), output)
+    result = fill_gaps(rows, stations(), output)
+    assert result.report == {"hours": 3 * 72, "imputed_hours": len(gap)}
+    filled = [value for _, value in rows_of(result.table.where("imputed"), "hour_start", "value")]
+    assert filled == pytest.approx([level(hour, 2) for hour in gap], rel=0.1)
+
+
 @pytest.mark.parametrize("visible_hours", [0, 1])
 def test_next_to_nothing_to_learn_from(output, visible_hours):
     hidden = next(hour for hour in range(10) if is_hidden(hour, 1))

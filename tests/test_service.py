@@ -63,6 +63,7 @@ def test_a_crawl_passes_a_failed_page_but_gives_up_on_a_dead_listing(spark):
         (1, 404), (2, 200), (3, 200)
     ]
     assert values_of(service.list_stations(spark, [9]), "status") == [404] * 3
+    assert values_of(service.list_stations(spark, [Box(1, 2, 3, 4)], 1, max_pages=2), "page") == [1, 2]
 
 
 def test_connections_share_one_rate_limit(spark):

@@ -52,3 +52,12 @@ def test_days_are_replaced_one_by_one_and_can_be_emptied(spark, output):
     assert rows_of(table.read()) == [(3, TUESDAY)]
     assert rows_of(table.read(days=[MONDAY])) == []
     assert rows_of(table.read(before=1, days=[TUESDAY])) == [(2, TUESDAY)]
+
+
+def test_only_versions_that_nothing_reads_are_superseded(spark, output):
+    daily = DailyTable(spark, output, SCHEMA)
+    for version, day in enumerate([MONDAY, TUESDAY, TUESDAY, TUESDAY]):
+        daily.replace_days(version, keys(version, day=day), [day])
+    assert daily.superseded() == [f"{output}/version=1"]
+    assert SnapshotTable(spark, output, SCHEMA).superseded() == [f"{output}/version=0", f"{output}/version=1"]
+    assert AppendTable(spark, output, SCHEMA).superseded() == []
