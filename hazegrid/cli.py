@@ -158,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     query.set_defaults(run=_run_query)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder with the Parquet tables")
-    query.add_argument("--output", help="where to store the result; without it, the first rows are shown")
+    query.add_argument("--output", help="folder to store the result in, under its name; else the first rows are shown")
     query.add_argument("--file-format", default="parquet", **OPTIONS["file_format"])
 
     live = add("download", download, [], _run_download)
@@ -184,7 +184,7 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> dict | None:
     result = named_queries()[options.name](spark, options.data)
     if not options.output:
         return result.show(truncate=40)
-    return {"rows": write_table(result, options.output, options.file_format).count()}
+    return {"rows": write_table(result, f"{options.output}/{options.name}", options.file_format).count()}
 
 
 def _run_job(

@@ -19,7 +19,7 @@ from hazegrid.sources.polls import parse_bare, readings_of
 from hazegrid.sources.raw import READING_KEY, typed
 from hazegrid.sources.wide import export_readings
 from hazegrid.storage.files import write_parquet
-from hazegrid.storage.versioned import AppendTable, DailyTable, ReadingLog, days_in
+from hazegrid.storage.versioned import AppendTable, DailyTable, ReadingLog, days_in, with_day
 
 _ARCHIVE = """
     location_id bigint, sensor_id bigint, location_name string, datetime_utc timestamp, datetime_local string,
@@ -68,7 +68,7 @@ def merge_polls(polls: DataFrame, raw: DataFrame, output: str) -> JobResult:
     table = ReadingLog(spark, f"{output}/readings", _STORED_READINGS, key)
 
     def complete_readings(rows: DataFrame) -> DataFrame:
-        return typed(rows, *key).dropna().distinct().withColumn("day", F.to_date("datetime_utc"))
+        return with_day(typed(rows, *key).dropna().distinct())
 
     if not table.versions():
         table.append(0, complete_readings(raw))

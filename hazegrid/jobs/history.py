@@ -26,8 +26,10 @@ def store_sensor_histories(attempts: DataFrame, output: str) -> JobResult:
     """
     fetch = HistoryFetch(attempts)
     table = AppendTable(attempts.sparkSession, f"{output}/readings", _STORED_READINGS)
-    known = table.read().select("sensor_id").distinct()
-    table.append(table.next_version(), fetch.readings().join(known, "sensor_id", "left_anti"))
+    new = fetch.readings()
+    if version := table.next_version():
+        new = new.join(lookup_table(table.read().select("sensor_id").distinct()), "sensor_id", "left_anti")
+    table.append(version, new)
 
     stored = table.read().groupBy("sensor_id").agg(
         F.count("*").alias("reading_count"),

@@ -1,9 +1,11 @@
 """What a job hands back."""
 
+import json
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -15,6 +17,6 @@ class JobResult:
 
 
 def figures(summary: DataFrame) -> dict[str, Any]:
-    """The only row of a summary, as a dictionary. Times come in UTC rather than in the machine's zone."""
-    (row,) = summary.toArrow().to_pylist()
-    return row
+    """The only row of a summary, as plain JSON values. Times are ISO text in UTC."""
+    (row,) = summary.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).collect()
+    return json.loads(row[0])

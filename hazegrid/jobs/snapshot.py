@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazegrid.functions.geo import STUDY_AREA, Box
 from hazegrid.functions.vocabulary import GRID_POLLUTANTS
 from hazegrid.jobs.result import JobResult
-from hazegrid.primitives.execution import materialize, run_together
+from hazegrid.primitives.execution import lookup_table, materialize, run_together
 from hazegrid.sources.latest import parse_latest, readings_in_box
 from hazegrid.sources.responses import last_page_needed
 from hazegrid.storage.files import write_csv
@@ -28,17 +28,15 @@ def take_snapshots(
     and the poll is reported and listed in ``polls_cut_short``.
     """
     parsed = materialize(parse_latest(pages, pollutants))
-    ends = materialize(last_page_needed(parsed, "poll_id", "size(items) > 0"))
+    polls = parsed.join(lookup_table(last_page_needed(parsed, "poll_id", "size(items) > 0")), "poll_id")
     cutoff = F.date_trunc("minute", F.col("polled_at") - F.make_dt_interval(secs=F.lit(hours * 3600)))
-    read = parsed.join(ends, "poll_id").where("page < last_page")
-    snapshot = readings_in_box(read, box).where(F.col("datetime_utc") >= cutoff).drop("polled_at")
-
-    good_pages = parsed.where("good").selectExpr("poll_id", "page AS last_page")
-    cut_short = (
-        ends.join(good_pages, ["poll_id", "last_page"], "left_anti")
-        .join(parsed.dropna(subset=["parameter"]), "poll_id", "left_semi")
-        .selectExpr("poll_id", "last_page AS failed_page")
+    in_box = readings_in_box(polls.where("page < last_page"), box)
+    snapshot = in_box.where(F.col("datetime_utc") >= cutoff).drop("polled_at")
+
+    endings = polls.groupBy("poll_id", F.col("last_page").alias("failed_page")).agg(
+        F.expr("bool_or(parameter IS NOT NULL) AS wanted"), F.expr("bool_or(page = last_page AND good) AS ended_well")
     )
+    cut_short = endings.where("wanted AND NOT ended_well").select("poll_id", "failed_page")
     if not save:
         return JobResult(snapshot, {"polls_cut_short": cut_short.count()})
 

@@ -9,7 +9,7 @@ from hazegrid.functions.cells import finite_or_null, is_finite
 from hazegrid.functions.clock import hour_number, hours_between, lies_beyond
 from hazegrid.operators.feed import READING, SENSOR, SERIES, first_deliveries, is_usable
 from hazegrid.operators.stations import sensor_entries
-from hazegrid.primitives.execution import attach, materialize
+from hazegrid.primitives.execution import attach, lookup_table, materialize
 from hazegrid.primitives.ordered import over_neighbours
 
 _TIMESTAMP = [*SENSOR, "datetime_utc"]
@@ -59,8 +59,8 @@ def drifting_readings(rows: DataFrame, window_rows: int = 24, threshold: float =
     scored = over_neighbours(timed, SERIES, _TIME_ORDER, statistics, before, after).selectExpr(
         "*", f"abs(value - rolling_mean) / (rolling_std + {DEVIATION_FLOOR}) AS drift_score"
     )
-    long_series = timed.groupBy(*SERIES).count().where(f"count >= {window_rows}")
-    return scored.where(f"drift_score > {threshold}").join(long_series, SERIES, "left_semi").select(*scored.columns)
+    short_series = lookup_table(timed.groupBy(*SERIES).count().where(f"count < {window_rows}"))
+    return scored.where(f"drift_score > {threshold}").join(short_series, SERIES, "left_anti").select(*scored.columns)
 
 
 def median_smoothed(feed: DataFrame, reach: int = 2) -> DataFrame:

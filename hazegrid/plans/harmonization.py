@@ -37,7 +37,7 @@ def name_variations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw parameters and units in the order they first appear."""
-    return harmonize.names_in_order_of_appearance(load_table(spark, data_dir, "raw_readings"))
+    return harmonize.names_in_order_of_appearance(load_table(spark, data_dir, "raw_readings", spread=False))
 
 
 def conversion_examples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazegrid.functions.cells import to_time
-from hazegrid.primitives.execution import materialize, with_columns_once
+from hazegrid.primitives.execution import lookup_table, materialize, with_columns_once
 from hazegrid.sources.responses import HTTP_OK, last_page_needed
 
 MAX_ATTEMPTS = 3
@@ -28,7 +28,7 @@ class HistoryFetch:
             )
         )
         ends = last_page_needed(readable, "sensor_id", "is_full").withColumnRenamed("last_page_present", "complete")
-        self._pages_read = materialize(readable.join(ends, "sensor_id").where("page <= last_page"))
+        self._pages_read = readable.join(lookup_table(ends), "sensor_id").where("page <= last_page")
 
     def outcomes(self) -> DataFrame:
         """One row per sensor: ``outcome``, ``failed_page``, ``pages_read`` and ``retries``."""
@@ -50,9 +50,8 @@ class HistoryFetch:
         ``datetime`` is the local start of the measuring period, as the service wrote it. A table ``of`` sensors
         limits the pages that are opened, and its other columns are added.
         """
-        chosen = self._pages_read.where("complete")
-        pages = self._attempts.join(chosen, ["sensor_id", "page", "attempt"], "left_semi")
-        pages = pages.select("sensor_id", "page", "results")
+        chosen = lookup_table(self._pages_read.where("complete").select("sensor_id", "page", "attempt"))
+        pages = self._attempts.join(chosen, chosen.columns, "left_semi").select("sensor_id", "page", "results")
         if of is not None:
             pages = pages.join(of, "sensor_id")
         results = pages.select("*", F.posexplode("results").alias("position", "result")).selectExpr(

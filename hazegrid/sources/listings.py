@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hazegrid.functions.cells import to_flag, to_id, to_number
 from hazegrid.functions.json_fields import json_member, json_text
 from hazegrid.primitives.dedup import keep_last
-from hazegrid.primitives.execution import materialize
+from hazegrid.primitives.execution import lookup_table, materialize
 from hazegrid.primitives.ordered import over_neighbours
 from hazegrid.sources.responses import explode_items, parse_responses
 
@@ -70,7 +70,8 @@ def pages_within_crawl(pages: DataFrame) -> DataFrame:
     """The parsed pages up to the end of their crawl, which is its first good page that is not full."""
     parsed = materialize(parse_listing(pages))
     ends = parsed.where("good AND size(items) < page_size").groupBy("crawl_id").agg(F.min("page").alias("last_page"))
-    return parsed.join(ends, "crawl_id", "left").where("page <= coalesce(last_page, page)").drop("last_page")
+    bounded = parsed.join(lookup_table(ends), "crawl_id", "left")
+    return bounded.where("page <= coalesce(last_page, page)").drop("last_page")
 
 
 def skipped_pages(crawled: DataFrame) -> DataFrame:

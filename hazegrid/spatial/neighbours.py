@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hazegrid.functions.geo import bounding_box, farthest_in_box, nearest_in_box, squared_distance, z_order
 from hazegrid.primitives.dedup import keep_first_n
-from hazegrid.primitives.execution import materialize
+from hazegrid.primitives.execution import lookup_table, materialize
 from hazegrid.primitives.ordered import materialize_grouped, with_running_sum
 from hazegrid.session import max_group_rows
 
@@ -83,7 +83,7 @@ def _search_circles(points: DataFrame, group: Sequence[str], k: int) -> DataFram
     targets = ranked.where("is_target").withColumn("stretch", F.expr(f"(sum_before + {k}) div {2 * k}"))
     distances = F.sort_array(F.transform("beside", lambda other: squared_distance(other["lat"], other["lon"])))
     return (
-        targets.join(stretches, [*group, "stretch"])
+        targets.join(lookup_table(stretches, entries=F.size("beside")), [*group, "stretch"])
         .select(*group, "lat", "lon", F.array_max(F.slice(distances, 1, k)).alias("reach"))
         .selectExpr("*", f"sqrt(reach) + {_RADIUS_MARGIN} AS radius")
         .selectExpr("*", "pow(4, ceil(log(4, radius))) AS tile_size")

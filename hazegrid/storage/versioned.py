@@ -18,6 +18,12 @@ from hazegrid.functions.clock import is_on_days
 from hazegrid.storage.folders import Folder
 
 
+def with_day(readings: DataFrame) -> DataFrame:
+    """Add the UTC ``day`` that a reading is filed under. Absurd times go to the ends of Python's calendar."""
+    day = f"least(greatest(date(datetime_utc), DATE '{date.min}'), DATE '{date.max}')"
+    return readings.withColumn("day", F.expr(day))
+
+
 def days_in(rows: DataFrame) -> list[date]:
     """The distinct values of the ``day`` column. The calendar bounds their number, not the data's size."""
     return sorted(row.day for row in rows.select("day").distinct().collect())

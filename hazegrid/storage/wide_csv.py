@@ -41,9 +41,10 @@ def write_wide_csv(entries: DataFrame, path: str, max_columns: int = 1000, max_l
     )
 
     file = [*sheet, "part"]
-    placed = lines.withColumn("part", F.expr(f"(position - 1) div {max_lines}")).join(headers, sheet)
     ordered = (
-        placed.withColumn("header", F.expr(f"if((position - 1) % {max_lines} = 0, header, NULL)"))
+        lines.join(lookup_table(headers, entries=F.col("width")), sheet)
+        .withColumn("part", F.expr(f"(position - 1) div {max_lines}"))
+        .withColumn("header", F.expr(f"if((position - 1) % {max_lines} = 0, header, NULL)"))
         .repartition(*file)
         .select(*file, "position", F.expr(f"posexplode(array(header, {_LINE})) AS (after_header, line)"))
         .where("line IS NOT NULL")

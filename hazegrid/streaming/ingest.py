@@ -13,7 +13,7 @@ from hazegrid.primitives.dedup import keep_first
 from hazegrid.primitives.execution import materialize, run_together
 from hazegrid.sources.polls import parse_bare, polls_of, readings_of
 from hazegrid.sources.raw import READING_KEY, typed
-from hazegrid.storage.versioned import AppendTable, ReadingLog, days_in
+from hazegrid.storage.versioned import AppendTable, ReadingLog, days_in, with_day
 from hazegrid.streaming.job import StreamJob
 
 _READINGS = "location_id bigint, sensor_id bigint, datetime_utc timestamp, value double, location_name string, day date"
@@ -40,8 +40,8 @@ class PollIngest(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         responses = materialize(batch)
         items = typed(readings_of(responses, "location_name")).dropna(subset=["datetime_utc", "value"])
-        day = F.to_date("datetime_utc").alias("day")
-        readings = materialize(items.groupBy(*READING_KEY, "location_name", day).agg(F.count("*").alias("accepted")))
+        distinct = items.groupBy(*READING_KEY, "location_name").agg(F.count("*").alias("accepted"))
+        readings = materialize(with_day(distinct))
         delivered = responses.selectExpr("int(NOT good) AS failed", "size(items) AS items", "0 AS accepted")
         tally = delivered.union(readings.selectExpr("0", "0", "accepted")).selectExpr(
             f"{batch_id} AS batch_id",
@@ -72,8 +72,7 @@ class HarmonizeStream(StreamJob):
         return timed_rows(stream, "ingest_seq", "location_id", "sensor_id", "value", "parameter", "units")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumn("day", F.to_date("datetime_utc"))
-        firsts = materialize(keep_first(dated, READING_KEY, ["ingest_seq"]))
+        firsts = materialize(with_day(keep_first(batch, READING_KEY, ["ingest_seq"])))
         self.harmonized.insert_new(batch_id, flag_quality(standardize(firsts)), days_in(firsts))
 
     def result(self) -> DataFrame:

@@ -17,7 +17,7 @@ from hazegrid.operators.feed import READING, SERIES, hourly_means, usable_rows
 from hazegrid.primitives.execution import lookup_table, run_together
 from hazegrid.sources.tables import SCHEMAS
 from hazegrid.spatial.grid import CITY_GRID, Grid, interpolate
-from hazegrid.storage.versioned import AppendTable, DailyTable, ReadingLog, days_in
+from hazegrid.storage.versioned import AppendTable, DailyTable, ReadingLog, days_in, with_day
 from hazegrid.streaming.job import ALLOWED_DELAY, StreamJob, is_late
 
 _READINGS = "location_id bigint, sensor_id bigint, parameter string, datetime_utc timestamp, value double, day date"
@@ -42,7 +42,7 @@ class _ReadingStream(StreamJob):
         """Bring the table up to date with the ``new`` readings, whose ``days`` are given in order."""
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*READING, F.to_date("datetime_utc").alias("day"))
+        rows = with_day(batch.select(*READING))
         new = self.readings.insert_new(batch_id, rows.distinct(), days_in(rows))
         if days := self.readings.days_of(batch_id):
             self.update(new, sorted(days), batch_id)

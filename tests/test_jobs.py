@@ -2,7 +2,7 @@
 
 import csv
 import json
-from datetime import date, timezone
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -50,7 +50,7 @@ def header_of(folder: str) -> list[str]:
 def test_service_ingest_reports_and_keeps_the_old_table_if_nothing_is_valid(output):
     result = ingest.ingest_service(polls(body(item(1), item(1), item(value=None)), None), stations(station(1)), output)
     counts = {"failed_responses": 1, "valid_items": 2, "rejected_items": 1, "row_count": 1, "station_count": 1}
-    only_time = at(1).replace(tzinfo=timezone.utc)
+    only_time = "2026-01-01T01:00:00.000Z"
     assert result.report == counts | {"parameter_count": 0, "first_time": only_time, "last_time": only_time}
     assert header_of(f"{output}/raw") == list(SERVICE_COLUMNS)
     assert ingest.ingest_service(polls(body()), stations(station(1)), output).report["row_count"] == 0
@@ -238,6 +238,12 @@ def test_merging_the_same_polls_again_adds_nothing(output):
     assert (again.report, again.table.count()) == ({"inserted_rows": 0}, 3)
 
 
+def test_times_at_the_ends_of_the_calendar_stop_no_job(output):
+    sentinels = polls(body(item(datetime="0001-01-01T00:00:00+05:30"), item(datetime="9999-12-31T23:59:59-01:00")))
+    assert ingest.ingest_service(sentinels, stations(station(1)), output).report["row_count"] == 2
+    assert [archive.merge_polls(sentinels, raw(), output).report["inserted_rows"] for _ in range(2)] == [2, 0]
+
+
 def test_daily_refresh_redoes_touched_days_and_survives_a_stop(output, monkeypatch):
     rows = feed(delivery(1, 2), delivery(25, 9), delivery(1, 2, delay=48), delivery(2, 4, delay=48))
     archive.refresh_daily_rollup(rows, output, [date(2026, 1, 1), date(2026, 1, 2)])

@@ -16,6 +16,7 @@ from hazegrid.sources.history import HistoryFetch
 from hazegrid.sources.service import Service, http_get
 from tests.building import at, body, frame, item, rows_of, stamp, station, values_of
 
+# Made up for the tests; no service accepts it.
 KEY = "made-up-key"
 PERIOD = date(2026, 1, 1), date(2026, 1, 2)
 RESULT = {"value": 4.5, "period": {"datetimeFrom": {"local": stamp(1)}}}

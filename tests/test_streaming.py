@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 
 from hazegrid.spatial.grid import Grid
 from hazegrid.streaming.ingest import HarmonizeStream, PollIngest
-from hazegrid.streaming.job import StreamJob, replay
+from hazegrid.streaming.job import StreamJob
 from hazegrid.streaming.levels import HourlyMeans, LiveEpisodes, LiveGrid
+from hazegrid.streaming.replay import replay
 from hazegrid.streaming.status import AlertLog, NewestReadings, SensorWatch
 from tests.building import (
     at,
