@@ -12,21 +12,26 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A JSON object that repeats a key is still a usable response.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Unlike the default encoding, this one has statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM's own lower-casing is enough here, and spares every executor seconds of loading ICU tables.
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
+# Applied only to sessions that the library starts itself.
 TUNING_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Without this, a long-running stream fills the shared folder with checkpoints that nothing uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of every column expression takes longer than running a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets repeated batches and jobs reuse their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Sketches for a month of days and parameters stay in a hash table instead of forcing a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Unlike the default encoding, this one has statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 MAX_GROUP_ROWS = "spark.hazegrid.maxGroupRows"

@@ -30,17 +30,19 @@ def read_csv_cells(spark: SparkSession, path: str, required: Sequence[str]) -> D
     if missing := [name for name in required if name not in header]:
         raise ValueError(f"The table at {path} lacks the columns {missing}.")
     schema = StructType([StructField(name or f"_unnamed_{index}", StringType()) for index, name in enumerate(header)])
-    return spark.read.options(**CSV_DIALECT, multiLine=True).csv(path, schema)
+    # Where all columns have names, a file with another header is an error rather than read by position.
+    return spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=not all(header)).csv(path, schema)
 
 
 def with_row_order(cells: DataFrame, path: str, name: str) -> DataFrame:
     """Add a number to the result of ``read_csv_cells`` that rises by file name and then by place in the file.
 
-    Each file is read whole by one task, so the task's own row counter orders it and no row is shuffled.
+    Each file is read whole by one task, so the task's own row counter orders it and no row is shuffled. The
+    numbers depend on how files are packed into tasks, which can change between jobs, so they are materialized.
     """
     counted = cells.selectExpr("*", "_metadata.file_path", f"monotonically_increasing_id() % {_ROWS_PER_TASK} AS _row")
     numbered = counted.join(_file_ids(cells.sparkSession, path), "file_path")
-    return numbered.select(*cells.columns, F.expr(f"file_id * {_ROWS_PER_TASK} + _row").alias(name))
+    return materialize(numbered.select(*cells.columns, F.expr(f"file_id * {_ROWS_PER_TASK} + _row").alias(name)))
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:

@@ -37,7 +37,10 @@ AWKWARD_TEXTS = [
 def test_text_survives_the_raw_csv(spark, output):
     table = raw(*({"location_name": text, "country_name": text} for text in AWKWARD_TEXTS))
     assert write_csv(table.coalesce(2), output) == len(AWKWARD_TEXTS)
-    assert rows_of(read_raw_csv(spark, output)) == rows_of(table)
+    read_back = read_raw_csv(spark, output)
+    assert rows_of(read_back) == rows_of(table)
+    assert rows_of(read_back, "value", "location_name") == rows_of(table, "value", "location_name")
+    assert read_back.count() == len(AWKWARD_TEXTS)
 
 
 def test_typed_rows_survive_the_raw_csv(spark, output):
@@ -68,6 +71,13 @@ def test_missing_and_foreign_tables_are_refused_clearly(spark, tmp_path):
         read_raw_csv(spark, str(tmp_path))
 
 
+def test_raw_files_whose_columns_differ_in_order_are_not_mixed_up(spark, tmp_path):
+    for name, header in {"a.csv": RAW_COLUMNS, "b.csv": RAW_COLUMNS[::-1]}.items():
+        (tmp_path / name).write_text(",".join(header) + "\n1" + "," * 14 + "\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        rows_of(read_raw_csv(spark, str(tmp_path)))
+
+
 def test_exports_with_different_headers(spark):
     first = f',datetime,"Sec. 14, ""Old""",Late\n0,{stamp(0)},1.5,,surplus\n1,junk,ERR\n2,{stamp(0)},1.50,2'
     second = f"Late,Unnamed: 0,Early,datetime\n3,0,4,\n2,1,,{stamp(0)}"
