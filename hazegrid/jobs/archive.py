@@ -15,7 +15,7 @@ from hazegrid.operators.estimates import daily_summaries, network_counts
 from hazegrid.operators.feed import READING, SERIES, usable_rows
 from hazegrid.operators.stations import select_stations
 from hazegrid.primitives.execution import materialize, run_together
-from hazegrid.sources.polls import parse_bare, readings_of
+from hazegrid.sources.polls import parse_bare, polls_of, readings_of
 from hazegrid.sources.raw import READING_KEY, typed
 from hazegrid.sources.wide import export_readings
 from hazegrid.storage.files import write_parquet
@@ -47,7 +47,7 @@ def archive_sources(raw: DataFrame, polls: DataFrame, stations: DataFrame, lines
     run_together(
         spark,
         partial(archive_source, raw, "stored", output),
-        lambda: archive_source(service_readings(polls, select_stations(stations)), "api", output),
+        lambda: archive_source(service_readings(polls_of(polls, select_stations(stations))), "api", output),
         lambda: archive_source(export_readings(lines), "file", output),
     )
     archive = spark.read.schema(f"{_ARCHIVE}, source string").parquet(f"{output}/archive")

@@ -20,9 +20,9 @@ from hazegrid.storage.folders import Folder
 RAW_TABLE = "raw"
 
 
-def service_readings(polls: DataFrame, stations: DataFrame) -> DataFrame:
-    """The valid readings polled from these stations, typed. Of a repeated reading, the first stays."""
-    return keep_first(typed(valid_rows(polls_of(polls, stations))), READING_KEY, ITEM_ORDER)
+def service_readings(named_polls: DataFrame) -> DataFrame:
+    """The valid readings in the result of ``polls_of``, typed. Of a repeated reading, the first stays."""
+    return keep_first(typed(valid_rows(named_polls)), READING_KEY, ITEM_ORDER)
 
 
 def ingest_service(
@@ -32,13 +32,13 @@ def ingest_service(
 
     Failed responses are skipped and counted. If no item is valid, an earlier raw table is left as it is.
     """
-    spark, chosen = polls.sparkSession, select_stations(stations, country, city, cap)
-    totals = validation_counts(polls_of(polls, chosen)).select(
+    spark, chosen = polls.sparkSession, polls_of(polls, select_stations(stations, country, city, cap))
+    totals = validation_counts(chosen).select(
         F.zeroifnull(F.sum("failed_responses")).alias("failed_responses"),
         F.zeroifnull(F.sum("valid_items")).alias("valid_items"),
         F.zeroifnull(F.expr("sum(no_value + no_time + no_station)")).alias("rejected_items"),
     )
-    rows, counts = run_together(spark, lambda: materialize(service_readings(polls, chosen)), lambda: figures(totals))
+    rows, counts = run_together(spark, lambda: materialize(service_readings(chosen)), lambda: figures(totals))
     if not counts["valid_items"]:
         return JobResult(rows, counts | figures(table_summary(rows)))
     return JobResult(rows, counts | _write_raw(rows.select(*SERVICE_COLUMNS), output))

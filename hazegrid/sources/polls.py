@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hazegrid.functions.cells import is_empty, to_id
 from hazegrid.functions.json_fields import is_json_object, json_cell, json_member, json_text
-from hazegrid.primitives.execution import with_columns_once
+from hazegrid.primitives.execution import lookup_table, with_columns_once
 from hazegrid.sources.raw import RAW_COLUMNS, SERVICE_COLUMNS
 from hazegrid.sources.responses import explode_items, parse_responses
 
@@ -70,7 +70,7 @@ def _described_fields() -> dict[str, Column]:
 def polls_of(polls: DataFrame, stations: DataFrame) -> DataFrame:
     """The polls of these catalogue stations, each with its station's ``location_name``."""
     names = stations.selectExpr("id AS location_id", "coalesce(name, 'Unknown') AS location_name")
-    return polls.join(names, "location_id")
+    return polls.join(lookup_table(names), "location_id")
 
 
 def valid_rows(named_polls: DataFrame) -> DataFrame:

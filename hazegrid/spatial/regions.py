@@ -42,7 +42,7 @@ def locate(points: DataFrame, regions: DataFrame) -> DataFrame:
     Points are distinct rows with valid ``lat`` and ``lon``.
     """
     probes = points.selectExpr("*", f"{_lat_strip('lat')} AS lat_strip", f"{_lon_strip('lon')} AS lon_strip")
-    crossings = probes.join(_indexed_edges(regions), ["lat_strip", "lon_strip"]).where(
+    crossings = probes.join(lookup_table(_indexed_edges(regions)), ["lat_strip", "lon_strip"]).where(
         """lon >= west AND (a.lat > lat) != (b.lat > lat)
            AND lon < a.lon + try_divide((lat - a.lat) * (b.lon - a.lon), b.lat - a.lat)"""
     )

@@ -27,6 +27,7 @@ AWKWARD_TEXTS = [
     "  padded\t",
     " ",
     "#hash",
+    "nul,\0inside",
     "null",
     "चौक 🌫",
     "\ufeffmark",

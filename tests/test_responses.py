@@ -19,7 +19,7 @@ OBJECT_FORM = item(2, parameter={"name": "o3", "displayName": 3}, units="ignored
 
 
 def test_both_forms_of_an_item_are_read():
-    rows = service_readings(polls(body(PLAIN_FORM, OBJECT_FORM)), stations(station(1, name=None)))
+    rows = service_readings(polls_of(polls(body(PLAIN_FORM, OBJECT_FORM)), stations(station(1, name=None))))
     columns = "sensor_id", "location_name", "datetime_utc", "parameter", "parameter_display", "units", "value"
     assert rows_of(rows, *columns) == [
         (7, "Unknown", at(1), "pm10", None, "mg/m3", 2.5),
@@ -36,7 +36,7 @@ def test_unvalidated_rows_trust_the_item_and_ignore_plain_strings():
 
 def test_junk_passes_validation_and_the_first_repeat_stays():
     responses = polls(body(None, item(value="ERR")), body(item(value="off"), item(value=0), item(value="-0.0")))
-    rows = service_readings(responses, stations(station(1)))
+    rows = service_readings(polls_of(responses, stations(station(1))))
     assert rows_of(rows, "response_id", "position", "value") == [(0, 1, None), (1, 1, 0.0)]
 
 
