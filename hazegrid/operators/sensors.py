@@ -45,10 +45,11 @@ def deliveries_per_timestamp(feed: DataFrame) -> DataFrame:
 def drifting_readings(rows: DataFrame, window_rows: int = 24, threshold: float = 3.0) -> DataFrame:
     """The rows more than ``threshold`` deviations from the centred mean of their station and parameter.
 
-    Rows without a finite value hold their place in the window. Series shorter than it give nothing.
+    Rows without a finite value hold their place in the window. Series shorter than it give nothing, and rows
+    without a station, parameter or time belong to no series.
     """
     before, after = window_rows // 2, (window_rows - 1) // 2
-    timed = rows.where("datetime_utc IS NOT NULL").select(
+    timed = rows.where("location_id IS NOT NULL AND parameter IS NOT NULL AND datetime_utc IS NOT NULL").select(
         "ingest_seq", *SERIES, "datetime_utc", finite_or_null(F.col("value")).alias("value")
     )
 

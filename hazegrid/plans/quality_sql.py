@@ -126,7 +126,7 @@ HARMONIZED_DRIFT = f"""
 WITH {HARMONIZED},
 series AS (
     SELECT ingest_seq, location_id, parameter_normalized AS parameter, datetime_utc, value_standardized AS value
-    FROM harmonized)
+    FROM harmonized WHERE location_id IS NOT NULL)
 {_DRIFTING}
 """
 

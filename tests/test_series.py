@@ -25,7 +25,7 @@ def test_only_usable_readings_count_and_each_once():
 
 def test_drift_needs_a_full_window(both_paths):
     spiked = [0.0] * 12 + [100.0] + [0.0] * 10
-    rows = feed(*hourly([*spiked, math.inf]), *hourly(spiked, station_id=2))
+    rows = feed(*hourly([*spiked, math.inf]), *hourly(spiked, station_id=2), *hourly(spiked, location_id=None))
     assert rows_of(sensors.drifting_readings(rows), "location_id", "value", "rolling_mean") == [(1, 100.0, 100 / 23)]
 
 
