@@ -8,7 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazegrid.session import max_broadcast_rows, shared_folder
+from hazegrid.session import max_broadcast_bytes, max_broadcast_rows, shared_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -24,8 +24,15 @@ def lookup_table(rows: DataFrame, entries: Column | None = None) -> DataFrame:
     ``entries`` says for how many rows each counts.
     """
     stored = materialize(rows)
-    size = stored.count() if entries is None else stored.select(F.sum(entries)).first()[0] or 0
-    return F.broadcast(stored) if size <= max_broadcast_rows(rows.sparkSession) else stored.hint("merge")
+    return F.broadcast(stored) if fits_broadcast(stored, entries) else stored.hint("merge")
+
+
+def fits_broadcast(rows: DataFrame, entries: Column | None = None) -> bool:
+    """Whether a table is within the session's limits on both rows and bytes. This reads the table once."""
+    row_count = F.count("*") if entries is None else F.sum(entries)
+    count, size = rows.select(row_count, F.sum(F.octet_length(F.struct("*").cast("string")))).first()
+    spark = rows.sparkSession
+    return (count or 0) <= max_broadcast_rows(spark) and (size or 0) <= max_broadcast_bytes(spark)
 
 
 def attach(rows: DataFrame, figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -36,6 +36,7 @@ TUNING_SETTINGS = {
 
 MAX_GROUP_ROWS = "spark.hazegrid.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.hazegrid.maxBroadcastRows"
+MAX_BROADCAST_BYTES = "spark.hazegrid.maxBroadcastBytes"
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -79,6 +80,11 @@ def max_broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_ROWS, "500000"))
 
 
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The most bytes that the cells of a lookup table may hold for it to be broadcast."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 * 2**20)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -28,6 +28,12 @@ class Folder:
             raise FileNotFoundError(f"There is no table at {self.path}. Run the job that writes it first.")
         return self
 
+    def file_size(self) -> int | None:
+        """The size in bytes of the file at this path, or None if it is a folder."""
+        file_system, path = self._locate()
+        status = file_system.getFileStatus(path)
+        return status.getLen() if status.isFile() else None
+
     def partition_values(self, column: str) -> list[str]:
         """The values for which a subfolder ``column=value`` exists."""
         file_system, pattern = (self / f"{column}=*")._locate()

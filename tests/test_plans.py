@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from hazegrid.plans.registry import named_queries
 from hazegrid.primitives.execution import lookup_table
-from hazegrid.session import scratch_folder, shared_folder
+from hazegrid.session import MAX_BROADCAST_BYTES, overridden, scratch_folder, shared_folder
 
 
 @pytest.fixture
@@ -49,6 +49,12 @@ def test_lookups_are_broadcast_only_below_the_limit(spark, plan_of, request):
     assert "Broadcast" not in join_plan()
 
 
+def test_a_few_long_cells_are_not_broadcast(spark, plan_of):
+    names = spark.range(5).selectExpr("id", "repeat('x', 1000) AS name")
+    with overridden(spark, {MAX_BROADCAST_BYTES: "2000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Broadcast" not in plan_of(spark.range(10).join(lookup_table(names), "id"))
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "job"), scratch_folder(spark, "job")
     assert first != second and first.startswith(shared_folder(spark))
