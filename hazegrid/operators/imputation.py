@@ -12,7 +12,7 @@ from hazegrid.functions.clock import hour_start
 from hazegrid.functions.index_proxy import HIGH_PM25, is_high
 from hazegrid.functions.regression import error_measures, line_fit
 from hazegrid.operators.feed import SERIES
-from hazegrid.primitives.execution import lookup_table, materialize
+from hazegrid.primitives.execution import lookup_table, materialize, with_each_number
 
 MAX_GAP_HOURS = 6
 HOLD_OUT_EVERY = 10
@@ -85,7 +85,7 @@ def _every_hour(hours: DataFrame, max_gap: int) -> DataFrame:
             "rise": F.lead("value").over(series) - F.col("value"),
         }
     )
-    return stretches.selectExpr("*", "explode(sequence(0, length - 1)) AS step").selectExpr(
+    return with_each_number(stretches, "step", "0", "length - 1").selectExpr(
         "* EXCEPT (hour, value, length, rise, step)",
         "hour + step AS hour",
         "if(step = 0, value, NULL) AS value",

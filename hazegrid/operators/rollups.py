@@ -10,7 +10,7 @@ from hazegrid.functions.clock import LOCAL_HOUR_MINUTE, hour_number, hour_start
 from hazegrid.operators.feed import SENSOR, SERIES, readings, station_hours
 from hazegrid.operators.harmonize import flag_quality, standardize
 from hazegrid.primitives.dedup import keep_first
-from hazegrid.primitives.execution import lookup_table, materialize
+from hazegrid.primitives.execution import lookup_table, materialize, with_each_number
 from hazegrid.primitives.ordered import number_rows
 from hazegrid.sources.raw import READING_KEY, typed
 
@@ -76,7 +76,7 @@ def resample_hourly(feed: DataFrame, start_minute: int = LOCAL_HOUR_MINUTE) -> D
         "until": F.coalesce(F.lead("hour").over(series) - 1, "last_hour"),
     }
     slots = means.join(lookup_table(axes), "parameter").withColumns(reach)
-    return slots.withColumn("slot", F.explode(F.sequence("since", "until"))).select(
+    return with_each_number(slots, "slot", "since", "until").select(
         "parameter",
         "location_id",
         hour_start("slot", start_minute).alias("hour_start"),

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from hazegrid.session import max_broadcast_bytes, max_broadcast_rows, shared_folder
 
+_NUMBERS_PER_BLOCK = 8192
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, where they outlive any executor."""
@@ -63,6 +65,16 @@ def with_columns_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     return generated.selectExpr(*(f"_once.`{name}`" if name in columns else f"`{name}`" for name in names))
 
 
+def with_each_number(rows: DataFrame, name: str, first: str, last: str) -> DataFrame:
+    """Repeat each row for every whole number from the expression ``first`` to ``last``, added as ``name``.
+
+    The numbers are made block by block, so that a span of millions is never one array in one row.
+    """
+    blocks = rows.withColumn("_block", F.expr(f"explode(sequence({first}, {last}, {_NUMBERS_PER_BLOCK}))"))
+    numbers = f"explode(sequence(_block, least(_block + {_NUMBERS_PER_BLOCK - 1}, {last})))"
+    return blocks.withColumn(name, F.expr(numbers)).drop("_block")
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that one's last tasks do not leave the cluster idle."""
     with ThreadPoolExecutor(max(1, len(actions))) as pool:

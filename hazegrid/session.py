@@ -1,5 +1,7 @@
 """Spark settings the library relies on, its size limits, and its shared scratch space."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -37,6 +39,7 @@ TUNING_SETTINGS = {
 MAX_GROUP_ROWS = "spark.hazegrid.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.hazegrid.maxBroadcastRows"
 MAX_BROADCAST_BYTES = "spark.hazegrid.maxBroadcastBytes"
+STATE_PARTITIONS = "spark.hazegrid.statePartitions"
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -90,17 +93,31 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """The partitions of an aggregating stream's state, which Spark fixes for good at the stream's first start.
+
+    Each commits files in every batch, so the default is one per core. Set more for a cluster that will grow.
+    """
+    default = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return int(spark.conf.get(STATE_PARTITIONS, str(default)))
+
+
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes of a file that the session gives to one task, where the file can be split."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then gets a temporary folder until Python exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="hazegrid-")
+        folder = _temporary_folder()
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -109,3 +126,9 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path inside the shared folder that no other run uses."""
     return f"{shared_folder(spark)}/hazegrid/{label}-{uuid.uuid4().hex}"
+
+
+def _temporary_folder() -> str:
+    made = tempfile.mkdtemp(prefix="hazegrid-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    return made

@@ -10,7 +10,7 @@ from hazegrid.functions.clock import LOCAL_HOUR_MINUTE, hour_number, hour_start
 from hazegrid.functions.geo import WORLD
 from hazegrid.functions.vocabulary import GRID_POLLUTANTS
 from hazegrid.operators.feed import SERIES, hourly_means, pm25_hours
-from hazegrid.primitives.execution import materialize
+from hazegrid.primitives.execution import materialize, with_each_number
 from hazegrid.spatial.grid import CELL, CITY_GRID, NEIGHBOURS, Grid, cell_neighbours, grid_points, interpolate
 
 
@@ -30,8 +30,8 @@ def hourly_grids(
     means = hourly_means(entries.where(is_finite("value")), SERIES, start_minute)
     means = materialize(means.join(grid_points(grid_stations), "location_id", "left_semi"))
     hour = hour_number("datetime_utc", start_minute)
-    spans = times.groupBy("parameter").agg(F.sequence(F.min(hour), F.max(hour)).alias("hours"))
-    axis = spans.selectExpr("parameter", "explode(hours) AS hour")
+    spans = times.groupBy("parameter").agg(F.min(hour).alias("since"), F.max(hour).alias("until"))
+    axis = with_each_number(spans, "hour", "since", "until").select(*moment)
     empty = grid.expand(axis.join(means.select(*moment).distinct(), moment, "left_anti")).drop("lat", "lon")
     cells = interpolate(means, grid_stations, moment, grid).unionByName(empty, allowMissingColumns=True)
     return cells.select("parameter", hour_start("hour", start_minute).alias("time"), *CELL, "value")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hazegrid.primitives.components import connected_components
 from hazegrid.primitives.dedup import keep_first, keep_first_n, keep_last
-from hazegrid.primitives.execution import attach, run_together
+from hazegrid.primitives.execution import attach, with_each_number, run_together
 from hazegrid.primitives.ordered import number_rows, over_neighbours, top_rows, with_running_max
 from hazegrid.primitives.quantiles import Distribution
 from tests.building import frame, rows_of
@@ -107,3 +107,8 @@ def test_a_failure_among_parallel_actions_is_raised(spark):
     assert run_together(spark, lambda: 1, lambda: 2) == [1, 2]
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1, lambda: 1 / 0)
+
+
+def test_a_long_span_is_numbered_without_gaps_or_repeats(spark):
+    numbers = with_each_number(spark.range(2), "n", "-3", "id * 20000 - 3")
+    assert rows_of(numbers) == [(0, -3), *((1, n) for n in range(-3, 19_998))]
