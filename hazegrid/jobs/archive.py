@@ -4,29 +4,30 @@ from collections.abc import Collection
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hazegrid.functions.clock import is_on_days, month_label
+from hazegrid.functions.clock import hour_number, is_on_days, month_label
 from hazegrid.jobs.ingest import service_readings
 from hazegrid.jobs.result import JobResult
 from hazegrid.operators.estimates import daily_summaries, network_counts
 from hazegrid.operators.feed import READING, SERIES, usable_rows
 from hazegrid.operators.stations import select_stations
-from hazegrid.primitives.execution import materialize, run_together
+from hazegrid.primitives.execution import lookup_table, materialize, run_together
 from hazegrid.sources.polls import parse_bare, polls_of, readings_of
 from hazegrid.sources.raw import READING_KEY, typed
 from hazegrid.sources.wide import export_readings
 from hazegrid.storage.files import write_parquet
-from hazegrid.storage.versioned import AppendTable, DailyTable, ReadingLog, days_in, with_day
+from hazegrid.storage.versioned import AppendTable, PeriodTable, ReadingLog
 
 _ARCHIVE = """
     location_id bigint, sensor_id bigint, location_name string, datetime_utc timestamp, datetime_local string,
     parameter string, parameter_display string, units string, value double, coordinates_latitude double,
     coordinates_longitude double, country_code string, country_name string, is_mobile boolean,
     is_monitor boolean, measurement_id bigint, sensor_name string, month string"""
-_STORED_READINGS = "location_id bigint, sensor_id bigint, datetime_utc timestamp, value double, day date"
+_STORED_READINGS = "location_id bigint, sensor_id bigint, datetime_utc timestamp, value double"
+_APPLIED_READINGS = f"{_STORED_READINGS}, parameter string, load date"
 _DAILY_ROLLUP = """
     location_id bigint, parameter string, day date, mean_value double, min_value double, max_value double,
     reading_count bigint, load_count bigint, last_load date"""
@@ -65,55 +66,67 @@ def merge_polls(polls: DataFrame, raw: DataFrame, output: str) -> JobResult:
     Returns the whole table, with each reading's ``origin`` as seen from this run: stored, both or inserted.
     """
     spark, key = polls.sparkSession, list(READING_KEY)
-    table = ReadingLog(spark, f"{output}/readings", _STORED_READINGS, key)
+    table = ReadingLog(spark, f"{output}/readings", _STORED_READINGS, key, hour_number("datetime_utc"))
 
     def complete_readings(rows: DataFrame) -> DataFrame:
-        return with_day(typed(rows, *key).dropna().distinct())
+        return typed(rows, *key).dropna().distinct()
 
     if not table.versions():
-        table.append(0, complete_readings(raw))
+        table.insert_new(0, complete_readings(raw))
     version, polled = table.next_version(), materialize(complete_readings(readings_of(parse_bare(polls))))
-    inserted = table.insert_new(version, polled, days_in(polled))
-    stored = table.read(before=version).join(polled.selectExpr(*key, "'both' AS origin"), key, "left")
-    merged = stored.drop("day").fillna({"origin": "stored"}).union(inserted.selectExpr(*key, "'inserted'"))
+    inserted = table.insert_new(version, polled)
+    stored = table.read(before=version).join(lookup_table(polled.selectExpr(*key, "'both' AS origin")), key, "left")
+    merged = stored.fillna({"origin": "stored"}).union(inserted.selectExpr(*key, "'inserted'"))
     return JobResult(merged, {"inserted_rows": inserted.count()})
 
 
 def loads_of(feed: DataFrame) -> list[date]:
     """The feed's loads in order. A load is the rows received on one UTC date."""
-    return days_in(feed.select(F.to_date("received_at").alias("day")))
+    return _distinct_dates(feed, F.to_date("received_at"))
 
 
 def refresh_daily_rollup(feed: DataFrame, output: str, loads: Collection[date] | None = None) -> JobResult:
-    """Apply loads, by default all, to the stored ``daily`` aggregates, redoing only the days they touch.
+    """Apply the feed's loads to the stored ``daily`` aggregates, redoing only the days that new readings touch.
 
-    A touched day is computed afresh from all loads applied so far, so late and repeated rows need no special
-    care. Loads are noted in ``applied_loads`` last; a run that stops before that is simply done again.
+    The applied ``readings`` are kept, so the feed need hold only what is new, and late and repeated rows need no
+    special care. A load in ``applied_loads`` is never read again. The ``loads`` that are named go there. Without
+    any, all are applied, but the feed's newest stays open, as more of its rows may come. A stopped run is
+    completed by the next one.
     """
     spark = feed.sparkSession
-    table = DailyTable(spark, f"{output}/daily", _DAILY_ROLLUP)
+    log = ReadingLog(spark, f"{output}/readings", _APPLIED_READINGS, READING, F.unix_date(F.to_date("datetime_utc")))
+    table = PeriodTable(spark, f"{output}/daily", _DAILY_ROLLUP, F.unix_date("day"))
     ledger = AppendTable(spark, f"{output}/applied_loads", "day date")
-    applied = set(days_in(ledger.read()))
-    new = set(loads_of(feed) if loads is None else loads) - applied
-    if not new:
-        return JobResult(table.read(), {"new_loads": 0, "touched_days": 0})
-
-    rows = usable_rows(feed).withColumns({"day": F.to_date("datetime_utc"), "load": F.to_date("received_at")})
-    touched = days_in(rows.where(is_on_days("received_at", new)))
-    known = rows.where(is_on_days("datetime_utc", touched) & is_on_days("received_at", applied | new))
-    days = known.groupBy(*READING, "day").agg(F.min("load").alias("load")).groupBy(*SERIES, "day").agg(
-        F.avg("value").alias("mean_value"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.count("*").alias("reading_count"),
-        F.count_distinct("load").alias("load_count"),
-        F.max("load").alias("last_load"),
-    )
-    table.replace_days(table.next_version(), days, touched)
-    ledger.append(ledger.next_version(), spark.range(0, 1, 1, 1).select(F.explode(F.lit(sorted(new))).alias("day")))
-    return JobResult(table.read(), {"new_loads": len(new), "touched_days": len(touched)})
+    offered = loads_of(feed) if loads is None else sorted(loads)
+    pending = set(offered).difference(_distinct_dates(ledger.read(), F.col("day")))
+    if pending:
+        rows = usable_rows(feed).where(is_on_days("received_at", pending))
+        firsts = rows.groupBy(*READING).agg(F.to_date(F.min("received_at")).alias("load"))
+        log.insert_new(log.next_version(), materialize(firsts))
+
+    # The table's versions carry the number of the log's version that they are up to date with.
+    new = log.read_since(table.next_version())
+    if touched := log.periods_in(new):
+        days = log.read_periods(touched).groupBy(*SERIES, F.to_date("datetime_utc").alias("day")).agg(
+            F.avg("value").alias("mean_value"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.count("*").alias("reading_count"),
+            F.count_distinct("load").alias("load_count"),
+            F.max("load").alias("last_load"),
+        )
+        table.replace_periods(log.next_version() - 1, days, touched)
+    if closed := sorted(pending.difference(offered[-1:] if loads is None else ())):
+        ledger.append(ledger.next_version(), spark.range(0, 1, 1, 1).select(F.explode(F.lit(closed)).alias("day")))
+    new_loads = _distinct_dates(new, F.col("load"))
+    return JobResult(table.read(), {"new_loads": len(new_loads), "touched_days": len(touched)})
 
 
 def summarize_network(feed: DataFrame, output: str) -> JobResult:
     """Store small combinable ``daily_summaries``, and estimate daily and monthly distinct counts from them."""
     return JobResult(network_counts(write_parquet(daily_summaries(feed), f"{output}/daily_summaries")))
+
+
+def _distinct_dates(rows: DataFrame, day: Column) -> list[date]:
+    """The distinct values of a date in order. The calendar bounds their number, not the data's size."""
+    return sorted(value for (value,) in rows.select(day).distinct().collect())

@@ -1,26 +1,27 @@
 """Streams that store each reading once, however often overlapping polls repeat it.
 
 A poll can return a reading that is years old, so no watermark could bound a deduplication state. The stored
-table is the memory instead: each batch is checked against the days of it that the batch touches.
+table is the memory instead: each batch is checked against the hours of it that the batch touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazegrid.functions.clock import hour_number
 from hazegrid.operators.harmonize import flag_quality, standardize, timed_rows
 from hazegrid.operators.stations import DEFAULT_COUNTRY, select_stations
 from hazegrid.primitives.dedup import keep_first
 from hazegrid.primitives.execution import materialize, run_together
 from hazegrid.sources.polls import parse_bare, polls_of, readings_of
 from hazegrid.sources.raw import READING_KEY, typed
-from hazegrid.storage.versioned import AppendTable, ReadingLog, days_in, with_day
+from hazegrid.storage.versioned import AppendTable, ReadingLog
 from hazegrid.streaming.job import StreamJob
 
-_READINGS = "location_id bigint, sensor_id bigint, datetime_utc timestamp, value double, location_name string, day date"
+_READINGS = "location_id bigint, sensor_id bigint, datetime_utc timestamp, value double, location_name string"
 _BATCH_COUNTS = "batch_id bigint, failed_responses bigint, accepted_items bigint, rejected_items bigint"
 _HARMONIZED = """
     ingest_seq bigint, location_id bigint, sensor_id bigint, datetime_utc timestamp, parameter_normalized string,
-    value_standardized double, unit_standard string, quality_flags string, value double, day date"""
+    value_standardized double, unit_standard string, quality_flags string, value double"""
 
 
 class PollIngest(StreamJob):
@@ -31,7 +32,7 @@ class PollIngest(StreamJob):
     def __init__(self, spark: SparkSession, output: str, stations: DataFrame, country: str = DEFAULT_COUNTRY):
         super().__init__(spark, output)
         self.stations = select_stations(stations, country).where("id != 0")
-        self.readings = ReadingLog(spark, f"{output}/readings", _READINGS, READING_KEY)
+        self.readings = ReadingLog(spark, f"{output}/readings", _READINGS, READING_KEY, hour_number("datetime_utc"))
         self.counts = AppendTable(spark, f"{output}/counts", _BATCH_COUNTS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -40,8 +41,7 @@ class PollIngest(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         responses = materialize(batch)
         items = typed(readings_of(responses, "location_name")).dropna(subset=["datetime_utc", "value"])
-        distinct = items.groupBy(*READING_KEY, "location_name").agg(F.count("*").alias("accepted"))
-        readings = materialize(with_day(distinct))
+        readings = materialize(items.groupBy(*READING_KEY, "location_name").agg(F.count("*").alias("accepted")))
         delivered = responses.selectExpr("int(NOT good) AS failed", "size(items) AS items", "0 AS accepted")
         tally = delivered.union(readings.selectExpr("0", "0", "accepted")).selectExpr(
             f"{batch_id} AS batch_id",
@@ -51,12 +51,12 @@ class PollIngest(StreamJob):
         )
         run_together(
             self.spark,
-            lambda: self.readings.insert_new(batch_id, readings, days_in(readings)),
+            lambda: self.readings.insert_new(batch_id, readings),
             lambda: self.counts.append(batch_id, tally),
         )
 
     def result(self) -> DataFrame:
-        return self.readings.read().drop("day")
+        return self.readings.read()
 
 
 class HarmonizeStream(StreamJob):
@@ -66,14 +66,15 @@ class HarmonizeStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.harmonized = ReadingLog(spark, f"{output}/harmonized", _HARMONIZED, READING_KEY)
+        hour = hour_number("datetime_utc")
+        self.harmonized = ReadingLog(spark, f"{output}/harmonized", _HARMONIZED, READING_KEY, hour)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return timed_rows(stream, "ingest_seq", "location_id", "sensor_id", "value", "parameter", "units")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        firsts = materialize(with_day(keep_first(batch, READING_KEY, ["ingest_seq"])))
-        self.harmonized.insert_new(batch_id, flag_quality(standardize(firsts)), days_in(firsts))
+        firsts = materialize(keep_first(batch, READING_KEY, ["ingest_seq"]))
+        self.harmonized.insert_new(batch_id, flag_quality(standardize(firsts)))
 
     def result(self) -> DataFrame:
-        return self.harmonized.read().drop("value", "day")
+        return self.harmonized.read().drop("value")

@@ -1,12 +1,13 @@
 """Streams that keep hourly means, grids and episodes current as the sensor feed arrives.
 
 Each logs the distinct readings it has counted, so a repeat is recognized whenever it comes, and then rewrites
-only the days of its result that the batch's new readings change.
+only the hours of its result that the batch's new readings change.
 """
 
 from abc import abstractmethod
-from datetime import date, timedelta
+from datetime import timedelta
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,41 +15,41 @@ from pyspark.sql import functions as F
 from hazegrid.functions.clock import hour_number, hour_start, lies_beyond
 from hazegrid.functions.index_proxy import HIGH_PM25
 from hazegrid.operators.feed import READING, SERIES, hourly_means, usable_rows
-from hazegrid.primitives.execution import lookup_table, run_together
+from hazegrid.primitives.execution import materialize, run_together
 from hazegrid.sources.tables import SCHEMAS
 from hazegrid.spatial.grid import CITY_GRID, Grid, interpolate
-from hazegrid.storage.versioned import AppendTable, DailyTable, ReadingLog, days_in, with_day
+from hazegrid.storage.versioned import AppendTable, PeriodTable, ReadingLog
 from hazegrid.streaming.job import ALLOWED_DELAY, StreamJob, is_late
 
-_READINGS = "location_id bigint, sensor_id bigint, parameter string, datetime_utc timestamp, value double, day date"
-_MEANS = "location_id bigint, parameter string, hour_start timestamp, mean_value double, reading_count bigint, day date"
-_CELLS = "hour_start timestamp, lat_idx int, lon_idx int, value double, day date"
-_EPISODES = """
-    location_id bigint, first_time timestamp, last_time timestamp, peak_value double, reading_count bigint, day date"""
+_READINGS = "location_id bigint, sensor_id bigint, parameter string, datetime_utc timestamp, value double"
+_MEANS = "location_id bigint, parameter string, hour_start timestamp, mean_value double, reading_count bigint"
+_CELLS = "hour_start timestamp, lat_idx int, lon_idx int, value double"
+_EPISODES = "location_id bigint, first_time timestamp, last_time timestamp, peak_value double, reading_count bigint"
 
 
 class _ReadingStream(StreamJob):
-    """A job that logs the feed's distinct ``readings`` and updates a daily table from the new ones."""
+    """A job that logs the feed's distinct ``readings`` and updates an hourly table from the new ones."""
 
     source_table = "measurements"
-    table: DailyTable
+    table: PeriodTable
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.readings = ReadingLog(spark, f"{output}/readings", _READINGS, READING)
+        self.readings = ReadingLog(spark, f"{output}/readings", _READINGS, READING, hour_number("datetime_utc"))
 
     @abstractmethod
-    def update(self, new: DataFrame, days: list[date], batch_id: int) -> None:
-        """Bring the table up to date with the ``new`` readings, whose ``days`` are given in order."""
+    def update(self, new: DataFrame, hours: list[int], batch_id: int) -> None:
+        """Bring the table up to date with the ``new`` readings, whose ``hours`` are given in order."""
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        rows = with_day(batch.select(*READING))
-        new = self.readings.insert_new(batch_id, rows.distinct(), days_in(rows))
-        if days := self.readings.days_of(batch_id):
-            self.update(new, sorted(days), batch_id)
+        new = self.readings.insert_new(batch_id, materialize(batch.select(*READING).distinct()))
+        if hours := self.readings.periods_in(new):
+            self.update(new, sorted(hours), batch_id)
+        else:
+            self.table.keep(batch_id)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("day")
+        return self.table.read()
 
 
 class HourlyMeans(_ReadingStream):
@@ -57,7 +58,7 @@ class HourlyMeans(_ReadingStream):
     def __init__(self, spark: SparkSession, output: str, allowed_delay: timedelta = ALLOWED_DELAY):
         super().__init__(spark, output)
         self.allowed_delay = allowed_delay
-        self.table = DailyTable(spark, f"{output}/hourly", _MEANS)
+        self.table = PeriodTable(spark, f"{output}/hourly", _MEANS, hour_number("hour_start"))
         self.late_rows = AppendTable(spark, f"{output}/late_rows", SCHEMAS["measurements"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -67,16 +68,16 @@ class HourlyMeans(_ReadingStream):
         count_on_time = partial(super().store, batch.where("NOT late"), batch_id)
         run_together(self.spark, count_on_time, partial(self.late_rows.append, batch_id, batch.where("late")))
 
-    def update(self, new: DataFrame, days: list[date], batch_id: int) -> None:
+    def update(self, new: DataFrame, hours: list[int], batch_id: int) -> None:
         singles = new.withColumn("hour_start", hour_start(hour_number("datetime_utc"))).selectExpr(
-            *SERIES, "hour_start", "value AS mean_value", "1L AS reading_count", "day"
+            *SERIES, "hour_start", "value AS mean_value", "1L AS reading_count"
         )
-        parts = self.table.read(batch_id, days).unionByName(singles)
-        means = parts.groupBy(*SERIES, "hour_start", "day").agg(
+        parts = self.table.read(batch_id, hours).unionByName(singles)
+        means = parts.groupBy(*SERIES, "hour_start").agg(
             F.expr("sum(mean_value * reading_count) / sum(reading_count) AS mean_value"),
             F.sum("reading_count").alias("reading_count"),
         )
-        self.table.replace_days(batch_id, means, days)
+        self.table.replace_periods(batch_id, means, hours)
 
 
 class LiveGrid(_ReadingStream):
@@ -85,26 +86,22 @@ class LiveGrid(_ReadingStream):
     def __init__(self, spark: SparkSession, output: str, grid_stations: DataFrame, grid: Grid = CITY_GRID):
         super().__init__(spark, output)
         self.grid_stations, self.grid = grid_stations, grid
-        self.table = DailyTable(spark, f"{output}/grid", _CELLS)
+        self.table = PeriodTable(spark, f"{output}/grid", _CELLS, hour_number("hour_start"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return usable_rows(stream, ["pm25"])
 
-    def update(self, new: DataFrame, days: list[date], batch_id: int) -> None:
-        changed = lookup_table(new.select(hour_number("datetime_utc").alias("changed")).distinct())
-        logged = self.readings.read_days(days, before=batch_id + 1)
-        affected = logged.join(changed, hour_number("datetime_utc") == F.col("changed"), "left_semi")
+    def update(self, new: DataFrame, hours: list[int], batch_id: int) -> None:
+        affected = self.readings.read_periods(hours, before=batch_id + 1)
         cells = interpolate(hourly_means(affected, ["location_id"]), self.grid_stations, ["hour"], self.grid)
-        redone = cells.withColumns({"hour_start": hour_start(), "day": F.to_date(hour_start())}).drop("hour")
-        kept = self.table.read(batch_id, days).join(changed, hour_number("hour_start") == F.col("changed"), "left_anti")
-        self.table.replace_days(batch_id, redone.unionByName(kept), days)
+        self.table.replace_periods(batch_id, cells.withColumn("hour_start", hour_start()), hours)
 
 
 class LiveEpisodes(_ReadingStream):
     """Keeps ``episodes``: a station's on-time PM2.5 readings above the threshold, at most ``max_gap`` apart.
 
     Spark's session windows emit a session only once it has closed. Merging with the stored episodes shows the
-    open ones too. An episode is filed under the day of its last reading.
+    open ones too. An episode is filed under the hour of its last reading.
     """
 
     def __init__(
@@ -117,12 +114,12 @@ class LiveEpisodes(_ReadingStream):
     ):
         super().__init__(spark, output)
         self.threshold, self.max_gap, self.allowed_delay = threshold, max_gap, allowed_delay
-        self.table = DailyTable(spark, f"{output}/episodes", _EPISODES)
+        self.table = PeriodTable(spark, f"{output}/episodes", _EPISODES, hour_number("last_time"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return usable_rows(stream, ["pm25"]).where((F.col("value") > self.threshold) & ~is_late(self.allowed_delay))
 
-    def update(self, new: DataFrame, days: list[date], batch_id: int) -> None:
+    def update(self, new: DataFrame, hours: list[int], batch_id: int) -> None:
         # Readings within one period of max_gap share an episode, so a station has few pieces to be sorted.
         period = F.expr(f"floor(unix_seconds(datetime_utc) / {int(self.max_gap.total_seconds())}) AS period")
         pieces = new.groupBy("location_id", period).agg(
@@ -131,10 +128,10 @@ class LiveEpisodes(_ReadingStream):
             F.max("value").alias("peak_value"),
             F.count("*").alias("reading_count"),
         )
-        in_reach = [day for day in self.table.days(batch_id) if days[0] - day <= self.max_gap + timedelta(days=1)]
-        stored = self.table.read(batch_id, in_reach).drop("day")
-        episodes = self._merged(stored.unionByName(pieces.drop("period")))
-        self.table.replace_days(batch_id, episodes.withColumn("day", F.to_date("last_time")), in_reach)
+        earliest = hours[0] - ceil(self.max_gap / timedelta(hours=1))
+        in_reach = [hour for hour in self.table.periods(batch_id) if hour >= earliest]
+        episodes = self._merged(self.table.read(batch_id, in_reach).unionByName(pieces.drop("period")))
+        self.table.replace_periods(batch_id, episodes, in_reach)
 
     def _merged(self, pieces: DataFrame) -> DataFrame:
         """Join the pieces of episodes that overlap or are close enough."""

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from hazegrid.spatial.grid import Grid
+from hazegrid.storage.folders import Folder
 from hazegrid.streaming.ingest import HarmonizeStream, PollIngest
 from hazegrid.streaming.job import StreamJob
 from hazegrid.streaming.levels import HourlyMeans, LiveEpisodes, LiveGrid
@@ -96,16 +97,38 @@ def test_hourly_means_survive_a_failure_in_mid_batch(spark, output, after_writin
     from_a_wrong_clock = delivery(9000, 1, 2, delay=-9000)
     deliver(job, feed(delivery(0, 2), from_a_wrong_clock))
     second = feed(delivery(0, 2, delay=1), delivery(0.5, 4, delay=3), delivery(0.6, 50, delay=3.01))
-    table = deliver_with_failure(job, second, job.table, "replace_days", after_writing)
+    table = deliver_with_failure(job, second, job.table, "replace_periods", after_writing)
     assert rows_of(table) == [(1, "pm25", at(0), 3, 2), (2, "pm25", at(9000), 1, 1)]
     assert values_of(job.late_rows.read(), "value") == [50]
 
 
-def test_a_late_reading_redoes_only_its_day_of_the_grid(spark, output):
+def shuffled_bytes(spark) -> int:
+    """All that the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_a_small_batch_neither_shuffles_nor_lists_what_is_stored(spark, output, monkeypatch):
+    job = HourlyMeans(spark, output)
+    job.store(job.transform(feed(delivery(0, 1))), 0)
+    monkeypatch.delattr(Folder, "partition_values")
+
+    def cost(batch_id: int, *deliveries: dict) -> int:
+        before = shuffled_bytes(spark)
+        job.store(job.transform(feed(*deliveries)), batch_id)
+        return shuffled_bytes(spark) - before
+
+    early = cost(1, delivery(0, 2))
+    cost(2, *(delivery(number / 1000, number) for number in range(20_000)))
+    assert cost(3, delivery(0, 3)) < 1.5 * early
+
+
+def test_a_late_reading_redoes_only_its_hour_of_the_grid(spark, output):
     job = LiveGrid(spark, output, frame("grid_stations", [(1, "", 0.0, 1.0), (2, "", 1.0, 0.0)]), Grid(0, 0, 1, 1, 1))
     table = deliver(job, feed(delivery(0, 10), delivery(1, 7), delivery(30, 8)), feed(delivery(0, 30, 2, delay=90)))
     assert [row[1] for row in rows_of(table, "hour_start", "value")] == pytest.approx([20, 7, 8])
-    assert values_of(job.table.read_version(1), "hour_start") == [at(0), at(1)]
+    assert values_of(job.table.read_version(1), "hour_start") == [at(0)]
 
 
 def test_a_reading_between_two_episodes_merges_them_across_midnight(spark, output):
