@@ -1,11 +1,11 @@
 """The long raw table that jobs hand to each other: its columns, their types and its CSV form."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazegrid.functions.cells import empty_to_null, to_flag, to_id, to_number, to_time
 from hazegrid.primitives.execution import with_columns_once
-from hazegrid.sources.text_files import read_csv_cells, with_row_order
+from hazegrid.sources.text_files import read_csv_cells
 
 RAW_COLUMNS = (
     "location_id",
@@ -58,6 +58,26 @@ def typed(raw: DataFrame, *columns: str) -> DataFrame:
     return with_columns_once(raw, {name: _CELL_READERS[name](name) for name in _untyped_columns(raw)})
 
 
+def with_typed_copies(raw: DataFrame) -> DataFrame:
+    """Add a column ``typed_<name>`` for each untyped one, for jobs that need cells both as written and as read."""
+    return with_columns_once(raw, {f"typed_{name}": _CELL_READERS[name](name) for name in _untyped_columns(raw)})
+
+
+def typed_cell(raw: DataFrame, name: str) -> Column:
+    """An untyped column as read, taken from its typed copy if the table has one."""
+    return F.col(f"typed_{name}") if f"typed_{name}" in raw.columns else _CELL_READERS[name](name)
+
+
+def as_written(raw: DataFrame) -> DataFrame:
+    """The table without any typed copies."""
+    return raw.drop(*(f"typed_{name}" for name in _CELL_READERS))
+
+
+def as_read(copied: DataFrame) -> DataFrame:
+    """The result of ``with_typed_copies`` with the copies in place of the cells."""
+    return as_written(copied.withColumns({name: typed_cell(copied, name) for name in _untyped_columns(copied)}))
+
+
 def typed_with_junk_count(raw: DataFrame) -> DataFrame:
     """The typed table with ``junk_cells``: how many cells of the row held something that could not be read."""
     names = _untyped_columns(raw)
@@ -72,8 +92,7 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Several jobs break ties by ``ingest_seq``. Files without that column get it from the order of their rows.
     """
-    cells = read_csv_cells(spark, path, required=RAW_COLUMNS)
+    cells = read_csv_cells(spark, path, required=RAW_COLUMNS, order="ingest_seq")
     text = [empty_to_null(name).alias(name) for name in SERVICE_COLUMNS if name in cells.columns]
-    if "ingest_seq" in cells.columns:
-        return cells.select(to_id("ingest_seq").alias("ingest_seq"), *text)
-    return with_row_order(cells, path, "ingest_seq").select("ingest_seq", *text)
+    is_stored = dict(cells.dtypes)["ingest_seq"] == "string"
+    return cells.select(to_id("ingest_seq").alias("ingest_seq") if is_stored else "ingest_seq", *text)

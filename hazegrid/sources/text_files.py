@@ -1,4 +1,4 @@
-"""Reading CSV and text files, keeping their text exact and their row order known."""
+"""Reading CSV files, keeping their text exact and their row order known."""
 
 from collections.abc import Sequence
 
@@ -6,48 +6,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from hazegrid.functions.cells import csv_cells, empty_to_null, to_id, to_number
-from hazegrid.primitives.execution import lookup_table, materialize
-from hazegrid.primitives.ordered import number_rows
-from hazegrid.session import prepare
+from hazegrid.functions.cells import csv_cells, empty_to_null, split_csv, to_id, to_number, unquote
+from hazegrid.functions.geo import WORLD
+from hazegrid.primitives.execution import lookup_table, materialize, with_columns_once
+from hazegrid.session import prepare, split_bytes
+from hazegrid.sources.csv_records import file_ids, list_files, read_csv_records
 from hazegrid.storage.files import CSV_DIALECT
 from hazegrid.storage.folders import Folder
 
-_BYTE_ORDER_MARK = "\ufeff"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# ``monotonically_increasing_id`` counts a task's rows in its lowest 33 bits.
-_ROWS_PER_TASK = 2**33
+# A row's order is its file's number times this, plus its place in the file. Spark counts a task's rows in 33 bits.
+_ROWS_PER_FILE = 2**33
 
+# What a first column without a name is called once it is read, here and by data-frame tools.
+_INDEX_COLUMNS = ("_unnamed_0", "Unnamed: 0")
 
-def read_csv_cells(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
+
+def read_csv_cells(spark: SparkSession, path: str, required: Sequence[str], order: str | None = None) -> DataFrame:
     """Read CSV files that share one header, declaring every column as text so that no cell can fail.
 
-    Stops with a clear message if the files are missing or lack a required column.
+    If the files lack the column ``order``, it is added as a number that rises by file name and then by place in
+    the file. Stops with a clear message if the files are missing or lack a required column. Files that one task
+    would get anyway go through Spark's CSV reader; if any is larger, they are read in splits, to the same cells.
     """
     Folder(prepare(spark), path).require()
     first_line = spark.read.text(path).select(csv_cells(F.btrim("value", F.lit(_BYTE_ORDER_MARK)))).first()
     header = first_line[0] if first_line else required
     if missing := [name for name in required if name not in header]:
         raise ValueError(f"The table at {path} lacks the columns {missing}.")
-    schema = StructType([StructField(name or f"_unnamed_{index}", StringType()) for index, name in enumerate(header)])
-    # Where all columns have names, a file with another header is an error rather than read by position.
-    return spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=not all(header)).csv(path, schema)
-
-
-def with_row_order(cells: DataFrame, path: str, name: str) -> DataFrame:
-    """Add a number to the result of ``read_csv_cells`` that rises by file name and then by place in the file.
-
-    Each file is read whole by one task, so the task's own row counter orders it and no row is shuffled. The
-    numbers depend on how files are packed into tasks, which can change between jobs, so they are materialized.
-    """
-    counted = cells.selectExpr("*", "_metadata.file_path", f"monotonically_increasing_id() % {_ROWS_PER_TASK} AS _row")
-    numbered = counted.join(_file_ids(cells.sparkSession, path), "file_path")
-    return materialize(numbered.select(*cells.columns, F.expr(f"file_id * {_ROWS_PER_TASK} + _row").alias(name)))
+    whole = list_files(spark, path).where(F.col("file_size") > split_bytes(spark)).isEmpty()
+    return (_read_whole if whole else _read_in_splits)(spark, path, header, None if order in header else order)
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """Read wide CSV exports as an ``export_lines`` table. Files and their lines are numbered from 0."""
-    return _read_lines(spark, path).select("file_id", "line_no", "line")
+    return read_csv_records(spark, path).select("file_id", "line_no", "line")
 
 
 def read_pollutant_files(spark: SparkSession, path: str) -> DataFrame:
@@ -58,35 +52,51 @@ def read_pollutant_files(spark: SparkSession, path: str) -> DataFrame:
     in_folder = F.regexp_extract("file_path", "/parameter=([^/]+)/", 1)
     in_name = F.substring_index(F.substring_index("file_path", "/", -1), ".", 1)
     parameter = F.coalesce(empty_to_null(in_folder), in_name).alias("parameter")
-    return _read_lines(spark, path).select("file_id", "line_no", parameter, "line")
+    return read_csv_records(spark, path).select("file_id", "line_no", parameter, "line")
 
 
-def read_station_coordinates(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV list with the columns id, location, lat and lon as a ``grid_stations`` table."""
+def read_station_list(spark: SparkSession, path: str) -> DataFrame:
+    """Read a CSV list with the columns id, location, lat and lon, and perhaps an index column before them.
+
+    Every row comes back typed, with its ``row_index`` and with whether its coordinates are ``usable``.
+    """
     cells = read_csv_cells(spark, path, required=["id", "location", "lat", "lon"])
-    stations = cells.select(
-        to_id("id").alias("id"),
-        F.col("location").alias("location_name"),
-        to_number("lat").alias("lat"),
-        to_number("lon").alias("lon"),
+    index = cells[0] if cells.columns[0] in _INDEX_COLUMNS else F.lit("")
+    columns = {"id": to_id("id"), "row_index": to_id(index), "lat": to_number("lat"), "lon": to_number("lon")}
+    usable = F.coalesce(WORLD.contains("lat", "lon"), F.lit(False))
+    return with_columns_once(cells, columns).select(
+        "id", "row_index", empty_to_null("location").alias("location_name"), "lat", "lon", usable.alias("usable")
     )
-    return stations.dropna(subset=["id"])
 
 
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """(file_path, file_id, line_no, line) of text files. A large file is read in blocks by several tasks."""
-    scan = prepare(spark).read.text(path, recursiveFileLookup=True)
-    placed = scan.select(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("row"),
-        F.btrim("value", F.lit(_BYTE_ORDER_MARK)).alias("line"),
-    )
-    lines = number_rows(placed, ["file_block_start", "row"], ["file_path"]).join(_file_ids(spark, path), "file_path")
-    return materialize(lines.selectExpr("file_path", "file_id", "position - 1 AS line_no", "line"))
+def read_station_coordinates(spark: SparkSession, path: str) -> DataFrame:
+    """The stations of such a list that have an id, as a ``grid_stations`` table."""
+    return read_station_list(spark, path).dropna(subset=["id"]).select("id", "location_name", "lat", "lon")
+
 
+def _column_names(header: Sequence[str]) -> list[str]:
+    return [name or f"_unnamed_{index}" for index, name in enumerate(header)]
 
-def _file_ids(spark: SparkSession, path: str) -> DataFrame:
-    """(file_path, file_id) of the files under a path, numbered from 0 by name without opening them."""
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("_metadata.file_path")
-    return lookup_table(number_rows(files, ["file_path"]).selectExpr("file_path", "position - 1 AS file_id"))
+
+def _read_whole(spark: SparkSession, path: str, header: Sequence[str], order: str | None) -> DataFrame:
+    """Each file goes to one task, so the task's own row counter orders it.
+
+    The counts depend on how files are packed into tasks, which can change between jobs, so they are materialized.
+    """
+    schema = StructType([StructField(name, StringType()) for name in _column_names(header)])
+    # Where all columns have names, a file with another header is an error rather than read by position.
+    cells = spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=not all(header)).csv(path, schema)
+    if not order:
+        return cells
+    counted = cells.selectExpr("*", "_metadata.file_path", f"monotonically_increasing_id() % {_ROWS_PER_FILE} AS _row")
+    numbered = counted.join(lookup_table(file_ids(spark, path)), "file_path")
+    return materialize(numbered.select(*cells.columns, F.expr(f"file_id * {_ROWS_PER_FILE} + _row").alias(order)))
+
+
+def _read_in_splits(spark: SparkSession, path: str, header: Sequence[str], order: str | None) -> DataFrame:
+    records = read_csv_records(spark, path)
+    if foreign := records.where((F.col("line_no") == 0) & (csv_cells("line") != F.lit(list(header)))).first():
+        raise ValueError(f"The header does not conform to that of the other files in {foreign.file_path}.")
+    rows = with_columns_once(records.where("line_no > 0 AND line != ''"), {"line": split_csv("line")})
+    cells = [empty_to_null(unquote(F.get("line", n))).alias(name) for n, name in enumerate(_column_names(header))]
+    return rows.select(*cells, *([F.expr(f"file_id * {_ROWS_PER_FILE} + line_no").alias(order)] if order else []))

@@ -21,8 +21,8 @@ CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
-# A CSV file whose cells may hold line breaks is read by one task, so files are kept small.
-_CSV_ROWS_PER_FILE = 1_000_000
+# A CSV file whose cells may hold line breaks is read fastest as a whole, so files are kept small.
+_CSV_ROWS_PER_FILE = 400_000
 
 
 def write_csv(rows: DataFrame, path: str) -> int:
@@ -30,7 +30,7 @@ def write_csv(rows: DataFrame, path: str) -> int:
     nested = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType | MapType | StructType)]
     written = Observation()
     flat = rows.withColumns({name: F.to_json(name) for name in nested}).observe(written, F.count("*").alias("rows"))
-    flat.write.options(**CSV_DIALECT, maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(path, mode="overwrite")
+    flat.write.options(**CSV_DIALECT, emptyValue="", maxRecordsPerFile=_CSV_ROWS_PER_FILE).csv(path, mode="overwrite")
     return written.get["rows"]
 
 

@@ -3,53 +3,42 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazegrid.primitives.execution import lookup_table
+from hazegrid.primitives.execution import lookup_table, materialize
 from hazegrid.primitives.ordered import number_rows
 
 # The time, then each filled cell after as many commas as it lies columns past the one before, then the empty rest.
 _LINE = r"""concat(
     translate(datetime, '\r\n', '  '),
     array_join(transform(cells, (cell, i) ->
-        concat(repeat(',', cell.column_no - coalesce(get(cells, i - 1).column_no, 0)), cell.text)), ''),
-    repeat(',', width - element_at(cells, -1).column_no))"""
+        concat(repeat(',', cell.column_no - coalesce(get(cells, i - 1).column_no, -1)), cell.text)), ''),
+    repeat(',', width - 1 - element_at(cells, -1).column_no))"""
 
 
-def write_wide_csv(entries: DataFrame, path: str, max_columns: int = 1000, max_lines: int = 100_000) -> None:
+def write_wide_csv(entries: DataFrame, path: str, cells_per_file: int = 20_000_000) -> None:
     """Write (parameter, datetime, location_id, value), unique in the first three, as one table per parameter.
 
-    Lines are ordered by ``datetime``; null and NaN values leave their cell empty. A table wider than
-    ``max_columns`` stations continues on further sheets, and a sheet longer than ``max_lines`` in further
-    parts, so neither a line nor a file grows with the network. Each file
-    ``parameter=P/sheet=S/part=N/*.csv`` starts with its own header.
+    The table in ``parameter=P`` has a column for every one of its stations and a whole line for every time, in
+    the order of ``datetime``. Null and NaN values leave their cell empty. A table of more than about
+    ``cells_per_file`` cells continues in further files, in the order of their names, each with the same header.
     """
-    sheet = ["parameter", "sheet"]
-    stations = number_rows(entries.select("parameter", "location_id").distinct(), ["location_id"], ["parameter"])
-    layout = lookup_table(
-        stations.selectExpr(
-            "parameter",
-            "location_id",
-            f"(position - 1) div {max_columns} AS sheet",
-            f"int((position - 1) % {max_columns} + 1) AS column_no",
-        )
-    )
+    stations = F.sort_array(F.collect_set("location_id")).alias("stations")
+    headers = materialize(entries.groupBy("parameter").agg(stations))
+    lines_per_file = max(1, cells_per_file // (headers.agg(F.max(F.size("stations"))).first()[0] or 1))
+
+    layout = headers.selectExpr("*", "size(stations) AS width", "posexplode(stations) AS (column_no, location_id)")
+    placed = entries.join(lookup_table(layout.drop("stations")), ["parameter", "location_id"])
     cell = F.expr("struct(column_no, coalesce(string(nanvl(value, NULL)), '') AS text)")
-    by_time = entries.join(layout, ["parameter", "location_id"]).groupBy(*sheet, "datetime")
-    lines = number_rows(by_time.agg(F.sort_array(F.collect_list(cell)).alias("cells")), ["datetime"], sheet)
-    headers = layout.groupBy(*sheet).agg(
-        F.expr("concat('datetime,', array_join(sort_array(collect_list(location_id)), ',')) AS header"),
-        F.expr("max(column_no) AS width"),
+    times = placed.groupBy("parameter", "width", "datetime").agg(F.sort_array(F.collect_list(cell)).alias("cells"))
+    lines = materialize(
+        number_rows(times, ["datetime"], ["parameter"]).selectExpr(
+            "parameter", f"(position - 1) div {lines_per_file} AS part", "position", f"{_LINE} AS line"
+        )
     )
+    firsts = lines.where(f"(position - 1) % {lines_per_file} = 0").join(headers, "parameter")
+    heads = firsts.selectExpr("parameter", "part", "0", "concat('datetime,', array_join(stations, ','))")
 
-    file = [*sheet, "part"]
-    ordered = (
-        lines.join(lookup_table(headers, entries=F.col("width")), sheet)
-        .withColumn("part", F.expr(f"(position - 1) div {max_lines}"))
-        .withColumn("header", F.expr(f"if((position - 1) % {max_lines} = 0, header, NULL)"))
-        .repartition(*file)
-        .select(*file, "position", F.expr(f"posexplode(array(header, {_LINE})) AS (after_header, line)"))
-        .where("line IS NOT NULL")
-        .sortWithinPartitions(*file, "position", "after_header")
-    )
-    # The lines are CSV already, so the writer gets a separator that they never contain.
-    writer = ordered.select(*file, "line").write.options(sep="\x01", partitionOverwriteMode="static")
-    writer.partitionBy(*file).csv(path, mode="overwrite")
+    ordered = lines.union(heads).repartitionByRange("parameter", "part")
+    ordered = ordered.sortWithinPartitions("parameter", "part", "position").select("parameter", "line")
+    # The lines are CSV already, so the writer gets a separator that they never contain. It cuts files between parts.
+    writer = ordered.write.options(sep="\x01", partitionOverwriteMode="static", maxRecordsPerFile=lines_per_file + 1)
+    writer.partitionBy("parameter").csv(path, mode="overwrite")
