@@ -12,11 +12,11 @@ _END = "end of document"
 
 def json_object(text: Column | str, schema: str) -> Column:
     """The document as a struct with the given fields; null unless it is exactly one well-formed object."""
-    # The parser ignores whatever follows the first value. It reaches the closing field only if nothing does.
-    wrapped = F.concat(F.lit('{"document":'), text, F.lit(f',"{_END}":true}}'))
-    envelope = f"struct<document struct<{schema}>, `{_END}` boolean>"
-    parsed = F.array(F.try_variant_get(F.try_parse_json(wrapped), "$", envelope))
-    return F.get(F.filter(parsed, lambda entry: entry[_END]), 0)["document"]
+    # The parser ignores whatever follows the first value. The closing entry comes second only if nothing does.
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]'))
+    parsed = F.array(F.try_variant_get(F.try_parse_json(wrapped), "$", f"array<struct<{schema}, `{_END}` boolean>>"))
+    sound = F.filter(parsed, lambda entries: (F.size(entries) == 2) & F.get(entries, 1)[_END])
+    return F.get(F.transform(sound, lambda entries: entries[0].dropFields(f"`{_END}`")), 0)
 
 
 def json_member(variant: Column | str, name: str) -> Column:

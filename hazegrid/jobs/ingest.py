@@ -3,7 +3,6 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hazegrid.jobs.result import JobResult, figures
 from hazegrid.operators.cleaning import clean_light
@@ -11,7 +10,7 @@ from hazegrid.operators.quality import table_summary
 from hazegrid.operators.stations import DEFAULT_COUNTRY, select_stations
 from hazegrid.primitives.dedup import keep_first
 from hazegrid.primitives.execution import materialize, run_together
-from hazegrid.sources.polls import ITEM_ORDER, polls_of, unvalidated_rows, valid_rows, validation_counts
+from hazegrid.sources.polls import ITEM_ORDER, judged_items, polls_of, unvalidated_rows
 from hazegrid.sources.raw import RAW_COLUMNS, READING_KEY, SERVICE_COLUMNS, typed
 from hazegrid.sources.wide import export_readings
 from hazegrid.storage.files import write_csv
@@ -22,7 +21,7 @@ RAW_TABLE = "raw"
 
 def service_readings(named_polls: DataFrame) -> DataFrame:
     """The valid readings in the result of ``polls_of``, typed. Of a repeated reading, the first stays."""
-    return keep_first(typed(valid_rows(named_polls)), READING_KEY, ITEM_ORDER)
+    return _first_valid(judged_items(named_polls))
 
 
 def ingest_service(
@@ -32,13 +31,13 @@ def ingest_service(
 
     Failed responses are skipped and counted. If no item is valid, an earlier raw table is left as it is.
     """
-    spark, chosen = polls.sparkSession, polls_of(polls, select_stations(stations, country, city, cap))
-    totals = validation_counts(chosen).select(
-        F.zeroifnull(F.sum("failed_responses")).alias("failed_responses"),
-        F.zeroifnull(F.sum("valid_items")).alias("valid_items"),
-        F.zeroifnull(F.expr("sum(no_value + no_time + no_station)")).alias("rejected_items"),
+    items = materialize(judged_items(polls_of(polls, select_stations(stations, country, city, cap))))
+    totals = items.select(*ITEM_ORDER, "verdict").distinct().selectExpr(
+        "count_if(verdict = 'failed') AS failed_responses",
+        "count_if(verdict = 'valid_items') AS valid_items",
+        "count_if(verdict NOT IN ('failed', 'valid_items')) AS rejected_items",
     )
-    rows, counts = run_together(spark, lambda: materialize(service_readings(chosen)), lambda: figures(totals))
+    rows, counts = run_together(polls.sparkSession, lambda: materialize(_first_valid(items)), lambda: figures(totals))
     if not counts["valid_items"]:
         return JobResult(rows, counts | figures(table_summary(rows)))
     return JobResult(rows, counts | _write_raw(rows.select(*SERVICE_COLUMNS), output))
@@ -92,6 +91,10 @@ def ingest_and_clean(
     return JobResult(cleaned, {"raw_rows": raw_rows, "cleaned_rows": cleaned_rows})
 
 
+def _first_valid(items: DataFrame) -> DataFrame:
+    return keep_first(typed(items.where("verdict = 'valid_items'").drop("verdict")), READING_KEY, ITEM_ORDER)
+
+
 def _write_raw(rows: DataFrame, output: str) -> dict:
     """Replace the raw table and return its summary."""
     table = Folder(rows.sparkSession, output) / RAW_TABLE

@@ -73,12 +73,14 @@ def polls_of(polls: DataFrame, stations: DataFrame) -> DataFrame:
     return polls.join(lookup_table(names), "location_id")
 
 
-def valid_rows(named_polls: DataFrame) -> DataFrame:
-    """The items that pass validation, as untyped raw rows of the station that was polled."""
-    items = explode_items(parse_responses(named_polls, POLL_ITEM), "response_id", "location_id", "location_name")
-    valid = with_columns_once(items, _reading_fields()).where(
-        _verdict(F.col("value"), F.col("datetime_utc")) == "valid_items"
-    )
+def judged_items(named_polls: DataFrame) -> DataFrame:
+    """All items with their ``verdict``, as untyped raw rows of the station that was polled.
+
+    A response that failed gives one row, whose verdict is ``failed``.
+    """
+    parsed = parse_responses(named_polls, POLL_ITEM).withColumn("items", F.expr("if(good, items, array(NULL))"))
+    items = explode_items(parsed, "response_id", "location_id", "location_name", "good")
+    verdict = F.when(F.col("good"), _verdict(F.col("value"), F.col("datetime_utc"))).otherwise("failed")
     fields = _described_fields()
     fields |= {
         "parameter": F.coalesce(fields["parameter"], json_text("item.parameter")),
@@ -86,7 +88,8 @@ def valid_rows(named_polls: DataFrame) -> DataFrame:
         "measurement_id": F.col("item.id"),
         "sensor_name": json_text("item.sensorName"),
     }
-    return valid.withColumns(fields).select(*ITEM_ORDER, *SERVICE_COLUMNS)
+    rows = with_columns_once(items, _reading_fields()).withColumns(fields)
+    return rows.select(*ITEM_ORDER, *SERVICE_COLUMNS, verdict.alias("verdict"))
 
 
 def unvalidated_rows(named_polls: DataFrame) -> DataFrame:

@@ -51,6 +51,11 @@ def test_every_item_gets_one_verdict():
     ]
 
 
+@pytest.mark.parametrize("rest", [',"x":1', ",{}", "}", "]", " 1"])
+def test_a_body_with_anything_after_its_object_has_failed(rest):
+    assert rows_of(validation_counts(polls(body(item()) + rest, f" {body()}\n")), "failed_responses") == [(1,)]
+
+
 def test_a_crawl_skips_bad_pages_and_ends_at_a_short_one():
     full, short = body({"id": "1", "sensors": [1, None]}, None), body({"id": 2, "name": 5, "sensors": "none"})
     answers = {1: (500, full), 2: (200, full), 5: (200, short), 6: (200, full), 7: (500, None)}
