@@ -10,43 +10,44 @@ from hazegrid.operators.feed import SENSOR
 from hazegrid.operators.outliers import sudden_jumps
 from hazegrid.operators.quality import messy_rows, null_profile, outlier_rows
 from hazegrid.operators.sensors import deliveries_per_timestamp
-from hazegrid.primitives.execution import materialize, run_together
+from hazegrid.primitives.execution import lookup_table, materialize, run_together
+from hazegrid.session import scratch_folder
+from hazegrid.sources.raw import as_read, as_written, with_typed_copies
 from hazegrid.storage.files import write_csv, write_parquet, write_table
 
-_SERIES_ORDER = ["location_id", "sensor_id", "datetime_utc", "ingest_seq"]
-
 
 def write_cleaned(
     raw: DataFrame, output: str, file_format: str = "parquet", fences_by: Sequence[str] = ()
 ) -> JobResult:
     """Write the strictly ``cleaned`` table, ordered by station, sensor and time."""
-    cleaned = clean_strict(raw, fences_by).orderBy(*_SERIES_ORDER)
-    return JobResult(write_table(cleaned, f"{output}/cleaned", file_format))
+    return JobResult(write_table(clean_strict(raw, fences_by), f"{output}/cleaned", file_format))
 
 
 def audit_quality(raw: DataFrame, output: str, fences_by: Sequence[str] = ()) -> JobResult:
     """Write four quality reports and the cleaned table as CSV, and return a (metric, value) summary.
 
     All five read the same uncleaned rows, so they run side by side and a noisy row is reported but not removed.
+    The input is read and typed once, into a Parquet table from which each takes only the columns that it needs.
     """
     spark = raw.sparkSession
+    cells = write_parquet(with_typed_copies(raw), scratch_folder(spark, "typed"))
 
     def report_nulls() -> int:
-        return write_table(null_profile(raw), f"{output}/null_report", "csv").where("null_count > 0").count()
+        return write_table(null_profile(cells), f"{output}/null_report", "csv").where("null_count > 0").count()
 
     def report_noise() -> int:
-        jumps = sudden_jumps(raw, fences_by).withColumnRenamed("sensor_id", "sensor")
-        rows = materialize(raw.join(jumps, "ingest_seq"))
+        jumps = sudden_jumps(as_read(cells), fences_by).withColumnRenamed("sensor_id", "sensor")
+        rows = as_written(cells).join(lookup_table(jumps), "ingest_seq")
         ordered = rows.orderBy("sensor", "datetime_utc_parsed", "ingest_seq").drop("sensor")
         return write_csv(ordered, f"{output}/noise_report")
 
     branches = {
-        "input_rows": raw.count,
+        "input_rows": cells.count,
         "columns_with_nulls": report_nulls,
-        "messy_rows": lambda: write_csv(messy_rows(raw), f"{output}/messy_report"),
-        "outlier_rows": lambda: write_csv(outlier_rows(raw, fences_by), f"{output}/outlier_report"),
+        "messy_rows": lambda: write_csv(messy_rows(cells), f"{output}/messy_report"),
+        "outlier_rows": lambda: write_csv(outlier_rows(cells, fences_by), f"{output}/outlier_report"),
         "noise_rows": report_noise,
-        "cleaned_rows": lambda: write_csv(clean_strict(raw, fences_by).orderBy(*_SERIES_ORDER), f"{output}/cleaned"),
+        "cleaned_rows": lambda: write_csv(clean_strict(as_read(cells), fences_by), f"{output}/cleaned"),
     }
     report = dict(zip(branches, run_together(spark, *branches.values())))
     counts = spark.range(1).selectExpr(*(f"{count}L AS {metric}" for metric, count in report.items()))

@@ -1,22 +1,27 @@
-"""Two ways to clean the raw table, and a repair for readings that lack their parameter."""
+"""Two ways to clean the raw table, what they cost each station, and a repair for readings that lack their parameter."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazegrid.functions.cells import empty_to_null, is_empty, trimmed
+from hazegrid.functions.cells import empty_to_null, is_empty, is_finite, trimmed
 from hazegrid.functions.clock import date_features
 from hazegrid.functions.geo import is_off_the_globe
 from hazegrid.functions.vocabulary import NON_NEGATIVE_PARAMETERS, UNKNOWN
-from hazegrid.operators.outliers import drop_iqr_outliers
-from hazegrid.operators.stations import sensor_entries
-from hazegrid.primitives.dedup import keep_first
+from hazegrid.operators.harmonize import standardize, timed_rows
+from hazegrid.operators.outliers import iqr_fences, within_fences
+from hazegrid.operators.stations import described_sensors
+from hazegrid.primitives.dedup import keep_first, keep_first_sorted
 from hazegrid.primitives.execution import lookup_table, materialize
 from hazegrid.sources.raw import READING_KEY, typed
 
 LABEL_COLUMNS = ["location_name", "parameter", "parameter_display", "units", "country_code", "country_name"]
 
+_IDS = ("location_id", "sensor_id")
+_COORDINATES = ("coordinates_latitude", "coordinates_longitude")
+
 
 def clean_light(raw: DataFrame, order: Sequence[str] = ("ingest_seq",)) -> DataFrame:
     """Drop only what cannot be right, keeping extremes and the negatives of, say, temperature.
@@ -32,22 +37,49 @@ def clean_strict(raw: DataFrame, fences_by: Sequence[str] = ()) -> DataFrame:
     """Drop incomplete, negative, misplaced, outlying and repeated readings, and label gaps ``unknown``.
 
     The fences come from the rows left by the earlier steps, repeats included. All parameters share them
-    unless ``fences_by`` names columns to group by.
+    unless ``fences_by`` names columns to group by. The result is sorted by station, sensor and time.
     """
-    rows = materialize(_usable_rows(raw, required=READING_KEY).where("value >= 0"))
-    labelled = drop_iqr_outliers(rows, by=fences_by).fillna(UNKNOWN, LABEL_COLUMNS)
-    cleaned = _with_features(keep_first(labelled, READING_KEY, ["ingest_seq"]))
+
+    def plausible(rows: DataFrame) -> DataFrame:
+        return _usable_rows(rows, required=READING_KEY).where("value >= 0")
+
+    def kept(rows: DataFrame) -> DataFrame:
+        return within_fences(plausible(rows), fences, by=fences_by)
+
+    deciding = raw.select(*dict.fromkeys(["ingest_seq", *READING_KEY, *_COORDINATES, *fences_by]))
+    fences = materialize(iqr_fences(plausible(deciding), by=fences_by))
+    firsts = keep_first_sorted(kept(raw), READING_KEY, "ingest_seq", lambda share: kept(deciding.sample(share, 0)))
+    cleaned = _with_features(firsts.fillna(UNKNOWN, _labels_of(raw)))
     return cleaned.select(*raw.columns, "date", "hour_utc", "day_of_week", "month", "has_coordinates")
 
 
+def cleaning_impact(raw: DataFrame) -> DataFrame:
+    """Per station, standard parameter and unit: what no cleaning, the light and the strict cleaner each leave."""
+    read = standardize(timed_rows(raw, "ingest_seq", *_IDS, "value", *_COORDINATES, "parameter", "units"))
+    rows = materialize(read.drop("units", "unit_normalized", "conversion_applied"))
+    cleanings = {"none": rows, "light": clean_light(rows), "strict": clean_strict(rows)}
+    shown = ["location_id", "parameter_normalized AS parameter", "unit_standard AS unit", "value_standardized AS value"]
+    labelled = (kept.selectExpr(*shown, f"'{name}' AS cleaning") for name, kept in cleanings.items())
+    left = reduce(DataFrame.union, labelled)
+
+    def figures(name: str) -> Column:
+        value = F.when(F.col("cleaning") == name, F.col("value"))
+        return F.struct(
+            F.lit(name).alias("cleaning"),
+            F.count(value).alias("reading_count"),
+            (F.count_if(F.col("cleaning") == "none") - F.count(value)).alias("removed_count"),
+            F.avg(value).alias("mean_value"),
+            F.max(value).alias("peak_value"),
+        )
+
+    groups = left.where(F.isnotnull("location_id") & is_finite("value")).groupBy("location_id", "parameter", "unit")
+    return groups.agg(F.inline(F.array(*map(figures, cleanings))))
+
+
 def backfill_parameters(raw: DataFrame, stations: DataFrame) -> DataFrame:
     """The raw rows that lack a parameter or units, with the gaps filled from their sensor's catalogue entry."""
     bare = typed(raw.where(is_empty("parameter") | is_empty("units")), "ingest_seq", "sensor_id", "parameter", "units")
-    described = sensor_entries(stations).where("sensor_id IS NOT NULL AND parameter IS NOT NULL")
-    entries = keep_first(described, ["sensor_id"], ["location_id", "position"]).selectExpr(
-        "sensor_id", "parameter AS entry"
-    )
-    return bare.join(lookup_table(entries), "sensor_id", "left").select(
+    return bare.join(lookup_table(described_sensors(stations)), "sensor_id", "left").select(
         "ingest_seq",
         "sensor_id",
         F.coalesce(empty_to_null("parameter"), "entry.name").alias("parameter"),
@@ -56,10 +88,14 @@ def backfill_parameters(raw: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+def _labels_of(rows: DataFrame) -> list[str]:
+    return [name for name in LABEL_COLUMNS if name in rows.columns]
+
+
 def _usable_rows(raw: DataFrame, required: Sequence[str]) -> DataFrame:
     """The typed rows with trimmed labels that have the required columns and no impossible coordinate."""
-    rows = typed(raw).withColumns({name: trimmed(name) for name in LABEL_COLUMNS}).dropna(subset=list(required))
-    return rows.where(~is_off_the_globe("coordinates_latitude", "coordinates_longitude"))
+    rows = typed(raw).withColumns({name: trimmed(name) for name in _labels_of(raw)}).dropna(subset=list(required))
+    return rows.where(~is_off_the_globe(*_COORDINATES))
 
 
 def _with_features(rows: DataFrame) -> DataFrame:

@@ -62,8 +62,8 @@ def harmonize(raw: DataFrame, rules: tuple[UnitRule, ...] = UNIT_RULES) -> DataF
 
 
 def standard_values(raw: DataFrame) -> DataFrame:
-    """The timed rows with ``parameter``, ``unit`` and ``value`` in standard form, for operators on series."""
-    return standardize(timed_rows(raw, "ingest_seq", "location_id", *_NAME_FIELDS, "value")).selectExpr(
+    """All rows, timed or not, with ``parameter``, ``unit`` and ``value`` in standard form."""
+    return standardize(typed(raw, "ingest_seq", "location_id", "datetime_utc", *_NAME_FIELDS, "value")).selectExpr(
         "ingest_seq",
         "location_id",
         "parameter_normalized AS parameter",

@@ -28,20 +28,20 @@ def is_outside_fences(column: str) -> Column:
     return F.expr(f"upper_bound > lower_bound AND ({outside})")
 
 
-def _with_fences(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
-    valued = rows.where(is_finite(column))
-    fences = with_bounds(Distribution(valued, column, by).describe(QUARTILES))
-    return attach(valued, fences.select(*by, "lower_bound", "upper_bound"), by)
+def iqr_fences(rows: DataFrame, column: str = "value", by: Sequence[str] = ()) -> DataFrame:
+    """The exact ``lower_bound`` and ``upper_bound`` of the finite values of each group, or of the whole table."""
+    quartiles = Distribution(rows.where(is_finite(column)), column, by).describe(QUARTILES)
+    return with_bounds(quartiles).select(*by, "lower_bound", "upper_bound")
 
 
 def iqr_outliers(rows: DataFrame, column: str = "value", by: Sequence[str] = ()) -> DataFrame:
     """The rows outside the exact fences of their group, or of the whole table, with those fences."""
-    return _with_fences(rows, column, by).where(is_outside_fences(column))
+    return attach(rows.where(is_finite(column)), iqr_fences(rows, column, by), by).where(is_outside_fences(column))
 
 
-def drop_iqr_outliers(rows: DataFrame, column: str = "value", by: Sequence[str] = ()) -> DataFrame:
-    """The rows with a finite value inside the exact fences of their group, or of the whole table."""
-    return _with_fences(rows, column, by).where(~is_outside_fences(column)).select(*rows.columns)
+def within_fences(rows: DataFrame, fences: DataFrame, column: str = "value", by: Sequence[str] = ()) -> DataFrame:
+    """The rows with a finite value inside the given ``iqr_fences``."""
+    return attach(rows.where(is_finite(column)), fences, by).where(~is_outside_fences(column)).select(*rows.columns)
 
 
 def sudden_jumps(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazegrid.functions.cells import to_number, to_time, to_wall_clock, trimmed
+from hazegrid.functions.cells import to_wall_clock, trimmed
 from hazegrid.functions.geo import is_off_the_globe
 from hazegrid.operators.outliers import iqr_outliers
 from hazegrid.primitives.execution import with_columns_once
 from hazegrid.primitives.ordered import top_rows
-from hazegrid.sources.raw import RAW_COLUMNS
+from hazegrid.sources.raw import RAW_COLUMNS, as_written, typed_cell
 
 # Station names that stand for "no name".
 PLACEHOLDER_NAMES = ("", "<NA>")
@@ -32,16 +32,17 @@ def messy_rows(raw: DataFrame, report_null_names: bool = False) -> DataFrame:
     Both times are added as far as they can be read.
     """
     unnamed = F.coalesce(trimmed("location_name").isin(*PLACEHOLDER_NAMES), F.lit(report_null_names))
-    misplaced = is_off_the_globe(to_number("coordinates_latitude"), to_number("coordinates_longitude"))
-    time = to_time("datetime_utc")
-    return raw.where(F.isnull(time) | unnamed | misplaced).withColumns(
+    misplaced = is_off_the_globe(typed_cell(raw, "coordinates_latitude"), typed_cell(raw, "coordinates_longitude"))
+    time = typed_cell(raw, "datetime_utc")
+    messy = raw.where(F.isnull(time) | unnamed | misplaced).withColumns(
         {"datetime_utc_parsed": time, "datetime_local_parsed": to_wall_clock("datetime_local")}
     )
+    return as_written(messy)
 
 
 def outlier_rows(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The untyped rows whose value is an outlier. Without ``by``, all parameters and units are pooled."""
-    valued = with_columns_once(raw, {"value_num": to_number("value")})
+    valued = as_written(with_columns_once(raw, {"value_num": typed_cell(raw, "value")}))
     return iqr_outliers(valued.withColumn("outlier_rule", F.lit("IQR")), "value_num", by)
 
 

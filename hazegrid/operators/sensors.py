@@ -1,5 +1,6 @@
-"""The health of single sensors and stations: repeats, noise, drift, outages and coverage."""
+"""The health of single sensors and stations: repeats, noise, drift, stuck values, outages and coverage."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -10,7 +11,7 @@ from hazegrid.functions.clock import hour_number, hours_between, lies_beyond
 from hazegrid.operators.feed import READING, SENSOR, SERIES, first_deliveries, is_usable
 from hazegrid.operators.stations import sensor_entries
 from hazegrid.primitives.execution import attach, lookup_table, materialize
-from hazegrid.primitives.ordered import over_neighbours
+from hazegrid.primitives.ordered import over_neighbours, with_running_max
 
 _TIMESTAMP = [*SENSOR, "datetime_utc"]
 _TIME_ORDER = ["datetime_utc", "ingest_seq"]
@@ -42,26 +43,29 @@ def deliveries_per_timestamp(feed: DataFrame) -> DataFrame:
     )
 
 
-def drifting_readings(rows: DataFrame, window_rows: int = 24, threshold: float = 3.0) -> DataFrame:
-    """The rows more than ``threshold`` deviations from the centred mean of their station and parameter.
+def drifting_readings(
+    rows: DataFrame, window_rows: int = 24, threshold: float = 3.0, by: Sequence[str] = SERIES
+) -> DataFrame:
+    """The rows more than ``threshold`` deviations from the centred mean of their series, which ``by`` names.
 
-    Rows without a finite value hold their place in the window. Series shorter than it give nothing, and rows
-    without a station, parameter or time belong to no series.
+    Rows without a finite value hold their place in the window. Series shorter than it give nothing, rows without
+    a time or one of the ``by`` columns belong to no series, and a window whose sums overflow flags nothing.
     """
     before, after = window_rows // 2, (window_rows - 1) // 2
-    timed = rows.where("location_id IS NOT NULL AND parameter IS NOT NULL AND datetime_utc IS NOT NULL").select(
-        "ingest_seq", *SERIES, "datetime_utc", finite_or_null(F.col("value")).alias("value")
+    timed = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in (*by, "datetime_utc"))).select(
+        "ingest_seq", *by, "datetime_utc", finite_or_null(F.col("value")).alias("value")
     )
 
     def statistics(series: WindowSpec) -> dict[str, Column]:
         around = series.rowsBetween(-before, after)
         return {"rolling_mean": F.avg("value").over(around), "rolling_std": F.stddev_samp("value").over(around)}
 
-    scored = over_neighbours(timed, SERIES, _TIME_ORDER, statistics, before, after).selectExpr(
+    scored = over_neighbours(timed, by, _TIME_ORDER, statistics, before, after).selectExpr(
         "*", f"abs(value - rolling_mean) / (rolling_std + {DEVIATION_FLOOR}) AS drift_score"
     )
-    short_series = lookup_table(timed.groupBy(*SERIES).count().where(f"count < {window_rows}"))
-    return scored.where(f"drift_score > {threshold}").join(short_series, SERIES, "left_anti").select(*scored.columns)
+    short_series = lookup_table(timed.groupBy(*by).count().where(f"count < {window_rows}"))
+    flagged = scored.where(f"drift_score > {threshold} AND NOT isnan(drift_score)")
+    return flagged.join(short_series, list(by), "left_anti").select(*scored.columns)
 
 
 def median_smoothed(feed: DataFrame, reach: int = 2) -> DataFrame:
@@ -79,6 +83,38 @@ def median_smoothed(feed: DataFrame, reach: int = 2) -> DataFrame:
     return rows.selectExpr("ingest_seq", *READING, f"{median} AS smoothed_value")
 
 
+def stuck_runs(
+    feed: DataFrame, at_least: timedelta = timedelta(hours=6), max_gap: timedelta = timedelta(hours=3)
+) -> DataFrame:
+    """The stretches of ``at_least`` that long in which a sensor reported one value, never more than ``max_gap`` apart.
+
+    Zeros and negatives count. Of several finite values for one time, the first delivered does.
+    """
+    finite = feed.where(F.isnotnull("datetime_utc") & is_finite("value"))
+    firsts = materialize(finite.groupBy(*_TIMESTAMP).agg((F.min_by("value", "ingest_seq") + 0.0).alias("value")))
+
+    def links(series: WindowSpec) -> dict[str, Column]:
+        def is_linked(step: int) -> Column:
+            time, value = (F.lag(name, step).over(series) for name in ("datetime_utc", "value"))
+            apart = lies_beyond("datetime_utc", time, max_gap) | lies_beyond(time, "datetime_utc", max_gap)
+            return F.coalesce((value == F.col("value")) & ~apart, F.lit(False))
+
+        return {"continues": is_linked(1), "goes_on": is_linked(-1)}
+
+    # Most readings differ from both neighbours, so few are left to be gathered into runs.
+    linked = over_neighbours(firsts, SENSOR, ["datetime_utc"], links, before=1, after=1)
+    in_runs = materialize(linked.where("continues OR goes_on"))
+    own_start = F.when(~F.col("continues"), F.col("datetime_utc"))
+    runs = (
+        with_running_max(in_runs, SENSOR, ["datetime_utc"], own_start)
+        .groupBy(*SENSOR, F.coalesce(own_start, "max_before").alias("run_start"), "value")
+        .agg(F.max("datetime_utc").alias("run_end"), F.count("*").alias("reading_count"))
+    )
+    duration = hours_between("run_start", "run_end").alias("duration_hours")
+    long_runs = runs.where(lies_beyond("run_end", "run_start", at_least - timedelta.resolution))
+    return long_runs.select(*SENSOR, "run_start", "run_end", duration, "value", "reading_count")
+
+
 def outages(feed: DataFrame, longer_than: timedelta = timedelta(hours=3)) -> DataFrame:
     """The stretches between two values of a sensor that last longer than the given time.
 

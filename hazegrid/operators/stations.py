@@ -10,6 +10,7 @@ from hazegrid.functions.cells import to_time, trimmed
 from hazegrid.functions.clock import as_utc
 from hazegrid.functions.geo import STUDY_AREA, WORLD, Box
 from hazegrid.functions.vocabulary import GRID_POLLUTANTS, MAIN_POLLUTANTS, pollutant_name
+from hazegrid.primitives.dedup import keep_first
 from hazegrid.primitives.ordered import number_rows
 
 DEFAULT_COUNTRY = "IN"
@@ -62,14 +63,18 @@ def search_stations(stations: DataFrame, country: str = DEFAULT_COUNTRY, city: s
 def eligible_monitors(
     stations: DataFrame, as_of: datetime, country: str = DEFAULT_COUNTRY, parameters: Sequence[str] = MAIN_POLLUTANTS
 ) -> DataFrame:
-    """The monitors fit for long-term study: fully equipped, heard from within a day, and a year old or more.
+    """The stations of a country that are fit for long-term study."""
+    return stations.where(in_country(country) & is_eligible(as_of, parameters))
 
-    A malformed entry in a station's sensor list disqualifies it.
+
+def is_eligible(as_of: datetime, parameters: Sequence[str] = MAIN_POLLUTANTS) -> Column:
+    """Whether a station is a monitor that is fully equipped, was heard from within a day, and is a year old or more.
+
+    A malformed entry in its sensor list disqualifies it. The answer is null where a field is missing.
     """
     now = F.lit(as_utc(as_of))
-    return stations.where(
-        in_country(country)
-        & F.col("is_monitor")
+    return (
+        F.col("is_monitor")
         & measures_all(parameters)
         & F.forall("sensors.parameter", lambda parameter: parameter.isNotNull())
         & (to_time("datetime_last.utc") >= now - F.expr("INTERVAL 1 DAY"))
@@ -83,6 +88,13 @@ def sensor_entries(stations: DataFrame, *keep: str) -> DataFrame:
     return entries.selectExpr("id AS location_id", "position", "sensor.id AS sensor_id", "sensor.parameter", *keep)
 
 
+def described_sensors(stations: DataFrame) -> DataFrame:
+    """(sensor_id, location_id, entry), where ``entry`` is the parameter that the sensor is first listed with."""
+    described = sensor_entries(stations).where("sensor_id IS NOT NULL AND parameter IS NOT NULL")
+    firsts = keep_first(described, ["sensor_id"], ["location_id", "position"])
+    return firsts.selectExpr("sensor_id", "location_id", "parameter AS entry")
+
+
 def pollutant_sensors(
     stations: DataFrame, box: Box = STUDY_AREA, pollutants: dict[str, int] = GRID_POLLUTANTS
 ) -> DataFrame:

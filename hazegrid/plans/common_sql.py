@@ -166,10 +166,10 @@ WHERE location_id IS NOT NULL AND datetime_utc IS NOT NULL AND value IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY location_id, sensor_id, datetime_utc, value ORDER BY {order}) = 1"""
 
 
-HARMONIZED = f"""
-{TYPED_RAW},
-spelled AS (
-    SELECT *, lower({trim("parameter")}) AS p, {trim("units")} AS u FROM typed WHERE datetime_utc IS NOT NULL),
+def harmonized(rows: str) -> str:
+    """The tables ``rules`` and ``harmonized`` for typed rows, given as a table or a FROM clause."""
+    return f"""
+spelled AS (SELECT *, lower({trim("parameter")}) AS p, {trim("units")} AS u FROM {rows}),
 named AS (
     SELECT * EXCLUDE (p, u),
            CASE WHEN coalesce(parameter, '') = '' THEN 'unknown' WHEN p IN ('pm2.5', 'pm2_5') THEN 'pm25'
@@ -202,3 +202,13 @@ harmonized AS (
                              CASE WHEN parameter_normalized = 'unknown' THEN 'unknown_param' END,
                              CASE WHEN unit_standard = 'unknown' THEN 'unknown_unit' END) AS quality_flags
     FROM converted)"""
+
+
+HARMONIZED = f"{TYPED_RAW}, {harmonized('typed WHERE datetime_utc IS NOT NULL')}"
+
+CATALOGUED = f"""
+{SENSOR_ENTRIES},
+catalogued AS (
+    SELECT sensor.id AS sensor_id, location_id AS listed_at, sensor.parameter AS entry
+    FROM entries WHERE sensor.parameter IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY sensor.id ORDER BY location_id, position) = 1)"""

@@ -27,6 +27,11 @@ def clean_light(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_light(load_table(spark, data_dir, "raw_readings"))
 
 
+def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How light and strict cleaning change each station's reading count, mean and peak."""
+    return cleaning.cleaning_impact(load_table(spark, data_dir, "raw_readings"))
+
+
 def backfill_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that lack a parameter or units, completed from the sensor catalogue."""
     return cleaning.backfill_parameters(*load_tables(spark, data_dir, "raw_readings", "stations"))
@@ -71,8 +76,14 @@ def sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def harmonized_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw readings that stray from their centred mean once converted, so a change of units is no drift."""
-    return sensors.drifting_readings(materialize(standard_values(load_table(spark, data_dir, "raw_readings"))))
+    """The converted raw readings that stray from their centred mean. Units that no rule joins are kept apart."""
+    values = materialize(standard_values(load_table(spark, data_dir, "raw_readings")))
+    return sensors.drifting_readings(values, by=[*SERIES, "unit"])
+
+
+def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of six hours or more in which a sensor kept reporting one value."""
+    return sensors.stuck_runs(load_table(spark, data_dir, "measurements"))
 
 
 def conflicting_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:

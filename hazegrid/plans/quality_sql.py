@@ -1,12 +1,14 @@
 """DuckDB SQL that specifies the results of the quality queries."""
 
 from hazegrid.plans.common_sql import (
+    CATALOGUED,
     FEED,
     HARMONIZED,
     LABELS,
     SENSOR_ENTRIES,
     TYPED_RAW,
     WELL_PLACED,
+    harmonized,
     lightly_cleaned,
     trim,
     wall_clock,
@@ -33,11 +35,22 @@ QUALIFY row_number() OVER (PARTITION BY location_id, sensor_id, datetime_utc, va
 
 CLEAN_LIGHT = f"WITH {TYPED_RAW} {lightly_cleaned('ingest_seq')}"
 
+CLEANING_IMPACT = f"""
+WITH {HARMONIZED},
+kept AS (
+    SELECT 'none' AS cleaning, ingest_seq, true AS stays FROM raw_readings
+    UNION ALL SELECT 'light', ingest_seq, true FROM ({CLEAN_LIGHT})
+    UNION ALL SELECT 'strict', ingest_seq, true FROM ({CLEAN_STRICT}))
+SELECT location_id, parameter_normalized AS parameter, unit_standard AS unit, cleaning, count(stays) AS reading_count,
+       count(*) - count(stays) AS removed_count, avg(value_standardized) FILTER (stays) AS mean_value,
+       max(value_standardized) FILTER (stays) AS peak_value
+FROM (FROM harmonized, (VALUES ('none'), ('light'), ('strict')) AS cleanings(cleaning))
+LEFT JOIN kept USING (cleaning, ingest_seq)
+WHERE location_id IS NOT NULL AND isfinite(value_standardized) GROUP BY 1, 2, 3, 4
+"""
+
 BACKFILL_PARAMETERS = f"""
-WITH {TYPED_RAW}, {SENSOR_ENTRIES},
-catalogued AS (
-    SELECT sensor.id AS sensor_id, sensor.parameter AS entry FROM entries WHERE sensor.parameter IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY sensor.id ORDER BY location_id, position) = 1)
+WITH {TYPED_RAW}, {CATALOGUED}
 SELECT ingest_seq, sensor_id, coalesce(nullif(parameter, ''), entry.name) AS parameter,
        coalesce(nullif(units, ''), entry.units) AS units, entry IS NOT NULL AS matched
 FROM typed LEFT JOIN catalogued USING (sensor_id)
@@ -68,7 +81,7 @@ FROM typed, (SELECT {_FENCES} FROM typed) WHERE {_OUTSIDE}
 """
 
 IQR_OUTLIERS_BY_PARAMETER = f"""
-WITH {HARMONIZED},
+WITH {TYPED_RAW}, {harmonized("typed")},
 standard AS (
     SELECT ingest_seq, location_id, parameter_normalized AS parameter, unit_standard AS unit, datetime_utc,
            value_standardized AS value
@@ -106,28 +119,50 @@ UNION ALL SELECT 'noise_rows', count(*) FROM ({JUMP_NOISE})
 UNION ALL SELECT 'cleaned_rows', count(*) FROM ({CLEAN_STRICT})
 """
 
-_DRIFTING = """
+
+def _drifting(key: str) -> str:
+    """The drifting rows of the table ``series``."""
+    return f"""
 SELECT *, avg(value) OVER around AS rolling_mean, stddev_samp(value) OVER around AS rolling_std,
        abs(value - rolling_mean) / (rolling_std + 0.1) AS drift_score
 FROM series
-WINDOW around AS (
-    PARTITION BY location_id, parameter ORDER BY datetime_utc, ingest_seq ROWS BETWEEN 12 PRECEDING AND 11 FOLLOWING)
-QUALIFY drift_score > 3 AND count(*) OVER (PARTITION BY location_id, parameter) >= 24"""
+WINDOW around AS (PARTITION BY {key} ORDER BY datetime_utc, ingest_seq ROWS BETWEEN 12 PRECEDING AND 11 FOLLOWING)
+QUALIFY drift_score > 3 AND NOT isnan(drift_score) AND count(*) OVER (PARTITION BY {key}) >= 24"""
+
 
 SENSOR_DRIFT = f"""
 WITH {FEED},
 series AS (
     SELECT ingest_seq, location_id, parameter, datetime_utc, CASE WHEN isfinite(value) THEN value END AS value
     FROM feed WHERE datetime_utc IS NOT NULL)
-{_DRIFTING}
+{_drifting("location_id, parameter")}
 """
 
 HARMONIZED_DRIFT = f"""
 WITH {HARMONIZED},
 series AS (
-    SELECT ingest_seq, location_id, parameter_normalized AS parameter, datetime_utc, value_standardized AS value
+    SELECT ingest_seq, location_id, parameter_normalized AS parameter, unit_standard AS unit, datetime_utc,
+           value_standardized AS value
     FROM harmonized WHERE location_id IS NOT NULL)
-{_DRIFTING}
+{_drifting("location_id, parameter, unit")}
+"""
+
+STUCK_SENSORS = f"""
+WITH {FEED},
+firsts AS (
+    SELECT location_id, sensor_id, parameter, datetime_utc, arg_min(value, ingest_seq) AS value
+    FROM feed WHERE datetime_utc IS NOT NULL AND isfinite(feed.value) GROUP BY ALL),
+marked AS (
+    SELECT *, (value = lag(value) OVER series AND datetime_utc <= lag(datetime_utc) OVER series + INTERVAL 3 HOUR)
+              IS NOT TRUE AS starts
+    FROM firsts WINDOW series AS (PARTITION BY location_id, sensor_id, parameter ORDER BY datetime_utc)),
+runs AS (
+    SELECT *, sum(starts::INT) OVER (PARTITION BY location_id, sensor_id, parameter ORDER BY datetime_utc) AS run
+    FROM marked)
+SELECT location_id, sensor_id, parameter, min(datetime_utc) AS run_start, max(datetime_utc) AS run_end,
+       (epoch_us(run_end) - epoch_us(run_start)) / 3.6e9 AS duration_hours, min(value) AS value,
+       count(*) AS reading_count
+FROM runs GROUP BY location_id, sensor_id, parameter, run HAVING duration_hours >= 6
 """
 
 CONFLICTING_TIMESTAMPS = f"""

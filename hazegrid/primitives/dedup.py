@@ -9,6 +9,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazegrid.primitives.execution import lookup_table
+from hazegrid.session import max_group_rows
+
+# A key with as many rows as one task may take has about this many in the sample that looks for such keys.
+_SAMPLED_PER_GROUP = 40
+
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes first by the ``order`` columns."""
@@ -20,6 +26,23 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
     return _keep(F.max_by, rows, key, order)
 
 
+def keep_first_sorted(
+    rows: DataFrame, key: Sequence[str], order: str, sample: Callable[[float], DataFrame]
+) -> DataFrame:
+    """``keep_first`` with its result sorted by the key, which must not be null, in one shuffle instead of two.
+
+    A range shuffle combines nothing beforehand. So ``sample``, given a fraction, must draw that share of the rows.
+    Where it shows a key to be much repeated, the rows after the first sampled one are dropped before the shuffle,
+    as none of them can be the first.
+    """
+    drawn = sample(min(1.0, _SAMPLED_PER_GROUP / max_group_rows(rows.sparkSession)))
+    counted = drawn.groupBy(*key).agg(F.min(order).alias("_sampled"), F.count("*").alias("count"))
+    repeated = lookup_table(counted.where(F.col("count") >= _SAMPLED_PER_GROUP / 2).drop("count"))
+    thinned = rows.join(repeated, list(key), "left").where(f"({order} > _sampled) IS NOT TRUE").select(*rows.columns)
+    position = F.row_number().over(Window.partitionBy(*key).orderBy(order))
+    return thinned.repartitionByRange(*key).withColumn("_position", position).where("_position = 1").drop("_position")
+
+
 def keep_first_n(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
     """The first n rows of each key, with their ``position`` from 1.
 

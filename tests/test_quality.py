@@ -80,3 +80,9 @@ def test_backfill_fills_only_what_is_missing():
         (1, 10, "pm25", "ppm", True),
         (2, 99, None, "µg/m³", False),
     ]
+
+
+def test_a_much_repeated_reading_keeps_its_first_row_and_the_result_is_sorted(both_paths):
+    rows = [{"datetime_utc": stamp(-number if number % 3 == 0 else 0.5)} for number in range(300)]
+    cleaned = clean_strict(raw(*rows).repartition(4))
+    assert [row.ingest_seq for row in cleaned.collect()] == [*range(297, -1, -3), 1]
