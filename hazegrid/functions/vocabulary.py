@@ -116,6 +116,11 @@ def normalize_unit(text: Column | str) -> Column:
     return _standard_name(text, trimmed(text), UNIT_SPELLINGS)
 
 
+def standard_units(rules: tuple[UnitRule, ...] = UNIT_RULES) -> dict[str, str]:
+    """The standard unit of each parameter that has rules."""
+    return {parameter: rule.unit_standard for rule in rules for parameter in rule.parameters}
+
+
 def rules_by_parameter(rules: tuple[UnitRule, ...] = UNIT_RULES) -> dict[str, dict[str, dict]]:
     """The rules as a nested mapping from parameter to unit to conversion."""
     nested: dict[str, dict[str, dict]] = {}

@@ -3,10 +3,10 @@
 import json
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazegrid.functions.vocabulary import UNIT_RULES, UnitRule, rules_by_parameter
+from hazegrid.functions.vocabulary import UNIT_RULES, UnitRule, rules_by_parameter, standard_units
 from hazegrid.jobs.ingest import RAW_TABLE, ingest_exports
 from hazegrid.jobs.result import JobResult, figures
 from hazegrid.operators.frequency import reporting_frequency
@@ -18,13 +18,16 @@ from hazegrid.storage.files import write_parquet, write_table
 from hazegrid.storage.folders import Folder
 
 _FIT_FOR_A_FOLDER = r"\A[a-z0-9][a-z0-9_.-]{0,63}\z"
+_STORED_MEANS = """
+    grain string, period_start timestamp, location_id bigint, parameter string, unit string, mean_value double,
+    reading_count bigint, parameter_key string"""
 
 
 def export_unit_rules(spark: SparkSession, output: str, rules: tuple[UnitRule, ...] = UNIT_RULES) -> None:
     """Write ``unit_rules.json``, so that whoever reads converted values can see how they came about."""
     document = {
         "generated_at": datetime.now(timezone.utc).isoformat(timespec="seconds"),
-        "standard_units": {parameter: rule.unit_standard for rule in rules for parameter in rule.parameters},
+        "standard_units": standard_units(rules),
         "conversions": rules_by_parameter(rules),
     }
     Folder(spark, output).write_text("unit_rules.json", json.dumps(document, indent=2, ensure_ascii=False))
@@ -58,12 +61,21 @@ def audit_unit_conversions(raw: DataFrame, output: str) -> JobResult:
 def build_rollups(raw: DataFrame, output: str) -> JobResult:
     """Write hourly, daily and monthly station ``means`` in standard units, partitioned by grain and parameter.
 
-    A parameter whose name is unfit for a folder is filed under ``_other``; ``parameter_name`` keeps the name.
+    A parameter's folder is ``parameter_key=`` and its name, or a hash of a name that no folder could carry.
     """
-    folder = F.when(F.col("parameter").rlike(_FIT_FOR_A_FOLDER), F.col("parameter")).otherwise("_other")
-    means = standard_unit_means(raw).withColumns({"parameter_name": F.col("parameter"), "parameter": folder})
-    stored = write_parquet(means, f"{output}/means", ["grain", "parameter"])
-    return JobResult(stored.withColumn("parameter", F.col("parameter_name")).drop("parameter_name"))
+    means = standard_unit_means(raw).withColumn("parameter_key", _folder_key(F.col("parameter")))
+    return JobResult(write_parquet(means, f"{output}/means", ["grain", "parameter_key"]).drop("parameter_key"))
+
+
+def read_means(spark: SparkSession, output: str, grain: str, parameter: str) -> DataFrame:
+    """One grain and parameter of the stored ``means``. Only the files of that one folder are read."""
+    means = spark.read.schema(_STORED_MEANS).parquet(f"{output}/means")
+    wanted = (F.col("grain") == grain) & (F.col("parameter_key") == _folder_key(F.lit(parameter)))
+    return means.where(wanted).drop("parameter_key")
+
+
+def _folder_key(name: Column) -> Column:
+    return F.when(name.rlike(_FIT_FOR_A_FOLDER), name).otherwise(F.concat(F.lit("~"), F.sha2(name, 256)))
 
 
 def _harmonize_and_report(raw: DataFrame, output: str, file_format: str) -> tuple[DataFrame, DataFrame, dict]:
