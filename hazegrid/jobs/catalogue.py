@@ -5,24 +5,41 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazegrid.functions.cells import to_time
+from hazegrid.functions.clock import as_utc
+from hazegrid.functions.geo import Box
 from hazegrid.jobs.result import JobResult, figures
-from hazegrid.operators.stations import DEFAULT_COUNTRY, eligible_monitors
+from hazegrid.operators.stations import DEFAULT_COUNTRY, eligible_monitors, in_box, is_eligible
+from hazegrid.primitives.dedup import keep_first
 from hazegrid.primitives.execution import materialize, run_together
+from hazegrid.primitives.ordered import number_rows
 from hazegrid.sources.geojson import parse_regions
-from hazegrid.sources.listings import SIGHTING_ORDER, newest_sightings, pages_within_crawl, sightings, skipped_pages
+from hazegrid.sources.listings import (
+    SIGHTING_ORDER,
+    newest_sightings,
+    pages_within_crawl,
+    parse_listing,
+    settled_pages,
+    sightings,
+    skipped_pages,
+)
+from hazegrid.sources.tables import columns_of, table_path
 from hazegrid.spatial.regions import describe_regions
 from hazegrid.storage.files import write_csv, write_parquet, write_table
 from hazegrid.storage.versioned import SnapshotTable
 
-# ``seen`` says which sighting the fields come from, so that an older crawl applied later changes nothing.
-_STATION_LIST = """
-    id bigint, name string, locality string, latitude double, longitude double, is_monitor boolean,
-    seen struct<fetched_at timestamp, crawl_id bigint, page int, position int>, action string"""
 _LISTED_FIELDS = ["name", "locality", "latitude", "longitude", "is_monitor"]
+_LISTED = "name string, locality string, latitude double, longitude double, is_monitor boolean"
+
+# ``seen`` says which sighting the fields come from, so that an older crawl applied later changes nothing.
+# ``original`` keeps the fields that the list started with.
+_STATION_LIST = f"""
+    id bigint, {_LISTED}, seen struct<fetched_at timestamp, crawl_id bigint, page int, position int>,
+    original struct<{_LISTED}>, action string"""
 
 
 class IncompleteCrawlError(RuntimeError):
-    """A strict crawl met a page that failed or is missing."""
+    """A crawl lacks pages that the job cannot do without."""
 
 
 def collect_crawls(pages: DataFrame, output: str, strict: bool = False) -> JobResult:
@@ -31,8 +48,7 @@ def collect_crawls(pages: DataFrame, output: str, strict: bool = False) -> JobRe
     With ``strict``, a skipped page stops the job before the station table is touched.
     """
     crawled = pages_within_crawl(pages)
-    skipped = write_table(skipped_pages(crawled), f"{output}/skipped_pages", "csv")
-    report = figures(skipped.selectExpr("coalesce(sum(last_page - first_page + 1), 0) AS skipped_pages"))
+    report = _write_skipped_pages(crawled, output)
     if strict and report["skipped_pages"]:
         raise IncompleteCrawlError(f"{report['skipped_pages']} pages could not be read; see {output}/skipped_pages.")
     stations = write_parquet(sightings(crawled), f"{output}/stations").selectExpr(
@@ -50,6 +66,39 @@ def collect_crawls(pages: DataFrame, output: str, strict: bool = False) -> JobRe
     return JobResult(stations, report)
 
 
+def list_stations_in(attempts: DataFrame, output: str, scope: Box | int, as_of: datetime) -> JobResult:
+    """Store the ``stations`` of a box or of a country id from recorded listing requests, and the ``skipped_pages``.
+
+    A station that is listed twice counts as it came first. Returns each with whether it is an ``eligible`` monitor.
+    """
+    crawled = materialize(parse_listing(settled_pages(attempts, as_utc(as_of))))
+    listed = keep_first(sightings(crawled).dropna(subset=["id"]), ["id"], SIGHTING_ORDER)
+    chosen = materialize(listed.where(in_box(scope) if isinstance(scope, Box) else F.col("country_id") == scope))
+    stored, skipped = run_together(
+        attempts.sparkSession,
+        lambda: write_parquet(chosen.select(*columns_of("stations")), table_path(output, "stations")).count(),
+        lambda: _write_skipped_pages(crawled, output),
+    )
+    table = chosen.select(
+        "id",
+        "name",
+        "country_id",
+        "coordinates.*",
+        "is_monitor",
+        *(to_time(f"{name}.utc").alias(name) for name in ("datetime_first", "datetime_last")),
+        F.array_size("sensors").alias("sensor_count"),
+        F.coalesce(is_eligible(as_of), F.lit(False)).alias("eligible"),
+    )
+    return JobResult(table, {"stations": stored} | skipped)
+
+
+def export_station_coordinates(grid_stations: DataFrame, output: str) -> JobResult:
+    """Write the grid's coordinate list to ``coordinates`` as CSV, in id order after an unnamed index column."""
+    numbered = number_rows(grid_stations, ["id"]).orderBy("id").selectExpr("position - 1", *columns_of("grid_stations"))
+    listed = numbered.toDF("", "id", "location", "lat", "lon")
+    return JobResult(grid_stations, {"stations": write_csv(listed, f"{output}/coordinates")})
+
+
 def export_eligible_stations(
     stations: DataFrame, output: str, as_of: datetime, country: str = DEFAULT_COUNTRY
 ) -> JobResult:
@@ -67,23 +116,29 @@ def export_eligible_stations(
 def upsert_station_list(pages: DataFrame, stations: DataFrame, output: str) -> JobResult:
     """Update the stored ``station_list`` from crawled pages. On the first run it starts as ``stations``.
 
-    A station's newest sighting replaces all its fields. ``action`` says what this run did to each station.
+    A station's newest sighting replaces all its fields. ``action`` says what all crawls so far have done to each
+    station since the start, so it does not depend on their order or on how they are spread over runs.
     """
     table = SnapshotTable(pages.sparkSession, f"{output}/station_list", _STATION_LIST)
-    if not table.versions():
-        table.replace(0, stations.select("id", "name", "locality", "coordinates.*", "is_monitor"))
     fields = F.struct(*_LISTED_FIELDS)
-    stored = table.read().select("id", fields.alias("old"), F.col("seen").alias("old_seen"))
+    if not table.versions():
+        table.replace(0, stations.select("*", "coordinates.*").withColumn("original", fields))
+    stored = table.read().select("id", "original", fields.alias("old"), F.col("seen").alias("old_seen"))
     crawled = newest_sightings(pages).select("*", "coordinates.*")
     crawled = crawled.select("id", fields.alias("new"), F.struct(*SIGHTING_ORDER).alias("new_seen"))
     merged = stored.join(crawled, "id", "full").withColumn("seen", F.greatest("old_seen", "new_seen"))
-    action = """CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'unseen'
-                     WHEN kept = old THEN 'unchanged' ELSE 'updated' END AS action"""
+    action = """CASE WHEN original IS NULL THEN 'inserted' WHEN seen IS NULL THEN 'unseen'
+                     WHEN kept = original THEN 'unchanged' ELSE 'updated' END AS action"""
     kept = merged.withColumn("kept", F.expr("if(seen = new_seen, new, old)"))
-    table.replace(table.next_version(), kept.selectExpr("id", "kept.*", "seen", action))
-    return JobResult(table.read().drop("seen"))
+    table.replace(table.next_version(), kept.selectExpr("id", "kept.*", "seen", "original", action))
+    return JobResult(table.read().drop("seen", "original"))
 
 
 def load_regions(boundaries: DataFrame, output: str) -> JobResult:
     """Write GeoJSON features as a ``regions`` table of named polygons, and describe each feature."""
     return JobResult(describe_regions(write_parquet(parse_regions(boundaries), f"{output}/regions")))
+
+
+def _write_skipped_pages(crawled: DataFrame, output: str) -> dict[str, int]:
+    skipped = write_table(skipped_pages(crawled), f"{output}/skipped_pages", "csv")
+    return figures(skipped.selectExpr("coalesce(sum(last_page - first_page + 1), 0) AS skipped_pages"))

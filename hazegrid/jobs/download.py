@@ -1,27 +1,30 @@
-"""Downloading from the live station service into a data folder that all other jobs can read."""
+"""Downloading from the station service, or a recording of it, into a data folder that all other jobs can read."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazegrid.functions.geo import WORLD, Box
+from hazegrid.jobs.catalogue import IncompleteCrawlError
 from hazegrid.jobs.result import JobResult, figures
 from hazegrid.operators.stations import pollutant_sensors, select_stations
 from hazegrid.primitives.execution import materialize
 from hazegrid.session import prepare
 from hazegrid.sources.history import HistoryFetch
-from hazegrid.sources.listings import SIGHTING_ORDER, newest_sightings, parse_listing
+from hazegrid.sources.listings import ends_crawl, newest_sightings, parse_listing
 from hazegrid.sources.polls import validation_counts
+from hazegrid.sources.recording import Recording
+from hazegrid.sources.responses import last_page_needed, parse_responses
 from hazegrid.sources.service import Service
-from hazegrid.sources.tables import table_path
+from hazegrid.sources.tables import columns_of, table_path
 from hazegrid.storage.files import write_parquet
 
 
 def download(
     spark: SparkSession,
-    service: Service,
+    service: Service | Recording,
     output: str,
     areas: Sequence[str | int | Box],
     history: tuple[date, date] | None = None,
@@ -33,16 +36,19 @@ def download(
 
     ``city`` and a positive ``cap`` narrow the stations before any of them is asked for. Returns one row per
     station on what was obtained. The steps run one after another because they share the service's rate limit.
+    If a listing cannot be read to its end, the run fails before it has touched the folder. Single pages that failed
+    and parameter polls that were cut short are counted in the report.
     """
 
     def store(rows: DataFrame, table: str) -> DataFrame:
         return write_parquet(rows, table_path(output, table))
 
-    pages = store(service.list_stations(prepare(spark), areas), "location_pages")
-    catalogue = store(newest_sightings(pages).drop(*SIGHTING_ORDER), "stations")
+    pages = service.list_stations(prepare(spark), areas)
+    failed_pages = _failed_pages_of_whole_crawls(pages)
+    catalogue = store(newest_sightings(store(pages, "location_pages")).select(*columns_of("stations")), "stations")
     coordinates = ["id", "name AS location_name", "coordinates.latitude AS lat", "coordinates.longitude AS lon"]
     store(catalogue.selectExpr(*coordinates), "grid_stations")
-    store(service.poll_parameters(spark, datetime.now(timezone.utc) - timedelta(hours=latest_hours)), "parameter_pages")
+    latest = store(service.poll_parameters(spark, service.now() - timedelta(hours=latest_hours)), "parameter_pages")
 
     stations = select_stations(catalogue, None, city, cap)
     polls = store(service.poll_stations(stations), "station_polls")
@@ -56,15 +62,34 @@ def download(
 
     account = materialize(account)
     report = figures(account.selectExpr("count(*) AS stations", "count_if(NOT answered) AS unanswered_stations"))
-    return JobResult(account, report | {"failed_listing_pages": parse_listing(pages).where("NOT good").count()})
+    return JobResult(account, report | {"failed_listing_pages": failed_pages, "polls_cut_short": _cut_short(latest)})
+
+
+def _failed_pages_of_whole_crawls(pages: DataFrame) -> int:
+    """The number of listing pages that failed. Raises an error if a crawl never reached its listing's end."""
+    crawls = parse_listing(pages).groupBy("crawl_id").agg(
+        F.bool_or(ends_crawl()).alias("ended"), F.expr("count_if(NOT good) AS failed")
+    )
+    unfinished, failed = crawls.selectExpr("count_if(NOT ended)", "coalesce(sum(failed), 0)").first()
+    if unfinished:
+        raise IncompleteCrawlError(f"{unfinished} station listings broke off before their end; nothing was stored.")
+    return failed
+
+
+def _cut_short(parameter_pages: DataFrame) -> int:
+    """The number of polls that stop at a failed or missing page instead of an empty one."""
+    pages = materialize(parse_responses(parameter_pages, "value string").withColumn("items", F.size("items")))
+    ends = last_page_needed(pages, "poll_id", "items > 0").withColumnRenamed("last_page", "page")
+    return ends.join(pages.where("good"), ["poll_id", "page"], "anti").count()
 
 
 def _history_account(fetch: HistoryFetch, sensors: DataFrame) -> DataFrame:
     """Per station: its complete and failed histories, the retries they took and the readings they gave."""
     counts = fetch.readings().groupBy("sensor_id").count()
-    return sensors.join(fetch.outcomes(), "sensor_id").join(counts, "sensor_id", "left").groupBy("location_id").agg(
+    histories = sensors.join(fetch.outcomes(), "sensor_id", "left").join(counts, "sensor_id", "left")
+    return histories.groupBy("location_id").agg(
         F.expr("count_if(outcome = 'complete') AS complete_histories"),
-        F.expr("count_if(outcome = 'failed') AS failed_histories"),
+        F.expr("count_if(outcome IS DISTINCT FROM 'complete') AS failed_histories"),
         F.sum("retries").alias("history_retries"),
         F.sum("count").alias("history_readings"),
     )

@@ -1,14 +1,32 @@
 """Recorded attempts at the pages of each sensor's history."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazegrid.functions.cells import to_time
+from hazegrid.functions.cells import to_number, to_time
 from hazegrid.primitives.execution import lookup_table, materialize, with_columns_once
-from hazegrid.sources.responses import HTTP_OK, last_page_needed
+from hazegrid.sources.responses import HTTP_OK, last_page_needed, parse_responses
 
 MAX_ATTEMPTS = 3
 
+_HISTORY_ITEM = "value string, period struct<datetimeFrom struct<local string>, datetime_from struct<local string>>"
+
+
+def parse_history_attempts(attempts: DataFrame) -> DataFrame:
+    """Turn ``history_attempts``, which hold the bodies as they came, into ``history_pages``."""
+
+    def result(item: Column) -> Column:
+        start = F.coalesce(item["period"]["datetimeFrom"], item["period"]["datetime_from"])
+        period = F.struct(start.alias("datetime_from"))
+        return F.struct(to_number(item["value"]).alias("value"), period.alias("period"))
+
+    parsed = parse_responses(attempts, _HISTORY_ITEM)
+    # A body that was cut short counts as no answer. As an empty page it would end the history early.
+    status = f"if(good OR status != {HTTP_OK}, status, NULL) AS status"
+    return parsed.withColumn("results", F.when(F.col("good"), F.transform("items", result))).selectExpr(
+        "sensor_id", "page", "attempt", "page_size", status, "results"
+    )
+
 
 class HistoryFetch:
     """What a reader gets that pages through every sensor's history and tries each page a few times.

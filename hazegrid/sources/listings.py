@@ -1,18 +1,21 @@
 """Pages of the service's station listing."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazegrid.functions.cells import to_flag, to_id, to_number
 from hazegrid.functions.json_fields import json_member, json_text
-from hazegrid.primitives.dedup import keep_last
+from hazegrid.primitives.dedup import keep_first, keep_last
 from hazegrid.primitives.execution import lookup_table, materialize
 from hazegrid.primitives.ordered import over_neighbours
+from hazegrid.sources.history import MAX_ATTEMPTS
 from hazegrid.sources.responses import explode_items, parse_responses
 
 LISTING_ITEM = """
-    id string, name variant, locality variant, country struct<code variant, name variant>, provider variant,
-    isMobile string, isMonitor string, coordinates struct<latitude string, longitude string>,
+    id string, name variant, locality variant, country struct<id string, code variant, name variant>,
+    provider variant, isMobile string, isMonitor string, coordinates struct<latitude string, longitude string>,
     sensors array<struct<id string, parameter struct<id string, name variant, units variant>>>,
     datetimeFirst struct<utc variant>, datetimeLast struct<utc variant>"""
 
@@ -42,7 +45,7 @@ def parse_listing(pages: DataFrame) -> DataFrame:
 
 
 def sightings(parsed: DataFrame) -> DataFrame:
-    """One row per listed item: where it was seen, then the columns of the station catalogue."""
+    """One row per listed item: where it was seen, the columns of the station catalogue, and ``country_id``."""
     country = {"code": json_text("item.country.code"), "name": json_text("item.country.name")}
     coordinates = {axis: to_number(f"item.coordinates.{axis}") for axis in ("latitude", "longitude")}
     columns = {
@@ -57,6 +60,7 @@ def sightings(parsed: DataFrame) -> DataFrame:
         "sensors": F.transform("item.sensors", _sensor),
         "datetime_first": _if_present(F.col("item.datetimeFirst"), utc=json_text("item.datetimeFirst.utc")),
         "datetime_last": _if_present(F.col("item.datetimeLast"), utc=json_text("item.datetimeLast.utc")),
+        "country_id": to_id("item.country.id"),
     }
     return explode_items(parsed, "fetched_at", "crawl_id", "page").withColumns(columns).drop("item")
 
@@ -68,8 +72,31 @@ def newest_sightings(pages: DataFrame) -> DataFrame:
 
 def pages_within_crawl(pages: DataFrame) -> DataFrame:
     """The parsed pages up to the end of their crawl, which is its first good page that is not full."""
-    parsed = materialize(parse_listing(pages))
-    ends = parsed.where("good AND size(items) < page_size").groupBy("crawl_id").agg(F.min("page").alias("last_page"))
+    return _up_to_the_end(materialize(parse_listing(pages)))
+
+
+def settled_pages(attempts: DataFrame, fetched_at: datetime, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """What a reader gets from recorded ``listing_attempts``, as ``location_pages`` with a crawl per area.
+
+    It takes a page's first good attempt, or else the last one that it is allowed. It passes over any page that
+    fails, and stops at the end of the listing.
+    """
+    allowed = attempts.where(f"page >= 1 AND attempt BETWEEN 1 AND {max_attempts}").withColumn("text", F.col("body"))
+    parsed = parse_responses(allowed.withColumnRenamed("area_id", "crawl_id"), "id string")
+    ranked = parsed.withColumn("rank", F.expr("struct(NOT good, if(good, attempt, -attempt))"))
+    pages = _up_to_the_end(materialize(keep_first(ranked, ["crawl_id", "page"], ["rank"])))
+    return pages.withColumn("fetched_at", F.lit(fetched_at)).selectExpr(
+        "crawl_id", "page", "page_size", "fetched_at", "status", "text AS body"
+    )
+
+
+def ends_crawl() -> Column:
+    """Whether a parsed page is the last of its listing: good, and not full."""
+    return F.expr("good AND size(items) < page_size")
+
+
+def _up_to_the_end(parsed: DataFrame) -> DataFrame:
+    ends = parsed.where(ends_crawl()).groupBy("crawl_id").agg(F.min("page").alias("last_page"))
     bounded = parsed.join(lookup_table(ends), "crawl_id", "left")
     return bounded.where("page <= coalesce(last_page, page)").drop("last_page")
 

@@ -9,7 +9,7 @@ import math
 import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 from http.client import HTTPException
 from itertools import chain, count, islice
 from urllib.error import HTTPError
@@ -18,18 +18,17 @@ from urllib.request import Request, urlopen
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hazegrid.functions.cells import to_number
 from hazegrid.functions.clock import as_utc
 from hazegrid.functions.geo import Box
 from hazegrid.functions.vocabulary import GRID_POLLUTANTS
 from hazegrid.primitives.execution import materialize
-from hazegrid.sources.history import MAX_ATTEMPTS
-from hazegrid.sources.responses import HTTP_OK, parse_responses
+from hazegrid.sources.history import MAX_ATTEMPTS, parse_history_attempts
+from hazegrid.sources.responses import HTTP_OK
 
 # Sends (url, headers, timeout) and returns (status, body). Both are None if no answer came.
 Transport = Callable[[str, dict[str, str], float], tuple[int | None, str | None]]
@@ -39,12 +38,10 @@ _WORTH_RETRYING = (None, HTTP_OK, 408, 429, 500, 502, 503, 504)
 
 # ``listing_id`` and ``sent_at`` are microseconds since 1970. ``final`` marks the last attempt at a page.
 _ATTEMPTS = """
-    key bigint, listing_id bigint, page int, attempt int, sent_at bigint, status int, body string, final boolean"""
+    key bigint, listing_id bigint, page int, page_size int, attempt int, sent_at bigint, status int, body string,
+    final boolean"""
 _ATTEMPTS_PER_BATCH = 100
 
-_HISTORY_ITEM = """
-    value string, period struct<datetimeFrom struct<local string>, datetime_from struct<local string>>"""
-
 
 def http_get(url: str, headers: dict[str, str], timeout: float) -> tuple[int | None, str | None]:
     """The standard transport. Its headers are not passed on to wherever the service redirects."""
@@ -62,10 +59,13 @@ def http_get(url: str, headers: dict[str, str], timeout: float) -> tuple[int | N
 
 @dataclass(frozen=True)
 class _Paging:
-    """How a listing is paged. It ends with the first page that has fewer than ``full_from`` items."""
+    """How a listing is paged. It ends with the first page that is not full or, if ``until_empty``, has no items.
+
+    What is full depends on the page size that the service says it applied, which may be below the one asked for.
+    """
 
     page_size: int
-    full_from: int
+    until_empty: bool = False
     failed_pages_allowed: int = 0
     max_pages: int | None = None
 
@@ -85,23 +85,26 @@ class Service:
     timeout_seconds: float = 30.0
     max_attempts: int = MAX_ATTEMPTS
     retry_seconds: float = 10.0
+    failed_pages_allowed: int = 25
     transport: Transport = http_get
 
+    def now(self) -> datetime:
+        """The moment that the answers are from."""
+        return datetime.now(timezone.utc)
+
     def list_stations(
         self, spark: SparkSession, areas: Sequence[str | int | Box], page_size: int = 100, max_pages: int | None = None
     ) -> DataFrame:
         """``location_pages``, a crawl per area: an ISO country code, the service's country id, or a box.
 
-        A crawl runs to the listing's end unless ``max_pages`` is given. It passes over a page that fails, but gives
-        up after three in a row.
+        A crawl runs to the listing's end unless ``max_pages`` is given. It passes over pages that fail. Only after
+        more than ``failed_pages_allowed`` in a row does it take the service for dead and stop short of the end.
         """
         paths = F.lit([f"/locations?{urlencode(_area_filter(area))}" for area in areas]).cast("array<string>")
         requests = spark.range(1).select(F.posexplode(paths).alias("key", "path"))
-        paging = _Paging(page_size, full_from=page_size, failed_pages_allowed=2, max_pages=max_pages)
+        paging = _Paging(page_size, failed_pages_allowed=self.failed_pages_allowed, max_pages=max_pages)
         pages = self._fetch(requests, paging).where("final")
-        return pages.selectExpr(
-            "listing_id AS crawl_id", "page", f"{page_size} AS page_size", "fetched_at", "status", "body"
-        )
+        return pages.selectExpr("listing_id AS crawl_id", "page", "page_size", "fetched_at", "status", "body")
 
     def poll_stations(self, stations: DataFrame, parameters: Sequence[str] = ()) -> DataFrame:
         """``station_polls``: the latest readings of each station ``id``, optionally of some parameters only."""
@@ -118,7 +121,7 @@ class Service:
         paths = {number: f"/parameters/{number}/latest?{query}" for number in pollutants.values()}
         listed = F.map_from_arrays(F.lit(list(paths)), F.lit(list(paths.values())))
         requests = spark.range(1).select(F.explode(listed).alias("key", "path"))
-        return self._fetch(requests, _Paging(page_size, full_from=1)).where("final").selectExpr(
+        return self._fetch(requests, _Paging(page_size, until_empty=True)).where("final").selectExpr(
             "listing_id AS poll_id",
             "page",
             "int(key) AS parameter_id",
@@ -132,22 +135,7 @@ class Service:
         query = urlencode({"datetime_from": since, "datetime_to": until})
         path = F.concat(F.lit("/sensors/"), F.col("sensor_id").cast("string"), F.lit(f"/measurements?{query}"))
         requests = sensors.select(F.col("sensor_id").alias("key"), path.alias("path")).distinct()
-        attempts = parse_responses(self._fetch(requests, _Paging(page_size, page_size)), _HISTORY_ITEM)
-
-        def result(item: Column) -> Column:
-            start = F.coalesce(item["period"]["datetimeFrom"], item["period"]["datetime_from"])
-            period = F.struct(start.alias("datetime_from"))
-            return F.struct(to_number(item["value"]).alias("value"), period.alias("period"))
-
-        # A body that was cut short counts as no answer. As an empty page it would end the history early.
-        return attempts.withColumn("results", F.when(F.col("good"), F.transform("items", result))).selectExpr(
-            "key AS sensor_id",
-            "page",
-            "attempt",
-            f"{page_size} AS page_size",
-            f"if(good OR status != {HTTP_OK}, status, NULL) AS status",
-            "results",
-        )
+        return parse_history_attempts(self._fetch(requests, _Paging(page_size)).withColumnRenamed("key", "sensor_id"))
 
     def _fetch(self, requests: DataFrame, paging: _Paging | None) -> DataFrame:
         """Send the requests (key, path). The answers are materialized, so that using them sends nothing again."""
@@ -179,12 +167,13 @@ class _Connection:
             url = self.service.base_url + path + (f"&limit={paging.page_size}&page={page}" if paging else "")
             for attempt in self._attempts(url):
                 listing_id = listing_id or attempt["sent_at"]
-                yield {"key": key, "listing_id": listing_id, "page": page, **attempt}
+                size = paging and (attempt["limit"] or paging.page_size)
+                yield {"key": key, "listing_id": listing_id, "page": page, "page_size": size, **attempt}
             items = attempt["items"]
             failed_in_a_row = failed_in_a_row + 1 if items is None else 0
             if not paging or page == paging.max_pages or failed_in_a_row > paging.failed_pages_allowed:
                 return
-            if items is not None and items < paging.full_from:
+            if items is not None and items < (1 if paging.until_empty else size):
                 return
 
     def _attempts(self, url: str) -> Iterator[dict]:
@@ -193,9 +182,10 @@ class _Connection:
             status, body = self.service.transport(url, self.headers, self.service.timeout_seconds)
             if status in _REFUSED_KEY:
                 raise PermissionError(f"The service refused the API key with status {status}.")
-            items = _count_items(body) if status == HTTP_OK else None
+            items, limit = _measure_page(body if status == HTTP_OK else None)
             final = items is not None or status not in _WORTH_RETRYING or attempt == self.service.max_attempts
-            yield dict(attempt=attempt, sent_at=sent_at, status=status, body=body, items=items, final=final)
+            answer = dict(status=status, body=body, items=items, limit=limit)
+            yield dict(answer, attempt=attempt, sent_at=sent_at, final=final)
             if final:
                 return
             time.sleep(self.service.retry_seconds)
@@ -209,13 +199,16 @@ class _Connection:
         return round(self.last_slot / rate * 1e6)
 
 
-def _count_items(body: str | None) -> int | None:
-    """The number of items in a body; None unless it is a JSON object."""
+def _measure_page(body: str | None) -> tuple[int | None, int | None]:
+    """The number of items in a body, None unless it is a JSON object, and the page size that it states, if any."""
     try:
-        results = json.loads(body or "").get("results")
+        document = json.loads(body or "")
+        results, meta = document.get("results"), document.get("meta")
     except (ValueError, AttributeError):
-        return None
-    return len(results) if isinstance(results, list) else 0
+        return None, None
+    limit = meta.get("limit") if isinstance(meta, dict) else None
+    is_size = isinstance(limit, int) and 0 < limit < 2**31
+    return len(results) if isinstance(results, list) else 0, int(limit) if is_size else None
 
 
 def _area_filter(area: str | int | Box) -> dict[str, str | int]:

@@ -1,6 +1,7 @@
 """The input tables and their schemas. A data folder holds each as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hazegrid.session import prepare
 from hazegrid.storage.folders import Folder
@@ -29,6 +30,9 @@ SCHEMAS = {
     "history_pages": """
         sensor_id bigint, page int, attempt int, page_size int, status int,
         results array<struct<value double, period struct<datetime_from struct<local string>>>>""",
+    # Recorded requests, one row per attempt at a page, with the page size that the service applied.
+    "listing_attempts": "area_id bigint, page int, attempt int, page_size int, status int, body string",
+    "history_attempts": "sensor_id bigint, page int, attempt int, page_size int, status int, body string",
     # Lines of wide CSV files, with a column per station name or per station id.
     "export_lines": "file_id bigint, line_no bigint, line string",
     "pollutant_lines": "file_id bigint, line_no bigint, parameter string, line string",
@@ -44,6 +48,8 @@ _SPREAD_BY = {
     "location_pages": ["crawl_id", "page"],
     "station_polls": [],
     "parameter_pages": ["poll_id", "page"],
+    "listing_attempts": ["area_id", "page"],
+    "history_attempts": ["sensor_id", "page"],
     "export_lines": ["file_id", "line_no"],
     "pollutant_lines": ["file_id", "line_no"],
     "boundaries": ["feature_id"],
@@ -55,6 +61,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def columns_of(name: str) -> list[str]:
+    """The names of an input table's columns."""
+    return StructType.fromDDL(SCHEMAS[name]).fieldNames()
+
+
 def load_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read an input table with its declared schema.
 
