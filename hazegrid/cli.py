@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from hazegrid.functions.geo import Box
-from hazegrid.jobs import archive, audit, catalogue, gap_filling, grids, harmonize, history, ingest, snapshot
+from hazegrid.jobs import archive, audit, catalogue, gap_filling, grids, harmonize, history, ingest, loading, snapshot
 from hazegrid.jobs.download import download
 from hazegrid.jobs.result import JobResult
 from hazegrid.operators.stations import DEFAULT_COUNTRY
@@ -21,7 +21,7 @@ from hazegrid.session import build_session
 from hazegrid.sources.geojson import read_feature_collections
 from hazegrid.sources.raw import read_raw_csv
 from hazegrid.sources.service import Service
-from hazegrid.sources.tables import load_table, table_path
+from hazegrid.sources.tables import SCHEMAS, load_table, table_path
 from hazegrid.sources.text_files import read_export_files, read_pollutant_files, read_station_coordinates
 from hazegrid.spatial.grid import Grid
 from hazegrid.storage.files import FILE_FORMATS, write_table
@@ -37,11 +37,15 @@ JOBS = {
     "ingest-clean": (ingest.ingest_and_clean, "station_polls", "stations"),
     "harmonize": (harmonize.harmonize_raw, "raw_readings"),
     "exports-to-report": (harmonize.exports_to_frequency_report, "export_lines"),
+    "analyse-exports": (loading.analyse_exports, "export_lines"),
+    "link-exports": (loading.link_exports, "export_lines", "stations"),
     "rollups": (harmonize.build_rollups, "raw_readings"),
     "audit": (audit.audit_quality, "raw_readings"),
     "clean": (audit.write_cleaned, "raw_readings"),
     "resolve-repeats": (audit.resolve_repeated_timestamps, "measurements"),
     "crawl": (catalogue.collect_crawls, "location_pages"),
+    "list-stations": (catalogue.list_stations_in, "listing_attempts"),
+    "export-coordinates": (catalogue.export_station_coordinates, "grid_stations"),
     "eligible": (catalogue.export_eligible_stations, "stations"),
     "upsert-stations": (catalogue.upsert_station_list, "location_pages", "stations"),
     "regions": (catalogue.load_regions, "boundaries"),
@@ -50,6 +54,7 @@ JOBS = {
     "history-wide": (history.export_wide_histories, "history_pages", "stations"),
     "grid": (grids.grid_pollutant_files, "pollutant_lines", "grid_stations"),
     "history-grid": (grids.grid_histories, "history_pages", "stations", "grid_stations"),
+    "map-layers": (grids.build_map_layers, "stored_grids"),
     "archive": (archive.archive_sources, "raw_readings", "station_polls", "stations", "export_lines"),
     "merge-polls": (archive.merge_polls, "station_polls", "raw_readings"),
     "refresh-daily": (archive.refresh_daily_rollup, "measurements"),
@@ -77,6 +82,7 @@ FILE_INPUTS = {
     "pollutant_lines": ("--pollutant-files", read_pollutant_files),
     "grid_stations": ("--coordinates-csv", read_station_coordinates),
     "boundaries": ("--geojson", read_feature_collections),
+    "stored_grids": ("--grids", grids.read_stored_grids),
 }
 
 
@@ -91,6 +97,11 @@ def parse_grid(text: str) -> Grid:
     return Grid.covering(parse_box(box), float(step))
 
 
+def parse_scope(text: str) -> Box | int:
+    """A box, or else the service's id of a country."""
+    return parse_box(text) if "," in text else int(text)
+
+
 def parse_pollutants(text: str) -> dict[str, int]:
     """Pollutants and their service ids from ``pm25=2,o3=3``."""
     return {name: int(number) for name, number in (pair.split("=") for pair in text.split(","))}
@@ -111,9 +122,10 @@ OPTIONS = {
     "until": {"type": date.fromisoformat, "help": "first day after the period"},
     "hours": {"type": float, "help": "how far back readings count"},
     "box": {"type": parse_box, "help": "min_lon,min_lat,max_lon,max_lat"},
+    "scope": {"type": parse_scope, "help": "min_lon,min_lat,max_lon,max_lat, or the id of a country"},
     "grid": {"type": parse_grid, "help": "min_lon,min_lat,max_lon,max_lat,step"},
     "pollutants": {"type": parse_pollutants, "help": "names and service ids, as in pm25=2,o3=3"},
-    "loads": {"type": date.fromisoformat, "nargs": "+", "help": "dates of receipt to apply; all if not given"},
+    "loads": {"type": date.fromisoformat, "nargs": "+", "help": "complete dates of receipt; all rows if not given"},
     "threshold": {"type": float, "help": "PM2.5 level above which a reading is high"},
 }
 
@@ -170,6 +182,7 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--connections", type=int, default=Service.connections)
 
     add("ingest", ingest.ingest, ["export_lines", "station_polls", "stations"], _run_ingest)
+    add("measurements", loading.build_measurements, ["raw_readings", "history_pages", "stations"], _run_loading)
     for name, (job, *tables) in JOBS.items():
         add(name, job, tables, partial(_run_job, job, tables))
     for name, (job, *tables) in STREAMS.items():
@@ -194,13 +207,23 @@ def _run_job(
 
 
 def _run_ingest(spark: SparkSession, options: argparse.Namespace) -> dict:
-    exports = _location(options, "export_lines")
-    has_exports = exports is not None and Folder(spark, exports).exists()
+    has_exports = _is_present(spark, options, "export_lines")
     open_exports = partial(_open_table, spark, options, "export_lines") if has_exports else None
     open_service = partial(_open_tables, spark, options, "station_polls", "stations")
     return ingest.ingest(open_exports, open_service, options.output, **_settings(options)).report
 
 
+def _run_loading(spark: SparkSession, options: argparse.Namespace) -> dict:
+    raw, attempts, stations = (
+        _open_table(spark, options, table) if _is_present(spark, options, table) else None
+        for table in ("raw_readings", "history_pages", "stations")
+    )
+    if raw is None and (attempts is None or options.raw_readings):
+        raise FileNotFoundError("This command needs raw readings or history_pages; see --raw-csv and --data.")
+    listed = spark.createDataFrame([], SCHEMAS["stations"]) if stations is None else stations
+    return loading.build_measurements(raw, attempts, listed, options.output).report
+
+
 def _run_stream(job_class: type, tables: Sequence[str], spark: SparkSession, options: argparse.Namespace) -> dict:
     job = job_class(spark, options.output, *_open_tables(spark, options, *tables), **_settings(options))
     stream = job.start(job.open_source(options.landing, options.files_per_batch), options.every)
@@ -221,6 +244,11 @@ def _location(options: argparse.Namespace, table: str) -> str | None:
     return getattr(options, table, None) or (options.data and table_path(options.data, table))
 
 
+def _is_present(spark: SparkSession, options: argparse.Namespace, table: str) -> bool:
+    location = _location(options, table)
+    return location is not None and Folder(spark, location).exists()
+
+
 def _open_table(spark: SparkSession, options: argparse.Namespace, table: str) -> DataFrame:
     if not (location := _location(options, table)):
         raise FileNotFoundError(f"This command needs the table {table}; give its folder with --data.")

@@ -3,7 +3,7 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazegrid.jobs.history import station_histories
@@ -18,7 +18,8 @@ from hazegrid.storage.folders import Folder
 MAPPED_POLLUTANTS = ("pm25", "pm10", "o3")
 
 _STORED_HISTORY = "datetime string, location_id bigint, value double, datetime_utc timestamp, parameter string"
-_STORED_GRID = "time timestamp, lat_idx int, lon_idx int, value double, parameter string, date date"
+_STORED_GRID = """
+    time timestamp, lat_idx int, lon_idx int, value double, lat double, lon double, parameter string, date date"""
 
 
 def grid_pollutant_files(lines: DataFrame, grid_stations: DataFrame, output: str, grid: Grid = CITY_GRID) -> JobResult:
@@ -46,7 +47,7 @@ def grid_histories(
     until: date,
     grid: Grid = CITY_GRID,
 ) -> JobResult:
-    """Store the stations' ``history``, then its ``grids``, partitioned by pollutant and date.
+    """Store the stations' ``history``, then its ``grids`` with coordinates, partitioned by pollutant and date.
 
     Started again on the same folder, it keeps the history and the pollutants that were finished.
     """
@@ -59,16 +60,32 @@ def grid_histories(
 
     def grid_pollutant(name: str) -> None:
         own, target = entries.where(F.col("parameter") == name), grids / f"parameter={name}"
-        cells = hourly_grids(own, own, grid_stations, grid).drop("parameter")
+        cells = hourly_grids(own, own, grid_stations, grid).drop("parameter").withColumns(grid.coordinates())
         write_parquet(cells.withColumn("date", F.to_date("time")), target.path, ["date"])
         target.mark_finished()
 
     pending = [name for name in MAPPED_POLLUTANTS if not (grids / f"parameter={name}").is_finished()]
     run_together(spark, *(partial(grid_pollutant, name) for name in pending))
-    stored = spark.read.schema(_STORED_GRID).parquet(grids.path).select("parameter", "time", *CELL, "value")
+    stored = read_stored_grids(spark, grids.path).select("parameter", "time", *CELL, "value")
     return JobResult(stored, {"gridded_pollutants": pending})
 
 
+def read_stored_grids(spark: SparkSession, path: str) -> DataFrame:
+    """The hourly ``grids`` that ``grid_histories`` stored."""
+    return spark.read.schema(_STORED_GRID).parquet(path)
+
+
+def build_map_layers(stored_grids: DataFrame, output: str) -> JobResult:
+    """Turn stored hourly grids into daily map ``layers``, partitioned by pollutant and UTC day.
+
+    Each cell has its hours with a value, their mean and their peak. The files say all about the mesh that is needed.
+    """
+    cells = stored_grids.groupBy("parameter", F.col("date").alias("day"), *CELL, "lat", "lon").agg(
+        F.count("value").alias("hour_count"), F.avg("value").alias("mean_value"), F.max("value").alias("peak_value")
+    )
+    return JobResult(write_parquet(cells, f"{output}/layers", ["parameter", "day"]))
+
+
 def _for_storage(cells: DataFrame) -> DataFrame:
     floats = {name: F.col(name).cast("float") for name, kind in cells.dtypes if kind == "double"}
     return cells.withColumns({**floats, "date": F.to_date("time")})

@@ -1,6 +1,6 @@
 """Episodes: runs of consecutive hours with high PM2.5. A missing or lower hour ends a run."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazegrid.functions.clock import hour_start
@@ -18,12 +18,17 @@ def _high_runs(hours: DataFrame, place: str, threshold: float) -> DataFrame:
 
 def station_episodes(feed: DataFrame, threshold: float = HIGH_PM25) -> DataFrame:
     """Each station's episodes, with their mean relative to that of all station-hours in the network."""
-    hours = materialize(pm25_hours(feed))
+    return episodes_in(materialize(pm25_hours(feed)), threshold)
+
+
+def episodes_in(hours: DataFrame, threshold: float = HIGH_PM25, *more: Column) -> DataFrame:
+    """The same for any table of (location_id, hour, value), with ``more`` aggregates over an episode's hours."""
     runs = _high_runs(hours, "location_id", threshold).groupBy("location_id", "run")
     episodes = runs.agg(
         hour_start(F.min("hour")).alias("episode_start"),
         hour_start(F.max("hour") + 1).alias("episode_end"),
         F.count("*").alias("duration_hours"),
+        *more,
         F.max("value").alias("peak_value"),
         F.avg("value").alias("mean_value"),
     )

@@ -6,7 +6,11 @@ in ``_sql`` that states the same results in plain DuckDB SQL, as a specification
 
 from datetime import date, datetime, timezone
 
-# The standard settings: the moment that counts as "now", the period of histories, and the city on display.
+# The standard settings: the moment that counts as "now", the period of histories, the city on display and its zone.
 AS_OF = datetime(2026, 1, 8, tzinfo=timezone.utc)
 HISTORY_SINCE, HISTORY_UNTIL = date(2026, 1, 1), date(2026, 3, 25)
 CITY = "Tarvanpur"
+LOCAL_ZONE = "Asia/Kolkata"
+
+# The service's id for India.
+COUNTRY_ID = 9

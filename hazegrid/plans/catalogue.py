@@ -1,12 +1,17 @@
 """Queries on the station catalogue."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from hazegrid.jobs import catalogue
+from hazegrid.functions.geo import STUDY_AREA, Box
+from hazegrid.jobs import catalogue, loading
 from hazegrid.operators.stations import pollutant_sensors, search_stations
-from hazegrid.plans import AS_OF, CITY
+from hazegrid.plans import AS_OF, CITY, COUNTRY_ID
+from hazegrid.primitives.execution import run_together
 from hazegrid.session import scratch_folder
 from hazegrid.sources.tables import load_table, load_tables
+from hazegrid.sources.text_files import read_station_list
 
 
 def crawl_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +39,28 @@ def upsert_station_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station list after newer crawls were applied, with what happened to each station."""
     pages, stations = load_tables(spark, data_dir, "location_pages", "stations")
     return catalogue.upsert_station_list(pages, stations, scratch_folder(spark, "catalogue")).table
+
+
+def list_stations_scoped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations that the recorded listing has in the study area and in the country, with the eligible marked."""
+    attempts = load_table(spark, data_dir, "listing_attempts")
+
+    def listed(name: str, scope: Box | int) -> DataFrame:
+        stations = catalogue.list_stations_in(attempts, scratch_folder(spark, "listing"), scope, AS_OF).table
+        return stations.selectExpr(f"'{name}' AS scope", "*")
+
+    by_box, by_id = run_together(spark, partial(listed, "box", STUDY_AREA), partial(listed, "country", COUNTRY_ID))
+    return by_box.union(by_id)
+
+
+def link_export_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station names of the wide exports, each with the catalogue station that it matches, if just one does."""
+    lines, stations = load_tables(spark, data_dir, "export_lines", "stations")
+    return loading.link_exports(lines, stations, scratch_folder(spark, "links")).table
+
+
+def scan_stations_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grid's coordinate list after being written as CSV with an index column and read back typed."""
+    output = scratch_folder(spark, "coordinates")
+    catalogue.export_station_coordinates(load_table(spark, data_dir, "grid_stations"), output)
+    return read_station_list(spark, f"{output}/coordinates")

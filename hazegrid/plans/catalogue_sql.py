@@ -2,6 +2,7 @@
 
 from hazegrid.plans.common_sql import (
     IN_BOX,
+    ON_GLOBE,
     POLLUTANT_IDS,
     SENSOR_ENTRIES,
     SIX_POLLUTANTS,
@@ -12,7 +13,9 @@ from hazegrid.plans.common_sql import (
     number,
     responses,
     time,
+    trim,
 )
+from hazegrid.plans.ingestion_sql import INGEST_WIDE
 
 _SIGHTINGS = f"""
 {responses("location_pages")},
@@ -64,3 +67,47 @@ UNION ALL SELECT *, 'inserted' FROM crawled ANTI JOIN stored USING (id)
 UNION ALL SELECT *, 'unchanged' FROM (FROM crawled INTERSECT FROM stored)
 UNION ALL SELECT *, 'updated' FROM (FROM crawled EXCEPT FROM stored) SEMI JOIN stored USING (id)
 """
+
+LIST_STATIONS_SCOPED = f"""
+WITH {responses("listing_attempts")},
+answered AS (
+    SELECT area_id, page, attempt, len(items) < page_size AS short FROM responses
+    WHERE good AND page >= 1 AND attempt BETWEEN 1 AND 3
+    QUALIFY attempt = min(attempt) OVER (PARTITION BY area_id, page)),
+pages_read AS (
+    FROM answered a WHERE NOT EXISTS (FROM answered b WHERE b.area_id = a.area_id AND b.page < a.page AND b.short)),
+listed AS (
+    SELECT {identifier(json_field("id"))} AS id, {json_text("name")} AS name,
+           {identifier(json_field("country.id"))} AS country_id, {number(json_field("coordinates.latitude"))} AS lat,
+           {number(json_field("coordinates.longitude"))} AS lon, {flag(json_field("isMonitor"))} AS is_monitor,
+           {time(json_text("datetimeFirst.utc"))} AS datetime_first,
+           {time(json_text("datetimeLast.utc"))} AS datetime_last,
+           CASE WHEN json_type(item, '$.sensors') = 'ARRAY' THEN json_extract(item, '$.sensors[*]') END AS sensors
+    FROM items SEMI JOIN pages_read USING (area_id, page, attempt) WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY area_id, page, position) = 1)
+SELECT scope, id, name, country_id, lat AS latitude, lon AS longitude, is_monitor, datetime_first, datetime_last,
+       len(sensors)::INT AS sensor_count,
+       (is_monitor AND list_has_all([{json_text("parameter.name", "s")} FOR s IN sensors], {SIX_POLLUTANTS})
+        AND len([s FOR s IN sensors IF json_type(s, '$.parameter') IS DISTINCT FROM 'OBJECT']) = 0
+        AND datetime_last >= '2026-01-07' AND datetime_first <= '2025-01-08') IS TRUE AS eligible
+FROM listed, (VALUES ('box'), ('country')) AS scopes(scope)
+WHERE CASE scope WHEN 'box' THEN {IN_BOX} ELSE country_id = 9 END
+"""
+
+LINK_EXPORT_STATIONS = f"""
+WITH names AS (SELECT location_id, location_name, count(*) AS reading_count FROM ({INGEST_WIDE}) GROUP BY ALL),
+counted AS (
+    SELECT names.*, count(id) AS candidate_count, CASE WHEN count(id) = 1 THEN min(id) END AS station_id
+    FROM names LEFT JOIN stations ON lower({trim("location_name")}) = nullif(lower({trim("name")}), '') GROUP BY ALL)
+SELECT location_id, location_name, reading_count, candidate_count,
+       CASE candidate_count WHEN 0 THEN 'unmatched' WHEN 1 THEN 'matched' ELSE 'ambiguous' END AS link,
+       station_id, locality, coordinates.latitude, coordinates.longitude
+FROM counted LEFT JOIN stations ON id = station_id
+"""
+
+SCAN_STATIONS_CSV = f"""
+SELECT id, row_number() OVER (ORDER BY id) - 1 AS row_index, nullif(location_name, '') AS location_name,
+       CASE WHEN isfinite(lat) THEN lat END AS lat, CASE WHEN isfinite(lon) THEN lon END AS lon,
+       ({ON_GLOBE}) IS TRUE AS usable
+FROM grid_stations
+"""

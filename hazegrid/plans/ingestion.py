@@ -5,21 +5,35 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazegrid.jobs import archive, history, ingest, snapshot
+from hazegrid.jobs import archive, download, history, ingest, loading, snapshot
 from hazegrid.operators.quality import table_summary
 from hazegrid.operators.stations import select_stations
-from hazegrid.plans import HISTORY_SINCE, HISTORY_UNTIL
+from hazegrid.plans import AS_OF, HISTORY_SINCE, HISTORY_UNTIL
 from hazegrid.primitives.execution import run_together
 from hazegrid.session import scratch_folder
 from hazegrid.sources.history import HistoryFetch
 from hazegrid.sources.polls import polls_of, unvalidated_rows, validation_counts
 from hazegrid.sources.raw import read_raw_csv, typed, typed_with_junk_count
+from hazegrid.sources.recording import Recording
 from hazegrid.sources.tables import load_table, load_tables
 from hazegrid.sources.text_files import read_pollutant_files
 from hazegrid.sources.wide import pollutant_cells
 from hazegrid.storage.files import write_csv
 
 
+def live_service_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The download job, answered from the recorded requests: per station, the latest readings and histories it got."""
+    recorded = load_tables(spark, data_dir, "listing_attempts", "station_polls", "parameter_pages", "history_attempts")
+    service, output = Recording(*recorded, AS_OF), scratch_folder(spark, "download")
+    return download.download(spark, service, output, areas=(), history=(HISTORY_SINCE, HISTORY_UNTIL)).table
+
+
+def build_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw reading and history result in standard form, with whether it was loaded as a measurement."""
+    sources = load_tables(spark, data_dir, "raw_readings", "history_pages", "stations")
+    return loading.build_measurements(*sources, scratch_folder(spark, "measurements")).table
+
+
 def ingest_api(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service's latest readings for the country's stations, validated and without repeats."""
     polls, stations = load_tables(spark, data_dir, "station_polls", "stations")
@@ -33,23 +47,18 @@ def ingest_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which source the ingest entry point takes under each setting, and the raw table it then delivers."""
-    settings_by_source: dict[str, list[tuple[bool, bool]]] = {}
-    for setting in product((False, True), repeat=2):
-        settings_by_source.setdefault(ingest.choose_source(*setting), []).append(setting)
 
-    def describe(settings: list[tuple[bool, bool]]) -> DataFrame:
-        force_api, file_present = settings[0]
+    def describe(force_api: bool, file_present: bool) -> DataFrame:
         result = ingest.ingest(
             partial(load_table, spark, data_dir, "export_lines") if file_present else None,
             partial(load_tables, spark, data_dir, "station_polls", "stations"),
             scratch_folder(spark, "ingest"),
             force_api,
         )
-        listed = ", ".join(f"{forced}, {present}" for forced, present in settings)
-        each_setting = f"stack({len(settings)}, {listed}) AS (force_api, file_present)"
-        return table_summary(result.table).selectExpr(each_setting, f"'{result.report['source']}' AS source", "*")
+        setting = f"{force_api} AS force_api", f"{file_present} AS file_present"
+        return table_summary(result.table).selectExpr(*setting, f"'{result.report['source']}' AS source", "*")
 
-    runs = (partial(describe, settings) for settings in settings_by_source.values())
+    runs = (partial(describe, *setting) for setting in product((False, True), repeat=2))
     return reduce(DataFrame.union, run_together(spark, *runs))
 
 

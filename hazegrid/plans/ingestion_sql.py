@@ -1,6 +1,7 @@
 """DuckDB SQL that specifies the results of the ingestion queries."""
 
 from hazegrid.plans.common_sql import (
+    CATALOGUED,
     IN_BOX,
     LABELS,
     POLLUTANT_IDS,
@@ -8,6 +9,7 @@ from hazegrid.plans.common_sql import (
     TYPED_COLUMNS,
     TYPED_RAW,
     flag,
+    harmonized,
     identifier,
     json_field,
     json_text,
@@ -162,6 +164,36 @@ SELECT sensor_id, CASE WHEN complete THEN 'complete' ELSE 'failed' END AS outcom
 FROM progress LEFT JOIN history USING (sensor_id) GROUP BY ALL
 """
 
+BUILD_MEASUREMENTS = f"""
+WITH {TYPED_RAW}, {_HISTORIES}, {CATALOGUED},
+sources AS (
+    SELECT 'raw' AS source, [0, ingest_seq] AS place, location_id, sensor_id, datetime_utc, value,
+           coalesce(nullif(parameter, ''), entry.name) AS parameter, coalesce(nullif(units, ''), entry.units) AS units
+    FROM typed LEFT JOIN catalogued USING (sensor_id)
+    UNION ALL
+    SELECT 'history', [1, sensor_id, page, place], listed_at, sensor_id, instant, value, entry.name, entry.units
+    FROM history LEFT JOIN catalogued USING (sensor_id)),
+{harmonized("sources")},
+standard AS (
+    SELECT row_number() OVER (ORDER BY place) AS ingest_seq, source, location_id, sensor_id,
+           parameter_normalized AS parameter,
+           CASE WHEN isfinite(value_standardized) THEN unit_standard ELSE 'unknown' END AS unit, datetime_utc,
+           CASE WHEN isfinite(value_standardized) THEN value_standardized END AS value
+    FROM harmonized),
+judged AS (
+    SELECT *, CASE WHEN location_id IS NULL OR sensor_id IS NULL THEN 'no_id' WHEN datetime_utc IS NULL THEN 'no_time'
+                   WHEN value IS NULL THEN 'no_value' WHEN parameter IN ('unknown', '') THEN 'no_parameter'
+                   WHEN unit IN ('unknown', '') THEN 'no_unit' END AS fault
+    FROM standard),
+commonest AS (
+    SELECT parameter, unit AS usual FROM judged WHERE fault IS NULL GROUP BY parameter, unit
+    QUALIFY row_number() OVER (PARTITION BY parameter ORDER BY count(*) DESC, unit) = 1)
+SELECT judged.* EXCLUDE (fault),
+       coalesce(fault, CASE WHEN unit = coalesce(target, usual) THEN 'loaded' ELSE 'other_unit' END) AS status
+FROM judged LEFT JOIN commonest USING (parameter)
+LEFT JOIN (SELECT DISTINCT parameter_normalized AS parameter, target FROM rules) USING (parameter)
+"""
+
 HISTORY_ENTRIES = f"""
 {_HISTORIES}, {SENSOR_ENTRIES},
 wide AS (

@@ -22,6 +22,14 @@ def history_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return grids.grid_histories(*tables, scratch_folder(spark, "grid"), HISTORY_SINCE, HISTORY_UNTIL).table
 
 
+def grid_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily map layers per pollutant, made from nothing but the stored hourly grids of the histories."""
+    tables = load_tables(spark, data_dir, "history_pages", "stations", "grid_stations")
+    output = scratch_folder(spark, "grid")
+    grids.grid_histories(*tables, output, HISTORY_SINCE, HISTORY_UNTIL)
+    return grids.build_map_layers(grids.read_stored_grids(spark, f"{output}/grids"), output).table
+
+
 def align_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reporting stations matched to the grid's coordinate list, showing what the grid would lose."""
     return mapping.align_stations(*load_tables(spark, data_dir, "measurements", "grid_stations"))

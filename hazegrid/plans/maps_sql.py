@@ -46,6 +46,13 @@ WITH {HISTORY_ENTRIES}, {_GAP_FREE_GRIDS}
 SELECT parameter, time, lat_idx, lon_idx, value FROM grids
 """
 
+GRID_MAP_LAYER = f"""
+WITH {HISTORY_ENTRIES}, {_GAP_FREE_GRIDS}
+SELECT parameter, time::DATE AS day, lat_idx, lon_idx, lat, lon, count(value) AS hour_count,
+       avg(value) AS mean_value, max(value) AS peak_value
+FROM grids GROUP BY ALL
+"""
+
 ALIGN_STATIONS = f"""
 SELECT coalesce(location_id, id) AS location_id, coalesce(n, 0) AS row_count, lat, lon,
        CASE WHEN id IS NULL THEN 'unlisted' WHEN ({ON_GLOBE}) IS NOT TRUE THEN 'no_coordinates'

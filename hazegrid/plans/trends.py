@@ -4,10 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazegrid.jobs import archive
+from hazegrid.jobs import archive, loading
 from hazegrid.operators import cities, episodes, estimates, national_index, rollups
 from hazegrid.operators.feed import SERIES, pm25_with_index, readings
-from hazegrid.plans import AS_OF, CITY
+from hazegrid.plans import AS_OF, CITY, LOCAL_ZONE
 from hazegrid.session import scratch_folder
 from hazegrid.sources.tables import load_table, load_tables
 
@@ -73,7 +73,7 @@ def index_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regulatory_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """India's National Air Quality Index and its leading pollutant, per station and day."""
-    return national_index.daily_index(*load_tables(spark, data_dir, "measurements", "stations"))
+    return national_index.daily_index(*load_tables(spark, data_dir, "measurements", "stations"), zone=LOCAL_ZONE)
 
 
 def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +81,11 @@ def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.station_episodes(load_table(spark, data_dir, "measurements"))
 
 
+def wide_to_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The episodes in wide PM2.5 exports, after their noise is filtered and their short gaps are filled."""
+    return loading.analyse_exports(load_table(spark, data_dir, "export_lines"), scratch_folder(spark, "exports")).table
+
+
 def city_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """City-wide PM2.5 episodes and how many stations each reached."""
     return episodes.city_episodes(*load_tables(spark, data_dir, "measurements", "stations"))

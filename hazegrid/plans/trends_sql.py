@@ -1,6 +1,7 @@
 """DuckDB SQL that specifies the results of the trend queries."""
 
 from hazegrid.plans.common_sql import CITIES, FEED, GRAINS, SIX_POLLUTANTS, STATUS_AND_ALERT
+from hazegrid.plans.ingestion_sql import INGEST_WIDE
 
 _LEVELS = "avg(value) AS mean_value, min(value) AS min_value, max(value) AS max_value, count(*) AS reading_count"
 _HEADLINE = f"""
@@ -117,6 +118,30 @@ SELECT location_id, min(hour_start) AS episode_start, max(hour_start) + INTERVAL
 FROM runs GROUP BY location_id, run
 """
 
+WIDE_TO_EPISODES = f"""
+WITH smoothed AS (
+    SELECT location_id, location_name, date_trunc('hour', datetime_utc) AS hour_start,
+           median(value) OVER (PARTITION BY location_id ORDER BY datetime_utc, file_id, line_no, column_no
+                               ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING) AS level
+    FROM ({INGEST_WIDE}) WHERE datetime_utc IS NOT NULL AND value BETWEEN 0 AND 1e6),
+observed AS (SELECT location_id, location_name, hour_start, avg(level) AS value FROM smoothed GROUP BY ALL),
+gaps AS (
+    SELECT *, date_diff('hour', hour_start, lead(hour_start) OVER series) AS length, lead(value) OVER series AS next
+    FROM observed WINDOW series AS (PARTITION BY location_id ORDER BY hour_start)),
+hours AS (
+    SELECT *, false AS imputed FROM observed
+    UNION ALL
+    SELECT location_id, location_name, hour_start + to_hours(step), value + (next - value) * step / length, true
+    FROM gaps, range(1, 7) AS steps(step) WHERE step < length AND length <= 7),
+runs AS (
+    SELECT *, hour_start - to_hours(row_number() OVER (PARTITION BY location_id ORDER BY hour_start)) AS run
+    FROM hours WHERE value > 125 + 1e-9)
+SELECT location_id, location_name, min(hour_start) AS episode_start, max(hour_start) + INTERVAL 1 HOUR AS episode_end,
+       count(*) AS duration_hours, count(*) FILTER (imputed) AS imputed_hours, max(value) AS peak_value,
+       avg(value) AS mean_value, avg(value) / (SELECT avg(value) FROM hours) AS relative_intensity
+FROM runs GROUP BY location_id, location_name, run
+"""
+
 CITY_EPISODES = f"""
 WITH {FEED}, {CITIES},
 placed AS (SELECT * FROM pm25_hours JOIN cities USING (location_id)),

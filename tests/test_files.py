@@ -1,15 +1,22 @@
 """CSV, wide and GeoJSON files. The awkward texts are made up for the tests."""
 
+import csv
 import json
 from itertools import product
 from pathlib import Path
 
 import pytest
 
+from hazegrid.jobs.catalogue import export_station_coordinates
 from hazegrid.session import overridden
 from hazegrid.sources.geojson import parse_regions, read_feature_collections
 from hazegrid.sources.raw import RAW_COLUMNS, read_raw_csv, typed, typed_with_junk_count
-from hazegrid.sources.text_files import read_export_files, read_pollutant_files, read_station_coordinates
+from hazegrid.sources.text_files import (
+    read_export_files,
+    read_pollutant_files,
+    read_station_coordinates,
+    read_station_list,
+)
 from hazegrid.sources.wide import export_readings, pollutant_entries
 from hazegrid.spatial.regions import describe_regions
 from hazegrid.storage.files import write_csv
@@ -35,7 +42,14 @@ AWKWARD_TEXTS = [
 ]
 
 
-def test_text_survives_the_raw_csv(spark, output):
+@pytest.fixture(params=["whole files", "splits"])
+def either_reader(spark, request):
+    """Run a test with files that one task reads, and again with files that are cut into many splits."""
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "200"} if request.param == "splits" else {}):
+        yield
+
+
+def test_text_survives_the_raw_csv(spark, output, either_reader):
     table = raw(*({"location_name": text, "country_name": text} for text in AWKWARD_TEXTS))
     assert write_csv(table.coalesce(2), output) == len(AWKWARD_TEXTS)
     read_back = read_raw_csv(spark, output)
@@ -55,7 +69,7 @@ def test_empty_cells_are_not_junk(spark):
     assert values_of(typed_with_junk_count(table), "junk_cells") == [2]
 
 
-def test_a_foreign_raw_file_gets_its_row_order(spark, tmp_path):
+def test_a_foreign_raw_file_gets_its_row_order(spark, tmp_path, either_reader):
     header = ",".join(reversed(RAW_COLUMNS))
     for name, ids in {"b.csv": [1], "a.csv": [3, 2]}.items():
         rows = [header, *("," * 14 + str(number) for number in ids)]
@@ -64,6 +78,18 @@ def test_a_foreign_raw_file_gets_its_row_order(spark, tmp_path):
     assert [location_id for _, location_id in rows] == ["3", "2", "1"]
 
 
+def test_one_large_raw_file_is_read_by_many_tasks_in_order(spark, tmp_path):
+    names = [AWKWARD_TEXTS[n % 5] if n % 3 else "a\n\nb\n" * (n % 90) or "plain" for n in range(900)]
+    with open(tmp_path / "big.csv", "w", newline="") as file:
+        csv.writer(file).writerows([RAW_COLUMNS, *((number, 1, name) for number, name in enumerate(names))])
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        read = read_raw_csv(spark, str(tmp_path))
+    assert read.selectExpr("spark_partition_id()").distinct().count() > 10
+    assert [row[1:] for row in rows_of(read, "ingest_seq", "location_id", "location_name")] == [
+        (str(number), name) for number, name in enumerate(names)
+    ]
+
+
 def test_missing_and_foreign_tables_are_refused_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="There is no table at"):
         read_raw_csv(spark, str(tmp_path / "absent"))
@@ -72,7 +98,7 @@ def test_missing_and_foreign_tables_are_refused_clearly(spark, tmp_path):
         read_raw_csv(spark, str(tmp_path))
 
 
-def test_raw_files_whose_columns_differ_in_order_are_not_mixed_up(spark, tmp_path):
+def test_raw_files_whose_columns_differ_in_order_are_not_mixed_up(spark, tmp_path, either_reader):
     for name, header in {"a.csv": RAW_COLUMNS, "b.csv": RAW_COLUMNS[::-1]}.items():
         (tmp_path / name).write_text(",".join(header) + "\n1" + "," * 14 + "\n")
     with pytest.raises(Exception, match="header does not conform"):
@@ -99,21 +125,45 @@ def test_a_large_export_file_keeps_its_line_order(spark, tmp_path, tight_limits)
     assert rows_of(read) == [(0, number, str(number)) for number in range(3000)]
 
 
+def test_a_line_break_in_a_quoted_header_loses_no_station(spark, tmp_path):
+    text = f'datetime,"North\nGate",South\n{stamp(0)},1,2\n{stamp(1)},5" pipe,3\n{stamp(2)},"4\n",\n{stamp(3)},,"open'
+    (tmp_path / "export.csv").write_text(text)
+    readings = export_readings(read_export_files(spark, str(tmp_path)))
+    assert rows_of(readings, "location_name", "datetime_utc", "value") == [
+        ("North\nGate", at(0), 1),
+        ("North\nGate", at(1), None),
+        ("North\nGate", at(2), 4),
+        ("South", at(0), 2),
+        ("South", at(1), 3),
+        ("South", at(3), None),
+    ]
+
+
 ENTRIES = "parameter string, datetime string, location_id bigint, value double"
 
 
 def test_wide_table_layout(spark, output):
     cells = [(1, 9, 2.5), (0, 10, 1.0), (0, 11, None), (2, 9, float("nan"))]
     write_wide_csv(frame(ENTRIES, [("o3", stamp(hour), number, value) for hour, number, value in cells]), output)
-    (file,) = Path(output).glob("parameter=*/*/*/*.csv")
+    (file,) = Path(output).glob("parameter=*/*.csv")
     assert file.read_text() == f"datetime,9,10,11\n{stamp(0)},,1.0,\n{stamp(1)},2.5,,\n{stamp(2)},,,\n"
 
 
-def test_sheets_and_parts_of_a_wide_table_read_back_whole(spark, output):
+def test_thousands_of_stations_share_one_header_and_one_line_per_time(spark, output):
+    cells = {(stamp(hour), n): hour + n / 4 for hour, n in product(range(9), range(2500)) if (hour + n) % 4}
+    write_wide_csv(frame(ENTRIES, [("o3", *cell, value) for cell, value in cells.items()]), output, 10_000)
+    tables = [list(csv.reader(file.open())) for file in sorted(Path(output, "parameter=o3").glob("*.csv"))]
+    assert [table[0] for table in tables] == [["datetime", *map(str, range(2500))]] * 3
+    rows = [row for table in tables for row in table[1:]]
+    assert [(row[0], len(row)) for row in rows] == [(stamp(hour), 2501) for hour in range(9)]
+    assert {(row[0], n): float(cell) for row in rows for n, cell in enumerate(row[1:]) if cell} == cells
+
+
+def test_the_files_of_a_wide_table_read_back_whole(spark, output):
     cells = [(name, h, n) for name, h, n in product(("pm25", "o3"), range(7), range(8)) if (h + n) % 3]
     written = frame(ENTRIES, [(name, stamp(h), n, h + n / 8) for name, h, n in cells])
-    write_wide_csv(written, output, max_columns=3, max_lines=4)
-    assert len(list(Path(output).glob("*/*/*/*.csv"))) == 2 * 3 * 2
+    write_wide_csv(written, output, cells_per_file=32)
+    assert len(list(Path(output).glob("*/*.csv"))) == 2 * 2
     entries, _ = pollutant_entries(read_pollutant_files(spark, output))
     assert rows_of(entries) == sorted((name, at(h), n, h + n / 8) for name, h, n in cells)
 
@@ -123,6 +173,18 @@ def test_coordinate_list_with_an_index_column(spark, tmp_path):
     assert rows_of(read_station_coordinates(spark, str(tmp_path))) == [(13, "Mill Road, Easton", 28.7, 77.1)]
 
 
+def test_the_coordinate_list_survives_its_csv(spark, output):
+    listed = [(number, name, 0.1 * number, 77.1) for number, name in enumerate(AWKWARD_TEXTS)]
+    faulty = [(90, "", float("nan"), 1.0), (2**63 - 1, None, 91.0, float("inf"))]
+    export_station_coordinates(frame("grid_stations", faulty + listed), output)
+    assert min(Path(output, "coordinates").glob("*.csv")).read_text().startswith(",id,location,lat,lon\n0,0,")
+    assert rows_of(read_station_list(spark, f"{output}/coordinates")) == [
+        *((number, number, *rest, True) for number, *rest in listed),
+        (90, len(listed), None, None, 1.0, False),
+        (2**63 - 1, len(listed) + 1, None, 91.0, None, False),
+    ]
+
+
 def test_feature_collection(spark, tmp_path):
     ring = [[0, 0], [4, 0], [4, 3.5], [0, 0]]
     geometries = [

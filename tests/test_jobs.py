@@ -7,10 +7,11 @@ from pathlib import Path
 
 import pytest
 
+from hazegrid.functions.geo import STUDY_AREA
 from hazegrid.jobs import archive, audit, catalogue, grids, harmonize, history, ingest, snapshot
 from hazegrid.sources.raw import RAW_COLUMNS, SERVICE_COLUMNS, typed
 from hazegrid.spatial.grid import Grid
-from hazegrid.storage.versioned import AppendTable
+from hazegrid.storage.versioned import AppendTable, PeriodTable
 from tests.building import (
     PARAMETER_IDS,
     at,
@@ -107,7 +108,10 @@ def test_rollups_can_be_read_by_grain_and_parameter_and_are_replaced(spark, outp
     unfit = [{"parameter": " "}, {"parameter": "\0/é" * 200}]
     means = harmonize.build_rollups(raw({}, {"value": "0.007", "units": "mg/m3"}, *unfit), output).table
     assert rows_of(means.where("grain = 'day'"), "parameter", "mean_value") == [("", 5), ("\0/é" * 200, 5), ("pm25", 6)]
-    assert spark.read.parquet(f"{output}/means/grain=hour/parameter=pm25").count() == 2
+    assert spark.read.parquet(f"{output}/means/grain=hour/parameter_key=pm25").count() == 2
+    assert len(list(Path(output, "means/grain=day").iterdir())) == 3
+    assert rows_of(harmonize.read_means(spark, output, "day", ""), "parameter", "mean_value") == [("", 5)]
+    assert spark.read.parquet(f"{output}/means").where("parameter = ''").count() == 3
 
 
 def test_audit_outputs_match_its_summary_and_a_rerun_replaces_them(output):
@@ -152,12 +156,26 @@ def test_an_older_crawl_cannot_undo_a_newer_one(output):
         table = catalogue.upsert_station_list(pages, stations(station(1), station(2)), output).table
         return rows_of(table, "id", "name", "latitude", "action")
 
-    assert apply(2, {"id": 1, "name": "New"}, {"id": 3}) == [
-        (1, "New", None, "updated"),
-        (2, "Station 2", 28.5, "unseen"),
-        (3, None, None, "inserted"),
-    ]
-    assert apply(1, {"id": 1, "name": "Old"})[0] == (1, "New", None, "unchanged")
+    since_the_start = [(1, "New", None, "updated"), (2, "Station 2", 28.5, "unseen"), (3, None, None, "inserted")]
+    assert apply(2, {"id": 1, "name": "New"}, {"id": 3}) == since_the_start
+    assert apply(1, {"id": 1, "name": "Old"}) == since_the_start
+
+
+def test_a_scoped_list_follows_the_retries_and_ends_with_the_listing(spark, output):
+    def listed(number: int, lat: float = 28.5, **fields) -> dict:
+        return station(number, lat, country={"id": "9"}) | fields
+
+    veteran = {"isMonitor": True, "datetimeFirst": {"utc": stamp(-9000)}, "datetimeLast": {"utc": stamp(0)}}
+    veteran["sensors"] = [sensor(number, name) for name, number in PARAMETER_IDS.items()]
+    attempts = [(1, 1, '{"results": ['), (1, 2, body(listed(1, **veteran), listed(2, 50))), (1, 3, body(listed(7)))]
+    attempts += [(2, 1, None), (2, 2, None), (2, 3, None), (2, 4, body(listed(8)))]
+    attempts += [(3, 1, body(listed(2), listed(3, country=None))), (4, 1, body({"id": None})), (5, 1, body(listed(9)))]
+    recorded = frame("listing_attempts", [(1, page, attempt, 2, 200, text) for page, attempt, text in attempts])
+    for scope, other in [(STUDY_AREA, 3), (9, 2)]:
+        result = catalogue.list_stations_in(recorded, output, scope, at(1))
+        assert rows_of(result.table, "id", "eligible") == [(1, True), (other, False)]
+        assert result.report == {"stations": 2, "skipped_pages": 1}
+    assert spark.read.parquet(f"{output}/stations.parquet").dtypes == stations().dtypes
 
 
 def test_snapshot_stops_at_a_broken_page_and_says_so(output):
@@ -218,6 +236,19 @@ def test_a_restarted_grid_job_keeps_finished_pollutants(output, monkeypatch):
     assert values_of(result.table, "value") == pytest.approx([4, 4, 8, 8])
 
 
+def test_map_layers_need_only_the_stored_grids(spark, output):
+    pages = [history_page(10, 1, [(1, 4.0), (2, -8.0)]), history_page(10, 2, [(49, 1.0)])]
+    inputs = frame("history_pages", pages), stations(station(1)), frame("grid_stations", [(1, "", 28.0, 77.0)])
+    grids.grid_histories(*inputs, output, *PERIOD, TWO_CELLS)
+    layers = grids.build_map_layers(grids.read_stored_grids(spark, f"{output}/grids"), output).table
+    assert rows_of(layers.where("lon_idx = 1"), "day", "lat", "lon", "hour_count", "mean_value", "peak_value") == [
+        (date(2026, 1, 1), 28, 78, 2, pytest.approx(-2), pytest.approx(4)),
+        (date(2026, 1, 2), 28, 78, 0, None, None),
+        (date(2026, 1, 3), 28, 78, 1, pytest.approx(1), pytest.approx(1)),
+    ]
+    assert spark.read.parquet(f"{output}/layers/parameter=pm25/day=2026-01-02").count() == 2
+
+
 def test_reloading_a_source_replaces_only_its_own_rows(spark, output):
     archive.archive_sources(
         raw({}, {"datetime_utc": None}), polls(body(item(id=5))), stations(station(1)), lines(), output
@@ -244,16 +275,34 @@ def test_times_at_the_ends_of_the_calendar_stop_no_job(output):
     assert [archive.merge_polls(sentinels, raw(), output).report["inserted_rows"] for _ in range(2)] == [2, 0]
 
 
-def test_daily_refresh_redoes_touched_days_and_survives_a_stop(output, monkeypatch):
+@pytest.mark.parametrize(
+    ("table", "method", "left"), [(PeriodTable, "replace_periods", 1), (AppendTable, "append", 0)]
+)
+def test_daily_refresh_redoes_touched_days_and_survives_a_stop(output, monkeypatch, table, method, left):
     rows = feed(delivery(1, 2), delivery(25, 9), delivery(1, 2, delay=48), delivery(2, 4, delay=48))
     archive.refresh_daily_rollup(rows, output, [date(2026, 1, 1), date(2026, 1, 2)])
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(AppendTable, "append", lambda *_: 1 / 0)
-        archive.refresh_daily_rollup(rows, output)
-    assert archive.refresh_daily_rollup(rows, output).report == {"new_loads": 1, "touched_days": 1}
+        patch.setattr(table, method, lambda *_: 1 / 0)
+        archive.refresh_daily_rollup(rows, output, [date(2026, 1, 3)])
+    assert archive.refresh_daily_rollup(rows, output).report == {"new_loads": left, "touched_days": left}
     again = archive.refresh_daily_rollup(rows, output)
     assert again.report == {"new_loads": 0, "touched_days": 0}
     assert rows_of(again.table, "mean_value", "reading_count", "load_count", "last_load") == [
         (3.0, 2, 2, date(2026, 1, 3)),
         (9.0, 1, 1, date(2026, 1, 2)),
     ]
+
+
+def test_daily_refresh_needs_only_the_new_load(output):
+    archive.refresh_daily_rollup(feed(delivery(1, 10), delivery(2, 20)), output)
+    late = archive.refresh_daily_rollup(feed(delivery(3, 90, delay=24), delivery(1, 10, delay=24)), output)
+    assert rows_of(late.table, "mean_value", "reading_count", "load_count") == [(40, 3, 2)]
+
+
+def test_a_half_received_date_stays_open_unless_it_is_named(output):
+    def count_after(values: list[int], loads: list[date] | None = None) -> list[int]:
+        rows = feed(*(delivery(value, value) for value in values))
+        return values_of(archive.refresh_daily_rollup(rows, output, loads).table, "reading_count")
+
+    assert count_after([1, 2]) == [2]
+    assert count_after([1, 2, 3], [date(2026, 1, 1)]) == count_after([1, 2, 3, 4]) == [3]

@@ -1,6 +1,7 @@
 """The live service, against scripted answers. Its address and key are made up for the tests."""
 
 import io
+import json
 from datetime import date
 from urllib.error import HTTPError
 
@@ -9,12 +10,18 @@ import pytest
 from pyspark.errors import PythonException
 
 from hazegrid.functions.geo import Box
+from hazegrid.jobs.catalogue import IncompleteCrawlError
 from hazegrid.jobs.download import download
-from hazegrid.plans.ingestion import history_wide, ingest_api
+from hazegrid.jobs.snapshot import take_snapshots
+from hazegrid.plans.catalogue_sql import LIST_STATIONS_SCOPED
+from hazegrid.plans.ingestion import history_wide, ingest_api, live_service_fetch
 from hazegrid.sources import service as service_module
 from hazegrid.sources.history import HistoryFetch
+from hazegrid.sources.recording import Recording
 from hazegrid.sources.service import Service, http_get
-from tests.building import at, body, frame, item, rows_of, stamp, station, values_of
+from hazegrid.sources.tables import load_table
+from tests.building import at, body, frame, item, polls, rows_of, stamp, station, values_of
+from tests.comparing import open_database
 
 # Made up for the tests; no service accepts it.
 KEY = "made-up-key"
@@ -57,13 +64,66 @@ def test_pages_are_retried_and_a_cut_body_does_not_end_a_history(spark):
     assert attempts.where("sensor_id = 3").count() == 1
 
 
+def test_a_parameter_poll_pages_until_an_empty_page_or_a_failure(spark):
+    def path(parameter_id: int, page: int) -> str:
+        return f"/parameters/{parameter_id}/latest?datetime_min=2026-01-01T02%3A30%3A00Z&limit=2&page={page}"
+
+    pages = {(2, 1): body(item(3, 1), item(3, 2)), (2, 2): body(item(3, 3)), (2, 3): body(), (2, 4): body(item(3, 9))}
+    pages |= {(3, 1): body(item(3, 4), item(3, 5)), (3, 3): body(item(3, 9))}
+    service = scripted({path(*key): [(200, text)] for key, text in pages.items()} | {path(3, 2): [(503, None)] * 3})
+    polled = service.poll_parameters(spark, at(2.51), {"pm25": 2, "o3": 3}, page_size=2)
+    assert rows_of(polled, "parameter_id", "page", "status") == [
+        (2, 1, 200), (2, 2, 200), (2, 3, 200), (3, 1, 200), (3, 2, 503)
+    ]
+    result = take_snapshots(polled, "", hours=1e6, save=False)
+    assert rows_of(result.table, "parameter", "value") == [("o3", 4), ("o3", 5), ("pm25", 1), ("pm25", 2), ("pm25", 3)]
+    assert result.report == {"polls_cut_short": 1}
+
+
+def listing(pages: range) -> dict[str, list[tuple]]:
+    """Those pages of a listing of ten in which the service applies a page size of one, whatever is asked for."""
+    bodies = {page: {"meta": {"limit": 1}, "results": [station(page)] * (page < 10)} for page in pages}
+    return {f"/locations?iso=IN&limit=100&page={page}": [(200, json.dumps(text))] for page, text in bodies.items()}
+
+
+def test_a_crawl_reaches_the_end_past_failed_pages_or_leaves_the_catalogue_alone(spark, output):
+    result = download(spark, scripted(listing(range(1, 2)) | listing(range(5, 11))), output, ["IN"])
+    assert result.report["failed_listing_pages"] == 3
+    with pytest.raises(IncompleteCrawlError, match="nothing was stored"):
+        download(spark, scripted(listing(range(1, 3))), output, ["IN"])
+    assert values_of(load_table(spark, output, "stations"), "id") == [1, 5, 6, 7, 8, 9]
+
+
+def test_a_recording_stands_in_for_the_service(spark, output):
+    history = [(10, 1, 1, 2, 200, '{"results": ['), (10, 1, 2, 2, 200, body(RESULT)), (99, 1, 1, 2, 200, body(RESULT))]
+    areas = [(1, 1, 1, 5, 200, body(station(1), station(2))), (2, 1, 1, 5, 200, body(station(3)))]
+    recording = Recording(
+        frame("listing_attempts", areas),
+        polls(body(), body(item(3, 7.5))),
+        frame("parameter_pages", [(1, 1, 2, at(4), 200, body(item())), (2, 1, 3, at(4), 200, body())]),
+        frame("history_attempts", history),
+        at(4),
+    )
+    result = download(spark, recording, output, [1], PERIOD)
+    assert rows_of(result.table) == [(1, True, 1, 1, 0, 1, 1), (2, False, 0, 0, 1, 0, 0)]
+    assert result.report == {"stations": 2, "unanswered_stations": 1, "failed_listing_pages": 0, "polls_cut_short": 1}
+    assert rows_of(history_wide(spark, output)) == [("pm25", stamp(1), 1, 4.5)]
+
+
+def test_the_sample_recording_gives_every_listed_station_and_its_readings(spark, data_dir):
+    account = live_service_fetch(spark, data_dir)
+    listed = open_database(data_dir).sql(f"SELECT DISTINCT id FROM ({LIST_STATIONS_SCOPED})").fetchall()
+    assert set(listed) <= set(rows_of(account, "location_id"))
+    assert account.where("latest_readings > 0 AND history_readings > 0").count() > account.count() / 2
+
+
 def test_a_crawl_passes_a_failed_page_but_gives_up_on_a_dead_listing(spark):
-    listing = "/locations?bbox=1%2C2%2C3%2C4&limit=1&page="
-    service = scripted({f"{listing}2": [(200, body({"id": 1}))], f"{listing}3": [(200, body())]})
+    path = "/locations?bbox=1%2C2%2C3%2C4&limit=1&page="
+    service = scripted({f"{path}2": [(200, body({"id": 1}))], f"{path}3": [(200, body())]})
     assert rows_of(service.list_stations(spark, [Box(1, 2, 3, 4)], 1), "page", "status") == [
         (1, 404), (2, 200), (3, 200)
     ]
-    assert values_of(service.list_stations(spark, [9]), "status") == [404] * 3
+    assert values_of(service.list_stations(spark, [9]), "status") == [404] * (service.failed_pages_allowed + 1)
     assert values_of(service.list_stations(spark, [Box(1, 2, 3, 4)], 1, max_pages=2), "page") == [1, 2]
 
 
@@ -90,7 +150,7 @@ def test_a_download_is_a_data_folder_for_the_other_jobs(spark, output):
     )
     result = download(spark, service, output, ["in"], PERIOD, city="easton")
     assert rows_of(result.table) == [(1, True, 1, 1, 0, 0, 1), (2, False, 0, 0, 1, 0, 0)]
-    assert result.report == {"stations": 2, "unanswered_stations": 1, "failed_listing_pages": 0}
+    assert result.report == {"stations": 2, "unanswered_stations": 1, "failed_listing_pages": 0, "polls_cut_short": 3}
     assert rows_of(ingest_api(spark, output), "location_name", "datetime_utc", "value") == [("Station 1", at(3), 7.5)]
     assert rows_of(history_wide(spark, output)) == [("pm25", stamp(1), 1, 4.5)]
 
