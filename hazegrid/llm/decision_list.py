@@ -74,7 +74,7 @@ def learn_rules(
     while failures < _ATTEMPTS and (positive & uncovered).any():
         growing = random.random(len(positive)) < 2 / 3
         conditions = _grow(features, positive, uncovered & growing)
-        rule = Rule(_prune(conditions, features, positive, uncovered & ~growing))
+        rule = Rule(_tightest(_prune(conditions, features, positive, uncovered & ~growing, min_precision)))
         covered = uncovered & (rule.holds(features) if rule.conditions else False)
         hits, misses = int((covered & positive).sum()), int((covered & ~positive).sum())
         if hits >= max(1, min_support * len(positive)) and _smoothed_precision(hits, misses) >= min_precision:
@@ -128,13 +128,21 @@ def _round_number_between(low: float, high: float) -> float:
 
 
 def _prune(
-    conditions: list[Condition], features: Features, positive: np.ndarray, covered: np.ndarray
-) -> tuple[Condition, ...]:
-    """The leading conditions that are most precise on examples they were not grown on, the fewest if tied."""
+    conditions: list[Condition], features: Features, positive: np.ndarray, covered: np.ndarray, min_precision: float
+) -> list[Condition]:
+    """The leading conditions that are worth most on examples they were not grown on, the fewest if tied.
+
+    Examples add to a rule's worth if more than ``min_precision`` of them are positive.
+    """
     if not conditions or not (covered & conditions[0].holds(features)).any():
-        return tuple(conditions)
+        return conditions
     worth = []
     for condition in conditions:
         covered = covered & condition.holds(features)
-        worth.append(_smoothed_precision((covered & positive).sum(), (covered & ~positive).sum()))
-    return tuple(conditions[: int(np.argmax(worth)) + 1])
+        worth.append((covered & positive).sum() - min_precision * covered.sum())
+    return conditions[: int(np.argmax(worth)) + 1]
+
+
+def _tightest(conditions: list[Condition]) -> tuple[Condition, ...]:
+    """Leave out the conditions that a later one implies, being on the same side of the same feature."""
+    return tuple({(condition.feature, condition.above): condition for condition in conditions}.values())
