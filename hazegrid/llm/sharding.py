@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hazegrid.llm.prefix_sums import block_of, with_prefix_sums
 from hazegrid.llm.rows import row_key, rows_of, settle, uniform
+from hazegrid.primitives.execution import with_each_number
 
 
 def shard_documents(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
@@ -31,7 +32,7 @@ def shard_plan(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     distinct = docs.select(row_key(), "source").groupBy("row_key", "source").count()
-    copies = distinct.select("row_key", "source", F.explode(F.sequence(F.lit(1), "count")).alias("copy"))
+    copies = with_each_number(distinct, "copy", "1", "count")
     shuffled = _ranked(copies, ["source"], uniform(seed, "row_key", "copy"))
     # Without the offsets, all sources of one row would meet at the same fractional rank.
     fractional_rank = (F.col("sum_before") + uniform(seed, "source")) / F.col("group_sum")
