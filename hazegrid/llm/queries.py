@@ -128,7 +128,6 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         sha1_base32(F.col("payload")).alias("payload_digest"),
         "record_type",
         "refers_to",
-        "url",
     )
 
 
