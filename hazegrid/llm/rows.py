@@ -32,7 +32,8 @@ def rows_of(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint the rows in the shared folder, and free the shuffle files that led up to them at once."""
     with overridden(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return materialize(rows)
+        # A DataFrame takes this setting when it is made, not when it is run.
+        return materialize(rows.select("*"))
 
 
 def uniform(seed: int, *values: Column | str) -> Column:
