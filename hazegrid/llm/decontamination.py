@@ -19,6 +19,9 @@ from hazegrid.primitives.execution import fits_broadcast, lookup_table
 # A run of digits, lower-case ASCII letters and anything beyond ASCII, so that punctuation hides no passage.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# The size in 64-bit words of the Bloom filter that stands in for a benchmark too large to broadcast.
+_SIEVE_WORDS = 2**20
+
 # The number of words that sorted spans cover together.
 _COVERED_WORDS = """
     aggregate(
@@ -107,13 +110,25 @@ def _shingles(rows: DataFrame, widths: list[int]) -> DataFrame:
     return placed.withColumn("token", F.xxhash64(*members))
 
 
+def _sieved(shingles: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The shingles that may be among the tokens. Most others are dropped where they are, by a filter of fixed size."""
+    slot = F.pmod("token", F.lit(_SIEVE_WORDS)).alias("slot")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(token, {shift}) & 63))" for shift in (40, 46, 52))
+    sieve = tokens.groupBy(slot).agg(F.expr(f"bit_or({bits}) AS sieve"))
+    return shingles.select("*", slot).join(F.broadcast(sieve), "slot").where(f"(({bits}) & ~sieve) = 0")
+
+
 def _prefixes(windows: DataFrame, corpus_shingles: DataFrame, shingle_words: int) -> DataFrame:
     """The rarest ``token`` of every window, with its ``offset`` in the window and the window's ``length``.
 
     Rarity is counted over the whole corpus. A window with a shingle that the corpus lacks needs no search.
     """
     tokens = _shingles(windows, [shingle_words])
-    wanted = corpus_shingles.join(lookup_table(tokens.select("token").distinct()), "token", "semi")
+    distinct = settle(tokens.select("token").distinct())
+    if fits_broadcast(distinct):
+        wanted = corpus_shingles.join(F.broadcast(distinct), "token", "semi")
+    else:
+        wanted = _sieved(corpus_shingles, distinct)
     rarity = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "token", "position")
     return (
         tokens.join(wanted.groupBy("token").count(), "token", "left")
@@ -138,7 +153,8 @@ def _candidates(texts: DataFrame, windows: DataFrame, shingle_words: int) -> Dat
         # The words are still at hand when a prefix matches, so no text is shuffled.
         probed = shingles.join(F.broadcast(prefixes), "token", "left").where(fits | (F.col("position") == 0))
         return probed.select("row_key", "words", F.when(fits, start).alias("start"), "length")
-    matches = shingles.select("row_key", "n_words", "position", "token").join(prefixes.hint("merge"), "token")
+    likely = _sieved(shingles, prefixes).select("row_key", "n_words", "position", "token")
+    matches = likely.join(prefixes.hint("merge"), "token")
     places = matches.where(fits).groupBy("row_key").agg(F.collect_set(F.struct(start, "length")).alias("places"))
     placed = texts.join(places, "row_key", "left")
     return placed.select("row_key", "words", F.inline_outer("places").alias("start", "length"))
