@@ -116,20 +116,26 @@ def viterbi(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarr
     """
     order = np.argsort(-lengths, kind="stable")
     origins = (lengths.cumsum() - lengths)[order]
-    running = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0))).tolist()
-    totals, trail = np.zeros((len(scores), len(lengths))), []
-    for step, count in enumerate(running):
-        active = totals[:, :count]
+    running = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
+    edges = np.append(0, running.cumsum())
+
+    # For every word, in the order of the steps: which labels were best continued, and the best one to switch from.
+    stays, leaders = np.zeros(scores.shape, bool), np.zeros(scores.shape[1], np.intp)
+    totals = np.zeros((len(scores), len(lengths)))
+    for step in range(len(running)):
+        first, end = edges[step : step + 2].tolist()
+        active = totals[:, : end - first]
         switching = active.max(axis=0) - penalty
-        trail.append((active >= switching, active.argmax(axis=0)))
+        stays[:, first:end], leaders[first:end] = active >= switching, active.argmax(axis=0)
         np.maximum(active, switching, out=active)
-        active += scores.take(origins[:count] + step, axis=1)
-
-    labels, current, columns = np.zeros(scores.shape[1], np.intp), totals.argmax(axis=0), np.arange(len(lengths))
-    for step, count in reversed(list(enumerate(running))):
-        (stays, leaders), active = trail.pop(), current[:count]
-        labels[origins[:count] + step] = active
-        np.copyto(active, leaders, where=~stays[active, columns[:count]])
+        active += scores.take(origins[: end - first] + step, axis=1)
+
+    labels, current = np.zeros(scores.shape[1], np.intp), totals.argmax(axis=0)
+    for step in reversed(range(len(running))):
+        first, end = edges[step : step + 2].tolist()
+        active = current[: end - first]
+        labels[origins[: end - first] + step] = active
+        np.copyto(active, leaders[first:end], where=~stays[active, np.arange(first, end)])
     return labels
 
 

@@ -188,7 +188,8 @@ def _vectors(counted: DataFrame, idf: list[float]) -> DataFrame:
 
 def _build_index(known: DataFrame, terms: int) -> tuple[BlockMaxIndex, pa.Table]:
     """The index, with examples that have the same terms side by side, and each example's id and label."""
-    table = known.orderBy("terms", "copy_key").select("doc_id", "label", "terms", "weights").toArrow()
+    in_order = known.orderBy("terms", "copy_key")
+    table = in_order.select(F.col("doc_id").cast("long"), "label", "terms", "weights").toArrow()
     index = BlockMaxIndex(list(_sparse_vectors(table["terms"], table["weights"])), terms)
     return index, table.select(["doc_id", "label"]).combine_chunks()
 

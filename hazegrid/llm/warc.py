@@ -50,6 +50,9 @@ _RECORD = pa.schema(dict.fromkeys(_READ_FIELDS, pa.string()) | {"payload": pa.bi
 # Every response needs a target, so this one stands in for a missing URL.
 _NO_URL = "about:invalid"
 
+# A file is closed after this many records however small they are, as its index rows are held until then.
+_RECORDS_PER_FILE = 100_000
+
 # A task hands on the records it has read whenever they hold this many bytes.
 _BATCH_BYTES = 8 * 2**20
 
@@ -205,7 +208,7 @@ def _write_files(folder: str, file_bytes: int, batches: Iterator[pa.RecordBatch]
                 content.update(member)
                 entries.append(row | {"offset": offset, "length": len(member)})
                 offset += len(member)
-                if offset >= file_bytes:
+                if offset >= file_bytes or len(entries) == _RECORDS_PER_FILE:
                     break
         name = f"{content.hexdigest()}.warc.gz"
         file_system.move(draft, f"{folder}/{name}")
