@@ -3,18 +3,22 @@
 Every stage takes (spark, docs, sf_dir), where ``sf_dir`` is the data folder, and all but the last return the
 columns that they were given, whatever their names. No rows give no rows. The operators' docstrings say in full
 what happens to nulls, long texts, ties and repeated rows.
+
+Run ``python corpus_pipeline.py --data DATA --output SHARDS`` to write one Parquet folder per shard.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hazegrid.llm import queries as standard
 from hazegrid.llm.decontamination import drop_contaminated
 from hazegrid.llm.mixing import cycled_weights, mix_sources
 from hazegrid.llm.quality import drop_low_quality, learn_quality_rules
-from hazegrid.llm.sharding import shard_documents
+from hazegrid.llm.sharding import shard_documents, write_shards
 from hazegrid.llm.simhash import drop_near_duplicates
 from hazegrid.llm.tables import load_table
-from hazegrid.session import prepare, scratch_folder
+from hazegrid.session import build_session, prepare, scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline on a data folder and write its shards."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the shards")
+    options = parser.parse_args(arguments)
+    write_shards(run(SparkSession.getActiveSession() or build_session(), options.data), options.output)
+
+
+if __name__ == "__main__":
+    main()
