@@ -5,7 +5,6 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from hazegrid.llm.tables import SCHEMAS
 from hazegrid.sources.tables import table_path
 from tests.building import rows_of
 from tests.llm.building import corpus, odd_documents, prose, table
@@ -31,13 +30,15 @@ def folder(spark, tmp_path_factory) -> str:
     return path
 
 
-def test_every_stage_takes_effect(spark, folder):
-    shards = corpus_pipeline.run(spark, folder)
-    assert shards.columns == [*(column.split()[0] for column in SCHEMAS["documents"].split(", ")), "shard", "slot"]
+def test_every_stage_takes_effect(spark, folder, output):
+    corpus_pipeline.main(["--data", folder, "--output", output])
+    shards = spark.read.parquet(output)
+    assert shards.columns == [*corpus().columns, "slot", "shard"]
     rows = rows_of(shards, "doc_id", "source", "shard")
     copies, sizes = Counter(doc_id for doc_id, *_ in rows), Counter(shard for *_, shard in rows)
-    assert set(copies) <= set(CLEAN) and all(copies[number] == 2 for number in CLEAN[::3])
-    assert Counter(source for _, source, _ in rows)["b"] < 20
+    assert set(copies) <= set(CLEAN) and max(copies.values()) == 2
+    # The sources' 20 documents each hold 2420, 1600 and 1600 words, and their targets are 4215, 1405 and 2810.
+    assert dict(Counter(source for _, source, _ in rows)) == pytest.approx({"a": 34.8, "b": 17.6, "c": 35.1}, abs=1)
     assert sorted(sizes) == list(range(8)) and max(sizes.values()) - min(sizes.values()) <= 1
 
 

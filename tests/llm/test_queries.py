@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from hazegrid.llm import queries, queries_sql
+from hazegrid.llm.__main__ import main
 from hazegrid.llm.tables import SCHEMAS
 from hazegrid.sources.tables import table_path
 from tests.building import rows_of
@@ -110,9 +111,10 @@ def test_toxicity_scores(spark, data_dir, database, texts):
     assert sum(clean) <= 0.03 * len(clean) and sum(toxic) >= 0.6 * len(toxic)
 
 
-def test_warc_round_trip(spark, data_dir, database):
+def test_warc_round_trip_from_the_command_line(spark, data_dir, database, output):
+    main(["warc_round_trip", "--data", data_dir, "--output", output])
     expected = database.sql(queries_sql.WARC_ROUND_TRIP).to_arrow_table()
-    assert_same_table(as_table(queries.warc_round_trip(spark, data_dir)), expected)
+    assert_same_table(as_table(spark.read.parquet(output)), expected)
 
 
 def test_language_spans(spark, data_dir, database):
