@@ -241,5 +241,4 @@ def _is_among(periods: Collection[int]) -> str:
     if not periods:
         return "false"
     covered = " OR ".join(f"period >= {first} AND period <= {last}" for first, last in _ranges(periods))
-    # The set is hidden from the scan, which would otherwise compare every page with each of its members.
-    return f"({covered}) AND period + 0 IN ({', '.join(map(str, periods))})"
+    return f"({covered}) AND period IN ({', '.join(map(str, periods))})"

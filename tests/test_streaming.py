@@ -102,26 +102,13 @@ def test_hourly_means_survive_a_failure_in_mid_batch(spark, output, after_writin
     assert values_of(job.late_rows.read(), "value") == [50]
 
 
-def shuffled_bytes(spark) -> int:
-    """All that the session has written to shuffles so far."""
-    context = spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    return context.statusStore().executorSummary("driver").totalShuffleWrite()
-
-
-def test_a_small_batch_neither_shuffles_nor_lists_what_is_stored(spark, output, monkeypatch):
+def test_a_batch_lists_no_versions_and_rewrites_only_its_hours(spark, output, monkeypatch):
     job = HourlyMeans(spark, output)
-    job.store(job.transform(feed(delivery(0, 1))), 0)
+    job.store(job.transform(feed(*(delivery(hour, 1) for hour in range(24)))), 0)
     monkeypatch.delattr(Folder, "partition_values")
-
-    def cost(batch_id: int, *deliveries: dict) -> int:
-        before = shuffled_bytes(spark)
-        job.store(job.transform(feed(*deliveries)), batch_id)
-        return shuffled_bytes(spark) - before
-
-    early = cost(1, delivery(0, 2))
-    cost(2, *(delivery(number / 1000, number) for number in range(20_000)))
-    assert cost(3, delivery(0, 3)) < 1.5 * early
+    for batch_id, value in enumerate([1, 3], 1):
+        job.store(job.transform(feed(delivery(5, value))), batch_id)
+    assert rows_of(job.table.read_version(2)) == [(1, "pm25", at(5), 2, 2)]
 
 
 def test_a_late_reading_redoes_only_its_hour_of_the_grid(spark, output):

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from hazegrid.session import overridden
 from hazegrid.storage.versioned import AppendTable, PeriodTable, ReadingLog, SnapshotTable
 from tests.building import frame, rows_of, values_of
 
@@ -44,6 +45,17 @@ def test_the_log_inserts_each_key_once_null_included(spark, output, both_paths):
     assert values_of(log.read(), "key") == [None, 1, 2]
 
 
+def test_a_small_batch_scans_its_periods_of_the_log_and_shuffles_nothing(spark, output, monkeypatch, capsys):
+    log = ReadingLog(spark, output, SCHEMA, ["key"], F.weekday("day"))
+    log.insert_new(0, keys(1))
+    write = log._write
+    monkeypatch.setattr(log, "_write", lambda version, rows: rows.explain("formatted") or write(version, rows))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        log.insert_new(1, keys(1, 2))
+    plan = capsys.readouterr().out
+    assert "EqualTo(period,0)" in plan and "partitioning(" not in plan
+
+
 def test_small_versions_of_the_log_are_merged_and_lose_nothing(spark, output):
     log = ReadingLog(spark, output, SCHEMA, ["key"], F.col("key") * 10)
     for version in range(10):
