@@ -40,12 +40,14 @@ class ToxicitySettings:
     """How the model is built. The three limits bound the index, of which every task gets a copy.
 
     It holds at most ``max_examples`` labelled documents, ``max_terms`` terms and ``max_postings`` pairs of the
-    two. A term is a lower-cased word, or its first ``stem_length`` characters, which covers its inflections. Terms
-    are selected so strictly that ``chance_terms`` at most are expected to pass by chance.
+    two. A term is a lower-cased word, or its first ``stem_length`` characters, which covers its inflections. It
+    is selected if it multiplies the odds of toxicity by ``min_odds_ratio`` or more, on evidence so strong that only
+    about ``chance_terms`` unrelated terms are expected to have as much.
     """
 
     neighbours: int = 7
-    stem_length: int = 5
+    stem_length: int = 6
+    min_odds_ratio: float = 8
     chance_terms: float = 20
     max_examples: int = 20_000
     max_terms: int = 4096
@@ -88,9 +90,10 @@ def select_terms(examples: DataFrame, settings: ToxicitySettings = ToxicitySetti
     """Each ``term`` that goes with a true ``label`` of the examples' ``text``, and its ``number`` from 1.
 
     Terms are ranked by the log-likelihood ratio of their share of toxic texts against the overall share. By the
-    Chernoff bound, an unrelated term reaches a ratio r with a probability of at most exp(-r).
+    Chernoff bound, an unrelated term reaches a ratio r with a probability of at most exp(-r). A stem counts once
+    for each distinct word of a text that has it, so a family of words shows even where each of them is rare.
     """
-    terms = let(F.array_distinct(_words()), lambda found: F.array_union(found, _stems(found, settings.stem_length)))
+    terms = let(F.array_distinct(_words()), lambda found: F.concat(found, _stems(found, settings.stem_length)))
     occurrences = examples.select("label", F.explode(terms).alias("term")).dropna()
     counts = settle(occurrences.groupBy("term").agg(F.count("*").alias("texts"), F.count_if("label").alias("toxic")))
     overall = examples.agg((F.count_if("label") + 1) / (F.count("*") + 2)).first()[0]
@@ -98,9 +101,11 @@ def select_terms(examples: DataFrame, settings: ToxicitySettings = ToxicitySetti
     def part(seen: Column, share: float) -> Column:
         return F.when(seen > 0, seen * F.log(seen / F.col("texts") / share)).otherwise(0.0)
 
-    ratio = part(F.col("toxic"), overall) + part(F.col("texts") - F.col("toxic"), 1 - overall)
-    bar = log(max(counts.count(), 1) / settings.chance_terms)
-    telling = counts.withColumn("ratio", ratio).where((F.col("toxic") > overall * F.col("texts")) & (ratio >= bar))
+    toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
+    ratio = part(toxic, overall) + part(clean, 1 - overall)
+    is_strong = toxic / overall >= settings.min_odds_ratio * clean / (1 - overall)
+    is_certain = ratio >= log(max(counts.count(), 1) / settings.chance_terms)
+    telling = counts.where(is_strong & is_certain).withColumn("ratio", ratio)
     best = telling.orderBy(F.desc("ratio"), "term").limit(settings.max_terms)
     return best.select("term", F.row_number().over(Window.orderBy(F.desc("ratio"), "term")).alias("number"))
 

@@ -54,8 +54,8 @@ def test_calibration_recovers_a_logistic_curve_and_never_falls():
 
 def test_the_most_telling_terms_are_selected():
     examples = frame("text string, label boolean", [(text(number), number % 5 == 0) for number in range(200)])
-    selected = values_of(select_terms(examples, ToxicitySettings(max_terms=7)), "term")
-    assert selected == sorted([*RUDE_WORDS, "grump-", "wazzo-", "fopdo-"])
+    selected = values_of(select_terms(examples, ToxicitySettings(max_terms=6)), "term")
+    assert selected == sorted([*RUDE_WORDS, "wazzoc-", "fopdoo-"])
 
 
 def test_unseen_texts_are_scored_with_evidence():
