@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from hazegrid.llm.rows import settle
 from hazegrid.llm.scripts import SCRIPTS, Words
 from hazegrid.llm.text import whole_text
 
@@ -54,14 +53,14 @@ def train_language_model(docs: DataFrame, hash_bits: int = 16, max_languages: in
     ``max_languages`` are refused. Texts without letters teach nothing, and repeated rows each count.
     """
     labelled = docs.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), _valid_text().alias("text"))
-    partial_counts = labelled.mapInArrow(partial(_count_features, hash_bits), "lang string, feature int, count bigint")
-    counts = settle(partial_counts.groupBy("lang", "feature").agg(F.sum("count").alias("count")))
-    sizes = counts.groupBy("lang").agg(F.sum("count").alias("size"))
-    languages = [row.lang for row in sizes.orderBy(F.desc("size"), "lang").limit(max_languages + 1).collect()]
-    if len(languages) > max_languages:
+    if labelled.select("lang").distinct().count() > max_languages:
         raise ValueError(f"The documents name more than {max_languages} languages.")
+    partial_counts = labelled.mapInArrow(partial(_count_features, hash_bits), "lang string, feature int, count bigint")
+    table = partial_counts.groupBy("lang", "feature").agg(F.sum("count").alias("count")).toArrow()
+    sizes = table.group_by("lang").aggregate([("count", "sum")])
+    languages = sizes.sort_by([("count_sum", "descending"), ("lang", "ascending")])["lang"].to_pylist()
 
-    table, buckets = counts.toArrow(), 2**hash_bits
+    buckets = 2**hash_bits
     features = np.zeros((len(languages), buckets + len(SCRIPTS)))
     rows = pc.index_in(table["lang"], pa.array(languages, pa.string())).to_numpy()
     features[rows, table["feature"].to_numpy()] = table["count"].to_numpy()
