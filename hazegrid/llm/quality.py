@@ -30,11 +30,18 @@ FEATURES = {
     "punctuation_share": ("n_punctuation", "word_chars"),
 }
 
-# Every run of three words with its position, sorted so that equal runs are neighbours.
+# Every run of three words as one number: a hash in the upper half, and the run's position in the lower.
+_SORTED_MARKS = """
+    sort_array(transform(
+        slice(words, 3, size(words)), (third, at) -> shiftleft(xxhash64(words[at], words[at + 1], third), 32) | at))"""
+
+# Only runs that share their hash can be equal. Those few are spelled out, and sorted so that equal ones are neighbours.
 _SORTED_WINDOWS = """
     sort_array(transform(
-        slice(words, 3, size(words)),
-        (third, at) -> named_struct('run', concat_ws(' ', words[at], words[at + 1], third), 'at', at)))"""
+        transform(
+            filter(marks, (mark, i) -> mark >> 32 IN (get(marks, i - 1) >> 32, get(marks, i + 1) >> 32)),
+            mark -> int(mark & 4294967295)),
+        at -> named_struct('run', concat_ws(' ', words[at], words[at + 1], words[at + 2]), 'at', at)))"""
 
 _REPEAT_WORDS = """
     size(array_distinct(flatten(transform(
@@ -117,5 +124,6 @@ def _counted(docs: DataFrame, features: Iterable[str]) -> DataFrame:
         text.alias("text"),
         words(text).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
-    ).withColumn("windows", F.expr(_SORTED_WINDOWS))
+    )
+    parts = parts.withColumn("marks", F.expr(_SORTED_MARKS)).withColumn("windows", F.expr(_SORTED_WINDOWS))
     return with_columns_once(parts, {name: count.cast("long") for name, count in counts.items() if name in needed})
