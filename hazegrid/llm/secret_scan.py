@@ -65,7 +65,7 @@ def _candidates(docs: DataFrame) -> DataFrame:
     """One row per match of each kind, placed and tested, and one row of nulls for a document without any."""
     matches = F.flatten(F.array(*(_matches(number, kind) for number, kind in enumerate(_KINDS))))
     rows = docs.select(row_key(), F.transform(matches, _tested).alias("matches"))
-    rows = rows.select("row_key", F.inline_outer("matches")).repartition("row_key").distinct()
+    rows = rows.select("row_key", F.inline_outer("matches")).distinct().repartition("row_key")
     of_kind = Window.partitionBy("row_key", "kind").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
     placed = rows.withColumn("end", F.sum(F.expr("gap + width")).over(of_kind))
     placed = placed.withColumns({"start": F.expr("end - width"), "value_start": F.expr("end - length")})
