@@ -117,6 +117,7 @@ OPTIONS = {
     "file_format": {"choices": FILE_FORMATS, "help": "format of the main table"},
     "fences_by": {"nargs": "+", "metavar": "COLUMN", "help": "compute outlier fences per group instead of pooled"},
     "strict": {"action": "store_true", "help": "stop if a page failed or is missing"},
+    "allow_partial": {"action": "store_true", "help": "store the stations even if a listing broke off"},
     "as_of": {"type": datetime.fromisoformat, "help": "the moment that counts as now"},
     "since": {"type": date.fromisoformat, "help": "first day of the period"},
     "until": {"type": date.fromisoformat, "help": "first day after the period"},

@@ -31,20 +31,23 @@ def download(
     city: str = "",
     cap: int = 0,
     latest_hours: float = 3,
+    allow_partial: bool = False,
 ) -> JobResult:
     """Store the areas' stations, their latest readings and, for a ``history`` period, their sensors' histories.
 
     ``city`` and a positive ``cap`` narrow the stations before any of them is asked for. Returns one row per
     station on what was obtained. The steps run one after another because they share the service's rate limit.
-    If a listing cannot be read to its end, the run fails before it has touched the folder. Single pages that failed
-    and parameter polls that were cut short are counted in the report.
+    If a listing cannot be read to its end, the run fails before it has touched the folder, unless ``allow_partial``
+    is set. Such listings, single pages that failed and parameter polls that were cut short are counted in the report.
     """
 
     def store(rows: DataFrame, table: str) -> DataFrame:
         return write_parquet(rows, table_path(output, table))
 
     pages = service.list_stations(prepare(spark), areas)
-    failed_pages = _failed_pages_of_whole_crawls(pages)
+    losses = _listing_losses(pages)
+    if losses["unfinished_listings"] and not allow_partial:
+        raise IncompleteCrawlError(f"{losses['unfinished_listings']} station listings broke off; nothing was stored.")
     catalogue = store(newest_sightings(store(pages, "location_pages")).select(*columns_of("stations")), "stations")
     coordinates = ["id", "name AS location_name", "coordinates.latitude AS lat", "coordinates.longitude AS lon"]
     store(catalogue.selectExpr(*coordinates), "grid_stations")
@@ -62,18 +65,16 @@ def download(
 
     account = materialize(account)
     report = figures(account.selectExpr("count(*) AS stations", "count_if(NOT answered) AS unanswered_stations"))
-    return JobResult(account, report | {"failed_listing_pages": failed_pages, "polls_cut_short": _cut_short(latest)})
+    return JobResult(account, report | losses | {"polls_cut_short": _cut_short(latest)})
 
 
-def _failed_pages_of_whole_crawls(pages: DataFrame) -> int:
-    """The number of listing pages that failed. Raises an error if a crawl never reached its listing's end."""
+def _listing_losses(pages: DataFrame) -> dict[str, int]:
+    """The numbers of crawls that never reached their listing's end, and of pages that failed."""
     crawls = parse_listing(pages).groupBy("crawl_id").agg(
         F.bool_or(ends_crawl()).alias("ended"), F.expr("count_if(NOT good) AS failed")
     )
-    unfinished, failed = crawls.selectExpr("count_if(NOT ended)", "coalesce(sum(failed), 0)").first()
-    if unfinished:
-        raise IncompleteCrawlError(f"{unfinished} station listings broke off before their end; nothing was stored.")
-    return failed
+    counts = "count_if(NOT ended) AS unfinished_listings", "coalesce(sum(failed), 0) AS failed_listing_pages"
+    return figures(crawls.selectExpr(*counts))
 
 
 def _cut_short(parameter_pages: DataFrame) -> int:

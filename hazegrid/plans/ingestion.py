@@ -25,7 +25,8 @@ def live_service_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The download job, answered from the recorded requests: per station, the latest readings and histories it got."""
     recorded = load_tables(spark, data_dir, "listing_attempts", "station_polls", "parameter_pages", "history_attempts")
     service, output = Recording(*recorded, AS_OF), scratch_folder(spark, "download")
-    return download.download(spark, service, output, areas=(), history=(HISTORY_SINCE, HISTORY_UNTIL)).table
+    # A recording cannot be asked again, and the new folder holds no catalogue that a partial one would replace.
+    return download.download(spark, service, output, (), (HISTORY_SINCE, HISTORY_UNTIL), allow_partial=True).table
 
 
 def build_measurements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ from tests.comparing import open_database
 KEY = "made-up-key"
 PERIOD = date(2026, 1, 1), date(2026, 1, 2)
 RESULT = {"value": 4.5, "period": {"datetimeFrom": {"local": stamp(1)}}}
+WHOLE_LISTING = {"unfinished_listings": 0, "failed_listing_pages": 0}
 
 
 def scripted(script: dict[str, list[tuple]], **settings) -> Service:
@@ -92,6 +93,8 @@ def test_a_crawl_reaches_the_end_past_failed_pages_or_leaves_the_catalogue_alone
     with pytest.raises(IncompleteCrawlError, match="nothing was stored"):
         download(spark, scripted(listing(range(1, 3))), output, ["IN"])
     assert values_of(load_table(spark, output, "stations"), "id") == [1, 5, 6, 7, 8, 9]
+    partial = download(spark, scripted(listing(range(1, 3))), output, ["IN"], allow_partial=True).report
+    assert (partial["stations"], partial["unfinished_listings"]) == (2, 1)
 
 
 def test_a_recording_stands_in_for_the_service(spark, output):
@@ -106,7 +109,7 @@ def test_a_recording_stands_in_for_the_service(spark, output):
     )
     result = download(spark, recording, output, [1], PERIOD)
     assert rows_of(result.table) == [(1, True, 1, 1, 0, 1, 1), (2, False, 0, 0, 1, 0, 0)]
-    assert result.report == {"stations": 2, "unanswered_stations": 1, "failed_listing_pages": 0, "polls_cut_short": 1}
+    assert result.report == {"stations": 2, "unanswered_stations": 1, **WHOLE_LISTING, "polls_cut_short": 1}
     assert rows_of(history_wide(spark, output)) == [("pm25", stamp(1), 1, 4.5)]
 
 
@@ -150,7 +153,7 @@ def test_a_download_is_a_data_folder_for_the_other_jobs(spark, output):
     )
     result = download(spark, service, output, ["in"], PERIOD, city="easton")
     assert rows_of(result.table) == [(1, True, 1, 1, 0, 0, 1), (2, False, 0, 0, 1, 0, 0)]
-    assert result.report == {"stations": 2, "unanswered_stations": 1, "failed_listing_pages": 0, "polls_cut_short": 3}
+    assert result.report == {"stations": 2, "unanswered_stations": 1, **WHOLE_LISTING, "polls_cut_short": 3}
     assert rows_of(ingest_api(spark, output), "location_name", "datetime_utc", "value") == [("Station 1", at(3), 7.5)]
     assert rows_of(history_wide(spark, output)) == [("pm25", stamp(1), 1, 4.5)]
 
