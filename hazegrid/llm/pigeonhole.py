@@ -34,18 +34,23 @@ _CROWDED = 2**30
 # A task builds this many probes at a time.
 _PROBES_PER_BATCH = 500_000
 
+# A task adds the links of this many probes to its forest at a time, and hands on a forest of this many edges.
+_PROBES_PER_MERGE = 1000
+_FOREST_EDGES = 50_000
+
 Histograms = list[list[np.ndarray]]
 
 
 def spanning_links(
-    fingerprints: DataFrame, max_distance: int, partitions: int | None = None, chunk_size: int = 256
+    fingerprints: DataFrame, max_distance: int, partitions: int | None = None, chunk_size: int = 1024
 ) -> DataFrame:
     """Edges (``a``, ``b``) that connect exactly what the links of at most ``max_distance`` bits connect.
 
     ``fingerprints`` has one row per distinct ``fingerprint`` and is read several times. The number of
-    ``partitions`` affects only the cost, and follows from the number of fingerprints if left out. A bucket is
-    held in chunks of about ``chunk_size`` members, and verified links are thinned to a spanning forest where
-    they are found, so a large group of near copies fills no task and never leaves one as all its pairs.
+    ``partitions`` affects only the cost, and follows from the number of fingerprints if left out. A crowded
+    bucket is cut into chunks of about ``chunk_size`` members, which go to different tasks, and verified links are
+    thinned to a spanning forest where they are found. So a large group of near copies neither fills one task nor
+    leaves any as all its pairs.
     """
     count, correlation = bit_correlation(fingerprints)
     layout = group_bits(correlation, partitions or max_distance // (2 if count < _CROWDED else 3) + 1)
@@ -56,10 +61,16 @@ def spanning_links(
     probing = partial(_probes, widths, _histograms(members, widths), max_distance)
     probes = split.mapInArrow(probing, "fingerprint bigint, part int, bucket bigint")
 
+    sizes = members.groupBy("part", "bucket").agg(F.ceil(F.count("*") / chunk_size).alias("chunks"))
+    crowded = lookup_table(sizes.where("chunks > 1"))
+    members, probes = (rows.join(crowded, ["part", "bucket"], "left").fillna(1, "chunks") for rows in (members, probes))
+    chunks = members.groupBy("part", "bucket", F.expr("pmod(xxhash64(fingerprint), chunks) AS chunk"))
+    sent = probes.selectExpr("fingerprint", "part", "bucket", "explode(sequence(0, chunks - 1)) AS chunk")
+    met = sent.join(chunks.agg(F.collect_list("fingerprint").alias("members")), ["part", "bucket", "chunk"])
+
     # Each fingerprint's search is complete, so it is enough that the greater of two finds the lesser.
     is_near = f"member -> member < fingerprint AND bit_count(member ^ fingerprint) <= {max_distance}"
-    verified = probes.join(_chunks(members, chunk_size), ["part", "bucket"]).where(f"exists(members, {is_near})")
-    links = verified.selectExpr("fingerprint", f"filter(members, {is_near}) AS near")
+    links = met.where(f"exists(members, {is_near})").selectExpr("fingerprint", f"filter(members, {is_near}) AS near")
     return links.mapInArrow(_spanning_forest, "a bigint, b bigint")
 
 
@@ -192,22 +203,17 @@ def _probes(
                     yield pa.record_batch(columns, ["fingerprint", "part", "bucket"])
 
 
-def _chunks(members: DataFrame, chunk_size: int) -> DataFrame:
-    """The ``members`` of every bucket, those of a crowded one dealt out by hash over as many rows as they need."""
-    crowded = members.groupBy("part", "bucket").count().where(F.col("count") > chunk_size)
-    chunk = F.pmod(F.xxhash64("fingerprint"), F.coalesce(F.ceil(F.col("count") / chunk_size), F.lit(1)))
-    return (
-        members.join(lookup_table(crowded), ["part", "bucket"], "left")
-        .groupBy("part", "bucket", chunk.alias("chunk"))
-        .agg(F.collect_list("fingerprint").alias("members"))
-    )
-
-
 def _spanning_forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch of links by one edge per fingerprint, to the least one that it is connected to."""
+    """Replace a task's links by one edge per fingerprint, to the least one that it is found to be connected to."""
+    forest = np.zeros((2, 0), np.int64)
     for batch in batches:
-        near = batch["near"].flatten().to_numpy()
-        searching = batch["fingerprint"].to_numpy().repeat(batch["near"].value_lengths().to_numpy())
-        nodes, ends = np.unique(np.concatenate([searching, near]), return_inverse=True)
-        roots = nodes[lowest_connected(len(nodes), *np.split(ends, 2))]
-        yield pa.record_batch({"a": roots[roots != nodes], "b": nodes[roots != nodes]})
+        for start in range(0, len(batch), _PROBES_PER_MERGE):
+            searching, near = batch.slice(start, _PROBES_PER_MERGE).columns
+            links = [searching.to_numpy().repeat(near.value_lengths().to_numpy()), near.flatten().to_numpy()]
+            nodes, ends = np.unique(np.hstack([forest, links]), return_inverse=True)
+            roots = nodes[lowest_connected(len(nodes), *ends.reshape(2, -1))]
+            forest = np.stack([roots, nodes])[:, roots != nodes]
+            if forest.shape[1] >= _FOREST_EDGES:
+                yield pa.record_batch(list(forest), ["a", "b"])
+                forest = forest[:, :0]
+    yield pa.record_batch(list(forest), ["a", "b"])
