@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hazegrid.session import max_broadcast_bytes, max_broadcast_rows, shared_folder
@@ -20,21 +20,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def lookup_table(rows: DataFrame, entries: Column | None = None) -> DataFrame:
-    """Prepare the narrow side of a join: counted, and marked for broadcast if it is small enough.
+    """Prepare the narrow side of a join: measured as it is written, and marked for broadcast if it is small enough.
 
     A larger table is joined by a shuffle, in which adaptive execution splits hot keys. Where rows hold lists,
     ``entries`` says for how many rows each counts.
     """
-    stored = materialize(rows)
-    return F.broadcast(stored) if fits_broadcast(stored, entries) else stored.hint("merge")
+    written = Observation()
+    stored = materialize(rows.observe(written, *_size(entries)))
+    return F.broadcast(stored) if _is_small(rows.sparkSession, **written.get) else stored.hint("merge")
 
 
-def fits_broadcast(rows: DataFrame, entries: Column | None = None) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a table is within the session's limits on both rows and bytes. This reads the table once."""
-    row_count = F.count("*") if entries is None else F.sum(entries)
-    count, size = rows.select(row_count, F.sum(F.octet_length(F.struct("*").cast("string")))).first()
-    spark = rows.sparkSession
-    return (count or 0) <= max_broadcast_rows(spark) and (size or 0) <= max_broadcast_bytes(spark)
+    return _is_small(rows.sparkSession, *rows.select(*_size()).first())
 
 
 def attach(rows: DataFrame, figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -80,3 +78,12 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(1, len(actions))) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _size(entries: Column | None = None) -> list[Column]:
+    count = F.count("*") if entries is None else F.sum(entries)
+    return [count.alias("count"), F.sum(F.octet_length(F.struct("*").cast("string"))).alias("size")]
+
+
+def _is_small(spark: SparkSession, count: int | None, size: int | None) -> bool:
+    return (count or 0) <= max_broadcast_rows(spark) and (size or 0) <= max_broadcast_bytes(spark)
