@@ -57,7 +57,7 @@ class VersionedTable:
     def superseded(self) -> list[str]:
         """The folders that may be removed, because neither the table nor a replay of its last change reads them."""
         versions = self.versions()
-        needed = {*versions[-1:], *self._contributing(max(versions, default=0))}
+        needed = {*versions[-2:], *self._contributing(max(versions, default=0))}
         return [self._version(number).path for number in versions if number not in needed]
 
     def _contributing(self, before: int | None) -> Collection[int]:
