@@ -13,8 +13,8 @@ from hazegrid.functions.vocabulary import NON_NEGATIVE_PARAMETERS, UNKNOWN
 from hazegrid.operators.harmonize import standardize, timed_rows
 from hazegrid.operators.outliers import iqr_fences, within_fences
 from hazegrid.operators.stations import described_sensors
-from hazegrid.primitives.dedup import keep_first, keep_first_sorted
-from hazegrid.primitives.execution import lookup_table, materialize
+from hazegrid.primitives.dedup import keep_first, keep_first_sorted, much_repeated
+from hazegrid.primitives.execution import lookup_table, materialize, run_together
 from hazegrid.sources.raw import READING_KEY, typed
 
 LABEL_COLUMNS = ["location_name", "parameter", "parameter_display", "units", "country_code", "country_name"]
@@ -43,12 +43,15 @@ def clean_strict(raw: DataFrame, fences_by: Sequence[str] = ()) -> DataFrame:
     def plausible(rows: DataFrame) -> DataFrame:
         return _usable_rows(rows, required=READING_KEY).where("value >= 0")
 
-    def kept(rows: DataFrame) -> DataFrame:
-        return within_fences(plausible(rows), fences, by=fences_by)
-
-    deciding = raw.select(*dict.fromkeys(["ingest_seq", *READING_KEY, *_COORDINATES, *fences_by]))
-    fences = materialize(iqr_fences(plausible(deciding), by=fences_by))
-    firsts = keep_first_sorted(kept(raw), READING_KEY, "ingest_seq", lambda share: kept(deciding.sample(share, 0)))
+    # Rows that are equal in these columns pass or fail the fences together.
+    alike = list(dict.fromkeys([*READING_KEY, *fences_by]))
+    deciding = raw.select(*dict.fromkeys(["ingest_seq", *alike, *_COORDINATES]))
+    kept, repeated = run_together(
+        raw.sparkSession,
+        lambda: within_fences(plausible(raw), iqr_fences(plausible(deciding), by=fences_by), by=fences_by),
+        lambda: much_repeated(deciding, alike, "ingest_seq", plausible),
+    )
+    firsts = keep_first_sorted(kept, READING_KEY, "ingest_seq", repeated)
     cleaned = _with_features(firsts.fillna(UNKNOWN, _labels_of(raw)))
     return cleaned.select(*raw.columns, "date", "hour_utc", "day_of_week", "month", "has_coordinates")
 

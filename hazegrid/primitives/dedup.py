@@ -26,21 +26,28 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Data
     return _keep(F.max_by, rows, key, order)
 
 
-def keep_first_sorted(
-    rows: DataFrame, key: Sequence[str], order: str, sample: Callable[[float], DataFrame]
-) -> DataFrame:
-    """``keep_first`` with its result sorted by the key, which must not be null, in one shuffle instead of two.
+def keep_first_sorted(rows: DataFrame, key: Sequence[str], order: str, repeated: DataFrame) -> DataFrame:
+    """``keep_first`` in one shuffle that also sorts the result by all of the key but its last column, a number.
 
-    A range shuffle combines nothing beforehand. So ``sample``, given a fraction, must draw that share of the rows.
-    Where it shows a key to be much repeated, the rows after the first sampled one are dropped before the shuffle,
-    as none of them can be the first.
+    A range shuffle combines nothing beforehand. So of the ``much_repeated`` keys, the rows after the first sampled
+    one are dropped before it, as none of them can be the first.
     """
-    drawn = sample(min(1.0, _SAMPLED_PER_GROUP / max_group_rows(rows.sparkSession)))
+    marked = rows.join(repeated, [name for name in repeated.columns if name != "_sampled"], "left")
+    thinned = marked.where(f"({order} > _sampled) IS NOT TRUE").select(*rows.columns)
+    # A window over a floating-point key is always shuffled anew. The 64-bit hash of one number is unique to it.
+    parts = [*key[:-1], "_last"]
+    ranged = thinned.withColumn("_last", F.xxhash64(key[-1])).repartitionByRange(*parts)
+    position = F.row_number().over(Window.partitionBy(*parts).orderBy(order))
+    return ranged.withColumn("_position", position).where("_position = 1").select(*rows.columns)
+
+
+def much_repeated(
+    rows: DataFrame, key: Sequence[str], order: str, prepare: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The keys that a sample shows to have too many rows for one task. Only the sample goes through ``prepare``."""
+    drawn = prepare(rows.sample(min(1.0, _SAMPLED_PER_GROUP / max_group_rows(rows.sparkSession)), seed=0))
     counted = drawn.groupBy(*key).agg(F.min(order).alias("_sampled"), F.count("*").alias("count"))
-    repeated = lookup_table(counted.where(F.col("count") >= _SAMPLED_PER_GROUP / 2).drop("count"))
-    thinned = rows.join(repeated, list(key), "left").where(f"({order} > _sampled) IS NOT TRUE").select(*rows.columns)
-    position = F.row_number().over(Window.partitionBy(*key).orderBy(order))
-    return thinned.repartitionByRange(*key).withColumn("_position", position).where("_position = 1").drop("_position")
+    return lookup_table(counted.where(F.col("count") >= _SAMPLED_PER_GROUP / 2).drop("count"))
 
 
 def keep_first_n(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:

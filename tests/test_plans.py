@@ -5,9 +5,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrame
 
+from hazegrid.operators.cleaning import clean_strict
 from hazegrid.plans.registry import named_queries
 from hazegrid.primitives.execution import lookup_table
 from hazegrid.session import MAX_BROADCAST_BYTES, overridden, scratch_folder, shared_folder
+from hazegrid.sources.tables import load_table
 
 
 @pytest.fixture
@@ -36,6 +38,11 @@ def test_cells_are_parsed_once_and_inside_the_jvm(query_plan):
     assert "Python" not in plan and "partial_min_by" in plan
 
 
+def test_strict_cleaning_shuffles_whole_rows_once(spark, data_dir, plan_of):
+    plan = plan_of(clean_strict(load_table(spark, data_dir, "raw_readings", spread=False)))
+    assert plan.count("rangepartitioning(") == 1 and "hashpartitioning(" not in plan
+
+
 def test_top_rows_per_group_are_cut_before_the_shuffle(query_plan):
     assert "row_number(), 2, Partial" in query_plan("conversion_examples")
 

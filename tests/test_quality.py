@@ -5,6 +5,7 @@ import pytest
 from hazegrid.operators.cleaning import backfill_parameters, clean_light, clean_strict
 from hazegrid.operators.outliers import sudden_jumps
 from hazegrid.operators.quality import messy_rows, null_profile, outlier_rows
+from hazegrid.session import overridden
 from tests.building import raw, rows_of, sensor, stamp, station, stations, values_of
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -82,7 +83,8 @@ def test_backfill_fills_only_what_is_missing():
     ]
 
 
-def test_a_much_repeated_reading_keeps_its_first_row_and_the_result_is_sorted(both_paths):
+def test_a_much_repeated_reading_keeps_its_first_row_and_the_result_is_sorted(spark, both_paths):
     rows = [{"datetime_utc": stamp(-number if number % 3 == 0 else 0.5)} for number in range(300)]
     cleaned = clean_strict(raw(*rows).repartition(4))
-    assert [row.ingest_seq for row in cleaned.collect()] == [*range(297, -1, -3), 1]
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert [row.ingest_seq for row in cleaned.collect()] == [*range(297, -1, -3), 1]
