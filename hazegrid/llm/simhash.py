@@ -38,13 +38,7 @@ def near_duplicate_groups(
     grouped as usual, and ``component_id`` is null only if its whole group lacks ids. No rows give no rows. Extra
     columns are ignored.
     """
-    prints = settle(docs.select(row_key(), fingerprint(whole_text(), shingle_words).alias("fingerprint")))
-    distinct = settle(prints.groupBy("fingerprint").agg(F.min("row_key").alias("first"), F.count("*").alias("rows")))
-    components = connected_components(spanning_links(distinct, max_distance, partitions))
-
-    labelled = distinct.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
-    labelled = settle(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
-    groups = labelled.groupBy("component").agg(F.min("first").alias("first_key"), F.sum("rows").alias("component_size"))
+    prints, labelled, groups = _grouped(docs, shingle_words, max_distance, partitions)
     membership = settle(labelled.select("fingerprint", "component").join(groups, "component").drop("component"))
     return prints.join(membership, "fingerprint").selectExpr(
         "row_key", "row_key.doc_id", "fingerprint", "first_key", "first_key.doc_id AS component_id", "component_size"
@@ -53,8 +47,8 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Keep exactly one row of each of the :func:`near_duplicate_groups`, that with the smallest id, unchanged."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    return rows_of(docs, groups.select(F.col("first_key").alias("row_key")).distinct())
+    *_, groups = _grouped(docs, shingle_words, max_distance)
+    return rows_of(docs, groups.select(F.col("first_key").alias("row_key")))
 
 
 def fingerprint(text: Column, shingle_words: int = 4) -> Column:
@@ -73,6 +67,22 @@ def fingerprint(text: Column, shingle_words: int = 4) -> Column:
     return F.arrow_udf(fingerprints, "bigint")(text.cast("binary"))
 
 
+def _grouped(
+    docs: DataFrame, shingle_words: int, max_distance: int, partitions: int | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's ``fingerprint``, each fingerprint's ``component``, and each component's ``first_key`` and size.
+
+    All three are checkpointed. Adaptive execution can split a hot key of a join only if neither side is an aggregate.
+    """
+    prints = settle(docs.select(row_key(), fingerprint(whole_text(), shingle_words).alias("fingerprint")))
+    distinct = settle(prints.groupBy("fingerprint").agg(F.min("row_key").alias("first"), F.count("*").alias("rows")))
+    components = connected_components(spanning_links(distinct, max_distance, partitions))
+    labelled = distinct.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
+    labelled = settle(labelled.withColumn("component", F.coalesce("component", "fingerprint")))
+    groups = labelled.groupBy("component").agg(F.min("first").alias("first_key"), F.sum("rows").alias("component_size"))
+    return prints, labelled, settle(groups)
+
+
 def _fingerprint(shingle_words: int, text: bytes) -> int:
     words = text.lower().split()
     shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words))))))
