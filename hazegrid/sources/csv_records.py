@@ -22,7 +22,7 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     Files are numbered from 0 by name, and a record has the number, from 0, of the line on which it begins.
     Lines end with a line feed, perhaps after a carriage return. A quote that is never closed joins nothing.
     """
-    lines = _numbered_lines(spark, path)
+    lines = numbered_lines(spark, path)
     odd = lines.where("""(octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1""")
     turns = materialize(odd.select("file_id", "line_no", F.col("line").rlike(_ENDS_INSIDE_QUOTES).alias("can_open")))
     if not turns.where("can_open").isEmpty():
@@ -44,9 +44,9 @@ def file_ids(spark: SparkSession, path: str) -> DataFrame:
     return number_rows(list_files(spark, path), ["file_path"]).selectExpr("file_path", "position - 1 AS file_id")
 
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The plain lines. A task counts the lines of its split, and only those counts are shuffled."""
-    scan = prepare(spark).read.text(path, lineSep="\n", recursiveFileLookup=True)
+def numbered_lines(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+    """(file_path, file_id, line_no, line) of text files. Only each split's count of lines is shuffled."""
+    scan = prepare(spark).read.text(path, lineSep=line_end, recursiveFileLookup=True)
     split, row = ["file_path", "file_block_start"], "monotonically_increasing_id() AS row"
     placed = materialize(scan.selectExpr("_metadata.*", "value").selectExpr(*split, "value", row))
     sizes = materialize(placed.groupBy(*split).agg(F.min("row").alias("first_row"), F.count("*").alias("lines")))

@@ -9,6 +9,7 @@ from hazegrid.functions.cells import to_number
 from hazegrid.functions.json_fields import json_object, json_text
 from hazegrid.primitives.execution import with_columns_once
 from hazegrid.primitives.ordered import number_rows
+from hazegrid.sources.json_lists import read_listed_objects
 
 NAME_PROPERTY = "ST_NM"
 
@@ -16,10 +17,9 @@ _RINGS = "array<array<array<string>>>"
 
 
 def read_feature_collections(spark: SparkSession, path: str) -> DataFrame:
-    """Read GeoJSON files as a ``boundaries`` table, numbering their features from 0."""
-    files = spark.read.json(path, "features array<string>", multiLine=True)
-    features = files.select("_metadata.file_path", F.posexplode("features").alias("place", "feature"))
-    return number_rows(features, ["file_path", "place"]).selectExpr("position - 1 AS feature_id", "feature")
+    """Read GeoJSON files as a ``boundaries`` table, numbering their features from 0. Large files are split."""
+    features = number_rows(read_listed_objects(spark, path, "features"), ["file_path", "place"])
+    return features.selectExpr("position - 1 AS feature_id", "object AS feature")
 
 
 def parse_regions(boundaries: DataFrame, name_property: str = NAME_PROPERTY) -> DataFrame:

@@ -1,0 +1,82 @@
+"""Reading the objects of one long list in a JSON document, in splits.
+
+Spark's JSON reader holds a whole document in one row. Here a file is cut at every opening brace instead. Running
+sums over the pieces tell which braces lie inside strings and how deep the others are nested, and only the pieces
+of one object are joined again.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hazegrid.primitives.execution import materialize
+from hazegrid.primitives.ordered import with_running_max, with_running_sum
+from hazegrid.session import split_bytes
+from hazegrid.sources.csv_records import list_files, numbered_lines
+
+# The document and its list are open where one of the list's objects begins.
+_LIST_DEPTH = 2
+
+# A string without escapes, which the end of its piece may cut short.
+_STRING = r'"[^"]*+("|\z)'
+
+# What follows a key if the next brace begins the first object in that key's list.
+_OPENS_LIST = r'"\s*+:\s*+\[[^\[\]}:]*+\z'
+
+
+def read_listed_objects(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """(file_path, place, object) for the objects that each file's document lists under ``key``, as JSON text.
+
+    ``place`` rises along the list. Files that one task would get anyway go through Spark's JSON reader; if any is
+    larger, they are read in splits, to the same objects.
+    """
+    if not list_files(spark, path).where(F.col("file_size") > split_bytes(spark)).isEmpty():
+        return _read_in_splits(spark, path, key)
+    files = spark.read.json(path, f"`{key}` array<string>", multiLine=True, recursiveFileLookup=True)
+    entries = files.select("_metadata.file_path", F.posexplode(f"`{key}`").alias("place", "object"))
+    return entries.where(F.col("object").startswith("{"))
+
+
+def _read_in_splits(spark: SparkSession, path: str, key: str) -> DataFrame:
+    pieces = numbered_lines(spark, path, "{")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    # The last piece runs on to the next brace, and this reads only as far as the object goes.
+    text = F.get_json_object(F.concat(F.lit("{"), F.array_join(in_order, "{")), "$")
+    placed = pieces.join(_places(pieces, key), ["file_id", "line_no"])
+    return placed.groupBy("file_path", "place").agg(text.alias("object"))
+
+
+def _places(pieces: DataFrame, key: str) -> DataFrame:
+    """(file_id, line_no, place) of the pieces of the listed objects. The place is that of an object's first piece."""
+    plain = F.regexp_replace("line", r"(?s)\\.", "_")
+    outline = pieces.select(
+        "file_id",
+        "line_no",
+        F.regexp_count(plain, F.lit('"')).alias("quotes"),
+        (_nesting(plain) + (F.col("line_no") > 0).cast("int")).alias("step"),
+        _nesting(F.concat(F.lit('"'), plain)).alias("quoted_step"),
+        plain.rlike(rf'{_OPENS_LIST}|:\s*+\z').alias("ends_at_key"),
+        plain.rlike(rf'"\Q{key}\E{_OPENS_LIST}').alias("wanted"),
+    )
+    step = "if(quotes_before % 2 = 0, step, quoted_step)"
+    names_member = f"ends_at_key AND (quotes_before + quotes) % 2 = 0 AND depth + {step} = {_LIST_DEPTH}"
+    begins = f"quotes_before % 2 = 0 AND depth = {_LIST_DEPTH}"
+    outline = _with_earlier(outline, "quotes_before", with_running_sum, "quotes")
+    outline = _with_earlier(outline, "depth", with_running_sum, step)
+    outline = _with_earlier(outline, "member", with_running_max, f"if({names_member}, struct(line_no, wanted), NULL)")
+    outline = _with_earlier(outline, "begun", with_running_max, f"if({begins}, line_no, NULL)")
+    listed = outline.where(f"member.wanted AND ({begins} OR depth > {_LIST_DEPTH})")
+    return listed.selectExpr("file_id", "line_no", f"if({begins}, line_no, begun) AS place")
+
+
+def _nesting(plain: Column) -> Column:
+    """How much deeper a piece ends than it begins, if it begins outside a string."""
+    bare = F.regexp_replace(plain, _STRING, "")
+    return F.octet_length(F.translate(bare, "]}", "")) - F.octet_length(F.translate(bare, "[", ""))
+
+
+def _with_earlier(outline: DataFrame, name: str, running: Callable[..., DataFrame], value: str) -> DataFrame:
+    """Add ``name``, the ``running`` aggregate of ``value`` over the earlier pieces of the file."""
+    aggregated = running(materialize(outline), ["file_id"], ["line_no"], F.expr(value))
+    return aggregated.withColumnsRenamed({"sum_before": name, "max_before": name}).select(*outline.columns, name)

@@ -185,7 +185,7 @@ def test_the_coordinate_list_survives_its_csv(spark, output):
     ]
 
 
-def test_feature_collection(spark, tmp_path):
+def test_feature_collection(spark, tmp_path, either_reader):
     ring = [[0, 0], [4, 0], [4, 3.5], [0, 0]]
     geometries = [
         {"type": "MultiPolygon", "coordinates": [[ring, ring], [ring]]},
@@ -202,3 +202,14 @@ def test_feature_collection(spark, tmp_path):
         (2, "North", "Polygon", *nothing),
         (3, "North", None, *nothing),
     ]
+
+
+def test_features_are_told_from_other_members_and_from_braces_in_texts(spark, tmp_path, either_reader, tight_limits):
+    names = ["{", "}}]", 'a\\"{', "\\", '"features": [{', "चौक {x}", "[", ""]
+    features = [{"properties": {"ST_NM": name, "features": [{"{": {}}]}, "id": n} for n, name in enumerate(names * 3)]
+    others = {"title": "{[", "crs": {"features": [{}], "properties": {"name": "made up"}}, "links": [{}, {"a": {}}]}
+    (tmp_path / "a.json").write_text(json.dumps(others | {"features": [None, *features[:20], {}]}, ensure_ascii=False))
+    (tmp_path / "b.json").write_text(json.dumps({"features": features[20:], "deep": [[{}]]} | others, indent=1))
+    (tmp_path / "c.json").write_text(json.dumps({"features": []} | others))
+    read = [(number, json.loads(text)) for number, text in rows_of(read_feature_collections(spark, str(tmp_path)))]
+    assert read == list(enumerate([*features[:20], {}, *features[20:]]))
