@@ -7,7 +7,7 @@ validation are thus the same code for live and recorded data, and a bad answer c
 import json
 import math
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 from http.client import HTTPException
@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from hazegrid.functions.clock import as_utc
 from hazegrid.functions.geo import Box
 from hazegrid.functions.vocabulary import GRID_POLLUTANTS
-from hazegrid.primitives.execution import materialize
+from hazegrid.primitives.execution import attach, materialize
 from hazegrid.sources.history import MAX_ATTEMPTS, parse_history_attempts
 from hazegrid.sources.responses import HTTP_OK
 
@@ -36,10 +36,11 @@ Transport = Callable[[str, dict[str, str], float], tuple[int | None, str | None]
 _REFUSED_KEY = (401, 403)
 _WORTH_RETRYING = (None, HTTP_OK, 408, 429, 500, 502, 503, 504)
 
-# ``listing_id`` and ``sent_at`` are microseconds since 1970. ``final`` marks the last attempt at a page.
+# ``listing_id`` and ``sent_at`` are microseconds since 1970. ``final`` marks the last attempt at a page, and
+# ``stops`` the page at which the listing ended or was given up.
 _ATTEMPTS = """
     key bigint, listing_id bigint, page int, page_size int, attempt int, sent_at bigint, status int, body string,
-    final boolean"""
+    final boolean, stops boolean"""
 _ATTEMPTS_PER_BATCH = 100
 
 
@@ -62,12 +63,24 @@ class _Paging:
     """How a listing is paged. It ends with the first page that is not full or, if ``until_empty``, has no items.
 
     What is full depends on the page size that the service says it applied, which may be below the one asked for.
+    ``readers`` connections take the pages in turn, and each goes on until one of its own pages tells it to stop.
     """
 
     page_size: int
     until_empty: bool = False
     failed_pages_allowed: int = 0
     max_pages: int | None = None
+    readers: int = 1
+
+    def pages_from(self, first: int) -> Iterable[int]:
+        """The pages of the connection that begins with page ``first``."""
+        return range(first, self.max_pages + 1, self.readers) if self.max_pages else count(first, self.readers)
+
+    def stops_at(self, items: int | None, applied_size: int, failed_before: int) -> bool:
+        """Whether a connection stops at a page with so many ``items``, None if the page failed."""
+        if items is None:
+            return failed_before >= self.failed_pages_allowed
+        return items < (1 if self.until_empty else applied_size)
 
 
 @dataclass(frozen=True)
@@ -97,14 +110,19 @@ class Service:
     ) -> DataFrame:
         """``location_pages``, a crawl per area: an ISO country code, the service's country id, or a box.
 
-        A crawl runs to the listing's end unless ``max_pages`` is given. It passes over pages that fail. Only after
-        more than ``failed_pages_allowed`` in a row does it take the service for dead and stop short of the end.
+        All connections share a listing's pages, at the cost of one request each past its end. A crawl runs to that
+        end unless ``max_pages`` is given. It passes over pages that fail. Only where a connection has lost more than
+        ``failed_pages_allowed`` in a row does it take the service for dead and stop short of the end.
         """
         paths = F.lit([f"/locations?{urlencode(_area_filter(area))}" for area in areas]).cast("array<string>")
         requests = spark.range(1).select(F.posexplode(paths).alias("key", "path"))
-        paging = _Paging(page_size, failed_pages_allowed=self.failed_pages_allowed, max_pages=max_pages)
-        pages = self._fetch(requests, paging).where("final")
-        return pages.selectExpr("listing_id AS crawl_id", "page", "page_size", "fetched_at", "status", "body")
+        limits = {"failed_pages_allowed": self.failed_pages_allowed, "max_pages": max_pages}
+        pages = self._fetch(requests, _Paging(page_size, readers=self.connections, **limits)).where("final")
+        crawls = pages.groupBy("key").agg(
+            F.expr("min(listing_id) AS crawl_id"), F.expr("min(page) FILTER (WHERE stops) AS last_page")
+        )
+        crawled = attach(pages, crawls, ["key"]).where("page <= coalesce(last_page, page)")
+        return crawled.select("crawl_id", "page", "page_size", "fetched_at", "status", "body")
 
     def poll_stations(self, stations: DataFrame, parameters: Sequence[str] = ()) -> DataFrame:
         """``station_polls``: the latest readings of each station ``id``, optionally of some parameters only."""
@@ -144,11 +162,13 @@ class Service:
         def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             connection = _Connection(self, TaskContext.get().partitionId())
             wanted = chain.from_iterable(batch.to_pylist() for batch in batches)
-            attempts = chain.from_iterable(connection.read(row["key"], row["path"], paging) for row in wanted)
+            attempts = chain.from_iterable(connection.read(**row, paging=paging) for row in wanted)
             while rows := list(islice(attempts, _ATTEMPTS_PER_BATCH)):
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-        attempts = materialize(requests.repartition(self.connections, "key").mapInArrow(send_all, _ATTEMPTS))
+        shares = requests.selectExpr("*", f"explode(sequence(1, {paging.readers if paging else 1})) AS first_page")
+        owner = F.expr(f"int(pmod(bigint(hash(key)) + first_page, {self.connections}))")
+        attempts = materialize(shares.repartitionById(self.connections, owner).mapInArrow(send_all, _ATTEMPTS))
         return attempts.withColumn("fetched_at", F.timestamp_micros("sent_at"))
 
 
@@ -160,21 +180,19 @@ class _Connection:
         key = service.api_key
         self.headers = {"X-API-Key": key, "Authorization": f"Bearer {key}", "Accept": "application/json"}
 
-    def read(self, key: int, path: str, paging: _Paging | None) -> Iterator[dict]:
-        """All attempts at all pages of one listing."""
+    def read(self, key: int, path: str, first_page: int, paging: _Paging | None) -> Iterator[dict]:
+        """All attempts at this connection's pages of one listing."""
         listing_id, failed_in_a_row = None, 0
-        for page in count(1):
+        for page in paging.pages_from(first_page) if paging else [1]:
             url = self.service.base_url + path + (f"&limit={paging.page_size}&page={page}" if paging else "")
             for attempt in self._attempts(url):
                 listing_id = listing_id or attempt["sent_at"]
                 size = paging and (attempt["limit"] or paging.page_size)
-                yield {"key": key, "listing_id": listing_id, "page": page, "page_size": size, **attempt}
-            items = attempt["items"]
-            failed_in_a_row = failed_in_a_row + 1 if items is None else 0
-            if not paging or page == paging.max_pages or failed_in_a_row > paging.failed_pages_allowed:
-                return
-            if items is not None and items < (1 if paging.until_empty else size):
+                stops = not paging or paging.stops_at(attempt["items"], size, failed_in_a_row)
+                yield {"key": key, "listing_id": listing_id, "page": page, "page_size": size, "stops": stops, **attempt}
+            if stops:
                 return
+            failed_in_a_row = failed_in_a_row + 1 if attempt["items"] is None else 0
 
     def _attempts(self, url: str) -> Iterator[dict]:
         for attempt in range(1, self.service.max_attempts + 1):

@@ -120,16 +120,31 @@ def test_the_sample_recording_gives_every_listed_station_and_its_readings(spark,
     assert account.where("latest_readings > 0 AND history_readings > 0").count() > account.count() / 2
 
 
-def test_a_crawl_passes_a_failed_page_but_gives_up_on_a_dead_listing(spark):
+@pytest.mark.parametrize("connections", [1, 4])
+def test_a_crawl_passes_a_failed_page_but_gives_up_on_a_dead_listing(spark, connections):
     path = "/locations?bbox=1%2C2%2C3%2C4&limit=1&page="
-    service = scripted({f"{path}2": [(200, body({"id": 1}))], f"{path}3": [(200, body())]})
+    service = scripted({f"{path}2": [(200, body({"id": 1}))], f"{path}3": [(200, body())]}, connections=connections)
     assert rows_of(service.list_stations(spark, [Box(1, 2, 3, 4)], 1), "page", "status") == [
         (1, 404), (2, 200), (3, 200)
     ]
-    assert values_of(service.list_stations(spark, [9]), "status") == [404] * (service.failed_pages_allowed + 1)
+    given_up_at = service.failed_pages_allowed * connections + 1
+    assert values_of(service.list_stations(spark, [9]), "status") == [404] * given_up_at
     assert values_of(service.list_stations(spark, [Box(1, 2, 3, 4)], 1, max_pages=2), "page") == [1, 2]
 
 
+def test_all_connections_share_the_pages_of_one_crawl(spark):
+    service = scripted(listing(range(1, 15)), requests_per_second=100)
+    crawled = service.list_stations(spark, ["IN"]).selectExpr("page", "crawl_id", "unix_millis(fetched_at) div 10 % 4")
+    pages, crawls, connections = zip(*rows_of(crawled))
+    assert pages == tuple(range(1, 11)) and len(set(crawls)) == 1 and set(connections) == {0, 1, 2, 3}
+
+
+def test_a_crawl_is_unfinished_if_one_connection_gives_up(spark, output):
+    script = {path: answers for path, answers in listing(range(1, 15)).items() if not path.endswith(("=2", "=6"))}
+    with pytest.raises(IncompleteCrawlError):
+        download(spark, scripted(script, failed_pages_allowed=1), output, ["IN"])
+
+
 def test_connections_share_one_rate_limit(spark):
     answers = scripted({}, requests_per_second=50, connections=4).poll_stations(spark.range(40))
     times = values_of(answers, "response_id")
