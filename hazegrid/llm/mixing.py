@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazegrid.llm.prefix_sums import block_of, with_prefix_sums
-from hazegrid.llm.rows import row_key, rows_of, settle, uniform
+from hazegrid.llm.rows import copies_of, numbered_copies, row_key, settle, uniform
 from hazegrid.llm.text import whole_text, words
 from hazegrid.primitives.execution import attach
 from hazegrid.primitives.ordered import number_rows
@@ -27,7 +27,7 @@ def mix_sources(
 ) -> DataFrame:
     """The mixed corpus: every document as often as :func:`mixing_plan` takes it, with all its columns unchanged."""
     taken = mixing_plan(docs, weights, budget, max_repeats, seed).where("copies > 0")
-    return rows_of(docs, taken.select(F.explode(F.array_repeat("row_key", "copies")).alias("row_key")))
+    return copies_of(docs, taken.select(F.explode(F.array_repeat("row_key", "copies")).alias("row_key"), "copy"))
 
 
 def mixing_plan(
@@ -44,19 +44,20 @@ def mixing_plan(
     Repeated rows each count, and ties in size are decided by a seeded hash of the row. No rows give no rows.
     Extra columns are ignored.
     """
-    sized = settle(docs.select(row_key(), "source", F.size(words(whole_text())).cast("long").alias("size")))
+    size = F.size(words(whole_text())).cast("long").alias("size")
+    sized = settle(numbered_copies(docs.select(row_key(), "source", size)))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(attach(sources, weights.select("source", "weight"), ["source"]), budget, max_repeats)
 
-    shuffle = uniform(seed, "row_key")
+    shuffle = uniform(seed, "row_key", "copy")
     expected = F.coalesce(F.round(F.try_divide("target", "source_size") * _ONE_COPY).cast("long"), F.lit(0))
     due = attach(sized, targets, ["source"]).withColumns(
         {"expected": expected, "shuffle": shuffle, "block": block_of(docs, shuffle)}
     )
-    line = with_prefix_sums(due, ["source"], ["size", "block"], ["shuffle", "row_key"], F.col("expected"))
+    line = with_prefix_sums(due, ["source"], ["size", "block"], ["shuffle", "row_key", "copy"], F.col("expected"))
     shifted = line.withColumn("start", F.col("sum_before") + F.floor(uniform(seed, "source") * _ONE_COPY))
     crossed = f"int((start + expected) div {_ONE_COPY} - start div {_ONE_COPY}) AS copies"
-    return shifted.selectExpr("row_key", "row_key.doc_id", "source", "size", "source_size", "target", crossed)
+    return shifted.selectExpr("row_key", "copy", "row_key.doc_id", "source", "size", "source_size", "target", crossed)
 
 
 def source_targets(sources: DataFrame, budget: float, max_repeats: float) -> DataFrame:

@@ -1,10 +1,12 @@
 """Deciding about documents on narrow rows, and bringing the decisions back to the documents."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazegrid.primitives.execution import materialize
-from hazegrid.session import overridden
+from hazegrid.primitives.execution import materialize, with_each_number
+from hazegrid.session import max_group_rows, overridden, shuffle_partitions
 
 
 def row_key() -> Column:
@@ -23,10 +25,43 @@ def with_results(docs: DataFrame, results: DataFrame, how: str = "inner") -> Dat
     return _unpacked(_packed(docs).join(results, "row_key", how), added)
 
 
-def rows_of(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """One document for each row of ``decisions``, with that row's columns, however often the document repeats."""
-    joined = _packed(docs).dropDuplicates(["row_key"]).join(decisions, "row_key")
-    return _unpacked(joined, [name for name in decisions.columns if name != "row_key"])
+def with_new_text(docs: DataFrame, results: DataFrame, edit: Callable[[Column], Column]) -> DataFrame:
+    """Replace ``text`` by its ``edit``, which can use the columns of the row's ``results``, null if it has none."""
+    joined = _packed(docs).join(results, "row_key", "left")
+    return _unpacked(joined.withColumn("text", edit(F.col("row.text"))), ["text"])
+
+
+def rows_of(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One document for each ``row_key`` of ``keys``, which are distinct, however often the document repeats."""
+    return _unpacked(_once_each(docs).join(keys, "row_key"), [])
+
+
+def numbered_copies(rows: DataFrame) -> DataFrame:
+    """Tell the repeats of each narrow row apart by a ``copy`` number from 1.
+
+    Repeats are counted before the shuffle, and made again in parts of a size that one task may take.
+    """
+    limit = max_group_rows(rows.sparkSession)
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("repeats"))
+    further = with_each_number(counted.where(f"repeats > {limit}"), "part", "1", f"(repeats - 1) div {limit}")
+    parts = counted.withColumn("part", F.lit(0)).unionByName(_dealt_by_part(further))
+    copies = with_each_number(parts, "copy", f"part * {limit} + 1", f"least(repeats, (part + 1) * {limit})")
+    return copies.select(*rows.columns, "copy")
+
+
+def copies_of(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """One document for each row of ``decisions`` on :func:`numbered_copies`, with that row's other columns.
+
+    A document with more copies than one task may take is sent once to each part of them.
+    """
+    added = [name for name in decisions.columns if name not in ("row_key", "copy")]
+    part = F.expr(f"(copy - 1) div {max_group_rows(docs.sparkSession)} AS part")
+    parted = settle(decisions.select("row_key", part, *added))
+    if parted.where("part > 0").isEmpty():
+        return _unpacked(_once_each(docs).join(parted, "row_key"), added)
+    sent = _once_each(docs).join(parted.select("row_key", "part").distinct(), "row_key")
+    # Broadcasting the narrow side would leave all copies to the task that holds the document.
+    return _unpacked(sent.join(_dealt_by_part(parted).hint("merge"), ["row_key", "part"]), added)
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -45,6 +80,15 @@ def _packed(docs: DataFrame) -> DataFrame:
     return docs.select(row_key(), F.struct("*").alias("row"))
 
 
+def _once_each(docs: DataFrame) -> DataFrame:
+    return _packed(docs).dropDuplicates(["row_key"])
+
+
+def _dealt_by_part(rows: DataFrame) -> DataFrame:
+    """Parts grow after this shuffle, so the number of tasks is given, or adaptive execution would merge them."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), "row_key", "part")
+
+
 def _unpacked(joined: DataFrame, added: list[str]) -> DataFrame:
     row = F.col("row")
     for name in added:

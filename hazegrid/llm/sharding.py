@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazegrid.llm.prefix_sums import block_of, with_prefix_sums
-from hazegrid.llm.rows import row_key, rows_of, settle, uniform
-from hazegrid.primitives.execution import with_each_number
+from hazegrid.llm.rows import copies_of, numbered_copies, row_key, settle, uniform
 
 
 def shard_documents(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
@@ -24,21 +23,20 @@ def shard_documents(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     Ties are decided by a hash of the row. With fewer rows than shards, some shards stay empty; no rows give no
     rows. Extra columns are kept, but ``shard`` and ``slot`` are replaced.
     """
-    return rows_of(docs, shard_plan(docs, shards, seed))
+    return copies_of(docs, shard_plan(docs, shards, seed))
 
 
 def shard_plan(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
-    """The ``row_key``, ``shard`` and ``slot`` of every row, worked out without moving any text."""
+    """The ``row_key``, ``copy``, ``shard`` and ``slot`` of every row, worked out without moving any text."""
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    distinct = docs.select(row_key(), "source").groupBy("row_key", "source").count()
-    copies = with_each_number(distinct, "copy", "1", "count")
+    copies = numbered_copies(docs.select(row_key(), "source"))
     shuffled = _ranked(copies, ["source"], uniform(seed, "row_key", "copy"))
     # Without the offsets, all sources of one row would meet at the same fractional rank.
     fractional_rank = (F.col("sum_before") + uniform(seed, "source")) / F.col("group_sum")
     interleaved = _ranked(shuffled, [], fractional_rank)
     return interleaved.withColumn("shard", F.expr(f"int(sum_before * {shards} div group_sum)")).selectExpr(
-        "row_key", "shard", f"sum_before - (shard * group_sum + {shards - 1}) div {shards} AS slot"
+        "row_key", "copy", "shard", f"sum_before - (shard * group_sum + {shards - 1}) div {shards} AS slot"
     )
 
 

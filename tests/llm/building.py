@@ -66,6 +66,11 @@ def odd_documents() -> DataFrame:
     return with_clashing_columns(documents(ODD_ROWS))
 
 
+def largest_task(rows: DataFrame) -> int:
+    """The most rows that any one task of the last stage gives."""
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Tuples in the order in which ``rows_of`` gives them."""
     return sorted(rows, key=lambda row: [(cell is not None, cell) for cell in row])

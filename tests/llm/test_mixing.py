@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from hazegrid.llm.mixing import cycled_weights, mix_sources, mixing_plan, source_targets
 from hazegrid.llm.prefix_sums import with_prefix_sums
-from hazegrid.session import overridden
+from hazegrid.session import MAX_GROUP_ROWS, overridden
 from tests.building import frame, rows_of, values_of
 from tests.llm import brute_force
-from tests.llm.building import ODD_ROWS, corpus, documents, in_order, odd_documents
+from tests.llm.building import ODD_ROWS, corpus, documents, in_order, largest_task, odd_documents
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -69,6 +69,13 @@ def test_sources_without_weight_or_words_give_nothing():
     assert values_of(mixed, "doc_id") == [0, 0]
 
 
+def test_a_much_repeated_row_is_shared_among_tasks_and_taken_as_usual(spark):
+    docs = documents([(1, "a b", "en", "hot")] * 600)
+    with overridden(spark, {MAX_GROUP_ROWS: "20"}):
+        mixed = mix_sources(docs, weights([("hot", 1)]), budget=1.5)
+        assert values_of(mixed, "doc_id") == [1] * 900 and largest_task(mixed) < 350
+
+
 def test_odd_rows(both_paths):
     docs = odd_documents()
     mixed = mix_sources(docs, cycled_weights(docs, [1]), budget=2)

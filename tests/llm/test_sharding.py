@@ -7,9 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from hazegrid.llm.sharding import shard_documents, write_shards
-from hazegrid.session import overridden
+from hazegrid.session import MAX_GROUP_ROWS, overridden
 from tests.building import rows_of, values_of
-from tests.llm.building import ODD_ROWS, corpus, documents, in_order, odd_documents
+from tests.llm.building import ODD_ROWS, corpus, documents, in_order, largest_task, odd_documents
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -47,6 +47,14 @@ def test_sources_of_one_row_and_copies_of_one_row_are_spread():
     assert all(35 <= count <= 65 for count in Counter(values_of(placed.where("doc_id < 0"), "shard")).values())
 
 
+def test_a_much_repeated_row_is_shared_among_tasks_and_placed_as_usual(spark):
+    docs = mixture({"news": 30}).union(documents([(-1, "copy", "en", "hot")] * 601))
+    usual = rows_of(shard_documents(docs, 4))
+    with overridden(spark, {MAX_GROUP_ROWS: "20"}):
+        placed = shard_documents(docs, 4)
+        assert rows_of(placed) == usual and len(usual) == 631 and largest_task(placed) < 250
+
+
 def test_written_shards_are_in_slot_order(output):
     write_shards(shard_documents(mixture(), 2), output)
     for shard, size in enumerate([502, 501]):
