@@ -1,7 +1,7 @@
 """Finding credentials in texts: by fixed patterns, and by testing long tokens for randomness.
 
-The texts are read once. Only the positions and test results of the candidates go on from there, so no secret is
-ever shuffled or checkpointed.
+A scan reads the texts once. Only the positions and test results of the candidates go on from there, so it never
+shuffles or checkpoints a secret. Redaction brings those positions back to the texts.
 """
 
 from dataclasses import dataclass
@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazegrid.llm.randomness import ENCODINGS, combined_p_value, infer_encoding, run_battery, with_structure_flag
-from hazegrid.llm.rows import row_key, settle
+from hazegrid.llm.rows import row_key, settle, with_new_text
 from hazegrid.llm.text import let, whole_text, words
+from hazegrid.primitives.execution import lookup_table
 
 
 @dataclass(frozen=True)
@@ -61,6 +62,30 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     return found.select("row_key", "row_key.doc_id", "spans")
 
 
+def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", false_discovery_rate: float = 0.05) -> DataFrame:
+    """The documents with ``mask`` in place of every value that :func:`scan_secrets` finds in their ``text``.
+
+    The name before an assigned value stays, and values that overlap or touch share one mask. Texts without
+    secrets, null and empty ones included, stay as they are. Rows without an id and repeated rows all stay, as do
+    all other columns. No rows give no rows. If the finds are too many to broadcast, the texts are shuffled.
+    """
+    found = scan_secrets(docs, false_discovery_rate).where("size(spans) > 0")
+    edges = found.selectExpr("row_key", "sort_array(spans.value_start) AS starts", "sort_array(spans.end) AS ends")
+
+    def masked(characters: Column) -> Column:
+        # Sorted apart, the n-th end comes before the next start exactly where no value covers the text between them.
+        ends, starts = F.array_prepend("ends", F.lit(0)), F.array_append("starts", F.size(characters))
+        gaps = F.zip_with(ends, starts, lambda end, start: F.struct(end.alias("at"), (start - end).alias("width")))
+        kept = F.filter(gaps, lambda gap, number: (gap.width > 0) | number.isin(0, F.size("starts")))
+        pieces = F.transform(kept, lambda gap: F.array_join(F.slice(characters, gap.at + 1, gap.width), ""))
+        return F.array_join(pieces, mask)
+
+    def redacted(text: Column) -> Column:
+        return F.when(F.isnull("starts"), text).otherwise(let(F.split(text, ""), masked))
+
+    return with_new_text(docs, lookup_table(edges, F.size("starts")), redacted)
+
+
 def _candidates(docs: DataFrame) -> DataFrame:
     """One row per match of each kind, placed and tested, and one row of nulls for a document without any."""
     matches = F.flatten(F.array(*(_matches(number, kind) for number, kind in enumerate(_KINDS))))

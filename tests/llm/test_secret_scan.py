@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazegrid.llm.randomness import ENCODINGS, combined_p_value, infer_encoding, run_battery, with_structure_flag
-from hazegrid.llm.secret_scan import scan_secrets
+from hazegrid.llm.secret_scan import redact_secrets, scan_secrets
 from tests.building import frame, rows_of, values_of
 from tests.llm import brute_force
-from tests.llm.building import ODD_ROWS, corpus, documents, odd_documents, prose, with_clashing_columns
+from tests.llm.building import ODD_ROWS, corpus, documents, in_order, odd_documents, prose, with_clashing_columns
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -96,3 +96,24 @@ def test_odd_rows():
 
 def test_no_rows():
     assert values_of(scan_secrets(corpus()), "doc_id") == []
+
+
+def test_redaction_masks_values_once_and_keeps_the_rest(both_paths):
+    key, number = made_up_key(3), "0123456789abcdef"
+    assert spans_in(key) == [[("random", 0, 32)]]
+    redacted = {
+        f"🌫 Token = '{key}' and {key}.": "🌫 Token = '*' and *.",
+        f"password:x-{number}-y {number}": "password:* *",
+        f"{number}AKIA{'B' * 14}": "*",
+        "token=short\n": "token=short\n",
+    }
+    assert rows_of(redact_secrets(corpus(*redacted), "*"), "doc_id", "text") == list(enumerate(redacted.values()))
+
+
+def test_redaction_takes_odd_rows_and_no_rows():
+    leaking = odd_documents().withColumn("text", F.concat("text", F.lit(" secret=made-up-value")))
+    redacted = redact_secrets(leaking.withColumn("starts", F.lit(7)))
+    expected = [(doc_id, None if text is None else f"{text} secret=[SECRET]", 7) for doc_id, text, *_ in ODD_ROWS]
+    assert redacted.columns == [*leaking.columns, "starts"]
+    assert rows_of(redacted, "doc_id", "text", "starts") == in_order(expected)
+    assert rows_of(redact_secrets(corpus())) == [] and values_of(redact_secrets(corpus("")), "text") == [""]
