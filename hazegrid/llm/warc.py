@@ -2,16 +2,18 @@
 
 Writing gives ``.warc.gz`` files and a Parquet index with the file, offset, length, URL and digest of every record.
 Reading starts from any selection of index rows. They are sorted by position, records that lie close together are
-fetched with one byte-range read, and nothing else in the archives is touched.
+fetched with one byte-range read, and nothing else in the archives is touched. Archives from elsewhere, such as
+those of a crawl, are read the same way after one pass that indexes them.
 """
 
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -21,8 +23,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hazegrid.llm.text import whole_text
-from hazegrid.llm.warc_format import IDENTICAL_PAYLOAD, decode_record, encode_record, http_head, http_payload
-from hazegrid.primitives.execution import lookup_table
+from hazegrid.llm.warc_format import (
+    IDENTICAL_PAYLOAD,
+    decode_record,
+    encode_record,
+    http_head,
+    http_payload,
+    labelled_digest,
+    scan_records,
+)
+from hazegrid.primitives.execution import lookup_table, materialize
 from hazegrid.session import shuffle_partitions
 
 _INDEX = pa.schema(
@@ -46,6 +56,7 @@ _READ_FIELDS = {
     "refers_to": "WARC-Refers-To-Page-ID",
 }
 _RECORD = pa.schema(dict.fromkeys(_READ_FIELDS, pa.string()) | {"payload": pa.binary()})
+_ENTRY = pa.schema(dict.fromkeys([*_READ_FIELDS, "file"], pa.string()) | {"offset": pa.int64(), "length": pa.int64()})
 
 # Every response needs a target, so this one stands in for a missing URL.
 _NO_URL = "about:invalid"
@@ -56,6 +67,9 @@ _RECORDS_PER_FILE = 100_000
 # A task hands on the records it has read whenever they hold this many bytes.
 _BATCH_BYTES = 8 * 2**20
 
+# A file is indexed this many compressed bytes at a time.
+_CHUNK_BYTES = 2**16
+
 Row = dict[str, object]
 
 
@@ -103,6 +117,18 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     return index.withColumn("file", F.concat(F.lit(f"{path}/records/"), "file"))
 
 
+def index_archives(spark: SparkSession, path: str, max_record_bytes: int = 2**28) -> DataFrame:
+    """Index the ``.warc.gz`` files under ``path``, whoever wrote them, with the columns of :func:`read_index`.
+
+    Records of all types are listed, and a response that states no digest gets that of its payload. Tasks share the
+    files and stream each, holding one record at a time. The job fails, naming the file, if that is damaged, is not
+    compressed record by record, or has a record of over ``max_record_bytes``. No files give no rows.
+    """
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.warc.gz").select("path")
+    entries = files.mapInArrow(partial(_index_files, max_record_bytes), from_arrow_schema(_ENTRY))
+    return materialize(entries.select(*_typed_fields(), "file", "offset", "length"))
+
+
 def read_records(selected: DataFrame, max_gap: int = 2**16, max_read: int = 2**22) -> DataFrame:
     """Fetch the records of the ``selected`` index rows as they are stored; a revisit's ``payload`` is null.
 
@@ -113,10 +139,7 @@ def read_records(selected: DataFrame, max_gap: int = 2**16, max_read: int = 2**2
     dealt = selected.select("file", "offset", "length").repartition(tasks, "file", stretch)
     in_order = dealt.sortWithinPartitions("file", "offset")
     return in_order.mapInArrow(partial(_read_files, max_gap, max_read), from_arrow_schema(_RECORD)).select(
-        F.col("page_id").cast("long"),
-        F.nullif("url", F.lit(_NO_URL)).alias("url"),
-        "record_type",
-        F.substring_index("digest", ":", -1).alias("digest"),
+        *_typed_fields(),
         F.col("refers_to").cast("long"),
         F.when(F.col("record_type") == "response", F.col("payload")).alias("payload"),
     )
@@ -124,12 +147,12 @@ def read_records(selected: DataFrame, max_gap: int = 2**16, max_read: int = 2**2
 
 def read_pages(selected: DataFrame, index: DataFrame) -> DataFrame:
     """Like :func:`read_records`, but revisits get the payload of their response, which ``index`` helps to find."""
-    is_response = F.col("record_type") == "response"
-    revisits = selected.where(~is_response)
+    is_response, is_revisit = (F.col("record_type").eqNullSafe(name) for name in ("response", "revisit"))
+    revisits = selected.where(is_revisit)
     referred = index.where(is_response).join(revisits.select("digest").distinct(), "digest", "semi")
     payloads = read_records(referred.dropDuplicates(["digest"])).select("digest", "payload")
     resolved = read_records(revisits).drop("payload").join(payloads.hint("merge"), "digest", "left")
-    return read_records(selected.where(is_response)).unionByName(resolved)
+    return read_records(selected.where(~is_revisit)).unionByName(resolved)
 
 
 def sha1_base32(data: Column) -> Column:
@@ -215,6 +238,42 @@ def _write_files(folder: str, file_bytes: int, batches: Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_pylist([entry | {"file": name} for entry in entries], _INDEX)
 
 
+def _described(fields: dict[str, str], block: bytes) -> Row:
+    """The fields that are read, as text. A response that states no digest gets that of its payload."""
+    record = {column: fields.get(name) for column, name in _READ_FIELDS.items()}
+    if record["record_type"] == "response" and not record["digest"]:
+        record["digest"] = labelled_digest(http_payload(block))
+    return record
+
+
+def _typed_fields() -> list[Column]:
+    """The first four columns of an index, from a record as it is described."""
+    return [
+        F.col("page_id").cast("long"),
+        F.nullif("url", F.lit(_NO_URL)).alias("url"),
+        F.col("record_type"),
+        F.substring_index("digest", ":", -1).alias("digest"),
+    ]
+
+
+def _entries(file: str, max_record_bytes: int) -> Iterator[Row]:
+    """The index rows of one file."""
+    (file_system, path), offset = _locate(file), 0
+    with file_system.open_input_stream(path, compression=None, buffer_size=2**22) as stream:
+        try:
+            for length, fields, block in scan_records(iter(partial(stream.read, _CHUNK_BYTES), b""), max_record_bytes):
+                yield _described(fields, block) | {"file": file, "offset": offset, "length": length}
+                offset += length
+        except (ValueError, zlib.error) as error:
+            raise ValueError(f"Cannot index {file} from byte {offset} on: {error}") from error
+
+
+def _index_files(max_record_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    entries = chain.from_iterable(_entries(row["path"], max_record_bytes) for row in _rows(batches))
+    while some := list(islice(entries, _RECORDS_PER_FILE)):
+        yield pa.RecordBatch.from_pylist(some, _ENTRY)
+
+
 def _members(max_gap: int, max_read: int, entries: Iterator[Row]) -> Iterator[bytes]:
     """The compressed records that sorted index rows point to."""
     for file, of_file in groupby(entries, itemgetter("file")):
@@ -230,8 +289,7 @@ def _members(max_gap: int, max_read: int, entries: Iterator[Row]) -> Iterator[by
 def _read_files(max_gap: int, max_read: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     records, held = [], 0
     for fields, block in map(decode_record, _members(max_gap, max_read, _rows(batches))):
-        record = {column: fields.get(name) for column, name in _READ_FIELDS.items()}
-        records.append(record | {"payload": http_payload(block)})
+        records.append(_described(fields, block) | {"payload": http_payload(block)})
         held += len(block)
         if held >= _BATCH_BYTES:
             yield pa.RecordBatch.from_pylist(records, _RECORD)

@@ -4,6 +4,8 @@ import base64
 import gzip
 import hashlib
 import re
+import zlib
+from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 
 # The profile of a revisit record whose payload equals an earlier one's, as ISO 28500 names it.
@@ -11,6 +13,9 @@ IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-d
 
 _BLANK_LINE = b"\r\n\r\n"
 
+# Makes zlib expect a gzip header, and stop at the end of that member.
+_GZIP_MEMBER = 16 + zlib.MAX_WBITS
+
 
 def encode_record(fields: dict[str, str | None], block: bytes, compression: int = 3) -> bytes:
     """A compressed record. Fields without a value are left out, and control characters are percent-encoded."""
@@ -22,13 +27,23 @@ def encode_record(fields: dict[str, str | None], block: bytes, compression: int
 
 def decode_record(member: bytes) -> tuple[dict[str, str], bytes]:
     """The fields and the block of a compressed record. A damaged record raises an error."""
-    head, _, rest = gzip.decompress(member).partition(_BLANK_LINE)
-    version, *lines = head.decode().split("\r\n")
-    fields = {name: value.removeprefix(" ") for name, _, value in (line.partition(":") for line in lines)}
-    length = int(fields.get("Content-Length", -1))
-    if not version.startswith("WARC/") or length < 0 or rest[length:] != _BLANK_LINE:
-        raise ValueError("These bytes are not exactly one WARC record.")
-    return fields, rest[:length]
+    return _parsed(gzip.decompress(member))
+
+
+def scan_records(chunks: Iterable[bytes], max_record_bytes: int) -> Iterator[tuple[int, dict[str, str], bytes]]:
+    """The compressed length, the fields and the block of each record of a file that comes in small chunks."""
+    inflater, record, length = zlib.decompressobj(_GZIP_MEMBER), bytearray(), 0
+    for chunk in chunks:
+        while chunk:
+            record += inflater.decompress(chunk)
+            if len(record) > max_record_bytes:
+                raise ValueError(f"A record has over {max_record_bytes} bytes, or the file is compressed as a whole.")
+            length, chunk = length + len(chunk) - len(inflater.unused_data), inflater.unused_data
+            if inflater.eof:
+                yield length, *_parsed(bytes(record))
+                inflater, record, length = zlib.decompressobj(_GZIP_MEMBER), bytearray(), 0
+    if length:
+        raise ValueError("The file ends inside a record.")
 
 
 def http_head(payload_bytes: int) -> bytes:
@@ -46,5 +61,15 @@ def labelled_digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def _parsed(record: bytes) -> tuple[dict[str, str], bytes]:
+    head, _, rest = record.partition(_BLANK_LINE)
+    version, *lines = head.decode(errors="replace").split("\r\n")
+    fields = {name: value.removeprefix(" ") for name, _, value in (line.partition(":") for line in lines)}
+    length = int(fields.get("Content-Length", -1))
+    if not version.startswith("WARC/") or length < 0 or rest[length:] != _BLANK_LINE:
+        raise ValueError("These bytes are not exactly one WARC record.")
+    return fields, rest[:length]
+
+
 def _escaped(value: str) -> str:
     return value if value.isprintable() else re.sub(r"[\x00-\x1F\x7F]", lambda found: quote(found[0]), value)

@@ -10,8 +10,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException, PythonException
 
-from hazegrid.llm.warc import coalesce_ranges, read_index, read_pages, read_records, write_archive
-from hazegrid.llm.warc_format import decode_record, encode_record
+from hazegrid.llm.warc import coalesce_ranges, index_archives, read_index, read_pages, read_records, write_archive
+from hazegrid.llm.warc_format import decode_record, encode_record, http_head, scan_records
 from tests.building import rows_of, values_of
 from tests.llm.building import LONG_TEXT, in_order, prose, table, with_clashing_columns
 
@@ -102,3 +102,44 @@ def test_odd_rows(output):
 def test_no_rows(output):
     index = write_archive(pages(), output, CAPTURED)
     assert rows_of(index) == rows_of(read_pages(index, index)) == []
+
+
+def test_an_index_can_be_rebuilt_from_the_files_alone(spark, output):
+    written = pages(LIKE_A_RECORD, LONG_TEXT, None, LIKE_A_RECORD).union(table("pages", [(None, None, "x")]))
+    index = write_archive(written.coalesce(2), output, CAPTURED)
+    columns = [name for name in index.columns if name != "file"]
+    rebuilt = index_archives(spark, output)
+    assert rebuilt.dtypes == index.dtypes and rows_of(rebuilt, *columns) == rows_of(index, *columns)
+    assert rows_of(read_pages(rebuilt, rebuilt)) == rows_of(read_pages(index, index))
+
+
+def test_a_crawl_with_other_record_types_is_indexed_and_read(spark, tmp_path):
+    assert index_archives(spark, str(tmp_path)).isEmpty()
+    stated = {"WARC-Payload-Digest": f"sha1:{digest('page')}"}
+    records = [
+        encode_record({"WARC-Type": "warcinfo"}, b"software: made up"),
+        encode_record({"WARC-Type": "request"} | stated, b"POST / HTTP/1.1\r\n\r\npage"),
+        encode_record({"WARC-Type": "response"}, http_head(4) + b"page"),
+        encode_record({"WARC-Type": "revisit"} | stated, http_head(4)),
+    ]
+    (tmp_path / "a crawl.warc.gz").write_bytes(b"".join(records))
+    index = index_archives(spark, str(tmp_path))
+    assert [length for _, length in rows_of(index, "offset", "length")] == list(map(len, records))
+    assert dict(rows_of(read_pages(index, index), "record_type", "payload")) == {
+        "warcinfo": None, "request": None, "response": b"page", "revisit": b"page"
+    }
+    # This file is cut short on purpose.
+    (tmp_path / "cut.warc.gz").write_bytes(records[0] + records[1][:-3])
+    with pytest.raises(Exception, match=f"cut.warc.gz from byte {len(records[0])} on: The file ends inside"):
+        index_archives(spark, str(tmp_path))
+
+
+def test_records_are_found_wherever_chunks_end_and_a_file_compressed_whole_is_refused():
+    record = encode_record({"WARC-Type": "resource"}, b"block")
+    data = record * 3
+    for size in (1, 7, len(record), len(data)):
+        scanned = scan_records((data[start : start + size] for start in range(0, len(data), size)), 1000)
+        assert [(length, block) for length, _, block in scanned] == [(len(record), b"block")] * 3
+    for limit, message in ((1000, "exactly one WARC record"), (200, "compressed as a whole")):
+        with pytest.raises(ValueError, match=message):
+            list(scan_records([gzip.compress(gzip.decompress(data))], limit))
