@@ -4,12 +4,17 @@ Every stage takes (spark, docs, sf_dir), where ``sf_dir`` is the data folder, an
 columns that they were given, whatever their names. No rows give no rows. The operators' docstrings say in full
 what happens to nulls, long texts, ties and repeated rows.
 
-Run ``python corpus_pipeline.py --data DATA --output SHARDS`` to write one Parquet folder per shard.
+Run ``python corpus_pipeline.py --data DATA --output SHARDS`` to write one Parquet folder per shard. With
+``--work FOLDER``, a run that was stopped goes on after its last finished stage.
 """
 
 import argparse
+import json
+import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hazegrid.llm import queries as standard
 from hazegrid.llm.decontamination import drop_contaminated
@@ -19,6 +24,7 @@ from hazegrid.llm.sharding import shard_documents, write_shards
 from hazegrid.llm.simhash import drop_near_duplicates
 from hazegrid.llm.tables import load_table
 from hazegrid.session import build_session, prepare, scratch_folder
+from hazegrid.storage.folders import Folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,21 +67,41 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is stored in the shared folder and read back."""
-    docs, folder = load_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
+    *_, (_, sharded) = stage_results(spark, sf_dir, scratch_folder(spark, "corpus"))
+    return sharded
+
+
+def stage_results(spark: SparkSession, sf_dir: str, work: str) -> Iterator[tuple[str, DataFrame]]:
+    """Each stage's name and its result as stored under ``work``. Stages that are finished there are not run again.
+
+    Every attempt writes to a folder of its own, and counts only once it is marked as finished, so a stop at any
+    moment does no harm. The data must not change between attempts. Work on another data folder is refused.
+    """
+    docs = load_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
-    return docs
+        folder = Folder(spark, work) / name
+        if not folder.is_finished():
+            result, attempt = stage(spark, docs, sf_dir), uuid.uuid4().hex
+            result.write.parquet((folder / attempt).path)
+            folder.mark_finished(json.dumps({"data": sf_dir, "attempt": attempt, "schema": result.schema.jsonValue()}))
+        note = json.loads(folder.finishing_note())
+        if note["data"] != sf_dir:
+            raise ValueError(f"{work} holds work on {note['data']}. Choose another folder for {sf_dir}.")
+        docs = spark.read.schema(StructType.fromJson(note["schema"])).parquet((folder / note["attempt"]).path)
+        yield name, docs
 
 
 def main(arguments: list[str] | None = None) -> None:
-    """Run the pipeline on a data folder and write its shards."""
+    """Run the pipeline on a data folder, print how many rows each stage leaves, and write the shards."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--data", required=True, help="folder with the Parquet tables documents, labels and benchmark")
     parser.add_argument("--output", required=True, help="new folder for the shards")
+    parser.add_argument("--work", help="folder for the stages' results; name it again to resume a stopped run")
     options = parser.parse_args(arguments)
-    write_shards(run(SparkSession.getActiveSession() or build_session(), options.data), options.output)
+    spark = SparkSession.getActiveSession() or build_session()
+    for name, docs in stage_results(spark, options.data, options.work or scratch_folder(spark, "corpus")):
+        print(f"{name}: {docs.count()} rows", flush=True)
+    write_shards(docs, options.output)
 
 
 if __name__ == "__main__":

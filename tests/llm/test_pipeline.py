@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from hazegrid.sources.tables import table_path
-from tests.building import rows_of
+from tests.building import rows_of, values_of
 from tests.llm.building import corpus, odd_documents, prose, table
 
 CLEAN, JUNK = range(60), range(100, 112)
@@ -42,6 +42,28 @@ def test_every_stage_takes_effect(spark, folder, output):
     assert sorted(sizes) == list(range(8)) and max(sizes.values()) - min(sizes.values()) <= 1
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, folder, output, monkeypatch):
+    calls = []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.where("doc_id < 3")
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.where("doc_id > 0" if len(calls) > 2 else "assert_true(doc_id < 2, 'made-up stop') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Exception, match="made-up stop"):
+        list(corpus_pipeline.stage_results(spark, folder, output))
+    resumed = {name: values_of(docs, "doc_id") for name, docs in corpus_pipeline.stage_results(spark, folder, output)}
+    assert resumed == {"first": [0, 1, 2], "second": [1, 2]} and calls == ["first", "second", "second"]
+
+    corpus().write.parquet(table_path(f"{output}-other", "documents"))
+    with pytest.raises(ValueError, match="Choose another folder"):
+        list(corpus_pipeline.stage_results(spark, f"{output}-other", output))
+
+
 @pytest.mark.parametrize(("stage", "dropped"), [(0, [*JUNK, TOO_SHORT]), (1, [NEAR_COPY, COPY]), (2, [CONTAMINATED])])
 def test_each_filter_drops_its_own_cases_and_nothing_else(spark, folder, stage, dropped):
     docs = spark.read.parquet(table_path(folder, "documents"))
