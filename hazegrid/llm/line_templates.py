@@ -2,10 +2,12 @@
 
 Every line is parsed down a tree of fixed depth, as in He et al., "Drain: An Online Log Parsing Approach with Fixed
 Depth Tree" (2017). Tokens that are plainly variable are masked, and the token count and the leading tokens choose
-a leaf. Within the leaf, the rest of a line is a row of fields. The line keeps the fields that are commonest among
-the leaf's distinct lines, as many as the similarity threshold demands, and the others are generalised. Lines that
-keep the same fields have one template. Counting takes the place of Drain's line-by-line search of a leaf, so the
-result does not depend on the order of lines, and no leaf has to fit in a task.
+a leaf. Within the leaf, every further token at its position is a field. The line keeps the fields that are commonest
+among the leaf's distinct lines, as many as the similarity threshold demands, and the others are generalised. Lines
+that keep the same fields have one template. Lines that vary in ever different places keep different fields, so a
+template also joins that of a line which shares a rare field with it and proves similar token by token. This takes
+the place of Drain's line-by-line search of a leaf, so the result does not depend on the order of lines, and no leaf
+has to fit in a task.
 """
 
 from dataclasses import dataclass
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hazegrid.llm.rows import row_key, settle, with_results
 from hazegrid.llm.text import let, words
-from hazegrid.primitives.execution import with_columns_once
+from hazegrid.primitives.execution import lookup_table, with_columns_once
 
 WILDCARD = "<*>"
 
@@ -27,13 +29,12 @@ _VARIABLE_PART = "[0-9@]|://"
 class TemplateTree:
     """The shape of the tree.
 
-    ``leading_tokens`` choose the leaf, with the token count. Each further token is a field; in a line with more
-    than ``fields`` of them, neighbouring tokens share a field, so that all tokens count and long lines cost no
-    more than short ones. Lines of one template agree in ``similarity`` of their leading tokens and fields or more.
+    ``leading_tokens`` choose the leaf, with the token count. Each further token is a field of its own, however long
+    the line is. A line shares a template only if it agrees with another of its lines in ``similarity`` of its
+    tokens or more.
     """
 
     leading_tokens: int = 2
-    fields: int = 8
     similarity: float = 0.7
 
 
@@ -82,8 +83,9 @@ def recurring_templates(docs: DataFrame, min_documents: int = 2, tree: TemplateT
 
 def _recurring_lines(docs: DataFrame, min_documents: int, tree: TemplateTree) -> DataFrame:
     """The lines of recurring templates, with their ``template``, its ``documents`` and its ``first_key``."""
-    parsed = settle(_parsed_lines(docs, tree))
-    assigned = parsed.join(settle(_generalised(parsed)), "shape", "left")
+    parsed = settle(_in_leaves(_tokenized_lines(docs), tree).drop("tokens"))
+    shapes = settle(_shapes_to_compare(docs, parsed, tree))
+    assigned = parsed.join(settle(_generalised(shapes)), "shape", "left")
     lines = settle(assigned.selectExpr("row_key", "line_no", "coalesce(template, shape) AS template"))
     support = (
         lines.select("template", "row_key")
@@ -95,9 +97,13 @@ def _recurring_lines(docs: DataFrame, min_documents: int, tree: TemplateTree) ->
 
 
 def _tokenized_lines(docs: DataFrame) -> DataFrame:
-    """The masked ``tokens`` of every line that has any. A line of nothing but variables is left unmasked."""
+    """The masked ``tokens`` of every line that has any."""
     keyed = docs.select(row_key(), "text")
-    lines = keyed.select("row_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return _tokenized(keyed.select("row_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line")))
+
+
+def _tokenized(lines: DataFrame) -> DataFrame:
+    """Replace ``line`` by its masked ``tokens``. A line of nothing but variables is left unmasked."""
 
     def mask(tokens: Column) -> Column:
         masked = F.transform(tokens, lambda token: F.when(token.rlike(_VARIABLE_PART), WILDCARD).otherwise(token))
@@ -108,38 +114,77 @@ def _tokenized_lines(docs: DataFrame) -> DataFrame:
     return with_columns_once(lines, {"tokens": tokens}).where("size(tokens) > 0").drop("line")
 
 
-def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Every line as hashes: its whole ``shape``, and its ``fields`` within its leaf, of which ``needed`` must stay."""
-    leading = F.least(F.size("tokens"), F.lit(tree.leading_tokens))
-    rest = F.size("tokens") - leading
-    width = F.least(rest, F.lit(tree.fields))
+def _in_leaves(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Add the hashes of each line's ``leaf`` and of its ``shape``, which is all of its ``tokens``."""
+    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens))
+    return lines.withColumn("leaf", leaf).withColumn("shape", F.xxhash64("leaf", "tokens"))
 
-    def field(number: int) -> Column:
-        start, end = (F.floor(rest * edge / F.greatest(width, F.lit(1))).cast("int") for edge in (number, number + 1))
-        return F.xxhash64("leaf", F.lit(number), F.slice("tokens", leading + start + 1, end - start))
 
+def _shapes_to_compare(docs: DataFrame, parsed: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Every ``shape`` that is not alone in its leaf, with the hashes of its ``fields``, of which ``needed`` must stay.
+
+    Most shapes are alone, so one line of each of the others is read again, and the corpus's tokens are never stored.
+    """
+    crowded = parsed.groupBy("leaf").agg((F.min("shape") != F.max("shape")).alias("crowded")).where("crowded")
+    members = parsed.join(lookup_table(crowded.select("leaf")), "leaf")
+    places = members.groupBy("shape").agg(F.min(F.struct("row_key", "line_no")).alias("place")).select("place.*")
+    wanted = places.groupBy("row_key").agg(F.collect_list("line_no").alias("numbers"))
+    texts = docs.select(row_key(), "text").join(lookup_table(wanted, F.size("numbers")), "row_key")
+    picked = let(F.split("text", "\n"), lambda lines: F.transform("numbers", lambda number: lines[number]))
+    lines = _in_leaves(_tokenized(texts.select(F.explode(picked).alias("line"))), tree)
+
+    rest = F.slice("tokens", tree.leading_tokens + 1, F.size("tokens"))
+    fields = F.transform(rest, lambda token, position: F.xxhash64("leaf", position, token))
     # Rounding keeps a product such as 0.7 * 10 from passing 7.
-    agreeing = F.ceil(F.round(tree.similarity * (leading + width), 6)).cast("int")
-    in_leaves = _tokenized_lines(docs).withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading)))
-    return in_leaves.select(
-        "row_key",
-        "line_no",
-        "leaf",
-        F.slice(F.array(*map(field, range(tree.fields))), 1, width).alias("fields"),
-        F.greatest(agreeing - leading, F.lit(1)).alias("needed"),
-    ).select("row_key", "line_no", F.xxhash64("leaf", "fields").alias("shape"), "fields", "needed")
-
-
-def _generalised(parsed: DataFrame) -> DataFrame:
+    agreeing = F.ceil(F.round(tree.similarity * F.size("tokens"), 6)).cast("int")
+    needed = F.greatest(agreeing - tree.leading_tokens, F.lit(1))
+    flexible = lines.where(needed < F.size("tokens") - tree.leading_tokens).dropDuplicates(["shape"])
+    return flexible.select("shape", needed.alias("needed"), fields.alias("fields"))
+
+
+def _generalised(shapes: DataFrame) -> DataFrame:
     """The ``template`` of every ``shape`` that shares enough fields with other shapes of its leaf."""
-    shapes = parsed.where("needed < size(fields)").select("shape", "needed", "fields").distinct()
+    counted = settle(_kept_fields(shapes))
+    joined = _followed_to_ends(settle(_links(counted, shapes)))
+    return counted.join(joined, "kept", "left").selectExpr("shape", "coalesce(template, kept) AS template")
+
+
+def _kept_fields(shapes: DataFrame) -> DataFrame:
+    """For each ``shape`` with enough shared fields, the hash of those ``kept``, and the ``others`` to compare it to.
+
+    A similar line cannot agree only in fewer fields than are needed, so it has one of the remaining, rarer ones.
+    The others are the least shape that has each of those.
+    """
     fields = shapes.select("shape", "needed", F.posexplode("fields").alias("position", "field"))
-    shared = settle(fields.groupBy("field").count().where("count > 1"))
-    commonest_first = F.sort_array(F.collect_list(F.struct((-F.col("count")).alias("rank"), "position", "field")))
+    holders = fields.groupBy("field").agg(F.count("*").alias("count"), F.min("shape").alias("least"))
+    ranked = F.struct((-F.col("count")).alias("rank"), "position", "field", "least")
     return (
-        fields.join(shared, "field")
+        fields.join(settle(holders.where("count > 1")), "field")
         .groupBy("shape", "needed")
-        .agg(commonest_first["field"].alias("shared"))
+        .agg(F.sort_array(F.collect_list(ranked)).alias("shared"))
         .where("size(shared) >= needed")
-        .selectExpr("shape", "xxhash64(sort_array(slice(shared, 1, needed))) AS template")
+        .selectExpr(
+            "shape",
+            "xxhash64(sort_array(slice(shared.field, 1, needed))) AS kept",
+            "array_except(slice(shared.least, needed, size(shared)), array(shape)) AS others",
+        )
     )
+
+
+def _links(counted: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Link each ``kept`` hash to a ``template``: that of the most similar of its least shape's others, if any is."""
+    leaders = counted.join(counted.groupBy("kept").agg(F.min("shape").alias("shape")).drop("kept"), "shape")
+    pairs = leaders.join(shapes, "shape").select("kept", "needed", "fields", F.explode("others").alias("other"))
+    others = counted.join(shapes, "shape").selectExpr("shape AS other", "kept AS other_kept", "fields AS other_fields")
+    compared = pairs.join(others, "other").withColumn("agreeing", F.size(F.array_intersect("fields", "other_fields")))
+    best = F.max(F.struct("agreeing", "other_kept"))["other_kept"]
+    return compared.where("agreeing >= needed").groupBy("kept").agg(best.alias("template"))
+
+
+def _followed_to_ends(links: DataFrame) -> DataFrame:
+    """Point each link at the end of its chain. Links lead to lesser shapes, so chains end; each pass halves them."""
+    while True:
+        hops = settle(links.join(links.toDF("template", "further"), "template", "left"))
+        if hops.where("further IS NOT NULL").isEmpty():
+            return links
+        links = hops.selectExpr("kept", "coalesce(further, template) AS template")

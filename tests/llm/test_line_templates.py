@@ -1,5 +1,8 @@
 """Recurring line templates. The boilerplate is made up for the tests."""
 
+import random
+from collections.abc import Collection
+
 import pytest
 
 from hazegrid.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_templates
@@ -19,6 +22,10 @@ def page(number: int) -> str:
     return f"{byline}\n{prose(number)}\n\nAll rights"
 
 
+def notice(length: int, places: Collection[int], name: str) -> str:
+    return " ".join(name if place in places else word for place, word in enumerate(prose(1, length).split()))
+
+
 def test_templates_with_variable_fields_go_and_prose_stays(both_paths):
     pages = [page(number) for number in range(12)]
     assert texts_left(pages, keep_first=False) == [f"{prose(number)}\n" for number in range(12)]
@@ -53,6 +60,24 @@ def test_a_long_passage_is_recognised_despite_a_changed_word():
     assert texts_left(texts, tree=TemplateTree(similarity=1)) == texts_left(texts, min_documents=3) == texts
 
 
+@pytest.mark.parametrize(("length", "places"), [(40, range(5, 40, 10)), (200, range(5, 200, 20))])
+def test_scattered_variable_words_of_a_long_line_are_generalised_one_by_one(length, places):
+    texts = [notice(length, places, name) for name in ("Ann", "Bo", "Cy")]
+    assert texts_left(texts) == [texts[0], "", ""]
+    assert rows_of(recurring_templates(corpus(*texts))) == [(notice(length, places, "<*>"), 3)]
+
+
+@pytest.mark.parametrize(("changed", "recurs"), [(60, True), (61, False)])
+def test_the_similarity_of_long_lines_is_exact_to_the_token(changed, recurs):
+    texts = [notice(200, range(2, 2 + 3 * changed, 3), name) for name in ("Ann", "Bo")]
+    assert texts_left(texts) == [texts[0], "" if recurs else texts[1]]
+
+
+def test_long_lines_may_each_vary_in_other_places(both_paths):
+    texts = [notice(200, random.Random(seed).sample(range(2, 200), 8), "X" * seed) for seed in range(1, 31)]
+    assert texts_left(texts) == [texts[0], *[""] * 29]
+
+
 def test_odd_rows():
     docs = odd_documents().union(with_clashing_columns(documents([(9, f"{prose(1)}\r\nown\r\n")])))
     cleaned = drop_recurring_lines(docs)
