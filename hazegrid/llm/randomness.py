@@ -25,6 +25,7 @@ class Encoding:
 
 
 # From the narrowest alphabet to the widest. Numbers and words fit the plain ones, so those need longer tokens.
+# A shorter token is tested against the next alphabet that takes it, where the symbols it lacks count as structure.
 ENCODINGS = (
     Encoding("decimal", DIGITS, 24),
     Encoding("hex", DIGITS + "abcdef", 16),
@@ -52,10 +53,12 @@ _SMALLEST_P_VALUE = 1e-30
 
 
 def infer_encoding(token: Column) -> Column:
-    """The ``name`` and ``alphabet`` of the narrowest encoding that fits, or null if the token is too short for it."""
-    known = F.array(*(_as_struct(encoding) for encoding in ENCODINGS))
-    fitting = F.get(F.filter(known, lambda encoding: F.regexp_like(token, encoding.pattern)), 0)
-    return let(fitting, lambda encoding: F.when(F.length(token) >= encoding.min_length, encoding))
+    """The ``name`` and ``alphabet`` of the narrowest encoding that fits the token's symbols and length, or null."""
+
+    def fits(encoding: Column) -> Column:
+        return (F.length(token) >= encoding.min_length) & F.regexp_like(token, encoding.pattern)
+
+    return F.get(F.filter(F.array(*map(_as_struct, ENCODINGS)), fits), 0)
 
 
 def run_battery(token: Column, alphabet: Column) -> Column:

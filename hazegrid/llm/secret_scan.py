@@ -34,8 +34,16 @@ BASE_KINDS = (
     Kind("hex", "[0-9a-f]{16,}"),
 )
 
-# Any long token over the symbols of the known encodings. These are reported if the tests find no structure.
-RANDOM = Kind("random", f"[A-Za-z0-9+/_-]{{{min(encoding.min_length for encoding in ENCODINGS)},}}")
+_LONG = f"{{{min(encoding.min_length for encoding in ENCODINGS)},}}+"
+
+# No encoding has both + or / and - or _. A run that does is cut at each /, and a piece that still does at each +.
+# So is a run with a / or + that is too short for base64.
+_BASE64_LONG = f"{{{next(encoding.min_length for encoding in ENCODINGS if encoding.name == 'base64')},}}+"
+_WHOLE_RUN = f"(?<![+/])[A-Za-z0-9+/]{_BASE64_LONG}(?![_-])"
+_BETWEEN_SLASHES = f"(?<![+])[A-Za-z0-9+]{_BASE64_LONG}(?![_-])"
+
+# Any long token over the symbols of a known encoding. These are reported if the tests find no structure.
+RANDOM = Kind("random", f"(?<![A-Za-z0-9_-])(?:{_WHOLE_RUN}|{_BETWEEN_SLASHES}|[A-Za-z0-9_-]{_LONG})")
 
 _KINDS = (*BASE_KINDS, RANDOM)
 
@@ -47,7 +55,7 @@ def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     ``value_start`` of the secret within it, and that value's ``encoding`` and ``p_value`` if it could be tested.
     Matches are leftmost and do not overlap within a kind. Spans are sorted by start, then in the order of the
     kinds. One of kind ``random`` is a token in which the battery of :mod:`hazegrid.llm.randomness` finds no
-    structure at the given ``false_discovery_rate``, and which is not already the value of a base match.
+    structure at the given ``false_discovery_rate``, and which does not lie within the value of a base match.
 
     Null and empty texts have no spans, and long ones are scanned whole. A row without an id is reported like any
     other, repeated rows are reported once, and a token that recurs counts once towards the thresholds. No rows
@@ -94,9 +102,9 @@ def _candidates(docs: DataFrame) -> DataFrame:
     of_kind = Window.partitionBy("row_key", "kind").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
     placed = rows.withColumn("end", F.sum(F.expr("gap + width")).over(of_kind))
     placed = placed.withColumns({"start": F.expr("end - width"), "value_start": F.expr("end - length")})
-    # Padding is part of an assigned value but not of a token, so values are compared by where they start.
+    # An assigned value can hold padding and several tokens, so a token is known if such a value covers it.
     base_end = F.when((F.col("kind") != _KINDS.index(RANDOM)) & F.col("counts"), F.col("end")).otherwise(-1)
-    known = F.max(base_end).over(Window.partitionBy("row_key", "value_start")) >= F.col("end")
+    known = F.max(base_end).over(Window.partitionBy("row_key").orderBy("value_start")) >= F.col("end")
     return placed.withColumn("known", known).drop("number", "gap", "width")
 
 

@@ -46,7 +46,8 @@ def test_base_spans_match_brute_force():
 
 def test_the_narrowest_encoding_is_inferred():
     names = {"0f" * 8: "hex", "Z7" * 8: "base32", "aZ9" * 6: "base62", "a+" * 10: "base64", "a_" * 10: "base64url"}
-    names |= {"1" * 24: "decimal", "1" * 16: None, "word" * 5: None, "a+_" * 9: None}
+    names |= {"1" * 24: "decimal", "1" * 16: "hex", "word" * 5: "base36", "a+_" * 9: None}
+    names |= {"aZ" * 8: "base62", "aZ" * 12: "letters", "Z" * 63: "base32", "z" * 64: "lower_case", "1" * 15: None}
     inferred = frame("token string", [(token,) for token in names]).select("*", infer_encoding(F.col("token"))["name"])
     assert dict(rows_of(inferred)) == names
 
@@ -81,6 +82,24 @@ def test_bare_keys_are_found_and_ordinary_long_tokens_are_not():
     assert sum(any(span[1:] == (2, 72) for span in spans) for spans in found) >= 0.95 * len(keys)
 
 
+@pytest.mark.parametrize("length", [16, 20])
+def test_a_short_key_that_happens_to_have_no_digit_is_found(length):
+    assert spans_in(made_up_key(1, length, ascii_letters)) == [[("random", 0, length)]]
+
+
+def test_a_run_that_fits_no_encoding_is_tested_piece_by_piece():
+    left, right = made_up_key(1, 16), made_up_key(2, 16)
+    redacted = {
+        f"https://example.org/v1/{left}-_{right}/items": "https://example.org/v1/*/items",
+        f"my-files/{left}+{right}/x": "my-files/*/x",
+        f"find+{left}_{right}+now": "find+*+now",
+        f"a/{left}": "a/*",
+        f"é {left}/+{right}": "é *",
+    }
+    assert rows_of(redact_secrets(corpus(*redacted), "*"), "doc_id", "text") == list(enumerate(redacted.values()))
+    assert spans_in(f"token=v1/{left}-{right}") == [[("assign", 0, 42)]]
+
+
 def test_a_value_that_a_pattern_found_is_not_reported_again():
     assert spans_in(f"secret = '{made_up_key(1)}=='") == [[("assign", 0, 44)]]
 
