@@ -32,6 +32,9 @@ _BULK_TERM, _BULK_WEIGHT = 0, 0.3
 # Added to a neighbour's cosine distance before it is inverted, so that an identical text does not decide alone.
 _MIN_DISTANCE = 0.05
 
+# Texts are copies from this Jaccard similarity of their five-word phrases on. So many min-hashes look for them.
+_COPY_SIMILARITY, _COPY_HASHES = 0.8, 8
+
 _EVIDENCE = pa.list_(pa.struct({"doc_id": pa.int64(), "toxic": pa.bool_(), "cosine": pa.float64()}))
 
 
@@ -140,17 +143,30 @@ def _stems(found: Column, length: int) -> Column:
 
 
 def _without_copies(examples: DataFrame) -> DataFrame:
-    """One example per ``copy_key``: the label and the least hash of five words in a row, which near copies share.
+    """The examples but for the copies of a remaining one with the same label, each with a ``copy_key`` of its own.
 
-    Otherwise every word of a much copied toxic text would seem to be a toxic word.
+    Otherwise every word of a much copied toxic text would seem to be a toxic word. Each text is compared with the
+    first text that has one of its min-hashes, so a passage that two texts share does not make them copies.
     """
 
-    def least_hash(found: Column) -> Column:
+    def phrases(found: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(found) - 4, F.lit(1)))
-        return F.array_min(F.transform(starts, lambda start: F.xxhash64(F.slice(found, start, 5))))
-
-    keyed = examples.groupBy(F.xxhash64(let(_words(), least_hash), "label").alias("copy_key"))
-    return keyed.agg(F.min(F.struct("text", "doc_id", "label")).alias("first")).select("copy_key", "first.*")
+        return F.array_distinct(F.transform(starts, lambda start: F.xxhash64(F.slice(found, start, 5))))
+
+    def min_hash(seed: int) -> Column:
+        return F.array_min(F.transform("phrases", lambda phrase: F.xxhash64(phrase, F.lit(seed))))
+
+    distinct = examples.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id"))
+    keyed = settle(distinct.withColumns({"copy_key": F.xxhash64("text", "label"), "phrases": let(_words(), phrases)}))
+    buckets = keyed.select("copy_key", "label", F.explode(F.array(*map(min_hash, range(_COPY_HASHES)))).alias("hash"))
+    first = F.min("copy_key").over(Window.partitionBy("label", "hash"))
+    pairs = buckets.select("copy_key", first.alias("original")).where("copy_key != original").distinct()
+    sets = keyed.select("copy_key", "phrases")
+    compared = pairs.join(sets, "copy_key").join(sets.toDF("original", "theirs"), "original")
+    similarity = F.size(F.array_intersect("phrases", "theirs")) / F.size(F.array_union("phrases", "theirs"))
+    alike = settle(compared.where(similarity >= _COPY_SIMILARITY).select("copy_key", "original"))
+    copies = alike.join(alike.selectExpr("copy_key AS original"), "original", "anti")
+    return keyed.drop("phrases").join(copies.select("copy_key"), "copy_key", "anti")
 
 
 def _term_counts(texts: DataFrame, vocabulary: DataFrame, stem_length: int) -> DataFrame:

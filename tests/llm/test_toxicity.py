@@ -80,6 +80,16 @@ def test_cosines_are_those_of_tf_idf_over_the_whole_corpus():
     assert nearest["cosine"] == pytest.approx(example @ query / np.linalg.norm(example) / np.linalg.norm(query))
 
 
+def test_copies_are_one_example_but_texts_that_share_a_passage_are_not():
+    different = [f"{prose(1000)}\n{prose(number, 40)}" for number in range(20)]
+    copies = [prose(2000, 200)] * 2 + [f"{prose(2000, 200)} {word}" for word in RUDE_WORDS]
+    docs = corpus(*different, *copies, copies[0])
+    labels = table("labels", [(number, None, int(number == 26)) for number in range(27)])
+    (evidence,) = values_of(score_toxicity(docs, labels, ToxicitySettings(neighbours=27)).limit(1), "evidence")
+    *kept, copy, relabelled = sorted(example["doc_id"] for example in evidence)
+    assert kept == list(range(20)) and 20 <= copy < 26 and relabelled == 26
+
+
 def test_odd_rows():
     labels = table("labels", [(None, 1, 1), (1, 1, 0), (4, 1, 0), (5, 1, 1), (5, 1, 1), (6, 1, None), (-7, 1, 0)])
     scores = values_of(score_toxicity(odd_documents(), with_clashing_columns(labels)), "score")
