@@ -3,6 +3,8 @@
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
+from hashlib import sha256
+from itertools import product
 
 import numpy as np
 from xxhash import xxh64_intdigest
@@ -93,3 +95,89 @@ def targets(sizes: dict, weights: dict, budget: float, max_repeats: float) -> di
         if not over:
             return {source: float(target) for source, target in (capped | shares).items()}
         capped |= over
+
+
+def digest(*parts: str) -> str:
+    return sha256("".join(parts).encode()).hexdigest()
+
+
+def merkle_leaf(cells: tuple) -> str:
+    return digest(*("-" if cell is None else f"{len(str(cell).encode())}:{cell}" for cell in cells))
+
+
+def merkle_tree(nodes: list[str], fanout: int) -> tuple[str, list[list[tuple[str, str]]]]:
+    """The top of a tree, and for each of its leaves the digests to the left and right on every level."""
+    places, proofs = list(range(len(nodes))), [[] for _ in nodes]
+    while len(nodes) > 1:
+        for place, proof in zip(places, proofs):
+            first = place - place % fanout
+            proof.append(("".join(nodes[first:place]), "".join(nodes[place + 1 : first + fanout])))
+        nodes = [digest(*nodes[first : first + fanout]) for first in range(0, len(nodes), fanout)]
+        places = [place // fanout for place in places]
+    return nodes[0], proofs
+
+
+def merkle_manifest(rows: list[tuple], fanout: int) -> tuple[str, list[tuple]]:
+    """The root, and each leaf's id, digest, subroot and proof, for rows that start with their id and source."""
+    sources = sorted({row[1] for row in rows}, key=lambda source: (source is not None, (source or "").encode()))
+    leaves = [sorted((r[0] is not None, r[0], merkle_leaf(r)) for r in rows if r[1] == source) for source in sources]
+    trees = [merkle_tree([leaf for *_, leaf in own], fanout) for own in leaves]
+    root, crown = merkle_tree([subroot for subroot, _ in trees], fanout)
+    return root, [
+        (doc_id, leaf, subroot, lower + upper)
+        for own, (subroot, proofs), upper in zip(leaves, trees, crown)
+        for (_, doc_id, leaf), lower in zip(own, proofs)
+    ]
+
+
+def repair(turns: list[tuple], rerole: int = 3, delete: int = 4, insert: int = 3, cut: int = 3) -> tuple[tuple, list]:
+    """The report and the repaired (role, text) of one conversation's (turn, role, text), keeping whole edit lists."""
+    turns = sorted(turns, key=lambda turn: (turn[0] is not None, *turn))
+    faults, seen = [], set()
+    for _, role, text in turns:
+        last = "".join(words(text))[-1:]
+        tests = {"blank": not last, "duplicate": (role, text) in seen, "truncated": last not in ".!?"}
+        faults.append(next(filter(tests.get, tests), None))
+        seen.add((role, text))
+
+    def initials(said: list[tuple]) -> str:
+        return "".join(role[:1] or "?" for role, _ in said)
+
+    def extended(repairs: list[tuple], options: list[tuple]) -> list[tuple]:
+        longer = sorted(tuple(old + new for old, new in zip(one, option)) for one in repairs for option in options)
+        viable = [one for one in longer if re.fullmatch("s?(ua)*u?", initials(one[2]))]
+        return list({(initials(one[2])[-1:], one[1].endswith("I")): one for one in reversed(viable)}.values())
+
+    speakers = ("user", "assistant")
+    insertions = [
+        (insert * count, "I" * count, [(role, "") for role in roles])
+        for count in range(4)
+        for roles in product(speakers, repeat=count)
+    ]
+    repairs = [(0, "", [])]
+    for (_, role, text), fault in zip(turns, faults):
+        options, penalty = [(delete, "D", [])], cut * (fault == "truncated")
+        if fault in (None, "truncated"):
+            options += [(penalty, "K", [(role, text)])] + [(rerole + penalty, "R", [(new, text)]) for new in speakers]
+        repairs = extended(extended(repairs, insertions), options)
+    complete = [one for one in extended(repairs, insertions) if re.fullmatch("(s?(ua)+)?", initials(one[2]))]
+    cost, audit, said = min(complete)
+    numbers, roles = {turn for turn, *_ in turns} - {None}, initials([turn[1:] for turn in turns])
+    gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+    illegal = sum(first + second not in ("su", "ua", "au") for first, second in zip(roles, roles[1:]))
+    return (gaps, *map(faults.count, ("blank", "duplicate", "truncated")), illegal, cost, audit), said
+
+
+def spark_hash(*cells: str | bytes, seed: int = 42) -> int:
+    """Spark's xxhash64, unsigned: each cell's hash is the seed of the next."""
+    for cell in cells:
+        seed = xxh64_intdigest(cell.encode() if isinstance(cell, str) else cell, seed)
+    return seed
+
+
+def weighted_simhash(text: str | None, width: int = 5) -> int:
+    tokens = words((text or "").lower())
+    starts = range(max(len(tokens) - width + 1, 1)) if tokens else []
+    counts = Counter(spark_hash(*tokens[start : start + width]) for start in starts)
+    hashes, weights = np.array(list(counts), np.uint64), np.array([n.bit_length() for n in counts.values()], int)
+    return sum(1 << bit for bit in range(64) if np.where(hashes & np.uint64(1 << bit), weights, -weights).sum() > 0)
