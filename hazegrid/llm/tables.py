@@ -14,6 +14,8 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     # Crawled web pages.
     "pages": "page_id bigint, url string, html string",
+    # The turns of chat transcripts.
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 # A Parquet file up to this size is usually one row group, which a single task has to read.
