@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hazegrid.functions.clock import hour_number, is_on_days, month_label
+from hazegrid.functions.clock import is_on_days, month_label
 from hazegrid.jobs.ingest import service_readings
 from hazegrid.jobs.result import JobResult
 from hazegrid.operators.estimates import daily_summaries, network_counts
@@ -19,7 +19,8 @@ from hazegrid.sources.polls import parse_bare, polls_of, readings_of
 from hazegrid.sources.raw import READING_KEY, typed
 from hazegrid.sources.wide import export_readings
 from hazegrid.storage.files import write_parquet
-from hazegrid.storage.versioned import AppendTable, PeriodTable, ReadingLog
+from hazegrid.storage.partitioned import DAY, MONTH, PeriodTable, ReadingLog
+from hazegrid.storage.versioned import AppendTable, SnapshotTable
 
 _ARCHIVE = """
     location_id bigint, sensor_id bigint, location_name string, datetime_utc timestamp, datetime_local string,
@@ -66,16 +67,17 @@ def merge_polls(polls: DataFrame, raw: DataFrame, output: str) -> JobResult:
     Returns the whole table, with each reading's ``origin`` as seen from this run: stored, both or inserted.
     """
     spark, key = polls.sparkSession, list(READING_KEY)
-    table = ReadingLog(spark, f"{output}/readings", _STORED_READINGS, key, hour_number("datetime_utc"))
+    table = ReadingLog(spark, f"{output}/readings", _STORED_READINGS, key, MONTH)
 
     def complete_readings(rows: DataFrame) -> DataFrame:
         return typed(rows, *key).dropna().distinct()
 
-    if not table.versions():
+    if not table.folder.is_finished():
         table.insert_new(0, complete_readings(raw))
-    version, polled = table.next_version(), materialize(complete_readings(readings_of(parse_bare(polls))))
-    inserted = table.insert_new(version, polled)
-    stored = table.read(before=version).join(lookup_table(polled.selectExpr(*key, "'both' AS origin")), key, "left")
+        table.folder.mark_finished()
+    batch, polled = table.next_batch(), materialize(complete_readings(readings_of(parse_bare(polls))))
+    earlier, inserted = table.read_batches(F.col("batch") < batch), table.insert_new(batch, polled)
+    stored = earlier.join(lookup_table(polled.selectExpr(*key, "'both' AS origin")), key, "left")
     merged = stored.fillna({"origin": "stored"}).union(inserted.selectExpr(*key, "'inserted'"))
     return JobResult(merged, {"inserted_rows": inserted.count()})
 
@@ -94,20 +96,23 @@ def refresh_daily_rollup(feed: DataFrame, output: str, loads: Collection[date] |
     completed by the next one.
     """
     spark = feed.sparkSession
-    log = ReadingLog(spark, f"{output}/readings", _APPLIED_READINGS, READING, F.unix_date(F.to_date("datetime_utc")))
-    table = PeriodTable(spark, f"{output}/daily", _DAILY_ROLLUP, F.unix_date("day"))
+    log = ReadingLog(spark, f"{output}/readings", _APPLIED_READINGS, READING, DAY)
+    table = PeriodTable(spark, f"{output}/daily", _DAILY_ROLLUP, "day", DAY)
+    refreshed = SnapshotTable(spark, f"{output}/refreshed_days", "day date")
     ledger = AppendTable(spark, f"{output}/applied_loads", "day date")
     offered = loads_of(feed) if loads is None else sorted(loads)
     pending = set(offered).difference(_distinct_dates(ledger.read(), F.col("day")))
     if pending:
         rows = usable_rows(feed).where(is_on_days("received_at", pending))
         firsts = rows.groupBy(*READING).agg(F.to_date(F.min("received_at")).alias("load"))
-        log.insert_new(log.next_version(), materialize(firsts))
-
-    # The table's versions carry the number of the log's version that they are up to date with.
-    new = log.read_since(table.next_version())
-    if touched := log.periods_in(new):
-        days = log.read_periods(touched).groupBy(*SERIES, F.to_date("datetime_utc").alias("day")).agg(
+        log.insert_new(log.next_batch(), firsts)
+
+    # The days of the last refresh are filed under the number of the log's last batch that it covered.
+    new = log.read_batches(F.col("batch") >= refreshed.next_version())
+    day = F.to_date("datetime_utc").alias("day")
+    if touched := {hour // DAY for hour in log.hours_in(new)}:
+        whole_days = log.read_hours([DAY * number + hour for number in touched for hour in range(DAY)])
+        days = whole_days.groupBy(*SERIES, day).agg(
             F.avg("value").alias("mean_value"),
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
@@ -115,7 +120,8 @@ def refresh_daily_rollup(feed: DataFrame, output: str, loads: Collection[date] |
             F.count_distinct("load").alias("load_count"),
             F.max("load").alias("last_load"),
         )
-        table.replace_periods(log.next_version() - 1, days, touched)
+        table.replace_periods(days)
+        refreshed.replace(log.next_batch() - 1, new.select(day).distinct())
     if closed := sorted(pending.difference(offered[-1:] if loads is None else ())):
         ledger.append(ledger.next_version(), spark.range(0, 1, 1, 1).select(F.explode(F.lit(closed)).alias("day")))
     new_loads = _distinct_dates(new, F.col("load"))

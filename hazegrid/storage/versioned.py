@@ -1,31 +1,17 @@
-"""Parquet tables that change safely on a plain file system.
+"""Parquet tables that are written one numbered folder at a time.
 
-Nothing is changed in place. Each change is a new folder ``version=N`` that counts only once it is marked
-finished, so readers see the table from before or after a change, never between. Writing a finished version
-again does nothing, which makes a replayed stream batch harmless if its number is used as the version.
-
-A table has one writer, which finishes each version before it starts a higher one. A version's mark says what the
-table then consists of, so the next change looks at that one mark and lists no folders.
+A folder ``version=N`` counts only once it is marked finished, so readers see the table from before or after a
+change, never between. Writing a finished version again does nothing, which makes a replayed stream batch harmless if
+its number is used as the version. A table has one writer, which finishes each version before it starts a higher one.
 """
 
-import json
-from collections.abc import Collection, Sequence
-from itertools import pairwise
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hazegrid.primitives.execution import fits_broadcast
 from hazegrid.storage.folders import Folder
 
-# A set of periods is summed up by at most this many ranges, which a Parquet scan can use to skip data.
-_MAX_RANGES = 16
-
-# A log's versions of fewer rows than this are small, and are merged once there are so many of them.
-_SMALL_VERSION_ROWS = 2_000_000
-_MAX_SMALL_VERSIONS = 8
-
 
 class VersionedTable:
     """A folder of numbered versions with one schema. Subclasses say how the versions add up to a table."""
@@ -50,16 +36,6 @@ class VersionedTable:
         """The table now, or as it was before a version."""
         return self._scan(self._contributing(before)).select(*self.columns)
 
-    def read_version(self, version: int) -> DataFrame:
-        """The rows that one change wrote."""
-        return self._scan([version]).select(*self.columns)
-
-    def superseded(self) -> list[str]:
-        """The folders that may be removed, because neither the table nor a replay of its last change reads them."""
-        versions = self.versions()
-        needed = {*versions[-2:], *self._contributing(max(versions, default=0))}
-        return [self._version(number).path for number in versions if number not in needed]
-
     def _contributing(self, before: int | None) -> Collection[int]:
         """The versions that the table takes rows from."""
         return self.versions(before)
@@ -76,12 +52,9 @@ class VersionedTable:
     def _store(self, version: int, rows: DataFrame) -> None:
         """Write and finish a version, unless it is finished already."""
         if not self._version(version).is_finished():
-            self._write(version, rows)
+            rows.to(self.schema).write.parquet(self._version(version).path, mode="overwrite")
             self._version(version).mark_finished()
 
-    def _write(self, version: int, rows: DataFrame) -> None:
-        rows.to(self.schema).write.parquet(self._version(version).path, mode="overwrite")
-
     def _scan(self, versions: Collection[int]) -> DataFrame:
         if not versions:
             return self.spark.range(0).drop("id").to(self.schema).limit(0)
@@ -97,7 +70,7 @@ class AppendTable(VersionedTable):
 
 
 class SnapshotTable(VersionedTable):
-    """A table that is replaced as a whole: it is its newest version."""
+    """A table that is replaced as a whole: it is its newest version. Only a replay reads the one before."""
 
     def replace(self, version: int, rows: DataFrame) -> None:
         """Make these rows the table."""
@@ -105,140 +78,3 @@ class SnapshotTable(VersionedTable):
 
     def _contributing(self, before: int | None) -> Collection[int]:
         return self._latest(before)
-
-
-class _FiledByPeriod(VersionedTable):
-    """A table whose rows each belong to a ``period``: a whole number, such as that of their hour or day.
-
-    Files are sorted by period, so reading some periods skips the other versions, row groups and pages.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, period: Column):
-        super().__init__(spark, path, f"{schema}, period bigint, written_in bigint")
-        self.columns, self.period = self.columns[:-2], period
-
-    def periods_in(self, rows: DataFrame) -> dict[int, int]:
-        """The number of the given rows in each period. The calendar bounds the periods, not the data's size."""
-        return dict(rows.groupBy(self.period).count().collect())
-
-    def _contributing(self, before: int | None) -> dict[int, dict]:
-        """The versions that the table takes rows from, each with what the newest mark notes about it."""
-        notes = (json.loads(self._version(number).finishing_note()) for number in self._latest(before))
-        return {int(number): entry for note in notes for number, entry in note.items()}
-
-    def _filed(self, version: int, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({"period": self.period, "written_in": F.lit(version)}).to(self.schema)
-
-    def _finish(self, version: int, contributing: dict[int, dict]) -> None:
-        self._version(version).mark_finished(json.dumps(contributing))
-
-
-class ReadingLog(_FiledByPeriod):
-    """A growing table that holds each key once, however long after its first arrival a key comes again.
-
-    A row's key determines its period. Small versions are merged into a later one from time to time, so the
-    versions in use follow the table's size and not the number of changes.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], period: Column):
-        super().__init__(spark, path, schema, period)
-        self.key = list(key)
-
-    def read_periods(self, periods: Collection[int], before: int | None = None) -> DataFrame:
-        """The rows of some periods."""
-        return self._scan(self._holding(periods, before)).where(_is_among(periods)).select(*self.columns)
-
-    def read_since(self, version: int, before: int | None = None) -> DataFrame:
-        """The rows that the changes from ``version`` on added."""
-        recent = [number for number in self._contributing(before) if number >= version]
-        return self._scan(recent).where(F.col("written_in") >= version).select(*self.columns)
-
-    def read_version(self, version: int) -> DataFrame:
-        """The rows that one change added."""
-        return self.read_since(version, before=version + 1)
-
-    def insert_new(self, version: int, rows: DataFrame) -> DataFrame:
-        """Add and return the rows whose key is new. They must be distinct by key, and are read several times."""
-        if not self._version(version).is_finished():
-            contributing = self._contributing(version)
-            filed = self._filed(version, self._unknown(rows, version) if contributing else rows)
-            small = [number for number, entry in contributing.items() if entry["rows"] < _SMALL_VERSION_ROWS]
-            if len(small) >= _MAX_SMALL_VERSIONS:
-                files = sum(contributing.pop(number)["rows"] for number in small) // _SMALL_VERSION_ROWS + 1
-                filed = filed.union(self._scan(small).coalesce(files))
-            self._write(version, filed.sortWithinPartitions("period"))
-            if counts := self.periods_in(self._scan([version])):
-                contributing[version] = {"rows": sum(counts.values()), "ranges": _ranges(counts)}
-            self._finish(version, contributing)
-        return self.read_version(version)
-
-    def _holding(self, periods: Collection[int], before: int | None) -> list[int]:
-        """The versions that may have rows of the periods."""
-        wanted = _ranges(periods)
-        return [
-            number
-            for number, entry in self._contributing(before).items()
-            if any(low <= last and first <= high for low, high in entry["ranges"] for first, last in wanted)
-        ]
-
-    def _unknown(self, rows: DataFrame, before: int) -> DataFrame:
-        """The rows whose key is not logged yet.
-
-        Keys that are few enough are sent to the log, which is then only scanned, and the matches, being no more,
-        are sent back. A larger batch is shuffled together with the periods of the log that it touches.
-        """
-        key = F.struct(*self.key).alias("_key")
-        known = self.read_periods(self.periods_in(rows), before).select(key)
-        if fits_broadcast(rows.select(key)):
-            known = F.broadcast(known.join(F.broadcast(rows.select(key)), "_key", "semi"))
-        return rows.select("*", key).join(known, "_key", "anti")
-
-
-class PeriodTable(_FiledByPeriod):
-    """A table that is replaced period by period: each period comes from the newest version that wrote it."""
-
-    def periods(self, before: int | None = None) -> list[int]:
-        """The periods that have rows, in order."""
-        return sorted(period for entry in self._contributing(before).values() for period in entry["periods"])
-
-    def read(self, before: int | None = None, periods: Collection[int] | None = None) -> DataFrame:
-        """The table or some of its periods, now or as they were before a version."""
-        owners = {period: number for number, entry in self._contributing(before).items() for period in entry["periods"]}
-        if periods is not None:
-            owners = {period: owners[period] for period in owners.keys() & periods}
-        pairs = ", ".join(f"'{period} {number}'" for period, number in owners.items())
-        current = f"{_is_among(owners)} AND concat_ws(' ', period, written_in) IN ({pairs or 'NULL'})"
-        return self._scan(set(owners.values())).where(current).select(*self.columns)
-
-    def keep(self, version: int) -> None:
-        """Finish a version that changes nothing, so that the next one finds its predecessor at once."""
-        if not self._version(version).is_finished():
-            self._finish(version, self._contributing(version))
-
-    def replace_periods(self, version: int, rows: DataFrame, periods: Collection[int]) -> None:
-        """Make these rows the content of their periods and of ``periods``. One without rows becomes empty."""
-        if self._version(version).is_finished():
-            return
-        self._write(version, self._filed(version, rows).sortWithinPartitions("period"))
-        written = set(self.periods_in(self._scan([version])))
-        replaced = written.union(periods)
-        remaining = {number: set(entry["periods"]) - replaced for number, entry in self._contributing(version).items()}
-        remaining[version] = written
-        self._finish(version, {number: {"periods": sorted(own)} for number, own in remaining.items() if own})
-
-
-def _ranges(periods: Collection[int]) -> list[tuple[int, int]]:
-    """A few ranges (first, last) that cover the periods and leave out the widest gaps between them."""
-    ordered = sorted(periods)
-    gaps = [(last, first) for last, first in pairwise(ordered) if first - last > 1]
-    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1])
-    edges = [*ordered[:1], *(edge for gap in widest for edge in gap), *ordered[-1:]]
-    return list(zip(edges[::2], edges[1::2]))
-
-
-def _is_among(periods: Collection[int]) -> str:
-    """The SQL condition that a row has one of the periods."""
-    if not periods:
-        return "false"
-    covered = " OR ".join(f"period >= {first} AND period <= {last}" for first, last in _ranges(periods))
-    return f"({covered}) AND period IN ({', '.join(map(str, periods))})"

@@ -1,20 +1,20 @@
 """Streams that store each reading once, however often overlapping polls repeat it.
 
 A poll can return a reading that is years old, so no watermark could bound a deduplication state. The stored
-table is the memory instead: each batch is checked against the hours of it that the batch touches.
+table is the memory instead: each batch is checked against the periods of it that the batch touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazegrid.functions.clock import hour_number
 from hazegrid.operators.harmonize import flag_quality, standardize, timed_rows
 from hazegrid.operators.stations import DEFAULT_COUNTRY, select_stations
 from hazegrid.primitives.dedup import keep_first
 from hazegrid.primitives.execution import materialize, run_together
 from hazegrid.sources.polls import parse_bare, polls_of, readings_of
 from hazegrid.sources.raw import READING_KEY, typed
-from hazegrid.storage.versioned import AppendTable, ReadingLog
+from hazegrid.storage.partitioned import MONTH, ReadingLog
+from hazegrid.storage.versioned import AppendTable
 from hazegrid.streaming.job import StreamJob
 
 _READINGS = "location_id bigint, sensor_id bigint, datetime_utc timestamp, value double, location_name string"
@@ -32,7 +32,7 @@ class PollIngest(StreamJob):
     def __init__(self, spark: SparkSession, output: str, stations: DataFrame, country: str = DEFAULT_COUNTRY):
         super().__init__(spark, output)
         self.stations = select_stations(stations, country).where("id != 0")
-        self.readings = ReadingLog(spark, f"{output}/readings", _READINGS, READING_KEY, hour_number("datetime_utc"))
+        self.readings = ReadingLog(spark, f"{output}/readings", _READINGS, READING_KEY, MONTH)
         self.counts = AppendTable(spark, f"{output}/counts", _BATCH_COUNTS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -66,14 +66,13 @@ class HarmonizeStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        hour = hour_number("datetime_utc")
-        self.harmonized = ReadingLog(spark, f"{output}/harmonized", _HARMONIZED, READING_KEY, hour)
+        self.harmonized = ReadingLog(spark, f"{output}/harmonized", _HARMONIZED, READING_KEY, MONTH)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return timed_rows(stream, "ingest_seq", "location_id", "sensor_id", "value", "parameter", "units")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        firsts = materialize(keep_first(batch, READING_KEY, ["ingest_seq"]))
+        firsts = keep_first(batch, READING_KEY, ["ingest_seq"])
         self.harmonized.insert_new(batch_id, flag_quality(standardize(firsts)))
 
     def result(self) -> DataFrame:

@@ -1,7 +1,7 @@
 """Streams that keep hourly means, grids and episodes current as the sensor feed arrives.
 
-Each logs the distinct readings it has counted, so a repeat is recognized whenever it comes, and then rewrites
-only the hours of its result that the batch's new readings change.
+Each logs the distinct readings it has counted, so a repeat is recognized whenever it comes, and then works out
+anew only the part of its result that the batch's new readings change.
 """
 
 from abc import abstractmethod
@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from hazegrid.functions.clock import hour_number, hour_start, lies_beyond
 from hazegrid.functions.index_proxy import HIGH_PM25
 from hazegrid.operators.feed import READING, SERIES, hourly_means, usable_rows
-from hazegrid.primitives.execution import materialize, run_together
+from hazegrid.primitives.execution import run_together
 from hazegrid.sources.tables import SCHEMAS
 from hazegrid.spatial.grid import CITY_GRID, Grid, interpolate
-from hazegrid.storage.versioned import AppendTable, PeriodTable, ReadingLog
+from hazegrid.storage.partitioned import DAY, HOUR, PeriodTable, ReadingLog
+from hazegrid.storage.versioned import AppendTable, SnapshotTable
 from hazegrid.streaming.job import ALLOWED_DELAY, StreamJob, is_late
 
 _READINGS = "location_id bigint, sensor_id bigint, parameter string, datetime_utc timestamp, value double"
@@ -35,18 +36,16 @@ class _ReadingStream(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.readings = ReadingLog(spark, f"{output}/readings", _READINGS, READING, hour_number("datetime_utc"))
+        self.readings = ReadingLog(spark, f"{output}/readings", _READINGS, READING, DAY)
 
     @abstractmethod
     def update(self, new: DataFrame, hours: list[int], batch_id: int) -> None:
         """Bring the table up to date with the ``new`` readings, whose ``hours`` are given in order."""
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        new = self.readings.insert_new(batch_id, materialize(batch.select(*READING).distinct()))
-        if hours := self.readings.periods_in(new):
-            self.update(new, sorted(hours), batch_id)
-        else:
-            self.table.keep(batch_id)
+        new = self.readings.insert_new(batch_id, batch.select(*READING).distinct())
+        if hours := self.readings.hours_in(new):
+            self.update(new, hours, batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -58,7 +57,7 @@ class HourlyMeans(_ReadingStream):
     def __init__(self, spark: SparkSession, output: str, allowed_delay: timedelta = ALLOWED_DELAY):
         super().__init__(spark, output)
         self.allowed_delay = allowed_delay
-        self.table = PeriodTable(spark, f"{output}/hourly", _MEANS, hour_number("hour_start"))
+        self.table = PeriodTable(spark, f"{output}/hourly", _MEANS, "hour_start", HOUR)
         self.late_rows = AppendTable(spark, f"{output}/late_rows", SCHEMAS["measurements"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -69,15 +68,9 @@ class HourlyMeans(_ReadingStream):
         run_together(self.spark, count_on_time, partial(self.late_rows.append, batch_id, batch.where("late")))
 
     def update(self, new: DataFrame, hours: list[int], batch_id: int) -> None:
-        singles = new.withColumn("hour_start", hour_start(hour_number("datetime_utc"))).selectExpr(
-            *SERIES, "hour_start", "value AS mean_value", "1L AS reading_count"
-        )
-        parts = self.table.read(batch_id, hours).unionByName(singles)
-        means = parts.groupBy(*SERIES, "hour_start").agg(
-            F.expr("sum(mean_value * reading_count) / sum(reading_count) AS mean_value"),
-            F.sum("reading_count").alias("reading_count"),
-        )
-        self.table.replace_periods(batch_id, means, hours)
+        hour = hour_start(hour_number("datetime_utc")).alias("hour_start")
+        means = self.readings.read_hours(hours).groupBy(*SERIES, hour)
+        self.table.replace_periods(means.agg(F.avg("value").alias("mean_value"), F.count("*").alias("reading_count")))
 
 
 class LiveGrid(_ReadingStream):
@@ -86,22 +79,22 @@ class LiveGrid(_ReadingStream):
     def __init__(self, spark: SparkSession, output: str, grid_stations: DataFrame, grid: Grid = CITY_GRID):
         super().__init__(spark, output)
         self.grid_stations, self.grid = grid_stations, grid
-        self.table = PeriodTable(spark, f"{output}/grid", _CELLS, hour_number("hour_start"))
+        self.table = PeriodTable(spark, f"{output}/grid", _CELLS, "hour_start", HOUR)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return usable_rows(stream, ["pm25"])
 
     def update(self, new: DataFrame, hours: list[int], batch_id: int) -> None:
-        affected = self.readings.read_periods(hours, before=batch_id + 1)
+        affected = self.readings.read_hours(hours)
         cells = interpolate(hourly_means(affected, ["location_id"]), self.grid_stations, ["hour"], self.grid)
-        self.table.replace_periods(batch_id, cells.withColumn("hour_start", hour_start()), hours)
+        self.table.replace_periods(cells.withColumn("hour_start", hour_start()))
 
 
 class LiveEpisodes(_ReadingStream):
     """Keeps ``episodes``: a station's on-time PM2.5 readings above the threshold, at most ``max_gap`` apart.
 
     Spark's session windows emit a session only once it has closed. Merging with the stored episodes shows the
-    open ones too. An episode is filed under the hour of its last reading.
+    open ones too. An episode is filed under the day of its last reading.
     """
 
     def __init__(
@@ -114,7 +107,8 @@ class LiveEpisodes(_ReadingStream):
     ):
         super().__init__(spark, output)
         self.threshold, self.max_gap, self.allowed_delay = threshold, max_gap, allowed_delay
-        self.table = PeriodTable(spark, f"{output}/episodes", _EPISODES, hour_number("last_time"))
+        self.table = PeriodTable(spark, f"{output}/episodes", _EPISODES, "last_time", DAY)
+        self.staged = SnapshotTable(spark, f"{output}/staged_episodes", _EPISODES)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return usable_rows(stream, ["pm25"]).where((F.col("value") > self.threshold) & ~is_late(self.allowed_delay))
@@ -128,10 +122,10 @@ class LiveEpisodes(_ReadingStream):
             F.max("value").alias("peak_value"),
             F.count("*").alias("reading_count"),
         )
-        earliest = hours[0] - ceil(self.max_gap / timedelta(hours=1))
-        in_reach = [hour for hour in self.table.periods(batch_id) if hour >= earliest]
-        episodes = self._merged(self.table.read(batch_id, in_reach).unionByName(pieces.drop("period")))
-        self.table.replace_periods(batch_id, episodes, in_reach)
+        in_reach = self.table.periods_from(hours[0] - ceil(self.max_gap / timedelta(hours=1)))
+        # The merged episodes are stored apart first, so that a repeated batch does not add its readings again.
+        self.staged.replace(batch_id, self._merged(self.table.read_periods(in_reach).union(pieces.drop("period"))))
+        self.table.replace_periods(self.staged.read(before=batch_id + 1), in_reach)
 
     def _merged(self, pieces: DataFrame) -> DataFrame:
         """Join the pieces of episodes that overlap or are close enough."""

@@ -11,7 +11,8 @@ from hazegrid.functions.geo import STUDY_AREA
 from hazegrid.jobs import archive, audit, catalogue, grids, harmonize, history, ingest, snapshot
 from hazegrid.sources.raw import RAW_COLUMNS, SERVICE_COLUMNS, typed
 from hazegrid.spatial.grid import Grid
-from hazegrid.storage.versioned import AppendTable, PeriodTable
+from hazegrid.storage.partitioned import PeriodTable
+from hazegrid.storage.versioned import AppendTable
 from tests.building import (
     PARAMETER_IDS,
     at,

@@ -3,13 +3,11 @@
 from itertools import count
 
 import pytest
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from hazegrid.spatial.grid import Grid
 from hazegrid.storage.folders import Folder
 from hazegrid.streaming.ingest import HarmonizeStream, PollIngest
-from hazegrid.streaming.job import StreamJob
 from hazegrid.streaming.levels import HourlyMeans, LiveEpisodes, LiveGrid
 from hazegrid.streaming.replay import replay
 from hazegrid.streaming.status import AlertLog, NewestReadings, SensorWatch
@@ -28,34 +26,12 @@ from tests.building import (
     stations,
     values_of,
 )
+from tests.delivering import deliver, deliver_with_failure
 
 
-def deliver(job: StreamJob, *batches: DataFrame) -> DataFrame:
-    """Land each batch and let the job catch up, as a run of its own."""
-    for batch in batches:
-        batch.coalesce(1).write.parquet(f"{job.output}/landing", mode="append")
-        catch_up(job)
-    return job.result()
-
-
-def catch_up(job: StreamJob) -> None:
-    job.start(job.open_source(f"{job.output}/landing")).awaitTermination()
-
-
-def deliver_with_failure(job: StreamJob, batch: DataFrame, failing, method: str, after_writing: bool) -> DataFrame:
-    """Deliver a batch, during which one method fails before or after doing its work; then resume."""
-    working = getattr(failing, method)
-
-    def fail(*arguments):
-        if after_writing:
-            working(*arguments)
-        raise OSError("made-up failure")
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up failure"):
-        patch.setattr(failing, method, fail)
-        deliver(job, batch)
-    catch_up(job)
-    return job.result()
+def rewritten(table: DataFrame, earlier_files: list[str]) -> DataFrame:
+    """The rows of a table that lie in other files than the earlier ones."""
+    return table.sparkSession.read.parquet(*set(table.inputFiles()).difference(earlier_files))
 
 
 def test_polls_are_stored_once_however_old_and_are_counted(spark, output):
@@ -102,26 +78,29 @@ def test_hourly_means_survive_a_failure_in_mid_batch(spark, output, after_writin
     assert values_of(job.late_rows.read(), "value") == [50]
 
 
-def test_a_batch_lists_no_versions_and_rewrites_only_its_hours(spark, output, monkeypatch):
+def test_a_batch_lists_no_partitions_and_rewrites_only_its_hours(spark, output, monkeypatch):
     job = HourlyMeans(spark, output)
     job.store(job.transform(feed(*(delivery(hour, 1) for hour in range(24)))), 0)
+    files = job.result().inputFiles()
     monkeypatch.delattr(Folder, "partition_values")
     for batch_id, value in enumerate([1, 3], 1):
         job.store(job.transform(feed(delivery(5, value))), batch_id)
-    assert rows_of(job.table.read_version(2)) == [(1, "pm25", at(5), 2, 2)]
+    assert rows_of(rewritten(job.result(), files)) == [(1, "pm25", at(5), 2, 2)]
 
 
 def test_a_late_reading_redoes_only_its_hour_of_the_grid(spark, output):
     job = LiveGrid(spark, output, frame("grid_stations", [(1, "", 0.0, 1.0), (2, "", 1.0, 0.0)]), Grid(0, 0, 1, 1, 1))
-    table = deliver(job, feed(delivery(0, 10), delivery(1, 7), delivery(30, 8)), feed(delivery(0, 30, 2, delay=90)))
+    files = deliver(job, feed(delivery(0, 10), delivery(1, 7), delivery(30, 8))).inputFiles()
+    table = deliver(job, feed(delivery(0, 30, 2, delay=90)))
     assert [row[1] for row in rows_of(table, "hour_start", "value")] == pytest.approx([20, 7, 8])
-    assert values_of(job.table.read_version(1), "hour_start") == [at(0)]
+    assert values_of(rewritten(table, files), "hour_start") == [at(0)]
 
 
 def test_a_reading_between_two_episodes_merges_them_across_midnight(spark, output):
     job = LiveEpisodes(spark, output)
     assert deliver(job, feed(delivery(20, 130), delivery(22, 125), delivery(26, 150))).count() == 2
-    table = deliver(job, feed(delivery(23, 140, delay=3), delivery(26, 150), delivery(18, 999, delay=8)))
+    second = feed(delivery(23, 140, delay=3), delivery(26, 150), delivery(18, 999, delay=8))
+    table = deliver_with_failure(job, second, job.table, "replace_periods", after_writing=True)
     assert rows_of(table) == [(1, at(20), at(26), 150, 3)]
 
 

@@ -1,20 +1,15 @@
 """Versioned tables under repeated and interrupted writes."""
 
-from datetime import date
-
 import pytest
-from pyspark.sql import functions as F
 
-from hazegrid.session import overridden
-from hazegrid.storage.versioned import AppendTable, PeriodTable, ReadingLog, SnapshotTable
+from hazegrid.storage.versioned import AppendTable, SnapshotTable
 from tests.building import frame, rows_of, values_of
 
-SCHEMA = "key bigint, day date"
-MONDAY, TUESDAY = date(2026, 1, 5), date(2026, 1, 6)
+SCHEMA = "key bigint"
 
 
-def keys(*numbers: int | None, day: date = MONDAY):
-    return frame(SCHEMA, [(number, day) for number in numbers])
+def keys(*numbers: int):
+    return frame(SCHEMA, [(number,) for number in numbers])
 
 
 def test_a_repeated_append_doubles_nothing(spark, output):
@@ -35,53 +30,3 @@ def test_a_half_written_version_is_invisible_and_then_replaced(spark, output, ki
     assert values_of(table.read(), "key") == [1]
     write(table.next_version(), keys(2))
     assert values_of(table.read(), "key") == ([1, 2] if kind is AppendTable else [2])
-
-
-def test_the_log_inserts_each_key_once_null_included(spark, output, both_paths):
-    log = ReadingLog(spark, output, SCHEMA, ["key"], F.weekday("day"))
-    log.insert_new(0, keys(None, 1))
-    for _ in range(2):
-        assert values_of(log.insert_new(1, keys(None, 1, 2)), "key") == [2]
-    assert values_of(log.read(), "key") == [None, 1, 2]
-
-
-def test_a_small_batch_scans_its_periods_of_the_log_and_shuffles_nothing(spark, output, monkeypatch, capsys):
-    log = ReadingLog(spark, output, SCHEMA, ["key"], F.weekday("day"))
-    log.insert_new(0, keys(1))
-    write = log._write
-    monkeypatch.setattr(log, "_write", lambda version, rows: rows.explain("formatted") or write(version, rows))
-    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        log.insert_new(1, keys(1, 2))
-    plan = capsys.readouterr().out
-    assert "EqualTo(period,0)" in plan and "partitioning(" not in plan
-
-
-def test_small_versions_of_the_log_are_merged_and_lose_nothing(spark, output):
-    log = ReadingLog(spark, output, SCHEMA, ["key"], F.col("key") * 10)
-    for version in range(10):
-        assert values_of(log.insert_new(version, keys(0, version + 1)), "key") == [0, version + 1][version > 0 :]
-    assert len(log.read().inputFiles()) < 8 and len(log.superseded()) == 8
-    assert values_of(log.read(), "key") == list(range(11))
-    assert values_of(log.read_since(7), "key") == [8, 9, 10]
-    assert values_of(log.read_periods([*range(5, 1000, 10), 20, 100], before=9), "key") == [2]
-
-
-def test_periods_are_replaced_one_by_one_and_can_be_emptied(spark, output):
-    table = PeriodTable(spark, output, SCHEMA, F.weekday("day"))
-    table.replace_periods(0, keys(1).union(keys(2, day=TUESDAY)), [0, 1])
-    table.replace_periods(1, keys(3, day=TUESDAY), [])
-    assert rows_of(table.read()) == [(1, MONDAY), (3, TUESDAY)]
-    table.replace_periods(2, keys(), [0])
-    table.keep(3)
-    assert rows_of(table.read()) == [(3, TUESDAY)]
-    assert rows_of(table.read(periods=[0])) == []
-    assert rows_of(table.read(before=1, periods=[1])) == [(2, TUESDAY)]
-
-
-def test_only_versions_that_nothing_reads_are_superseded(spark, output):
-    daily = PeriodTable(spark, output, SCHEMA, F.weekday("day"))
-    for version, day in enumerate([MONDAY, TUESDAY, TUESDAY, TUESDAY]):
-        daily.replace_periods(version, keys(version, day=day), [])
-    assert daily.superseded() == [f"{output}/version=1"]
-    assert SnapshotTable(spark, output, SCHEMA).superseded() == [f"{output}/version=0", f"{output}/version=1"]
-    assert AppendTable(spark, output, SCHEMA).superseded() == []
