@@ -38,6 +38,11 @@ def lies_beyond(later: Column | str, earlier: Column | str, span: timedelta) ->
     return F.unix_micros(later) - F.unix_micros(earlier) > span // timedelta(microseconds=1)
 
 
+def as_interval(span: timedelta) -> str:
+    """A span as the text that Spark takes for an interval."""
+    return f"{span // timedelta(microseconds=1)} microseconds"
+
+
 def is_on_days(column: str, days: Collection[date]) -> Column:
     """Whether a time or date falls on one of the days. The enclosing range lets a scan skip other data."""
     if not days:

@@ -1,6 +1,6 @@
 """DuckDB SQL that specifies the final tables of the stream jobs, as if all input had come at once."""
 
-from hazegrid.plans.common_sql import FEED, HARMONIZED, IN_BOX, STATUS_AND_ALERT, interpolated
+from hazegrid.plans.common_sql import CITIES, FEED, HARMONIZED, IN_BOX, SIX_POLLUTANTS, STATUS_AND_ALERT, interpolated
 from hazegrid.plans.ingestion_sql import LATEST_ITEMS, POLLED
 
 _ON_TIME = """
@@ -72,3 +72,71 @@ SELECT location_id, sensor_id, parameter, max(datetime_utc) AS last_time, count(
        max(datetime_utc) + INTERVAL 3 HOUR < (SELECT max(datetime_utc) FROM feed) AS silent
 FROM feed WHERE datetime_utc IS NOT NULL GROUP BY location_id, sensor_id, parameter
 """
+
+
+def _punctual(parameters: str) -> str:
+    """The tables ``counted``, of the readings that came neither late nor early, and their ``closed_hours``."""
+    return f"""
+{FEED},
+counted AS (
+    SELECT DISTINCT location_id, sensor_id, parameter, datetime_utc, value FROM usable
+    WHERE list_contains({parameters}, parameter)
+      AND received_at > datetime_utc - INTERVAL 1 HOUR AND received_at <= datetime_utc + INTERVAL 3 HOUR),
+closing AS (SELECT max(datetime_utc) - INTERVAL 4 HOUR AS closed_until FROM counted),
+closed_hours AS (
+    SELECT location_id, parameter, date_trunc('hour', datetime_utc) AS hour_start, avg(value) AS value, count(*) AS n
+    FROM counted, closing WHERE hour_start + INTERVAL 1 HOUR <= closed_until GROUP BY ALL)"""
+
+
+STREAM_CITY_BULLETIN = f"""
+WITH {_punctual(SIX_POLLUTANTS)}, {CITIES}
+SELECT city, parameter, hour_start, avg(value) AS mean_value, max(value) AS peak_value, count(*) AS station_count,
+       sum(n)::BIGINT AS reading_count
+FROM closed_hours JOIN cities USING (location_id) JOIN stations ON id = location_id
+WHERE list_has_all([s.parameter.name FOR s IN sensors], {SIX_POLLUTANTS}) GROUP BY ALL
+"""
+
+STREAM_EPISODE_REPORTS = f"""
+WITH {_punctual("['pm25']")},
+runs AS (
+    SELECT *, hour_start - to_hours(row_number() OVER (PARTITION BY location_id ORDER BY hour_start)) AS run
+    FROM closed_hours WHERE value > 125 + 1e-9)
+SELECT location_id, min(hour_start) AS episode_start, max(hour_start) + INTERVAL 1 HOUR AS episode_end,
+       count(*) AS duration_hours, max(value) AS peak_value, avg(value) AS mean_value
+FROM runs GROUP BY location_id, run HAVING episode_end + INTERVAL 1 HOUR <= (FROM closing)
+"""
+
+STREAM_EXPIRING_VIEW = f"""
+WITH {FEED},
+boxed AS (SELECT id AS location_id, coordinates.latitude AS lat, coordinates.longitude AS lon FROM stations),
+fresh AS (
+    SELECT feed.*, datetime_utc + INTERVAL 3 HOUR AS expires FROM feed JOIN boxed USING (location_id)
+    WHERE parameter IN ('pm10', 'pm25', 'o3') AND {IN_BOX} AND received_at <= expires),
+breaks AS (
+    SELECT *, received_at > max(expires) OVER (
+        PARTITION BY location_id, sensor_id, parameter ORDER BY received_at, ingest_seq
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS after_break
+    FROM fresh),
+stays AS (
+    SELECT *, count(*) FILTER (after_break) OVER (
+        PARTITION BY location_id, sensor_id, parameter ORDER BY received_at, ingest_seq) AS stay
+    FROM breaks)
+SELECT location_id, sensor_id, parameter, min(received_at) AS entered_at,
+       CASE WHEN max(expires) < (SELECT max(received_at) FROM fresh) THEN max(expires) END AS left_at,
+       count(*) AS delivery_count, max(datetime_utc) AS newest_time,
+       last(CASE WHEN isfinite(value) THEN value END ORDER BY datetime_utc, ingest_seq) AS newest_value
+FROM stays GROUP BY location_id, sensor_id, parameter, stay
+"""
+
+STREAM_PM_PAIRS = f"""
+WITH {_punctual("['pm25', 'pm10']")},
+minutes AS (
+    SELECT location_id, parameter, date_trunc('minute', datetime_utc) AS start, avg(value) AS value
+    FROM counted GROUP BY ALL)
+SELECT coalesce(a.location_id, b.location_id) AS location_id, a.start AS pm25_time, b.start AS pm10_time,
+       a.value AS pm25_value, b.value AS pm10_value,
+       CASE WHEN b.start IS NULL THEN 'pm25_only' WHEN a.start IS NULL THEN 'pm10_only'
+            WHEN a.value - b.value > 1e-9 THEN 'implausible' ELSE 'paired' END AS status
+FROM (FROM minutes WHERE parameter = 'pm25') a FULL JOIN (FROM minutes WHERE parameter = 'pm10') b
+  ON a.location_id = b.location_id AND b.start BETWEEN a.start - INTERVAL 15 MINUTE AND a.start + INTERVAL 15 MINUTE
+"""

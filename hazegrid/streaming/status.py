@@ -37,6 +37,7 @@ class NewestReadings(StreamJob):
 
     source_table = "parameter_pages"
     output_mode = "update"
+    keeps_state = True
     _KEY = ["parameter", "sensor_id"]
 
     def __init__(
@@ -69,6 +70,7 @@ class SensorWatch(StreamJob):
 
     source_table = "measurements"
     output_mode = "complete"
+    keeps_state = True
 
     def __init__(
         self,
