@@ -81,7 +81,7 @@ class UnitRule:
 _PARTICLES = ("pm25", "pm10", "pm1", "bc")
 _TRACE_GASES = ("no2", "no", "o3", "so2")
 
-# Gases given by mass have no rule: converting them needs the air's temperature and pressure.
+# Gases given by mass have no rule: converting them needs the air's temperature, as in operators.gases.
 UNIT_RULES = (
     UnitRule(_PARTICLES, MICROGRAMS, MICROGRAMS),
     UnitRule(_PARTICLES, MILLIGRAMS, MICROGRAMS, factor=1000.0),

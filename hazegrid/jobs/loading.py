@@ -1,14 +1,17 @@
 """The way from a user's own raw tables, downloads and export files to the analyses."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazegrid.functions.clock import hour_number
 from hazegrid.functions.index_proxy import HIGH_PM25
 from hazegrid.jobs.ingest import RAW_TABLE
-from hazegrid.jobs.result import JobResult
+from hazegrid.jobs.result import JobResult, figures_by
 from hazegrid.operators.episodes import episodes_in
 from hazegrid.operators.feed import SERIES, hourly_means, readings
+from hazegrid.operators.gases import convert_by_temperature
 from hazegrid.operators.imputation import interpolate
 from hazegrid.operators.loading import LOADED, as_measurements, link_names, screen_readings
 from hazegrid.operators.rollups import rollup
@@ -23,13 +26,19 @@ from hazegrid.storage.files import write_csv, write_parquet
 
 
 def build_measurements(
-    raw: DataFrame | None, attempts: DataFrame | None, stations: DataFrame, output: str
+    raw: DataFrame | None,
+    attempts: DataFrame | None,
+    stations: DataFrame,
+    output: str,
+    converted_gases: DataFrame | None = None,
 ) -> JobResult:
     """Load raw readings, downloaded histories or both as ``measurements``, and put the unfit rows in ``set_aside``.
 
     The output is then a data folder for every analysis of measurements. Reports the rows per source and status.
+    Gases by mass are set aside, unless the ``converted_gases`` of the same raw table are given.
     """
-    screened = screen_readings(raw, None if attempts is None else HistoryFetch(attempts).readings(), stations)
+    histories = None if attempts is None else HistoryFetch(attempts).readings()
+    screened = screen_readings(raw, histories, stations, converted=converted_gases)
     is_loaded = F.col("status") == LOADED
     counts, *_ = run_together(
         stations.sparkSession,
@@ -40,6 +49,18 @@ def build_measurements(
     return JobResult(screened, {f"{source}_{status}": count for source, status, count in sorted(counts)})
 
 
+def convert_gases(raw: DataFrame, output: str, hours: float = 3, default_celsius: float = 25.0) -> JobResult:
+    """Write gases reported by mass as ``converted_gases`` in ppb or ppm, for the measurements table to take in.
+
+    Each is converted at its station's last temperature of the past ``hours``, or else at the default. Reports, per
+    gas, the rows that were converted and how many of them needed the default.
+    """
+    converted = convert_by_temperature(raw, timedelta(hours=hours), default_celsius)
+    stored = write_parquet(converted, table_path(output, "converted_gases"))
+    counts = F.count("*").alias("converted"), F.count_if("default_used").alias("defaulted")
+    return JobResult(stored, figures_by(stored.groupBy("parameter").agg(*counts), "parameter"))
+
+
 def analyse_exports(lines: DataFrame, output: str, zone: str | None = None, threshold: float = HIGH_PM25) -> JobResult:
     """Take wide PM2.5 exports to ``measurements``, ``rollups``, a smoothed ``hourly`` series and its ``episodes``.
 

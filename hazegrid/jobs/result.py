@@ -20,3 +20,8 @@ def figures(summary: DataFrame) -> dict[str, Any]:
     """The only row of a summary, as plain JSON values. Times are ISO text in UTC."""
     (row,) = summary.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).collect()
     return json.loads(row[0])
+
+
+def figures_by(summary: DataFrame, key: str) -> dict[str, dict[str, Any]]:
+    """The rows of a summary by their ``key``, which has a few known values."""
+    return {row.pop(key): row for row in summary.orderBy(key).toArrow().to_pylist()}

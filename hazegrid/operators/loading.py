@@ -24,7 +24,11 @@ _FIRST_FAULT = f"""
 
 
 def screen_readings(
-    raw: DataFrame | None, histories: DataFrame | None, stations: DataFrame, rules: tuple[UnitRule, ...] = UNIT_RULES
+    raw: DataFrame | None,
+    histories: DataFrame | None,
+    stations: DataFrame,
+    rules: tuple[UnitRule, ...] = UNIT_RULES,
+    converted: DataFrame | None = None,
 ) -> DataFrame:
     """Every raw row and history result in standard form, with its ``source`` and a ``status``.
 
@@ -32,7 +36,8 @@ def screen_readings(
     parameters and units, and a result's station. ``status`` is ``loaded``, or else names what the row lacks, or is
     ``other_unit``: the analyses average a parameter's values, so only one unit may enter. That is the standard
     unit, or for a parameter without rules its commonest one. Repeats and negatives stay. ``ingest_seq`` numbers
-    the raw rows from 1 in their old order, and then the results.
+    the raw rows from 1 in their old order, and then the results. A raw row whose ``ingest_seq`` is among the
+    ``converted`` takes its ``value`` and ``unit`` from there.
     """
     if raw is None and histories is None:
         raise ValueError("Give raw readings, histories or both.")
@@ -40,6 +45,10 @@ def screen_readings(
     sources = []
     if raw is not None:
         rows = typed(raw, "ingest_seq", *READING_KEY, "parameter", "units")
+        if converted is not None:
+            changes = lookup_table(converted.selectExpr("ingest_seq", "struct(value, unit AS units) AS new"))
+            replaced = {name: F.coalesce(f"new.{name}", name) for name in ("value", "units")}
+            rows = rows.join(changes, "ingest_seq", "left").withColumns(replaced).drop("new")
         sources.append(rows.selectExpr("'raw' AS source", "array(0, ingest_seq) AS place", "* EXCEPT (ingest_seq)"))
     if histories is not None:
         place = "array(1, sensor_id, page, position) AS place"

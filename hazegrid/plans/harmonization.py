@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazegrid.jobs import harmonize as jobs
+from hazegrid.jobs.loading import convert_gases
 from hazegrid.operators import frequency, harmonize
 from hazegrid.session import scratch_folder
 from hazegrid.sources.tables import load_table
@@ -68,3 +69,8 @@ def reporting_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations' mean reporting intervals, summarized for the network."""
     return frequency.frequency_summary(load_table(spark, data_dir, "raw_readings"))
+
+
+def convert_gas_mass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gases reported by mass, converted to ppb or ppm at their station's last known temperature."""
+    return convert_gases(load_table(spark, data_dir, "raw_readings"), scratch_folder(spark, "gases")).table

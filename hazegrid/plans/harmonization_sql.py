@@ -107,3 +107,21 @@ SELECT count(*) AS station_count, avg(avg_frequency_hours) AS mean_hours, min(av
        max(avg_frequency_hours) AS max_hours
 FROM ({REPORTING_FREQUENCY})
 """
+
+CONVERT_GAS_MASS = f"""
+WITH {HARMONIZED},
+gases(parameter_normalized, molar_mass) AS (
+    VALUES ('no2', 46.0055e0), ('no', 30.006), ('o3', 47.998), ('so2', 64.066), ('co', 28.010)),
+temperatures AS (
+    SELECT location_id AS station, datetime_utc AS taken, ingest_seq AS temperature_seq, value_standardized AS celsius
+    FROM harmonized WHERE parameter_normalized = 'temperature' AND unit_standard = '°C' AND celsius BETWEEN -60 AND 60)
+SELECT ingest_seq, location_id, sensor_id, parameter_normalized AS parameter, datetime_utc,
+       value_standardized * if(unit_standard = 'mg/m³', 1000, 1) AS mass_value, coalesce(celsius, 25) AS temperature_c,
+       temperature_seq, celsius IS NULL AS default_used,
+       mass_value * 0.082057 * (temperature_c + 273.15) / molar_mass / if(parameter_normalized = 'co', 1000, 1) AS value,
+       if(parameter_normalized = 'co', 'ppm', 'ppb') AS unit
+FROM harmonized JOIN gases USING (parameter_normalized)
+LEFT JOIN temperatures ON station = location_id AND taken BETWEEN datetime_utc - INTERVAL 3 HOUR AND datetime_utc
+WHERE unit_standard IN ('µg/m³', 'mg/m³') AND isfinite(value_standardized)
+QUALIFY row_number() OVER (PARTITION BY ingest_seq ORDER BY taken DESC, temperature_seq) = 1
+"""

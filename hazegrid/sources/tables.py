@@ -17,6 +17,8 @@ SCHEMAS = {
         datetime_local string, parameter string, parameter_display string, units string, value string,
         coordinates_latitude string, coordinates_longitude string, country_code string, country_name string,
         is_mobile string, is_monitor string""",
+    # Raw readings of gases by mass, by their number in the raw table, with their value as a mixing ratio.
+    "converted_gases": "ingest_seq bigint, value double, unit string",
     # The station catalogue.
     "stations": """
         id bigint, name string, locality string, country struct<code string, name string>, provider string,

@@ -15,7 +15,8 @@ def open_database(data_dir: str) -> duckdb.DuckDBPyConnection:
     database = duckdb.connect()
     for name in SCHEMAS:
         path = Path(table_path(data_dir, name))
-        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        if path.exists():
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return database
 
 
