@@ -13,19 +13,24 @@ from hazegrid.primitives.quantiles import Distribution
 from hazegrid.spatial.neighbours import nearest_join
 
 
-def drift_from_city(feed: DataFrame, stations: DataFrame, min_sensors: int = 3) -> DataFrame:
-    """Per PM2.5 sensor, its mean ratio to its city's hourly median and how that ratio changes per day.
+def ratios_to_city(feed: DataFrame, stations: DataFrame, min_sensors: int = 3) -> DataFrame:
+    """Each PM2.5 sensor's hourly ``ratio`` to its city's median, in the hours in which enough sensors reported.
 
-    Weather moves a city's sensors together and cancels out of the ratio, so a steady slope is the sensor's own.
+    Weather moves a city's sensors together and cancels out of the ratio, so a change in it is the sensor's own.
     """
     sensor, moment = ["location_id", "sensor_id"], ["hour", "city"]
     hours = materialize(hourly_means(readings(feed, ["pm25"]), sensor).join(station_cities(stations), "location_id"))
     medians = Distribution(hours, "value", moment, repetitive=False).describe({"median": 0.5})
-    ratios = hours.join(lookup_table(medians.where(f"value_count >= {min_sensors} AND median > 0")), moment)
-    drifts = ratios.groupBy(*sensor, "city").agg(
+    compared = hours.join(lookup_table(medians.where(f"value_count >= {min_sensors} AND median > 0")), moment)
+    return compared.selectExpr(*sensor, *moment, "value / median AS ratio")
+
+
+def drift_from_city(feed: DataFrame, stations: DataFrame, min_sensors: int = 3) -> DataFrame:
+    """Per PM2.5 sensor, its mean ratio to its city's hourly median and how that ratio changes per day."""
+    drifts = ratios_to_city(feed, stations, min_sensors).groupBy("location_id", "sensor_id", "city").agg(
         F.count("*").alias("hour_count"),
-        F.expr("avg(value / median) AS mean_ratio"),
-        F.expr("24 * regr_slope(value / median, hour) AS drift_per_day"),
+        F.avg("ratio").alias("mean_ratio"),
+        F.expr("24 * regr_slope(ratio, hour) AS drift_per_day"),
     )
     return drifts.where(f"hour_count >= {MIN_PAIRS}")
 

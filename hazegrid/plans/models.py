@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazegrid.jobs.gap_filling import train_gap_model
-from hazegrid.operators import calibration, imputation
+from hazegrid.jobs.outages import reconstruct_outages
+from hazegrid.operators import calibration, change_points, imputation
 from hazegrid.operators.feed import station_hours
 from hazegrid.session import scratch_folder
 from hazegrid.sources.tables import load_table, load_tables
@@ -36,11 +37,22 @@ def impute_learned(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_gap_model(feed, stations, scratch_folder(spark, "model")).table
 
 
+def impute_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole days hidden at many stations at once, beside their reconstruction by low-rank completion."""
+    feed, stations = load_tables(spark, data_dir, "measurements", "stations")
+    return reconstruct_outages(feed, stations, scratch_folder(spark, "outages")).table
+
+
 def calibration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each PM2.5 sensor drifts away from the other sensors of its city."""
     return calibration.drift_from_city(*load_tables(spark, data_dir, "measurements", "stations"))
 
 
+def drift_onset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each PM2.5 sensor's calibration shifted against its city, and by how much."""
+    return change_points.drift_onsets(*load_tables(spark, data_dir, "measurements", "stations"))
+
+
 def calibrate_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A correction for each low-cost PM2.5 station, learned from the nearest monitor."""
     return calibration.fit_to_nearest_monitor(*load_tables(spark, data_dir, "measurements", "stations"))

@@ -69,15 +69,44 @@ SELECT location_id, strategy, count(level) AS hour_count, avg(level) AS mean_val
 FROM filled GROUP BY ALL
 """
 
-CALIBRATION_DRIFT = f"""
-WITH {FEED}, {CITIES},
+_RATIOS = f"""
+{FEED}, {CITIES},
 sensor_hours AS (
     SELECT location_id, sensor_id, city, date_trunc('hour', datetime_utc) AS hour_start, avg(value) AS value
     FROM readings JOIN cities USING (location_id) WHERE parameter = 'pm25' GROUP BY ALL),
 ratios AS (
     SELECT *, value / median(value) OVER moment AS ratio FROM sensor_hours
     WINDOW moment AS (PARTITION BY city, hour_start)
-    QUALIFY count(*) OVER moment >= 3 AND median(value) OVER moment > 0)
+    QUALIFY count(*) OVER moment >= 3 AND median(value) OVER moment > 0)"""
+
+DRIFT_ONSET = f"""
+WITH RECURSIVE {_RATIOS},
+series AS (
+    SELECT [location_id, sensor_id] AS sensor, city, list(least(ratio, 3) ORDER BY hour_start) AS levels,
+           list(hour_start ORDER BY hour_start) AS starts
+    FROM ratios GROUP BY ALL),
+segments(sensor, low, high, score) AS (
+    SELECT sensor, 0::BIGINT, len(levels), NULL::DOUBLE FROM series
+    UNION ALL
+    SELECT sensor, unnest([low, cut]), unnest([cut, high]), unnest([NULL, worth])
+    FROM (FROM (SELECT sensor, low, high, cut, sqrt((cut - low) * (high - cut) / (high - low))
+                       * abs(list_avg(levels[low + 1:cut]) - list_avg(levels[cut + 1:high])) AS worth
+                FROM (SELECT sensor, low, high, unnest(range(low + 24, high - 23)) AS cut FROM segments)
+                JOIN series USING (sensor)
+                QUALIFY worth >= max(worth) OVER (PARTITION BY sensor, low) - 1e-9)
+          QUALIFY cut = min(cut) OVER (PARTITION BY sensor, low))
+    WHERE worth > 1 + 1e-9),
+cuts AS (
+    SELECT *, lag(low, 1, 0) OVER along AS since, coalesce(lead(low) OVER along, len(levels)) AS until
+    FROM segments JOIN series USING (sensor) WHERE score IS NOT NULL WINDOW along AS (PARTITION BY sensor ORDER BY low))
+SELECT sensor[1] AS location_id, sensor[2] AS sensor_id, starts[low + 1] AS onset_hour, city, score,
+       list_avg(levels[since + 1:low]) AS ratio_before, list_avg(levels[low + 1:until]) AS ratio_after,
+       low - since AS hours_before, until - low AS hours_after
+FROM cuts
+"""
+
+CALIBRATION_DRIFT = f"""
+WITH {_RATIOS}
 SELECT location_id, sensor_id, city, count(*) AS hour_count, avg(ratio) AS mean_ratio,
        regr_slope(ratio, epoch(hour_start - TIMESTAMP '2026-01-01') / 86400) AS drift_per_day
 FROM ratios GROUP BY ALL HAVING count(*) >= 24
