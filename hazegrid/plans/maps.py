@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazegrid.jobs import catalogue, grids
+from hazegrid.jobs import catalogue, grids, uncertainty
 from hazegrid.plans import HISTORY_SINCE, HISTORY_UNTIL
 from hazegrid.session import scratch_folder
 from hazegrid.sources.geojson import parse_regions
 from hazegrid.sources.tables import load_table, load_tables
-from hazegrid.spatial import clusters, hotspots, mapping, regions, sites, validation
+from hazegrid.spatial import clusters, exposure, hotspots, mapping, regions, sites, validation
 
 
 def pollution_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +45,12 @@ def grid_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.cross_validate(*load_tables(spark, data_dir, "measurements", "grid_stations"))
 
 
+def grid_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly PM2.5 by kriging, with an error variance for every cell."""
+    feed, coordinates = load_tables(spark, data_dir, "measurements", "grid_stations")
+    return uncertainty.map_with_uncertainty(feed, coordinates, scratch_folder(spark, "kriging")).table
+
+
 def grid_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected areas of high PM2.5, followed through space and time."""
     return hotspots.hotspots(mapping.pm25_grid(*load_tables(spark, data_dir, "measurements", "grid_stations")))
@@ -73,6 +79,12 @@ def region_grid_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions.region_grid_means(feed, coordinates, parse_regions(boundaries))
 
 
+def region_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour, each region's area-weighted PM2.5 and the share of its area under a high level."""
+    feed, coordinates, boundaries = load_tables(spark, data_dir, "measurements", "grid_stations", "boundaries")
+    return exposure.region_exposure(mapping.pm25_grid(feed, coordinates), parse_regions(boundaries))
+
+
 def colocated_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations grouped into sites, directly or through chains of close neighbours."""
     return sites.colocated_stations(load_table(spark, data_dir, "stations"))

@@ -151,3 +151,27 @@ reached AS (
     UNION SELECT location_id, there FROM reached JOIN links USING (here))
 SELECT location_id, min(here) AS site_id, count(*) AS site_size FROM reached GROUP BY ALL
 """
+
+REGION_EXPOSURE = f"""
+WITH {FEED}, {interpolated("pm25_hours", "hour_start")}, {_REGIONS},
+shapes AS (SELECT feature_id, generate_subscripts(polygons, 1) AS polygon, unnest(polygons) AS rings FROM features),
+rings AS (SELECT feature_id, polygon, generate_subscripts(rings, 1) AS ring, unnest(rings) AS points FROM shapes),
+edges AS (SELECT feature_id, polygon, ring, unnest(points) AS a, unnest(points[2:] || points[:1]) AS b FROM rings),
+pieces AS (
+    SELECT *, least(greatest(a[1], lon - 0.025), lon + 0.025) AS x0, least(greatest(b[1], lon - 0.025), lon + 0.025) AS x1,
+           list_sort([a[2] + (b[2] - a[2]) * (x - a[1]) / (b[1] - a[1]) - (lat - 0.025) FOR x IN [x0, x1]]) AS y,
+           [least(greatest(height, 0), 0.05) FOR height IN y] AS c
+    FROM edges JOIN grid_cells ON least(a[1], b[1]) < lon + 0.025 AND greatest(a[1], b[1]) > lon - 0.025
+    WHERE a[1] != b[1]),
+clipped AS (
+    SELECT feature_id, polygon, ring, lat_idx, lon_idx, abs(sum((x1 - x0) * if(y[1] = y[2], c[1],
+           ((c[2] - c[1]) * (c[2] + c[1]) / 2 + 0.05 * (greatest(y[2], 0.05) - greatest(y[1], 0.05))) / (y[2] - y[1]))))
+           AS area
+    FROM pieces GROUP BY ALL),
+weights AS (
+    SELECT feature_id, lat_idx, lon_idx, sum(if(ring = 1, area, -area)) AS weight FROM clipped
+    GROUP BY ALL HAVING weight > 1e-12)
+SELECT feature_id, hour_start, name AS region_name, count(*)::INT AS cell_count, sum(weight) AS covered_area,
+       sum(weight * value) / sum(weight) AS mean_value, sum(if(value > 125 + 1e-9, weight, 0)) / sum(weight) AS high_share
+FROM grid JOIN weights USING (lat_idx, lon_idx) JOIN features USING (feature_id) GROUP BY ALL
+"""

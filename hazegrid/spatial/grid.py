@@ -30,8 +30,6 @@ MAX_SCANNED_CELLS = 5000
 # Distances are computed for this many pairs of cell and station at a time, which stays in the CPU's cache.
 _PAIRS_PER_STEP = 2**16
 
-_NEIGHBOUR_FIELDS = "squared_distance double, location_id bigint, value double"
-
 
 @dataclass(frozen=True)
 class Grid:
@@ -80,15 +78,20 @@ def grid_points(grid_stations: DataFrame) -> DataFrame:
 
 
 def cell_neighbours(
-    values: DataFrame, grid_stations: DataFrame, by: Sequence[str], grid: Grid = CITY_GRID, k: int = NEIGHBOURS
+    values: DataFrame,
+    grid_stations: DataFrame,
+    by: Sequence[str],
+    grid: Grid = CITY_GRID,
+    k: int = NEIGHBOURS,
+    fields: Sequence[str] = ("value",),
 ) -> DataFrame:
     """Per group and cell, the ``neighbours``: the k nearest stations that have a row in the group.
 
-    ``values`` has the ``by`` columns, such as the hour, ``location_id`` and ``value``, and one row per group and
-    station. Stations without valid coordinates are ignored.
+    ``values`` has the ``by`` columns, such as the hour, ``location_id`` and the ``fields`` that a neighbour is to
+    carry, and one row per group and station. Stations without valid coordinates are ignored.
     """
     points = grid_points(grid_stations)
-    located = values.join(points, "location_id").select(*by, "location_id", "lat", "lon", "value")
+    located = values.join(points, "location_id").select(*by, "location_id", "lat", "lon", *fields)
     if grid.size > MAX_SCANNED_CELLS:
         located = materialize(located)
         cells = grid.expand(located.select(*by).distinct())
@@ -99,7 +102,7 @@ def cell_neighbours(
         return stations.take(np.unique(_nearest_per_cell(grid, stations, k)[0]))
 
     def neighbour_lists(stations: pa.Table) -> pa.Table:
-        return _neighbour_lists(grid, stations.sort_by("location_id"), k, by)
+        return _neighbour_lists(grid, stations.sort_by("location_id"), k, by, fields)
 
     spark = values.sparkSession
     most_winners = k * grid.size
@@ -111,7 +114,8 @@ def cell_neighbours(
         located = located.groupBy(*by, share).applyInArrow(winners, located.schema)
         contenders, level = shares * most_winners, level + 1
 
-    cell_fields = StructType.fromDDL(f"lat_idx int, lon_idx int, neighbours array<struct<{_NEIGHBOUR_FIELDS}>>")
+    neighbour = located.selectExpr("double(NULL) AS squared_distance", "location_id", *fields).schema.simpleString()
+    cell_fields = StructType.fromDDL(f"lat_idx int, lon_idx int, neighbours array<{neighbour}>")
     schema = StructType([*located.select(*by).schema, *cell_fields])
     # The input is small beside the output, so adaptive execution must not merge these partitions.
     return located.repartition(shuffle_partitions(spark), *by).groupBy(*by).applyInArrow(neighbour_lists, schema)
@@ -147,9 +151,9 @@ def _nearest_per_cell(grid: Grid, stations: pa.Table, k: int) -> tuple[np.ndarra
     return nearest, distances
 
 
-def _neighbour_lists(grid: Grid, stations: pa.Table, k: int, by: Sequence[str]) -> pa.Table:
+def _neighbour_lists(grid: Grid, stations: pa.Table, k: int, by: Sequence[str], fields: Sequence[str]) -> pa.Table:
     nearest, distances = _nearest_per_cell(grid, stations, k)
-    chosen = {name: stations[name].take(nearest.ravel()).combine_chunks() for name in ("location_id", "value")}
+    chosen = {name: stations[name].take(nearest.ravel()).combine_chunks() for name in ("location_id", *fields)}
     neighbours = pa.StructArray.from_arrays([distances.ravel(), *chosen.values()], ["squared_distance", *chosen])
     offsets = np.arange(grid.size + 1, dtype=np.int32) * nearest.shape[1]
     lat_idx, lon_idx = np.divmod(np.arange(grid.size, dtype=np.int32), grid.columns)

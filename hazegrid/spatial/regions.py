@@ -57,7 +57,7 @@ def locate(points: DataFrame, regions: DataFrame) -> DataFrame:
 def assign_stations(stations: DataFrame, regions: DataFrame) -> DataFrame:
     """Every station with its region, if it has one, and the number of regions that contain it."""
     regions = materialize(regions)
-    placed = _with_region_name(locate(station_points(stations), regions), regions)
+    placed = with_region_name(locate(station_points(stations), regions), regions)
     return stations.selectExpr("id AS location_id").join(placed, "location_id", "left").selectExpr(
         "location_id", "feature_id", "region_name", "coalesce(match_count, 0) AS match_count"
     )
@@ -82,7 +82,7 @@ def region_statistics(feed: DataFrame, stations: DataFrame, regions: DataFrame)
     regions = materialize(regions)
     statistics = pooled_statistics(feed, locate(station_points(stations), regions), "feature_id")
     leading = ["feature_id", "parameter", "region_name"]
-    return _with_region_name(statistics, regions).selectExpr(*leading, f"* EXCEPT ({', '.join(leading)})")
+    return with_region_name(statistics, regions).selectExpr(*leading, f"* EXCEPT ({', '.join(leading)})")
 
 
 def region_grid_means(
@@ -98,7 +98,20 @@ def region_grid_means(
     )
 
 
-def _with_region_name(rows: DataFrame, regions: DataFrame) -> DataFrame:
+def rings_of(regions: DataFrame) -> DataFrame:
+    """(feature_id, polygon_no, ring_no, ring) for every ring. A polygon's ring 0 is its outline."""
+    polygons = regions.selectExpr("feature_id", "posexplode(polygons) AS (polygon_no, rings)")
+    return polygons.selectExpr("feature_id", "polygon_no", "posexplode(rings) AS (ring_no, ring)")
+
+
+def edges_of(rings: DataFrame) -> DataFrame:
+    """Replace each ``ring`` by its edges from ``a`` to ``b``, the one back to its first point included."""
+    corners = rings.selectExpr("*", "ring AS a", "concat(slice(ring, 2, size(ring)), slice(ring, 1, 1)) AS b")
+    return corners.selectExpr("* EXCEPT (ring, a, b)", "inline(arrays_zip(a, b))")
+
+
+def with_region_name(rows: DataFrame, regions: DataFrame) -> DataFrame:
+    """Add the ``region_name`` of each row's ``feature_id``."""
     return rows.join(regions.selectExpr("feature_id", "name AS region_name"), "feature_id")
 
 
@@ -112,14 +125,8 @@ def _lon_strip(lon: str) -> str:
 
 def _indexed_edges(regions: DataFrame) -> DataFrame:
     """Each edge from ``a`` to ``b`` once per strip from which a ray inside its ring's bounds can reach it."""
-    rings = (
-        regions.selectExpr("feature_id", "posexplode(polygons) AS (polygon_no, rings)")
-        .selectExpr("feature_id", "polygon_no", "posexplode(rings) AS (ring_no, ring)")
-        .where("forall(ring, point -> point.lat IS NOT NULL AND point.lon IS NOT NULL)")
-        .withColumn("west", F.array_min("ring.lon"))
-    )
-    corners = rings.selectExpr("*", "ring AS a", "concat(slice(ring, 2, size(ring)), slice(ring, 1, 1)) AS b")
-    edges = corners.selectExpr("feature_id", "polygon_no", "ring_no", "west", "inline(arrays_zip(a, b))")
+    rings = rings_of(regions).where("forall(ring, point -> point.lat IS NOT NULL AND point.lon IS NOT NULL)")
+    edges = edges_of(rings.withColumn("west", F.array_min("ring.lon")))
     south, north = _lat_strip("least(a.lat, b.lat)"), _lat_strip("greatest(a.lat, b.lat)")
     west, east = _lon_strip("west"), _lon_strip("greatest(a.lon, b.lon)")
     return (

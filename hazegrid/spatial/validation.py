@@ -7,7 +7,7 @@ mostly from outages of the feed, get a full search among the stations of their o
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazegrid.functions.regression import error_measures
@@ -24,20 +24,36 @@ def cross_validate(feed: DataFrame, grid_stations: DataFrame, k: int = NEIGHBOUR
     """Per station, the errors made by predicting its PM2.5 from the other stations, as a grid cell would be."""
     hours = materialize(pm25_hours(feed).join(grid_points(grid_stations), "location_id"))
     error = (inverse_distance_mean(k, power) - F.col("value")).alias("error")
+    return from_other_stations(hours, k, error).dropna().groupBy("location_id").agg(*error_measures("error"))
+
+
+def from_other_stations(hours: DataFrame, k: int, outcome: Column) -> DataFrame:
+    """Each of the materialized (location_id, hour, value, lat, lon), with an ``outcome`` of its ``neighbours``.
+
+    Those are the k nearest other stations that reported in its hour, or fewer, each with its ``squared_distance``,
+    ``value``, ``station_lat`` and ``station_lon``. The result is materialized.
+    """
     settled = F.expr(f"array_size(neighbours) <=> {k} AS settled")
-    first_try = materialize(_with_shortlisted_neighbours(hours, k).select(*hours.columns, settled, error))
-    errors, unsettled = first_try.where("settled").select("location_id", "error"), first_try.where("NOT settled")
-    if not unsettled.isEmpty():
-        same_hours = hours.join(lookup_table(unsettled.select("hour").distinct()), "hour", "left_semi")
-        searched = _nearest_others(unsettled, same_hours, k, by=["hour"]).where("size(neighbours) > 0")
-        errors = errors.union(searched.select("location_id", error))
-    return errors.groupBy("location_id").agg(*error_measures("error"))
+    first_try = materialize(_with_shortlisted_neighbours(hours, k).select(*hours.columns, settled, outcome))
+    found, unsettled = first_try.where("settled").drop("settled"), first_try.where("NOT settled").select(*hours.columns)
+    if unsettled.isEmpty():
+        return found
+    same_hours = hours.join(lookup_table(unsettled.select("hour").distinct()), "hour", "left_semi")
+    searched = _nearest_others(unsettled, same_hours, k, by=["hour"])
+    trimmed = searched.withColumn("neighbours", _first_neighbours("neighbours", k, "other.value"))
+    return found.union(materialize(trimmed.select(*hours.columns, outcome)))
+
+
+def _first_neighbours(others: str, k: int, value: str) -> Column:
+    neighbour = f"struct(other.squared_distance, {value} AS value, other.station_lat, other.station_lon)"
+    return F.expr(f"transform(slice({others}, 1, {k}), other -> {neighbour})")
 
 
 def _nearest_others(targets: DataFrame, stations: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
     """Like ``nearest_join`` for targets that are stations: their ``neighbours`` start with the k nearest others."""
     others = F.expr("filter(neighbours, other -> other.location_id != location_id)")
-    return nearest_join(targets, stations, k + 1, by).withColumn("neighbours", others)
+    placed = stations.selectExpr("*", "lat AS station_lat", "lon AS station_lon")
+    return nearest_join(targets, placed, k + 1, by).withColumn("neighbours", others)
 
 
 def _with_shortlisted_neighbours(hours: DataFrame, k: int) -> DataFrame:
@@ -52,14 +68,14 @@ def _with_shortlisted_neighbours(hours: DataFrame, k: int) -> DataFrame:
     slots = ", ".join(f"max(value) FILTER (WHERE pmod(hour, 24) = {slot})" for slot in range(24))
     days = hours.groupBy(*places.columns, F.expr("floor(hour / 24) AS day")).agg(F.expr(f"array({slots}) AS values"))
     days = materialize(days)
+    other = F.struct("squared_distance", "location_id", "station_lat", "station_lon", "values")
     nearby = (
         days.join(lookup_table(shortlists), "location_id")
         .groupBy("listed_by", "day")
-        .agg(F.expr("sort_array(collect_list(struct(squared_distance, location_id, values))) AS nearby"))
+        .agg(F.sort_array(F.collect_list(other)).alias("nearby"))
         .withColumnRenamed("listed_by", "location_id")
     )
-    reporting = f"slice(filter(nearby, other -> other.values[slot] IS NOT NULL), 1, {k})"
-    neighbours = F.expr(f"transform({reporting}, other -> struct(other.squared_distance, other.values[slot] AS value))")
+    neighbours = _first_neighbours("filter(nearby, other -> other.values[slot] IS NOT NULL)", k, "other.values[slot]")
     unpacked = days.join(nearby, ["location_id", "day"], "left").selectExpr("*", "posexplode(values) AS (slot, value)")
     reported = unpacked.where("value IS NOT NULL").withColumn("hour", F.expr("24 * day + slot"))
     return reported.withColumn("neighbours", neighbours)
