@@ -18,8 +18,7 @@ from hazegrid.sources.listings import (
     SIGHTING_ORDER,
     newest_sightings,
     pages_within_crawl,
-    parse_listing,
-    settled_pages,
+    settled_answers,
     sightings,
     skipped_pages,
 )
@@ -71,7 +70,7 @@ def list_stations_in(attempts: DataFrame, output: str, scope: Box | int, as_of:
 
     A station that is listed twice counts as it came first. Returns each with whether it is an ``eligible`` monitor.
     """
-    crawled = materialize(parse_listing(settled_pages(attempts, as_utc(as_of))))
+    crawled = settled_answers(attempts, as_utc(as_of))
     listed = keep_first(sightings(crawled).dropna(subset=["id"]), ["id"], SIGHTING_ORDER)
     chosen = materialize(listed.where(in_box(scope) if isinstance(scope, Box) else F.col("country_id") == scope))
     stored, skipped = run_together(

@@ -6,17 +6,19 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazegrid.functions.geo import WORLD, Box
+from hazegrid.functions.geo import STUDY_AREA, Box
 from hazegrid.jobs.catalogue import IncompleteCrawlError
 from hazegrid.jobs.result import JobResult, figures
+from hazegrid.jobs.snapshot import take_snapshots
 from hazegrid.operators.stations import pollutant_sensors, select_stations
-from hazegrid.primitives.execution import materialize
+from hazegrid.primitives.dedup import keep_first
+from hazegrid.primitives.execution import lookup_table, materialize
 from hazegrid.session import prepare
 from hazegrid.sources.history import HistoryFetch
-from hazegrid.sources.listings import ends_crawl, newest_sightings, parse_listing
-from hazegrid.sources.polls import validation_counts
+from hazegrid.sources.listings import ends_crawl, parse_listing, sightings
+from hazegrid.sources.polls import judged_items, polls_of
+from hazegrid.sources.raw import typed
 from hazegrid.sources.recording import Recording
-from hazegrid.sources.responses import last_page_needed, parse_responses
 from hazegrid.sources.service import Service
 from hazegrid.sources.tables import columns_of, table_path
 from hazegrid.storage.files import write_parquet
@@ -32,40 +34,89 @@ def download(
     cap: int = 0,
     latest_hours: float = 3,
     allow_partial: bool = False,
+    box: Box = STUDY_AREA,
 ) -> JobResult:
     """Store the areas' stations, their latest readings and, for a ``history`` period, their sensors' histories.
 
-    ``city`` and a positive ``cap`` narrow the stations before any of them is asked for. Returns one row per
-    station on what was obtained. The steps run one after another because they share the service's rate limit.
+    The service's answers are kept as input tables for the other jobs. Beside them go the ``latest_readings`` of every
+    station, the ``snapshots`` of the box and the ``history_readings``. ``city`` and a positive ``cap`` narrow the
+    stations before any of them is asked for. The steps run one after another because they share the rate limit.
+
     If a listing cannot be read to its end, the run fails before it has touched the folder, unless ``allow_partial``
-    is set. Such listings, single pages that failed and parameter polls that were cut short are counted in the report.
+    is set. Failed pages, polls and sensors are only reported. Returns one row per station on what was obtained.
     """
 
     def store(rows: DataFrame, table: str) -> DataFrame:
         return write_parquet(rows, table_path(output, table))
 
-    pages = service.list_stations(prepare(spark), areas)
-    losses = _listing_losses(pages)
-    if losses["unfinished_listings"] and not allow_partial:
-        raise IncompleteCrawlError(f"{losses['unfinished_listings']} station listings broke off; nothing was stored.")
-    catalogue = store(newest_sightings(store(pages, "location_pages")).select(*columns_of("stations")), "stations")
+    pages, losses = read_listing(prepare(spark), service, areas, allow_partial)
+    listed = listed_stations(parse_listing(store(pages, "location_pages")))
+    catalogue = store(listed.select(*columns_of("stations")), "stations")
     coordinates = ["id", "name AS location_name", "coordinates.latitude AS lat", "coordinates.longitude AS lon"]
     store(catalogue.selectExpr(*coordinates), "grid_stations")
     latest = store(service.poll_parameters(spark, service.now() - timedelta(hours=latest_hours)), "parameter_pages")
+    snapshots = take_snapshots(latest, f"{output}/snapshots", latest_hours, box)
 
     stations = select_stations(catalogue, None, city, cap)
-    polls = store(service.poll_stations(stations), "station_polls")
-    account = validation_counts(polls).selectExpr(
-        "location_id", "failed_responses = 0 AS answered", "valid_items AS latest_readings"
-    )
+    polls = store(service.poll_stations(stations).dropDuplicates(["response_id"]), "station_polls")
+    items = materialize(typed(judged_items(polls_of(polls, stations))))
+    store(items.where("verdict != 'failed'"), "latest_readings")
+    tallies = [
+        _per_station(items, failed_polls="count_if(verdict = 'failed')", latest_items="count_if(verdict != 'failed')"),
+        _per_station(snapshots.table, snapshot_items="count(*)"),
+    ]
     if history:
-        sensors = pollutant_sensors(stations, WORLD).select("location_id", "sensor_id").distinct()
+        sensors = materialize(history_sensors(stations))
         fetch = HistoryFetch(store(service.fetch_histories(sensors, *history), "history_pages"), service.max_attempts)
-        account = account.join(_history_account(fetch, sensors), "location_id", "left").fillna(0)
+        failed = store(sensors.join(fetch.complete_sensors(), "sensor_id", "anti"), "failed_sensors")
+        readings = store(history_readings(fetch, sensors, *history), "history_readings")
+        span = {"first_time": "min(datetime_utc)", "last_time": "max(datetime_utc)"}
+        tallies += [
+            _per_station(sensors, sensor_count="count(*)"),
+            _per_station(failed, failed_sensors="count(*)"),
+            _per_station(readings, history_count="count(*)", **span, mean_value="avg(value)"),
+        ]
+
+    account = stations.selectExpr("id AS location_id", "name")
+    for tally in tallies:
+        account = account.join(tally, "location_id", "left")
+    account = materialize(account.fillna(0, [name for name, kind in account.dtypes if kind == "bigint"]))
+    failures = (f"coalesce(sum({name}), 0) AS {name}" for name in account.columns if name.startswith("failed_"))
+    report = figures(account.selectExpr("count(*) AS stations", *failures))
+    return JobResult(account, report | losses | {"polls_cut_short": snapshots.report["polls_cut_short"]})
+
+
+def read_listing(
+    spark: SparkSession, service: Service | Recording, areas: Sequence[str | int | Box], allow_partial: bool
+) -> tuple[DataFrame, dict[str, int]]:
+    """The areas' ``location_pages`` and what they lack. Fails if a listing broke off, unless that is allowed."""
+    pages = service.list_stations(spark, areas)
+    losses = _listing_losses(pages)
+    if losses["unfinished_listings"] and not allow_partial:
+        raise IncompleteCrawlError(f"{losses['unfinished_listings']} station listings broke off; nothing was stored.")
+    return pages, losses
+
+
+def listed_stations(parsed: DataFrame) -> DataFrame:
+    """The stations of parsed listing pages, each as it came first, with the catalogue's columns and ``country_id``."""
+    firsts = keep_first(sightings(parsed).dropna(subset=["id"]), ["id"], ["crawl_id", "page", "position"])
+    return firsts.select(*columns_of("stations"), "country_id")
 
-    account = materialize(account)
-    report = figures(account.selectExpr("count(*) AS stations", "count_if(NOT answered) AS unanswered_stations"))
-    return JobResult(account, report | losses | {"polls_cut_short": _cut_short(latest)})
+
+def history_sensors(stations: DataFrame) -> DataFrame:
+    """(location_id, sensor_id, parameter) of the mapped pollutants, as each sensor is first listed by its station."""
+    entries = pollutant_sensors(stations, box=None).select("location_id", "sensor_id", "parameter", "position")
+    return keep_first(entries, ["location_id", "sensor_id"], ["position"]).drop("position")
+
+
+def history_readings(fetch: HistoryFetch, sensors: DataFrame, since: date, until: date) -> DataFrame:
+    """The sensors' results from ``since`` to before ``until``, whatever their values."""
+    readings = fetch.readings(of=lookup_table(sensors)).drop("datetime")
+    return readings.where(f"datetime_utc >= TIMESTAMP '{since}' AND datetime_utc < TIMESTAMP '{until}'")
+
+
+def _per_station(rows: DataFrame, **aggregates: str) -> DataFrame:
+    return rows.groupBy("location_id").agg(*(F.expr(value).alias(name) for name, value in aggregates.items()))
 
 
 def _listing_losses(pages: DataFrame) -> dict[str, int]:
@@ -75,22 +126,3 @@ def _listing_losses(pages: DataFrame) -> dict[str, int]:
     )
     counts = "count_if(NOT ended) AS unfinished_listings", "coalesce(sum(failed), 0) AS failed_listing_pages"
     return figures(crawls.selectExpr(*counts))
-
-
-def _cut_short(parameter_pages: DataFrame) -> int:
-    """The number of polls that stop at a failed or missing page instead of an empty one."""
-    pages = materialize(parse_responses(parameter_pages, "value string").withColumn("items", F.size("items")))
-    ends = last_page_needed(pages, "poll_id", "items > 0").withColumnRenamed("last_page", "page")
-    return ends.join(pages.where("good"), ["poll_id", "page"], "anti").count()
-
-
-def _history_account(fetch: HistoryFetch, sensors: DataFrame) -> DataFrame:
-    """Per station: its complete and failed histories, the retries they took and the readings they gave."""
-    counts = fetch.readings().groupBy("sensor_id").count()
-    histories = sensors.join(fetch.outcomes(), "sensor_id", "left").join(counts, "sensor_id", "left")
-    return histories.groupBy("location_id").agg(
-        F.expr("count_if(outcome = 'complete') AS complete_histories"),
-        F.expr("count_if(outcome IS DISTINCT FROM 'complete') AS failed_histories"),
-        F.sum("retries").alias("history_retries"),
-        F.sum("count").alias("history_readings"),
-    )

@@ -45,6 +45,22 @@ def trend(
     )
 
 
+def period_means(hourly: DataFrame, stations: DataFrame) -> DataFrame:
+    """City levels per hour, day and month from interpolated series, and how many of their hours were filled."""
+    grains = ", ".join(f"'{grain}', date_trunc('{grain}', hour_start)" for grain in ("hour", "day", "month"))
+    periods = hourly.dropna(subset=["value"]).selectExpr("*", f"stack(3, {grains}) AS (grain, period_start)")
+    per_station = periods.groupBy("grain", "period_start", *SERIES).agg(
+        F.avg("value").alias("value"), F.count("*").alias("hours"), F.count_if("imputed").alias("imputed")
+    )
+    in_cities = per_station.join(lookup_table(station_cities(stations)), "location_id")
+    return in_cities.groupBy("grain", "period_start", "city", "parameter").agg(
+        F.avg("value").alias("mean_value"),
+        F.count("*").alias("station_count"),
+        F.expr("sum(hours - imputed) AS observed_hours"),
+        F.sum("imputed").alias("imputed_hours"),
+    )
+
+
 def weekly_profile(feed: DataFrame, stations: DataFrame) -> DataFrame:
     """The mean and exact median station-hour per city, parameter, weekday and hour of day."""
     hours = station_hours(feed).join(station_cities(stations), "location_id")

@@ -96,10 +96,10 @@ def described_sensors(stations: DataFrame) -> DataFrame:
 
 
 def pollutant_sensors(
-    stations: DataFrame, box: Box = STUDY_AREA, pollutants: dict[str, int] = GRID_POLLUTANTS
+    stations: DataFrame, box: Box | None = STUDY_AREA, pollutants: dict[str, int] = GRID_POLLUTANTS
 ) -> DataFrame:
-    """The sensors of these pollutants at stations in the box. The parameter id decides, not the entry's name."""
-    equipped = stations.where(in_box(box) & measures_any(list(pollutants.values())))
+    """The sensors of these pollutants at stations in the box, or anywhere. The parameter id decides, not the name."""
+    equipped = (stations.where(in_box(box)) if box else stations).where(measures_any(list(pollutants.values())))
     sensors = sensor_entries(equipped, "name", "coordinates").select(
         "location_id",
         "position",
@@ -118,7 +118,7 @@ def station_points(stations: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def station_cities(stations: DataFrame) -> DataFrame:
-    """(location_id, city) of the stations with a locality. ``city`` is that, trimmed and lower-cased."""
-    cities = stations.select(F.col("id").alias("location_id"), F.lower(trimmed("locality")).alias("city"))
+def station_cities(stations: DataFrame, *keep: str) -> DataFrame:
+    """(location_id, city) and ``keep`` of the stations with a locality. ``city`` is that, trimmed and lower-cased."""
+    cities = stations.select(F.col("id").alias("location_id"), F.lower(trimmed("locality")).alias("city"), *keep)
     return cities.where("city != ''")

@@ -15,7 +15,7 @@ from hazegrid.plans.common_sql import (
     time,
     trim,
 )
-from hazegrid.plans.ingestion_sql import INGEST_WIDE
+from hazegrid.plans.ingestion_sql import INGEST_WIDE, LISTED
 
 _SIGHTINGS = f"""
 {responses("location_pages")},
@@ -69,27 +69,9 @@ UNION ALL SELECT *, 'updated' FROM (FROM crawled EXCEPT FROM stored) SEMI JOIN s
 """
 
 LIST_STATIONS_SCOPED = f"""
-WITH {responses("listing_attempts")},
-answered AS (
-    SELECT area_id, page, attempt, len(items) < page_size AS short FROM responses
-    WHERE good AND page >= 1 AND attempt BETWEEN 1 AND 3
-    QUALIFY attempt = min(attempt) OVER (PARTITION BY area_id, page)),
-pages_read AS (
-    FROM answered a WHERE NOT EXISTS (FROM answered b WHERE b.area_id = a.area_id AND b.page < a.page AND b.short)),
-listed AS (
-    SELECT {identifier(json_field("id"))} AS id, {json_text("name")} AS name,
-           {identifier(json_field("country.id"))} AS country_id, {number(json_field("coordinates.latitude"))} AS lat,
-           {number(json_field("coordinates.longitude"))} AS lon, {flag(json_field("isMonitor"))} AS is_monitor,
-           {time(json_text("datetimeFirst.utc"))} AS datetime_first,
-           {time(json_text("datetimeLast.utc"))} AS datetime_last,
-           CASE WHEN json_type(item, '$.sensors') = 'ARRAY' THEN json_extract(item, '$.sensors[*]') END AS sensors
-    FROM items SEMI JOIN pages_read USING (area_id, page, attempt) WHERE id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY area_id, page, position) = 1)
+WITH {LISTED}
 SELECT scope, id, name, country_id, lat AS latitude, lon AS longitude, is_monitor, datetime_first, datetime_last,
-       len(sensors)::INT AS sensor_count,
-       (is_monitor AND list_has_all([{json_text("parameter.name", "s")} FOR s IN sensors], {SIX_POLLUTANTS})
-        AND len([s FOR s IN sensors IF json_type(s, '$.parameter') IS DISTINCT FROM 'OBJECT']) = 0
-        AND datetime_last >= '2026-01-07' AND datetime_first <= '2025-01-08') IS TRUE AS eligible
+       len(sensors)::INT AS sensor_count, eligible
 FROM listed, (VALUES ('box'), ('country')) AS scopes(scope)
 WHERE CASE scope WHEN 'box' THEN {IN_BOX} ELSE country_id = 9 END
 """

@@ -6,9 +6,10 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 
 from hazegrid.jobs import archive, download, history, ingest, loading, snapshot
+from hazegrid.jobs.city_trends import build_city_trends
 from hazegrid.operators.quality import table_summary
 from hazegrid.operators.stations import select_stations
-from hazegrid.plans import AS_OF, HISTORY_SINCE, HISTORY_UNTIL
+from hazegrid.plans import AS_OF, COUNTRY_ID, HISTORY_SINCE, HISTORY_UNTIL
 from hazegrid.primitives.execution import run_together
 from hazegrid.session import scratch_folder
 from hazegrid.sources.history import HistoryFetch
@@ -21,14 +22,25 @@ from hazegrid.sources.wide import pollutant_cells
 from hazegrid.storage.files import write_csv
 
 
+def _recording(spark: SparkSession, data_dir: str) -> Recording:
+    """The recorded service. It cannot be asked again, so the queries accept a listing of it that broke off."""
+    recorded = load_tables(spark, data_dir, "listing_attempts", "station_polls", "parameter_pages", "history_attempts")
+    return Recording(*recorded, AS_OF)
+
+
 def live_service_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The download job, answered from the recorded requests: per station, the latest readings and histories it got."""
-    recorded = load_tables(spark, data_dir, "listing_attempts", "station_polls", "parameter_pages", "history_attempts")
-    service, output = Recording(*recorded, AS_OF), scratch_folder(spark, "download")
-    # A recording cannot be asked again, and the new folder holds no catalogue that a partial one would replace.
+    service, output = _recording(spark, data_dir), scratch_folder(spark, "download")
     return download.download(spark, service, output, (), (HISTORY_SINCE, HISTORY_UNTIL), allow_partial=True).table
 
 
+def service_to_city_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly, daily and monthly city levels at the end of the whole path from the recorded service."""
+    service, output = _recording(spark, data_dir), scratch_folder(spark, "trends")
+    period = HISTORY_SINCE, HISTORY_UNTIL
+    return build_city_trends(spark, service, output, COUNTRY_ID, *period, areas=(), allow_partial=True).table
+
+
 def build_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw reading and history result in standard form, with whether it was loaded as a measurement."""
     sources = load_tables(spark, data_dir, "raw_readings", "history_pages", "stations")

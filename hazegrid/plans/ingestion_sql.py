@@ -2,10 +2,12 @@
 
 from hazegrid.plans.common_sql import (
     CATALOGUED,
+    GRAINS,
     IN_BOX,
     LABELS,
     POLLUTANT_IDS,
     SENSOR_ENTRIES,
+    SIX_POLLUTANTS,
     TYPED_COLUMNS,
     TYPED_RAW,
     flag,
@@ -17,6 +19,7 @@ from hazegrid.plans.common_sql import (
     number,
     responses,
     time,
+    trim,
     wide_cells,
 )
 
@@ -241,3 +244,83 @@ SELECT location_id, sensor_id, datetime_utc, value,
        CASE WHEN bool_and(stored) THEN 'stored' WHEN bool_or(stored) THEN 'both' ELSE 'inserted' END AS origin
 FROM sides WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL
 """
+
+LISTED = f"""
+{responses("listing_attempts")},
+answered AS (
+    SELECT area_id, page, attempt, len(items) < page_size AS short FROM responses
+    WHERE good AND page >= 1 AND attempt BETWEEN 1 AND 3
+    QUALIFY attempt = min(attempt) OVER (PARTITION BY area_id, page)),
+pages_read AS (
+    FROM answered a WHERE NOT EXISTS (FROM answered b WHERE b.area_id = a.area_id AND b.page < a.page AND b.short)),
+listed AS (
+    SELECT {identifier(json_field("id"))} AS id, {json_text("name")} AS name, {json_text("locality")} AS locality,
+           {identifier(json_field("country.id"))} AS country_id, {number(json_field("coordinates.latitude"))} AS lat,
+           {number(json_field("coordinates.longitude"))} AS lon, {flag(json_field("isMonitor"))} AS is_monitor,
+           {time(json_text("datetimeFirst.utc"))} AS datetime_first,
+           {time(json_text("datetimeLast.utc"))} AS datetime_last,
+           CASE WHEN json_type(item, '$.sensors') = 'ARRAY' THEN json_extract(item, '$.sensors[*]') END AS sensors,
+           (is_monitor AND list_has_all([{json_text("parameter.name", "s")} FOR s IN sensors], {SIX_POLLUTANTS})
+            AND len([s FOR s IN sensors IF json_type(s, '$.parameter') IS DISTINCT FROM 'OBJECT']) = 0
+            AND datetime_last >= '2026-01-07' AND datetime_first <= '2025-01-08') IS TRUE AS eligible
+    FROM items SEMI JOIN pages_read USING (area_id, page, attempt) WHERE id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY area_id, page, position) = 1)"""
+
+_DOWNLOADED = f"""
+listing AS (WITH {LISTED} FROM listed),
+asked AS (
+    SELECT id AS location_id, {identifier(json_field("id", "sensor"))} AS sensor_id, parameter
+    FROM (SELECT id, generate_subscripts(sensors, 1) AS place, unnest(sensors) AS sensor FROM listing)
+    JOIN {POLLUTANT_IDS} ON parameter_id = {identifier(json_field("parameter.id", "sensor"))}
+    WHERE sensor_id IS NOT NULL QUALIFY place = min(place) OVER (PARTITION BY id, sensor_id)),
+{responses("history_attempts")},
+readable AS (
+    SELECT sensor_id, page, attempt, len(items) < page_size AS short FROM responses
+    WHERE good AND attempt BETWEEN 1 AND 3 AND page >= 1
+    QUALIFY attempt = min(attempt) OVER (PARTITION BY sensor_id, page)),
+needed AS (
+    FROM readable WINDOW so_far AS (PARTITION BY sensor_id ORDER BY page)
+    QUALIFY row_number() OVER so_far = page AND sum(short::INT) OVER so_far = short::INT),
+complete AS (SELECT sensor_id FROM needed WHERE short),
+downloaded AS (
+    SELECT asked.*, page, position, {number(json_field("value"))} AS value,
+           {time(json_field("period.datetimeFrom.local"))} AS instant
+    FROM items SEMI JOIN needed USING (sensor_id, page, attempt) SEMI JOIN complete USING (sensor_id)
+    JOIN asked USING (sensor_id) WHERE instant >= '2026-01-01' AND instant < '2026-03-25')"""
+
+LIVE_SERVICE_FETCH = f"""
+WITH {_DOWNLOADED}, polls AS (WITH {responses("station_polls")} FROM responses), snapshots AS ({LATEST_SNAPSHOT})
+SELECT id AS location_id, name,
+       (SELECT count(*) FROM polls WHERE polls.location_id = id AND NOT good) AS failed_polls,
+       (SELECT coalesce(sum(len(items)), 0)::BIGINT FROM polls WHERE polls.location_id = id) AS latest_items,
+       (SELECT count(*) FROM snapshots WHERE snapshots.location_id = id) AS snapshot_items,
+       (SELECT count(*) FROM asked WHERE asked.location_id = id) AS sensor_count,
+       (SELECT count(*) FROM asked ANTI JOIN complete USING (sensor_id) WHERE asked.location_id = id) AS failed_sensors,
+       count(instant) AS history_count, min(instant) AS first_time, max(instant) AS last_time, avg(value) AS mean_value
+FROM listing LEFT JOIN downloaded ON downloaded.location_id = id GROUP BY id, name
+"""
+
+SERVICE_TO_CITY_TRENDS = f"""
+WITH {_DOWNLOADED},
+firsts AS (
+    FROM downloaded QUALIFY row_number() OVER (PARTITION BY location_id, sensor_id, instant ORDER BY page, position) = 1),
+observed AS (
+    SELECT location_id, lower({trim("locality")}) AS city, parameter, date_trunc('hour', instant) AS start,
+           avg(value) AS value
+    FROM firsts JOIN listing ON id = location_id
+    WHERE eligible AND country_id = 9 AND city != '' AND value BETWEEN 0 AND 1e6 GROUP BY ALL),
+gaps AS (
+    SELECT *, date_diff('hour', start, lead(start) OVER series) AS length, lead(value) OVER series - value AS rise
+    FROM observed WINDOW series AS (PARTITION BY location_id, parameter ORDER BY start)),
+filled AS (
+    SELECT *, false AS imputed FROM observed
+    UNION ALL SELECT location_id, city, parameter, start + to_hours(step), value + rise * step / length, true
+    FROM (SELECT *, unnest(range(1, length)) AS step FROM gaps WHERE length <= 7)),
+per_station AS (
+    SELECT grain, date_trunc(grain, start) AS period_start, city, parameter, location_id, avg(value) AS value,
+           count_if(NOT imputed) AS seen, count_if(imputed) AS made
+    FROM filled, {GRAINS} GROUP BY ALL)
+SELECT grain, period_start, city, parameter, avg(value) AS mean_value, count(*) AS station_count,
+       sum(seen)::BIGINT AS observed_hours, sum(made)::BIGINT AS imputed_hours
+FROM per_station GROUP BY ALL
+"""

@@ -62,6 +62,10 @@ class HistoryFetch:
             "coalesce(retries, 0) AS retries",
         )
 
+    def complete_sensors(self) -> DataFrame:
+        """The ``sensor_id`` of every history that was read to its end."""
+        return self._pages_read.where("complete AND page = 1").select("sensor_id")
+
     def readings(self, of: DataFrame | None = None) -> DataFrame:
         """The timed results of complete sensors: (sensor_id, page, position, datetime, value, datetime_utc).
 

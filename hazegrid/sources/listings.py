@@ -75,19 +75,25 @@ def pages_within_crawl(pages: DataFrame) -> DataFrame:
     return _up_to_the_end(materialize(parse_listing(pages)))
 
 
-def settled_pages(attempts: DataFrame, fetched_at: datetime, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """What a reader gets from recorded ``listing_attempts``, as ``location_pages`` with a crawl per area.
+def settled_answers(
+    attempts: DataFrame, fetched_at: datetime, max_attempts: int = MAX_ATTEMPTS, item_schema: str = LISTING_ITEM
+) -> DataFrame:
+    """The parsed pages that a reader gets from recorded ``listing_attempts``, with a crawl per area.
 
     It takes a page's first good attempt, or else the last one that it is allowed. It passes over any page that
     fails, and stops at the end of the listing.
     """
-    allowed = attempts.where(f"page >= 1 AND attempt BETWEEN 1 AND {max_attempts}").withColumn("text", F.col("body"))
-    parsed = parse_responses(allowed.withColumnRenamed("area_id", "crawl_id"), "id string")
+    allowed = attempts.where(f"page >= 1 AND attempt BETWEEN 1 AND {max_attempts}")
+    parsed = parse_responses(allowed.withColumnRenamed("area_id", "crawl_id"), item_schema)
     ranked = parsed.withColumn("rank", F.expr("struct(NOT good, if(good, attempt, -attempt))"))
     pages = _up_to_the_end(materialize(keep_first(ranked, ["crawl_id", "page"], ["rank"])))
-    return pages.withColumn("fetched_at", F.lit(fetched_at)).selectExpr(
-        "crawl_id", "page", "page_size", "fetched_at", "status", "text AS body"
-    )
+    return pages.withColumn("fetched_at", F.lit(fetched_at))
+
+
+def settled_pages(attempts: DataFrame, fetched_at: datetime, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """The same pages with their bodies, as ``location_pages``."""
+    pages = settled_answers(attempts.withColumn("text", F.col("body")), fetched_at, max_attempts, "id string")
+    return pages.selectExpr("crawl_id", "page", "page_size", "fetched_at", "status", "text AS body")
 
 
 def ends_crawl() -> Column:

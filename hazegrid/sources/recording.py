@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazegrid.functions.clock import as_utc
-from hazegrid.primitives.dedup import keep_last
 from hazegrid.primitives.execution import lookup_table
 from hazegrid.sources.history import MAX_ATTEMPTS, parse_history_attempts
 from hazegrid.sources.listings import settled_pages
@@ -38,16 +37,9 @@ class Recording:
         return settled_pages(attempts, self.now(), self.max_attempts)
 
     def poll_stations(self, stations: DataFrame) -> DataFrame:
-        """``station_polls``: the newest recorded answer for each station ``id``, or else a time-out."""
-        asked = stations.select(F.col("id").alias("location_id"))
-        newest = keep_last(self.station_polls, ["location_id"], ["fetched_at", "response_id"])
-        return asked.join(newest, "location_id", "left").select(
-            F.coalesce("response_id", F.bitwise_not("location_id")).alias("response_id"),
-            "location_id",
-            F.coalesce("fetched_at", F.lit(self.now())).alias("fetched_at"),
-            "status",
-            "body",
-        )
+        """``station_polls``: all recorded answers for each station ``id``."""
+        asked = lookup_table(stations.selectExpr("id AS location_id"))
+        return self.station_polls.join(asked, "location_id", "semi").select(*self.station_polls.columns)
 
     def poll_parameters(self, spark: SparkSession, since: datetime) -> DataFrame:
         """``parameter_pages``: all recorded polls. Whoever reads their items applies the cut-off."""

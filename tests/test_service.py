@@ -10,24 +10,25 @@ import pytest
 from pyspark.errors import PythonException
 
 from hazegrid.functions.geo import Box
+from hazegrid.jobs import city_trends
 from hazegrid.jobs.catalogue import IncompleteCrawlError
 from hazegrid.jobs.download import download
+from hazegrid.jobs.result import JobResult
 from hazegrid.jobs.snapshot import take_snapshots
-from hazegrid.plans.catalogue_sql import LIST_STATIONS_SCOPED
-from hazegrid.plans.ingestion import history_wide, ingest_api, live_service_fetch
+from hazegrid.plans.ingestion import history_wide, ingest_api
 from hazegrid.sources import service as service_module
 from hazegrid.sources.history import HistoryFetch
 from hazegrid.sources.recording import Recording
 from hazegrid.sources.service import Service, http_get
 from hazegrid.sources.tables import load_table
-from tests.building import at, body, frame, item, polls, rows_of, stamp, station, values_of
-from tests.comparing import open_database
+from tests.building import PARAMETER_IDS, at, body, frame, item, polls, rows_of, sensor, stamp, station, values_of
 
 # Made up for the tests; no service accepts it.
 KEY = "made-up-key"
 PERIOD = date(2026, 1, 1), date(2026, 1, 2)
 RESULT = {"value": 4.5, "period": {"datetimeFrom": {"local": stamp(1)}}}
 WHOLE_LISTING = {"unfinished_listings": 0, "failed_listing_pages": 0}
+ONE_OF_TWO_FAILED = {"stations": 2, "failed_polls": 1, "failed_sensors": 1}
 
 
 def scripted(script: dict[str, list[tuple]], **settings) -> Service:
@@ -102,22 +103,43 @@ def test_a_recording_stands_in_for_the_service(spark, output):
     areas = [(1, 1, 1, 5, 200, body(station(1), station(2))), (2, 1, 1, 5, 200, body(station(3)))]
     recording = Recording(
         frame("listing_attempts", areas),
-        polls(body(), body(item(3, 7.5))),
-        frame("parameter_pages", [(1, 1, 2, at(4), 200, body(item())), (2, 1, 3, at(4), 200, body())]),
+        polls(body(), None, body(item(3, 7.5))),
+        frame("parameter_pages", [(1, 1, 2, at(4), 200, body(item(), item(2))), (2, 1, 3, at(4), 200, body())]),
         frame("history_attempts", history),
         at(4),
     )
     result = download(spark, recording, output, [1], PERIOD)
-    assert rows_of(result.table) == [(1, True, 1, 1, 0, 1, 1), (2, False, 0, 0, 1, 0, 0)]
-    assert result.report == {"stations": 2, "unanswered_stations": 1, **WHOLE_LISTING, "polls_cut_short": 1}
+    assert rows_of(result.table) == [
+        (1, "Station 1", 1, 1, 1, 1, 0, 1, at(1), at(1), 4.5), (2, "Station 2", 0, 0, 0, 1, 1, 0, None, None, None)
+    ]
+    assert values_of(spark.read.parquet(f"{output}/latest_readings.parquet"), "value") == [7.5]
+    assert values_of(spark.read.parquet(f"{output}/history_readings.parquet"), "value") == [4.5]
+    assert result.report == {**ONE_OF_TWO_FAILED, **WHOLE_LISTING, "polls_cut_short": 1}
     assert rows_of(history_wide(spark, output)) == [("pm25", stamp(1), 1, 4.5)]
 
 
-def test_the_sample_recording_gives_every_listed_station_and_its_readings(spark, data_dir):
-    account = live_service_fetch(spark, data_dir)
-    listed = open_database(data_dir).sql(f"SELECT DISTINCT id FROM ({LIST_STATIONS_SCOPED})").fetchall()
-    assert set(listed) <= set(rows_of(account, "location_id"))
-    assert account.where("latest_readings > 0 AND history_readings > 0").count() > account.count() / 2
+def test_city_trends_resume_without_asking_the_service_again(spark, output, monkeypatch):
+    def result(hours: float, value) -> dict:
+        return {"value": value, "period": {"datetimeFrom": {"local": stamp(hours)}}}
+
+    def run(service) -> JobResult:
+        return city_trends.build_city_trends(spark, service, output, 9, *PERIOD)
+
+    monitor = station(1, lat=None, sensors=[sensor(number, name) for name, number in PARAMETER_IDS.items()])
+    monitor |= {"country": {"id": 9}, "isMonitor": True, "datetimeFirst": {"utc": stamp(-99_999)}}
+    listed = body(monitor | {"datetimeLast": {"utc": stamp(999_999)}}, monitor | {"id": 2})
+    results = body(result(0, 10), result(0, 99), result(1, -5), result(1, 99), result(2, None), result(3, 40))
+    script = {"/locations?countries_id=9&limit=100&page=2": listed, history_path(2, 1, 1000): results}
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(city_trends, "period_means", lambda *_: 1 / 0)
+        run(scripted({path: [(200, text)] for path, text in script.items()}))
+
+    resumed = run(scripted({}, api_key="a-made-up-key-that-is-refused"))
+    assert resumed.report == dict(stations=1, failed_sensors=2, readings=6, dropped_readings=4, skipped_pages=1)
+    assert rows_of(resumed.table.where("grain = 'day'")) == [("day", at(0), "easton", "pm25", 25, 1, 2, 2)]
+    hours = spark.read.parquet(f"{output}/city_means/grain=hour/parameter=pm25")
+    assert rows_of(hours, "mean_value", "imputed_hours") == [(10, 0), (20, 1), (30, 1), (40, 0)]
+    assert values_of(spark.read.parquet(f"{output}/dropped"), "reason") == ["no_value", "out_of_range", *["repeat"] * 2]
 
 
 @pytest.mark.parametrize("connections", [1, 4])
@@ -167,8 +189,10 @@ def test_a_download_is_a_data_folder_for_the_other_jobs(spark, output):
         }
     )
     result = download(spark, service, output, ["in"], PERIOD, city="easton")
-    assert rows_of(result.table) == [(1, True, 1, 1, 0, 0, 1), (2, False, 0, 0, 1, 0, 0)]
-    assert result.report == {"stations": 2, "unanswered_stations": 1, **WHOLE_LISTING, "polls_cut_short": 3}
+    assert rows_of(result.table) == [
+        (1, "Station 1", 0, 1, 0, 1, 0, 1, at(1), at(1), 4.5), (2, "Station 2", 1, 0, 0, 1, 1, 0, None, None, None)
+    ]
+    assert result.report == {**ONE_OF_TWO_FAILED, **WHOLE_LISTING, "polls_cut_short": 3}
     assert rows_of(ingest_api(spark, output), "location_name", "datetime_utc", "value") == [("Station 1", at(3), 7.5)]
     assert rows_of(history_wide(spark, output)) == [("pm25", stamp(1), 1, 4.5)]
 
