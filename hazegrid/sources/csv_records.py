@@ -1,38 +1,58 @@
 """Reading CSV files in splits, although a quoted cell may hold line breaks.
 
 A task that starts in the middle of a file cannot know whether it is inside quotes. So files are read as plain
-lines first. Only a line with an odd number of quotes can begin or end a record that spans lines. Those few are
-paired up per file, and only the lines between them are shuffled and joined again.
+lines first. Only a few lines can begin or end a record that spans lines. Those are paired up per file, and only
+the lines between them are shuffled and joined again. A quote inside an unquoted cell is plain text.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazegrid.primitives.execution import lookup_table, materialize
-from hazegrid.primitives.ordered import number_rows, with_running_max, with_running_sum
+from hazegrid.primitives.ordered import number_rows, over_neighbours, with_running_max, with_running_sum
 from hazegrid.session import prepare
 
-# Whole cells, and then one whose opening quote is never closed. A quote inside an unquoted cell is plain text.
-_ENDS_INSIDE_QUOTES = r'\A(?:(?:"(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+),)*+"(?:[^"]++|"")*+\z'
+# No cell holds this many line breaks. A record that seems to lies between two stray quotes.
+MAX_RECORD_LINES = 100_000
+
+_OPEN_CELL = r'"(?:[^"]++|"")*+'
+_CELL = rf'(?:{_OPEN_CELL}"|(?!")[^,\r\n]*+)'
+_ENDS_INSIDE_QUOTES = rf"\A(?:{_CELL},)*+{_OPEN_CELL}\z"
+_WHOLE_RECORD = rf"\A(?:{_CELL},)*+{_CELL}\r?\z"
+
+
+class DamagedFileError(ValueError):
+    """An input file cannot be read without losing or garbling some of it."""
 
 
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     """(file_path, file_id, line_no, line) of CSV files, where ``line`` is a whole record without its line end.
 
-    Files are numbered from 0 by name, and a record has the number, from 0, of the line on which it begins.
-    Lines end with a line feed, perhaps after a carriage return. A quote that is never closed joins nothing.
+    Files are numbered from 0 by name, and a record has the number, from 0, of the line on which it begins. Lines
+    end with a line feed, perhaps after a carriage return. A quoted cell that is never closed, text after a closing
+    quote and a lone carriage return outside quotes raise a ``DamagedFileError`` that names the file and the line.
     """
-    lines = numbered_lines(spark, path)
-    odd = lines.where("""(octet_length(line) - octet_length(replace(line, '"'))) % 2 = 1""")
-    turns = materialize(odd.select("file_id", "line_no", F.col("line").rlike(_ENDS_INSIDE_QUOTES).alias("can_open")))
-    if not turns.where("can_open").isEmpty():
-        marked = lines.join(lookup_table(_spanned_lines(turns)), ["file_id", "line_no"], "left")
-        pieces = marked.dropna(subset=["first_line"]).groupBy("file_path", "file_id", "first_line")
-        joined = pieces.agg(F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n"))
-        lines = marked.where("first_line IS NULL").select(*lines.columns).union(joined)
+    lines, line = numbered_lines(spark, path), F.col("line")
+    unsound = materialize(_judged(lines.where(line.contains('"') | line.contains("\r"))).where("closes OR NOT whole"))
+    if not unsound.where("NOT whole").isEmpty():
+        spanned = lookup_table(_spanned_lines(unsound.where("opens OR closes")))
+        pieces = lines.join(spanned, ["file_id", "line_no"]).groupBy("file_path", "file_id", "first_line")
+        in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+        joined = materialize(pieces.agg(F.array_join(in_order, "\n")).toDF(*lines.columns))
+        _refuse_damage(unsound.join(spanned, ["file_id", "line_no"], "anti").unionByName(_judged(joined)))
+        lines = lines.join(spanned, ["file_id", "line_no"], "anti").select(*lines.columns).union(joined)
     return lines.withColumn("line", F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"))
 
 
+def are_regular(spark: SparkSession, path: str) -> bool:
+    """Whether small files have nothing on which CSV readers disagree: no damage, and one kind of line end each."""
+    record = f"(?:{_CELL},)*+{_CELL}"
+    unbroken = record.replace('[^"]', r'[^"\r\n]')
+    regular = rf"\A﻿?+{unbroken}(?:(?:\n{record})*+|(?:\r\n{unbroken})*+)\z"
+    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    return texts.select(F.count_if(~F.col("value").rlike(regular))).first()[0] == 0
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """(file_path, file_size) of the files under a path, without opening them."""
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
@@ -44,9 +64,9 @@ def file_ids(spark: SparkSession, path: str) -> DataFrame:
     return number_rows(list_files(spark, path), ["file_path"]).selectExpr("file_path", "position - 1 AS file_id")
 
 
-def numbered_lines(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
-    """(file_path, file_id, line_no, line) of text files. Only each split's count of lines is shuffled."""
-    scan = prepare(spark).read.text(path, lineSep=line_end, recursiveFileLookup=True)
+def numbered_lines(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
+    """(file_path, file_id, line_no, line) of the text files with such ``names``. Only line counts are shuffled."""
+    scan = prepare(spark).read.text(path, lineSep="\n", pathGlobFilter=names, recursiveFileLookup=True)
     split, row = ["file_path", "file_block_start"], "monotonically_increasing_id() AS row"
     placed = materialize(scan.selectExpr("_metadata.*", "value").selectExpr(*split, "value", row))
     sizes = materialize(placed.groupBy(*split).agg(F.min("row").alias("first_row"), F.count("*").alias("lines")))
@@ -56,15 +76,37 @@ def numbered_lines(spark: SparkSession, path: str, line_end: str = "\n") -> Data
     return numbered.selectExpr("file_path", "file_id", "row + shift AS line_no", "value AS line")
 
 
+def _judged(lines: DataFrame) -> DataFrame:
+    """Whether each line is a ``whole`` record, ``opens`` one that goes on, or ``closes`` one that was open."""
+    return lines.select(
+        "file_path",
+        "file_id",
+        "line_no",
+        F.col("line").rlike(_WHOLE_RECORD).alias("whole"),
+        F.col("line").rlike(_ENDS_INSIDE_QUOTES).alias("opens"),
+        F.concat(F.lit('"'), "line").rlike(_WHOLE_RECORD).alias("closes"),
+    )
+
+
 def _spanned_lines(turns: DataFrame) -> DataFrame:
     """(file_id, line_no, first_line) for every line of a record that spans several.
 
-    A line that cannot open a quote leaves the file outside quotes. From there, those that can do so take turns
-    in opening and closing one.
+    A line that can only open, or only close, leaves the file in a known state. From there, those that can do both
+    take turns.
     """
     numbered = materialize(number_rows(turns, ["line_no"], ["file_id"]))
-    outside = with_running_max(numbered, ["file_id"], ["position"], F.expr("if(can_open, 0, position)"))
-    opening = outside.where("can_open AND (position - coalesce(max_before, 0)) % 2 = 1")
-    closed_by = opening.selectExpr("file_id", "position + 1 AS position", "line_no AS first_line")
-    spans = closed_by.join(numbered, ["file_id", "position"])
-    return spans.selectExpr("file_id", "explode(sequence(first_line, line_no)) AS line_no", "first_line")
+    known = with_running_max(numbered, ["file_id"], ["position"], F.expr("if(opens = closes, 0, position - int(opens))"))
+    stated = known.withColumn("outside", F.expr("(position - coalesce(max_before, 0)) % 2 = 1"))
+    changes = materialize(stated.where("if(outside, opens, closes)").select("file_id", "line_no", "outside"))
+    spans = over_neighbours(
+        changes, ["file_id"], ["line_no"], lambda file: {"last_line": F.lead("line_no").over(file)}, after=1
+    )
+    return spans.where(f"outside AND last_line - line_no < {MAX_RECORD_LINES}").selectExpr(
+        "file_id", "line_no AS first_line", "explode(sequence(line_no, last_line)) AS line_no"
+    )
+
+
+def _refuse_damage(records: DataFrame) -> None:
+    if damage := records.where("NOT whole").orderBy("file_id", "line_no").first():
+        fault = "a quote that is never closed" if damage.opens else "a stray quote or a lone carriage return"
+        raise DamagedFileError(f"Line {damage.line_no + 1} of {damage.file_path} has {fault}.")

@@ -5,21 +5,41 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazegrid.functions.cells import to_number
+from hazegrid.functions.cells import to_number, trimmed
 from hazegrid.functions.json_fields import json_object, json_text
-from hazegrid.primitives.execution import with_columns_once
+from hazegrid.primitives.execution import materialize, with_columns_once
 from hazegrid.primitives.ordered import number_rows
-from hazegrid.sources.json_lists import read_listed_objects
+from hazegrid.sources.csv_records import DamagedFileError, list_files, numbered_lines
 
 NAME_PROPERTY = "ST_NM"
 
+# The endings of files that hold one feature per line.
+_LINE_FORMATS = ("geojsonl", "ndjson", "jsonl")
+
+_COLLECTION = "features array<string>, _corrupt_record string"
 _RINGS = "array<array<array<string>>>"
 
 
 def read_feature_collections(spark: SparkSession, path: str) -> DataFrame:
-    """Read GeoJSON files as a ``boundaries`` table, numbering their features from 0. Large files are split."""
-    features = number_rows(read_listed_objects(spark, path, "features"), ["file_path", "place"])
-    return features.selectExpr("position - 1 AS feature_id", "object AS feature")
+    """Read GeoJSON files as a ``boundaries`` table, numbering their features from 0 by file name and place.
+
+    A feature collection is read by one task. Give large inputs as one feature per line, in files that end in
+    ``.geojsonl``, ``.ndjson`` or ``.jsonl``; those are read in splits. A file that is cut short, or is otherwise
+    not what its name says, raises a ``DamagedFileError`` that names it. Spark passes over files of no bytes.
+    """
+    in_lines = F.substring_index("file_path", ".", -1).isin(*_LINE_FORMATS)
+    files = spark.read.json(path, _COLLECTION, multiLine=True, recursiveFileLookup=True).select("_metadata.*", "*")
+    is_damaged = F.isnull("features") | F.isnotnull("_corrupt_record")
+    entries = files.where(~in_lines).select("file_path", is_damaged, F.posexplode_outer("features"))
+    if not list_files(spark, path).where(in_lines).isEmpty():
+        lines = numbered_lines(spark, path, f"*.{{{','.join(_LINE_FORMATS)}}}").where(F.col("line").rlike(r"\S"))
+        is_damaged = F.isnull(json_object("line", "type variant"))
+        entries = entries.union(lines.select("file_path", is_damaged, "line_no", trimmed("line")))
+    entries = materialize(entries.toDF("file_path", "damaged", "place", "feature"))
+    if damaged := entries.where("damaged").first():
+        raise DamagedFileError(f"{damaged.file_path} is cut short or is not GeoJSON.")
+    features = number_rows(entries.where(F.col("feature").startswith("{")), ["file_path", "place"])
+    return features.selectExpr("position - 1 AS feature_id", "feature")
 
 
 def parse_regions(boundaries: DataFrame, name_property: str = NAME_PROPERTY) -> DataFrame:

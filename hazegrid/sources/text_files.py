@@ -10,12 +10,15 @@ from hazegrid.functions.cells import csv_cells, empty_to_null, split_csv, to_id,
 from hazegrid.functions.geo import WORLD
 from hazegrid.primitives.execution import lookup_table, materialize, with_columns_once
 from hazegrid.session import prepare, split_bytes
-from hazegrid.sources.csv_records import file_ids, list_files, read_csv_records
+from hazegrid.sources.csv_records import are_regular, file_ids, list_files, read_csv_records
 from hazegrid.storage.files import CSV_DIALECT
 from hazegrid.storage.folders import Folder
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+# Checking that a file is regular holds all of it in memory.
+_SMALL_FILE_BYTES = 32 * 2**20
+
 # A row's order is its file's number times this, plus its place in the file. Spark counts a task's rows in 33 bits.
 _ROWS_PER_FILE = 2**33
 
@@ -27,15 +30,16 @@ def read_csv_cells(spark: SparkSession, path: str, required: Sequence[str], orde
     """Read CSV files that share one header, declaring every column as text so that no cell can fail.
 
     If the files lack the column ``order``, it is added as a number that rises by file name and then by place in
-    the file. Stops with a clear message if the files are missing or lack a required column. Files that one task
-    would get anyway go through Spark's CSV reader; if any is larger, they are read in splits, to the same cells.
+    the file. Stops with a clear message if the files are missing, damaged or lack a required column, whatever their
+    size. Files are read in splits. Only if all are small and prove regular does Spark's quicker reader take them whole.
     """
     Folder(prepare(spark), path).require()
     first_line = spark.read.text(path).select(csv_cells(F.btrim("value", F.lit(_BYTE_ORDER_MARK)))).first()
     header = first_line[0] if first_line else required
     if missing := [name for name in required if name not in header]:
         raise ValueError(f"The table at {path} lacks the columns {missing}.")
-    whole = list_files(spark, path).where(F.col("file_size") > split_bytes(spark)).isEmpty()
+    small = list_files(spark, path).where(F.col("file_size") > min(split_bytes(spark), _SMALL_FILE_BYTES)).isEmpty()
+    whole = small and are_regular(spark, path)
     return (_read_whole if whole else _read_in_splits)(spark, path, header, None if order in header else order)
 
 
@@ -85,7 +89,8 @@ def _read_whole(spark: SparkSession, path: str, header: Sequence[str], order: st
     """
     schema = StructType([StructField(name, StringType()) for name in _column_names(header)])
     # Where all columns have names, a file with another header is an error rather than read by position.
-    cells = spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=not all(header)).csv(path, schema)
+    reader = spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=not all(header))
+    cells = reader.csv(path, schema, recursiveFileLookup=True)
     if not order:
         return cells
     counted = cells.selectExpr("*", "_metadata.file_path", f"monotonically_increasing_id() % {_ROWS_PER_FILE} AS _row")

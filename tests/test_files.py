@@ -9,9 +9,11 @@ import pytest
 
 from hazegrid.jobs.catalogue import export_station_coordinates
 from hazegrid.session import overridden
+from hazegrid.sources.csv_records import DamagedFileError
 from hazegrid.sources.geojson import parse_regions, read_feature_collections
 from hazegrid.sources.raw import RAW_COLUMNS, read_raw_csv, typed, typed_with_junk_count
 from hazegrid.sources.text_files import (
+    read_csv_cells,
     read_export_files,
     read_pollutant_files,
     read_station_coordinates,
@@ -105,6 +107,31 @@ def test_raw_files_whose_columns_differ_in_order_are_not_mixed_up(spark, tmp_pat
         rows_of(read_raw_csv(spark, str(tmp_path)))
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_bare_quotes_beside_quoted_line_breaks_lose_nothing(spark, tmp_path, either_reader, line_end):
+    awkward = ['1,5" inlet,"North\nGate"', '2,"South\r\nGate",5" inlet', '3,"\n","\n"', '4,"",","']
+    (tmp_path / "inlets.csv").write_bytes(line_end.join(["a,b,c", *awkward * 4]).encode())
+    expected = list(csv.reader((tmp_path / "inlets.csv").open(newline="")))[1:]
+    found = rows_of(read_csv_cells(spark, str(tmp_path), ["a"], order="seq"), "seq", "a", "b", "c")
+    assert [[cell or "" for cell in row[1:]] for row in found] == expected
+
+
+@pytest.mark.parametrize(
+    ("text", "complaint"),
+    [
+        ('a,b\n1,x\n2,"open\n' + "3,y\n" * 60, "Line 3 of .*damaged.csv has a quote that is never closed"),
+        ('a,b\n1,"open\n' + '2,"sound, quoted"\n' * 20, "Line 2 of .*damaged.csv has a quote that is never closed"),
+        ('a,b\n1,"open\n' + "2,y\n" * 60 + '3,"two\nlines"\n', "Line 2 of .*damaged.csv has a stray quote"),
+        ("a,b\r" + "1,x\r" * 60, "Line 1 of .*damaged.csv has .* a lone carriage return"),
+    ],
+    ids=["unclosed", "unclosed before quoted cells", "closed by a later cell", "carriage returns"],
+)
+def test_a_damaged_file_is_named_at_any_size(spark, tmp_path, either_reader, text, complaint):
+    (tmp_path / "damaged.csv").write_bytes(text.encode())
+    with pytest.raises(DamagedFileError, match=complaint):
+        read_csv_cells(spark, str(tmp_path), ["a"])
+
+
 def test_exports_with_different_headers(spark):
     first = f',datetime,"Sec. 14, ""Old""",Late\n0,{stamp(0)},1.5,,surplus\n1,junk,ERR\n2,{stamp(0)},1.50,2'
     second = f"Late,Unnamed: 0,Early,datetime\n3,0,4,\n2,1,,{stamp(0)}"
@@ -126,7 +153,7 @@ def test_a_large_export_file_keeps_its_line_order(spark, tmp_path, tight_limits)
 
 
 def test_a_line_break_in_a_quoted_header_loses_no_station(spark, tmp_path):
-    text = f'datetime,"North\nGate",South\n{stamp(0)},1,2\n{stamp(1)},5" pipe,3\n{stamp(2)},"4\n",\n{stamp(3)},,"open'
+    text = f'datetime,"North\nGate",South\n{stamp(0)},1,2\n{stamp(1)},5" pipe,3\n{stamp(2)},"4\n",\n{stamp(3)},,"n/a"'
     (tmp_path / "export.csv").write_text(text)
     readings = export_readings(read_export_files(spark, str(tmp_path)))
     assert rows_of(readings, "location_name", "datetime_utc", "value") == [
@@ -213,3 +240,27 @@ def test_features_are_told_from_other_members_and_from_braces_in_texts(spark, tm
     (tmp_path / "c.json").write_text(json.dumps({"features": []} | others))
     read = [(number, json.loads(text)) for number, text in rows_of(read_feature_collections(spark, str(tmp_path)))]
     assert read == list(enumerate([*features[:20], {}, *features[20:]]))
+
+
+def test_features_in_lines_are_read_in_splits_beside_collections(spark, tmp_path, either_reader):
+    features = [{"type": "Feature", "id": number} for number in range(40)]
+    (tmp_path / "a.geojsonl").write_text("\r\n".join(map(json.dumps, features[:30])) + "\n\n")
+    (tmp_path / "b.geojson").write_text("﻿" + json.dumps({"features": features[30:]}))
+    read = [(number, json.loads(text)) for number, text in rows_of(read_feature_collections(spark, str(tmp_path)))]
+    assert read == list(enumerate(features))
+
+
+@pytest.mark.parametrize(
+    ("name", "text"),
+    [
+        ("cut.json", '{"features": [' + '{"id": 1}, ' * 30 + '{"id'),
+        ("cut.json", '{"features": [' + '{"id": 1}, ' * 30 + "{}]"),
+        ("cut.ndjson", '{"id": 1}\n' * 30 + "{"),
+    ],
+    ids=["in a feature", "after the list", "in a line"],
+)
+def test_geojson_that_is_cut_short_is_named_at_any_size(spark, tmp_path, either_reader, name, text):
+    (tmp_path / "sound.json").write_text('{"features": [{}]}')
+    (tmp_path / name).write_text(text)
+    with pytest.raises(DamagedFileError, match=f"/{name} is cut short"):
+        read_feature_collections(spark, str(tmp_path))
