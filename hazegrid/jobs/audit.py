@@ -10,8 +10,7 @@ from hazegrid.operators.feed import SENSOR
 from hazegrid.operators.outliers import sudden_jumps
 from hazegrid.operators.quality import messy_rows, null_profile, outlier_rows
 from hazegrid.operators.sensors import deliveries_per_timestamp
-from hazegrid.primitives.execution import lookup_table, materialize, run_together
-from hazegrid.session import scratch_folder
+from hazegrid.primitives.execution import join_few, materialize, run_together
 from hazegrid.sources.raw import as_read, as_written, with_typed_copies
 from hazegrid.storage.files import write_csv, write_parquet, write_table
 
@@ -27,26 +26,20 @@ def audit_quality(raw: DataFrame, output: str, fences_by: Sequence[str] = ()) ->
     """Write four quality reports and the cleaned table as CSV, and return a (metric, value) summary.
 
     All five read the same uncleaned rows, so they run side by side and a noisy row is reported but not removed.
-    The input is read and typed once, into a Parquet table from which each takes only the columns that it needs.
+    The input is read and typed once, into the Parquet table ``typed``, from which each takes only its own columns.
     """
     spark = raw.sparkSession
-    cells = write_parquet(with_typed_copies(raw), scratch_folder(spark, "typed"))
+    cells = write_parquet(with_typed_copies(raw), f"{output}/typed")
 
     def report_nulls() -> int:
         return write_table(null_profile(cells), f"{output}/null_report", "csv").where("null_count > 0").count()
 
-    def report_noise() -> int:
-        jumps = sudden_jumps(as_read(cells), fences_by).withColumnRenamed("sensor_id", "sensor")
-        rows = as_written(cells).join(lookup_table(jumps), "ingest_seq")
-        ordered = rows.orderBy("sensor", "datetime_utc_parsed", "ingest_seq").drop("sensor")
-        return write_csv(ordered, f"{output}/noise_report")
-
     branches = {
         "input_rows": cells.count,
         "columns_with_nulls": report_nulls,
         "messy_rows": lambda: write_csv(messy_rows(cells), f"{output}/messy_report"),
         "outlier_rows": lambda: write_csv(outlier_rows(cells, fences_by), f"{output}/outlier_report"),
-        "noise_rows": report_noise,
+        "noise_rows": lambda: write_csv(noise_report(cells, fences_by), f"{output}/noise_report"),
         "cleaned_rows": lambda: write_csv(clean_strict(as_read(cells), fences_by), f"{output}/cleaned"),
     }
     report = dict(zip(branches, run_together(spark, *branches.values())))
@@ -54,6 +47,13 @@ def audit_quality(raw: DataFrame, output: str, fences_by: Sequence[str] = ()) ->
     return JobResult(counts.unpivot([], list(report), "metric", "value"), report)
 
 
+def noise_report(cells: DataFrame, fences_by: Sequence[str] = ()) -> DataFrame:
+    """The raw rows that jump, as they were written, by sensor and time. Only those rows are shuffled at full width."""
+    jumps = sudden_jumps(as_read(cells), fences_by).withColumnRenamed("sensor_id", "sensor")
+    rows = join_few(as_written(cells), jumps, "ingest_seq")
+    return rows.orderBy("sensor", "datetime_utc_parsed", "ingest_seq").drop("sensor")
+
+
 def resolve_repeated_timestamps(feed: DataFrame, output: str) -> JobResult:
     """Write all ``series`` with only the first row per timestamp, and return the timestamps that had more."""
     timestamps = materialize(deliveries_per_timestamp(feed))

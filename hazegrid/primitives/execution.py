@@ -12,6 +12,9 @@ from hazegrid.session import max_broadcast_bytes, max_broadcast_rows, shared_fol
 
 _NUMBERS_PER_BLOCK = 8192
 
+# What a 64-bit word of a Bloom filter takes as a row of a broadcast table.
+_BYTES_PER_FILTER_WORD = 32
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, where they outlive any executor."""
@@ -30,6 +33,23 @@ def lookup_table(rows: DataFrame, entries: Column | None = None) -> DataFrame:
     return F.broadcast(stored) if _is_small(rows.sparkSession, **written.get) else stored.hint("merge")
 
 
+def join_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """Join a wide table to a narrow one that names few of its rows, without shuffling the rest of the wide one.
+
+    If ``few`` is too large to broadcast, a Bloom filter of its keys, within the limit on broadcast bytes, is sent
+    instead. Only the rows that pass it are shuffled; more of the others do so once there are several keys per word.
+    """
+    few = materialize(few)
+    if fits_broadcast(few):
+        return rows.join(F.broadcast(few), key)
+    words = max(1, min(few.count(), max_broadcast_bytes(rows.sparkSession) // _BYTES_PER_FILTER_WORD))
+    bits = " | ".join(f"shiftleft(1L, int(xxhash64({key}, {seed}) & 63))" for seed in range(3))
+    places = {"_word": F.expr(f"pmod(xxhash64({key}), {words})"), "_bits": F.expr(bits)}
+    sieve = few.withColumns(places).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+    passed = rows.withColumns(places).join(F.broadcast(sieve), "_word").where("_bits & _set = _bits")
+    return passed.select(*rows.columns).join(few.hint("merge"), key)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a table is within the session's limits on both rows and bytes. This reads the table once."""
     return _is_small(rows.sparkSession, *rows.select(*_size()).first())

@@ -1,15 +1,19 @@
 """Properties of physical plans and of the session that performance on a cluster depends on."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrame
 
+from hazegrid.jobs.audit import noise_report
 from hazegrid.operators.cleaning import clean_strict
 from hazegrid.plans.registry import named_queries
 from hazegrid.primitives.execution import lookup_table
 from hazegrid.session import MAX_BROADCAST_BYTES, overridden, scratch_folder, shared_folder
+from hazegrid.sources.raw import with_typed_copies
 from hazegrid.sources.tables import load_table
+from hazegrid.storage.files import write_parquet
 
 
 @pytest.fixture
@@ -43,6 +47,17 @@ def test_strict_cleaning_shuffles_whole_rows_once(spark, data_dir, plan_of):
     assert plan.count("rangepartitioning(") == 1 and "hashpartitioning(" not in plan
 
 
+def test_the_noise_report_sieves_the_raw_rows_before_shuffling_them(spark, data_dir, output, plan_of, request):
+    cells = write_parquet(with_typed_copies(load_table(spark, data_dir, "raw_readings")), output)
+    expected = noise_report(cells).collect()
+    request.getfixturevalue("tight_limits")
+    report = noise_report(cells)
+    assert report.collect() == expected
+    plan = plan_of(report)
+    shuffled = [float(count) for count in re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan)]
+    assert "SortMergeJoin" in plan and max(shuffled) < 1.2 * len(expected) < cells.count() / 4
+
+
 def test_top_rows_per_group_are_cut_before_the_shuffle(query_plan):
     assert "row_number(), 2, Partial" in query_plan("conversion_examples")
 
