@@ -1,5 +1,6 @@
 """Looking at folders on whatever file system Spark is set up for."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,16 @@ class Folder:
         file_system, path = self._locate()
         return file_system.exists(path)
 
+    def qualified(self) -> str:
+        """The path with its scheme and authority, for readers that do not know the session's default file system."""
+        file_system, path = self._locate()
+        return file_system.makeQualified(path).toString()
+
+    def existing(self, names: Iterable[str]) -> list[str]:
+        """The paths of those of the named entries that exist, found without listing the folder."""
+        file_system, path = self._locate()
+        return [f"{self.path}/{name}" for name in names if file_system.exists(path.suffix(f"/{name}"))]
+
     def require(self) -> "Folder":
         """This folder, after stopping with a clear message if nothing lies there."""
         if not self.exists():

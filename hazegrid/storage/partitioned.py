@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazegrid.primitives.execution import fits_broadcast, materialize
+from hazegrid.session import overridden
 from hazegrid.storage.folders import Folder
 
 HOUR, DAY, MONTH = 1, 24, 30 * 24
@@ -37,8 +38,11 @@ class _PartitionedByTime:
 
     def _scan(self, periods: Collection[int] | None = None) -> DataFrame:
         """The rows with their partition columns. If ``periods`` are given, no other folder is even listed."""
-        folders = [self.folder] if periods is None else map(self._period_folder, periods)
-        if paths := [folder.path for folder in folders if folder.exists()]:
+        if periods is None:
+            paths = [self.folder.path] if self.folder.exists() else []
+        else:
+            paths = self.folder.existing(f"period={period}" for period in periods)
+        if paths:
             return self.spark.read.schema(self._schema).option("basePath", self.folder.path).parquet(*paths)
         return self.spark.range(0).drop("id").to(self._schema).limit(0)
 
@@ -46,9 +50,11 @@ class _PartitionedByTime:
         return self.folder / f"period={period}"
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """The rows in the stored form, gathered so that a small period gets one file and a large one several."""
+        """The rows in the stored form, materialized so that a small period gets one file and a large one several."""
         filed = rows.withColumn("period", F.expr(f"floor({self._hour} / {self.period_hours})"))
-        return filed.to(self._schema).hint("rebalance", "period")
+        # Files cost time however small they are, so even a small batch is shared among tasks.
+        with overridden(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+            return materialize(filed.to(self._schema).hint("rebalance", "period"))
 
     def _overwrite(self, clustered: DataFrame) -> None:
         writer = clustered.write.option("partitionOverwriteMode", "dynamic").partitionBy(*self.partitions)
@@ -106,7 +112,7 @@ class ReadingLog(_PartitionedByTime):
         Keys that are few enough are sent to the log, which is then only scanned, and the matches, being no more,
         are sent back. A larger batch is shuffled together with the periods of the log that it touches.
         """
-        offered = materialize(self._clustered(rows.withColumn("batch", F.lit(batch))))
+        offered = self._clustered(rows.withColumn("batch", F.lit(batch)))
         hours, key = self.hours_in(offered), F.struct(*self.key).alias("_key")
         known = self._around(hours).where(F.col("batch") < batch).select(key)
         if fits_broadcast(offered.select(key)):
