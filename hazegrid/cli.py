@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazegrid.functions.geo import Box
 from hazegrid.jobs import archive, audit, catalogue, gap_filling, grids, harmonize, history, ingest, loading, snapshot
+from hazegrid.jobs.city_trends import build_city_trends
 from hazegrid.jobs.download import download
+from hazegrid.jobs.outages import reconstruct_outages
 from hazegrid.jobs.result import JobResult
+from hazegrid.jobs.uncertainty import map_with_uncertainty
 from hazegrid.operators.stations import DEFAULT_COUNTRY
 from hazegrid.plans.registry import named_queries
 from hazegrid.session import build_session
+from hazegrid.sources.csv_records import DamagedFileError
 from hazegrid.sources.geojson import read_feature_collections
 from hazegrid.sources.raw import read_raw_csv
 from hazegrid.sources.service import Service
@@ -26,6 +30,8 @@ from hazegrid.sources.text_files import read_export_files, read_pollutant_files,
 from hazegrid.spatial.grid import Grid
 from hazegrid.storage.files import FILE_FORMATS, write_table
 from hazegrid.storage.folders import Folder
+from hazegrid.streaming.closing import CityBulletin, EpisodeReports, ParticlePairs
+from hazegrid.streaming.expiring import ExpiringView
 from hazegrid.streaming.ingest import HarmonizeStream, PollIngest
 from hazegrid.streaming.levels import HourlyMeans, LiveEpisodes, LiveGrid
 from hazegrid.streaming.status import AlertLog, NewestReadings, SensorWatch
@@ -36,6 +42,7 @@ API_KEY_VARIABLE = "HAZEGRID_API_KEY"
 JOBS = {
     "ingest-clean": (ingest.ingest_and_clean, "station_polls", "stations"),
     "harmonize": (harmonize.harmonize_raw, "raw_readings"),
+    "convert-gases": (loading.convert_gases, "raw_readings"),
     "exports-to-report": (harmonize.exports_to_frequency_report, "export_lines"),
     "analyse-exports": (loading.analyse_exports, "export_lines"),
     "link-exports": (loading.link_exports, "export_lines", "stations"),
@@ -55,12 +62,14 @@ JOBS = {
     "grid": (grids.grid_pollutant_files, "pollutant_lines", "grid_stations"),
     "history-grid": (grids.grid_histories, "history_pages", "stations", "grid_stations"),
     "map-layers": (grids.build_map_layers, "stored_grids"),
+    "krige": (map_with_uncertainty, "measurements", "grid_stations"),
     "archive": (archive.archive_sources, "raw_readings", "station_polls", "stations", "export_lines"),
     "merge-polls": (archive.merge_polls, "station_polls", "raw_readings"),
     "refresh-daily": (archive.refresh_daily_rollup, "measurements"),
     "summarize-network": (archive.summarize_network, "measurements"),
     "train-gap-model": (gap_filling.train_gap_model, "measurements", "stations"),
     "fill-gaps": (gap_filling.fill_gaps, "measurements", "stations"),
+    "fill-outages": (reconstruct_outages, "measurements", "stations"),
 }
 
 # Each stream's job, followed by the static tables it takes.
@@ -73,8 +82,15 @@ STREAMS = {
     "stream-episodes": (LiveEpisodes,),
     "stream-alerts": (AlertLog,),
     "stream-sensors": (SensorWatch,),
+    "stream-bulletin": (CityBulletin, "stations"),
+    "stream-reports": (EpisodeReports,),
+    "stream-view": (ExpiringView, "stations"),
+    "stream-pairs": (ParticlePairs,),
 }
 
+# What the measurements table can be built from. Each of them may be absent.
+_MEASUREMENT_SOURCES = ("raw_readings", "history_pages", "stations", "converted_gases")
+
 # Tables that can come from plain files instead of the data folder: the option for that, and the reader.
 FILE_INPUTS = {
     "raw_readings": ("--raw-csv", read_raw_csv),
@@ -128,6 +144,11 @@ OPTIONS = {
     "pollutants": {"type": parse_pollutants, "help": "names and service ids, as in pm25=2,o3=3"},
     "loads": {"type": date.fromisoformat, "nargs": "+", "help": "complete dates of receipt; all rows if not given"},
     "threshold": {"type": float, "help": "PM2.5 level above which a reading is high"},
+    "default_celsius": {"type": float, "help": "the temperature to assume where a station has none"},
+    "neighbours": {"type": int, "help": "how many of the nearest stations an estimate rests on"},
+    "hide_every": {"type": int, "help": "test on one day in this many of each station; 0 hides nothing"},
+    "country_id": {"type": int, "help": "the service's id of the country"},
+    "max_gap": {"type": int, "help": "the most missing hours in a row that are filled"},
 }
 
 
@@ -139,7 +160,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     try:
         report = options.run(SparkSession.getActiveSession() or build_session(options.master), options)
-    except (FileNotFoundError, catalogue.IncompleteCrawlError) as problem:
+    except (FileNotFoundError, DamagedFileError, catalogue.IncompleteCrawlError) as problem:
         print(f"hazegrid: {problem}", file=sys.stderr)
         return 1
     if report is not None:
@@ -175,15 +196,16 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--file-format", default="parquet", **OPTIONS["file_format"])
 
     live = add("download", download, [], _run_download)
-    live.add_argument("--base-url", required=True, help=f"the service's address; set {API_KEY_VARIABLE} to its key")
     live.add_argument("--countries", nargs="+", default=[DEFAULT_COUNTRY], help="ISO codes of the countries to list")
     live.add_argument("--area", type=parse_box, help="list this box instead: min_lon,min_lat,max_lon,max_lat")
     live.add_argument("--history", type=date.fromisoformat, nargs=2, metavar=("SINCE", "UNTIL"))
-    live.add_argument("--requests-per-second", type=float, default=Service.requests_per_second)
-    live.add_argument("--connections", type=int, default=Service.connections)
+    for online in (live, add("city-trends", build_city_trends, [], _run_city_trends)):
+        online.add_argument("--base-url", required=True, help=f"the service's address; its key is {API_KEY_VARIABLE}")
+        online.add_argument("--requests-per-second", type=float, default=Service.requests_per_second)
+        online.add_argument("--connections", type=int, default=Service.connections)
 
     add("ingest", ingest.ingest, ["export_lines", "station_polls", "stations"], _run_ingest)
-    add("measurements", loading.build_measurements, ["raw_readings", "history_pages", "stations"], _run_loading)
+    add("measurements", loading.build_measurements, _MEASUREMENT_SOURCES, _run_loading)
     for name, (job, *tables) in JOBS.items():
         add(name, job, tables, partial(_run_job, job, tables))
     for name, (job, *tables) in STREAMS.items():
@@ -191,6 +213,8 @@ def _parser() -> argparse.ArgumentParser:
         stream.add_argument("--landing", required=True, help=f"folder in which {job.source_table} files arrive")
         stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
         stream.add_argument("--files-per-batch", type=int, help="the most files that one batch takes")
+        if job is ParticlePairs:
+            stream.add_argument("--drain", action="store_true", help="then end the stream for good, releasing all rows")
     return parser
 
 
@@ -215,29 +239,38 @@ def _run_ingest(spark: SparkSession, options: argparse.Namespace) -> dict:
 
 
 def _run_loading(spark: SparkSession, options: argparse.Namespace) -> dict:
-    raw, attempts, stations = (
+    raw, attempts, stations, converted = (
         _open_table(spark, options, table) if _is_present(spark, options, table) else None
-        for table in ("raw_readings", "history_pages", "stations")
+        for table in _MEASUREMENT_SOURCES
     )
     if raw is None and (attempts is None or options.raw_readings):
         raise FileNotFoundError("This command needs raw readings or history_pages; see --raw-csv and --data.")
     listed = spark.createDataFrame([], SCHEMAS["stations"]) if stations is None else stations
-    return loading.build_measurements(raw, attempts, listed, options.output).report
+    return loading.build_measurements(raw, attempts, listed, options.output, converted).report
 
 
 def _run_stream(job_class: type, tables: Sequence[str], spark: SparkSession, options: argparse.Namespace) -> dict:
     job = job_class(spark, options.output, *_open_tables(spark, options, *tables), **_settings(options))
     stream = job.start(job.open_source(options.landing, options.files_per_batch), options.every)
     stream.awaitTermination()
+    if getattr(options, "drain", False):
+        job.drain(options.landing)
     return {"rows": job.result().count()}
 
 
 def _run_download(spark: SparkSession, options: argparse.Namespace) -> dict:
+    areas = [options.area] if options.area else options.countries
+    return download(spark, _service(options), options.output, areas, options.history, **_settings(options)).report
+
+
+def _run_city_trends(spark: SparkSession, options: argparse.Namespace) -> dict:
+    return build_city_trends(spark, _service(options), options.output, **_settings(options)).report
+
+
+def _service(options: argparse.Namespace) -> Service:
     if not (key := os.environ.get(API_KEY_VARIABLE, "").strip()):
         raise SystemExit(f"hazegrid: set {API_KEY_VARIABLE} to your key for the service.")
-    service = Service(options.base_url.rstrip("/"), key, options.requests_per_second, options.connections)
-    areas = [options.area] if options.area else options.countries
-    return download(spark, service, options.output, areas, options.history, **_settings(options)).report
+    return Service(options.base_url.rstrip("/"), key, options.requests_per_second, options.connections)
 
 
 def _location(options: argparse.Namespace, table: str) -> str | None:

@@ -108,6 +108,7 @@ def _placed(points: str) -> str:
     """The table ``placed``: the distinct (lat, lon) of a table that lie in a region, with that region."""
     return f"""
 {_REGIONS},
+names AS MATERIALIZED (SELECT feature_id, name FROM features),
 shapes AS (SELECT feature_id, generate_subscripts(polygons, 1) AS shape, unnest(polygons) AS rings FROM features),
 rings AS (SELECT feature_id, shape, generate_subscripts(rings, 1) AS ring_no, unnest(rings) AS ring FROM shapes),
 sides AS (SELECT feature_id, shape, ring_no, unnest(ring) AS a, unnest(ring[2:] || ring[:1]) AS b FROM rings),
@@ -154,24 +155,32 @@ SELECT location_id, min(here) AS site_id, count(*) AS site_size FROM reached GRO
 
 REGION_EXPOSURE = f"""
 WITH {FEED}, {interpolated("pm25_hours", "hour_start")}, {_REGIONS},
+names AS MATERIALIZED (SELECT feature_id, name FROM features),
 shapes AS (SELECT feature_id, generate_subscripts(polygons, 1) AS polygon, unnest(polygons) AS rings FROM features),
 rings AS (SELECT feature_id, polygon, generate_subscripts(rings, 1) AS ring, unnest(rings) AS points FROM shapes),
-edges AS (SELECT feature_id, polygon, ring, unnest(points) AS a, unnest(points[2:] || points[:1]) AS b FROM rings),
+edges AS MATERIALIZED (
+    SELECT feature_id, polygon, ring, point[1] AS ax, point[2] AS ay,
+           coalesce(lead(ax) OVER along, first(ax) OVER along) AS bx,
+           (coalesce(lead(ay) OVER along, first(ay) OVER along) - ay) / (bx - ax) AS slope
+    FROM (SELECT feature_id, polygon, ring, generate_subscripts(points, 1) AS n, unnest(points) AS point FROM rings)
+    WINDOW along AS (PARTITION BY feature_id, polygon, ring ORDER BY n) QUALIFY ax != bx),
+cuts AS (
+    SELECT *, least(greatest(ax, lon - 0.025), lon + 0.025) AS x0, least(greatest(bx, lon - 0.025), lon + 0.025) AS x1,
+           ay + slope * (x0 - ax) - (lat - 0.025) AS y0, ay + slope * (x1 - ax) - (lat - 0.025) AS y1
+    FROM edges JOIN grid_cells ON least(ax, bx) < lon + 0.025 AND greatest(ax, bx) > lon - 0.025),
 pieces AS (
-    SELECT *, least(greatest(a[1], lon - 0.025), lon + 0.025) AS x0, least(greatest(b[1], lon - 0.025), lon + 0.025) AS x1,
-           list_sort([a[2] + (b[2] - a[2]) * (x - a[1]) / (b[1] - a[1]) - (lat - 0.025) FOR x IN [x0, x1]]) AS y,
-           [least(greatest(height, 0), 0.05) FOR height IN y] AS c
-    FROM edges JOIN grid_cells ON least(a[1], b[1]) < lon + 0.025 AND greatest(a[1], b[1]) > lon - 0.025
-    WHERE a[1] != b[1]),
+    SELECT *, least(y0, y1) AS low, greatest(y0, y1) AS high,
+           least(greatest(low, 0), 0.05) AS bottom, least(greatest(high, 0), 0.05) AS top
+    FROM cuts),
 clipped AS (
-    SELECT feature_id, polygon, ring, lat_idx, lon_idx, abs(sum((x1 - x0) * if(y[1] = y[2], c[1],
-           ((c[2] - c[1]) * (c[2] + c[1]) / 2 + 0.05 * (greatest(y[2], 0.05) - greatest(y[1], 0.05))) / (y[2] - y[1]))))
+    SELECT feature_id, polygon, ring, lat_idx, lon_idx, abs(sum((x1 - x0) * if(low = high, bottom,
+           ((top - bottom) * (top + bottom) / 2 + 0.05 * (greatest(high, 0.05) - greatest(low, 0.05))) / (high - low))))
            AS area
     FROM pieces GROUP BY ALL),
-weights AS (
+weights AS MATERIALIZED (
     SELECT feature_id, lat_idx, lon_idx, sum(if(ring = 1, area, -area)) AS weight FROM clipped
     GROUP BY ALL HAVING weight > 1e-12)
 SELECT feature_id, hour_start, name AS region_name, count(*)::INT AS cell_count, sum(weight) AS covered_area,
        sum(weight * value) / sum(weight) AS mean_value, sum(if(value > 125 + 1e-9, weight, 0)) / sum(weight) AS high_share
-FROM grid JOIN weights USING (lat_idx, lon_idx) JOIN features USING (feature_id) GROUP BY ALL
+FROM grid JOIN weights USING (lat_idx, lon_idx) JOIN names USING (feature_id) GROUP BY ALL
 """
