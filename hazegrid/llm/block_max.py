@@ -1,64 +1,101 @@
-"""Exact top-k search by dot product in a block-max inverted index.
+"""Exact top-k search by dot product in a block-max inverted index, for many queries at once.
 
-Vectors are numbered and cut into blocks. Beside its postings, every term records its greatest weight in each
-block, which bounds what the block's vectors can score (Ding and Suel, 2011). Blocks are opened from the highest
-bound down, and the search ends when no bound reaches the k-th best score so far (Mallia, Suel and Tonellotto, 2024).
+Vectors are numbered and cut into blocks. The short posting lists are always read. The long ones, which would take
+nearly all the time, are stored block by block with each block's greatest weight, and those bound what its vectors
+can still gain (Ding and Suel, 2011). A query opens its most promising block, and then only the blocks whose bound
+reaches its k-th best score so far.
 """
 
-from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
 # Scores are rounded to this many decimals, so that ties do not depend on the order of summation.
 _DECIMALS = 10
 
-SparseVector = tuple[np.ndarray, np.ndarray]
+# A posting list is long if this share of the vectors is in it, so the dense blocks are at most 16 times its size.
+_LONG_LIST_SHARE = 1 / 16
+
+# Queries are answered in groups that have about this many scores between them.
+_SCORES_AT_ONCE = 2**20
+
+
+class SparseRows(NamedTuple):
+    """``size`` vectors as the positive ``weights`` of their ``terms``, with the ``rows`` they belong to, ascending."""
+
+    size: int
+    rows: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+
+    def between(self, first: int, end: int) -> "SparseRows":
+        """The vectors from ``first`` to before ``end``."""
+        own = slice(*np.searchsorted(self.rows, [first, end]))
+        return SparseRows(min(end, self.size) - first, self.rows[own] - first, self.terms[own], self.weights[own])
 
 
 class BlockMaxIndex:
-    """An index of sparse vectors, each a pair of distinct term numbers below ``terms`` and their positive weights.
-
-    It prunes best if similar vectors are neighbours.
-    """
-
-    def __init__(self, vectors: Sequence[SparseVector], terms: int, block_size: int = 64):
-        self.block_size = block_size
-        self.blocks = len(vectors) // block_size + 1
-        term = np.concatenate([np.zeros(0, np.int64), *(numbers for numbers, _ in vectors)])
-        weight = np.concatenate([np.zeros(0), *(weights for _, weights in vectors)])
-        owner = np.repeat(np.arange(len(vectors)), np.array([len(numbers) for numbers, _ in vectors], np.int64))
-
-        # Postings are stored by term and then by block, so that those of one term and block lie together.
-        cell = term * self.blocks + owner // block_size
-        order = np.argsort(cell, kind="stable")
-        self.places, self.weights = (owner % block_size)[order].astype(np.int32), weight[order]
-        self.starts = np.searchsorted(cell[order], np.arange(terms * self.blocks + 1)).astype(np.int32)
-        self.maxima = np.zeros((terms, self.blocks))
-        np.maximum.at(self.maxima.reshape(-1), cell, weight)
-
-    def nearest(self, query: SparseVector, k: int) -> SparseVector:
-        """The numbers and scores of the ``k`` best vectors that share a term with the query, lower numbers first."""
-        terms, weights = query
-        bounds = weights @ self.maxima[terms]
-        waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
-        numbers, scores, at_once = np.zeros(0, np.int64), np.zeros(0), 4
-        while len(waiting):
-            new_numbers, new_scores = self.score_blocks(query, waiting[:at_once])
-            numbers, scores = np.concatenate([numbers, new_numbers]), np.concatenate([scores, new_scores])
-            best = np.lexsort((numbers, -scores))[:k]
-            numbers, scores, waiting, at_once = numbers[best], scores[best], waiting[at_once:], 2 * at_once
-            if len(best) == k:
-                waiting = waiting[bounds[waiting] >= scores[-1] - 10**-_DECIMALS]
-        return numbers, scores
-
-    def score_blocks(self, query: SparseVector, blocks: np.ndarray) -> SparseVector:
-        """The numbers and scores of the vectors in the given blocks that share a term with the query."""
-        terms, weights = query
-        cells = (terms[:, None] * self.blocks + blocks).ravel()
-        sizes = self.starts[cells + 1] - self.starts[cells]
-        postings = np.repeat(self.starts[cells + 1] - sizes.cumsum(), sizes) + np.arange(sizes.sum())
-        term, block = np.divmod(np.repeat(np.arange(len(cells)), sizes), len(blocks))
-        sums = np.bincount(block * self.block_size + self.places[postings], weights[term] * self.weights[postings])
-        scored = np.flatnonzero(sums)
-        block, place = np.divmod(scored, self.block_size)
-        return blocks[block] * self.block_size + place, sums[scored].round(_DECIMALS)
+    """An index of vectors whose term numbers lie below ``terms``. It prunes best if similar vectors are neighbours."""
+
+    def __init__(self, vectors: SparseRows, terms: int, block_size: int = 128):
+        self.shape = vectors.size // block_size + 1, block_size
+        lengths = np.bincount(vectors.terms, minlength=terms)
+        is_long = lengths > _LONG_LIST_SHARE * np.prod(self.shape)
+        in_blocks = is_long[vectors.terms]
+
+        short = np.flatnonzero(~in_blocks)[np.argsort(vectors.terms[~in_blocks], kind="stable")]
+        self.starts = np.append(0, np.cumsum(lengths * ~is_long))
+        self.holders, self.weights = vectors.rows[short].astype(np.int32), vectors.weights[short]
+
+        self.long_list = np.where(is_long, is_long.cumsum() - 1, -1)
+        self.blocks = np.zeros((self.shape[0], is_long.sum(), block_size))
+        block, place = np.divmod(vectors.rows[in_blocks], block_size)
+        self.blocks[block, self.long_list[vectors.terms[in_blocks]], place] = vectors.weights[in_blocks]
+        self.maxima = self.blocks.max(axis=2)
+
+    def nearest(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each query's ``k`` best vectors among those that share a term with it, as queries, numbers and scores.
+
+        They come by query and then best first. Lower numbers win ties.
+        """
+        at_once, found = _SCORES_AT_ONCE // np.prod(self.shape) + 1, [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+        for first in range(0, queries.size, at_once):
+            asked, *answers = self._nearest(queries.between(first, first + at_once), k)
+            found.append((asked + first, *answers))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def open_block(self, block: int, long_weights: np.ndarray) -> np.ndarray:
+        """What the long lists add to the scores of a block's vectors, for some queries."""
+        return long_weights @ self.blocks[block]
+
+    def _nearest(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        scores, lists = self._short_list_scores(queries), self.long_list[queries.terms]
+        long_weights = np.zeros((queries.size, self.maxima.shape[1]))
+        long_weights[queries.rows[lists >= 0], lists[lists >= 0]] = queries.weights[lists >= 0]
+        bounds = scores.max(axis=2) + long_weights @ self.maxima.T
+
+        def complete(wanted: np.ndarray) -> np.ndarray:
+            """Open each query's wanted blocks, and give a score that its k best vectors reach."""
+            for block in np.flatnonzero(wanted.any(axis=0)):
+                scores[wanted[:, block], block] += self.open_block(block, long_weights[wanted[:, block]])
+            place = -min(k, scores[0].size)
+            return np.partition(scores.reshape(queries.size, -1), place)[:, place, None] - 10**-_DECIMALS
+
+        is_best = np.arange(self.shape[0]) == bounds.argmax(axis=1)[:, None]
+        least = complete((bounds >= complete(is_best)) & (bounds > 0) & ~is_best)
+        flat = scores.reshape(queries.size, -1)
+        asked, numbers = np.nonzero(flat > np.maximum(least, 0))
+        rounded = flat[asked, numbers].round(_DECIMALS)
+        best = np.lexsort((numbers, -rounded, asked))[np.arange(len(asked)) - np.searchsorted(asked, asked) < k]
+        return asked[best], numbers[best], rounded[best]
+
+    def _short_list_scores(self, queries: SparseRows) -> np.ndarray:
+        """Queries by blocks by places."""
+        scores = np.zeros((queries.size, np.prod(self.shape)))
+        for number, own in enumerate(scores):
+            *_, terms, weights = queries.between(number, number + 1)
+            ends = self.starts[terms + 1]
+            sizes = ends - self.starts[terms]
+            postings = np.repeat(ends - sizes.cumsum(), sizes) + np.arange(sizes.sum())
+            own[:] = np.bincount(self.holders[postings], np.repeat(weights, sizes) * self.weights[postings], len(own))
+        return scores.reshape(queries.size, *self.shape)

@@ -1,10 +1,10 @@
 """Toxicity scores from the nearest labelled examples.
 
-Abuse is a few words in an otherwise ordinary text, so over a whole vocabulary a text's nearest neighbours share
-its topic and not its tone. As is usual for nearest-neighbour text classification (Yang and Pedersen, 1997), the
-terms are therefore selected first: those that go with the label get a dimension each, and all other words share
-one. Texts become TF-IDF vectors of unit length, their nearest examples by cosine are found exactly in a block-max
-index, and the examples' votes, weighted by closeness, are calibrated into a probability (Platt, 1999).
+Texts become TF-IDF vectors of unit length, in which every word of the examples has a dimension. Abuse is a few words
+in an otherwise ordinary text, so by those weights alone a text's neighbours would share its topic and not its tone.
+The terms that go with the label (Yang and Pedersen, 1997) therefore weigh more, as in supervised term weighting (Debole
+and Sebastiani, 2003). The nearest examples by cosine are found exactly in a block-max index, and their votes, weighted
+by closeness, are calibrated into a probability (Platt, 1999).
 """
 
 from collections.abc import Iterator
@@ -13,21 +13,16 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from hazegrid.llm.block_max import BlockMaxIndex, SparseVector
+from hazegrid.llm.block_max import BlockMaxIndex
 from hazegrid.llm.examples import labelled_examples
 from hazegrid.llm.rows import row_key, settle
 from hazegrid.llm.text import let, whole_text, words
-from hazegrid.primitives.execution import with_columns_once
-
-_WORD = r"[\p{L}\p{M}\p{N}]+"
-
-# The dimension that stands for a text's bulk, and its weight in place of an inverse document frequency. It makes
-# one telling word count for less in a long text than in a short one.
-_BULK_TERM, _BULK_WEIGHT = 0, 0.3
+from hazegrid.llm.tfidf import STEM_MARK, WORD_CHARACTERS, TermCounts, Vocabulary, count_terms, in_slices
 
 # Added to a neighbour's cosine distance before it is inverted, so that an identical text does not decide alone.
 _MIN_DISTANCE = 0.05
@@ -36,61 +31,82 @@ _MIN_DISTANCE = 0.05
 _COPY_SIMILARITY, _COPY_HASHES = 0.8, 8
 
 _EVIDENCE = pa.list_(pa.struct({"doc_id": pa.int64(), "toxic": pa.bool_(), "cosine": pa.float64()}))
+_TERMS = pa.list_(pa.struct({"count": pa.int64(), "term": pa.int64(), "is_stem": pa.bool_()}))
 
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """How the model is built. The three limits bound the index, of which every task gets a copy.
+    """How the model is built.
 
-    It holds at most ``max_examples`` labelled documents, ``max_terms`` terms and ``max_postings`` pairs of the
-    two. A term is a lower-cased word, or its first ``stem_length`` characters, which covers its inflections. It
-    is selected if it multiplies the odds of toxicity by ``min_odds_ratio`` or more, on evidence so strong that only
-    about ``chance_terms`` unrelated terms are expected to have as much.
+    It learns from at most ``max_examples`` labelled documents. The index, of which every task gets a copy, takes
+    whole ones of them until they have ``max_postings`` distinct words between them. A word, or its first
+    ``stem_length`` characters, is telling if it multiplies the odds of toxicity by ``min_odds_ratio`` or more, on
+    evidence so strong that only about ``chance_terms`` unrelated terms are expected to have as much. However many
+    terms are telling, each weighs ``emphasis`` times as much as it otherwise would.
     """
 
     neighbours: int = 7
-    stem_length: int = 6
+    stem_length: int = 7
     min_odds_ratio: float = 8
     chance_terms: float = 20
+    emphasis: float = 8
     max_examples: int = 20_000
-    max_terms: int = 4096
     max_postings: int = 2_000_000
 
 
+@dataclass(frozen=True)
+class _Search:
+    """All that a task needs to find a text's nearest ``examples``, each an id and a label."""
+
+    vocabulary: Vocabulary
+    term_weights: np.ndarray
+    index: BlockMaxIndex
+    examples: pa.Table
+
+    def evidence(self, count: int) -> Column:
+        """The ``count`` nearest examples of a row's text."""
+
+        def of_slice(texts: pa.Array) -> pa.Array:
+            counted = count_terms(texts, self.vocabulary.stem_length)
+            vectors = self.vocabulary.vectors(counted, len(texts), self.term_weights)
+            rows, numbers, cosines = self.index.nearest(vectors, count)
+            named = (column.combine_chunks() for column in self.examples.take(numbers).columns)
+            return _as_lists(len(texts), rows, [*named, cosines], _EVIDENCE)
+
+        def nearest_examples(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays(map(of_slice, in_slices(texts)))
+
+        return F.arrow_udf(nearest_examples, from_arrow_type(_EVIDENCE))(_lowered())
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> DataFrame:
     """One row per document: ``row_key``, ``doc_id``, its ``score`` from 0 to 1, and the ``evidence`` for it.
 
     The examples are the documents for which ``labels`` gives ``toxic`` as 0 or 1. Document frequencies are counted
-    over all of ``docs``. The evidence lists the nearest examples' ``doc_id``, ``toxic`` and ``cosine``, nearest
-    first. Only a document's text enters its score.
+    over all of ``docs``; a word that no example has weighs as if only one document had it. The evidence lists the
+    nearest examples' ``doc_id``, ``toxic`` and ``cosine``, nearest first. Only a document's text enters its score.
 
-    A null or empty text has no neighbours and gets the lowest score, and a long one is read whole. Equally near
-    examples are told apart by their texts. Null labels are ignored, and without any examples all scores are 0.
-    A row without an id is scored but is no example. Repeated rows are reported once. No rows give no rows. Extra
-    columns are ignored.
+    A text that is null, empty or shares no word with an example has no neighbours and gets the lowest score, and a
+    long one is read whole. Equally near examples are told apart by their texts. Null labels are ignored, and without
+    any examples all scores are 0. A row without an id is scored but is no example. Repeated rows are reported once.
+    No rows give no rows. Extra columns are ignored.
     """
     examples = settle(_without_copies(labelled_examples(docs, labels, "toxic", settings.max_examples)))
-    vocabulary = settle(select_terms(examples, settings))
-    corpus = settle(_term_counts(docs.select(row_key(), "text"), vocabulary, settings.stem_length))
-    idf = _inverse_frequencies(corpus, vocabulary.count())
-
-    known = _vectors(_term_counts(examples, vocabulary, settings.stem_length), idf)
-    postings = F.sum(F.size("terms")).over(Window.orderBy("copy_key").rowsBetween(Window.unboundedPreceding, 0))
-    known = settle(known.withColumn("postings", postings).where(F.col("postings") <= settings.max_postings))
-    index, named = _build_index(known, len(idf))
+    known = _within_index(examples, settings)
+    search = _prepare_search(docs, known, select_terms(examples, settings), settings)
 
     # Each example is voted on by the others, which shows what a vote is worth.
     others = F.slice(F.filter("evidence", lambda example: example.doc_id != F.col("doc_id")), 1, settings.neighbours)
-    votes = _with_evidence(known, index, named, settings.neighbours + 1).select(_vote(others), "label").collect()
-    slope, intercept = fit_calibration(*np.array(sorted(votes), float).reshape(len(votes), 2).T)
+    votes = known.withColumn("evidence", search.evidence(settings.neighbours + 1)).select(_vote(others), "label")
+    slope, intercept = fit_calibration(*np.array(sorted(votes.collect()), float).reshape(-1, 2).T)
 
-    judged = _with_evidence(_vectors(corpus, idf), index, named, settings.neighbours)
+    judged = docs.select(row_key(), search.evidence(settings.neighbours).alias("evidence")).dropDuplicates(["row_key"])
     score = 1 / (1 + F.exp(-slope * _vote(F.col("evidence")) - intercept))
     return judged.select("row_key", "row_key.doc_id", score.alias("score"), "evidence")
 
 
 def select_terms(examples: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> DataFrame:
-    """Each ``term`` that goes with a true ``label`` of the examples' ``text``, and its ``number`` from 1.
+    """Each ``term`` that goes with a true ``label`` of the examples' ``text``, with the ``ratio`` that shows it.
 
     Terms are ranked by the log-likelihood ratio of their share of toxic texts against the overall share. By the
     Chernoff bound, an unrelated term reaches a ratio r with a probability of at most exp(-r). A stem counts once
@@ -108,9 +124,7 @@ def select_terms(examples: DataFrame, settings: ToxicitySettings = ToxicitySetti
     ratio = part(toxic, overall) + part(clean, 1 - overall)
     is_strong = toxic / overall >= settings.min_odds_ratio * clean / (1 - overall)
     is_certain = ratio >= log(max(counts.count(), 1) / settings.chance_terms)
-    telling = counts.where(is_strong & is_certain).withColumn("ratio", ratio)
-    best = telling.orderBy(F.desc("ratio"), "term").limit(settings.max_terms)
-    return best.select("term", F.row_number().over(Window.orderBy(F.desc("ratio"), "term")).alias("number"))
+    return counts.where(is_strong & is_certain).select("term", ratio.alias("ratio"))
 
 
 def fit_calibration(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -130,12 +144,16 @@ def fit_calibration(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float
     return float(fitted[0]), float(fitted[1])
 
 
+def _lowered() -> Column:
+    return F.lower(F.make_valid_utf8(whole_text()))
+
+
 def _words() -> Column:
-    return words(F.lower(whole_text()), _WORD)
+    return words(_lowered(), f"[{WORD_CHARACTERS}]+")
 
 
 def _stem(word: Column, length: int) -> Column:
-    return F.when(F.length(word) > length, F.concat(F.substring(word, 1, length), F.lit("-")))
+    return F.when(F.length(word) > length, F.concat(F.substring(word, 1, length), F.lit(STEM_MARK)))
 
 
 def _stems(found: Column, length: int) -> Column:
@@ -150,8 +168,9 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     """
 
     def phrases(found: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(found) - 4, F.lit(1)))
-        return F.array_distinct(F.transform(starts, lambda start: F.xxhash64(F.slice(found, start, 5))))
+        starts = F.sequence(F.lit(0), F.greatest(F.size(found) - 5, F.lit(0)))
+        hashes = F.transform(starts, lambda start: F.xxhash64(*(F.get(found, start + skip) for skip in range(5))))
+        return F.array_distinct(hashes)
 
     def min_hash(seed: int) -> Column:
         return F.array_min(F.transform("phrases", lambda phrase: F.xxhash64(phrase, F.lit(seed))))
@@ -169,72 +188,62 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     return keyed.drop("phrases").join(copies.select("copy_key"), "copy_key", "anti")
 
 
-def _term_counts(texts: DataFrame, vocabulary: DataFrame, stem_length: int) -> DataFrame:
-    """The other columns of ``texts`` with ``counts``: each term's ``number`` and ``count``, the bulk included."""
-    keys = [name for name in texts.columns if name != "text"]
-    split = texts.select(*keys, _words().alias("words")).withColumn("n_words", F.size("words").cast("long"))
-    placed = split.select(*keys, "n_words", F.posexplode_outer("words").alias("position", "word"))
-    terms = placed.withColumn("term", F.explode(F.array("word", _stem(F.col("word"), stem_length))))
-    # The vocabulary has max_terms rows at most. A text's first word stays in any case, so that no text is lost.
-    hits = terms.join(F.broadcast(vocabulary), "term", "left").where("number > 0 OR coalesce(position, 0) = 0")
-    counted = hits.groupBy(*keys, "n_words", "number").agg(F.size(F.collect_set("position")).alias("count"))
-    entry = F.when(F.isnotnull("number"), F.struct("number", F.col("count").cast("long").alias("count")))
-    bulk = F.when(F.col("n_words") > 0, F.struct(F.lit(_BULK_TERM).alias("number"), F.col("n_words").alias("count")))
-    entries = F.array_compact(F.array_prepend(F.sort_array(F.collect_list(entry)), bulk))
-    return counted.groupBy(*keys, "n_words").agg(entries.alias("counts")).drop("n_words")
-
-
-def _inverse_frequencies(corpus: DataFrame, terms: int) -> list[float]:
-    """The smoothed inverse document frequency of each term number, among all documents with words."""
-    frequencies = np.zeros(terms + 1)
-    for number, count in corpus.select(F.explode("counts.number").alias("number")).groupBy("number").count().collect():
-        frequencies[number] = count
-    idf = 1 + np.log((1 + frequencies[_BULK_TERM]) / (1 + frequencies))
-    idf[_BULK_TERM] = _BULK_WEIGHT
-    return idf.tolist()
-
-
-def _vectors(counted: DataFrame, idf: list[float]) -> DataFrame:
-    """Replace ``counts`` by ``terms`` and their ``weights``: sublinear TF-IDF, scaled to unit length."""
-    idf_of = F.from_json(F.lit(str(idf)), "array<double>")
-    weights = F.transform("counts", lambda entry: (1 + F.log(entry["count"])) * idf_of[entry.number])
-
-    def to_unit_length(values: Column) -> Column:
-        length = F.sqrt(F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value * value))
-        return let(length, lambda divisor: F.transform(values, lambda value: value / divisor))
-
-    vector = {"terms": F.col("counts.number"), "weights": let(weights, to_unit_length)}
-    return with_columns_once(counted, vector).drop("counts")
-
-
-def _build_index(known: DataFrame, terms: int) -> tuple[BlockMaxIndex, pa.Table]:
-    """The index, with examples that have the same terms side by side, and each example's id and label."""
-    in_order = known.orderBy("terms", "copy_key")
-    table = in_order.select(F.col("doc_id").cast("long"), "label", "terms", "weights").toArrow()
-    index = BlockMaxIndex(list(_sparse_vectors(table["terms"], table["weights"])), terms)
-    return index, table.select(["doc_id", "label"]).combine_chunks()
-
-
-def _sparse_vectors(terms: pa.Array, weights: pa.Array) -> Iterator[SparseVector]:
-    return ((numbers.values.to_numpy(), values.values.to_numpy()) for numbers, values in zip(terms, weights))
-
-
-def _with_evidence(vectors: DataFrame, index: BlockMaxIndex, examples: pa.Table, count: int) -> DataFrame:
-    """Add the ``count`` nearest examples as ``evidence``. Most texts have no selected term, and share one search."""
-
-    def nearest_examples(terms: pa.Array, weights: pa.Array) -> pa.Array:
-        answers, found = {}, [(np.zeros(0, np.int64), np.zeros(0))]
-        for vector in _sparse_vectors(terms, weights):
-            key = vector[0].tobytes() + vector[1].tobytes()
-            if key not in answers:
-                answers[key] = index.nearest(vector, count)
-            found.append(answers[key])
-        numbers, cosines = map(np.concatenate, zip(*found))
-        fields = [*(column.combine_chunks() for column in examples.take(numbers).columns), pa.array(cosines)]
-        ends = np.cumsum([len(some) for some, _ in found], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(fields, fields=list(_EVIDENCE.value_type)))
-
-    return vectors.withColumn("evidence", F.arrow_udf(nearest_examples, from_arrow_type(_EVIDENCE))("terms", "weights"))
+def _within_index(examples: DataFrame, settings: ToxicitySettings) -> DataFrame:
+    """The examples that the index has room for, in the order of their hashes, each with its counted ``terms``."""
+
+    def of_slice(texts: pa.Array) -> pa.Array:
+        rows, terms, counts, is_stem = count_terms(texts, settings.stem_length)
+        return _as_lists(len(texts), rows, [counts, terms, is_stem], _TERMS)
+
+    def term_lists(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays(map(of_slice, in_slices(texts)))
+
+    counted = settle(examples.withColumn("terms", F.arrow_udf(term_lists, from_arrow_type(_TERMS))(_lowered())))
+    sizes = counted.selectExpr("copy_key", "size(array_remove(terms.is_stem, true)) AS postings")
+    filled = sizes.withColumn("postings", F.sum("postings").over(Window.orderBy("copy_key")))
+    # There are max_examples rows at most.
+    return counted.join(F.broadcast(filled.where(F.col("postings") <= settings.max_postings)), "copy_key", "semi")
+
+
+def _prepare_search(docs: DataFrame, known: DataFrame, telling: DataFrame, settings: ToxicitySettings) -> _Search:
+    """Index the examples. Those with one label and one commonest word, so of one language, lie side by side."""
+    in_order = known.orderBy("label", F.array_max("terms")["term"], "copy_key")
+    table = in_order.select(F.col("doc_id").cast("long"), "label", "terms").toArrow().combine_chunks()
+    counts, terms, is_stem = (field.to_numpy() for field in pc.list_flatten(table["terms"]).flatten())
+    counted = TermCounts(pc.list_parent_indices(table["terms"]).to_numpy(), terms, counts, is_stem)
+
+    indexed = known.select(F.explode("terms.term").alias("term")).distinct()
+    stressed = indexed.join(telling.select(F.xxhash64("term").alias("term")), "term").toArrow()["term"].to_numpy()
+    vocabulary = Vocabulary(np.union1d(terms[~is_stem], stressed), settings.stem_length)
+    term_weights = _inverse_frequencies(docs, vocabulary)
+    term_weights[vocabulary.numbers(stressed)] *= settings.emphasis
+    index = BlockMaxIndex(vocabulary.vectors(counted, len(table), term_weights), len(vocabulary.terms))
+    return _Search(vocabulary, term_weights, index, table.select(["doc_id", "label"]))
+
+
+def _inverse_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+    """The smoothed inverse frequency of each term among the documents with words, and lastly of an unknown word."""
+    unknown = len(vocabulary.terms)
+
+    def task_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The documents that have each term, and under the number after the last, those that have any."""
+        totals = np.zeros(unknown + 1, np.int64)
+        for texts in (texts for batch in batches for texts in in_slices(batch[0])):
+            counted = count_terms(texts, vocabulary.stem_length)
+            totals[:-1] += np.bincount(vocabulary.numbers(counted.terms), minlength=unknown + 1)[:-1]
+            totals[-1] += np.count_nonzero(np.diff(counted.rows, prepend=-1))
+        yield pa.record_batch({"number": np.flatnonzero(totals), "count": totals[totals > 0]})
+
+    partial_counts = docs.select(_lowered().alias("text")).mapInArrow(task_counts, "number bigint, count bigint")
+    numbers, counts = partial_counts.groupBy("number").sum("count").toArrow().columns
+    frequencies = np.bincount(numbers.to_numpy(), counts.to_numpy(), unknown + 1)
+    return 1 + np.log((1 + frequencies[-1]) / (1 + np.append(frequencies[:-1], 1)))
+
+
+def _as_lists(size: int, rows: np.ndarray, fields: list, kind: pa.ListType) -> pa.Array:
+    """``size`` lists of structs, from their entries' ascending ``rows`` and their ``fields``."""
+    entries = pa.StructArray.from_arrays(fields, fields=list(kind.value_type))
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(size + 1)).astype(np.int32), entries)
 
 
 def _vote(evidence: Column) -> Column:

@@ -1,11 +1,13 @@
 """Nearest labelled examples and their votes. The rude words are made up for the tests."""
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from hazegrid.llm.block_max import BlockMaxIndex
+from hazegrid.llm.block_max import BlockMaxIndex, SparseRows
 from hazegrid.llm.toxicity import ToxicitySettings, fit_calibration, score_toxicity, select_terms
 from tests.building import frame, rows_of, values_of
 from tests.llm.building import ODD_ROWS, corpus, odd_documents, prose, table, with_clashing_columns
@@ -20,27 +22,26 @@ def text(number: int) -> str:
     return f"{prose(number)} {', '.join(random.Random(number).sample(RUDE_WORDS, 0 if number % 5 else 2))}"
 
 
-def sparse(dense: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.flatnonzero(dense), dense[dense > 0]
+def sparse(dense: np.ndarray) -> SparseRows:
+    return SparseRows(len(dense), *np.nonzero(dense), dense[dense > 0])
 
 
 @pytest.mark.parametrize(("size", "block_size", "k"), [(0, 4, 3), (3, 4, 9), (500, 8, 1), (500, 64, 10)])
 def test_the_index_finds_what_brute_force_finds_ties_included(size, block_size, k):
     draw = np.random.default_rng(size)
-    vectors = draw.integers(1, 4, (size + 60, 30)) * (draw.random((size + 60, 30)) < 0.12) / 7
-    index = BlockMaxIndex([sparse(vector) for vector in vectors[:size]], 30, block_size)
-    for query in vectors[size:]:
+    vectors = draw.integers(1, 4, (size + 60, 30)) * (draw.random((size + 60, 30)) < np.linspace(0, 0.24, 30)) / 7
+    asked, numbers, found = BlockMaxIndex(sparse(vectors[:size]), 30, block_size).nearest(sparse(vectors[size:]), k)
+    for place, query in enumerate(vectors[size:]):
         scores = (vectors[:size] @ query).round(10)
         best = [number for number in np.argsort(-scores, kind="stable")[:k] if scores[number] > 0]
-        numbers, found = index.nearest(sparse(query), k)
-        assert numbers.tolist() == best and np.allclose(found, scores[best])
+        assert numbers[asked == place].tolist() == best and np.allclose(found[asked == place], scores[best])
 
 
 def test_blocks_that_cannot_matter_are_never_opened(monkeypatch):
-    index = BlockMaxIndex([sparse(np.array([weight])) for weight in np.linspace(0.01, 1, 1000)], 1, block_size=10)
-    opened, score_blocks = [], index.score_blocks
-    monkeypatch.setattr(index, "score_blocks", lambda query, some: opened.extend(some) or score_blocks(query, some))
-    assert index.nearest(sparse(np.ones(1)), 3)[0].tolist() == [999, 998, 997] and len(opened) <= 4
+    index = BlockMaxIndex(sparse(np.linspace(0.01, 1, 1000)[:, None]), 1, block_size=10)
+    opened, open_block = [], index.open_block
+    monkeypatch.setattr(index, "open_block", lambda block, weights: opened.append(block) or open_block(block, weights))
+    assert index.nearest(sparse(np.ones((1, 1))), 3)[1].tolist() == [999, 998, 997] and opened == [99]
 
 
 def test_calibration_recovers_a_logistic_curve_and_never_falls():
@@ -54,7 +55,8 @@ def test_calibration_recovers_a_logistic_curve_and_never_falls():
 
 def test_the_most_telling_terms_are_selected():
     examples = frame("text string, label boolean", [(text(number), number % 5 == 0) for number in range(200)])
-    selected = values_of(select_terms(examples, ToxicitySettings(max_terms=6)), "term")
+    ranked = select_terms(examples, ToxicitySettings(stem_length=6)).orderBy("ratio", ascending=False)
+    selected = values_of(ranked.limit(6), "term")
     assert selected == sorted([*RUDE_WORDS, "wazzoc-", "fopdoo-"])
 
 
@@ -70,22 +72,64 @@ def test_unseen_texts_are_scored_with_evidence():
     assert empty[1:] == (min(score for _, score, _ in scored), [])
 
 
-def test_cosines_are_those_of_tf_idf_over_the_whole_corpus():
-    docs = corpus(*(f"zonk w{number}" for number in range(4)), *(f"x{number}" for number in range(8)), "zonk zonk y")
-    labels = table("labels", [(number, None, int(number < 4)) for number in range(12)])
-    scored = score_toxicity(docs, labels, ToxicitySettings(neighbours=1, max_terms=1))
-    idf = 1 + np.log(14 / 6)
-    example, query = np.array([[0.3 * (1 + np.log(2)), idf], [0.3 * (1 + np.log(3)), (1 + np.log(2)) * idf]])
-    ((nearest,),) = values_of(scored.where("doc_id = 12"), "evidence")
-    assert nearest["cosine"] == pytest.approx(example @ query / np.linalg.norm(example) / np.linalg.norm(query))
+def test_evidence_and_scores_are_those_of_a_dense_search_over_the_whole_corpus():
+    texts = [*map(text, range(400)), "Zonk, zonk: néver-seen wazzockery! " + prose(1000)]
+    is_rude = np.arange(300) % 5 == 0
+    telling = set(values_of(select_terms(frame("text string, label boolean", list(zip(texts, is_rude.tolist())))), "term"))
+    found = [re.findall(r"\w+", one.lower()) for one in texts]
+    stems = ([f"{word[:7]}-" for word in own if len(word) > 7] for own in found)
+    counts = [Counter([*own, *filter(telling.__contains__, more)]) for own, more in zip(found, stems)]
+    terms = sorted(set().union(*counts))
+    tf = np.array([[own[term] for term in terms] for own in counts])
+    idf = 1 + np.log(402 / (1 + np.where(tf[:300].any(axis=0), (tf > 0).sum(axis=0), 1)))
+    vectors = (tf > 0) * (1 + np.log(np.maximum(tf, 1))) * idf * [9 if term in telling else 1 for term in terms]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = vectors @ vectors[:300].T
+
+    def votes(nearest: np.ndarray) -> np.ndarray:
+        weights = 1 / (1.05 - np.take_along_axis(cosines[: len(nearest)], nearest, 1))
+        return np.average(is_rude[nearest], 1, weights)
+
+    ranked = np.argsort(-cosines, axis=1)
+    slope, intercept = fit_calibration(votes(ranked[:300, 1:8]), is_rude)
+    labels = table("labels", [(number, None, int(label)) for number, label in enumerate(is_rude)])
+    scored = rows_of(score_toxicity(corpus(*texts), labels, ToxicitySettings(emphasis=9)), "doc_id", "score", "evidence")
+    assert [row[1] for row in scored] == pytest.approx(1 / (1 + np.exp(-slope * votes(ranked[:, :7]) - intercept)))
+    for (number, _, evidence), nearest in zip(scored, ranked[:, :7]):
+        assert [example["doc_id"] for example in evidence] == nearest.tolist()
+        assert [example["cosine"] for example in evidence] == pytest.approx(cosines[number, nearest])
+    assert cosines[301:400:5].max() < 0.3
+
+
+def test_every_telling_term_counts_however_many_there_are():
+    def words_of(family: int) -> str:
+        return " ".join(f"z{family}x{member}" for member in range(60))
+
+    texts = [f"{words_of(number // 10)} {prose(number, 30)}" for number in range(1000)]
+    texts += [*(prose(number, 6) for number in range(1000, 3000)), *(f"z{family}x7" for family in range(100))]
+    labels = table("labels", [(number, None, int(number < 1000)) for number in range(3000)])
+    examples = frame("text string, label boolean", [(one, one[0] == "z") for one in texts[:3000]])
+    assert select_terms(examples).where("term LIKE 'z%'").count() >= 6000
+    assert min(values_of(score_toxicity(corpus(*texts), labels).where("doc_id >= 3000"), "score")) > 0.9
+
+
+def test_equally_near_examples_are_chosen_by_their_texts_and_not_by_their_ids():
+    def chosen(texts: list[str]) -> list[str]:
+        labels = table("labels", [(number, None, 0) for number in range(len(texts))])
+        (evidence,) = values_of(score_toxicity(corpus(*texts, "shared"), labels).where("doc_id = 20"), "evidence")
+        return [texts[example["doc_id"]] for example in evidence]
+
+    texts = [f"shared own{number}" for number in range(20)]
+    assert chosen(texts) == chosen(texts[::-1])
 
 
 def test_copies_are_one_example_but_texts_that_share_a_passage_are_not():
     different = [f"{prose(1000)}\n{prose(number, 40)}" for number in range(20)]
     copies = [prose(2000, 200)] * 2 + [f"{prose(2000, 200)} {word}" for word in RUDE_WORDS]
-    docs = corpus(*different, *copies, copies[0])
+    docs = corpus(*different, *copies, copies[0], f"{different[0]} {copies[0]}")
     labels = table("labels", [(number, None, int(number == 26)) for number in range(27)])
-    (evidence,) = values_of(score_toxicity(docs, labels, ToxicitySettings(neighbours=27)).limit(1), "evidence")
+    scored = score_toxicity(docs, labels, ToxicitySettings(neighbours=27))
+    (evidence,) = values_of(scored.where("doc_id = 27"), "evidence")
     *kept, copy, relabelled = sorted(example["doc_id"] for example in evidence)
     assert kept == list(range(20)) and 20 <= copy < 26 and relabelled == 26
 
