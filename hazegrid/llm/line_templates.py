@@ -2,12 +2,10 @@
 
 Every line is parsed down a tree of fixed depth, as in He et al., "Drain: An Online Log Parsing Approach with Fixed
 Depth Tree" (2017). Tokens that are plainly variable are masked, and the token count and the leading tokens choose
-a leaf. Within the leaf, every further token at its position is a field. The line keeps the fields that are commonest
-among the leaf's distinct lines, as many as the similarity threshold demands, and the others are generalised. Lines
-that keep the same fields have one template. Lines that vary in ever different places keep different fields, so a
-template also joins that of a line which shares a rare field with it and proves similar token by token. This takes
-the place of Drain's line-by-line search of a leaf, so the result does not depend on the order of lines, and no leaf
-has to fit in a task.
+a leaf. Within the leaf, every further token at its position is a field, and two lines are similar if enough of their
+fields agree. A template is all the lines that a chain of similar ones connects; the fields in which they differ are
+its variables. Drain searches a leaf line by line. Here similar lines meet in a join on their rarest fields, which
+misses none, so the result does not depend on the order of lines, and no leaf has to fit in a task.
 """
 
 from dataclasses import dataclass
@@ -21,6 +19,9 @@ from hazegrid.primitives.execution import lookup_table, with_columns_once
 
 WILDCARD = "<*>"
 
+# The lines that hold one field are compared in chunks of about this many a side. It affects speed only.
+_CHUNK_LINES = 256
+
 # Numbers, dates, addresses and links: any token that holds a digit, an at sign or a URL scheme.
 _VARIABLE_PART = "[0-9@]|://"
 
@@ -48,8 +49,8 @@ def drop_recurring_lines(
     Lines end at line feeds, and the remaining ones keep their order and spelling.
 
     Null and empty texts stay as they are, blank lines always stay, and long texts are parsed whole. Repeats
-    within a document count once, and so do repeated rows, which all get the same result. Equally common fields
-    are kept from the left. Rows without an id come last. No rows give no rows. Extra columns are kept, but those
+    within a document count once, and so do repeated rows, which all get the same result. Rows without an id come
+    last, and rows that share one go by a hash of their cells. No rows give no rows. Extra columns are kept, but those
     named like the two new ones are replaced.
     """
     is_dropped = F.col("row_key") != F.col("first_key") if keep_first else F.lit(True)
@@ -70,7 +71,8 @@ def drop_recurring_lines(
 def recurring_templates(docs: DataFrame, min_documents: int = 2, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """What :func:`drop_recurring_lines` acts on: each ``template`` with the number of its ``documents``.
 
-    A template is written as its tokens, with ``<*>`` wherever its lines differ.
+    A template is written as its tokens, with ``<*>`` wherever its lines differ. Null and empty texts have no lines,
+    long ones are parsed whole, and repeated rows count once. No rows give no rows. Extra columns are ignored.
     """
     recurring = _recurring_lines(docs, min_documents, tree).join(_tokenized_lines(docs), ["row_key", "line_no"])
     tokens = recurring.select("template", "documents", F.posexplode("tokens").alias("position", "token"))
@@ -143,48 +145,75 @@ def _shapes_to_compare(docs: DataFrame, parsed: DataFrame, tree: TemplateTree) -
 
 
 def _generalised(shapes: DataFrame) -> DataFrame:
-    """The ``template`` of every ``shape`` that shares enough fields with other shapes of its leaf."""
-    counted = settle(_kept_fields(shapes))
-    joined = _followed_to_ends(settle(_links(counted, shapes)))
-    return counted.join(joined, "kept", "left").selectExpr("shape", "coalesce(template, kept) AS template")
-
+    """The ``template`` of every ``shape`` that shares enough fields with other shapes of its leaf.
 
-def _kept_fields(shapes: DataFrame) -> DataFrame:
-    """For each ``shape`` with enough shared fields, the hash of those ``kept``, and the ``others`` to compare it to.
-
-    A similar line cannot agree only in fewer fields than are needed, so it has one of the remaining, rarer ones.
-    The others are the least shape that has each of those.
+    Shapes with the same commonest fields start in one template. Comparing each with the least holder of its rare
+    fields then joins most of the others, so that only a few pairs across templates remain to be tried.
+    """
+    counted = settle(_shared_fields(shapes))
+    holders = counted.select("shape", F.explode("rare").alias("field"))
+    templates = counted.select("shape", "template")
+    for pairs_among in (_pairs_with_least, _pairs_across_templates):
+        pairs = settle(pairs_among(settle(holders.join(templates, "shape"))).distinct())
+        # Both sides of the first join are stored, so adaptive execution can split a much wanted other.
+        compared = pairs.join(counted.selectExpr("shape AS other", "shared AS theirs"), "other").join(counted, "shape")
+        similar = compared.where("size(array_intersect(shared, theirs)) >= needed").select("shape", "other")
+        templates = _joined(templates, settle(similar))
+    return templates
+
+
+def _shared_fields(shapes: DataFrame) -> DataFrame:
+    """For each ``shape`` with enough ``shared`` fields, a first ``template`` from the commonest, and the ``rare`` ones.
+
+    The rarest field in which two similar lines agree has all their other common fields before it, so both count it
+    as rare.
     """
-    fields = shapes.select("shape", "needed", F.posexplode("fields").alias("position", "field"))
-    holders = fields.groupBy("field").agg(F.count("*").alias("count"), F.min("shape").alias("least"))
-    ranked = F.struct((-F.col("count")).alias("rank"), "position", "field", "least")
+    fields = shapes.select("shape", "needed", F.explode("fields").alias("field"))
+    ranked = F.sort_array(F.collect_list(F.struct("count", "field")), asc=False)["field"]
     return (
-        fields.join(settle(holders.where("count > 1")), "field")
+        fields.join(lookup_table(fields.groupBy("field").count().where("count > 1")), "field")
         .groupBy("shape", "needed")
-        .agg(F.sort_array(F.collect_list(ranked)).alias("shared"))
+        .agg(ranked.alias("shared"))
         .where("size(shared) >= needed")
-        .selectExpr(
-            "shape",
-            "xxhash64(sort_array(slice(shared.field, 1, needed))) AS kept",
-            "array_except(slice(shared.least, needed, size(shared)), array(shape)) AS others",
-        )
+        .selectExpr("*", "xxhash64(slice(shared, 1, needed)) AS template", "slice(shared, needed, size(shared)) AS rare")
     )
 
 
-def _links(counted: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Link each ``kept`` hash to a ``template``: that of the most similar of its least shape's others, if any is."""
-    leaders = counted.join(counted.groupBy("kept").agg(F.min("shape").alias("shape")).drop("kept"), "shape")
-    pairs = leaders.join(shapes, "shape").select("kept", "needed", "fields", F.explode("others").alias("other"))
-    others = counted.join(shapes, "shape").selectExpr("shape AS other", "kept AS other_kept", "fields AS other_fields")
-    compared = pairs.join(others, "other").withColumn("agreeing", F.size(F.array_intersect("fields", "other_fields")))
-    best = F.max(F.struct("agreeing", "other_kept"))["other_kept"]
-    return compared.where("agreeing >= needed").groupBy("kept").agg(best.alias("template"))
+def _pairs_with_least(holders: DataFrame) -> DataFrame:
+    least = holders.groupBy("field").agg(F.min("shape").alias("other"), F.min_by("template", "shape").alias("its"))
+    return holders.join(settle(least), "field").where("template != its").select("shape", "other")
+
+
+def _pairs_across_templates(holders: DataFrame) -> DataFrame:
+    """Every two holders of a field that have different templates. Its largest template is not paired with itself."""
+    sizes = holders.groupBy("field", "template").count()
+    mixed = sizes.groupBy("field").agg(
+        F.max(F.struct("count", "template")).alias("largest"), F.sum("count").alias("holders")
+    ).where("holders > largest.count")
+    chunked = mixed.selectExpr("field", "largest.template AS largest", f"holders div {_CHUNK_LINES} + 1 AS chunks")
+    listed = holders.join(settle(chunked), "field")
+    placed = listed.selectExpr("*", "pmod(shape, chunks) AS own", "explode(sequence(0, chunks - 1)) AS met")
+    others = placed.selectExpr("field", "met AS own", "own AS met", "shape AS other", "template AS its")
+    pairs = placed.where("template != largest").join(others, ["field", "own", "met"])
+    return pairs.where("its = largest OR its < template").select("shape", "other")
+
+
+def _joined(templates: DataFrame, similar: DataFrame) -> DataFrame:
+    """Join the templates of every similar ``shape`` and ``other``, by pointing each at its least neighbour in turn."""
+    while not similar.isEmpty():
+        ends = similar.join(templates, "shape").join(templates.toDF("other", "its"), "other").where("template != its")
+        ends = settle(ends.selectExpr("shape", "other", "greatest(template, its) AS old", "least(template, its) AS new"))
+        links = settle(ends.groupBy("old").agg(F.min("new").alias("new")))
+        renamed = templates.toDF("shape", "old").join(_followed_to_ends(links), "old", "left")
+        templates = settle(renamed.selectExpr("shape", "coalesce(new, old) AS template"))
+        similar = ends.join(links, ["old", "new"], "anti").select("shape", "other")
+    return templates
 
 
 def _followed_to_ends(links: DataFrame) -> DataFrame:
-    """Point each link at the end of its chain. Links lead to lesser shapes, so chains end; each pass halves them."""
+    """Point each link at the end of its chain. Links lead to lesser numbers, so chains end; each pass halves them."""
     while True:
-        hops = settle(links.join(links.toDF("template", "further"), "template", "left"))
+        hops = settle(links.join(links.toDF("new", "further"), "new", "left"))
         if hops.where("further IS NOT NULL").isEmpty():
             return links
-        links = hops.selectExpr("kept", "coalesce(further, template) AS template")
+        links = hops.selectExpr("old", "coalesce(further, new) AS new")

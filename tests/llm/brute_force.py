@@ -181,3 +181,29 @@ def weighted_simhash(text: str | None, width: int = 5) -> int:
     counts = Counter(spark_hash(*tokens[start : start + width]) for start in starts)
     hashes, weights = np.array(list(counts), np.uint64), np.array([n.bit_length() for n in counts.values()], int)
     return sum(1 << bit for bit in range(64) if np.where(hashes & np.uint64(1 << bit), weights, -weights).sum() > 0)
+
+
+def without_recurring_lines(texts: dict[int, str | None]) -> dict[int, str | None]:
+    """Compare all pairs of lines in every leaf, and keep each template in its first document only."""
+
+    def shape(line: str) -> tuple[str, ...]:
+        masked = tuple("<*>" if re.search("[0-9@]|://", token) else token for token in words(line))
+        return masked if set(masked) - {"<*>"} else tuple(words(line))
+
+    lines = {doc_id: [(line, shape(line)) for line in (text or "").split("\n")] for doc_id, text in texts.items()}
+    leaves, owners = defaultdict(dict), {}
+    for doc_id in sorted(texts):
+        for _, tokens in lines[doc_id]:
+            leaves[len(tokens), tokens[:2]].setdefault(tokens, doc_id)
+    for (length, _), firsts in leaves.items():
+        shapes, cells = list(firsts), np.array([list(map(hash, tokens)) for tokens in firsts])
+        for start, doc_id in enumerate(firsts.values()):
+            waiting = [start]
+            while waiting:
+                if shapes[place := waiting.pop()] not in owners:
+                    owners[shapes[place]], agreeing = doc_id, (cells == cells[place]).sum(axis=1)
+                    waiting += np.flatnonzero(10 * agreeing >= 7 * length).tolist()
+    return {
+        doc_id: text and "\n".join(line for line, tokens in lines[doc_id] if not tokens or owners[tokens] == doc_id)
+        for doc_id, text in texts.items()
+    }

@@ -3,10 +3,13 @@
 import random
 from collections.abc import Collection
 
+import numpy as np
 import pytest
 
+from hazegrid.llm import line_templates
 from hazegrid.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_templates
 from tests.building import rows_of, values_of
+from tests.llm import brute_force
 from tests.llm.building import ODD_ROWS, corpus, documents, in_order, odd_documents, prose, with_clashing_columns
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -78,6 +81,30 @@ def test_long_lines_may_each_vary_in_other_places(both_paths):
     assert texts_left(texts) == [texts[0], *[""] * 29]
 
 
+def crowded_leaf(size: int, length: int, changed: int) -> list[str]:
+    """Lines of one leaf with Zipf-like words. The last twentieth are twins of the first, with some words changed."""
+    draw, vocabulary = np.random.default_rng(size), np.array(sorted(set(prose(0, 20_000).split())))
+    shares = 1 / np.arange(1, len(vocabulary) + 1)
+    lines = draw.choice(vocabulary, (size, length - 2), p=shares / shares.sum())
+    for twin, original in zip(lines[-size // 20 :], lines):
+        same = draw.permutation(length - 2)[changed:]
+        twin[same] = original[same]
+    return [" ".join(["So", "then", *line]) for line in lines]
+
+
+@pytest.mark.parametrize(("size", "length", "changed"), [(9000, 20, 6), (3000, 5, 1)])
+def test_a_crowded_leaf_loses_no_link(monkeypatch, size, length, changed):
+    monkeypatch.setattr(line_templates, "_CHUNK_LINES", 16)
+    texts = crowded_leaf(size, length, changed)
+    expected = list(brute_force.without_recurring_lines(dict(enumerate(texts))).values())
+    assert texts_left(texts) == expected and set(expected[-size // 20 :]) == {""}
+
+
+def test_templates_of_odd_rows():
+    docs = odd_documents().union(with_clashing_columns(documents([(9, prose(1))])))
+    assert rows_of(recurring_templates(docs)) == [(prose(1), 2)] and rows_of(recurring_templates(corpus())) == []
+
+
 def test_odd_rows():
     docs = odd_documents().union(with_clashing_columns(documents([(9, f"{prose(1)}\r\nown\r\n")])))
     cleaned = drop_recurring_lines(docs)

@@ -66,7 +66,7 @@ def test_interleaved_shards(run_natively, texts):
 
 def test_template_line_dedup(run_natively, texts):
     found, owners = rows_of(run_natively(queries.template_line_dedup), "doc_id", "text", "n_dropped_lines"), {}
-    assert [doc_id for doc_id, *_ in found] == list(texts)
+    assert [row[:2] for row in found] == list(brute_force.without_recurring_lines(texts).items())
     for doc_id, text, dropped in found:
         old_lines = iter((texts[doc_id] or "").split("\n"))
         assert (text == texts[doc_id]) == (dropped == 0)
