@@ -30,8 +30,8 @@ _SMOOTHING = 0.01
 # One word's evidence against a candidate is limited to this many nats, so that a name or a typo starts no span.
 _MAX_WORD_EVIDENCE = 8.0
 
-# Tasks work on about this many bytes of text at a time.
-_SLICE_BYTES = 2**20
+# Tasks work on about this many bytes of text at a time, for this many languages. With more, they take less text.
+_SLICE_BYTES, _LANGUAGES_AT_ONCE = 2**20, 32
 
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64(), "lang": pa.string()})
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "spans": pa.list_(_SPAN)})
@@ -39,35 +39,41 @@ _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "spans
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``languages``, commonest first, with a row each of n-gram ``log_probabilities`` and of usable ``scripts``."""
+    """The ``languages``, commonest first. Each has its seen n-gram buckets with their ``shares``, and usable ``scripts``."""
 
     languages: list[str]
-    log_probabilities: np.ndarray
+    hash_bits: int
+    shares: list[tuple[np.ndarray, np.ndarray]]
     scripts: np.ndarray
 
+    def log_probabilities(self, language: int) -> np.ndarray:
+        """A language's smoothed value for every bucket. Bucket 0, which is for non-letters, counts for nothing."""
+        (seen, shares), unseen = self.shares[language], _SMOOTHING / 2**self.hash_bits
+        table = np.full(2**self.hash_bits, np.log(unseen), np.float32)
+        table[0], table[seen] = 0, np.log((1 - _SMOOTHING) * shares + unseen)
+        return table
 
-def train_language_model(docs: DataFrame, hash_bits: int = 16, max_languages: int = 256) -> LanguageModel:
-    """Count the n-grams and scripts of every ``text`` that has a ``lang``.
 
-    The model holds ``2 ** hash_bits`` numbers per language whatever the size of the corpus, and more than
-    ``max_languages`` are refused. Texts without letters teach nothing, and repeated rows each count.
+def train_language_model(docs: DataFrame, hash_bits: int = 16) -> LanguageModel:
+    """Count the n-grams and scripts of every ``text`` that has a ``lang``, for any number of languages.
+
+    The model holds only the buckets that a language was seen to use: few for a rare label, and never more than
+    ``2 ** hash_bits`` whatever the size of the corpus. Texts without letters teach nothing, and repeated rows each count.
     """
     labelled = docs.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), _valid_text().alias("text"))
-    if labelled.select("lang").distinct().count() > max_languages:
-        raise ValueError(f"The documents name more than {max_languages} languages.")
     partial_counts = labelled.mapInArrow(partial(_count_features, hash_bits), "lang string, feature int, count bigint")
-    table = partial_counts.groupBy("lang", "feature").agg(F.sum("count").alias("count")).toArrow()
-    sizes = table.group_by("lang").aggregate([("count", "sum")])
-    languages = sizes.sort_by([("count_sum", "descending"), ("lang", "ascending")])["lang"].to_pylist()
+    counts = partial_counts.groupBy("lang", "feature").agg(F.sum("count").alias("count"))
+    seen = F.collect_list(F.struct("feature", "count")).alias("seen")
+    table = counts.groupBy("lang").agg(F.sum("count").alias("size"), seen).toArrow()
+    table = table.sort_by([("size", "descending"), ("lang", "ascending")])
 
-    buckets = 2**hash_bits
-    features = np.zeros((len(languages), buckets + len(SCRIPTS)))
-    rows = pc.index_in(table["lang"], pa.array(languages, pa.string())).to_numpy()
-    features[rows, table["feature"].to_numpy()] = table["count"].to_numpy()
-    grams, letters = (part / part.sum(axis=1, keepdims=True) for part in np.split(features, [buckets], axis=1))
-    log_probabilities = np.log((1 - _SMOOTHING) * grams + _SMOOTHING / buckets).astype(np.float32)
-    log_probabilities[:, 0] = 0
-    return LanguageModel(languages, log_probabilities, letters >= _MIN_SCRIPT_SHARE)
+    shares, scripts = [], np.zeros((len(table), len(SCRIPTS)), bool)
+    for usable, entries in zip(scripts, table["seen"]):
+        features, sizes = (field.to_numpy() for field in entries.values.flatten())
+        is_gram = features < 2**hash_bits
+        shares.append((features[is_gram], (sizes[is_gram] / sizes[is_gram].sum()).astype(np.float32)))
+        usable[features[~is_gram] - 2**hash_bits] = sizes[~is_gram] >= _MIN_SCRIPT_SHARE * sizes[~is_gram].sum()
+    return LanguageModel(table["lang"].to_pylist(), hash_bits, shares, scripts)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float = 14.0) -> DataFrame:
@@ -85,7 +91,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
 
     def predict(texts: pa.Array) -> pa.Array:
         predictions = [(UNDETERMINED, 0.0, [])] * len(texts)
-        for places, some in _slices(texts) if model.languages else ():
+        for places, some in _slices(texts, len(model.languages)) if model.languages else ():
             for number, prediction in _predict(model, switch_penalty, Words.of(some)):
                 predictions[places[number]] = prediction
         return pa.array(predictions, _PREDICTION)
@@ -97,10 +103,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
 def score_words(model: LanguageModel, words: Words) -> np.ndarray:
     """Languages by words: the log-likelihood relative to the word's best candidate, or minus infinity for others."""
     candidates = model.scripts[:, words.scripts]
-    grams = words.grams(model.log_probabilities.shape[1].bit_length() - 1).astype(np.intp)
+    grams = words.grams(model.hash_bits).astype(np.intp)
     scores = np.zeros(candidates.shape, np.float32)
     for language in np.flatnonzero(candidates.any(axis=1)):
-        single, triple = model.log_probabilities[language].take(grams)
+        single, triple = model.log_probabilities(language).take(grams)
         scores[language] = np.add.reduceat(single + triple, words.starts)
     candidates |= ~candidates.any(axis=0)
     scores *= model.scripts.any(axis=0)[words.scripts]
@@ -142,9 +148,9 @@ def _valid_text() -> Column:
     return F.make_valid_utf8(whole_text())
 
 
-def _slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, list[str]]]:
+def _slices(texts: pa.Array, languages: int = 1) -> Iterator[tuple[np.ndarray, list[str]]]:
     """The texts in slices of bounded size, with their places. Those of a slice are alike in length."""
-    sizes = pc.binary_length(texts).to_numpy() + 1
+    sizes = (pc.binary_length(texts).to_numpy().astype(np.int64) + 1) * (1 + languages // _LANGUAGES_AT_ONCE)
     order = np.argsort(sizes, kind="stable")
     for places in np.split(order, np.flatnonzero(np.diff(sizes[order].cumsum() // _SLICE_BYTES)) + 1):
         yield places, texts.take(places).to_pylist()
@@ -153,16 +159,22 @@ def _slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, list[str]]]:
 def _count_features(hash_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's counts per language: first of the n-gram buckets, then of the letters of each script."""
     counts = {}
+
+    def handed_over(language: pa.Scalar) -> pa.RecordBatch:
+        features = counts.pop(language)
+        seen = np.flatnonzero(features).astype(np.int32)
+        return pa.record_batch({"lang": pa.repeat(language, len(seen)), "feature": seen, "count": features[seen]})
+
     for batch in batches:
         for language in pc.unique(batch["lang"]):
             for _, texts in _slices(batch["text"].filter(pc.equal(batch["lang"], language))):
                 words = Words.of(texts)
                 grams = np.bincount(words.grams(hash_bits).ravel(), minlength=2**hash_bits)
                 letters = np.bincount(words.scripts, words.ends - words.starts, len(SCRIPTS)).astype(np.int64)
-                counts[language] = counts.get(language, 0) + np.concatenate([[0], grams[1:], letters])
-    for language, features in counts.items():
-        seen = np.flatnonzero(features).astype(np.int32)
-        yield pa.record_batch({"lang": pa.repeat(language, len(seen)), "feature": seen, "count": features[seen]})
+                counts[language] = counts.pop(language, 0) + np.concatenate([[0], grams[1:], letters])
+            if len(counts) > _LANGUAGES_AT_ONCE:
+                yield handed_over(next(iter(counts)))
+    yield from map(handed_over, list(counts))
 
 
 def _predict(model: LanguageModel, penalty: float, words: Words) -> Iterator[tuple[int, tuple]]:

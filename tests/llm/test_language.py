@@ -1,6 +1,9 @@
 """Scripts, the Viterbi labelling and whole predictions. The three languages are made up for the tests."""
 
-from itertools import product
+import random
+from collections import Counter
+from itertools import groupby, product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -83,7 +86,41 @@ def test_odd_rows(spark):
     assert rows_of(found.where("score BETWEEN 0 AND 1"), "doc_id", "lang_pred") == expected
 
 
-def test_no_rows_and_too_many_languages(model):
+def test_no_rows(model):
     assert predictions(model) == [] and predictions(train_language_model(corpus()), "text") == [("und", 0, [])]
-    with pytest.raises(ValueError, match="more than 1 languages"):
-        train_language_model(documents([(0, "a", "x"), (1, "b", "y")]), max_languages=1)
+
+
+def test_three_hundred_languages_are_told_apart(spark):
+    def sample(language: int, seed: int) -> str:
+        draw = random.Random(language)
+        return prose(seed, 60, ["".join(draw.choices(ascii_lowercase, k=3)) for _ in range(6)])
+
+    model = train_language_model(documents((number, sample(number, 0), f"tag-{number}") for number in range(300)))
+    found = predictions(model, *(sample(number, 1) for number in range(300)))
+    assert [name for name, *_ in found] == [f"tag-{number}" for number in range(300)]
+
+
+def test_whole_predictions_are_those_of_plain_counts_and_of_all_labellings(spark):
+    def buckets(word: str) -> list[int]:
+        return [bucket for bucket in Words.of([word]).grams(16).ravel() if bucket]
+
+    training = {name: written_in(name, 0, size) for name, size in (("one", 400), ("two", 200))}
+    counts = [Counter(bucket for word in text.split() for bucket in buckets(word)) for text in training.values()]
+
+    def word_scores(word: str) -> np.ndarray:
+        logs = np.array([sum(np.log(0.99 * own[b] / own.total() + 0.01 / 2**16) for b in buckets(word)) for own in counts])
+        return np.maximum(logs - logs.max(), -8)
+
+    def predict(text: str) -> tuple:
+        scores, sizes = np.array(list(map(word_scores, text.split()))), list(map(len, text.split()))
+        paths = product(range(2), repeat=len(sizes))
+        best = np.array(max(paths, key=lambda path: np.choose(path, scores.T).sum() - 14 * np.abs(np.diff(path)).sum()))
+        main = (shares := np.bincount(best, sizes, 2) / sum(sizes)).argmax()
+        likelihoods = np.exp(scores[best == main].sum(axis=0))
+        score = pytest.approx(shares[main] * likelihoods[main] / likelihoods.sum(), rel=1e-4)
+        return list(training)[main], score, [list(training)[label] for label, _ in groupby(best)]
+
+    texts = [prose(seed, 1 + seed % 9, LANGUAGES["one"] + LANGUAGES["two"]) for seed in range(40)]
+    model = train_language_model(documents((0, text, name) for name, text in training.items()))
+    found = [(name, score, [span["lang"] for span in spans]) for name, score, spans in predictions(model, *texts)]
+    assert found == list(map(predict, texts))
