@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hazegrid.llm.mixing import cycled_weights, mix_sources, mixing_plan, source_targets
 from hazegrid.llm.prefix_sums import with_prefix_sums
+from hazegrid.llm.rows import uniform
 from hazegrid.session import MAX_GROUP_ROWS, overridden
 from tests.building import frame, rows_of, values_of
 from tests.llm import brute_force
@@ -85,3 +86,14 @@ def test_odd_rows(both_paths):
 
 def test_no_rows():
     assert mix_sources(corpus(), cycled_weights(corpus(), [1])).isEmpty()
+
+
+def test_the_draw_is_that_of_a_plain_walk_along_each_source():
+    rows = [(number, "word " * (number * number % 7), "en", ("a", "a", "b", None)[number % 4]) for number in range(200)]
+    plan = mixing_plan(documents(rows + rows[:9]), weights([("a", 1), ("b", 3), (None, 1)]), budget=1.2)
+    draws = uniform(0, "row_key", "copy"), uniform(0, "source")
+    drawn = rows_of(plan.select("source", "size", *draws, F.col("target") / F.col("source_size"), "copies"))
+    for _, line in groupby(drawn, key=lambda row: row[0]):
+        for place, (*_, offset, expected, copies) in enumerate(line):
+            assert copies == floor(offset + (place + 1) * expected) - floor(offset + place * expected)
+    assert len(drawn) == 209 and {row[-1] for row in drawn} == {0, 1, 2}
