@@ -31,9 +31,11 @@ from hazegrid.llm.warc_format import (
     http_payload,
     labelled_digest,
     scan_records,
+    with_folded_names,
 )
 from hazegrid.primitives.execution import lookup_table, materialize
 from hazegrid.session import shuffle_partitions
+from hazegrid.storage.folders import Folder
 
 _INDEX = pa.schema(
     {
@@ -106,7 +108,8 @@ def write_archive(
         F.length("payload").alias("payload_bytes"),
         F.when(~revisit, F.col("payload")).alias("payload"),
     )
-    index = records.mapInArrow(partial(_write_files, f"{path}/records", file_bytes), from_arrow_schema(_INDEX))
+    folder = Folder(pages.sparkSession, f"{path}/records").qualified()
+    index = records.mapInArrow(partial(_write_files, folder, file_bytes), from_arrow_schema(_INDEX))
     index.write.parquet(f"{path}/index")
     return read_index(pages.sparkSession, path)
 
@@ -114,7 +117,7 @@ def write_archive(
 def read_index(spark: SparkSession, path: str) -> DataFrame:
     """One row per record: ``page_id``, ``url``, ``record_type``, ``digest``, ``file``, ``offset`` and ``length``."""
     index = spark.read.schema(from_arrow_schema(_INDEX)).parquet(f"{path}/index")
-    return index.withColumn("file", F.concat(F.lit(f"{path}/records/"), "file"))
+    return index.withColumn("file", F.concat(F.lit(f"{Folder(spark, path).qualified()}/records/"), "file"))
 
 
 def index_archives(spark: SparkSession, path: str, max_record_bytes: int = 2**28) -> DataFrame:
@@ -240,7 +243,8 @@ def _write_files(folder: str, file_bytes: int, batches: Iterator[pa.RecordBatch]
 
 def _described(fields: dict[str, str], block: bytes) -> Row:
     """The fields that are read, as text. A response that states no digest gets that of its payload."""
-    record = {column: fields.get(name) for column, name in _READ_FIELDS.items()}
+    folded = with_folded_names(fields)
+    record = {column: folded.get(name.lower()) for column, name in _READ_FIELDS.items()}
     if record["record_type"] == "response" and not record["digest"]:
         record["digest"] = labelled_digest(http_payload(block))
     return record

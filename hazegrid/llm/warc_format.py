@@ -61,11 +61,16 @@ def labelled_digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def with_folded_names(fields: dict[str, str]) -> dict[str, str]:
+    """A record's fields under lower-case names, as the format ignores their case."""
+    return {name.lower(): value for name, value in fields.items()}
+
+
 def _parsed(record: bytes) -> tuple[dict[str, str], bytes]:
     head, _, rest = record.partition(_BLANK_LINE)
     version, *lines = head.decode(errors="replace").split("\r\n")
     fields = {name: value.removeprefix(" ") for name, _, value in (line.partition(":") for line in lines)}
-    length = int(fields.get("Content-Length", -1))
+    length = int(with_folded_names(fields).get("content-length", -1))
     if not version.startswith("WARC/") or length < 0 or rest[length:] != _BLANK_LINE:
         raise ValueError("These bytes are not exactly one WARC record.")
     return fields, rest[:length]

@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import re
 from datetime import datetime, timezone
+from http.client import parse_headers
 from pathlib import Path
 
 import pytest
@@ -63,7 +64,7 @@ def test_only_the_selected_records_are_read(spark, output):
     assert len(set(values_of(index, "file"))) > 5
     # Overwriting the other records with zeros is damage made up for the test.
     for file, offset, length in rows_of(index.where("page_id % 7 > 0"), "file", "offset", "length"):
-        with open(file, "r+b") as stream:
+        with open(file.removeprefix("file:"), "r+b") as stream:
             stream.seek(offset)
             stream.write(bytes(length))
     selected = read_records(index.where("page_id % 7 = 0"), max_read=2000)
@@ -143,3 +144,27 @@ def test_records_are_found_wherever_chunks_end_and_a_file_compressed_whole_is_re
     for limit, message in ((1000, "exactly one WARC record"), (200, "compressed as a whole")):
         with pytest.raises(ValueError, match=message):
             list(scan_records([gzip.compress(gzip.decompress(data))], limit))
+
+
+def test_a_plain_reader_finds_every_page_in_the_files(output):
+    payloads = [LIKE_A_RECORD, prose(1), LIKE_A_RECORD, "", LONG_TEXT]
+    assert all(file.startswith("file:/") for file in values_of(write_archive(pages(*payloads), output, CAPTURED), "file"))
+    found = {}
+    for file in Path(output, "records").glob("*.warc.gz"):
+        with gzip.open(file) as stream:
+            while stream.readline() == b"WARC/1.1\r\n":
+                fields = parse_headers(stream)
+                block = stream.read(int(fields["Content-Length"]))
+                assert stream.read(4) == b"\r\n\r\n"
+                described = fields["WARC-Type"], fields["WARC-Payload-Digest"], block.partition(b"\r\n\r\n")[2].decode()
+                found[int(fields["WARC-Target-URI"].rpartition("/")[2])] = described
+    expected = [("response", f"sha1:{digest(html)}", html) for html in payloads]
+    assert found == dict(enumerate([("revisit", expected[0][1], ""), *expected[1:]]))
+
+
+def test_field_names_may_come_in_any_case(spark, tmp_path):
+    block = http_head(2) + b"hi"
+    head = b"WARC/1.0\r\nwarc-type: response\r\nWARC-TARGET-URI: https://site.invalid/\r\ncontent-length: %d\r\n\r\n"
+    (tmp_path / "other.warc.gz").write_bytes(gzip.compress(head % len(block) + block + b"\r\n\r\n"))
+    index = index_archives(spark, str(tmp_path))
+    assert rows_of(read_pages(index, index), "url", "payload") == [("https://site.invalid/", b"hi")]
