@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from hazegrid.llm.rows import settle
 from hazegrid.llm.text import let, words
-from hazegrid.primitives.components import connected_components
 from hazegrid.primitives.execution import lookup_table
 
 BITS = 64
@@ -56,23 +55,21 @@ def as_hex(fingerprint: Column) -> Column:
 
 
 def link_documents(prints: DataFrame, radius: int = 3) -> DataFrame:
-    """Add to rows of ``doc_id`` and ``fingerprint`` each one's ``n_links`` and ``class_id``. The input is read twice.
+    """Add ``class_id``, ``n_links`` and ``first_link_id`` to rows of ``doc_id`` and ``fingerprint``, read twice.
 
-    A document is linked to every other one, repeats of its row included, whose fingerprint differs in at most
-    ``radius`` bits. Its class is whatever links connect, named by its smallest id; that is null if it has no ids.
+    A class is the documents of one fingerprint, named by their smallest id. A document is linked to every other
+    one, repeats of its row included, whose fingerprint differs in at most ``radius`` bits; ``first_link_id`` is the
+    smallest id among them and itself. Ids that are null are passed over. :func:`near_pairs` has the links themselves.
     """
-    distinct = settle(prints.groupBy("fingerprint").agg(F.count("*").alias("rows"), F.min("doc_id").alias("first")))
-    pairs = near_pairs(distinct, radius).select("fingerprint", "other")
-    around = pairs.union(pairs.select("other", "fingerprint")).join(distinct.toDF("other", "theirs", "_"), "other")
-    linked = (
-        distinct.join(around.groupBy("fingerprint").agg(F.sum("theirs").alias("near")), "fingerprint", "left")
-        .join(connected_components(pairs.toDF("a", "b")).toDF("fingerprint", "component"), "fingerprint", "left")
-        .selectExpr("*", "rows - 1 + coalesce(near, 0) AS n_links", "coalesce(component, fingerprint) AS class")
+    classes = prints.groupBy("fingerprint").agg(F.count("*").alias("rows"), F.min("doc_id").alias("class_id"))
+    classes = settle(classes)
+    pairs = near_pairs(classes, radius).select("fingerprint", "other")
+    near = pairs.union(pairs.select("other", "fingerprint")).join(classes.toDF("other", "rows", "first"), "other")
+    around = classes.withColumn("first", F.col("class_id")).unionByName(near, allowMissingColumns=True)
+    links = around.groupBy("fingerprint").agg(
+        F.min("class_id").alias("class_id"), (F.sum("rows") - 1).alias("n_links"), F.min("first").alias("first_link_id")
     )
-    linked = settle(linked)
-    classes = settle(linked.groupBy("class").agg(F.min("first").alias("class_id")))
-    found = settle(linked.join(classes, "class").select("fingerprint", "n_links", "class_id"))
-    return prints.join(found, "fingerprint").select(*prints.columns, "n_links", "class_id")
+    return prints.join(settle(links), "fingerprint").select(*prints.columns, *links.columns[1:])
 
 
 def near_pairs(prints: DataFrame, radius: int = 3, leading_blocks: int = 3, max_bucket: int = 256) -> DataFrame:

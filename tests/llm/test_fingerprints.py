@@ -69,11 +69,11 @@ def test_no_crowded_bucket_is_compared(spark, tight_limits, monkeypatch):
     assert max(sizes) <= 20
 
 
-def test_documents_are_linked_through_chains_and_copies_count(spark):
+def test_copies_form_a_class_and_each_counts_as_a_link(spark):
     rows = [(5, 0), (5, 0), (4, 0b111), (9, 0b111), (3, 0b111111), (None, -1), (7, 0xFF00)]
     linked = link_documents(frame("doc_id bigint, fingerprint bigint", rows))
-    assert rows_of(linked, "doc_id", "n_links", "class_id") == [
-        (None, 0, None), (3, 2, 3), (4, 4, 3), (5, 3, 3), (5, 3, 3), (7, 0, 7), (9, 4, 3)
+    assert rows_of(linked, "doc_id", "class_id", "n_links", "first_link_id") == [
+        (None, None, 0, None), (3, 3, 2, 3), (4, 4, 4, 3), (5, 5, 3, 4), (5, 5, 3, 4), (7, 7, 0, 7), (9, 4, 4, 3)
     ]
 
 
