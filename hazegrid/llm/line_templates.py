@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazegrid.llm.rows import row_key, settle, with_results
-from hazegrid.llm.text import let, words
+from hazegrid.llm.text import let
 from hazegrid.primitives.execution import lookup_table, with_columns_once
+from hazegrid.session import overridden
 
 WILDCARD = "<*>"
 
@@ -23,7 +24,7 @@ WILDCARD = "<*>"
 _CHUNK_LINES = 256
 
 # Numbers, dates, addresses and links: any token that holds a digit, an at sign or a URL scheme.
-_VARIABLE_PART = "[0-9@]|://"
+_VARIABLE_TOKEN = "(?<![^ ])(?=[^ ]*?(?:[0-9@]|://))[^ ]++"
 
 
 @dataclass(frozen=True)
@@ -75,7 +76,7 @@ def recurring_templates(docs: DataFrame, min_documents: int = 2, tree: TemplateT
     long ones are parsed whole, and repeated rows count once. No rows give no rows. Extra columns are ignored.
     """
     recurring = _recurring_lines(docs, min_documents, tree).join(_tokenized_lines(docs), ["row_key", "line_no"])
-    tokens = recurring.select("template", "documents", F.posexplode("tokens").alias("position", "token"))
+    tokens = recurring.select("template", "documents", F.posexplode(F.split("line", " ")).alias("position", "token"))
     agreed = F.when(F.min("token") == F.max("token"), F.min("token")).otherwise(WILDCARD)
     positions = tokens.groupBy("template", "documents", "position").agg(agreed.alias("token"))
     in_order = F.sort_array(F.collect_list(F.struct("position", "token")))["token"]
@@ -85,7 +86,7 @@ def recurring_templates(docs: DataFrame, min_documents: int = 2, tree: TemplateT
 
 def _recurring_lines(docs: DataFrame, min_documents: int, tree: TemplateTree) -> DataFrame:
     """The lines of recurring templates, with their ``template``, its ``documents`` and its ``first_key``."""
-    parsed = settle(_in_leaves(_tokenized_lines(docs), tree).drop("tokens"))
+    parsed = settle(_in_leaves(_tokenized_lines(docs), tree).drop("line"))
     shapes = settle(_shapes_to_compare(docs, parsed, tree))
     assigned = parsed.join(settle(_generalised(shapes)), "shape", "left")
     lines = settle(assigned.selectExpr("row_key", "line_no", "coalesce(template, shape) AS template"))
@@ -99,27 +100,30 @@ def _recurring_lines(docs: DataFrame, min_documents: int, tree: TemplateTree) ->
 
 
 def _tokenized_lines(docs: DataFrame) -> DataFrame:
-    """The masked ``tokens`` of every line that has any."""
+    """Every ``line`` that has tokens, masked."""
     keyed = docs.select(row_key(), "text")
     return _tokenized(keyed.select("row_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line")))
 
 
 def _tokenized(lines: DataFrame) -> DataFrame:
-    """Replace ``line`` by its masked ``tokens``. A line of nothing but variables is left unmasked."""
-
-    def mask(tokens: Column) -> Column:
-        masked = F.transform(tokens, lambda token: F.when(token.rlike(_VARIABLE_PART), WILDCARD).otherwise(token))
-        return let(masked, lambda new: F.when(F.size(F.array_remove(new, WILDCARD)) > 0, new).otherwise(tokens))
+    """Spell each ``line`` as its masked tokens, one space apart. A line of nothing but variables is left unmasked.
 
+    Most lines are spelled so already, which quick tests show without cutting them up.
+    """
     line = F.col("line")
-    tokens = F.when(line.rlike(_VARIABLE_PART), let(words(line), mask)).otherwise(words(line))
-    return with_columns_once(lines, {"tokens": tokens}).where("size(tokens) > 0").drop("line")
+    is_plain = ~(line.rlike(r"[\t-\r0-9@]") | line.contains("  ") | line.contains("://"))
+    spaced = F.trim(F.regexp_replace(line, r"\s\s++|[\t-\r]", " "))
+    all_variable = spaced.rlike(rf"\A(?:(?:{_VARIABLE_TOKEN}|\Q{WILDCARD}\E)(?: |\z))++\z")
+    masked = F.regexp_replace(spaced, _VARIABLE_TOKEN, WILDCARD)
+    spelled = F.when(is_plain, F.trim(line)).when(all_variable, spaced).otherwise(masked)
+    return with_columns_once(lines, {"line": spelled}).where(line != "")
 
 
 def _in_leaves(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Add the hashes of each line's ``leaf`` and of its ``shape``, which is all of its ``tokens``."""
-    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, tree.leading_tokens))
-    return lines.withColumn("leaf", leaf).withColumn("shape", F.xxhash64("leaf", "tokens"))
+    """Add the hashes of each line's ``leaf`` and of its ``shape``, which is all of its tokens."""
+    spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
+    leaf = F.xxhash64(spaces, F.substring_index("line", " ", tree.leading_tokens))
+    return lines.withColumns({"leaf": leaf, "shape": F.xxhash64("line")})
 
 
 def _shapes_to_compare(docs: DataFrame, parsed: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -134,6 +138,7 @@ def _shapes_to_compare(docs: DataFrame, parsed: DataFrame, tree: TemplateTree) -
     texts = docs.select(row_key(), "text").join(lookup_table(wanted, F.size("numbers")), "row_key")
     picked = let(F.split("text", "\n"), lambda lines: F.transform("numbers", lambda number: lines[number]))
     lines = _in_leaves(_tokenized(texts.select(F.explode(picked).alias("line"))), tree)
+    lines = with_columns_once(lines, {"tokens": F.split("line", " ")})
 
     rest = F.slice("tokens", tree.leading_tokens + 1, F.size("tokens"))
     fields = F.transform(rest, lambda token, position: F.xxhash64("leaf", position, token))
@@ -151,15 +156,19 @@ def _generalised(shapes: DataFrame) -> DataFrame:
     fields then joins most of the others, so that only a few pairs across templates remain to be tried.
     """
     counted = settle(_shared_fields(shapes))
-    holders = counted.select("shape", F.explode("rare").alias("field"))
-    templates = counted.select("shape", "template")
-    for pairs_among in (_pairs_with_least, _pairs_across_templates):
-        pairs = settle(pairs_among(settle(holders.join(templates, "shape"))).distinct())
-        # Both sides of the first join are stored, so adaptive execution can split a much wanted other.
-        compared = pairs.join(counted.selectExpr("shape AS other", "shared AS theirs"), "other").join(counted, "shape")
-        similar = compared.where("size(array_intersect(shared, theirs)) >= needed").select("shape", "other")
-        templates = _joined(templates, settle(similar))
-    return templates
+    holders = counted.select("shape", "template", F.explode("rare").alias("field"))
+    least = holders.groupBy("field").agg(
+        F.min("shape").alias("other"),
+        F.min_by("template", "shape").alias("its"),
+        (F.min("template") != F.max("template")).alias("contested"),
+    )
+    # The tables from here on are many, and their broadcasts would pile up in memory.
+    with overridden(shapes.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        holders = settle(holders.join(settle(least.where("contested")), "field"))
+        involved = settle(counted.join(lookup_table(holders.select("shape").distinct()), "shape").drop("rare"))
+        first = _merged(_similar(holders.where("template != its"), involved))
+        second = _merged(_similar(_pairs_across_templates(settle(_renamed(holders, first))), involved))
+    return _renamed(_renamed(counted.select("shape", "template"), first), second)
 
 
 def _shared_fields(shapes: DataFrame) -> DataFrame:
@@ -171,7 +180,7 @@ def _shared_fields(shapes: DataFrame) -> DataFrame:
     fields = shapes.select("shape", "needed", F.explode("fields").alias("field"))
     ranked = F.sort_array(F.collect_list(F.struct("count", "field")), asc=False)["field"]
     return (
-        fields.join(lookup_table(fields.groupBy("field").count().where("count > 1")), "field")
+        fields.join(settle(fields.groupBy("field").count().where("count > 1")).hint("merge"), "field")
         .groupBy("shape", "needed")
         .agg(ranked.alias("shared"))
         .where("size(shared) >= needed")
@@ -179,11 +188,6 @@ def _shared_fields(shapes: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_with_least(holders: DataFrame) -> DataFrame:
-    least = holders.groupBy("field").agg(F.min("shape").alias("other"), F.min_by("template", "shape").alias("its"))
-    return holders.join(settle(least), "field").where("template != its").select("shape", "other")
-
-
 def _pairs_across_templates(holders: DataFrame) -> DataFrame:
     """Every two holders of a field that have different templates. Its largest template is not paired with itself."""
     sizes = holders.groupBy("field", "template").count()
@@ -191,23 +195,37 @@ def _pairs_across_templates(holders: DataFrame) -> DataFrame:
         F.max(F.struct("count", "template")).alias("largest"), F.sum("count").alias("holders")
     ).where("holders > largest.count")
     chunked = mixed.selectExpr("field", "largest.template AS largest", f"holders div {_CHUNK_LINES} + 1 AS chunks")
-    listed = holders.join(settle(chunked), "field")
+    listed = holders.select("field", "shape", "template").join(settle(chunked), "field")
     placed = listed.selectExpr("*", "pmod(shape, chunks) AS own", "explode(sequence(0, chunks - 1)) AS met")
     others = placed.selectExpr("field", "met AS own", "own AS met", "shape AS other", "template AS its")
     pairs = placed.where("template != largest").join(others, ["field", "own", "met"])
-    return pairs.where("its = largest OR its < template").select("shape", "other")
-
-
-def _joined(templates: DataFrame, similar: DataFrame) -> DataFrame:
-    """Join the templates of every similar ``shape`` and ``other``, by pointing each at its least neighbour in turn."""
-    while not similar.isEmpty():
-        ends = similar.join(templates, "shape").join(templates.toDF("other", "its"), "other").where("template != its")
-        ends = settle(ends.selectExpr("shape", "other", "greatest(template, its) AS old", "least(template, its) AS new"))
-        links = settle(ends.groupBy("old").agg(F.min("new").alias("new")))
-        renamed = templates.toDF("shape", "old").join(_followed_to_ends(links), "old", "left")
-        templates = settle(renamed.selectExpr("shape", "coalesce(new, old) AS template"))
-        similar = ends.join(links, ["old", "new"], "anti").select("shape", "other")
-    return templates
+    return pairs.where("its = largest OR its < template")
+
+
+def _similar(pairs: DataFrame, counted: DataFrame) -> DataFrame:
+    """The pairs of ``shape`` and ``other`` that agree in enough fields.
+
+    They are stored before they are joined, so that adaptive execution can split an other that many are paired with.
+    """
+    wanted = settle(pairs.select("shape", "other", "template", "its").distinct())
+    compared = wanted.join(counted.selectExpr("shape AS other", "shared AS theirs"), "other")
+    return compared.join(counted.drop("template"), "shape").where("size(array_intersect(shared, theirs)) >= needed")
+
+
+def _merged(pairs: DataFrame) -> DataFrame:
+    """A ``new`` name for each ``old`` one, so that the ``template`` and ``its`` of every pair come to be one."""
+    ends = pairs.selectExpr("greatest(template, its) AS old", "least(template, its) AS new").where("old != new")
+    ends = settle(ends.distinct())
+    if ends.isEmpty():
+        return ends
+    names = _followed_to_ends(settle(ends.groupBy("old").agg(F.min("new").alias("new"))))
+    further = _merged(_renamed(_renamed(ends.toDF("template", "its"), names), names, "its"))
+    return names if further.isEmpty() else settle(_renamed(names, further, "new").union(further))
+
+
+def _renamed(rows: DataFrame, names: DataFrame, column: str = "template") -> DataFrame:
+    looked_up = rows.join(names.toDF(column, "renamed"), column, "left")
+    return looked_up.withColumn(column, F.coalesce("renamed", column)).select(*rows.columns)
 
 
 def _followed_to_ends(links: DataFrame) -> DataFrame:
