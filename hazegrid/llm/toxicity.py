@@ -23,6 +23,7 @@ from hazegrid.llm.examples import labelled_examples
 from hazegrid.llm.rows import row_key, settle
 from hazegrid.llm.text import let, whole_text, words
 from hazegrid.llm.tfidf import STEM_MARK, WORD_CHARACTERS, TermCounts, Vocabulary, count_terms, in_slices
+from hazegrid.primitives.execution import lookup_table
 
 # Added to a neighbour's cosine distance before it is inverted, so that an identical text does not decide alone.
 _MIN_DISTANCE = 0.05
@@ -91,8 +92,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
     any examples all scores are 0. A row without an id is scored but is no example. Repeated rows are reported once.
     No rows give no rows. Extra columns are ignored.
     """
-    examples = settle(_without_copies(labelled_examples(docs, labels, "toxic", settings.max_examples)))
-    known = _within_index(examples, settings)
+    examples = _without_copies(labelled_examples(docs, labels, "toxic", settings.max_examples))
+    known = _within_index(examples, settings.max_postings)
     search = _prepare_search(docs, known, select_terms(examples, settings), settings)
 
     # Each example is voted on by the others, which shows what a vote is worth.
@@ -112,8 +113,7 @@ def select_terms(examples: DataFrame, settings: ToxicitySettings = ToxicitySetti
     Chernoff bound, an unrelated term reaches a ratio r with a probability of at most exp(-r). A stem counts once
     for each distinct word of a text that has it, so a family of words shows even where each of them is rare.
     """
-    terms = let(F.array_distinct(_words()), lambda found: F.concat(found, _stems(found, settings.stem_length)))
-    occurrences = examples.select("label", F.explode(terms).alias("term")).dropna()
+    occurrences = _occurrences(examples, settings.stem_length)
     counts = settle(occurrences.groupBy("term").agg(F.count("*").alias("texts"), F.count_if("label").alias("toxic")))
     overall = examples.agg((F.count_if("label") + 1) / (F.count("*") + 2)).first()[0]
 
@@ -156,8 +156,13 @@ def _stem(word: Column, length: int) -> Column:
     return F.when(F.length(word) > length, F.concat(F.substring(word, 1, length), F.lit(STEM_MARK)))
 
 
-def _stems(found: Column, length: int) -> Column:
-    return F.transform(found, lambda word: _stem(word, length))
+def _occurrences(examples: DataFrame, stem_length: int) -> DataFrame:
+    """The ``label`` of each example once for every distinct word and its stem, as ``term``."""
+
+    def with_stems(found: Column) -> Column:
+        return F.concat(found, F.transform(found, lambda word: _stem(word, stem_length)))
+
+    return examples.select("label", F.explode(let(F.array_distinct(_words()), with_stems)).alias("term")).dropna()
 
 
 def _without_copies(examples: DataFrame) -> DataFrame:
@@ -172,53 +177,66 @@ def _without_copies(examples: DataFrame) -> DataFrame:
         hashes = F.transform(starts, lambda start: F.xxhash64(*(F.get(found, start + skip) for skip in range(5))))
         return F.array_distinct(hashes)
 
-    def min_hash(seed: int) -> Column:
-        return F.array_min(F.transform("phrases", lambda phrase: F.xxhash64(phrase, F.lit(seed))))
+    def min_hashes(hashes: Column) -> Column:
+        def least(seed: int) -> Column:
+            return F.array_min(F.transform(hashes, lambda phrase: F.xxhash64(phrase, F.lit(seed))))
+
+        return F.array(*map(least, range(_COPY_HASHES)))
 
-    distinct = examples.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id"))
-    keyed = settle(distinct.withColumns({"copy_key": F.xxhash64("text", "label"), "phrases": let(_words(), phrases)}))
-    buckets = keyed.select("copy_key", "label", F.explode(F.array(*map(min_hash, range(_COPY_HASHES)))).alias("hash"))
+    distinct, own = examples.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id")), let(_words(), phrases)
+    keyed = settle(distinct.withColumn("copy_key", F.xxhash64("text", "label")))
+    buckets = keyed.select("copy_key", "label", F.explode(let(own, min_hashes)).alias("hash"))
     first = F.min("copy_key").over(Window.partitionBy("label", "hash"))
-    pairs = buckets.select("copy_key", first.alias("original")).where("copy_key != original").distinct()
-    sets = keyed.select("copy_key", "phrases")
-    compared = pairs.join(sets, "copy_key").join(sets.toDF("original", "theirs"), "original")
+    pairs = lookup_table(buckets.select("copy_key", first.alias("original")).where("copy_key != original").distinct())
+    originals = keyed.withColumnRenamed("copy_key", "original").join(pairs, "original", "semi")
+    suspects = keyed.join(pairs, "copy_key").select("copy_key", "original", own.alias("phrases"))
+    compared = suspects.join(originals.select("original", own.alias("theirs")).hint("merge"), "original")
     similarity = F.size(F.array_intersect("phrases", "theirs")) / F.size(F.array_union("phrases", "theirs"))
     alike = settle(compared.where(similarity >= _COPY_SIMILARITY).select("copy_key", "original"))
     copies = alike.join(alike.selectExpr("copy_key AS original"), "original", "anti")
-    return keyed.drop("phrases").join(copies.select("copy_key"), "copy_key", "anti")
+    return keyed.join(lookup_table(copies.select("copy_key")), "copy_key", "anti")
+
+
+def _within_index(examples: DataFrame, max_postings: int) -> DataFrame:
+    """The examples that the index has room for, taken in the order of their hashes."""
+    sizes = examples.select("copy_key", F.size(F.array_distinct(_words())).alias("postings"))
+    filled = sizes.withColumn("postings", F.sum("postings").over(Window.orderBy("copy_key")))
+    return examples.join(lookup_table(filled.where(F.col("postings") <= max_postings)), "copy_key", "semi")
 
 
-def _within_index(examples: DataFrame, settings: ToxicitySettings) -> DataFrame:
-    """The examples that the index has room for, in the order of their hashes, each with its counted ``terms``."""
+def _counted_examples(known: DataFrame, stressed: np.ndarray, stem_length: int) -> tuple[pa.Table, TermCounts]:
+    """The examples' ids and labels, and the counts of their words and ``stressed`` stems.
+
+    Examples with one label and one commonest word, and so of one language, lie side by side.
+    """
 
     def of_slice(texts: pa.Array) -> pa.Array:
-        rows, terms, counts, is_stem = count_terms(texts, settings.stem_length)
+        counted = count_terms(texts, stem_length)
+        wanted = ~counted.is_stem | np.isin(counted.terms, stressed)
+        rows, terms, counts, is_stem = (field[wanted] for field in counted)
         return _as_lists(len(texts), rows, [counts, terms, is_stem], _TERMS)
 
     def term_lists(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays(map(of_slice, in_slices(texts)))
 
-    counted = settle(examples.withColumn("terms", F.arrow_udf(term_lists, from_arrow_type(_TERMS))(_lowered())))
-    sizes = counted.selectExpr("copy_key", "size(array_remove(terms.is_stem, true)) AS postings")
-    filled = sizes.withColumn("postings", F.sum("postings").over(Window.orderBy("copy_key")))
-    # There are max_examples rows at most.
-    return counted.join(F.broadcast(filled.where(F.col("postings") <= settings.max_postings)), "copy_key", "semi")
+    listed = known.withColumn("terms", F.arrow_udf(term_lists, from_arrow_type(_TERMS))(_lowered()))
+    table = listed.selectExpr("bigint(doc_id)", "label", "terms", "array_max(terms).term AS term", "copy_key").toArrow()
+    table = table.sort_by([(name, "ascending") for name in ("label", "term", "copy_key")]).combine_chunks()
+    counts, terms, is_stem = (field.to_numpy() for field in pc.list_flatten(table["terms"]).flatten())
+    rows = pc.list_parent_indices(table["terms"]).to_numpy()
+    return table.select(["doc_id", "label"]), TermCounts(rows, terms, counts, is_stem)
 
 
 def _prepare_search(docs: DataFrame, known: DataFrame, telling: DataFrame, settings: ToxicitySettings) -> _Search:
-    """Index the examples. Those with one label and one commonest word, so of one language, lie side by side."""
-    in_order = known.orderBy("label", F.array_max("terms")["term"], "copy_key")
-    table = in_order.select(F.col("doc_id").cast("long"), "label", "terms").toArrow().combine_chunks()
-    counts, terms, is_stem = (field.to_numpy() for field in pc.list_flatten(table["terms"]).flatten())
-    counted = TermCounts(pc.list_parent_indices(table["terms"]).to_numpy(), terms, counts, is_stem)
-
-    indexed = known.select(F.explode("terms.term").alias("term")).distinct()
-    stressed = indexed.join(telling.select(F.xxhash64("term").alias("term")), "term").toArrow()["term"].to_numpy()
-    vocabulary = Vocabulary(np.union1d(terms[~is_stem], stressed), settings.stem_length)
+    """Index the ``known`` examples. Only their own terms are collected, so ``max_postings`` bounds all of it."""
+    indexed = _occurrences(known, settings.stem_length).join(lookup_table(telling), "term")
+    stressed = indexed.select(F.xxhash64("term")).distinct().toArrow()[0].to_numpy()
+    examples, counted = _counted_examples(known, stressed, settings.stem_length)
+    vocabulary = Vocabulary(np.union1d(counted.terms, stressed), settings.stem_length)
     term_weights = _inverse_frequencies(docs, vocabulary)
     term_weights[vocabulary.numbers(stressed)] *= settings.emphasis
-    index = BlockMaxIndex(vocabulary.vectors(counted, len(table), term_weights), len(vocabulary.terms))
-    return _Search(vocabulary, term_weights, index, table.select(["doc_id", "label"]))
+    index = BlockMaxIndex(vocabulary.vectors(counted, len(examples), term_weights), len(vocabulary.terms))
+    return _Search(vocabulary, term_weights, index, examples)
 
 
 def _inverse_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
