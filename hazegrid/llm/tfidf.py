@@ -71,16 +71,23 @@ class Vocabulary:
         """The dimension of each term. All unknown terms get the number after the last."""
         return pc.index_in(hashes, pa.array(self.terms)).fill_null(len(self.terms)).to_numpy()
 
-    def vectors(self, counted: TermCounts, size: int, term_weights: np.ndarray) -> SparseRows:
-        """``size`` vectors of sublinear counts times ``term_weights``, the last of which is that of an unknown word.
-
-        Each is scaled to unit length, to which its unknown words add although they match nothing. Unknown stems do not.
-        """
+    def counts(self, counted: TermCounts, size: int) -> SparseRows:
+        """The counts of ``size`` texts by dimension, in the smallest types that hold them. Unknown stems are left out."""
         numbers = self.numbers(counted.terms)
-        known = numbers < len(self.terms)
-        weights = (1 + np.log(counted.counts)) * term_weights[numbers] * (known | ~counted.is_stem)
-        lengths, rows = np.sqrt(np.bincount(counted.rows, weights**2, size)), counted.rows[known]
-        return SparseRows(size, rows, numbers[known], weights[known] / lengths[rows])
+        wanted = (numbers < len(self.terms)) | ~counted.is_stem
+        fields = (field[wanted] for field in (counted.rows, numbers, counted.counts))
+        return SparseRows(size, *(field.astype(np.min_scalar_type(field.max(initial=0))) for field in fields))
+
+
+def unit_vectors(counts: SparseRows, term_weights: np.ndarray) -> SparseRows:
+    """Sublinear counts times ``term_weights``, scaled to unit length.
+
+    The last weight is that of an unknown word. Such words add to a vector's length although they match nothing.
+    """
+    rows, terms = counts.rows.astype(np.intp), counts.terms.astype(np.intp)
+    weights, known = (1 + np.log(counts.weights, dtype=float)) * term_weights[terms], terms < len(term_weights) - 1
+    lengths = np.sqrt(np.bincount(rows, weights**2, counts.size))
+    return SparseRows(counts.size, rows[known], terms[known], weights[known] / lengths[rows[known]])
 
 
 def _summed(rows: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from hazegrid.llm.block_max import BlockMaxIndex
+from hazegrid.llm.block_max import BlockMaxIndex, SparseRows
 from hazegrid.llm.examples import labelled_examples
 from hazegrid.llm.rows import row_key, settle
 from hazegrid.llm.text import let, whole_text, words
-from hazegrid.llm.tfidf import STEM_MARK, WORD_CHARACTERS, TermCounts, Vocabulary, count_terms, in_slices
+from hazegrid.llm.tfidf import STEM_MARK, WORD_CHARACTERS, TermCounts, Vocabulary, count_terms, in_slices, unit_vectors
 from hazegrid.primitives.execution import lookup_table
 
 # Added to a neighbour's cosine distance before it is inverted, so that an identical text does not decide alone.
@@ -57,25 +57,29 @@ class ToxicitySettings:
 
 @dataclass(frozen=True)
 class _Search:
-    """All that a task needs to find a text's nearest ``examples``, each an id and a label."""
+    """All that a task needs to find a text's nearest ``examples``, each an id and a label with its term ``counts``.
+
+    The counts are far smaller than the index, so they travel and each task builds the index from them.
+    """
 
     vocabulary: Vocabulary
     term_weights: np.ndarray
-    index: BlockMaxIndex
+    counts: SparseRows
     examples: pa.Table
 
     def evidence(self, count: int) -> Column:
         """The ``count`` nearest examples of a row's text."""
 
-        def of_slice(texts: pa.Array) -> pa.Array:
-            counted = count_terms(texts, self.vocabulary.stem_length)
-            vectors = self.vocabulary.vectors(counted, len(texts), self.term_weights)
-            rows, numbers, cosines = self.index.nearest(vectors, count)
+        def of_slice(index: BlockMaxIndex, texts: pa.Array) -> pa.Array:
+            counts = self.vocabulary.counts(count_terms(texts, self.vocabulary.stem_length), len(texts))
+            rows, numbers, cosines = index.nearest(unit_vectors(counts, self.term_weights), count)
             named = (column.combine_chunks() for column in self.examples.take(numbers).columns)
             return _as_lists(len(texts), rows, [*named, cosines], _EVIDENCE)
 
-        def nearest_examples(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays(map(of_slice, in_slices(texts)))
+        def nearest_examples(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            index = BlockMaxIndex(unit_vectors(self.counts, self.term_weights), len(self.vocabulary.terms))
+            for texts in batches:
+                yield pa.concat_arrays([of_slice(index, some) for some in in_slices(texts)])
 
         return F.arrow_udf(nearest_examples, from_arrow_type(_EVIDENCE))(_lowered())
 
@@ -228,15 +232,14 @@ def _counted_examples(known: DataFrame, stressed: np.ndarray, stem_length: int)
 
 
 def _prepare_search(docs: DataFrame, known: DataFrame, telling: DataFrame, settings: ToxicitySettings) -> _Search:
-    """Index the ``known`` examples. Only their own terms are collected, so ``max_postings`` bounds all of it."""
+    """The search among the ``known`` examples. Only their own terms are collected, which ``max_postings`` bounds."""
     indexed = _occurrences(known, settings.stem_length).join(lookup_table(telling), "term")
     stressed = indexed.select(F.xxhash64("term")).distinct().toArrow()[0].to_numpy()
     examples, counted = _counted_examples(known, stressed, settings.stem_length)
     vocabulary = Vocabulary(np.union1d(counted.terms, stressed), settings.stem_length)
     term_weights = _inverse_frequencies(docs, vocabulary)
     term_weights[vocabulary.numbers(stressed)] *= settings.emphasis
-    index = BlockMaxIndex(vocabulary.vectors(counted, len(examples), term_weights), len(vocabulary.terms))
-    return _Search(vocabulary, term_weights, index, examples)
+    return _Search(vocabulary, term_weights, vocabulary.counts(counted, len(examples)), examples)
 
 
 def _inverse_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
