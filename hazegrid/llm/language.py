@@ -39,7 +39,7 @@ _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "spans
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``languages``, commonest first. Each has its seen n-gram buckets with their ``shares``, and usable ``scripts``."""
+    """The ``languages``, commonest first, each with the ``shares`` of its seen buckets and its ``scripts``."""
 
     languages: list[str]
     hash_bits: int
@@ -58,7 +58,7 @@ def train_language_model(docs: DataFrame, hash_bits: int = 16) -> LanguageModel:
     """Count the n-grams and scripts of every ``text`` that has a ``lang``, for any number of languages.
 
     The model holds only the buckets that a language was seen to use: few for a rare label, and never more than
-    ``2 ** hash_bits`` whatever the size of the corpus. Texts without letters teach nothing, and repeated rows each count.
+    ``2 ** hash_bits`` however large the corpus is. Texts without letters teach nothing, and repeated rows each count.
     """
     labelled = docs.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), _valid_text().alias("text"))
     partial_counts = labelled.mapInArrow(partial(_count_features, hash_bits), "lang string, feature int, count bigint")

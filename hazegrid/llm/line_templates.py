@@ -184,7 +184,8 @@ def _shared_fields(shapes: DataFrame) -> DataFrame:
         .groupBy("shape", "needed")
         .agg(ranked.alias("shared"))
         .where("size(shared) >= needed")
-        .selectExpr("*", "xxhash64(slice(shared, 1, needed)) AS template", "slice(shared, needed, size(shared)) AS rare")
+        .withColumn("template", F.expr("xxhash64(slice(shared, 1, needed))"))
+        .withColumn("rare", F.expr("slice(shared, needed, size(shared))"))
     )
 
 

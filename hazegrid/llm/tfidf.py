@@ -72,7 +72,7 @@ class Vocabulary:
         return pc.index_in(hashes, pa.array(self.terms)).fill_null(len(self.terms)).to_numpy()
 
     def counts(self, counted: TermCounts, size: int) -> SparseRows:
-        """The counts of ``size`` texts by dimension, in the smallest types that hold them. Unknown stems are left out."""
+        """The counts of ``size`` texts by dimension, in the smallest types that hold them, less unknown stems."""
         numbers = self.numbers(counted.terms)
         wanted = (numbers < len(self.terms)) | ~counted.is_stem
         fields = (field[wanted] for field in (counted.rows, numbers, counted.counts))

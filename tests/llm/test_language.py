@@ -108,7 +108,8 @@ def test_whole_predictions_are_those_of_plain_counts_and_of_all_labellings(spark
     counts = [Counter(bucket for word in text.split() for bucket in buckets(word)) for text in training.values()]
 
     def word_scores(word: str) -> np.ndarray:
-        logs = np.array([sum(np.log(0.99 * own[b] / own.total() + 0.01 / 2**16) for b in buckets(word)) for own in counts])
+        shares = np.array([[own[bucket] / own.total() for bucket in buckets(word)] for own in counts])
+        logs = np.log(0.99 * shares + 0.01 / 2**16).sum(axis=1)
         return np.maximum(logs - logs.max(), -8)
 
     def predict(text: str) -> tuple:

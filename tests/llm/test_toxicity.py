@@ -75,7 +75,8 @@ def test_unseen_texts_are_scored_with_evidence():
 def test_evidence_and_scores_are_those_of_a_dense_search_over_the_whole_corpus():
     texts = [*map(text, range(400)), "Zonk, zonk: néver-seen wazzockery! " + prose(1000)]
     is_rude = np.arange(300) % 5 == 0
-    telling = set(values_of(select_terms(frame("text string, label boolean", list(zip(texts, is_rude.tolist())))), "term"))
+    examples = frame("text string, label boolean", list(zip(texts, is_rude.tolist())))
+    telling = set(values_of(select_terms(examples), "term"))
     found = [re.findall(r"\w+", one.lower()) for one in texts]
     stems = ([f"{word[:7]}-" for word in own if len(word) > 7] for own in found)
     counts = [Counter([*own, *filter(telling.__contains__, more)]) for own, more in zip(found, stems)]
@@ -93,7 +94,7 @@ def test_evidence_and_scores_are_those_of_a_dense_search_over_the_whole_corpus()
     ranked = np.argsort(-cosines, axis=1)
     slope, intercept = fit_calibration(votes(ranked[:300, 1:8]), is_rude)
     labels = table("labels", [(number, None, int(label)) for number, label in enumerate(is_rude)])
-    scored = rows_of(score_toxicity(corpus(*texts), labels, ToxicitySettings(emphasis=9)), "doc_id", "score", "evidence")
+    scored = rows_of(score_toxicity(corpus(*texts), labels, ToxicitySettings(emphasis=9)).drop("row_key"))
     assert [row[1] for row in scored] == pytest.approx(1 / (1 + np.exp(-slope * votes(ranked[:, :7]) - intercept)))
     for (number, _, evidence), nearest in zip(scored, ranked[:, :7]):
         assert [example["doc_id"] for example in evidence] == nearest.tolist()

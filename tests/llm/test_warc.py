@@ -148,8 +148,8 @@ def test_records_are_found_wherever_chunks_end_and_a_file_compressed_whole_is_re
 
 def test_a_plain_reader_finds_every_page_in_the_files(output):
     payloads = [LIKE_A_RECORD, prose(1), LIKE_A_RECORD, "", LONG_TEXT]
-    assert all(file.startswith("file:/") for file in values_of(write_archive(pages(*payloads), output, CAPTURED), "file"))
-    found = {}
+    index, found = write_archive(pages(*payloads), output, CAPTURED), {}
+    assert all(file.startswith("file:/") for file in values_of(index, "file"))
     for file in Path(output, "records").glob("*.warc.gz"):
         with gzip.open(file) as stream:
             while stream.readline() == b"WARC/1.1\r\n":
