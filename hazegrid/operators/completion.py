@@ -31,7 +31,7 @@ _OFFSET_SHARE = 0.1
 
 @dataclass(frozen=True)
 class CompletionSettings:
-    """``rank`` patterns are fitted in ``sweeps`` alternations. ``shrinkage`` fades those that are weak beside the noise.
+    """``rank`` patterns are fitted in ``sweeps`` alternations. ``shrinkage`` fades the weak ones.
 
     A deviation counts up to ``max_deviation`` in natural logarithms, so that a spike bends nothing. The defaults are
     customary values, not tuned on any data.
@@ -63,7 +63,8 @@ class CompletionModel:
         if self.factors:
             products = "zip_with(loadings, patterns, (loading, pattern) -> loading * pattern)"
             matched = rows.join(self.factors[0], SERIES, "left").join(self.factors[1], _MOMENT, "left")
-            rows = matched.withColumn("total", F.expr(f"coalesce(aggregate({products}, total, (a, b) -> a + b), total)"))
+            total = F.expr(f"coalesce(aggregate({products}, total, (a, b) -> a + b), total)")
+            rows = matched.withColumn("total", total)
         value = F.expr(f"least(greatest(exp(total) - offset, 0), {EXTREME_VALUE}) AS predicted_value")
         return rows.join(self.offsets, "parameter", "left").select(*targets.columns, value)
 
@@ -102,7 +103,7 @@ def _shifted(rows: DataFrame, levels: DataFrame, name: str, sign: int) -> DataFr
 
 
 def _factorised(rows: DataFrame, settings: CompletionSettings) -> tuple[DataFrame, DataFrame] | None:
-    """Each series' ``loadings`` and each hour's ``patterns``, whose products make up ``rest``. None if nothing is left."""
+    """Each series' ``loadings`` and each hour's ``patterns``, whose products make up ``rest``, if any is left."""
     noise = rows.selectExpr("sqrt(avg(rest * rest))").first()[0]
     if not noise or not settings.rank:
         return None

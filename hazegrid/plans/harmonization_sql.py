@@ -118,7 +118,8 @@ temperatures AS (
 SELECT ingest_seq, location_id, sensor_id, parameter_normalized AS parameter, datetime_utc,
        value_standardized * if(unit_standard = 'mg/m³', 1000, 1) AS mass_value, coalesce(celsius, 25) AS temperature_c,
        temperature_seq, celsius IS NULL AS default_used,
-       mass_value * 0.082057 * (temperature_c + 273.15) / molar_mass / if(parameter_normalized = 'co', 1000, 1) AS value,
+       mass_value * 0.082057 * (temperature_c + 273.15) / molar_mass
+       / if(parameter_normalized = 'co', 1000, 1) AS value,
        if(parameter_normalized = 'co', 'ppm', 'ppb') AS unit
 FROM harmonized JOIN gases USING (parameter_normalized)
 LEFT JOIN temperatures ON station = location_id AND taken BETWEEN datetime_utc - INTERVAL 3 HOUR AND datetime_utc

@@ -303,7 +303,8 @@ FROM listing LEFT JOIN downloaded ON downloaded.location_id = id GROUP BY id, na
 SERVICE_TO_CITY_TRENDS = f"""
 WITH {_DOWNLOADED},
 firsts AS (
-    FROM downloaded QUALIFY row_number() OVER (PARTITION BY location_id, sensor_id, instant ORDER BY page, position) = 1),
+    FROM downloaded
+    QUALIFY row_number() OVER (PARTITION BY location_id, sensor_id, instant ORDER BY page, position) = 1),
 observed AS (
     SELECT location_id, lower({trim("locality")}) AS city, parameter, date_trunc('hour', instant) AS start,
            avg(value) AS value

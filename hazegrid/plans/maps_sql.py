@@ -181,6 +181,7 @@ weights AS MATERIALIZED (
     SELECT feature_id, lat_idx, lon_idx, sum(if(ring = 1, area, -area)) AS weight FROM clipped
     GROUP BY ALL HAVING weight > 1e-12)
 SELECT feature_id, hour_start, name AS region_name, count(*)::INT AS cell_count, sum(weight) AS covered_area,
-       sum(weight * value) / sum(weight) AS mean_value, sum(if(value > 125 + 1e-9, weight, 0)) / sum(weight) AS high_share
+       sum(weight * value) / sum(weight) AS mean_value,
+       sum(if(value > 125 + 1e-9, weight, 0)) / sum(weight) AS high_share
 FROM grid JOIN weights USING (lat_idx, lon_idx) JOIN names USING (feature_id) GROUP BY ALL
 """

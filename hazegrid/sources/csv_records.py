@@ -48,7 +48,7 @@ def are_regular(spark: SparkSession, path: str) -> bool:
     """Whether small files have nothing on which CSV readers disagree: no damage, and one kind of line end each."""
     record = f"(?:{_CELL},)*+{_CELL}"
     unbroken = record.replace('[^"]', r'[^"\r\n]')
-    regular = rf"\A﻿?+{unbroken}(?:(?:\n{record})*+|(?:\r\n{unbroken})*+)\z"
+    regular = rf"\A\ufeff?+{unbroken}(?:(?:\n{record})*+|(?:\r\n{unbroken})*+)\z"
     texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     return texts.select(F.count_if(~F.col("value").rlike(regular))).first()[0] == 0
 
@@ -95,7 +95,8 @@ def _spanned_lines(turns: DataFrame) -> DataFrame:
     take turns.
     """
     numbered = materialize(number_rows(turns, ["line_no"], ["file_id"]))
-    known = with_running_max(numbered, ["file_id"], ["position"], F.expr("if(opens = closes, 0, position - int(opens))"))
+    outside_after = F.expr("if(opens = closes, 0, position - int(opens))")
+    known = with_running_max(numbered, ["file_id"], ["position"], outside_after)
     stated = known.withColumn("outside", F.expr("(position - coalesce(max_before, 0)) % 2 = 1"))
     changes = materialize(stated.where("if(outside, opens, closes)").select("file_id", "line_no", "outside"))
     spans = over_neighbours(

@@ -76,8 +76,9 @@ def _signed_edges(regions: DataFrame, grid: Grid) -> DataFrame:
 
 def _pieces(edges: DataFrame, grid: Grid) -> DataFrame:
     """Each edge once per column of the grid that it crosses, with its signed ``width`` and its heights there."""
-    spans = edges.selectExpr("*", "greatest(least(x0, x1), 0) AS west", f"least(greatest(x0, x1), {grid.columns}) AS east")
-    crossings = spans.where("west < east").selectExpr("*", "explode(sequence(int(west), int(ceil(east)) - 1)) AS lon_idx")
+    inside = "greatest(least(x0, x1), 0) AS west", f"least(greatest(x0, x1), {grid.columns}) AS east"
+    spans = edges.selectExpr("*", *inside).where("west < east")
+    crossings = spans.selectExpr("*", "explode(sequence(int(west), int(ceil(east)) - 1)) AS lon_idx")
     cut = crossings.withColumns({"west": F.expr("greatest(west, lon_idx)"), "east": F.expr("least(east, lon_idx + 1)")})
     heights = ", ".join(f"y0 + (y1 - y0) * try_divide({side} - x0, x1 - x0)" for side in ("west", "east"))
     extent = {"width": "sign * (east - west)", "low": f"least({heights})", "high": f"greatest({heights})"}
@@ -85,7 +86,7 @@ def _pieces(edges: DataFrame, grid: Grid) -> DataFrame:
 
 
 def _passed_cells(pieces: DataFrame, grid: Grid) -> DataFrame:
-    """Each piece per ``row`` that it passes, with the area beneath it ``inside``; and the row below, which it covers."""
+    """Each piece per ``row`` that it passes, with the area beneath it ``inside``, and the row that it covers."""
 
     def row_at(height: str) -> str:
         return f"int(least(greatest({height}, 0), {grid.rows - 1}))"

@@ -47,16 +47,17 @@ def fit_variograms(surrounded: DataFrame) -> DataFrame:
     lags = materialize(lags)
     scaled = lags.selectExpr("*", "try_divide(total, (sum(total) OVER (PARTITION BY hour))) AS share")
     pooled = scaled.selectExpr("*", "share * sum(pairs) OVER (PARTITION BY hour) AS relative").dropna().groupBy("lag")
-    points = pooled.agg(F.expr("sum(distance * pairs) / sum(pairs)"), F.sum("relative") / F.sum("pairs"), F.sum("pairs"))
+    pairs = F.sum("pairs")
+    points = pooled.agg(F.expr("sum(distance * pairs)") / pairs, F.sum("relative") / pairs, pairs)
     nugget, reach = fit_shape(*np.array(sorted(points.collect()), float).reshape(-1, 4).T[1:])
 
     expected = F.col("pairs") * (1 - (1 - nugget) * F.exp(-F.col("distance") / reach))
     heights = lags.where("near").groupBy("hour").agg((F.sum("total") / F.sum(expected)).alias("sill")).where("sill > 0")
     hours = surrounded.select("hour").distinct().join(heights, "hour", "left")
     sill = F.coalesce("sill", "typical", F.lit(1.0))
-    return attach(hours, heights.selectExpr("exp(avg(ln(sill))) AS typical")).select(
-        "hour", (nugget * sill).alias("nugget"), ((1 - nugget) * sill).alias("partial_sill"), F.lit(reach).alias("reach")
-    )
+    parameters = {"nugget": nugget * sill, "partial_sill": (1 - nugget) * sill, "reach": F.lit(reach)}
+    typical = heights.selectExpr("exp(avg(ln(sill))) AS typical")
+    return attach(hours, typical).withColumns(parameters).select("hour", *parameters)
 
 
 def fit_shape(distances: np.ndarray, semivariances: np.ndarray, pairs: np.ndarray) -> Shape:

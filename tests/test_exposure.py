@@ -18,7 +18,8 @@ GRID = Grid(1, 1, 2, 5, 4)
 
 
 def regions(*shapes: list):
-    features = ({"properties": {"ST_NM": "Same"}, "geometry": {"type": "MultiPolygon", "coordinates": s}} for s in shapes)
+    geometries = ({"type": "MultiPolygon", "coordinates": shape} for shape in shapes)
+    features = ({"properties": {"ST_NM": "Same"}, "geometry": geometry} for geometry in geometries)
     return parse_regions(frame("boundaries", list(enumerate(map(json.dumps, features)))))
 
 
@@ -40,6 +41,10 @@ def clipped_area(ring: list, row: int, column: int) -> float:
     return abs(sum(a[0] * b[1] - a[1] * b[0] for a, b in zip(points, points[1:] + points[:1]))) / 2
 
 
+def area_in(cell: tuple[int, int], outline: list, *holes: list) -> float:
+    return clipped_area(outline, *cell) - sum(clipped_area(hole, *cell) for hole in holes)
+
+
 def test_jagged_regions_with_holes_match_plain_clipping():
     draw = np.random.default_rng(0)
 
@@ -50,7 +55,7 @@ def test_jagged_regions_with_holes_match_plain_clipping():
     shapes = [[[star(centre, 2, 7), star(centre, 0.2, 1.8)]] for centre in draw.uniform(-2, 11, (12, 2))]
     shapes += [[[box(-50, -50, 50, 50)]], [[box(2, 2, 6, 8)], [box(7, 0, 9, 1)]], [[box(0, 11, 8, 12)]]]
     areas = {
-        (number, *cell): sum(clipped_area(ring, *cell) * (-1 if n else 1) for rings in shape for n, ring in enumerate(rings))
+        (number, *cell): sum(area_in(cell, *rings) for rings in shape)
         for number, shape in enumerate(shapes)
         for cell in product(range(5), range(4))
     }

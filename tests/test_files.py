@@ -245,7 +245,7 @@ def test_features_are_told_from_other_members_and_from_braces_in_texts(spark, tm
 def test_features_in_lines_are_read_in_splits_beside_collections(spark, tmp_path, either_reader):
     features = [{"type": "Feature", "id": number} for number in range(40)]
     (tmp_path / "a.geojsonl").write_text("\r\n".join(map(json.dumps, features[:30])) + "\n\n")
-    (tmp_path / "b.geojson").write_text("﻿" + json.dumps({"features": features[30:]}))
+    (tmp_path / "b.geojson").write_text("\ufeff" + json.dumps({"features": features[30:]}))
     read = [(number, json.loads(text)) for number, text in rows_of(read_feature_collections(spark, str(tmp_path)))]
     assert read == list(enumerate(features))
 

@@ -22,7 +22,8 @@ def test_every_row_meets_the_newest_partner_that_is_not_later(spark, both_paths,
     rows, partners = drawn[::2] + drawn[:9], drawn[1::2]
 
     def best(key, time):
-        earlier = [(time - when, n) for n, own, when in partners if key and own == key and time and when and when <= time]
+        ages = [(time - when, number) for number, own, when in partners if key and own == key and time and when]
+        earlier = [pair for pair in ages if pair[0] >= timedelta(0)]
         return min((pair for pair in earlier if tolerance is None or pair[0] <= tolerance), default=[None])[-1]
 
     joined = asof_join(frame(SCHEMA, rows), frame(SCHEMA, partners), ["key"], "time", "seq", tolerance)
@@ -55,7 +56,9 @@ def test_gases_take_their_stations_last_temperature_and_reach_the_measurements(s
     result = convert_gases(table, output)
     # A mole of gas fills 22.41 litres at freezing, and 24.47 at 25 degrees.
     rounded = result.table.selectExpr("ingest_seq", "temperature_seq", "default_used", "round(value, 2)", "unit")
-    assert rows_of(rounded) == [(3, 0, False, 22.41, "ppb"), (4, None, True, 24.47, "ppm"), (6, None, True, -24.47, "ppb")]
+    assert rows_of(rounded) == [
+        (3, 0, False, 22.41, "ppb"), (4, None, True, 24.47, "ppm"), (6, None, True, -24.47, "ppb")
+    ]
     assert result.report == {"co": {"converted": 1, "defaulted": 1}, "no2": {"converted": 2, "defaulted": 1}}
 
     loaded = build_measurements(table, None, stations(), output, load_table(spark, output, "converted_gases"))
