@@ -6,14 +6,18 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazegrid.llm.conversations import plan_repairs, repaired_turns
 from hazegrid.llm.decontamination import find_contamination
 from hazegrid.llm.examples import is_held_out
+from hazegrid.llm.fingerprints import as_hex, fingerprint_documents, link_documents
 from hazegrid.llm.language import identify_languages, train_language_model
 from hazegrid.llm.line_templates import drop_recurring_lines
+from hazegrid.llm.merkle import build_manifest
 from hazegrid.llm.mixing import cycled_weights, mixing_plan
 from hazegrid.llm.quality import judge_quality, learn_quality_rules
+from hazegrid.llm.rows import settle
 from hazegrid.llm.secret_scan import BASE_KINDS, RANDOM, scan_secrets
-from hazegrid.llm.sharding import shard_documents
+from hazegrid.llm.sharding import shard_manifest
 from hazegrid.llm.simhash import near_duplicate_groups
 from hazegrid.llm.tables import load_table
 from hazegrid.llm.text import whole_text
@@ -52,10 +56,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interleaved_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of shards with equal row counts: each document's place, its size with a separator, and checksum."""
-    return shard_documents(load_table(spark, data_dir, "documents"), SHARDS).select(
+    size, checksum = F.octet_length(whole_text()).cast("long") + 1, F.crc32(whole_text())
+    described = "doc_id", "source", size.alias("size"), checksum.alias("text_crc32")
+    return shard_manifest(load_table(spark, data_dir, "documents"), SHARDS, *described).select(
         "doc_id",
-        (F.octet_length(whole_text()).cast("long") + 1).alias("size"),
-        F.crc32(whole_text()).alias("text_crc32"),
+        "size",
+        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",
@@ -137,3 +143,20 @@ def language_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions = identify_languages(docs, train_language_model(docs.where(~is_held_out())))
     spans = F.to_json("spans").alias("spans")
     return predictions.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", spans)
+
+
+def inclusion_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's leaf in the corpus's Merkle manifest, with its proof and the root that it leads to."""
+    manifest = build_manifest(load_table(spark, data_dir, "documents"))
+    return manifest.proofs().withColumn("root", F.lit(manifest.root).cast("string"))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of all conversations after their cheapest repair."""
+    return repaired_turns(plan_repairs(load_table(spark, data_dir, "conversations")))
+
+
+def linked_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint in hexadecimal, its class of equal ones, and its links to close ones."""
+    prints = settle(fingerprint_documents(load_table(spark, data_dir, "documents")))
+    return link_documents(prints).withColumn("fingerprint", as_hex(F.col("fingerprint")))

@@ -26,6 +26,15 @@ def shard_documents(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     return copies_of(docs, shard_plan(docs, shards, seed))
 
 
+def shard_manifest(docs: DataFrame, shards: int, *columns: Column | str, seed: int = 0) -> DataFrame:
+    """The ``shard`` and ``slot`` that :func:`shard_documents` gives each row, beside only these ``columns``.
+
+    They are worked out as the rows are read, so no text is shuffled. Odd rows are placed as described there.
+    """
+    described = docs.select(row_key(), *columns).distinct()
+    return described.join(settle(shard_plan(docs, shards, seed)), "row_key").drop("row_key", "copy")
+
+
 def shard_plan(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """The ``row_key``, ``copy``, ``shard`` and ``slot`` of every row, worked out without moving any text."""
     if shards < 1:
@@ -41,7 +50,10 @@ def shard_plan(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one Parquet folder per shard, its files and rows in slot order, to a path that does not exist yet."""
+    """Write one Parquet folder per shard, its files and rows in slot order, to a path that does not exist yet.
+
+    Rows are written as they are, with nulls, repeats and extra columns. An empty shard gets no folder.
+    """
     in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(path)
 

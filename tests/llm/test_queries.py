@@ -122,3 +122,25 @@ def test_language_spans(spark, data_dir, database):
     found = rows_of(queries.language_spans(spark, data_dir).where("held_out"), "doc_id", "lang_pred")
     right = [language == known[doc_id] for doc_id, language in found if doc_id in known]
     assert sum(right) >= 0.98 * len(right)
+
+
+def test_inclusion_proofs(run_natively, database):
+    rows = database.sql("SELECT doc_id, source, lang, n_chars, text FROM documents").fetchall()
+    root, leaves = brute_force.merkle_manifest(rows, 16)
+    found = rows_of(run_natively(queries.inclusion_proofs), "doc_id", "leaf", "subroot", "root")
+    assert found == sorted((*leaf[:3], root) for leaf in leaves)
+
+
+def test_repaired_conversations(spark, data_dir, database):
+    turns = "list((turn, coalesce(role, ''), coalesce(text, '')))"
+    chats = database.sql(f"SELECT conv_id, {turns} FROM conversations GROUP BY ALL ORDER BY conv_id").fetchall()
+    expected = [(conv_id, n, *turn) for conv_id, own in chats for n, turn in enumerate(brute_force.repair(own)[1])]
+    assert rows_of(queries.repaired_conversations(spark, data_dir), "conv_id", "turn", "role", "text") == expected
+
+
+def test_linked_fingerprints(run_natively, texts):
+    prints = {doc_id: brute_force.weighted_simhash(text) for doc_id, text in texts.items()}
+    assert rows_of(run_natively(queries.linked_fingerprints), "doc_id", "fingerprint", "n_links") == [
+        (doc_id, f"{own:016x}", sum((own ^ other).bit_count() <= 3 for other in prints.values()) - 1)
+        for doc_id, own in prints.items()
+    ]

@@ -6,7 +6,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from hazegrid.llm.sharding import shard_documents, write_shards
+from hazegrid.llm.rows import numbered_copies, row_key, uniform
+from hazegrid.llm.sharding import shard_documents, shard_manifest, write_shards
 from hazegrid.session import MAX_GROUP_ROWS, overridden
 from tests.building import rows_of, values_of
 from tests.llm.building import ODD_ROWS, corpus, documents, in_order, largest_task, odd_documents
@@ -75,3 +76,24 @@ def test_no_rows_and_no_shards():
     assert shard_documents(corpus(), 8).isEmpty()
     with pytest.raises(ValueError, match="at least one shard"):
         shard_documents(corpus(), 0)
+
+
+def test_every_place_is_that_of_a_plain_sort_by_fractional_rank():
+    docs = mixture().union(mixture({"hot": 30}))
+    copies = numbered_copies(docs.select(row_key(), "source"))
+    drawn = rows_of(copies.select("source", uniform(0, "row_key", "copy"), uniform(0, "source"), "row_key.doc_id"))
+    sources = [[row for row in drawn if row[0] == source] for source in SOURCE_SIZES]
+    ranked = sorted(((rank + row[2]) / len(own), row[3]) for own in sources for rank, row in enumerate(own))
+    shards = [place * 8 // len(ranked) for place in range(len(ranked))]
+    expected = [(shard, place - shards.index(shard), ranked[place][1]) for place, shard in enumerate(shards)]
+    for placed in (shard_documents(docs, 8), shard_manifest(docs, 8, "doc_id")):
+        assert rows_of(placed, "shard", "slot", "doc_id") == expected
+
+
+def test_odd_rows_and_no_rows_are_written_as_they_are(spark, tmp_path):
+    sharded, columns = shard_documents(odd_documents(), 3), ["shard", "slot", "doc_id", "text"]
+    write_shards(sharded, str(tmp_path / "odd"))
+    write_shards(sharded.limit(0), str(tmp_path / "none"))
+    manifest = shard_manifest(odd_documents(), 3, "doc_id", "text")
+    assert rows_of(spark.read.parquet(str(tmp_path / "odd")), *columns) == rows_of(manifest, *columns)
+    assert not list(tmp_path.glob("none/shard=*"))
