@@ -16,8 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazegrid.llm.prefix_sums import with_prefix_sums
 from hazegrid.llm.rows import numbered_copies, settle
-from hazegrid.primitives.ordered import with_running_sum
 from hazegrid.storage.folders import Folder
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -165,8 +165,9 @@ def _no_rows(schema: str) -> str:
 
 
 def _lined_up(rows: DataFrame, order: Sequence[str], label: str) -> DataFrame:
-    """The rows as the lowest level of their trees. A large tree is numbered block by block."""
-    counted = with_running_sum(settle(rows), ["tree"], order, F.lit(1))
+    """The rows as the lowest level of their trees. A range shuffle shares every large tree among tasks."""
+    ranged = settle(rows.repartitionByRange("tree", *order).withColumn("part", F.spark_partition_id()))
+    counted = with_prefix_sums(ranged, ["tree"], ["part"], order, F.lit(1))
     return settle(counted.selectExpr("tree", "sum_before AS index", "group_sum AS width", "digest", label))
 
 
