@@ -31,6 +31,9 @@ _PROBE_COST = 50
 # From this many fingerprints on, fewer and wider partitions save more candidates than they cost probes.
 _CROWDED = 2**30
 
+# The probes of a crowded bucket are dealt into one lane for every so many chunks of its members.
+_CHUNKS_PER_LANE = 8
+
 # A task builds this many probes at a time.
 _PROBES_PER_BATCH = 500_000
 
@@ -48,9 +51,9 @@ def spanning_links(
 
     ``fingerprints`` has one row per distinct ``fingerprint`` and is read several times. The number of
     ``partitions`` affects only the cost, and follows from the number of fingerprints if left out. A crowded
-    bucket is cut into chunks of about ``chunk_size`` members, which go to different tasks, and verified links are
-    thinned to a spanning forest where they are found. So a large group of near copies neither fills one task nor
-    leaves any as all its pairs.
+    bucket's members are cut into chunks of about ``chunk_size`` and its probes into lanes, and each chunk meets each
+    lane under a key of its own. Verified links are thinned to a spanning forest where they are found. So a large
+    group of near copies neither fills one task nor leaves any as all its pairs.
     """
     count, correlation = bit_correlation(fingerprints)
     layout = group_bits(correlation, partitions or max_distance // (2 if count < _CROWDED else 3) + 1)
@@ -64,9 +67,9 @@ def spanning_links(
     sizes = members.groupBy("part", "bucket").agg(F.ceil(F.count("*") / chunk_size).alias("chunks"))
     crowded = lookup_table(sizes.where("chunks > 1"))
     members, probes = (rows.join(crowded, ["part", "bucket"], "left").fillna(1, "chunks") for rows in (members, probes))
-    chunks = members.groupBy("part", "bucket", F.expr("pmod(xxhash64(fingerprint), chunks) AS chunk"))
-    sent = probes.selectExpr("fingerprint", "part", "bucket", "explode(sequence(0, chunks - 1)) AS chunk")
-    met = sent.join(chunks.agg(F.collect_list("fingerprint").alias("members")), ["part", "bucket", "chunk"])
+    held, sent = meeting_places(members, probes)
+    place = ["part", "bucket", "place"]
+    met = sent.join(held.groupBy(*place).agg(F.collect_list("fingerprint").alias("members")), place)
 
     # Each fingerprint's search is complete, so it is enough that the greater of two finds the lesser.
     is_near = f"member -> member < fingerprint AND bit_count(member ^ fingerprint) <= {max_distance}"
@@ -74,6 +77,20 @@ def spanning_links(
     return links.mapInArrow(_spanning_forest, "a bigint, b bigint")
 
 
+def meeting_places(members: DataFrame, probes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Send both to the ``place`` numbers of their bucket of so many ``chunks``, where each pair meets exactly once."""
+    lanes = f"ceil(chunks / {_CHUNKS_PER_LANE})"
+    chunk, lane_start = "pmod(xxhash64(fingerprint), chunks)", f"chunks * pmod(xxhash64(fingerprint), {lanes})"
+
+    def sent_to(rows: DataFrame, places: str) -> DataFrame:
+        return rows.selectExpr("fingerprint", "part", "bucket", f"explode(sequence({places})) AS place")
+
+    return (
+        sent_to(members, f"{chunk}, chunks * {lanes} - 1, chunks"),
+        sent_to(probes, f"{lane_start}, {lane_start} + chunks - 1"),
+    )
+
+
 def bit_correlation(fingerprints: DataFrame) -> tuple[int, np.ndarray]:
     """The number of fingerprints, and the absolute correlation of every two bits over all of them."""
     partial_counts = fingerprints.select("fingerprint").mapInArrow(_count_bit_pairs, "bit int, counts array<bigint>")
