@@ -4,8 +4,9 @@ Every stage takes (spark, docs, sf_dir), where ``sf_dir`` is the data folder, an
 columns that they were given, whatever their names. No rows give no rows. The operators' docstrings say in full
 what happens to nulls, long texts, ties and repeated rows.
 
-Run ``python corpus_pipeline.py --data DATA --output SHARDS`` to write one Parquet folder per shard. With
-``--work FOLDER``, a run that was stopped goes on after its last finished stage.
+Run ``python corpus_pipeline.py --data DATA --output SHARDS`` to write one Parquet folder per shard. The stages'
+results go to a work folder beside it, whose path is printed. Name that with ``--work`` to resume a stopped run after
+its last finished stage.
 """
 
 import argparse
@@ -99,7 +100,9 @@ def main(arguments: list[str] | None = None) -> None:
     parser.add_argument("--work", help="folder for the stages' results; name it again to resume a stopped run")
     options = parser.parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session()
-    for name, docs in stage_results(spark, options.data, options.work or scratch_folder(spark, "corpus")):
+    work = options.work or f"{options.output.rstrip('/')}.work-{uuid.uuid4().hex[:8]}"
+    print(f"work folder, needed only until the shards are written: {work}", flush=True)
+    for name, docs in stage_results(spark, options.data, work):
         print(f"{name}: {docs.count()} rows", flush=True)
     write_shards(docs, options.output)
 
