@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazegrid.primitives.execution import materialize, with_each_number
+from hazegrid.primitives.execution import fits_broadcast, materialize, with_each_number
 from hazegrid.session import max_group_rows, overridden, shuffle_partitions
 
 
@@ -31,9 +31,20 @@ def with_new_text(docs: DataFrame, results: DataFrame, edit: Callable[[Column],
     return _unpacked(joined.withColumn("text", edit(F.col("row.text"))), ["text"])
 
 
-def rows_of(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One document for each ``row_key`` of ``keys``, which are distinct, however often the document repeats."""
-    return _unpacked(_once_each(docs).join(keys, "row_key"), [])
+def thinned_to(docs: DataFrame, kept: DataFrame, keys: DataFrame) -> DataFrame:
+    """One document for each distinct ``row_key`` of ``kept``, where ``keys`` has that of every row of ``docs``.
+
+    If the keys that lose rows are few enough to broadcast, all other documents stay where they are read.
+    """
+    counted = keys.select("row_key", F.lit(False).alias("kept")).union(kept.select("row_key", F.lit(True)))
+    tally = counted.groupBy("row_key").agg(F.max("kept").alias("kept"), F.expr("count_if(NOT kept) AS rows"))
+    losing = settle(tally.where("rows > int(kept)").drop("rows"))
+    if not fits_broadcast(losing):
+        return _unpacked(_once_each(docs).join(kept, "row_key"), [])
+    untouched, repeated = with_results(docs, F.broadcast(losing), "anti"), losing.where("kept")
+    if repeated.isEmpty():
+        return untouched
+    return untouched.union(_unpacked(_once_each(with_results(docs, F.broadcast(repeated), "semi")), []))
 
 
 def numbered_copies(rows: DataFrame) -> DataFrame:

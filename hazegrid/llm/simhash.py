@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from hazegrid.llm.pigeonhole import BITS, spanning_links
-from hazegrid.llm.rows import row_key, rows_of, settle
+from hazegrid.llm.rows import row_key, settle, thinned_to
 from hazegrid.llm.text import whole_text
 from hazegrid.primitives.components import connected_components
 
@@ -47,8 +47,8 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Keep exactly one row of each of the :func:`near_duplicate_groups`, that with the smallest id, unchanged."""
-    *_, groups = _grouped(docs, shingle_words, max_distance)
-    return rows_of(docs, groups.select(F.col("first_key").alias("row_key")))
+    prints, _, groups = _grouped(docs, shingle_words, max_distance)
+    return thinned_to(docs, groups.select(F.col("first_key").alias("row_key")), prints)
 
 
 def fingerprint(text: Column, shingle_words: int = 4) -> Column:

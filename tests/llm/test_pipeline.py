@@ -1,5 +1,6 @@
 """The corpus pipeline, stage by stage and as a whole. The corrupted texts are made up for the tests."""
 
+import os
 from collections import Counter
 
 import pytest
@@ -30,8 +31,10 @@ def folder(spark, tmp_path_factory) -> str:
     return path
 
 
-def test_every_stage_takes_effect(spark, folder, output):
+def test_every_stage_takes_effect(spark, folder, output, capsys):
     corpus_pipeline.main(["--data", folder, "--output", output])
+    work = capsys.readouterr().out.splitlines()[0].split()[-1]
+    assert work.startswith(f"{output}.work-") and set(os.listdir(work)) == set(dict(corpus_pipeline.STAGES))
     shards = spark.read.parquet(output)
     assert shards.columns == [*corpus().columns, "slot", "shard"]
     rows = rows_of(shards, "doc_id", "source", "shard")

@@ -10,6 +10,7 @@ from hazegrid.llm.pigeonhole import (
     bit_correlation,
     estimate_candidates,
     group_bits,
+    meeting_places,
     spanning_links,
 )
 from hazegrid.llm.simhash import drop_near_duplicates, near_duplicate_groups
@@ -60,6 +61,14 @@ def test_a_crowd_of_near_copies_is_chunked_and_leaves_few_edges(tight_limits):
     assert edges < pairs / 10
 
 
+def test_a_crowded_bucket_spreads_its_probes_and_still_meets_every_pair_once(spark):
+    crowd = spark.range(300).selectExpr("id AS fingerprint", "0 AS part", "7L AS bucket", "30L AS chunks")
+    held, sent = meeting_places(crowd, crowd)
+    met = sent.join(held.selectExpr("place", "fingerprint AS member"), "place")
+    assert rows_of(met, "fingerprint", "member") == list(product(range(300), repeat=2))
+    assert max(values_of(sent.groupBy("place").count(), "count")) <= 100
+
+
 def test_correlated_bits_share_a_partition():
     values = np.random.default_rng(1).integers(2**64, size=2000, dtype=np.uint64)
     copies = np.uint64(1 << 20 | 1 << 41 | 1 << 63)
@@ -92,7 +101,7 @@ def test_groups_of_texts():
     assert [first for *_, first in groups] == [0, 0, 0, 3, 4, 4, 6, 7, 8, 9]
 
 
-def test_odd_rows():
+def test_odd_rows(both_paths):
     docs = odd_documents()
     groups = rows_of(near_duplicate_groups(docs), "doc_id", "fingerprint", "component_id", "component_size")
     prints = in_order((doc_id, unsigned(value)) for doc_id, value, *_ in groups)
@@ -102,5 +111,12 @@ def test_odd_rows():
     assert kept.columns == docs.columns and values_of(kept, "doc_id") == [None, -7, 1, 4, 5, 6, 6]
 
 
+def test_dropping_a_few_copies_shuffles_no_text(capsys):
+    kept = drop_near_duplicates(corpus(prose(1), prose(2), prose(1).upper()))
+    kept.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert values_of(kept, "doc_id") == [0, 1]
+
+
 def test_no_rows():
     assert drop_near_duplicates(corpus()).isEmpty()
