@@ -5,7 +5,7 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazegrid.jobs import archive, download, history, ingest, loading, snapshot
+from hazegrid.jobs import archive, backfill, download, history, ingest, loading, snapshot
 from hazegrid.jobs.city_trends import build_city_trends
 from hazegrid.operators.quality import table_summary
 from hazegrid.operators.stations import select_stations
@@ -13,6 +13,7 @@ from hazegrid.plans import AS_OF, COUNTRY_ID, HISTORY_SINCE, HISTORY_UNTIL
 from hazegrid.primitives.execution import run_together
 from hazegrid.session import scratch_folder
 from hazegrid.sources.history import HistoryFetch
+from hazegrid.sources.listings import parse_listing
 from hazegrid.sources.polls import polls_of, unvalidated_rows, validation_counts
 from hazegrid.sources.raw import read_raw_csv, typed, typed_with_junk_count
 from hazegrid.sources.recording import Recording
@@ -41,6 +42,13 @@ def service_to_city_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_city_trends(spark, service, output, COUNTRY_ID, *period, areas=(), allow_partial=True).table
 
 
+def backfill_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an archive holds of each listed sensor and ended day, once filled from the recording in four-day slices."""
+    service, output = _recording(spark, data_dir), scratch_folder(spark, "backfill")
+    stations = download.listed_stations(parse_listing(service.list_stations(spark, ())))
+    return backfill.backfill_histories(service, stations, output, HISTORY_SINCE, HISTORY_UNTIL, slice_days=4).table
+
+
 def build_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw reading and history result in standard form, with whether it was loaded as a measurement."""
     sources = load_tables(spark, data_dir, "raw_readings", "history_pages", "stations")

@@ -300,6 +300,15 @@ SELECT id AS location_id, name,
 FROM listing LEFT JOIN downloaded ON downloaded.location_id = id GROUP BY id, name
 """
 
+BACKFILL_HISTORIES = f"""
+WITH {_DOWNLOADED},
+wanted AS (
+    SELECT *, DATE '2026-01-01' + unnest(range(7))::INT AS day, sensor_id IN (FROM complete) AS stored FROM asked)
+SELECT location_id, sensor_id, parameter, day, stored, count(instant) AS reading_count, avg(value) AS mean_value
+FROM wanted LEFT JOIN (SELECT *, instant::DATE AS day FROM downloaded) USING (location_id, sensor_id, parameter, day)
+GROUP BY ALL
+"""
+
 SERVICE_TO_CITY_TRENDS = f"""
 WITH {_DOWNLOADED},
 firsts AS (
