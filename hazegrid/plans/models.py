@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazegrid.jobs import recalibration
 from hazegrid.jobs.gap_filling import train_gap_model
 from hazegrid.jobs.outages import reconstruct_outages
 from hazegrid.operators import calibration, change_points, imputation
@@ -53,6 +54,12 @@ def drift_onset(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_points.drift_onsets(*load_tables(spark, data_dir, "measurements", "stations"))
 
 
+def correct_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every PM2.5 delivery after a shift of its sensor's calibration, with the value that undoes the shift."""
+    feed, stations = load_tables(spark, data_dir, "measurements", "stations")
+    return recalibration.correct_drift(feed, stations, scratch_folder(spark, "corrected")).table
+
+
 def calibrate_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A correction for each low-cost PM2.5 station, learned from the nearest monitor."""
     return calibration.fit_to_nearest_monitor(*load_tables(spark, data_dir, "measurements", "stations"))

@@ -105,6 +105,21 @@ SELECT sensor[1] AS location_id, sensor[2] AS sensor_id, starts[low + 1] AS onse
 FROM cuts
 """
 
+CORRECT_DRIFT = f"""
+WITH onsets AS ({DRIFT_ONSET}),
+steps AS (
+    SELECT *, first_value(ratio_before) OVER along / nullif(ratio_after, 0) AS factor
+    FROM onsets WINDOW along AS (PARTITION BY location_id, sensor_id ORDER BY onset_hour)),
+usable AS (
+    SELECT * REPLACE (datetime_utc::TIMESTAMP AS datetime_utc) FROM measurements
+    WHERE parameter = 'pm25' AND datetime_utc IS NOT NULL AND value BETWEEN 0 AND 1e6)
+SELECT ingest_seq, usable.location_id, usable.sensor_id, datetime_utc, value,
+       CASE WHEN factor BETWEEN 0.4 AND 2.5 THEN factor END AS gain, value * gain AS corrected_value,
+       if(gain IS NULL, 'beyond_repair', 'corrected') AS verdict
+FROM usable ASOF JOIN steps
+  ON usable.location_id = steps.location_id AND usable.sensor_id = steps.sensor_id AND datetime_utc >= onset_hour
+"""
+
 CALIBRATION_DRIFT = f"""
 WITH {_RATIOS}
 SELECT location_id, sensor_id, city, count(*) AS hour_count, avg(ratio) AS mean_ratio,

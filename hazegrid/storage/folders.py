@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +34,13 @@ class Folder:
         file_system, path = self._locate()
         return [f"{self.path}/{name}" for name in names if file_system.exists(path.suffix(f"/{name}"))]
 
+    def holds_any(self, file_uris: Iterable[str]) -> bool:
+        """Whether any of the files, as ``DataFrame.inputFiles`` names them, lies at or below this path."""
+        _, path = Folder(self.spark, self.qualified())._locate()
+        own = urlsplit(path.toUri().toString())
+        files = (file for file in map(urlsplit, file_uris) if file[:2] == own[:2])
+        return any(unquote(f"{file.path}/").startswith(unquote(f"{own.path}/")) for file in files)
+
     def require(self) -> "Folder":
         """This folder, after stopping with a clear message if nothing lies there."""
         if not self.exists():
