@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazegrid.functions.geo import Box
 from hazegrid.jobs import archive, audit, catalogue, gap_filling, grids, harmonize, history, ingest, loading, snapshot
+from hazegrid.jobs.backfill import backfill_histories
 from hazegrid.jobs.city_trends import build_city_trends
 from hazegrid.jobs.download import download
 from hazegrid.jobs.outages import reconstruct_outages
+from hazegrid.jobs.recalibration import correct_drift
 from hazegrid.jobs.result import JobResult
 from hazegrid.jobs.uncertainty import map_with_uncertainty
 from hazegrid.operators.stations import DEFAULT_COUNTRY
@@ -70,6 +72,7 @@ JOBS = {
     "train-gap-model": (gap_filling.train_gap_model, "measurements", "stations"),
     "fill-gaps": (gap_filling.fill_gaps, "measurements", "stations"),
     "fill-outages": (reconstruct_outages, "measurements", "stations"),
+    "correct-drift": (correct_drift, "measurements", "stations"),
 }
 
 # Each stream's job, followed by the static tables it takes.
@@ -148,6 +151,8 @@ OPTIONS = {
     "neighbours": {"type": int, "help": "how many of the nearest stations an estimate rests on"},
     "hide_every": {"type": int, "help": "test on one day in this many of each station; 0 hides nothing"},
     "country_id": {"type": int, "help": "the service's id of the country"},
+    "slice_days": {"type": int, "help": "the most days that one request for a history spans"},
+    "max_gain": {"type": float, "help": "set values aside that would have to grow or shrink by more than this factor"},
     "max_gap": {"type": int, "help": "the most missing hours in a row that are filled"},
 }
 
@@ -199,7 +204,8 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--countries", nargs="+", default=[DEFAULT_COUNTRY], help="ISO codes of the countries to list")
     live.add_argument("--area", type=parse_box, help="list this box instead: min_lon,min_lat,max_lon,max_lat")
     live.add_argument("--history", type=date.fromisoformat, nargs=2, metavar=("SINCE", "UNTIL"))
-    for online in (live, add("city-trends", build_city_trends, [], _run_city_trends)):
+    backfill = add("backfill", backfill_histories, ["stations"], _run_backfill)
+    for online in (live, backfill, add("city-trends", build_city_trends, [], _run_city_trends)):
         online.add_argument("--base-url", required=True, help=f"the service's address; its key is {API_KEY_VARIABLE}")
         online.add_argument("--requests-per-second", type=float, default=Service.requests_per_second)
         online.add_argument("--connections", type=int, default=Service.connections)
@@ -263,6 +269,11 @@ def _run_download(spark: SparkSession, options: argparse.Namespace) -> dict:
     return download(spark, _service(options), options.output, areas, options.history, **_settings(options)).report
 
 
+def _run_backfill(spark: SparkSession, options: argparse.Namespace) -> dict:
+    stations = _open_table(spark, options, "stations")
+    return backfill_histories(_service(options), stations, options.output, **_settings(options)).report
+
+
 def _run_city_trends(spark: SparkSession, options: argparse.Namespace) -> dict:
     return build_city_trends(spark, _service(options), options.output, **_settings(options)).report
 
