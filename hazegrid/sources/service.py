@@ -8,7 +8,7 @@ import json
 import math
 import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timezone
 from http.client import HTTPException
 from itertools import chain, count, islice
@@ -117,12 +117,8 @@ class Service:
         paths = F.lit([f"/locations?{urlencode(_area_filter(area))}" for area in areas]).cast("array<string>")
         requests = spark.range(1).select(F.posexplode(paths).alias("key", "path"))
         limits = {"failed_pages_allowed": self.failed_pages_allowed, "max_pages": max_pages}
-        pages = self._fetch(requests, _Paging(page_size, readers=self.connections, **limits)).where("final")
-        crawls = pages.groupBy("key").agg(
-            F.expr("min(listing_id) AS crawl_id"), F.expr("min(page) FILTER (WHERE stops) AS last_page")
-        )
-        crawled = attach(pages, crawls, ["key"]).where("page <= coalesce(last_page, page)")
-        return crawled.select("crawl_id", "page", "page_size", "fetched_at", "status", "body")
+        pages = self._fetch_together(requests, _Paging(page_size, **limits))
+        return pages.selectExpr("listing_id AS crawl_id", "page", "page_size", "fetched_at", "status", "body")
 
     def poll_stations(self, stations: DataFrame, parameters: Sequence[str] = ()) -> DataFrame:
         """``station_polls``: the latest readings of each station ``id``, optionally of some parameters only."""
@@ -134,12 +130,12 @@ class Service:
     def poll_parameters(
         self, spark: SparkSession, since: datetime, pollutants: dict[str, int] = GRID_POLLUTANTS, page_size: int = 1000
     ) -> DataFrame:
-        """``parameter_pages``: a poll per pollutant of the latest readings from ``since`` on."""
+        """``parameter_pages``: a poll per pollutant of the latest readings from ``since`` on, by all connections."""
         query = urlencode({"datetime_min": f"{as_utc(since):%Y-%m-%dT%H:%M}:00Z"})
         paths = {number: f"/parameters/{number}/latest?{query}" for number in pollutants.values()}
         listed = F.map_from_arrays(F.lit(list(paths)), F.lit(list(paths.values())))
         requests = spark.range(1).select(F.explode(listed).alias("key", "path"))
-        return self._fetch(requests, _Paging(page_size, until_empty=True)).where("final").selectExpr(
+        return self._fetch_together(requests, _Paging(page_size, until_empty=True)).selectExpr(
             "listing_id AS poll_id",
             "page",
             "int(key) AS parameter_id",
@@ -155,6 +151,14 @@ class Service:
         requests = sensors.select(F.col("sensor_id").alias("key"), path.alias("path")).distinct()
         return parse_history_attempts(self._fetch(requests, _Paging(page_size)).withColumnRenamed("key", "sensor_id"))
 
+    def _fetch_together(self, requests: DataFrame, paging: _Paging) -> DataFrame:
+        """The last attempts at listings whose pages all connections share, up to the first page that stopped one."""
+        pages = self._fetch(requests, replace(paging, readers=self.connections)).where("final")
+        listings = pages.groupBy("key").agg(
+            F.expr("min(listing_id) AS listing_id"), F.expr("min(page) FILTER (WHERE stops) AS last_page")
+        )
+        return attach(pages.drop("listing_id"), listings, ["key"]).where("page <= coalesce(last_page, page)")
+
     def _fetch(self, requests: DataFrame, paging: _Paging | None) -> DataFrame:
         """Send the requests (key, path). The answers are materialized, so that using them sends nothing again."""
         schema = to_arrow_schema(StructType.fromDDL(_ATTEMPTS))

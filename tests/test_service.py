@@ -161,6 +161,13 @@ def test_all_connections_share_the_pages_of_one_crawl(spark):
     assert pages == tuple(range(1, 11)) and len(set(crawls)) == 1 and set(connections) == {0, 1, 2, 3}
 
 
+def test_a_parameter_poll_read_by_several_connections_is_one_poll_with_one_end(spark):
+    path = "/parameters/2/latest?datetime_min=2026-01-01T00%3A00%3A00Z&limit=1&page="
+    script = {f"{path}{page}": [(200, body(*[item()] * (page < 9)))] for page in range(1, 14)}
+    polled = scripted(script, requests_per_second=100).poll_parameters(spark, at(0), {"pm25": 2}, page_size=1)
+    assert values_of(polled, "page") == list(range(1, 10)) and len(set(values_of(polled, "poll_id"))) == 1
+
+
 def test_a_crawl_is_unfinished_if_one_connection_gives_up(spark, output):
     script = {path: answers for path, answers in listing(range(1, 15)).items() if not path.endswith(("=2", "=6"))}
     with pytest.raises(IncompleteCrawlError):
