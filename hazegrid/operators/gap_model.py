@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hazegrid.functions.vocabulary import EXTREME_VALUE
 from hazegrid.operators.stations import station_cities
-from hazegrid.primitives.execution import attach, materialize
+from hazegrid.primitives.execution import attach, materialize, with_each_number
 
 # Anomalies are cut off at this many natural-log units, so that one faulty reading cannot carry a prediction.
 _MAX_ANOMALY = 1.0
@@ -37,7 +37,7 @@ def missing_hours(hours: DataFrame) -> DataFrame:
     """The (location_id, hour) that lie between a station's first and last hour and have no row."""
     following = hours.withColumn("next_hour", F.lead("hour").over(Window.partitionBy("location_id").orderBy("hour")))
     gaps = following.where("next_hour > hour + 1")
-    return gaps.selectExpr("location_id", "explode(sequence(hour + 1, next_hour - 1)) AS hour")
+    return with_each_number(gaps, "hour", "hour + 1", "next_hour - 1").select("location_id", "hour")
 
 
 def gap_features(known: DataFrame, wanted: DataFrame, stations: DataFrame) -> DataFrame:
