@@ -9,10 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from hazegrid.session import STATE_PARTITIONS, overridden
-from hazegrid.streaming.closing import CityBulletin, EpisodeReports, ParticlePairs
+from hazegrid.streaming.closing import CityBulletin, CityEpisodeReports, EpisodeReports, ParticlePairs, RollingIndex
 from hazegrid.streaming.expiring import ExpiringView, join_spans
 from hazegrid.streaming.job import StreamJob
-from tests.building import at, delivery, feed, rows_of, station, stations, values_of
+from tests.building import at, delivery, feed, rows_of, sensor, station, stations, values_of
 from tests.delivering import deliver, deliver_with_failure
 
 MINUTE, MICROSECOND = 1 / 60, 1 / 3.6e9
@@ -58,6 +58,25 @@ def test_the_bulletins_state_stays_flat_over_thirty_batches(spark, output):
     assert rows_of(job.result(), "hour_start", "reading_count") == [(at(-1), 1)] + [(at(hour), 2) for hour in range(25)]
 
 
+def test_the_rolling_index_firms_up_and_fades_out_across_a_restart(spark, output):
+    job = RollingIndex(spark, output, stations(station(1, sensors=[sensor(3, "o3", "ug/m3")])))
+    levels = {"pm25": 45, "pm10": 50, "o3": 188}
+    rows = [delivery(hour, value, parameter=name) for hour in range(16) for name, value in levels.items()]
+    assert values_of(deliver(job, feed(*rows[:30])), "hour_end") == [at(hour) for hour in range(1, 6)]
+    rest = feed(*rows[30:], delivery(2, 900, delay=14), delivery(60, 1, 2))
+    table = deliver_with_failure(job, rest, job, "store", after_writing=True)
+    # Ozone has six of its eight hours from 6 to 18 o'clock, and the particles have their sixteen from 16 o'clock.
+    assert rows_of(table, "hour_end", "aqi", "leading_pollutant", "provisional") == [
+        (at(hour), *((250, "o3") if 6 <= hour <= 18 else (75, "pm25")), not 16 <= hour <= 18) for hour in range(1, 40)
+    ]
+
+
+def test_the_rolling_index_remembers_one_day(spark, output):
+    job = RollingIndex(spark, output, stations())
+    assert_state_stays_flat(job, [[delivery(24 * day + hour, 30) for hour in range(24)] for day in range(6)])
+    assert rows_of(job.result(), "hour_end", "aqi") == [(at(hour), 50) for hour in range(1, 140)]
+
+
 def test_a_delayed_reading_bridges_two_runs_across_a_restart(spark, output):
     job = EpisodeReports(spark, output)
     runs = feed(*(delivery(hour, 130) for hour in (0, 1, 2, 3, 5)), delivery(6, 125))
@@ -73,6 +92,21 @@ def test_reported_episodes_are_forgotten(spark, output):
     assert rows_of(job.result()) == [(n, at(4 * n), at(4 * n + 2), 2, 300, 250) for n in range(8)]
 
 
+def test_a_delayed_station_lifts_its_citys_hour_and_so_bridges_two_runs(spark, output):
+    job = CityEpisodeReports(spark, output, stations(station(1), station(2), station(3, locality=" ")))
+    runs = feed(delivery(0, 140), delivery(0.5, 160), delivery(0, 900, 3), delivery(1, 100), delivery(2, 130))
+    assert rows_of(deliver(job, runs)) == []
+    bridge = feed(delivery(1, 300, 2, delay=3), delivery(3, 900, 2, delay=3.5), delivery(8, 1, 9))
+    table = deliver_with_failure(job, bridge, job.log, "append", after_writing=False)
+    assert rows_of(table) == [("easton", at(0), at(3), 3, 200, 160, 2, 1, 0.75)]
+
+
+def test_reported_city_episodes_are_forgotten(spark, output):
+    job = CityEpisodeReports(spark, output, stations(*(station(n, locality=f"town {n}") for n in range(6))))
+    assert_state_stays_flat(job, [[delivery(8 * n, 200, n), delivery(8 * n + 1, 300, n)] for n in range(6)])
+    assert rows_of(job.result(), "city", "duration_hours") == [(f"town {n}", 2) for n in range(5)]
+
+
 def coarse(hours: float, value: float, station_id: int = 1, delay: float = 0) -> dict:
     return delivery(hours, value, station_id, delay, parameter="pm10")
 
