@@ -16,10 +16,11 @@ from hazegrid.jobs import archive, audit, catalogue, gap_filling, grids, harmoni
 from hazegrid.jobs.backfill import backfill_histories
 from hazegrid.jobs.city_trends import build_city_trends
 from hazegrid.jobs.download import download
+from hazegrid.jobs.errata import revise_bulletin
 from hazegrid.jobs.outages import reconstruct_outages
 from hazegrid.jobs.recalibration import correct_drift
 from hazegrid.jobs.result import JobResult
-from hazegrid.jobs.uncertainty import map_with_uncertainty
+from hazegrid.jobs.uncertainty import assess_regions, map_exceedance, map_with_uncertainty
 from hazegrid.operators.stations import DEFAULT_COUNTRY
 from hazegrid.plans.registry import named_queries
 from hazegrid.session import build_session
@@ -32,7 +33,14 @@ from hazegrid.sources.text_files import read_export_files, read_pollutant_files,
 from hazegrid.spatial.grid import Grid
 from hazegrid.storage.files import FILE_FORMATS, write_table
 from hazegrid.storage.folders import Folder
-from hazegrid.streaming.closing import CityBulletin, EpisodeReports, ParticlePairs
+from hazegrid.streaming.closing import (
+    CityBulletin,
+    CityEpisodeReports,
+    EpisodeReports,
+    ParticlePairs,
+    RollingIndex,
+    read_bulletin,
+)
 from hazegrid.streaming.expiring import ExpiringView
 from hazegrid.streaming.ingest import HarmonizeStream, PollIngest
 from hazegrid.streaming.levels import HourlyMeans, LiveEpisodes, LiveGrid
@@ -65,6 +73,9 @@ JOBS = {
     "history-grid": (grids.grid_histories, "history_pages", "stations", "grid_stations"),
     "map-layers": (grids.build_map_layers, "stored_grids"),
     "krige": (map_with_uncertainty, "measurements", "grid_stations"),
+    "exceedance": (map_exceedance, "measurements", "grid_stations"),
+    "region-risk": (assess_regions, "measurements", "grid_stations", "boundaries"),
+    "revise-bulletin": (revise_bulletin, "measurements", "stations", "bulletin"),
     "archive": (archive.archive_sources, "raw_readings", "station_polls", "stations", "export_lines"),
     "merge-polls": (archive.merge_polls, "station_polls", "raw_readings"),
     "refresh-daily": (archive.refresh_daily_rollup, "measurements"),
@@ -86,7 +97,9 @@ STREAMS = {
     "stream-alerts": (AlertLog,),
     "stream-sensors": (SensorWatch,),
     "stream-bulletin": (CityBulletin, "stations"),
+    "stream-index": (RollingIndex, "stations"),
     "stream-reports": (EpisodeReports,),
+    "stream-city-reports": (CityEpisodeReports, "stations"),
     "stream-view": (ExpiringView, "stations"),
     "stream-pairs": (ParticlePairs,),
 }
@@ -102,6 +115,7 @@ FILE_INPUTS = {
     "grid_stations": ("--coordinates-csv", read_station_coordinates),
     "boundaries": ("--geojson", read_feature_collections),
     "stored_grids": ("--grids", grids.read_stored_grids),
+    "bulletin": ("--bulletin", read_bulletin),
 }
 
 
@@ -147,6 +161,7 @@ OPTIONS = {
     "pollutants": {"type": parse_pollutants, "help": "names and service ids, as in pm25=2,o3=3"},
     "loads": {"type": date.fromisoformat, "nargs": "+", "help": "complete dates of receipt; all rows if not given"},
     "threshold": {"type": float, "help": "PM2.5 level above which a reading is high"},
+    "coverage": {"type": float, "help": "the chance with which an interval holds the level, between 0 and 1"},
     "default_celsius": {"type": float, "help": "the temperature to assume where a station has none"},
     "neighbours": {"type": int, "help": "how many of the nearest stations an estimate rests on"},
     "hide_every": {"type": int, "help": "test on one day in this many of each station; 0 hides nothing"},

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazegrid.functions.clock import hour_start
-from hazegrid.jobs.result import JobResult, figures
+from hazegrid.functions.clock import hour_number, hour_start
+from hazegrid.functions.index_proxy import HIGH_PM25
+from hazegrid.jobs.result import JobResult, figures, figures_by
 from hazegrid.operators.feed import pm25_hours
 from hazegrid.primitives.execution import materialize, run_together
-from hazegrid.spatial.grid import CITY_GRID, Grid, grid_points
-from hazegrid.spatial.kriging import KRIGING_NEIGHBOURS, krige_grid, left_out_errors
+from hazegrid.sources.geojson import parse_regions
+from hazegrid.spatial.exceedance import COVERAGE, Calibration, region_risk
+from hazegrid.spatial.grid import CELL, CITY_GRID, Grid, grid_points
+from hazegrid.spatial.kriging import KRIGING_NEIGHBOURS, krige_grid, left_out_errors, left_out_predictions
 from hazegrid.spatial.validation import from_other_stations
 from hazegrid.spatial.variogram import fit_variograms
 from hazegrid.storage.files import write_parquet
@@ -21,11 +24,7 @@ def map_with_uncertainty(
 
     The report tests the fit by predicting every station-hour from the other stations, beside inverse distance.
     """
-    hours = materialize(pm25_hours(feed).join(grid_points(grid_stations), "location_id"))
-    surrounded = from_other_stations(hours, neighbours, F.col("neighbours"))
-    fitted = fit_variograms(surrounded).withColumn("hour_start", hour_start())
-    variograms = write_parquet(fitted, f"{output}/variograms").drop("hour_start")
-
+    hours, surrounded, variograms = _fit(feed, grid_stations, output, neighbours)
     cells = krige_grid(hours, grid_stations, variograms, grid, neighbours)
     cells = cells.select(hour_start().alias("hour_start"), *cells.columns[1:])
     placed = cells.withColumns(grid.coordinates() | {"date": F.to_date("hour_start")})
@@ -35,3 +34,57 @@ def map_with_uncertainty(
         lambda: figures(left_out_errors(surrounded, variograms)),
     )
     return JobResult(stored.select(*cells.columns), report)
+
+
+def map_exceedance(
+    feed: DataFrame,
+    grid_stations: DataFrame,
+    output: str,
+    grid: Grid = CITY_GRID,
+    neighbours: int = KRIGING_NEIGHBOURS,
+    threshold: float = HIGH_PM25,
+    coverage: float = COVERAGE,
+) -> JobResult:
+    """Write the ``exceedance`` grid: each cell's kriged PM2.5, an interval for it and its chance of being high.
+
+    Intervals and chances follow the errors made in predicting stations from each other. The report tests them on
+    stations whose errors were not used, beside those that a normal curve would give.
+    """
+    hours, surrounded, variograms = _fit(feed, grid_stations, output, neighbours)
+    predictions = materialize(left_out_predictions(surrounded, variograms).drop("hour", "neighbours"))
+    calibration = Calibration.fit(predictions)
+
+    kriged = krige_grid(hours, grid_stations, variograms, grid, neighbours)
+    estimates = kriged.select(hour_start().alias("hour_start"), *CELL, "value", "variance")
+    cells = estimates.withColumns(calibration.curve.outlook(threshold, coverage))
+    placed = cells.withColumns(grid.coordinates() | {"date": F.to_date("hour_start")})
+    stored, report = run_together(
+        feed.sparkSession,
+        lambda: write_parquet(placed, f"{output}/exceedance", ["date"]),
+        lambda: figures_by(calibration.scorecard(predictions, threshold, coverage), "curve"),
+    )
+    return JobResult(stored.select(*cells.columns), report)
+
+
+def assess_regions(
+    feed: DataFrame,
+    grid_stations: DataFrame,
+    boundaries: DataFrame,
+    output: str,
+    grid: Grid = CITY_GRID,
+    threshold: float = HIGH_PM25,
+    coverage: float = COVERAGE,
+) -> JobResult:
+    """Write the ``exceedance`` grid, and as ``region_risk`` how much of each region is surely or possibly high."""
+    mapped = map_exceedance(feed, grid_stations, output, grid, threshold=threshold, coverage=coverage)
+    cells = mapped.table.withColumn("hour", hour_number("hour_start"))
+    risk = region_risk(cells, parse_regions(boundaries), grid, threshold)
+    return JobResult(write_parquet(risk, f"{output}/region_risk"), mapped.report)
+
+
+def _fit(feed: DataFrame, grid_stations: DataFrame, output: str, k: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The located station-hours, the same with their k nearest others, and the stored variograms."""
+    hours = materialize(pm25_hours(feed).join(grid_points(grid_stations), "location_id"))
+    surrounded = from_other_stations(hours, k, F.col("neighbours"))
+    fitted = fit_variograms(surrounded).withColumn("hour_start", hour_start())
+    return hours, surrounded, write_parquet(fitted, f"{output}/variograms").drop("hour_start")

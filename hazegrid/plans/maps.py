@@ -51,6 +51,12 @@ def grid_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
     return uncertainty.map_with_uncertainty(feed, coordinates, scratch_folder(spark, "kriging")).table
 
 
+def grid_exceedance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly PM2.5 per cell with a 90% interval and the chance of a high level, calibrated on left-out errors."""
+    feed, coordinates = load_tables(spark, data_dir, "measurements", "grid_stations")
+    return uncertainty.map_exceedance(feed, coordinates, scratch_folder(spark, "kriging")).table
+
+
 def grid_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected areas of high PM2.5, followed through space and time."""
     return hotspots.hotspots(mapping.pm25_grid(*load_tables(spark, data_dir, "measurements", "grid_stations")))
@@ -85,6 +91,12 @@ def region_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.region_exposure(mapping.pm25_grid(feed, coordinates), parse_regions(boundaries))
 
 
+def region_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour by hour, the share of each region that is expected, sure and possible to lie under high PM2.5."""
+    tables = load_tables(spark, data_dir, "measurements", "grid_stations", "boundaries")
+    return uncertainty.assess_regions(*tables, scratch_folder(spark, "kriging")).table
+
+
 def colocated_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations grouped into sites, directly or through chains of close neighbours."""
     return sites.colocated_stations(load_table(spark, data_dir, "stations"))

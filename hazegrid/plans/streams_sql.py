@@ -1,6 +1,16 @@
 """DuckDB SQL that specifies the final tables of the stream jobs, as if all input had come at once."""
 
-from hazegrid.plans.common_sql import CITIES, FEED, HARMONIZED, IN_BOX, SIX_POLLUTANTS, STATUS_AND_ALERT, interpolated
+from hazegrid.plans.common_sql import (
+    CITIES,
+    FEED,
+    HARMONIZED,
+    IN_BOX,
+    SENSOR_ENTRIES,
+    SIX_POLLUTANTS,
+    STATUS_AND_ALERT,
+    interpolated,
+    trim,
+)
 from hazegrid.plans.ingestion_sql import LATEST_ITEMS, POLLED
 
 _ON_TIME = """
@@ -96,6 +106,83 @@ FROM closed_hours JOIN cities USING (location_id) JOIN stations ON id = location
 WHERE list_has_all([s.parameter.name FOR s IN sensors], {SIX_POLLUTANTS}) GROUP BY ALL
 """
 
+BULLETIN_ERRATA = f"""
+WITH published AS ({STREAM_CITY_BULLETIN}), {FEED}, {CITIES},
+delivered AS (
+    SELECT DISTINCT location_id, sensor_id, parameter, datetime_utc, value FROM usable
+    WHERE list_contains({SIX_POLLUTANTS}, parameter) AND received_at > datetime_utc - INTERVAL 1 HOUR
+      AND datetime_utc < (SELECT max(hour_start) + INTERVAL 1 HOUR FROM published)),
+full_hours AS (
+    SELECT location_id, parameter, date_trunc('hour', datetime_utc) AS hour_start, avg(value) AS value, count(*) AS n
+    FROM delivered GROUP BY ALL),
+settled AS (
+    SELECT city, parameter, hour_start, avg(value) AS mean_value, max(value) AS peak_value, count(*) AS station_count,
+           sum(n)::BIGINT AS reading_count
+    FROM full_hours JOIN cities USING (location_id) JOIN stations ON id = location_id
+    WHERE list_has_all([s.parameter.name FOR s IN sensors], {SIX_POLLUTANTS}) GROUP BY ALL)
+SELECT settled.*, was.mean_value AS published_mean,
+       settled.reading_count - coalesce(was.reading_count, 0) AS added_readings,
+       if(was.reading_count IS NULL, 'added', 'revised') AS change,
+       parameter = 'pm25' AND (settled.mean_value > 125 + 1e-9) != (coalesce(was.mean_value, 0) > 125 + 1e-9) AS crossed
+FROM settled LEFT JOIN published AS was USING (city, parameter, hour_start) WHERE added_readings > 0
+"""
+
+# Per pollutant: the hours that a level spans and needs, the µg/m³ in one ppb, the feed's unit, and the breakpoints.
+_INDEX_RULES = """
+rules(parameter, span, needed, per_ppb, feed_unit, tops) AS (VALUES
+    ('pm25', 24, 16, NULL, 'µg/m³', [0, 30, 60, 90, 120, 250]),
+    ('pm10', 24, 16, NULL, 'µg/m³', [0, 50, 100, 250, 350, 430]),
+    ('no2', 24, 16, 46.01e0 / 24.45, 'ppb', [0, 40, 80, 180, 280, 400]),
+    ('so2', 24, 16, 64.07e0 / 24.45, 'ppb', [0, 40, 80, 380, 800, 1600]),
+    ('co', 8, 6, 28.01e0 / 24.45, 'ppm', [0, 1000, 2000, 10000, 17000, 34000]),
+    ('o3', 8, 6, 48e0 / 24.45, 'ppb', [0, 50, 100, 168, 208, 748]))"""
+
+
+def _micrograms_per(unit: str) -> str:
+    return f"""
+        CASE WHEN {unit} IN ('µg/m³', 'ug/m3', 'ug/m³', 'μg/m3', 'μg/m³') THEN 1
+             WHEN {unit} IN ('mg/m³', 'mg/m3') THEN 1000
+             WHEN {unit} IN ('ppb', 'ppb (air quality)') THEN per_ppb
+             WHEN {unit} IN ('ppm', 'ppm (air quality)') THEN 1000 * per_ppb END"""
+
+
+STREAM_ROLLING_INDEX = f"""
+WITH {_punctual(SIX_POLLUTANTS)}, {SENSOR_ENTRIES}, {_INDEX_RULES},
+listed AS (
+    SELECT location_id, position, sensor.parameter.name AS parameter, {trim("sensor.parameter.units")} AS unit
+    FROM entries),
+factors AS (
+    SELECT location_id, parameter, arg_min({_micrograms_per("unit")}, position) AS factor
+    FROM listed JOIN rules USING (parameter) GROUP BY ALL),
+spread AS (
+    SELECT location_id, parameter, value, hour_start + to_hours(unnest(generate_series(1, span))) AS hour_end
+    FROM closed_hours JOIN rules USING (parameter)),
+means AS (
+    SELECT location_id, parameter, hour_end, avg(value) AS value, count(*) AS n
+    FROM spread WHERE hour_end <= (FROM closing) GROUP BY ALL),
+scores AS (
+    SELECT location_id, parameter, hour_end, n >= needed AS covered, [0, 50, 100, 200, 300, 400] AS marks,
+           value * coalesce(factor, {_micrograms_per("feed_unit")}) AS level,
+           1 + (level > tops[2])::INT + (level > tops[3])::INT + (level > tops[4])::INT + (level > tops[5])::INT AS k,
+           marks[k] + (level - tops[k]) * (marks[k + 1] - marks[k]) / (tops[k + 1] - tops[k]) AS unrounded,
+           round(least(unrounded, 500) + 1e-9)::INT AS score
+    FROM means JOIN rules USING (parameter) LEFT JOIN factors USING (location_id, parameter)
+    WHERE span = 24 OR n >= needed),
+judged AS (
+    SELECT location_id, hour_end, count(*) FILTER (covered) AS pollutant_count,
+           pollutant_count < 3 OR NOT bool_or(covered AND parameter LIKE 'pm%') AS provisional,
+           max(score) FILTER (parameter = 'pm25') AS pm25_index, max(score) FILTER (parameter = 'pm10') AS pm10_index,
+           max(score) FILTER (parameter = 'no2') AS no2_index, max(score) FILTER (parameter = 'so2') AS so2_index,
+           max(score) FILTER (parameter = 'co') AS co_index, max(score) FILTER (parameter = 'o3') AS o3_index
+    FROM scores GROUP BY location_id, hour_end)
+SELECT location_id, hour_end, score AS aqi,
+       CASE WHEN score <= 50 THEN 'Good' WHEN score <= 100 THEN 'Satisfactory' WHEN score <= 200 THEN 'Moderate'
+            WHEN score <= 300 THEN 'Poor' WHEN score <= 400 THEN 'Very Poor' ELSE 'Severe' END AS category,
+       parameter AS leading_pollutant, provisional, judged.* EXCLUDE (location_id, hour_end, provisional)
+FROM judged JOIN scores USING (location_id, hour_end) WHERE covered OR provisional
+QUALIFY row_number() OVER (PARTITION BY location_id, hour_end ORDER BY score DESC, parameter DESC) = 1
+"""
+
 STREAM_EPISODE_REPORTS = f"""
 WITH {_punctual("['pm25']")},
 runs AS (
@@ -106,6 +193,22 @@ SELECT location_id, min(hour_start) AS episode_start, max(hour_start) + INTERVAL
 FROM runs GROUP BY location_id, run HAVING episode_end + INTERVAL 1 HOUR <= (FROM closing)
 """
 
+STREAM_CITY_EPISODES = f"""
+WITH {_punctual("['pm25']")}, {CITIES},
+city_hours AS (
+    SELECT city, hour_start, avg(value) AS level, count(*) AS reporting,
+           count(*) FILTER (value > 125 + 1e-9) AS affected
+    FROM closed_hours JOIN cities USING (location_id) GROUP BY ALL),
+runs AS (
+    SELECT *, hour_start - to_hours(row_number() OVER (PARTITION BY city ORDER BY hour_start)) AS run
+    FROM city_hours WHERE level > 125 + 1e-9)
+SELECT city, min(hour_start) AS episode_start, max(hour_start) + INTERVAL 1 HOUR AS episode_end,
+       count(*) AS duration_hours, max(level) AS peak_value, avg(level) AS mean_value,
+       max(reporting) AS most_reporting, max(affected) AS most_affected,
+       sum(affected) / sum(reporting) AS affected_share
+FROM runs GROUP BY city, run HAVING episode_end + INTERVAL 1 HOUR <= (FROM closing)
+"""
+
 STREAM_EXPIRING_VIEW = f"""
 WITH {FEED},
 boxed AS (SELECT id AS location_id, coordinates.latitude AS lat, coordinates.longitude AS lon FROM stations),

@@ -6,7 +6,7 @@ of the few cells that it passes, and its full width to all cells below, which on
 The work grows with the edges and the covered cells, not with their product.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazegrid.functions.clock import hour_start
@@ -39,25 +39,30 @@ def cell_weights(regions: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
 
 
 def region_exposure(
-    cells: DataFrame, regions: DataFrame, grid: Grid = CITY_GRID, threshold: float = HIGH_PM25
+    cells: DataFrame, regions: DataFrame, grid: Grid = CITY_GRID, threshold: float = HIGH_PM25, *more: Column
 ) -> DataFrame:
     """Per region and hour, the area-weighted mean of the cells and the share of the area that is above the threshold.
 
     ``cells`` has the ``hour`` and ``value`` of the grid's cells. Only a region's part inside the grid counts, which
-    is its ``covered_area``. Even a region smaller than a cell gets a value.
+    is its ``covered_area``. Even a region smaller than a cell gets a value. ``more`` adds aggregates over its cells.
     """
     regions = materialize(regions)
-    high_area = F.sum(F.when(is_high("value", threshold), F.col("area")).otherwise(0))
     levels = cells.join(lookup_table(cell_weights(regions, grid)), CELL).groupBy("feature_id", "hour").agg(
         F.expr("int(count(*)) AS cell_count"),
         F.sum("area").alias("covered_area"),
-        F.expr("sum(area * value) / sum(area) AS mean_value"),
-        (high_area / F.sum("area")).alias("high_share"),
+        area_mean(F.col("value")).alias("mean_value"),
+        area_mean(is_high("value", threshold).eqNullSafe(True).cast("int")).alias("high_share"),
+        *more,
     )
     named = with_region_name(levels, regions)
     return named.select("feature_id", hour_start().alias("hour_start"), "region_name", *levels.columns[2:])
 
 
+def area_mean(value: Column) -> Column:
+    """The mean over a region's cells, each weighted by the ``area`` that it shares with the region."""
+    return F.sum(F.col("area") * value) / F.sum("area")
+
+
 def _signed_edges(regions: DataFrame, grid: Grid) -> DataFrame:
     """Each edge from (x0, y0) to (x1, y1), counted in cells, and the ``sign`` with which the area beneath it counts."""
     complete = regions.where("forall(flatten(flatten(polygons)), point -> point.lon + point.lat IS NOT NULL)")

@@ -44,19 +44,26 @@ def krige_grid(
     return estimated.selectExpr("hour", *CELL, "estimate.*", "size(neighbours) AS station_count", *VARIOGRAM)
 
 
+def left_out_predictions(surrounded: DataFrame, variograms: DataFrame) -> DataFrame:
+    """Each station-hour that has ``neighbours``: its ``actual`` level, and the ``value`` and ``variance`` they give."""
+    predicted = surrounded.where("size(neighbours) > 0").join(lookup_table(variograms), "hour")
+    estimated = predicted.withColumn("estimate", kriged())
+    return estimated.selectExpr("location_id", "hour", "neighbours", "value AS actual", "estimate.*")
+
+
 def left_out_errors(surrounded: DataFrame, variograms: DataFrame) -> DataFrame:
     """One row on how well station-hours are predicted from their ``neighbours``, by kriging and by inverse distance.
 
     The variances can be trusted as far as ``kriging_mse`` is near ``mean_variance``.
     """
-    predicted = surrounded.where("size(neighbours) > 0").join(lookup_table(variograms), "hour")
-    return predicted.withColumns({"estimate": kriged(), "weighted": inverse_distance_mean(NEIGHBOURS)}).selectExpr(
+    predicted = left_out_predictions(surrounded, variograms)
+    return predicted.withColumn("weighted", inverse_distance_mean(NEIGHBOURS)).selectExpr(
         "count(*) AS predictions",
-        "avg(pow(estimate.value - value, 2)) AS kriging_mse",
-        "avg(estimate.variance) AS mean_variance",
-        "avg(pow(weighted - value, 2)) AS inverse_distance_mse",
-        "avg(abs(estimate.value - value)) AS kriging_mae",
-        "avg(abs(weighted - value)) AS inverse_distance_mae",
+        "avg(pow(value - actual, 2)) AS kriging_mse",
+        "avg(variance) AS mean_variance",
+        "avg(pow(weighted - actual, 2)) AS inverse_distance_mse",
+        "avg(abs(value - actual)) AS kriging_mae",
+        "avg(abs(weighted - actual)) AS inverse_distance_mae",
     )
 
 
