@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hazegrid.llm.prefix_sums import with_prefix_sums
 from hazegrid.llm.rows import numbered_copies, settle
+from hazegrid.primitives.execution import lookup_table
 from hazegrid.storage.folders import Folder
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
@@ -80,6 +81,34 @@ class Manifest:
             F.coalesce(F.col("folded_root") == F.lit(self.root), F.lit(False)).alias("verified"),
         )
 
+    def changes_since(self, older: "Manifest") -> DataFrame:
+        """Each ``doc_id`` whose rows differ from those of an older manifest, found without either corpus.
+
+        ``rows_added`` and ``rows_removed`` count its leaves that only this or only the older one has, repeats
+        included. Its ``change`` is added or removed, or changed if it has both. Null ids count as one id.
+
+        Both sets of trees are descended together, and equal nodes cancel with all that lies beneath them. After edits
+        and appends, few leaves are therefore shuffled. A row that is inserted or deleted shifts the later ones of its
+        source, which then cancel only as leaves.
+        """
+        if (older.fanout, list(older.fields)) != (self.fanout, list(self.fields)):
+            raise ValueError("Only manifests with the same fanout and fields can be compared.")
+
+        def of_both(level: int) -> DataFrame:
+            ours, theirs = self._level(level), older._level(level)
+            return ours.withColumn("surplus", F.lit(1)).unionByName(theirs.withColumn("surplus", F.lit(-1)))
+
+        suspects, *lower = map(of_both, range(max(self.source_height, older.source_height), -1, -1))
+        for nodes in lower:
+            runs = lookup_table(_unmatched(suspects, "tree", "index", "digest").selectExpr("tree", "index AS run"))
+            inner = nodes.where("width > 1").selectExpr("*", f"index div {self.fanout} AS run")
+            suspects = inner.join(runs, ["tree", "run"], "semi").select(*nodes.columns).union(nodes.where("width = 1"))
+        counted = _unmatched(suspects, "doc_id", "digest").groupBy("doc_id").agg(
+            F.expr("sum(greatest(surplus, 0)) AS rows_added"), F.expr("sum(greatest(-surplus, 0)) AS rows_removed")
+        )
+        change = "CASE WHEN rows_removed = 0 THEN 'added' WHEN rows_added = 0 THEN 'removed' ELSE 'changed' END"
+        return counted.withColumn("change", F.expr(change))
+
     def write(self, path: str) -> None:
         """Store the manifest in a new folder, which counts only once it is complete."""
         for name in _TABLES:
@@ -87,6 +116,10 @@ class Manifest:
         facts = {name: value for name, value in vars(self).items() if name not in _TABLES}
         Folder(self.leaves.sparkSession, path).mark_finished(json.dumps(facts))
 
+    def _level(self, level: int) -> DataFrame:
+        """The nodes of the sources' trees that lie so many levels above the leaves."""
+        return self.parents.where(f"level = {level} AND NOT tree.crown") if level else self.leaves
+
     def _with_proofs(self, leaves: DataFrame) -> DataFrame:
         no_steps = F.array().cast("array<struct<left string, right string>>").alias("proof")
         root = self.subroots.where("index = 0").select("tree", no_steps)
@@ -160,6 +193,11 @@ def _tree(source: Column | None) -> Column:
     return F.struct(F.lit(source is None).alias("crown"), named).alias("tree")
 
 
+def _unmatched(nodes: DataFrame, *key: str) -> DataFrame:
+    """The keys that one manifest has more often than the other, with that ``surplus``."""
+    return nodes.groupBy(*key).agg(F.sum("surplus").alias("surplus")).where("surplus != 0")
+
+
 def _no_rows(schema: str) -> str:
     return f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS row) LIMIT 0"
 

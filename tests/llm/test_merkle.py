@@ -1,8 +1,12 @@
 """Merkle manifests against plain trees, and against copies that were changed."""
 
+from collections import Counter
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
+from hazegrid.llm import merkle
 from hazegrid.llm.merkle import FIELDS, build_manifest, fold_proof, read_manifest
 from hazegrid.session import overridden
 from tests.building import rows_of
@@ -55,6 +59,42 @@ def test_a_stored_manifest_tells_changed_and_unknown_rows_from_sound_ones(spark,
     ]
 
 
+def plain_changes(new: list[tuple], old: list[tuple]) -> list[tuple]:
+    surpluses = Counter(new) - Counter(old), Counter(old) - Counter(new)
+    added, removed = (Counter(doc_id for doc_id, *_ in rows.elements()) for rows in surpluses)
+    names = {(True, False): "added", (False, True): "removed", (True, True): "changed"}
+    return in_order((key, added[key], removed[key], names[key in added, key in removed]) for key in added | removed)
+
+
+def test_changes_between_versions_are_those_of_their_rows(spark, output, request):
+    kept = [(n, f"text {n}", "en", "large") for n in range(0, 14, 2)] + [(50, "lone", "en", "same")]
+    old = kept + [(3, "gone", "en", "large"), (60, "", "en", None), (61, "moves", "en", "a"), (None, "x", "en", "b")]
+    new = kept + [kept[2], (60, None, "en", None), (61, "moves", "en", "c"), (5, "new", "en", "large")]
+    new += [(99, "appended", "en", "large")]
+    build_manifest(documents(old), 3).write(output)
+    older, newer = read_manifest(spark, output), build_manifest(documents(new), 3)
+    assert newer.source_height > older.source_height
+    assert rows_of(newer.changes_since(older)) == plain_changes(new, old)
+    assert rows_of(older.changes_since(older)) == []
+    request.getfixturevalue("tight_limits")
+    assert rows_of(build_manifest(corpus(), 3).changes_since(older)) == plain_changes([], old)
+    with pytest.raises(ValueError, match="same fanout"):
+        newer.changes_since(replace(older, fanout=2))
+
+
+def test_one_edit_leads_to_one_run_of_leaves(spark, monkeypatch):
+    texts, compared, unmatched = [f"text {n}" for n in range(256)], [], merkle._unmatched
+
+    def measured(nodes, *key):
+        compared.append(nodes.count())
+        return unmatched(nodes, *key)
+
+    monkeypatch.setattr(merkle, "_unmatched", measured)
+    edited = build_manifest(corpus(*texts[:100], "edited", *texts[101:]))
+    assert rows_of(edited.changes_since(build_manifest(corpus(*texts)))) == [(100, 1, 1, "changed")]
+    assert compared == [2, 32, 32]
+
+
 def test_no_rows_give_no_root_and_verify_nothing(spark):
     manifest = build_manifest(corpus())
     assert manifest.root is None and manifest.proofs().isEmpty()
