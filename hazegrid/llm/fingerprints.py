@@ -72,6 +72,37 @@ def link_documents(prints: DataFrame, radius: int = 3) -> DataFrame:
     return prints.join(settle(links), "fingerprint").select(*prints.columns, *links.columns[1:])
 
 
+def look_up(queries: DataFrame, known: DataFrame, radius: int = 3, leading_blocks: int = 3) -> DataFrame:
+    """Hold new documents against a known corpus, both as rows of ``doc_id`` and ``fingerprint``.
+
+    Every row of ``queries``, which is read twice, gets ``n_matches``, the number of known rows within ``radius`` bits,
+    and the ``nearest_id`` among them with its ``distance``; both are null without a match. The smallest id wins ties,
+    null ids last. Repeated rows each count, on both sides. Extra columns are ignored.
+
+    Only the known fingerprints that share a bucket with a query go on to :func:`near_pairs`. If the queries' buckets
+    are few enough to broadcast, the tables of the known corpus are never shuffled.
+    """
+    tables, _ = _permutations(BITS, radius, leading_blocks)
+
+    def entries(prints: DataFrame) -> DataFrame:
+        whole = prints.selectExpr("*", "0L AS bucket", "fingerprint AS rest")
+        return whole.selectExpr(*prints.columns, f"stack({len(tables)}, {', '.join(tables)}) AS (bucket, rest)")
+
+    asked = settle(queries.select("fingerprint").distinct())
+    classes = known.groupBy("fingerprint").agg(F.count("*").alias("rows"), F.min("doc_id").alias("nearest_id"))
+    met = entries(classes).join(lookup_table(entries(asked).select("bucket").distinct()), "bucket", "semi")
+    candidates = settle(met.selectExpr("fingerprint AS other", "rows", "nearest_id").distinct())
+
+    pairs = near_pairs(settle(asked.union(candidates.select("other")).distinct()), radius, leading_blocks)
+    equal = asked.selectExpr("fingerprint", "fingerprint AS other", "0 AS distance")
+    links = pairs.union(pairs.select("other", "fingerprint", "distance")).union(equal).join(candidates, "other")
+    nearest = F.min(F.struct("distance", F.isnull("nearest_id").alias("unnamed"), "nearest_id")).alias("nearest")
+    matches = lookup_table(links.groupBy("fingerprint").agg(F.sum("rows").alias("rows"), nearest))
+    return queries.select("doc_id", "fingerprint").join(matches, "fingerprint", "left").selectExpr(
+        "doc_id", "fingerprint", "zeroifnull(rows) AS n_matches", "nearest.nearest_id", "nearest.distance"
+    )
+
+
 def near_pairs(prints: DataFrame, radius: int = 3, leading_blocks: int = 3, max_bucket: int = 256) -> DataFrame:
     """Every pair of a ``fingerprint`` and a greater ``other`` whose ``distance`` is at most ``radius`` bits, once.
 

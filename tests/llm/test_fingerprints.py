@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazegrid.llm import fingerprints
-from hazegrid.llm.fingerprints import as_hex, fingerprint_documents, likeness, link_documents, near_pairs
+from hazegrid.llm.fingerprints import as_hex, fingerprint_documents, likeness, link_documents, look_up, near_pairs
 from hazegrid.llm.rows import settle
 from tests.building import frame, rows_of, values_of
 from tests.llm import brute_force
@@ -77,5 +77,25 @@ def test_copies_form_a_class_and_each_counts_as_a_link(spark):
     ]
 
 
+def test_a_look_up_finds_what_a_scan_of_the_known_corpus_finds(spark, both_paths):
+    values, draw = clustered_prints(), random.Random(1)
+    known = [(draw.choice([None, *range(50)]), value) for value in draw.choices(values, k=300)]
+    queries = [(draw.choice([None, 1, 2]), value) for value in [*draw.choices(values, k=120), 0x0123456789ABCDEF]]
+
+    def scanned(value: int) -> tuple:
+        ranked = sorted((((value ^ other) % 2**64).bit_count(), doc_id is None, doc_id) for doc_id, other in known)
+        near = [(doc_id, distance) for distance, _, doc_id in ranked if distance <= 3]
+        return len(near), *next(iter(near), (None, None))
+
+    clashing = dict.fromkeys(["bucket", "rest", "rows", "other", "distance", "nearest", "nearest_id"], F.lit("extra"))
+    tables = (frame("doc_id bigint, fingerprint bigint", rows).withColumns(clashing) for rows in (queries, known))
+    assert rows_of(look_up(*tables)) == in_order((doc_id, value, *scanned(value)) for doc_id, value in queries)
+
+
+def test_nothing_is_found_in_an_empty_corpus(spark):
+    found = look_up(frame("doc_id bigint, fingerprint bigint", [(1, 5)]), fingerprint_documents(corpus()))
+    assert rows_of(found) == [(1, 5, 0, None, None)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert rows_of(link_documents(fingerprint_documents(corpus()))) == []
