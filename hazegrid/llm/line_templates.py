@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from hazegrid.llm.rows import row_key, settle, with_results
 from hazegrid.llm.text import let
-from hazegrid.primitives.execution import lookup_table, with_columns_once
-from hazegrid.session import overridden
+from hazegrid.primitives.execution import with_columns_once
+from hazegrid.session import overridden, scratch_folder
+from hazegrid.storage.files import write_parquet
 
 WILDCARD = "<*>"
 
@@ -86,10 +87,12 @@ def recurring_templates(docs: DataFrame, min_documents: int = 2, tree: TemplateT
 
 def _recurring_lines(docs: DataFrame, min_documents: int, tree: TemplateTree) -> DataFrame:
     """The lines of recurring templates, with their ``template``, its ``documents`` and its ``first_key``."""
-    parsed = settle(_in_leaves(_tokenized_lines(docs), tree).drop("line"))
-    shapes = settle(_shapes_to_compare(docs, parsed, tree))
-    assigned = parsed.join(settle(_generalised(shapes)), "shape", "left")
-    lines = settle(assigned.selectExpr("row_key", "line_no", "coalesce(template, shape) AS template"))
+    # All these tables grow with the corpus. They are many, and their broadcasts would pile up in memory.
+    with overridden(docs.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        parsed = settle(_in_leaves(_tokenized_lines(docs), tree).drop("line"))
+        shapes = settle(_shapes_to_compare(docs, parsed, tree))
+        assigned = parsed.join(settle(_generalised(shapes)), "shape", "left")
+        lines = settle(assigned.selectExpr("row_key", "line_no", "coalesce(template, shape) AS template"))
     support = (
         lines.select("template", "row_key")
         .distinct()
@@ -132,10 +135,10 @@ def _shapes_to_compare(docs: DataFrame, parsed: DataFrame, tree: TemplateTree) -
     Most shapes are alone, so one line of each of the others is read again, and the corpus's tokens are never stored.
     """
     crowded = parsed.groupBy("leaf").agg((F.min("shape") != F.max("shape")).alias("crowded")).where("crowded")
-    members = parsed.join(lookup_table(crowded.select("leaf")), "leaf")
+    members = parsed.join(settle(crowded.select("leaf")), "leaf")
     places = members.groupBy("shape").agg(F.min(F.struct("row_key", "line_no")).alias("place")).select("place.*")
     wanted = places.groupBy("row_key").agg(F.collect_list("line_no").alias("numbers"))
-    texts = docs.select(row_key(), "text").join(lookup_table(wanted, F.size("numbers")), "row_key")
+    texts = docs.select(row_key(), "text").join(settle(wanted), "row_key")
     picked = let(F.split("text", "\n"), lambda lines: F.transform("numbers", lambda number: lines[number]))
     lines = _in_leaves(_tokenized(texts.select(F.explode(picked).alias("line"))), tree)
     lines = with_columns_once(lines, {"tokens": F.split("line", " ")})
@@ -162,12 +165,10 @@ def _generalised(shapes: DataFrame) -> DataFrame:
         F.min_by("template", "shape").alias("its"),
         (F.min("template") != F.max("template")).alias("contested"),
     )
-    # The tables from here on are many, and their broadcasts would pile up in memory.
-    with overridden(shapes.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        holders = settle(holders.join(settle(least.where("contested")), "field"))
-        involved = settle(counted.join(lookup_table(holders.select("shape").distinct()), "shape").drop("rare"))
-        first = _merged(_similar(holders.where("template != its"), involved))
-        second = _merged(_similar(_pairs_across_templates(settle(_renamed(holders, first))), involved))
+    holders = settle(holders.join(settle(least.where("contested")), "field"))
+    involved = settle(counted.join(holders.select("shape").distinct(), "shape").drop("rare"))
+    first = _merged(_similar(holders.where("template != its"), involved))
+    second = _merged(_similar(_pairs_across_templates(settle(_renamed(holders, first))), involved))
     return _renamed(_renamed(counted.select("shape", "template"), first), second)
 
 
@@ -216,12 +217,12 @@ def _similar(pairs: DataFrame, counted: DataFrame) -> DataFrame:
 def _merged(pairs: DataFrame) -> DataFrame:
     """A ``new`` name for each ``old`` one, so that the ``template`` and ``its`` of every pair come to be one."""
     ends = pairs.selectExpr("greatest(template, its) AS old", "least(template, its) AS new").where("old != new")
-    ends = settle(ends.distinct())
+    ends = _filed(ends.distinct())
     if ends.isEmpty():
         return ends
-    names = _followed_to_ends(settle(ends.groupBy("old").agg(F.min("new").alias("new"))))
+    names = _followed_to_ends(_filed(ends.groupBy("old").agg(F.min("new").alias("new"))))
     further = _merged(_renamed(_renamed(ends.toDF("template", "its"), names), names, "its"))
-    return names if further.isEmpty() else settle(_renamed(names, further, "new").union(further))
+    return names if further.isEmpty() else _filed(_renamed(names, further, "new").union(further))
 
 
 def _renamed(rows: DataFrame, names: DataFrame, column: str = "template") -> DataFrame:
@@ -232,7 +233,16 @@ def _renamed(rows: DataFrame, names: DataFrame, column: str = "template") -> Dat
 def _followed_to_ends(links: DataFrame) -> DataFrame:
     """Point each link at the end of its chain. Links lead to lesser numbers, so chains end; each pass halves them."""
     while True:
-        hops = settle(links.join(links.toDF("new", "further"), "new", "left"))
+        hops = _filed(links.join(links.toDF("new", "further"), "new", "left"))
         if hops.where("further IS NOT NULL").isEmpty():
             return links
         links = hops.selectExpr("old", "coalesce(further, new) AS new")
+
+
+def _filed(links: DataFrame) -> DataFrame:
+    """Store one pass's links as Parquet, from which Spark learns their real size.
+
+    A checkpoint inherits its plan's estimate, in which a join multiplies its sides. That number's digits would
+    double with every pass, until planning runs out of memory.
+    """
+    return write_parquet(links, scratch_folder(links.sparkSession, "template-links"))

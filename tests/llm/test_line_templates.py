@@ -1,6 +1,7 @@
 """Recurring line templates. The boilerplate is made up for the tests."""
 
 import random
+import re
 from collections.abc import Collection
 
 import numpy as np
@@ -8,7 +9,8 @@ import pytest
 
 from hazegrid.llm import line_templates
 from hazegrid.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_templates
-from tests.building import rows_of, values_of
+from hazegrid.llm.rows import settle
+from tests.building import frame, rows_of, values_of
 from tests.llm import brute_force
 from tests.llm.building import ODD_ROWS, corpus, documents, in_order, odd_documents, prose, with_clashing_columns
 
@@ -115,3 +117,18 @@ def test_odd_rows():
 
 def test_no_rows():
     assert values_of(drop_recurring_lines(corpus()), "text") == []
+
+
+def test_size_estimates_do_not_compound_along_a_chain_of_templates(capsys):
+    chain = random.Random(0).sample(range(20), 20)
+    names = line_templates._merged(frame("template bigint, its bigint", list(zip(chain, chain[1:]))))
+    assert rows_of(names, "old", "new") == [(number, 0) for number in range(1, 20)]
+    names.explain("cost")
+    assert re.search(r"sizeInBytes=([^,)]+)", capsys.readouterr().out)[1].endswith((".0 B", " KiB"))
+
+
+def test_no_table_that_grows_with_the_corpus_is_broadcast(monkeypatch, capsys):
+    monkeypatch.setattr(line_templates, "settle", lambda rows: rows.explain() or settle(rows))
+    assert texts_left([page(0), page(1)], keep_first=False) == [f"{prose(0)}\n", f"{prose(1)}\n"]
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
