@@ -16,7 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hazegrid.primitives.execution import materialize
+from hazegrid.primitives.execution import materialize, with_columns_once
 from hazegrid.session import max_group_rows, shuffle_partitions
 
 # Enough marks for blocks of nearly equal size.
@@ -142,7 +142,8 @@ def _with_marks_passed(
         further = f"_passed + {2**bit}"
         binary_search_step = f"if(try_element_at(_marks, {further}) <= _sort_key, {further}, _passed)"
         marked = marked.withColumn("_passed", F.expr(binary_search_step))
-    return marked.drop("_group", "_sort_key", "_marks")
+    # Spark spells out a join key through all projections below it, which would triple the search with every step.
+    return with_columns_once(marked.drop("_group", "_sort_key", "_marks"), {"_passed": F.col("_passed")})
 
 
 def _sample_marks(rows: DataFrame, by: Sequence[str], order: Sequence[str], marks_per_block: int) -> DataFrame | None:

@@ -13,6 +13,7 @@ from hazegrid.primitives.dedup import keep_first, keep_first_n, keep_last
 from hazegrid.primitives.execution import attach, with_each_number, run_together
 from hazegrid.primitives.ordered import number_rows, over_neighbours, top_rows, with_running_max
 from hazegrid.primitives.quantiles import Distribution
+from hazegrid.session import overridden
 from tests.building import frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -112,3 +113,9 @@ def test_a_failure_among_parallel_actions_is_raised(spark):
 def test_a_long_span_is_numbered_without_gaps_or_repeats(spark):
     numbers = with_each_number(spark.range(2), "n", "-3", "id * 20000 - 3")
     assert rows_of(numbers) == [(0, -3), *((1, n) for n in range(-3, 19_998))]
+
+
+def test_a_table_is_numbered_in_a_thousand_blocks(spark, tight_limits):
+    with overridden(spark, {"spark.sql.shuffle.partitions": "500"}):
+        numbered = number_rows(spark.range(0, 40_000, 1, 2).selectExpr("id", "array(0, id) AS place"), ["place"])
+        assert rows_of(numbered, "id", "position") == [(number, number + 1) for number in range(40_000)]
