@@ -40,6 +40,14 @@ def assert_state_stays_flat(job: StreamJob, batches: list[list[dict]]) -> None:
     assert not any(operator.numRowsDroppedByWatermark for operators in states for operator in operators)
 
 
+def state_writes(job: StreamJob, rows: list[dict]) -> int:
+    """Run the rows as one batch, and count the rows of state that it writes."""
+    feed(*rows).coalesce(1).write.parquet(f"{job.output}/landing")
+    query = job.start(job.open_source(f"{job.output}/landing"))
+    query.awaitTermination()
+    return sum(operator.numRowsUpdated for operator in query.recentProgress[0].stateOperators)
+
+
 def test_an_hour_is_published_once_when_any_station_closes_it(spark, output):
     job = CityBulletin(spark, output, stations(station(1), station(2), station(3, sensors=[])), ["pm25"])
     from_a_wrong_clock, almost_closing = delivery(9000, 1, delay=-8999), delivery(5 - MICROSECOND, 1, 9, delay=-0.999)
@@ -77,6 +85,17 @@ def test_the_rolling_index_remembers_one_day(spark, output):
     assert rows_of(job.result(), "hour_end", "aqi") == [(at(hour), 50) for hour in range(1, 140)]
 
 
+def test_weeks_of_the_rolling_index_are_backfilled_without_passing_through_the_state(spark, output):
+    job, places = RollingIndex(spark, output, stations()), (None, 0, 2**62 + 1)
+    hours = [hour for hour in range(480) if not 100 <= hour < 130 and hour % 11]
+    rows = [delivery(hour, 3 * (hour % 7), location_id=place) for hour in hours for place in places]
+    assert state_writes(job, rows + rows[::5]) <= 4 * len(places)
+    days = {end: [5 * (hour % 7) for hour in hours if end - 24 <= hour < end] for end in range(476)}
+    assert rows_of(job.result(), "location_id", "hour_end", "aqi") == [
+        (place, at(end), int(np.mean(day) + 0.5)) for place in places for end, day in days.items() if day
+    ]
+
+
 def test_a_delayed_reading_bridges_two_runs_across_a_restart(spark, output):
     job = EpisodeReports(spark, output)
     runs = feed(*(delivery(hour, 130) for hour in (0, 1, 2, 3, 5)), delivery(6, 125))
