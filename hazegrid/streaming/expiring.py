@@ -1,8 +1,9 @@
 """A live view from which readings expire, and the log of when each sensor was in it.
 
-A delivery is fresh from its receipt until some hours after its own time. Such spans that touch make one *stay*. Each
-sensor's open stays are keyed state with an event-time time-out, so a sensor leaves without a row of its own and is
-then forgotten. Spans are joined before the shuffle too, so a sensor that floods the feed sends few rows to its state.
+A delivery is fresh from its receipt until some hours after its own time. Such spans that touch make one *stay*. The
+open stays of a group of stations are keyed state with an event-time time-out, so a sensor leaves without a row of its
+own and is then forgotten. Spans are joined before the shuffle too, so a sensor that floods the feed sends few rows to
+its state.
 """
 
 from collections.abc import Collection, Iterator
@@ -22,7 +23,7 @@ from hazegrid.operators.feed import SENSOR
 from hazegrid.operators.stations import in_box
 from hazegrid.primitives.execution import lookup_table, materialize
 from hazegrid.storage.versioned import AppendTable, SnapshotTable
-from hazegrid.streaming.job import StreamJob
+from hazegrid.streaming.job import StreamJob, station_group
 
 # A span's fields. Times are microseconds; ``heard`` is its last receipt, and the last two are of its newest delivery.
 _SPAN = {
@@ -33,12 +34,13 @@ _SPAN = {
     "ingest_seq": "bigint",
     "newest_value": "double",
 }
-_SENSOR = "location_id bigint, sensor_id bigint, parameter string"
-_SPANS = ", ".join([_SENSOR, *(f"{name} {kind}" for name, kind in _SPAN.items())])
-_STATE = ", ".join(f"{name} array<{kind}>" for name, kind in _SPAN.items())
-_STAYS = f"""
-    {_SENSOR}, entered_at timestamp, left_at timestamp, delivery_count bigint, newest_time timestamp,
-    newest_value double"""
+_SENSOR = {"location_id": "bigint", "sensor_id": "bigint", "parameter": "string"}
+_FIELDS = _SENSOR | _SPAN
+_SPANS = ", ".join(f"{name} {kind}" for name, kind in _FIELDS.items())
+_STATE = ", ".join(f"{name} array<{kind}>" for name, kind in _FIELDS.items())
+_STAYS = """
+    location_id bigint, sensor_id bigint, parameter string, entered_at timestamp, left_at timestamp,
+    delivery_count bigint, newest_time timestamp, newest_value double"""
 
 # Watermarks count whole milliseconds, and a row that is level with one is late.
 _WATERMARK_STEP = timedelta(milliseconds=1)
@@ -84,10 +86,10 @@ class ExpiringView(StreamJob):
             finite_or_null(F.col("value")).alias("newest_value"),
         )
         combined = spans.where("entered <= expires").mapInPandas(_combine, _SPANS)
-        timed = combined.withColumn("heard_at", F.timestamp_micros("heard"))
-        sensors = timed.withWatermark("heard_at", as_interval(self.disorder + _WATERMARK_STEP)).groupBy(*SENSOR)
+        timed = combined.select("*", station_group(), F.timestamp_micros("heard").alias("heard_at"))
+        groups = timed.withWatermark("heard_at", as_interval(self.disorder + _WATERMARK_STEP)).groupBy("station_group")
         output = f"{_SPANS}, closed boolean"
-        return sensors.applyInPandasWithState(_follow, output, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        return groups.applyInPandasWithState(_follow, output, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         times = {"entered_at": "entered", "left_at": "expires", "newest_time": F.col("expires") - self.lifetime}
@@ -124,22 +126,25 @@ def join_spans(spans: Spans, sensors: np.ndarray) -> Spans:
     }
 
 
+def _stays(spans: pd.DataFrame) -> Spans:
+    sensors = spans.groupby(SENSOR, sort=False).ngroup().to_numpy()
+    return join_spans({name: spans[name].to_numpy() for name in _FIELDS}, sensors)
+
+
 def _combine(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for chunk in filter(len, chunks):
-        spans = {name: values.to_numpy() for name, values in chunk.items()}
-        yield pd.DataFrame(join_spans(spans, chunk.groupby(SENSOR).ngroup().to_numpy()))
+        yield pd.DataFrame(_stays(chunk))
 
 
-def _follow(sensor: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Give all of a sensor's remembered stays, and forget those that the watermark has ``closed``."""
-    parts = [*([dict(zip(_SPAN, state.get))] if state.exists else []), *filter(len, arrivals)]
-    spans = {name: np.concatenate([part[name] for part in parts]) for name in _SPAN}
-    stays = join_spans(spans, np.zeros(len(spans["entered"])))
+def _follow(_group: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Give all of a group's remembered stays, and forget those that the watermark has ``closed``."""
+    parts = [*([dict(zip(_FIELDS, state.get))] if state.exists else []), *filter(len, arrivals)]
+    stays = _stays(pd.DataFrame({name: np.concatenate([part[name] for part in parts]) for name in _FIELDS}))
     deadlines = stays["expires"] // 1000
     closed = deadlines < state.getCurrentWatermarkMs()
     if closed.all():
         state.remove()
     else:
-        state.update(tuple(stays[name][~closed].tolist() for name in _SPAN))
+        state.update(tuple(stays[name][~closed].tolist() for name in _FIELDS))
         state.setTimeoutTimestamp(int(deadlines[~closed].min()))
-    yield pd.DataFrame(dict(zip(SENSOR, sensor)) | stays | {"closed": closed})
+    yield pd.DataFrame(stays | {"closed": closed})

@@ -173,6 +173,15 @@ def test_sensors_that_have_left_are_forgotten(spark, output):
     assert values_of(job.result(), "left_at") == [None, *(at(2 * n + 1) for n in range(7))]
 
 
+def test_many_sensors_share_rows_of_state_and_still_leave_one_by_one(spark, output):
+    job = ExpiringView(spark, output, stations(station(1), station(2)))
+    rows = [delivery(number % 8, number, 1 + number % 2, sensor_id=number) for number in range(300)]
+    assert state_writes(job, rows) <= 2
+    assert rows_of(deliver(job, feed(delivery(8, 1, 2, sensor_id=7))), "sensor_id", "left_at", "delivery_count") == [
+        (number, at(number % 8 + 3) if number % 8 < 5 else None, 1 + (number == 7)) for number in range(300)
+    ]
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_spans_join_into_the_unbroken_stretches_of_their_time(seed):
     draw, expected = random.Random(seed), []
