@@ -153,6 +153,19 @@ def test_the_pairs_state_stays_flat_even_if_one_pollutant_is_silent(spark, outpu
     assert values_of(job.result(), "location_id") == list(range(8))
 
 
+def test_weeks_of_particles_are_paired_without_passing_through_the_state(spark, output):
+    job, midnights = ParticlePairs(spark, output), range(0, 480, 24)
+    around = [(delivery, -10), (coarse, -5), (coarse, 5), (delivery, 20), (coarse, 36)]
+    rows = [make(night + (minute + 0.5) * MINUTE, 5) for night in midnights for make, minute in around]
+    assert state_writes(job, rows) <= 4
+    job.drain(f"{output}/landing")
+    pairs = [(-10, -5), (-10, 5), (20, 5)]
+    assert rows_of(job.result(), "pm25_time", "pm10_time") == [
+        *((None, at(night + 36 * MINUTE)) for night in midnights),
+        *((at(night + fine * MINUTE), at(night + other * MINUTE)) for night in midnights for fine, other in pairs),
+    ]
+
+
 def test_a_sensor_leaves_the_view_without_a_row_of_its_own(spark, output):
     job = ExpiringView(spark, output, stations(station(1), station(2), station(3, lat=10)))
     deliver(job, feed(delivery(0, 5), delivery(0, float("inf")), delivery(3, 7, 2), delivery(3, 1, 3)))
