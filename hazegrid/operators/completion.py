@@ -9,13 +9,13 @@ factorisation by Spark's distributed alternating least squares (Zhou et al., 200
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazegrid.functions.vocabulary import EXTREME_VALUE
 from hazegrid.operators.feed import SERIES
 from hazegrid.primitives.execution import lookup_table, materialize
-from hazegrid.primitives.ordered import number_rows
+from hazegrid.primitives.ordered import materialize_grouped, number_rows, with_running_sum
 from hazegrid.session import shuffle_partitions
 
 _MOMENT = ["parameter", "hour"]
@@ -28,6 +28,9 @@ _LEVELS = [(["parameter"], 0), (SERIES, 0), (_MOMENT, 1), (["city", *_MOMENT], 2
 # Logarithms are taken of the value plus this share of the parameter's typical value, which gives zero a place.
 _OFFSET_SHARE = 0.1
 
+# The most station-hours, give or take one hour's, that the solver holds in one block of hours. It affects speed only.
+_ROWS_PER_BLOCK = 5_000_000
+
 
 @dataclass(frozen=True)
 class CompletionSettings:
@@ -104,16 +107,31 @@ def _shifted(rows: DataFrame, levels: DataFrame, name: str, sign: int) -> DataFr
 
 def _factorised(rows: DataFrame, settings: CompletionSettings) -> tuple[DataFrame, DataFrame] | None:
     """Each series' ``loadings`` and each hour's ``patterns``, whose products make up ``rest``, if any is left."""
-    noise = rows.selectExpr("sqrt(avg(rest * rest))").first()[0]
+    noise, size = rows.selectExpr("sqrt(avg(rest * rest))", "count(*)").first()
     if not noise or not settings.rank:
         return None
     series = lookup_table(number_rows(rows.select(*SERIES).distinct(), SERIES, name="user"))
-    moments = lookup_table(number_rows(rows.select(*_MOMENT).distinct(), _MOMENT, name="item"))
+    series_blocks, cores = shuffle_partitions(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism
+    hour_blocks = max(min(series_blocks, cores), size // _ROWS_PER_BLOCK + 1)
+    moments = lookup_table(_numbered_moments(rows, hour_blocks))
     numbered = rows.join(series, SERIES).join(moments, _MOMENT)
     solver = ALS(rank=settings.rank, maxIter=settings.sweeps, regParam=settings.shrinkage, seed=0)
-    solver.setNumBlocks(shuffle_partitions(rows.sparkSession))
+    solver.setNumUserBlocks(series_blocks).setNumItemBlocks(hour_blocks)
     model = solver.fit(materialize(numbered.select("user", "item", (F.col("rest") / noise).alias("rating"))))
     loadings = model.userFactors.toDF("user", "loadings").join(series, "user").drop("user")
     rescaled = F.transform("features", lambda factor: factor * noise)
     patterns = model.itemFactors.select("id", rescaled).toDF("item", "patterns").join(moments, "item").drop("item")
     return lookup_table(loadings), lookup_table(patterns)
+
+
+def _numbered_moments(rows: DataFrame, blocks: int) -> DataFrame:
+    """An ``item`` number for each parameter and hour, whose remainder by ``blocks`` is its block in the solver.
+
+    Every sweep sends a series' loadings to each block that holds one of its hours. So blocks are equally large runs
+    of one parameter's hours: dealt in turn, nearly every station-hour would be a message.
+    """
+    counts, whole = materialize_grouped(rows.groupBy(*_MOMENT).count(), ())
+    running = with_running_sum(counts, whole, _MOMENT, F.col("count"))
+    dealt = running.withColumn("block", F.expr(f"sum_before * {blocks} div group_sum"))
+    place = F.row_number().over(Window.partitionBy("block").orderBy(*_MOMENT))
+    return dealt.select(*_MOMENT, (place * blocks + F.col("block")).alias("item"))

@@ -5,6 +5,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALS
 
 from hazegrid.jobs.outages import reconstruct_outages
 from hazegrid.operators.completion import CompletionSettings, fit_completion
@@ -43,6 +44,18 @@ def test_the_factors_find_a_pattern_that_levels_alone_miss():
     assert error(rank=4) < 0.4 * error(rank=0)
 
 
+def test_a_series_is_sent_only_to_the_blocks_of_its_own_parameter(monkeypatch):
+    def counting(solver: ALS, ratings):
+        messages.append(ratings.selectExpr("user", f"item % {solver.getNumItemBlocks()}").distinct().count())
+        return fit(solver, ratings)
+
+    fit, messages = ALS.fit, []
+    monkeypatch.setattr(ALS, "fit", counting)
+    rows = [(n, name, hour, value) for (n, hour), value in np.ndenumerate(network()) for name in ("pm25", "pm10")]
+    fit_completion(frame(HOURS, rows), frame("location_id bigint, city string", []), CompletionSettings(sweeps=1))
+    assert messages == [2 * len(network())]
+
+
 def test_hidden_values_reach_no_prediction_and_real_outages_are_filled(spark, output):
     def predictions(factor: float) -> list[float]:
         cells = [(n, hour) for n, hour in product(range(30), range(120)) if hour != 60]
