@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazegrid.functions.clock import hour_number
 from hazegrid.functions.index_proxy import PM10_PER_PM25
 from hazegrid.functions.regression import MIN_PAIRS, line_fit, root_mean_square
-from hazegrid.operators.feed import hourly_means, pm25_hours, readings
+from hazegrid.operators.feed import hourly_figures, hourly_means, pm25_hours, readings
 from hazegrid.operators.stations import station_cities, station_points
 from hazegrid.primitives.execution import lookup_table, materialize
 from hazegrid.primitives.quantiles import Distribution
@@ -59,7 +58,7 @@ def fit_to_nearest_monitor(feed: DataFrame, stations: DataFrame) -> DataFrame:
 def pm10_ratios(feed: DataFrame, stations: DataFrame, fixed_ratio: float = PM10_PER_PM25) -> DataFrame:
     """Each city's least-squares ratio of PM10 to PM2.5, and its error beside that of the fixed ratio."""
     both = (F.expr(f"avg(value) FILTER (WHERE parameter = '{name}') AS {name}") for name in ("pm25", "pm10"))
-    hours = readings(feed, ["pm25", "pm10"]).groupBy("location_id", hour_number("datetime_utc")).agg(*both)
+    hours = hourly_figures(feed, ["pm25", "pm10"], ["location_id"], *both)
     pairs = materialize(hours.join(station_cities(stations), "location_id").select("city", "pm25", "pm10").dropna())
     ratios = pairs.groupBy("city").agg(F.expr("try_divide(sum(pm25 * pm10), sum(pm25 * pm25)) AS ratio"))
     return pairs.join(lookup_table(ratios), "city").groupBy("city").agg(

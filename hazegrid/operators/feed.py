@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from hazegrid.functions.clock import hour_number
 from hazegrid.functions.index_proxy import headline_columns
 from hazegrid.functions.vocabulary import EXTREME_VALUE
+from hazegrid.primitives.dedup import reduce_by_key
 
 SERIES = ["location_id", "parameter"]
 SENSOR = ["location_id", "sensor_id", "parameter"]
@@ -52,11 +53,17 @@ def hourly_means(rows: DataFrame, by: Sequence[str], start_minute: int = 0) -> D
     return rows.groupBy(*by, hour).agg(F.avg("value").alias("value"))
 
 
+def hourly_figures(feed: DataFrame, parameters: Sequence[str], by: Sequence[str], *figures: Column) -> DataFrame:
+    """Aggregates of the distinct readings per group and ``hour``, in one shuffle and in tasks of bounded size."""
+    rows = usable_rows(feed, parameters).select(*READING, hour_number("datetime_utc").alias("hour"))
+    return reduce_by_key(rows, [*by, "hour"], lambda part: part.distinct().groupBy(*by, "hour").agg(*figures))
+
+
 def station_hours(feed: DataFrame, parameters: Sequence[str] = ()) -> DataFrame:
     """The station-hours (location_id, parameter, hour, value)."""
-    return hourly_means(readings(feed, parameters), SERIES)
+    return hourly_figures(feed, parameters, SERIES, F.avg("value").alias("value"))
 
 
 def pm25_hours(feed: DataFrame) -> DataFrame:
     """The PM2.5 station-hours (location_id, hour, value)."""
-    return hourly_means(readings(feed, ["pm25"]), ["location_id"])
+    return hourly_figures(feed, ["pm25"], ["location_id"], F.avg("value").alias("value"))

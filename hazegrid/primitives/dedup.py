@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazegrid.primitives.execution import lookup_table
-from hazegrid.session import max_group_rows
+from hazegrid.session import max_group_rows, tasks_for
 
 # A key with as many rows as one task may take has about this many in the sample that looks for such keys.
 _SAMPLED_PER_GROUP = 40
@@ -50,6 +50,25 @@ def much_repeated(
     return lookup_table(counted.where(F.col("count") >= _SAMPLED_PER_GROUP / 2).drop("count"))
 
 
+def reduce_by_key(rows: DataFrame, key: Sequence[str], reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``reduce`` narrow rows in one shuffle, by any number of aggregations that all group by the ``key`` at least.
+
+    Where few rows are alike, combining them before a shuffle saves nothing and holds a task's whole input in memory.
+    So they are dealt as they are, to more tasks the more they are. Only the keys that a sample shows to have too many
+    rows for one task are left to the aggregations' own shuffles.
+    """
+    spark, fingerprint = rows.sparkSession, F.xxhash64(*key)
+    share = min(1.0, _SAMPLED_PER_GROUP / max_group_rows(spark))
+    drawn = rows.select(*key).sample(share, seed=0).groupBy(fingerprint.alias("_fingerprint")).count()
+    sampled, most = drawn.select(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    tasks = tasks_for(spark, sampled / share)
+    if most < _SAMPLED_PER_GROUP / 2:
+        return reduce(rows.repartition(tasks, *key))
+    crowded = lookup_table(drawn.where(F.col("count") >= _SAMPLED_PER_GROUP / 2).drop("count"))
+    sparse, dense = (rows.join(crowded, fingerprint == F.col("_fingerprint"), how) for how in ("anti", "semi"))
+    return reduce(sparse.repartition(tasks, *key)).union(reduce(dense))
+
+
 def keep_first_n(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
     """The first n rows of each key, with their ``position`` from 1.
 

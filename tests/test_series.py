@@ -7,6 +7,8 @@ import pytest
 
 from hazegrid.operators import calibration, cities, episodes, imputation, rollups, sensors
 from hazegrid.operators.feed import station_hours
+from hazegrid.primitives.execution import materialize
+from hazegrid.session import MAX_GROUP_ROWS, overridden
 from tests.building import at, delivery, feed, rows_of, sensor, station, stations, values_of
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -141,3 +143,21 @@ def test_a_drifting_sensor_stands_out_from_its_city():
 def test_no_ratio_is_fitted_to_zeros():
     rows = feed(delivery(0, 0), delivery(0, 3, parameter="pm10"), delivery(1, 8))
     assert rows_of(calibration.pm10_ratios(rows, stations(station(1)))) == [("easton", 1, None, None, 3.0)]
+
+
+def test_more_readings_are_paired_in_more_tasks_and_not_in_larger_ones(spark, monkeypatch):
+    def largest_task(hours: int) -> int:
+        cells = [(hour, *cell) for hour in range(hours) for cell in (("pm25", 10), ("pm10", 20))]
+        rows = feed(*(delivery(hour, value, parameter=name) for hour, name, value in cells))
+        assert rows_of(calibration.pm10_ratios(rows, stations(station(1))), "pair_count", "ratio") == [(hours, 2)]
+        return max(values_of(stored[-1].selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count"))
+
+    stored, cores = [], spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(calibration, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    with overridden(spark, {MAX_GROUP_ROWS: "40"}):
+        assert largest_task(400 * cores) < 1.5 * largest_task(100 * cores)
+
+
+def test_a_flooded_hour_counts_each_reading_once_beside_quiet_ones(both_paths):
+    rows = feed(*(delivery(0, number % 3) for number in range(100)), delivery(1, 7), delivery(0, 4, location_id=None))
+    assert rows_of(station_hours(rows), "location_id", "value") == [(None, 4), (1, 1), (1, 7)]
