@@ -10,6 +10,7 @@ from hazegrid.functions.cells import finite_or_null, is_finite
 from hazegrid.functions.clock import hour_number, hours_between, lies_beyond
 from hazegrid.operators.feed import READING, SENSOR, SERIES, first_deliveries, is_usable
 from hazegrid.operators.stations import sensor_entries
+from hazegrid.primitives.dedup import reduce_by_key
 from hazegrid.primitives.execution import attach, lookup_table, materialize
 from hazegrid.primitives.ordered import over_neighbours, with_running_max
 
@@ -25,8 +26,12 @@ def deliveries_per_timestamp(feed: DataFrame) -> DataFrame:
 
     The first delivery is kept, even if its value is null. NaN counts as null.
     """
-    values = feed.where("datetime_utc IS NOT NULL").groupBy(*_TIMESTAMP, F.expr("nanvl(value, NULL) AS value"))
-    firsts = values.agg(
+    cells = "nanvl(value, NULL) AS value", "ingest_seq", "received_at"
+    return reduce_by_key(feed.where("datetime_utc IS NOT NULL").selectExpr(*_TIMESTAMP, *cells), _TIMESTAMP, _tallied)
+
+
+def _tallied(deliveries: DataFrame) -> DataFrame:
+    firsts = deliveries.groupBy(*_TIMESTAMP, "value").agg(
         F.count("*").alias("copies"),
         F.min("ingest_seq").alias("first_seq"),
         F.min_by("received_at", "ingest_seq").alias("received_at"),

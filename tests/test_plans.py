@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 
 from hazegrid.jobs.audit import noise_report
 from hazegrid.operators.cleaning import clean_strict
+from hazegrid.operators.sensors import deliveries_per_timestamp
 from hazegrid.plans.registry import named_queries
 from hazegrid.primitives.execution import lookup_table
 from hazegrid.session import MAX_BROADCAST_BYTES, overridden, scratch_folder, shared_folder
 from hazegrid.sources.raw import with_typed_copies
 from hazegrid.sources.tables import load_table
 from hazegrid.storage.files import write_parquet
+from tests.building import delivery, feed, rows_of
 
 
 @pytest.fixture
@@ -58,6 +60,18 @@ def test_the_noise_report_sieves_the_raw_rows_before_shuffling_them(spark, data_
     assert "SortMergeJoin" in plan and max(shuffled) < 1.2 * len(expected) < cells.count() / 4
 
 
+def test_repeated_timestamps_are_found_in_one_shuffle(plan_of, spark):
+    timestamps = deliveries_per_timestamp(feed(delivery(0, 4), delivery(0, 5), delivery(0, 5), delivery(1, 6)))
+    assert plan_of(timestamps).count("hashpartitioning(") == 1
+    assert rows_of(timestamps, "row_count", "value_count", "kept_value") == [(1, 1, 6), (3, 2, 4)]
+
+
+def test_a_flooded_timestamp_is_combined_before_its_shuffles(plan_of, tight_limits):
+    timestamps = deliveries_per_timestamp(feed(*(delivery(0, number % 7) for number in range(100)), delivery(1, 6)))
+    assert "LeftSemi" in plan_of(timestamps)
+    assert rows_of(timestamps, "row_count", "value_count", "kept_value") == [(1, 1, 6), (100, 7, 0)]
+
+
 def test_top_rows_per_group_are_cut_before_the_shuffle(query_plan):
     assert "row_number(), 2, Partial" in query_plan("conversion_examples")
 
