@@ -16,6 +16,9 @@ from hazegrid.storage.folders import Folder
 
 HOUR, DAY, MONTH = 1, 24, 30 * 24
 
+# Files cost time however small they are, so even a small batch is shared among tasks.
+_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 class _PartitionedByTime:
     """A row's ``period`` counts, from 1970, the stretches of ``period_hours`` up to its ``time`` column."""
@@ -49,12 +52,15 @@ class _PartitionedByTime:
     def _period_folder(self, period: int | str) -> Folder:
         return self.folder / f"period={period}"
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """The rows in the stored form, materialized so that a small period gets one file and a large one several."""
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """The rows in the stored form, shuffled so that a small period gets one file and a large one several."""
         filed = rows.withColumn("period", F.expr(f"floor({self._hour} / {self.period_hours})"))
-        # Files cost time however small they are, so even a small batch is shared among tasks.
-        with overridden(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
-            return materialize(filed.to(self._schema).hint("rebalance", "period"))
+        return filed.to(self._schema).hint("rebalance", "period")
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """The balanced rows, materialized to be read more than once."""
+        with overridden(rows.sparkSession, _SMALL_TASKS):
+            return materialize(self._balanced(rows))
 
     def _overwrite(self, clustered: DataFrame) -> None:
         writer = clustered.write.option("partitionOverwriteMode", "dynamic").partitionBy(*self.partitions)
@@ -75,7 +81,8 @@ class PeriodTable(_PartitionedByTime):
 
     def replace_periods(self, rows: DataFrame, periods: Collection[int] = ()) -> None:
         """Make the rows the content of their own periods, and empty those of ``periods`` in which they have none."""
-        self._overwrite(self._clustered(rows))
+        with overridden(rows.sparkSession, _SMALL_TASKS):
+            self._overwrite(self._balanced(rows))
         filled = {hour // self.period_hours for hour in self.hours_in(rows)} if periods else ()
         for period in set(periods).difference(filled):
             self.read_periods([]).write.parquet(self._period_folder(period).path, mode="overwrite")
@@ -99,8 +106,7 @@ class ReadingLog(_PartitionedByTime):
 
     def read_hours(self, hours: Collection[int]) -> DataFrame:
         """The rows of some hours."""
-        listed = ", ".join(map(str, hours)) or "NULL"
-        return self._around(hours).where(f"{self._hour} IN ({listed})").select(*self.columns)
+        return self._around(hours).where(self._is_in(hours)).select(*self.columns)
 
     def read_batches(self, condition: Column) -> DataFrame:
         """The rows whose ``batch`` meets a condition."""
@@ -109,19 +115,26 @@ class ReadingLog(_PartitionedByTime):
     def insert_new(self, batch: int, rows: DataFrame) -> DataFrame:
         """Add and return the rows, which are distinct by key, whose key no earlier batch has brought.
 
-        Keys that are few enough are sent to the log, which is then only scanned, and the matches, being no more,
-        are sent back. A larger batch is shuffled together with the periods of the log that it touches.
+        Only the rows of hours that the log already holds can be repeats. If their keys are few enough, they are sent
+        to the log, which is then only scanned, and the matches, being no more, are sent back. Otherwise those rows
+        are shuffled together with the same hours of the log.
         """
         offered = self._clustered(rows.withColumn("batch", F.lit(batch)))
         hours, key = self.hours_in(offered), F.struct(*self.key).alias("_key")
-        known = self._around(hours).where(F.col("batch") < batch).select(key)
-        if fits_broadcast(offered.select(key)):
-            known = F.broadcast(known.join(F.broadcast(offered.select(key)), "_key", "semi"))
+        earlier = self._around(hours).where((F.col("batch") < batch) & self._is_in(hours))
+        may_repeat = self._is_in(self.hours_in(earlier))
+        doubtful, known = offered.where(may_repeat), earlier.select(key)
+        if fits_broadcast(doubtful.select(key)):
+            known = F.broadcast(known.join(F.broadcast(doubtful.select(key)), "_key", "semi"))
             self._overwrite(offered.select("*", key).join(known, "_key", "anti").drop("_key"))
         else:
-            self._overwrite(self._clustered(offered.select("*", key).join(known, "_key", "anti")))
+            unknown = self._clustered(doubtful.select("*", key).join(known, "_key", "anti"))
+            self._overwrite(offered.where(~may_repeat).union(unknown))
         return self._around(hours).where(F.col("batch") == batch).select(*self.columns)
 
+    def _is_in(self, hours: Collection[int]) -> Column:
+        return F.expr(f"{self._hour} IN ({', '.join(map(str, hours))})") if hours else F.lit(False)
+
     def _around(self, hours: Collection[int]) -> DataFrame:
         """The hours' periods, cut to the range of the hours, by which the scan skips whole row groups."""
         since, until = 3600 * min(hours, default=0), 3600 * (max(hours, default=0) + 1)

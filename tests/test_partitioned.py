@@ -37,6 +37,16 @@ def test_a_small_batch_scans_its_hours_of_the_log_and_shuffles_nothing(spark, ou
     assert len(read) == 1 and "LessThan(datetime_utc," in plan and "partitioning(" not in plan
 
 
+def test_a_large_batch_is_shuffled_again_only_for_hours_that_the_log_holds(spark, output, monkeypatch, tight_limits):
+    log, shuffled = log_at(spark, output), []
+    log.insert_new(0, keys(1))
+    cluster = log._clustered
+    monkeypatch.setattr(log, "_clustered", lambda rows: shuffled.append(rows.count()) or cluster(rows))
+    new = log.insert_new(1, keys(1, 2).union(keys(*range(50), hours=1)))
+    assert rows_of(new, "datetime_utc", "sensor_id") == [(at(0), 2), *((at(1), number) for number in range(50))]
+    assert shuffled == [52, 1]
+
+
 def test_the_log_gives_exactly_the_hours_asked_for(spark, output):
     log = log_at(spark, output)
     log.insert_new(0, frame(SCHEMA, [(hours, at(hours + 0.5)) for hours in (-600_000, 0, 1, 2, 50)]))
